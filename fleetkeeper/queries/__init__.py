@@ -8,8 +8,14 @@ in DuckDB's dialect, and the tests hold the query to it.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from datetime import datetime
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
 
 # The queries run as of this moment, so that their results can be repeated.
 RUN_TIME = datetime(2025, 1, 20)
@@ -23,3 +29,14 @@ def plain_sql(name: str) -> str:
         return text
     parts = ",\n".join(f"{used} AS (\n{plain_sql(used)})" for used in uses[1].split(", "))
     return f"WITH {parts}\nSELECT * FROM (\n{text})\n"
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    modules = (import_module(f"{__name__}.{entry.name}") for entry in iter_modules(__path__))
+    return {
+        name: query
+        for module in modules
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,6 +7,6 @@ WITH fields AS (
                      'Master_Host:']] AS field
     FROM host_probes)
 SELECT * EXCLUDE (field), field[1] AS io_running, field[2] AS sql_running,
-       if(field[3] ~ '\d{1,18}', field[3], NULL)::BIGINT AS lag_s, field[4] AS upstream_host,
+       if(regexp_full_match(field[3], '\d{1,18}'), field[3], NULL)::BIGINT AS lag_s, field[4] AS upstream_host,
        coalesce(list_count(replica_hosts), 0)::INT AS replicas
 FROM fields
