@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetkeeper.functions.columns import quoted
 from fleetkeeper.operators.frames import conform, lookup, union_all
+from fleetkeeper.session import materialize
 
 ID_LANES = 1024
 
@@ -32,34 +33,45 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
     return rows.select([assigned.get(name, quoted(name)) for name in schema.names])
 
 
+def shared_keys(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``target`` that ``incoming`` has too, found by shuffling the keys alone."""
+    found = target.select(*key).join(incoming.select(*key).distinct(), list(key), "left_semi")
+    return materialize(found, "keys")
+
+
 def replace_into(
-    target: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()
+    target: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str] = (),
+    replaced: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert by whole-row replacement.
 
     An incoming row replaces the target row of equal key, and all other target rows survive.
     Columns that it omits take their defaults, never the old values. With ``order_by`` the last
     incoming row of a key wins; without it the incoming keys must be unique.
+
+    For a large target, pass the `shared_keys` as ``replaced``. Their size is measured, so while
+    they are few the target's rows stream past them without a shuffle.
     """
-    survivors = target.join(incoming.select(*key).distinct(), list(key), "left_anti")
+    gone = incoming.select(*key).distinct() if replaced is None else replaced
     winners = latest_per_key(incoming, key, order_by) if order_by else incoming
-    columns = [quoted(name) for name in target.columns]
-    return survivors.select(columns).union(conform(winners, target.schema))
+    survivors = target.join(gone, list(key), "left_anti").select(*map(quoted, target.columns))
+    return survivors.union(conform(winners, target.schema))
 
 
 def with_origin(
-    merged: DataFrame, target: DataFrame, incoming: DataFrame, key: Sequence[str]
+    merged: DataFrame, incoming: DataFrame, replaced: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """Tell in ``origin`` whether an upsert ``kept``, ``replaced`` or ``inserted`` each row."""
-    incoming_keys = incoming.select(*key).distinct()
-    met = target.select(*key).join(incoming_keys, list(key), "left_semi")
     origins = (
-        incoming_keys.unionByName(met)
+        union_all([incoming.select(*key), replaced.selectExpr("*", "'replaced' AS origin")])
         .groupBy(*key)
-        .agg(F.expr("if(count(*) > 1, 'replaced', 'inserted') AS origin"))
+        .agg(F.expr("nvl(max(origin), 'inserted') AS origin"))
     )
-    labelled = merged.join(origins, list(key), "left").fillna({"origin": "kept"})
-    return labelled.select(*merged.columns, "origin")
+    labelled = lookup(merged, materialize(origins, "origins"), key)
+    return labelled.fillna({"origin": "kept"})
 
 
 def side_counts(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from fleetkeeper.functions.columns import first_match
 from fleetkeeper.model import SETTINGS, TenantTable
 from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.keyed import update_where
+from fleetkeeper.session import materialize
 
 # A disabled tenant's settings row is parked under its id times this factor.
 DISABLE_FACTOR = 1_000_000
@@ -86,7 +87,8 @@ def staging_partners(registry: DataFrame) -> DataFrame:
 
 def remap_tenant_id(rows: DataFrame, table: TenantTable, id_map: DataFrame, into: str) -> DataFrame:
     """Write each tenant's ``new_id``, or else its own id, to column ``into``; flag ``remapped``."""
-    mapped = join_tenants(rows, table, id_map.select("region", "tenant_id", "new_id"), "left")
+    id_map = materialize(id_map.select("region", "tenant_id", "new_id"), "id_map")
+    mapped = join_tenants(rows, table, id_map, "left")
     return mapped.withColumns(
         {into: F.coalesce("new_id", table.tenant_column), "remapped": F.col("new_id").isNotNull()}
     ).drop("new_id")

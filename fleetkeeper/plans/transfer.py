@@ -28,7 +28,7 @@ from fleetkeeper.model import (
 from fleetkeeper.operators import masking, tenants, transfers
 from fleetkeeper.operators.catalog import TABLE_ID, active_tables
 from fleetkeeper.operators.frames import lookup, union_all
-from fleetkeeper.operators.keyed import latest_per_key, replace_into, with_unused_ids
+from fleetkeeper.operators.keyed import replace_into, shared_keys, with_unused_ids
 from fleetkeeper.plans.partitions import drop_tenants, range_layout
 from fleetkeeper.plans.sanitize import disconnect_webhooks
 from fleetkeeper.session import in_parallel, materialize
@@ -158,7 +158,7 @@ class Transfer:
         def masked(table: TenantTable, rows: DataFrame) -> DataFrame:
             return masking.mask(rows, masking.rules_for(table, self._policy), F.col("mask"))
 
-        export_bundle(draft, moving, self.bundle_folder, prepare=masked)
+        export_bundle(draft, moving, self.bundle_folder, by_tenant=False, prepare=masked)
 
     def _register(self, draft: Draft) -> None:
         Bundle(draft.spark, self.bundle_folder).validate()
@@ -168,23 +168,37 @@ class Transfer:
         draft.rewrite(REGISTRY, lambda rows: replace_into(rows, entries, ["region", "account_name"]))
 
     def _load(self, table: TenantTable, draft: Draft) -> None:
-        moves = self.moves()
+        """Merge one table's arrivals, and publish only if every tenant's row count adds up."""
+        bundle, moves = Bundle(draft.spark, self.bundle_folder), self.moves()
         targets = transfers.destinations_of(moves)
         touching = table.keys_of(targets)
-        arrivals = tenants.relocate(Bundle(draft.spark, self.bundle_folder).rows(table), table, moves)
+        arrivals = tenants.relocate(bundle.rows(table), table, moves)
         if table == SETTINGS and not self.keep_id:
             arrivals = tenants.point_at_region(arrivals, self.addresses)
 
         before = draft.read(table.name, touching)
-        merge = partial(_merged, table=table, arrivals=arrivals, moves=moves, policy=self._policy)
+        replaced = shared_keys(tenants.tenant_scan(before, table, targets), arrivals, table.key)
+
+        def merged(rows: DataFrame) -> DataFrame:
+            rows = _mask_destinations(rows, table, self._policy, moves)
+            return replace_into(rows, arrivals, table.key, replaced=replaced)
+
         if self.keep_id and not draft.partitioning(table.name):
             # Tenants that keep their id get its partition, so the table is laid out on the way.
-            draft.rebuild(table.name, merge, range_layout(draft, table))
+            draft.rebuild(table.name, merged, range_layout(draft, table))
         else:
-            draft.rewrite(table.name, merge, touching)
-
-        tally = _load_counts(table, targets, before, arrivals, draft.read(table.name, touching))
-        if fault := draft.put(self._own(f"counts/{table.name}"), tally).where("NOT sound").first():
+            draft.rewrite(table.name, merged, touching)
+
+        counts = _count_rows(
+            table,
+            targets,
+            rows_before=before,
+            rows_moved=arrivals,
+            rows_replaced=replaced,
+            rows_after=draft.read(table.name, touching),
+        )
+        counts = draft.put(self._own(f"counts/{table.name}"), counts)
+        if fault := counts.where("rows_after <> rows_before + rows_moved - rows_replaced").first():
             raise VerificationFailed(f"the load of {table.name} lost or doubled rows: {fault}")
 
     def _finish(self, draft: Draft) -> None:
@@ -264,8 +278,12 @@ def copy_masked_people(store: TableStore, moves: DataFrame) -> dict[TenantTable,
             people = active_rows(draft, table, moving).where(masking.covered_by(rules))
             masked = masking.mask(people, rules, F.lit(True))
             arrivals = materialize(tenants.at_destination(masked, table), "arrivals")
-            latest = latest_per_key(arrivals, table.key, ["request_id"])
-            draft.rewrite(table.name, lambda rows: _merged(rows, table, latest, moves, policy), arrivals)
+
+            def merged(rows: DataFrame) -> DataFrame:
+                rows = _mask_destinations(rows, table, policy, moves)
+                return replace_into(rows, arrivals, table.key, ["request_id"])
+
+            draft.rewrite(table.name, merged, arrivals)
             return arrivals
 
         arrived = in_parallel(store.spark, [partial(copy, table) for table in tables])
@@ -273,16 +291,11 @@ def copy_masked_people(store: TableStore, moves: DataFrame) -> dict[TenantTable,
     return dict(zip(tables, arrived, strict=True))
 
 
-def _merged(
-    rows: DataFrame,
-    table: TenantTable,
-    arrivals: DataFrame,
-    moves: DataFrame,
-    policy: Sequence[masking.Rule],
+def _mask_destinations(
+    rows: DataFrame, table: TenantTable, policy: Sequence[masking.Rule], moves: DataFrame
 ) -> DataFrame:
-    """Upsert arrivals. A masked tenant's rows that are already there get masked as well."""
-    masked = transfers.destinations_of(moves.where("mask"))
-    return replace_into(masking.mask_tenants(rows, table, policy, masked), arrivals, table.key)
+    """Mask the rows that masked tenants already have at their destination."""
+    return masking.mask_tenants(rows, table, policy, transfers.destinations_of(moves.where("mask")))
 
 
 def _disconnect_masked_destinations(draft: Draft, moves: DataFrame) -> None:
@@ -290,25 +303,11 @@ def _disconnect_masked_destinations(draft: Draft, moves: DataFrame) -> None:
     disconnect_webhooks(draft, staged.agg(F.collect_set("dst_region")).first()[0])
 
 
-def _load_counts(
-    table: TenantTable, targets: DataFrame, before: DataFrame, arrivals: DataFrame, after: DataFrame
-) -> DataFrame:
-    """Count a load per move and table. It is ``sound`` if every old or arriving key is held once."""
-
-    def keys(rows: DataFrame, moment: str) -> DataFrame:
-        return rows.selectExpr(*table.key, f"'{moment}' AS moment")
-
-    seen = union_all([keys(before, "before"), keys(arrivals, "moved"), keys(after, "after")])
-    place = ["request_id", "schema_name", "table_name"]
+def _count_rows(table: TenantTable, targets: DataFrame, **parts: DataFrame) -> DataFrame:
+    """Count the rows that each part has under a move's destination, per move and table."""
+    tagged = union_all(rows.selectExpr(*table.key, f"true AS {name}") for name, rows in parts.items())
     return (
-        table.labelled(tenants.join_tenants(seen, table, targets, "inner"))
-        .groupBy(*dict.fromkeys([*place, *table.row_key]))
-        .agg(*[F.expr(f"count_if(moment = '{m}') AS {m}") for m in ("before", "moved", "after")])
-        .groupBy(place)
-        .agg(
-            F.expr("sum(moved) AS rows_moved"),
-            F.expr("count_if(moved > 0 AND before > 0) AS rows_replaced"),
-            F.expr("sum(after) AS rows_after"),
-            F.expr("every(after = if(moved > 0, 1, before)) AS sound"),
-        )
+        table.labelled(tenants.join_tenants(tagged, table, targets, "inner"))
+        .groupBy("request_id", "schema_name", "table_name")
+        .agg(*[F.count(name).alias(name) for name in parts])
     )

@@ -100,12 +100,17 @@ def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_into(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the change feed's rows as if they came from an older schema with two columns fewer."""
     store = Snapshot(spark, data_dir).open_store()
-    before = store.read(ITEMS)
     written = store.read(LINE_ITEM_CHANGES).where("change_op <> 'delete'")
     incoming = written.drop("uvli_term", "uvli_mdpi_disable_rounding")
+    key = LINE_ITEMS.key
+    replaced = keyed.shared_keys(store.read(ITEMS, incoming), incoming, key)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return keyed.replace_into(rows, incoming, key, ["change_seq"], replaced)
+
     with store.draft() as draft:
-        draft.rewrite(ITEMS, lambda rows: keyed.replace_into(rows, incoming, LINE_ITEMS.key, ["change_seq"]), incoming)
-    return keyed.with_origin(store.read(ITEMS), before, incoming, LINE_ITEMS.key)
+        draft.rewrite(ITEMS, merged, incoming)
+    return keyed.with_origin(store.read(ITEMS), incoming, replaced, key)
 
 
 def apply_table_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ class Bundle:
         return self._content.read(table.name)
 
     def tenant_rows(self, table: TenantTable, region: str, account_name: str) -> DataFrame:
-        """One tenant's rows. They lie together, so Parquet statistics skip most of the rest."""
+        """One tenant's rows. Parquet's statistics and dictionaries skip most of the others."""
         own = (F.col("region") == region) & (F.col("account_name") == account_name)
         return self.rows(table).where(own)
 
@@ -77,12 +77,15 @@ def export_bundle(
     tenants: DataFrame,
     folder: str,
     rekey_to: str | None = None,
+    by_tenant: bool = True,
     prepare: Callable[[TenantTable, DataFrame], DataFrame] = lambda table, rows: rows,
 ) -> Bundle:
     """Export ``tenants``, registry rows with a ``tenant_id``, in one scan of each table.
 
     ``rekey_to`` names a column of ``tenants`` with the id to write in place of the tenant's own.
-    ``prepare`` may change rows before they leave the source, and sees the columns of ``tenants``.
+    ``by_tenant`` spends a shuffle on keeping each tenant's rows together, which makes reading one
+    of them cheap. ``prepare`` may change rows before they leave the source, and sees the columns
+    of ``tenants``.
     """
     spark = source.spark
     with TableStore(spark, folder).draft() as bundle:
@@ -94,8 +97,10 @@ def export_bundle(
                 rows = rows.withColumn(table.tenant_column, F.col(rekey_to))
             owner = ["region", "account_name"]
             rows = rows.drop(*set(tenants.columns) - set(owner))
-            # Rebalancing keeps a tenant's rows together, yet splits a huge tenant over tasks.
-            bundle.put(table.name, rows.hint("rebalance", *owner).sortWithinPartitions(*owner))
+            if by_tenant:
+                # Unlike repartitioning, rebalancing splits a huge tenant over several tasks.
+                rows = rows.hint("rebalance", *owner).sortWithinPartitions(*owner)
+            bundle.put(table.name, rows)
 
         in_parallel(spark, [partial(export, table) for table in TENANT_TABLES])
         counts = _entries(bundle).groupBy(_ENTRY).count()

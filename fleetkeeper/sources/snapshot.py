@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetkeeper.errors import Refused
 from fleetkeeper.model import DUMP_LINES, LOG_LINES, SCHEMAS, SIDE_ROWS, TENANT_TABLES, TenantTable
 from fleetkeeper.session import scratch_folder
 from fleetkeeper.sources.files import Folder
@@ -43,6 +44,8 @@ class Snapshot:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as a stream: its present files, oldest first, and any that are added."""
+        if not self._folder.exists(self._path(table)):
+            raise Refused(f"there is no table {table} in {self._folder.uri}")
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -23,13 +23,19 @@ def write_lines(lines: DataFrame, folder: str, levels: Sequence[str] = ()) -> No
     lines.select(*levels, "line_text").write.partitionBy(*levels).text(folder, lineSep="\n")
 
 
-def read_lines(spark: SparkSession, folder: str, levels: Sequence[str]) -> DataFrame:
-    """Read every ``line_text`` below a folder. The last names of its path become ``levels``."""
-    return _scan(spark, folder).select(*_path_columns(levels), "line_text")
+def read_written_lines(spark: SparkSession, folder: str, levels: Sequence[str]) -> DataFrame:
+    """Read back what `write_lines` wrote, in no particular order."""
+    reader = spark.read.schema(", ".join(f"{name} string" for name in ("line_text", *levels)))
+    if not Folder(spark, folder).list():
+        return reader.parquet()
+    return reader.text(folder, lineSep="\n").fillna("", list(levels))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str, levels: Sequence[str]) -> DataFrame:
-    """Like `read_lines`, with each line's ``line_no`` in its file, from 1."""
+    """Read each ``line_text`` below a folder with its ``line_no`` in its file, from 1.
+
+    The last names in the file's path become the columns ``levels``.
+    """
     split = ["part", "offset"]
     lines = _scan(spark, folder)
     earlier_splits = (
