@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetkeeper.operators.frames import lookup, union_all
@@ -36,12 +36,9 @@ def follow_chains(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     while True:
         known = union_all([*finished, walks])
         finished.append(walks.where("outcome IS NOT NULL"))
-        progress = Observation()
-        extended = _extend(walks.where("outcome IS NULL"), known, within).observe(
-            progress, F.expr("count(outcome) AS ended"), F.expr("count_if(outcome IS NULL) AS open")
-        )
-        walks = materialize(extended, "walks")
-        if not (progress.get["ended"] and progress.get["open"]):
+        walks = materialize(_extend(walks.where("outcome IS NULL"), known, within), "walks")
+        ended, extended = walks.selectExpr("count(outcome)", "count(*)").first()
+        if ended in (0, extended):
             break
     rings = walks.where("outcome IS NULL").selectExpr(*within, "node", "'ring' AS outcome")
     return union_all([*finished, walks.where("outcome IS NOT NULL"), rings])

@@ -86,16 +86,17 @@ def side_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def symmetric_diff(left: DataFrame, right: DataFrame) -> DataFrame:
+def symmetric_diff(
+    left: DataFrame, right: DataFrame, sides: tuple[str, str] = ("left", "right")
+) -> DataFrame:
     """The rows of which one ``side`` has more than the other, and how many ``copies`` more."""
+    surplus = F.expr("in_left - in_right")
+    side = F.when(surplus > 0, sides[0]).otherwise(sides[1])
     return (
         side_counts(left, right)
-        .where("in_left <> in_right")
-        .selectExpr(
-            "* EXCEPT (in_left, in_right)",
-            "if(in_left > in_right, 'left', 'right') AS side",
-            "abs(in_left - in_right) AS copies",
-        )
+        .where(surplus != 0)
+        .withColumns({"side": side, "copies": F.abs(surplus)})
+        .drop("in_left", "in_right")
     )
 
 

@@ -39,19 +39,19 @@ def observed_roles(probes: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
-def endpoints(probes: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Per cluster, the first answering host with replicas takes writes and the first without reads.
+def endpoints(probes: DataFrame, hosts: DataFrame, per: str = "cluster_name") -> DataFrame:
+    """The first answering host with replicas takes writes, and the first without takes reads.
 
-    A cluster's only database host takes both.
+    The choice is made ``per`` cluster or region. Where there is only one host, it takes both.
     """
 
     def first(condition: str) -> str:
-        wanted = f"min(if(answered AND {condition}, struct(list_pos, host), NULL)).host"
+        wanted = f"min(if(answered AND {condition}, struct(cluster_name, list_pos, host), NULL)).host"
         return f"if(count(*) = 1, min(if(answered, host, NULL)), {wanted})"
 
     return (
         _hosts_as_last_seen(probes, hosts)
-        .groupBy("cluster_name")
+        .groupBy(per)
         .agg(
             F.expr(f"{first('replica_count > 0')} AS write_host"),
             F.expr(f"{first('replica_count = 0')} AS read_host"),

@@ -85,8 +85,9 @@ def require_stable_keys(table: TenantTable, steps: Sequence[Alteration]) -> None
     """A change feed finds its rows by key, so an online change must leave all keys as they are."""
     for step in steps:
         only_reads = isinstance(step, AddColumn | CreateIndex | RequireColumn)
-        if isinstance(step, DeleteRows) or (set(step.needs()) & set(table.key) and not only_reads):
-            raise Refused(f"this step can't be applied online: {step}")
+        changes_key = bool(set(step.needs()) & set(table.key)) and not only_reads
+        if changes_key or isinstance(step, DeleteRows) or step.table != table.name:
+            raise Refused(f"this step can't be applied online to {table.name}: {step}")
 
 
 def column_profile(table: str, rows: DataFrame) -> DataFrame:

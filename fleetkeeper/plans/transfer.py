@@ -39,6 +39,7 @@ REGION_ADDRESSES = {"US": "us.example.com", "EU": "eu.example.com"}
 CATALOG_MISMATCHES = "catalog_mismatches"
 
 Step = Callable[[Draft], None]
+_LOAD = "load/"
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,8 @@ class Transfer:
             marks = self.store.current().marks
             missing = [name for name in stage if self._own(name) not in marks]
             chosen = missing[:max_steps]
+            if any(name.startswith(_LOAD) for name in chosen):
+                Bundle(self.store.spark, self.bundle_folder).validate()
             in_parallel(self.store.spark, [partial(self._do, name, stage[name]) for name in chosen])
             if chosen != missing:
                 return False
@@ -120,9 +123,8 @@ class Transfer:
         """The steps in order. Those of one stage are independent and run side by side."""
         return [
             {"judge": self._judge},
-            {"export": self._export},
-            {"register": self._register},
-            {f"load/{table.name}": partial(self._load, table) for table in TENANT_TABLES},
+            {"export": self._export, "register": self._register},
+            {_LOAD + table.name: partial(self._load, table) for table in TENANT_TABLES},
             {"finish": self._finish},
         ]
 
@@ -161,7 +163,6 @@ class Transfer:
         export_bundle(draft, moving, self.bundle_folder, by_tenant=False, prepare=masked)
 
     def _register(self, draft: Draft) -> None:
-        Bundle(draft.spark, self.bundle_folder).validate()
         entries = self.moves().where("is_new OR keep_id").selectExpr(
             "account_name", "dst_region AS region", "dst_id AS partition_id", "keep_id AS transferred"
         )

@@ -68,6 +68,11 @@ def pick_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return topology.endpoints(*_probes_and_hosts(spark, data_dir))
 
 
+def pick_region_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host to write to and the one to export from, for jobs that name only a region."""
+    return topology.endpoints(*_probes_and_hosts(spark, data_dir), per="region")
+
+
 def role_drift_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sweeps in which a cluster had no writer, several, or not the declared one."""
     return topology.role_drift(*_probes_and_hosts(spark, data_dir))

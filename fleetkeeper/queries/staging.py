@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetkeeper.functions.columns import flag_on
 from fleetkeeper.model import (
     CONTACT_TABLES,
+    PRODUCTION_REGIONS,
     REGISTRY,
     REQUESTS,
     SERVER_SETTINGS,
@@ -19,7 +20,7 @@ from fleetkeeper.model import (
 )
 from fleetkeeper.operators import masking, tenants, transfers
 from fleetkeeper.operators.catalog import TABLE_ID
-from fleetkeeper.operators.keyed import side_counts
+from fleetkeeper.operators.keyed import side_counts, symmetric_diff
 from fleetkeeper.plans import sanitize
 from fleetkeeper.sources.snapshot import Snapshot
 
@@ -63,6 +64,22 @@ def truncate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnsRenamed({"in_left": "rows_before", "in_right": "rows_after"})
 
 
+def staging_settings_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The server settings that only a production region or only its staging twin holds.
+
+    A setting with different values shows on both sides. Values are compared but not shown, since
+    some are secrets.
+    """
+    settings = Snapshot(spark, data_dir).side_tables(SERVER_SETTINGS)
+    twin = F.replace("region", F.lit(tenants.STAGING_PREFIX)).alias("region")
+    production, staging = (
+        settings.where(F.col("region").isin(*regions)).select(twin, "setting_key", "setting_value")
+        for regions in (PRODUCTION_REGIONS, STAGING_REGIONS)
+    )
+    differences = symmetric_diff(production, staging, sides=("production", "staging"))
+    return differences.groupBy("region", "setting_key", "side").agg(F.sum("copies").alias("copies"))
+
+
 def staging_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging tenants that still hold real e-mails, passwords, integrations or webhooks."""
     tables = Snapshot(spark, data_dir).tenant_tables([SETTINGS, USERS, SIDE_ROWS])

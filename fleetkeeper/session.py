@@ -14,6 +14,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetkeeper.errors import Refused
+
 T = TypeVar("T")
 
 SESSION_DEFAULTS = {
@@ -50,7 +52,7 @@ def _scratch_root(spark: SparkSession) -> str:
         if root:
             return root
         if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            raise Refused("set spark.checkpoint.dir to a folder that all executors share")
         own_folder = tempfile.mkdtemp(prefix="fleetkeeper-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
         context.setCheckpointDir(own_folder)

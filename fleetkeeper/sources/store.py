@@ -54,7 +54,7 @@ class Layout:
 
     def partition_name(self) -> Column:
         text = f"url_encode(CAST({self.partition_by} AS string))"
-        return F.expr(f"coalesce(nullif({text}, ''), 'none')")
+        return F.expr(f"decode({text}, NULL, '(null)', '', '(empty)', {text})")
 
     def partitions_of(self, keys: DataFrame | None) -> Collection[str]:
         """The partitions that may hold ``keys``; all of them if that can't be narrowed down."""

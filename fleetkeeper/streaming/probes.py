@@ -83,7 +83,8 @@ class HysteresisStream(StreamJob):
                 partial(draft.append_unseen, LATE_PROBES, batch.where(late), ["probe_id"]),
             ],
         )
-        self._advance(draft, max(applied_until + self.max_delay, newest or datetime.min) - self.max_delay)
+        moved_on = newest is not None and newest - applied_until > self.max_delay
+        self._advance(draft, newest - self.max_delay if moved_on else applied_until)
 
     def close(self) -> None:
         """Apply the signals that still wait. Call this when the stream has ended for good."""
