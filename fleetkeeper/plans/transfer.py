@@ -87,9 +87,10 @@ class Transfer:
     def table_report(self) -> DataFrame:
         """Per move and active table with rows at the destination: moved, replaced and held now."""
         counts = union_all(self.store.read(self._own(f"counts/{t.name}")) for t in TENANT_TABLES)
-        moves = self.moves().select("request_id", "region", "src_id", "dst_id")
+        destination = {"dst_region": "region", "dst_id": "tenant_id"}
+        loaded = lookup(self.moves(), counts, destination, "inner")
         active = active_tables(self.store.read(CATALOG))
-        return lookup(counts.join(moves, "request_id"), active, TABLE_ID, "left_semi").select(
+        return lookup(loaded, active, TABLE_ID, "left_semi").select(
             "request_id",
             "schema_name",
             "table_name",
@@ -155,12 +156,20 @@ class Transfer:
     def _export(self, draft: Draft) -> None:
         """Cut the tenants out. Masking happens here, so the bundle holds nothing it shouldn't."""
         entries = draft.read(REGISTRY).withColumnRenamed("partition_id", "tenant_id")
-        moving = entries.join(self.moves().select("region", "account_name", "mask"), ["region", "account_name"])
+        moving = entries.join(self.moves(), ["region", "account_name"])
 
         def masked(table: TenantTable, rows: DataFrame) -> DataFrame:
             return masking.mask(rows, masking.rules_for(table, self._policy), F.col("mask"))
 
-        export_bundle(draft, moving, self.bundle_folder, by_tenant=False, prepare=masked)
+        export_bundle(
+            draft,
+            moving,
+            self.bundle_folder,
+            rekey_to="dst_id",
+            carry=["dst_region"],
+            by_tenant=False,
+            prepare=masked,
+        )
 
     def _register(self, draft: Draft) -> None:
         entries = self.moves().where("is_new OR keep_id").selectExpr(
@@ -173,7 +182,7 @@ class Transfer:
         bundle, moves = Bundle(draft.spark, self.bundle_folder), self.moves()
         targets = transfers.destinations_of(moves)
         touching = table.keys_of(targets)
-        arrivals = tenants.relocate(bundle.rows(table), table, moves)
+        arrivals = bundle.rows(table).withColumn("region", F.col("dst_region"))
         if table == SETTINGS and not self.keep_id:
             arrivals = tenants.point_at_region(arrivals, self.addresses)
 
@@ -192,7 +201,6 @@ class Transfer:
 
         counts = _count_rows(
             table,
-            targets,
             rows_before=before,
             rows_moved=arrivals,
             rows_replaced=replaced,
@@ -304,11 +312,11 @@ def _disconnect_masked_destinations(draft: Draft, moves: DataFrame) -> None:
     disconnect_webhooks(draft, staged.agg(F.collect_set("dst_region")).first()[0])
 
 
-def _count_rows(table: TenantTable, targets: DataFrame, **parts: DataFrame) -> DataFrame:
-    """Count the rows that each part has under a move's destination, per move and table."""
-    tagged = union_all(rows.selectExpr(*table.key, f"true AS {name}") for name, rows in parts.items())
+def _count_rows(table: TenantTable, **parts: DataFrame) -> DataFrame:
+    """Count each part's rows per tenant and table, in a column of the part's name."""
+    tagged = (rows.selectExpr(*table.key, f"true AS {name}") for name, rows in parts.items())
     return (
-        table.labelled(tenants.join_tenants(tagged, table, targets, "inner"))
-        .groupBy("request_id", "schema_name", "table_name")
+        table.labelled(union_all(tagged))
+        .groupBy(*TABLE_ID, "tenant_id")
         .agg(*[F.count(name).alias(name) for name in parts])
     )

@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One transfer compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 MAX_CONCURRENT_JOBS = 8
 

@@ -7,7 +7,7 @@ thus serves as the completion marker and leaves out whatever an unfinished expor
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,16 +76,20 @@ def export_bundle(
     source: Version,
     tenants: DataFrame,
     folder: str,
+    *,
     rekey_to: str | None = None,
+    carry: Sequence[str] = (),
     by_tenant: bool = True,
     prepare: Callable[[TenantTable, DataFrame], DataFrame] = lambda table, rows: rows,
 ) -> Bundle:
     """Export ``tenants``, registry rows with a ``tenant_id``, in one scan of each table.
 
-    ``rekey_to`` names a column of ``tenants`` with the id to write in place of the tenant's own.
-    ``by_tenant`` spends a shuffle on keeping each tenant's rows together, which makes reading one
-    of them cheap. ``prepare`` may change rows before they leave the source, and sees the columns
-    of ``tenants``.
+    Args:
+        rekey_to: a column of ``tenants`` with the id to write in place of the tenant's own.
+        carry: further columns of ``tenants`` to write with every row.
+        by_tenant: spend a shuffle on keeping each tenant's rows together, so that reading one
+            tenant is cheap.
+        prepare: changes rows before they leave the source. It sees the columns of ``tenants``.
     """
     spark = source.spark
     with TableStore(spark, folder).draft() as bundle:
@@ -96,7 +100,7 @@ def export_bundle(
             if rekey_to:
                 rows = rows.withColumn(table.tenant_column, F.col(rekey_to))
             owner = ["region", "account_name"]
-            rows = rows.drop(*set(tenants.columns) - set(owner))
+            rows = rows.drop(*set(tenants.columns) - {*owner, *carry})
             if by_tenant:
                 # Unlike repartitioning, rebalancing splits a huge tenant over several tasks.
                 rows = rows.hint("rebalance", *owner).sortWithinPartitions(*owner)
