@@ -118,11 +118,15 @@ class RetypeColumn(ColumnAlteration):
 
     def apply(self, rows: DataFrame) -> DataFrame:
         rules = rows.schema[self.column].metadata
-        return rows.withColumn(self.column, self._converted(rows.schema)).withMetadata(self.column, rules)
+        return rows.withColumn(self.column, self._converted(rows.schema)).withMetadata(
+            self.column, rules
+        )
 
     def _converted(self, schema: StructType) -> Column:
         value, target = self.value, DataType.fromDDL(self.type)
-        if isinstance(schema[self.column].dataType, StringType) and isinstance(target, IntegralType):
+        if isinstance(schema[self.column].dataType, StringType) and isinstance(
+            target, IntegralType
+        ):
             # Spark's cast would also skip tabs, line breaks and other control characters.
             value = F.when(value.rlike(r"\A *[+-]?\d+ *\z"), value)
         return value.try_cast(target)
@@ -153,7 +157,9 @@ class CreateIndex(Alteration):
 
     def apply(self, rows: DataFrame) -> DataFrame:
         for field in rows.schema:
-            rules = {rule: value for rule, value in field.metadata.items() if rule != INDEX_POSITION}
+            rules = {
+                rule: value for rule, value in field.metadata.items() if rule != INDEX_POSITION
+            }
             if field.name in self.columns:
                 rules[INDEX_POSITION] = self.columns.index(field.name)
             if rules != field.metadata:

@@ -62,7 +62,9 @@ def catalog_parity(catalog: DataFrame, regions: Sequence[str] | None = None) ->
             F.expr("count_if(in_src) AS src_tables"),
             F.expr("count_if(in_dst) AS dst_tables"),
             F.expr("count_if(in_src) > count_if(in_dst) AS blocked"),
-            F.expr(f"count_if(in_src > in_dst AND schema_name <> '{REGIONAL_SCHEMA}') AS source_only"),
+            F.expr(
+                f"count_if(in_src > in_dst AND schema_name <> '{REGIONAL_SCHEMA}') AS source_only"
+            ),
         )
     )
 

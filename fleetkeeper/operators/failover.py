@@ -51,10 +51,14 @@ def with_candidates(hosts: DataFrame) -> DataFrame:
     """Give every host the ``first`` and ``second`` database host of its cluster, in list order."""
 
     def earliest(members: DataFrame, name: str) -> DataFrame:
-        return members.groupBy("cluster_name").agg(F.expr(f"min(struct(list_pos, host)).host AS {name}"))
+        return members.groupBy("cluster_name").agg(
+            F.expr(f"min(struct(list_pos, host)).host AS {name}")
+        )
 
     led = lookup(hosts, earliest(database_hosts(hosts), "first"), ["cluster_name"])
-    return lookup(led, earliest(database_hosts(led).where("host <> first"), "second"), ["cluster_name"])
+    return lookup(
+        led, earliest(database_hosts(led).where("host <> first"), "second"), ["cluster_name"]
+    )
 
 
 def with_new_primary(events: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -90,6 +94,7 @@ def failover_actions(promotions: DataFrame, candidates: DataFrame) -> DataFrame:
     return (
         lookup(promotions, steps, ["cluster_name"], "inner")
         .where("action <> 'repoint' OR host <> initiator")
+        .withColumn("live_hosts", F.array_remove(F.split("live_nodes", ","), ""))
         .selectExpr(
             "source",
             "line_no",
@@ -98,7 +103,7 @@ def failover_actions(promotions: DataFrame, candidates: DataFrame) -> DataFrame:
             "ts",
             "initiator",
             "new_primary",
-            "array_contains(array_remove(split(live_nodes, ','), ''), new_primary) AS candidate_live",
+            "array_contains(live_hosts, new_primary) AS candidate_live",
         )
     )
 
@@ -139,7 +144,9 @@ def lag_exposure(
     readings = (
         lookup(with_status(probes), promoted, ["host"], "inner")
         .where("lag_s IS NOT NULL")
-        .selectExpr("host AS new_primary", "probed_at AS ts", "false AS is_event", "probe_id", "lag_s")
+        .selectExpr(
+            "host AS new_primary", "probed_at AS ts", "false AS is_event", "probe_id", "lag_s"
+        )
     )
     events = promotions.selectExpr("source", "line_no", "ts", "new_primary", "true AS is_event")
     placed = with_neighbours(

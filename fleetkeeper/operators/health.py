@@ -25,6 +25,8 @@ CODES_BY_LEVEL = {
 # Codes of a running replica. They are logged but alert nobody.
 LAG_CODES = ("lag_high", "lag_info")
 
+THREADS_RUNNING = "(io_running <=> 'Yes' AND sql_running <=> 'Yes')"
+
 PROBE_ORDER = Series.by_time(["host"], "probed_at", "probe_id")
 VERDICT_COLUMNS = ["probe_id", "host", "probed_at", "lag_s", "code"]
 
@@ -60,7 +62,7 @@ def health_code(limits: Thresholds) -> Column:
             "replica_down": "NOT port_open",
             "replicas_missing": f"replica_count > 0 AND replica_count < {limits.min_replicas}",
             "ok": "replica_count > 0",
-            "replication_broken": "NOT (io_running <=> 'Yes' AND sql_running <=> 'Yes')",
+            "replication_broken": f"NOT {THREADS_RUNNING}",
             "lag_high": f"lag_s > {limits.max_lag_s}",
         },
         otherwise="lag_info",
@@ -154,7 +156,9 @@ def daily_availability(judged: DataFrame, limits: Thresholds = DEFAULT_THRESHOLD
         .groupBy("host", F.expr("CAST(probed_at AS date) AS probe_date"))
         .agg(
             F.expr("count(*) AS probes"),
-            F.expr("count_if(code NOT IN ('primary_down', 'replica_down')) / count(*) AS availability"),
+            F.expr(
+                "count_if(code NOT IN ('primary_down', 'replica_down')) / count(*) AS availability"
+            ),
             F.expr("count_if(code = 'replication_broken') AS broken_probes"),
             F.expr("max(lag_s) AS max_lag_s"),
             F.expr("avg(lag_s) AS mean_lag_s"),

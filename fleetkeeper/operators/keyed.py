@@ -80,7 +80,9 @@ def side_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     Rows are compared by grouping on every column, so null equals only null and no hash can make
     two different rows look alike.
     """
-    both = union_all([left.selectExpr("*", "true AS _left"), right.selectExpr("*", "false AS _left")])
+    both = union_all(
+        [left.selectExpr("*", "true AS _left"), right.selectExpr("*", "false AS _left")]
+    )
     return both.groupBy([quoted(name) for name in left.columns]).agg(
         F.expr("count_if(_left) AS in_left"), F.expr("count_if(NOT _left) AS in_right")
     )
@@ -106,11 +108,14 @@ def with_unused_ids(
     """Give new rows ids above the highest one that ``table`` uses in their region.
 
     The rows are hashed by ``identity`` into lanes that hand out interleaved ids. No task numbers
-    a whole region, and a retried task assigns the same ids again. The ids have gaps.
+    a whole region, and a retried task assigns the same ids again. The ids have gaps, and
+    continue below the lowest one if there is no room above.
     """
-    highest = table.groupBy("region").agg(F.max(id_column).alias("_highest"))
+    span = F.struct(F.min(id_column).alias("lowest"), F.max(id_column).alias("highest"))
+    used = table.groupBy("region").agg(span.alias("_used"))
     laned = new_rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(ID_LANES)))
     turn = F.row_number().over(Window.partitionBy("region", "_lane").orderBy(*identity))
-    new_id = F.expr(f"coalesce(_highest, 0) + (_turn - 1L) * {ID_LANES} + _lane + 1")
-    numbered = lookup(laned.withColumn("_turn", turn), highest, ["region"])
-    return numbered.withColumn(id_column, new_id).drop("_lane", "_turn", "_highest")
+    offset = (turn.cast("bigint") - 1) * ID_LANES + F.col("_lane") + 1
+    new_id = F.expr("nvl(try_add(nvl(_used.highest, 0), _offset), _used.lowest - _offset)")
+    numbered = lookup(laned.withColumn("_offset", offset), used, ["region"])
+    return numbered.withColumn(id_column, new_id).drop("_lane", "_offset", "_used")

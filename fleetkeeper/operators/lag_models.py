@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetkeeper.functions.times import week_start
 from fleetkeeper.operators.frames import lookup
-from fleetkeeper.operators.health import DEFAULT_THRESHOLDS, PROBE_ORDER, database_hosts, with_status
+from fleetkeeper.operators.health import (
+    DEFAULT_THRESHOLDS,
+    PROBE_ORDER,
+    database_hosts,
+    with_status,
+)
 from fleetkeeper.operators.ordered import quantiles, with_neighbours
 
 PERCENTILES = (50, 95, 99)
@@ -43,10 +48,10 @@ def weekly_percentiles(samples: DataFrame) -> DataFrame:
 def with_adjacent_lags(samples: DataFrame) -> DataFrame:
     """Add ``previous_lag_s``, ``next_lag_s`` and ``next_at``, where the gap to them is short."""
     sample = F.struct("probed_at", "lag_s")
-    near = with_neighbours(samples, PROBE_ORDER, {"_previous": sample}, {"_next": sample})
+    near = with_neighbours(samples, PROBE_ORDER, {"_last": sample}, {"_next": sample})
     return near.selectExpr(
-        "* EXCEPT (_previous, _next)",
-        f"if(probed_at <= _previous.probed_at + {MAX_GAP}, _previous.lag_s, NULL) AS previous_lag_s",
+        "* EXCEPT (_last, _next)",
+        f"if(probed_at <= _last.probed_at + {MAX_GAP}, _last.lag_s, NULL) AS previous_lag_s",
         f"if(_next.probed_at <= probed_at + {MAX_GAP}, _next.lag_s, NULL) AS next_lag_s",
         "_next.probed_at AS next_at",
     )
@@ -105,7 +110,9 @@ def fit_breach_model(examples: DataFrame) -> DataFrame:
     )
 
     def rate(prior: str | None, *level: str):
-        breaches, seen = (F.sum(name).over(Window.partitionBy(*level)) for name in ("breaches", "examples"))
+        breaches, seen = (
+            F.sum(name).over(Window.partitionBy(*level)) for name in ("breaches", "examples")
+        )
         if prior is None:
             return breaches / seen
         return (breaches + PRIOR_WEIGHT * F.col(prior)) / (seen + PRIOR_WEIGHT)

@@ -14,6 +14,7 @@ from fleetkeeper.operators.frames import lookup, union_all
 from fleetkeeper.operators.keyed import with_unused_ids
 
 SCRIPT_SUFFIX = ".sql"
+NEED_THEIR_TABLE = ("drop_table", "alter_table", "create_index")
 
 _RUN = ["request_id", "region"]
 
@@ -36,7 +37,7 @@ def judge_statements(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         {
             "not_sql": f"script_name IS NULL OR NOT endswith(script_name, '{SCRIPT_SUFFIX}')",
             "table_exists": "verb = 'create_table' AND listed",
-            "missing_table": "verb IN ('drop_table', 'alter_table', 'create_index') AND listed IS NULL",
+            "missing_table": F.col("verb").isin(*NEED_THEIR_TABLE) & F.col("listed").isNull(),
         },
         otherwise="ok",
     )

@@ -187,7 +187,7 @@ def weekly_counts(
 
 
 def last_stop_positions(log_lines: DataFrame) -> DataFrame:
-    """Where each host's replication last stopped. A torn last line gives nulls, not an older line."""
+    """Where each host's replication last stopped. A torn last line gives nulls."""
     line = F.col("line_text")
     stamp = captured_time(line, rf"\A({DATE_PATTERN}T{CLOCK_PATTERN}\.\d{{6}})Z ")
     stops = (

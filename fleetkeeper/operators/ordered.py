@@ -78,7 +78,9 @@ def with_sum_before(rows: DataFrame, series: Series, name: str, value: Column) -
     return _blockwise(rows.withColumn(name, value), series, [F.sum(name).alias(name)], scan)
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Number each key's rows from 1, in an order such as text that has no natural blocks.
 
     Range partitions serve as the blocks. Their bounds are sampled, so they are written down once.

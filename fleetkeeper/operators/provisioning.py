@@ -28,7 +28,7 @@ _LOGIN = ["region", "cfus_login"]
 def judge_folder_requests(
     requests: DataFrame, registry: DataFrame, regions: Sequence[str] = PROVISIONED_REGIONS
 ) -> DataFrame:
-    """Give each ``import_folder`` request a ``status``. A tenant's last valid request is applied."""
+    """Give each ``import_folder`` request a ``status``. A tenant's last valid one is applied."""
     asked = requests.where("job_name = 'import_folder'")
     asked = asked.select("request_id", "region", "account_name", "folder").distinct()
     ids = registry.where("partition_id > 0")
@@ -50,13 +50,15 @@ def judge_folder_requests(
 
 def set_import_folders(settings: DataFrame, folders: DataFrame) -> DataFrame:
     """Write each tenant's ``folder`` into its settings row. A missing row isn't created."""
-    given = join_tenants(settings, SETTINGS, folders.select("region", "tenant_id", "folder"), "left")
+    given = join_tenants(
+        settings, SETTINGS, folders.select("region", "tenant_id", "folder"), "left"
+    )
     folder = F.col("folder")
     return update_where(given, folder.isNotNull(), {"cfas_import_folder": folder}).drop("folder")
 
 
 def import_settings_rows(folders: DataFrame, import_settings: DataFrame) -> DataFrame:
-    """The one import settings row of each provisioned tenant, under its old row id if it has one."""
+    """Each provisioned tenant's one import settings row, under its old row id if it has one."""
     old_ids = import_settings.groupBy("region", "cfac_id").agg(F.min("row_id").alias("old_id"))
     rows = folders.selectExpr("region", "tenant_id AS cfac_id", "folder AS import_dir")
     rows = with_unused_ids(rows, import_settings, "row_id", ["cfac_id"])
@@ -107,7 +109,10 @@ def apply_support_decisions(users: DataFrame, decisions: DataFrame) -> DataFrame
     concerned = F.expr("cfus_support AND active IS NOT NULL")
     switched = update_where(decided, concerned, {"cfus_active": F.col("active")}).drop("active")
     newcomers = decisions.where("added").selectExpr(
-        *_LOGIN, f"{STAFF_TENANT_ID}L AS cfus_cfac_id", "true AS cfus_support", "true AS cfus_active"
+        *_LOGIN,
+        f"{STAFF_TENANT_ID}L AS cfus_cfac_id",
+        "true AS cfus_support",
+        "true AS cfus_active",
     )
     return union_all([switched, with_unused_ids(newcomers, users, "cfus_id", ["cfus_login"])])
 

@@ -60,7 +60,7 @@ def split_partitions(
     """Split the ranges at ``new_bounds`` and count the ``rows`` that each range then holds.
 
     A bound that exists already changes nothing. Each partition gets its inclusive ``lower_bound``
-    and exclusive ``upper_bound``, and an added one the name of the range that it was ``split_from``.
+    and exclusive ``upper_bound``, and an added one the range that it was ``split_from``.
     """
     sizes = rows.groupBy("region", F.col(table.tenant_column).alias("last_id")).count()
     marks = union_all(

@@ -39,7 +39,9 @@ def differing_rows(rows: DataFrame, table: TenantTable, registry: DataFrame) ->
         own = join_tenants(rows, table, sides.where(condition), "inner")
         return own.select(*key, F.struct(*map(quoted, values)).alias(name))
 
-    changed = [F.when(F.expr(f"NOT a.{quoted(name)} <=> b.{quoted(name)}"), name) for name in values]
+    changed = [
+        F.when(F.expr(f"NOT a.{quoted(name)} <=> b.{quoted(name)}"), name) for name in values
+    ]
     difference = first_match({"only_a": "b IS NULL", "only_b": "a IS NULL"}, otherwise="changed")
     return (
         side("is_a", "a")

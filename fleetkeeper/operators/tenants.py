@@ -68,7 +68,9 @@ def at_destination(rows: DataFrame, table: TenantTable) -> DataFrame:
 
 def relocate(rows: DataFrame, table: TenantTable, moves: DataFrame) -> DataFrame:
     """The moving tenants' rows as they arrive, with their move's ``request_id`` and ``mask``."""
-    routes = moves.selectExpr("request_id", "region", "src_id AS tenant_id", "dst_region", "dst_id", "mask")
+    routes = moves.selectExpr(
+        "request_id", "region", "src_id AS tenant_id", "dst_region", "dst_id", "mask"
+    )
     moving = join_tenants(rows, table, routes, "inner")
     return at_destination(moving, table).drop("dst_region", "dst_id")
 
@@ -76,7 +78,9 @@ def relocate(rows: DataFrame, table: TenantTable, moves: DataFrame) -> DataFrame
 def staging_partners(registry: DataFrame) -> DataFrame:
     """Map each tenant to ``new_id``, the lowest id of its names in the matching staging region."""
     staged = registry.where(F.col("region").startswith(STAGING_PREFIX)).selectExpr(
-        f"substr(region, {len(STAGING_PREFIX) + 1}) AS region", "account_name", "partition_id AS new_id"
+        f"substr(region, {len(STAGING_PREFIX) + 1}) AS region",
+        "account_name",
+        "partition_id AS new_id",
     )
     return (
         registry.join(staged, ["region", "account_name"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetkeeper.functions.columns import first_match
 from fleetkeeper.operators.chains import follow_chains
 from fleetkeeper.operators.frames import lookup
-from fleetkeeper.operators.health import database_hosts, with_status
+from fleetkeeper.operators.health import THREADS_RUNNING, database_hosts, with_status
 from fleetkeeper.operators.keyed import latest_per_key
 
 _PROBE_ORDER = ["probed_at", "probe_id"]
@@ -46,11 +46,12 @@ def endpoints(probes: DataFrame, hosts: DataFrame, per: str = "cluster_name") ->
     """
 
     def first(condition: str) -> str:
-        wanted = f"min(if(answered AND {condition}, struct(cluster_name, list_pos, host), NULL)).host"
+        wanted = f"min(if(answered AND {condition}, place, NULL)).host"
         return f"if(count(*) = 1, min(if(answered, host, NULL)), {wanted})"
 
     return (
         _hosts_as_last_seen(probes, hosts)
+        .withColumn("place", F.struct("cluster_name", "list_pos", "host"))
         .groupBy(per)
         .agg(
             F.expr(f"{first('replica_count > 0')} AS write_host"),
@@ -87,7 +88,12 @@ def role_drift(probes: DataFrame, hosts: DataFrame) -> DataFrame:
         .withColumn("finding", finding)
         .where("finding IS NOT NULL")
         .selectExpr(
-            "sweep_id", "cluster_name", "swept_at", "finding", "writers", "first.host AS first_writer"
+            "sweep_id",
+            "cluster_name",
+            "swept_at",
+            "finding",
+            "writers",
+            "first.host AS first_writer",
         )
     )
 
@@ -109,24 +115,23 @@ def replication_roots(probes: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def repair_plan(stops: DataFrame, probes: DataFrame) -> DataFrame:
-    """For each stopped replica: whom it followed before the stop, and how the next probe found it."""
-    around = lookup(with_status(probes), stops.select("host", "stopped_at"), ["host"], "inner")
-    running = "port_open AND io_running <=> 'Yes' AND sql_running <=> 'Yes' AS running"
-    evidence = around.groupBy("host").agg(
-        F.expr(
-            """max(if(port_open AND probed_at <= stopped_at,
-                      struct(probed_at, probe_id, upstream_host), NULL)).upstream_host"""
-        ).alias("upstream_host"),
-        F.expr(f"min(if(probed_at > stopped_at, struct(probed_at, probe_id, {running}), NULL))").alias(
-            "check"
-        ),
+    """For each stopped replica: whom it followed before, and how the next probe found it."""
+    evidence = (
+        lookup(with_status(probes), stops.select("host", "stopped_at"), ["host"], "inner")
+        .selectExpr("*", f"port_open AND {THREADS_RUNNING} AS running")
+        .withColumn("probe", F.struct(*_PROBE_ORDER, "upstream_host", "running"))
+        .groupBy("host")
+        .agg(
+            F.expr("max(if(port_open AND probed_at <= stopped_at, probe, NULL)) AS earlier"),
+            F.expr("min(if(probed_at > stopped_at, probe, NULL)) AS later"),
+        )
     )
     outcome = first_match(
         {
-            "not_a_replica": "upstream_host IS NULL",
+            "not_a_replica": "earlier.upstream_host IS NULL",
             "no_position": "log_file IS NULL OR log_pos IS NULL",
-            "unverified": "`check` IS NULL",
-            "fixed": "`check`.running",
+            "unverified": "later IS NULL",
+            "fixed": "later.running",
         },
         otherwise="not_fixed",
     )
@@ -135,8 +140,8 @@ def repair_plan(stops: DataFrame, probes: DataFrame) -> DataFrame:
         "stopped_at",
         "log_file",
         "log_pos",
-        "upstream_host",
-        F.col("check.probed_at").alias("checked_at"),
+        "earlier.upstream_host",
+        F.col("later.probed_at").alias("checked_at"),
         outcome.alias("outcome"),
     )
 

@@ -81,7 +81,9 @@ def judge_wishes(
     )
     verdict = F.when(F.col("request_id") > first, "duplicate").otherwise("ok")
     return facts.withColumn("refusal", refusal).select(
-        *wish, "request_id", "src_id", "dst_id", "is_new", F.coalesce("refusal", verdict).alias("status")
+        *wish, "request_id", "src_id", "dst_id", "is_new", F.coalesce(
+            "refusal", verdict
+        ).alias("status")
     )
 
 
@@ -133,10 +135,19 @@ def destinations_of(moves: DataFrame) -> DataFrame:
     return moves.selectExpr("request_id", "dst_region AS region", "dst_id AS tenant_id")
 
 
+def registry_entries(moves: DataFrame) -> DataFrame:
+    """The destination's registry rows to write: new tenants, and those now ``transferred``."""
+    return moves.where("is_new OR keep_id").selectExpr(
+        "account_name", "dst_region AS region", "dst_id AS partition_id", "keep_id AS transferred"
+    )
+
+
 def audit_rows(moves: DataFrame, run_time: datetime) -> DataFrame:
     """Two audit log rows per move: one for the source's log and one for the destination's."""
     keep_id = F.col("keep_id")
-    rekeyed = F.format_string(REKEY_AUDIT, "account_name", "src_id", "region", "dst_region", "dst_id")
+    rekeyed = F.format_string(
+        REKEY_AUDIT, "account_name", "src_id", "region", "dst_region", "dst_id"
+    )
 
     def entry(side: str, region: str, template: str, other_region: str):
         kept = F.format_string(template, "account_name", "src_id", other_region)
@@ -186,6 +197,8 @@ def _with_registry(wishes: DataFrame, registry: DataFrame) -> DataFrame:
         return lookup(rows, holders, {region: "region", tenant_id: "partition_id"})
 
     rows = with_id(with_id(wishes, "region", "src_id"), "dst_region", "held_id")
-    rows = rows.selectExpr("*", "if(keep_id, src_id, held_id) AS dst_id", "held_id IS NULL AS is_new")
+    rows = rows.selectExpr(
+        "*", "if(keep_id, src_id, held_id) AS dst_id", "held_id IS NULL AS is_new"
+    )
     rows = with_holders(rows, "region", "src_id", "src_names")
     return with_holders(rows, "dst_region", "dst_id", "dst_names")

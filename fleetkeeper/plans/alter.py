@@ -74,7 +74,7 @@ def alter_online(
 
 
 def checked(rows: DataFrame, steps: Sequence[Alteration]) -> DataFrame:
-    """The altered rows. Raises `Refused` if a step doesn't fit the columns or some row offends it."""
+    """The altered rows. Raises `Refused` if a step doesn't fit the columns or any row's values."""
     offender = violations(rows, {f"_offends_{n}": step for n, step in enumerate(steps, 1)})
     if flags := offender.drop(*rows.columns).first():
         raise Refused(f"some rows can't take the change: {flags.asDict()}")
@@ -91,7 +91,7 @@ def require_stable_keys(table: TenantTable, steps: Sequence[Alteration]) -> None
 
 
 def column_profile(table: str, rows: DataFrame) -> DataFrame:
-    """One row per column: its position, its nulls and, if it has a default, the rows that hold it."""
+    """One row per column: its position, and how many rows hold null and its default, if any."""
 
     def profile(position: int, field):
         value = F.col(quoted(field.name))
@@ -102,7 +102,9 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
             F.expr(f"{position} AS column_no"),
             F.expr("count(*) AS row_count"),
             F.count_if(value.isNull()).alias("null_count"),
-            (at_default if DEFAULT in field.metadata else F.expr("bigint(NULL)")).alias("default_count"),
+            (at_default if DEFAULT in field.metadata else F.expr("bigint(NULL)")).alias(
+                "default_count"
+            ),
         )
 
     profiles = F.array([profile(position, field) for position, field in enumerate(rows.schema, 1)])

@@ -37,25 +37,38 @@ def run_monitor(
     """
     spark = store.spark
     found = alerts.findings(probes, hosts, settings)
-    found = found.select(*health.VERDICT_COLUMNS, "sweep_id", "level", "notify", "message").distinct()
+    found = found.select(
+        *health.VERDICT_COLUMNS, "sweep_id", "level", "notify", "message"
+    ).distinct()
     listed = lookup(probes, hosts.selectExpr("host", "true AS listed"), ["host"])
-    sweeps = listed.select("sweep_id", "probe_id", "probed_at", "listed").distinct().groupBy("sweep_id").agg(
-        F.expr("min(probed_at) AS started_at"),
-        F.expr("max(probed_at) AS ended_at"),
-        F.expr("count(*) AS probes"),
-        F.expr("count_if(listed IS NULL) AS unlisted"),
+    sweeps = (
+        listed.select("sweep_id", "probe_id", "probed_at", "listed")
+        .distinct()
+        .groupBy("sweep_id")
+        .agg(
+            F.expr("min(probed_at) AS started_at"),
+            F.expr("max(probed_at) AS ended_at"),
+            F.expr("count(*) AS probes"),
+            F.expr("count_if(listed IS NULL) AS unlisted"),
+        )
+    )
+    found, sweeps = in_parallel(
+        spark, [partial(materialize, found, "findings"), partial(materialize, sweeps, "sweeps")]
     )
-    found, sweeps = in_parallel(spark, [partial(materialize, found, "findings"), partial(materialize, sweeps, "sweeps")])
     signals = found.where(health.flush_signal(settings.limits).isNotNull())
     changes = health.with_flush_mode(signals, settings.limits).where("changed")
     outputs = {
-        SWEEP_MODE_CHANGES: changes.select("probe_id", "sweep_id", "host", "probed_at", "lag_s", "flush_mode"),
+        SWEEP_MODE_CHANGES: changes.select(
+            "probe_id", "sweep_id", "host", "probed_at", "lag_s", "flush_mode"
+        ),
         SWEEP_ALERTS: alerts.alerts(found, settings),
         UNLISTED_PROBES: listed.where("listed IS NULL").drop("listed").distinct(),
     }
     with store.draft() as draft:
         writes = [partial(draft.put, name, rows) for name, rows in outputs.items()]
-        in_parallel(spark, [partial(write_lines, alerts.sweep_log(sweeps, found), log_file), *writes])
+        in_parallel(
+            spark, [partial(write_lines, alerts.sweep_log(sweeps, found), log_file), *writes]
+        )
 
     events = [
         found.select("sweep_id", "level", F.array_size(alerts.channels_of(settings)).alias("sent")),
@@ -90,8 +103,12 @@ def rotate_log(
 
     def archive(draft: Draft) -> None:
         draft.create_if_absent(LOG_ARCHIVE, lines.schema, partition_by=week_start_sql("ts"))
-        draft.truncate(LOG_ARCHIVE, [w for w in draft.partitions(LOG_ARCHIVE) if w <= str(last_expired)])
-        draft.append_unseen(LOG_ARCHIVE, dated.where(week_start("ts") > last_expired), ["source", "line_no", "ts"])
+        draft.truncate(
+            LOG_ARCHIVE, [w for w in draft.partitions(LOG_ARCHIVE) if w <= str(last_expired)]
+        )
+        draft.append_unseen(
+            LOG_ARCHIVE, dated.where(week_start("ts") > last_expired), ["source", "line_no", "ts"]
+        )
 
     with store.draft() as draft:
         undated = lines.where("ts IS NULL").drop("ts")

@@ -18,7 +18,9 @@ BYTES_PER_RANGE = 2**32
 MAX_RANGES = 4096
 
 
-def range_layout(tables: Version, table: TenantTable, ranges: int | None = None, **scope: str) -> str:
+def range_layout(
+    tables: Version, table: TenantTable, ranges: int | None = None, **scope: str
+) -> str:
     """SQL that names a row's partition: its region and one of equally wide ranges of tenant ids.
 
     ``ranges`` cover the ids in use, and by default follow from the table's size. As many again
@@ -29,7 +31,8 @@ def range_layout(tables: Version, table: TenantTable, ranges: int | None = None,
     rows = tables.read(table.name, **scope)
     (usual_top,) = rows.agg(F.percentile_approx(table.tenant_column, 0.99, 1000)).first()
     width = max(usual_top or 0, ranges) // ranges
-    return f"concat(region, '.', greatest(0, least({table.tenant_column} DIV {width}, {2 * ranges})))"
+    number = f"greatest(0, least({table.tenant_column} DIV {width}, {2 * ranges}))"
+    return f"concat(region, '.', {number})"
 
 
 def partition_by_tenant(

@@ -35,7 +35,9 @@ def provision_import_folders(store: TableStore, requests: DataFrame) -> DataFram
 
         def replace_import_settings() -> None:
             change = partial(replace_into, incoming=new_rows, key=["region", "cfac_id"])
-            draft.rewrite(SIDE_ROWS.name, change, SIDE_ROWS.keys_of(folders), table_name=IMPORT_SETTINGS)
+            draft.rewrite(
+                SIDE_ROWS.name, change, SIDE_ROWS.keys_of(folders), table_name=IMPORT_SETTINGS
+            )
 
         in_parallel(store.spark, [update_settings, replace_import_settings])
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetkeeper.errors import VerificationFailed
+from fleetkeeper.errors import Refused, VerificationFailed
 from fleetkeeper.model import (
     ACCOUNTS,
     AUDIT_LOG,
@@ -40,6 +40,7 @@ CATALOG_MISMATCHES = "catalog_mismatches"
 
 Step = Callable[[Draft], None]
 _LOAD = "load/"
+_NAME = ["region", "account_name"]
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,8 @@ class Transfer:
 
     def run(self, max_steps: int | None = None) -> bool:
         """Do the missing steps, or only ``max_steps`` of them. True once the run is finished."""
+        if self.store.current().marks.get(self._own("admit"), self._kind) != self._kind:
+            raise Refused(f"the run {self.name} was started as the other kind of transfer")
         for stage in self._stages():
             marks = self.store.current().marks
             missing = [name for name in stage if self._own(name) not in marks]
@@ -104,7 +107,9 @@ class Transfer:
     def tenant_report(self) -> DataFrame:
         """Per move: the `table_report` summed up, the registry's flag and what the source kept."""
         counters = ["rows_moved", "rows_replaced", "rows_after"]
-        totals = self.table_report().groupBy("request_id").agg(*[F.sum(n).alias(n) for n in counters])
+        totals = (
+            self.table_report().groupBy("request_id").agg(*[F.sum(n).alias(n) for n in counters])
+        )
         flags = self.store.read(REGISTRY).select("region", "account_name", "transferred")
         accounts = self.store.read(SIDE_ROWS.name, table_name=ACCOUNTS)
         left = accounts.groupBy("region", "cfac_id").agg(F.expr("count(*) AS source_accounts_left"))
@@ -123,8 +128,8 @@ class Transfer:
     def _stages(self) -> list[dict[str, Step]]:
         """The steps in order. Those of one stage are independent and run side by side."""
         return [
-            {"judge": self._judge},
-            {"export": self._export, "register": self._register},
+            {"admit": self._admit},
+            {"export": self._export},
             {_LOAD + table.name: partial(self._load, table) for table in TENANT_TABLES},
             {"finish": self._finish},
         ]
@@ -135,28 +140,32 @@ class Transfer:
     def _do(self, name: str, step: Step) -> None:
         with self.store.draft() as draft:
             step(draft)
-            draft.marks[self._own(name)] = "done"
+            draft.marks[self._own(name)] = self._kind
+
+    def _admit(self, draft: Draft) -> None:
+        """Judge the requests and register the accepted tenants.
 
-    def _judge(self, draft: Draft) -> None:
-        """Store verdicts and ids now: once tenants are registered, they would come out otherwise."""
-        own_kind = F.col("job_name") == (KEEP_ID_JOB if self.keep_id else REKEY_JOB)
+        Both are published together. So no other run can hand out the same ids, and this one, if
+        it is resumed, doesn't refuse its own tenants as already registered.
+        """
         registry = draft.read(REGISTRY)
         # Requests of the other kind are judged too, since they can make ours duplicates.
         judged = transfers.judge_wishes(self.requests, registry, draft.read(CATALOG))
-        judged = materialize(judged.where(own_kind), "wishes")
+        judged = materialize(judged.where(F.col("job_name") == self._kind), "wishes")
 
-        def store_moves() -> None:
+        def register() -> None:
             moves = transfers.accepted_moves(judged)
             moves = moves if self.keep_id else transfers.allocate_ids(moves, registry)
-            draft.put(self._own("moves"), moves)
+            entries = transfers.registry_entries(draft.put(self._own("moves"), moves))
+            draft.rewrite(REGISTRY, lambda rows: replace_into(rows, entries, _NAME))
 
         refused = transfers.request_verdicts(self.requests, judged).where("status <> 'ok'")
-        in_parallel(draft.spark, [store_moves, partial(draft.put, self._own("refused"), refused)])
+        in_parallel(draft.spark, [register, partial(draft.put, self._own("refused"), refused)])
 
     def _export(self, draft: Draft) -> None:
         """Cut the tenants out. Masking happens here, so the bundle holds nothing it shouldn't."""
         entries = draft.read(REGISTRY).withColumnRenamed("partition_id", "tenant_id")
-        moving = entries.join(self.moves(), ["region", "account_name"])
+        moving = entries.join(self.moves(), _NAME)
 
         def masked(table: TenantTable, rows: DataFrame) -> DataFrame:
             return masking.mask(rows, masking.rules_for(table, self._policy), F.col("mask"))
@@ -171,17 +180,13 @@ class Transfer:
             prepare=masked,
         )
 
-    def _register(self, draft: Draft) -> None:
-        entries = self.moves().where("is_new OR keep_id").selectExpr(
-            "account_name", "dst_region AS region", "dst_id AS partition_id", "keep_id AS transferred"
-        )
-        draft.rewrite(REGISTRY, lambda rows: replace_into(rows, entries, ["region", "account_name"]))
-
     def _load(self, table: TenantTable, draft: Draft) -> None:
         """Merge one table's arrivals, and publish only if every tenant's row count adds up."""
         bundle, moves = Bundle(draft.spark, self.bundle_folder), self.moves()
         targets = transfers.destinations_of(moves)
-        touching = table.keys_of(targets)
+        # Tenants that keep their id get its partition, so a table without any is laid out now.
+        lay_out = self.keep_id and not draft.partitioning(table.name)
+        touching = None if lay_out else table.keys_of(targets)
         arrivals = bundle.rows(table).withColumn("region", F.col("dst_region"))
         if table == SETTINGS and not self.keep_id:
             arrivals = tenants.point_at_region(arrivals, self.addresses)
@@ -193,18 +198,14 @@ class Transfer:
             rows = _mask_destinations(rows, table, self._policy, moves)
             return replace_into(rows, arrivals, table.key, replaced=replaced)
 
-        if self.keep_id and not draft.partitioning(table.name):
-            # Tenants that keep their id get its partition, so the table is laid out on the way.
+        if lay_out:
             draft.rebuild(table.name, merged, range_layout(draft, table))
+            after = draft.read(table.name)
         else:
-            draft.rewrite(table.name, merged, touching)
+            after = draft.rewrite(table.name, merged, touching)
 
         counts = _count_rows(
-            table,
-            rows_before=before,
-            rows_moved=arrivals,
-            rows_replaced=replaced,
-            rows_after=draft.read(table.name, touching),
+            table, rows_before=before, rows_moved=arrivals, rows_replaced=replaced, rows_after=after
         )
         counts = draft.put(self._own(f"counts/{table.name}"), counts)
         if fault := counts.where("rows_after <> rows_before + rows_moved - rows_replaced").first():
@@ -222,6 +223,10 @@ class Transfer:
             ],
         )
 
+    @property
+    def _kind(self) -> str:
+        return KEEP_ID_JOB if self.keep_id else REKEY_JOB
+
     @property
     def _policy(self) -> Sequence[masking.Rule]:
         return masking.PEOPLE_POLICY if self.keep_id else masking.TENANT_POLICY

@@ -40,7 +40,9 @@ def classify_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each database host's log-flush mode after each of its probes."""
-    return health.with_flush_mode(health.distinct_verdicts(*_probes_and_hosts(spark, data_dir))).drop("code")
+    return health.with_flush_mode(
+        health.distinct_verdicts(*_probes_and_hosts(spark, data_dir))
+    ).drop("code")
 
 
 def health_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +137,9 @@ def floating_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly percentiles of replication lag per region."""
-    return lag_models.weekly_percentiles(lag_models.lag_samples(*_probes_and_hosts(spark, data_dir)))
+    return lag_models.weekly_percentiles(
+        lag_models.lag_samples(*_probes_and_hosts(spark, data_dir))
+    )
 
 
 def lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +152,9 @@ def lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_breach_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier probes the chance that the next lag is high, and score the later ones."""
     samples = lag_models.lag_samples(*_probes_and_hosts(spark, data_dir))
-    examples = materialize(lag_models.breach_features(samples).where("breached IS NOT NULL"), "examples")
+    examples = materialize(
+        lag_models.breach_features(samples).where("breached IS NOT NULL"), "examples"
+    )
     cutoff = time_literal(TRAINING_CUTOFF)
     with Snapshot(spark, data_dir).open_store().draft() as draft:
         fitted = lag_models.fit_breach_model(examples.where(F.col("next_at") < cutoff))

@@ -114,7 +114,7 @@ def replace_into(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_table_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create, fill and update a table of quote totals, drop a scratch table, and read the totals."""
+    """Create, fill, update and read back a table of quote totals, and drop a scratch table."""
     totals = "uvqt_quote_totals"
     columns = """
         region string, uvli_cfac_id bigint, uvli_quote_id bigint, line_count bigint,
@@ -146,7 +146,10 @@ def migrate_regions(spark: SparkSession, data_dir: str) -> DataFrame:
         UpdateRows(ITEMS, {"uvli_include_positive_price": "true"}, where="uvli_price > 0"),
         INDEX_QUOTES,
     ]
-    scripts = [Script("require_login.sql", require_login), Script("add_price_flag.sql", add_price_flag)]
+    scripts = [
+        Script("require_login.sql", require_login),
+        Script("add_price_flag.sql", add_price_flag),
+    ]
     store = Snapshot(spark, data_dir).open_store()
     return migrate.step_report(spark, migrate.run_scripts(store, scripts, REGIONS, RUN_TIME))
 
@@ -169,7 +172,7 @@ def migrate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_free_form_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a clean-up script of free SQL and a procedure call on every region, and report its steps."""
+    """Run a script with free SQL and a procedure call on every region, and report its steps."""
     usage = "cxtu_tenant_usage"
     fill = """
         WITH sizes AS (
@@ -206,8 +209,12 @@ def preview_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_ddl_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each requested migration statement against the catalog of the regions it targets."""
     data = Snapshot(spark, data_dir)
-    statements = ledger.with_reached(ledger.judge_statements(data.read(REQUESTS), data.read(CATALOG)))
-    return statements.select("request_id", "region", "step_no", "script_name", "verb", "status", "reached")
+    statements = ledger.with_reached(
+        ledger.judge_statements(data.read(REQUESTS), data.read(CATALOG))
+    )
+    return statements.select(
+        "request_id", "region", "step_no", "script_name", "verb", "status", "reached"
+    )
 
 
 def record_migrations(spark: SparkSession, data_dir: str) -> DataFrame:

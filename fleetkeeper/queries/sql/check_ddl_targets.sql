@@ -13,7 +13,8 @@ judged AS (
         ELSE 'ok' END AS status
     FROM steps s
     LEFT JOIN partitions_by_instance c
-        ON c.region = s.region AND c.schema_name = step.schema_name AND c.table_name = step.table_name)
+        ON c.region = s.region
+            AND c.schema_name = step.schema_name AND c.table_name = step.table_name)
 SELECT *, coalesce(bool_and(status = 'ok') OVER (
     PARTITION BY request_id, region ORDER BY step_no
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS reached

@@ -1,4 +1,4 @@
--- Each tuple of the three dumped tables, with its key and the reason why it can't be loaded, if any.
+-- Each tuple of the three dumped tables, with its key and the reason, if any, to reject it.
 -- uses: dump_tuples
 WITH declared AS (
     SELECT 'configuration.cfas_account_settings.sql' AS file_name, column_name, column_type
@@ -17,11 +17,14 @@ typed AS (
     SELECT *, literal = 'NULL' OR CASE column_type
         WHEN 'VARCHAR' THEN starts_with(literal, '''')
         WHEN 'BOOLEAN' THEN literal IN ('0', '1')
-        WHEN 'BIGINT' THEN regexp_full_match(literal, '-?\d+') AND try_cast(literal AS BIGINT) IS NOT NULL
-        WHEN 'INTEGER' THEN regexp_full_match(literal, '-?\d+') AND try_cast(literal AS INTEGER) IS NOT NULL
+        WHEN 'BIGINT'
+            THEN regexp_full_match(literal, '-?\d+') AND try_cast(literal AS BIGINT) IS NOT NULL
+        WHEN 'INTEGER'
+            THEN regexp_full_match(literal, '-?\d+') AND try_cast(literal AS INTEGER) IS NOT NULL
         WHEN 'DECIMAL(14,2)' THEN regexp_full_match(literal, '-?0*\d{1,12}(\.\d\d?)?')
         WHEN 'TIMESTAMP' THEN
-            regexp_full_match(literal, '''\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,6})?''')
+            regexp_full_match(
+                literal, '''\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,6})?''')
             AND coalesce(year(try_cast(literal[2:-2] AS TIMESTAMP)) > 0, false)
         END AS fits
     FROM cells LEFT JOIN declared USING (file_name, column_name))

@@ -8,7 +8,8 @@ WITH screened AS (
 applied AS (
     SELECT request_id, partition_id AS tenant_id,
            if(EXISTS (
-               FROM cfas_account_settings c WHERE c.region = s.region AND cfas_cfac_id = partition_id),
+               FROM cfas_account_settings c
+               WHERE c.region = s.region AND cfas_cfac_id = partition_id),
               folder, NULL) AS cfas_import_folder,
            folder AS import_dir, 'INSERT_NEVER' AS default_product_assignment,
            'INSERT_SOLID' AS default_pricing_rule, false AS in_process

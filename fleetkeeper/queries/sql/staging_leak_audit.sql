@@ -2,7 +2,8 @@ WITH leaks AS (
     SELECT region, cfus_cfac_id AS tenant_id, 'email' AS kind
     FROM cfus_users WHERE cfus_email NOT IN ('', 'masked@example.com')
     UNION ALL
-    SELECT region, cfus_cfac_id, 'password' FROM cfus_users WHERE cfus_password NOT IN ('', 'LOCKED')
+    SELECT region, cfus_cfac_id, 'password'
+    FROM cfus_users WHERE cfus_password NOT IN ('', 'LOCKED')
     UNION ALL
     SELECT region, cfac_id, 'contact' FROM side_table_rows
     WHERE table_name IN ('cfco_contacts', 'dhus_users', 'guus_guest_users')

@@ -29,8 +29,8 @@ from fleetkeeper.sources.jdbc import Database
 from fleetkeeper.sources.snapshot import Snapshot
 from fleetkeeper.sources.store import TableStore
 
-# Judge, export, register, and two of the four loads.
-STEPS_BEFORE_STOP = 5
+# Admission, export, and two of the four loads.
+STEPS_BEFORE_STOP = 4
 TENANT_RANGES = 4
 
 
@@ -41,7 +41,7 @@ def check_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocate_tenant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The destination id of each accepted re-keying transfer: the name's own there, or a new one."""
+    """Each accepted re-keying transfer's destination id: the name's own there, or a new one."""
     data = Snapshot(spark, data_dir)
     registry = data.read(REGISTRY)
     judged = transfers.judge_wishes(data.read(REQUESTS), registry, data.read(CATALOG))
@@ -64,7 +64,7 @@ def transfer_tenants_keep_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a re-keying run amid its loads, finish it from what was stored, and read the line items."""
+    """Stop a re-keying run amid its loads, finish it from storage, and read the line items."""
     store = Snapshot(spark, data_dir).open_store()
     _transfer(store).run(max_steps=STEPS_BEFORE_STOP)
     reopened = TableStore(spark, store.folder.uri)
@@ -75,7 +75,9 @@ def transfer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_tenant_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every tenant that a transfer request names, and return the bundle's manifest."""
     store = Snapshot(spark, data_dir).open_store()
-    wanted = tenants.named_tenants(transfers.transfer_requests(store.read(REQUESTS)), store.read(REGISTRY))
+    wanted = tenants.named_tenants(
+        transfers.transfer_requests(store.read(REQUESTS)), store.read(REGISTRY)
+    )
     return export_bundle(store.current(), wanted, scratch_folder(spark, "bundle")).manifest()
 
 
@@ -106,7 +108,9 @@ def update_destination_settings(spark: SparkSession, data_dir: str) -> DataFrame
     moved = tenants.relocate(store.read(SETTINGS.name), SETTINGS, _moves(store, REKEY_JOB))
     settled = tenants.point_at_region(moved, transfer.REGION_ADDRESSES)
     with store.draft() as draft:
-        arrivals = partitions.load_tenants(draft, SETTINGS, masking.INTEGRATION.apply(settled, F.col("mask")))
+        arrivals = partitions.load_tenants(
+            draft, SETTINGS, masking.INTEGRATION.apply(settled, F.col("mask"))
+        )
     return arrivals.select("request_id", *store.read(SETTINGS.name).columns)
 
 
@@ -139,7 +143,9 @@ def drop_tenant_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Snapshot(spark, data_dir).open_store()
     partitions.partition_by_tenant(store, SIDE_ROWS, TENANT_RANGES, table_name=ACCOUNTS)
     with store.draft() as draft:
-        transfer.drop_accounts(draft, transfers.sources_of(_moves(store, KEEP_ID_JOB).where("retire")))
+        transfer.drop_accounts(
+            draft, transfers.sources_of(_moves(store, KEEP_ID_JOB).where("retire"))
+        )
     accounts = store.read(SIDE_ROWS.name, table_name=ACCOUNTS)
     return accounts.select("region", "row_id", "cfac_id", "guid", "display_name")
 
@@ -149,7 +155,9 @@ def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     database = Database.embedded(spark)
     database.create(USERS.name, data.read(USERS.name), USERS.key)
-    wanted = tenants.named_tenants(transfers.transfer_requests(data.read(REQUESTS)), data.read(REGISTRY))
+    wanted = tenants.named_tenants(
+        transfers.transfer_requests(data.read(REQUESTS)), data.read(REGISTRY)
+    )
     return database.read_tenants(USERS, wanted)
 
 
@@ -159,7 +167,9 @@ def jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
     users = store.read(USERS.name)
     database = Database.embedded(spark)
     database.create(USERS.name, users, USERS.key)
-    database.replace_into(USERS.name, tenants.relocate(users, USERS, _moves(store, REKEY_JOB)), USERS.key)
+    database.replace_into(
+        USERS.name, tenants.relocate(users, USERS, _moves(store, REKEY_JOB)), USERS.key
+    )
     return database.read(USERS.name, "cfus_id")
 
 

@@ -35,7 +35,7 @@ _scratch_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the settings that the jobs are tuned for. Any other session works too."""
+    """Start a session with the settings that the jobs are tuned for. Any other works too."""
     builder = SparkSession.builder.appName("fleetkeeper")
     if master:
         builder = builder.master(master)
@@ -73,7 +73,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together, so that small ones don't leave the cluster idle."""
+    """Submit independent Spark actions together, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

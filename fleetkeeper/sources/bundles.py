@@ -110,7 +110,9 @@ def export_bundle(
         counts = _entries(bundle).groupBy(_ENTRY).count()
         listed = lookup(tenants, active_tables(source.read(CATALOG)), ["region"], "inner")
         manifest = lookup(listed, counts, _ENTRY)
-        bundle.put(MANIFEST, manifest.selectExpr(*_ENTRY, "tenant_id", "nvl(count, 0) AS row_count"))
+        bundle.put(
+            MANIFEST, manifest.selectExpr(*_ENTRY, "tenant_id", "nvl(count, 0) AS row_count")
+        )
     return Bundle(spark, folder)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from fleetkeeper.errors import ConcurrentChange, Refused
-from fleetkeeper.functions.columns import INDEX_POSITION, NOT_NULL, quoted
+from fleetkeeper.functions.columns import DEFAULT, INDEX_POSITION, NOT_NULL, default_of, quoted
 from fleetkeeper.operators.frames import conform, union_all
 from fleetkeeper.sources.files import Folder
 
@@ -89,11 +89,20 @@ class Version:
         """A table's rows within ``scope``, if given only from the partitions of ``touching``.
 
         If scopes with different schemas are read together, the result has all their columns.
+        Rows that lack a column show its declared default, or else null.
         """
-        return union_all(
-            self._owned(self._scan(layout.only(layout.partitions_of(touching))), table, own)
-            for own, layout in self.layouts(table, **scope).items()
-        )
+        layouts = self.layouts(table, **scope)
+        fields = [column for layout in layouts.values() for column in layout.schema]
+        defaults = {c.name: default_of(c) for c in fields if DEFAULT in c.metadata}
+
+        def rows_of(own: Scope, layout: Layout) -> DataFrame:
+            rows = self._owned(self._scan(layout.only(layout.partitions_of(touching))), table, own)
+            lacking = {
+                name: value for name, value in defaults.items() if name not in layout.schema.names
+            }
+            return rows.withColumns(lacking) if lacking else rows
+
+        return union_all(rows_of(own, layout) for own, layout in layouts.items())
 
     def layouts(self, table: str, **scope: str) -> dict[Scope, Layout]:
         """The layout that serves ``scope``, followed by those of the narrower scopes inside it."""
@@ -119,7 +128,9 @@ class Version:
         return sum(map(self._folder.size, names))
 
     def _scan(self, layout: Layout) -> DataFrame:
-        return self.spark.read.schema(layout.schema).parquet(*map(self._folder.resolve, layout.paths))
+        return self.spark.read.schema(layout.schema).parquet(
+            *map(self._folder.resolve, layout.paths)
+        )
 
     def _owned(self, rows: DataFrame, table: str, scope: Scope) -> DataFrame:
         """Keep the rows that are in ``scope`` and in no narrower scope with its own layout."""
@@ -177,7 +188,7 @@ class Draft(Version):
         touching: DataFrame | None = None,
         **scope: str,
     ) -> DataFrame:
-        """Replace stored rows by ``change`` of them, keeping the schema. Reads the new rows back."""
+        """Replace stored rows by ``change`` of them, keeping the schema. Reads those back."""
         parts = []
         for own, layout in self.layouts(table, **scope).items():
             touched = layout.partitions_of(touching)
@@ -203,7 +214,9 @@ class Draft(Version):
     def truncate(self, table: str, partitions: Collection[str] | None = None, **scope: str) -> None:
         """Empty a table or some of its partitions. The schema stays, and no row is read."""
         for own, layout in self.layouts(table, **scope).items():
-            self._set(table, own, layout.without(layout.folders if partitions is None else partitions))
+            self._set(
+                table, own, layout.without(layout.folders if partitions is None else partitions)
+            )
 
     def copy(self, table: str, new_name: str) -> None:
         """List a table's folders under another name too. From then on each changes by itself."""
@@ -291,7 +304,9 @@ class TableStore:
                 if layouts := _merge(table, *sides, clash=lambda a, b: a <= b or b <= a):
                     tables[table] = layouts
             marks = _merge("a mark", base.marks, draft.marks, latest.marks, clash=str.__eq__)
-            if not self.folder.publish_text(_version_file(self._latest + 1), _encode(tables, marks)):
+            if not self.folder.publish_text(
+                _version_file(self._latest + 1), _encode(tables, marks)
+            ):
                 raise ConcurrentChange(f"another process is publishing to {self.folder.uri}")
             self._latest += 1
             self._current, self._loaded = Version(self, tables, marks), self._latest
@@ -321,7 +336,9 @@ def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
     order = [*partition, *(quoted(column.name) for column in indexed)]
     # Ties are broken by the other whole numbers, so that a hot value can span several files.
     numbers = [quoted(c.name) for c in layout.schema if isinstance(c.dataType, IntegralType)]
-    return rows.repartitionByRange(*order, F.xxhash64(*order, *numbers)).sortWithinPartitions(*order)
+    return rows.repartitionByRange(
+        *order, F.xxhash64(*order, *numbers)
+    ).sortWithinPartitions(*order)
 
 
 def _merge(what: str, base: dict, ours: dict, theirs: dict, clash: Callable[..., bool]) -> dict:
@@ -352,6 +369,8 @@ def _encode(tables: dict[str, dict[Scope, Layout]], marks: dict) -> str:
 def _decode(text: str) -> tuple[dict[str, dict[Scope, Layout]], dict]:
     stored, tables = json.loads(text), {}
     for entry in stored["layouts"]:
-        layout = Layout(StructType.fromJson(entry["schema"]), entry["partition_by"], entry["folders"])
+        layout = Layout(
+            StructType.fromJson(entry["schema"]), entry["partition_by"], entry["folders"]
+        )
         tables.setdefault(entry["table"], {})[frozenset(entry["scope"].items())] = layout
     return tables, stored["marks"]

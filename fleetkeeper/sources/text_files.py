@@ -45,7 +45,9 @@ def read_numbered_lines(spark: SparkSession, folder: str, levels: Sequence[str])
     splits = lines.groupBy("file", *split).count()
     splits = splits.select(*split, *_path_columns(levels), before.alias("lines_before"))
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("arrival"))
-    placed = lines.withColumn("arrival", F.monotonically_increasing_id()).withColumn("place", in_split)
+    placed = lines.withColumn("arrival", F.monotonically_increasing_id()).withColumn(
+        "place", in_split
+    )
     return lookup(placed, splits, split, "inner").selectExpr(
         *levels, "lines_before + place AS line_no", "line_text"
     )
@@ -74,7 +76,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _path_columns(levels: Sequence[str]) -> list[Column]:
-    """The last names of the ``file`` URI. One that Spark wrote as ``level=value`` gives the value."""
+    """The last names of the ``file`` URI. One written as ``level=value`` gives the value."""
     columns = []
     for position, level in enumerate(levels, start=-len(levels)):
         name = _unquote(F.split_part("file", F.lit("/"), F.lit(position)))

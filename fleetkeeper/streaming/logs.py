@@ -43,23 +43,31 @@ class FailoverStream(StreamJob):
 
         def decide() -> None:
             judged = failover.with_new_primary(events.where("valid").drop("line_text"), candidates)
-            draft.create_if_absent(TOPOLOGY_EVENTS, judged.schema, partition_by=week_start_sql("ts"))
-            fresh = draft.append_unseen(TOPOLOGY_EVENTS, judged, _LINE).where("new_primary IS NOT NULL")
+            draft.create_if_absent(
+                TOPOLOGY_EVENTS, judged.schema, partition_by=week_start_sql("ts")
+            )
+            fresh = draft.append_unseen(TOPOLOGY_EVENTS, judged, _LINE).where(
+                "new_primary IS NOT NULL"
+            )
             draft.append(FAILOVER_DECISIONS, failover.failover_actions(fresh, candidates))
 
         invalid = events.where("NOT valid").select(*_LINE, "line_text")
-        in_parallel(draft.spark, [decide, partial(draft.append_unseen, INVALID_EVENTS, invalid, _LINE)])
+        in_parallel(
+            draft.spark, [decide, partial(draft.append_unseen, INVALID_EVENTS, invalid, _LINE)]
+        )
 
 
 @dataclass(frozen=True)
 class MonitorLogStream(StreamJob):
-    """Keeps ``monitor_hourly_counts`` current. A batch rewrites only the weeks that it has lines of."""
+    """Keeps ``monitor_hourly_counts`` current. A batch rewrites only its own weeks."""
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         lines = logs.monitor_lines(batch)
         undated = lines.where("ts IS NULL").drop("ts")
         quarantine = partial(draft.append_unseen, QUARANTINED_LINES, undated, _LINE)
-        in_parallel(draft.spark, [partial(self._count, draft, lines.where("ts IS NOT NULL")), quarantine])
+        in_parallel(
+            draft.spark, [partial(self._count, draft, lines.where("ts IS NOT NULL")), quarantine]
+        )
 
     def _count(self, draft: Draft, lines: DataFrame) -> None:
         parsed = logs.parse_monitor_lines(lines).withColumn("hour_start", hour_start("ts"))

@@ -51,4 +51,6 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def fleet(spark, tmp_path_factory):
     """Builds a snapshot from lists of dicts by table name. Omitted tables and columns are empty."""
-    return lambda **tables: Snapshot(spark, write_snapshot(tmp_path_factory.mktemp("fleet"), tables))
+    return lambda **tables: Snapshot(
+        spark, write_snapshot(tmp_path_factory.mktemp("fleet"), tables)
+    )

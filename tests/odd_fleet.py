@@ -10,21 +10,66 @@ from decimal import Decimal
 from random import Random
 
 from fleetkeeper.model import CONTACT_TABLES, REGIONS, WEBHOOK_TABLES
-from tests.support import change, host, line_item, log_line, request, settings_row, side_row, tenant, user
+from tests.support import (
+    change,
+    host,
+    line_item,
+    log_line,
+    request,
+    settings_row,
+    side_row,
+    tenant,
+    user,
+)
 
 ODD_REGIONS = [*REGIONS * 5, "us", "US ", "", "a/b=%é*+", "STAGE-TS"]
-NAMES = [f"n{number}" for number in range(40)] + ["N1", "n1 ", "", "é", "\U0001f600", "\uffee", "a'b", "%s"]
+NAMES = [f"n{number}" for number in range(40)] + [
+    "N1",
+    "n1 ",
+    "",
+    "é",
+    "\U0001f600",
+    "\uffee",
+    "a'b",
+    "%s",
+]
 TENANT_IDS = [*range(-2, 45), 3_000_000, 7_000_000, 2148, 2**31, 10**13]
-TEXTS = [None, "", " ", "x", "NULL", "a'b\"c", "\\", "\\n", "\\\\B", "1\n2\r\n", "\0\x1a", "),(", "é\U0001f600\t"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "x",
+    "NULL",
+    "a'b\"c",
+    "\\",
+    "\\n",
+    "\\\\B",
+    "1\n2\r\n",
+    "\0\x1a",
+    "),(",
+    "é\U0001f600\t",
+]
 EMAILS = [None, "", " ", "a@example.com", "a_stage", "a_STAGE", "a_stage ", "masked@example.com"]
 TERMS = [None, "", "12", " 18", "012 ", "+3", "-0", "12.5", "1e2", "\t1", "1\n", "2147483648", "٣"]
 PRICES = [None, *map(Decimal, ["0.00", "0.50", "-3.00", "-0.01", "999999999999.99"])]
 FLAGS = [None, "", "N", "n", "Y", "Y", "y"]
 BOOLEANS = [None, True, False]
-SCRIPTS = [None, "a.sql", "b.sql", "c.sql", "A.SQL", "a.sql ", "raise_prices.sql", "fill_quantity.sql"]
+SCRIPTS = [
+    None,
+    "a.sql",
+    "b.sql",
+    "c.sql",
+    "A.SQL",
+    "a.sql ",
+    "raise_prices.sql",
+    "fill_quantity.sql",
+]
 LOGINS = [None, "", "ann", "Ann", "bob", "bob ", "cy", "dee"]
 SIDE_TABLES = [
-    *[("configuration", name) for name in ("cfac_accounts", "cfim_import_settings", "cftm_scratch_rows")],
+    *[
+        ("configuration", name)
+        for name in ("cfac_accounts", "cfim_import_settings", "cftm_scratch_rows")
+    ],
     *[("portal", name) for name in CONTACT_TABLES],
     *[("openapi", name) for name in WEBHOOK_TABLES],
     ("configuration", "cfco_contacts"),
@@ -32,12 +77,30 @@ SIDE_TABLES = [
 ]
 HOST_NAMES = [f"db{number}" for number in range(14)]
 # The first hour doesn't exist in New York; the others straddle a year and the training cut-off.
-MOMENTS = [datetime(2024, 3, 10, 1, 55), datetime(2024, 12, 29, 23, 50), datetime(2025, 1, 5, 23, 50)]
-BAD_STAMPS = ["2025-02-30 10:00:00", "2025-01-01 24:00:00", "2025-01-01 23:59:60", "2025-1-1 1:00:00"]
+MOMENTS = [
+    datetime(2024, 3, 10, 1, 55),
+    datetime(2024, 12, 29, 23, 50),
+    datetime(2025, 1, 5, 23, 50),
+]
+BAD_STAMPS = [
+    "2025-02-30 10:00:00",
+    "2025-01-01 24:00:00",
+    "2025-01-01 23:59:60",
+    "2025-1-1 1:00:00",
+]
 
 DUMP_COLUMNS = {
-    "cfas_account_settings": {"cfas_cfac_id": "id", "cfas_instance_url": "text", "cfas_enable_open_api": "flag"},
-    "cfus_users": {"cfus_id": "id", "cfus_cfac_id": "id", "cfus_login": "text", "cfus_active": "flag"},
+    "cfas_account_settings": {
+        "cfas_cfac_id": "id",
+        "cfas_instance_url": "text",
+        "cfas_enable_open_api": "flag",
+    },
+    "cfus_users": {
+        "cfus_id": "id",
+        "cfus_cfac_id": "id",
+        "cfus_login": "text",
+        "cfus_active": "flag",
+    },
     "uvli_line_items": {
         "uvli_id": "id",
         "uvli_cfac_id": "id",
@@ -99,18 +162,24 @@ class Dice(Random):
         return self.choice(ODD_REGIONS), self.choice(TENANT_IDS)
 
     def moment(self) -> datetime:
-        return self.choice(MOMENTS) + timedelta(seconds=self.randrange(80) * 30 + self.mostly(0, 0.25))
+        return self.choice(MOMENTS) + timedelta(
+            seconds=self.randrange(80) * 30 + self.mostly(0, 0.25)
+        )
 
     def stamp(self) -> str:
         return self.mostly(f"{self.moment():%Y-%m-%d %H:%M:%S}", *BAD_STAMPS)
 
     def torn(self, text: str) -> str:
-        return self.mostly(text, text[: self.randrange(len(text) + 1)], text + " ", text + "\n", " " + text)
+        return self.mostly(
+            text, text[: self.randrange(len(text) + 1)], text + " ", text + "\n", " " + text
+        )
 
     def registry_row(self) -> dict:
         name, (region, tenant_id) = self.choice(NAMES), self.place()
         usual_id = TENANT_IDS[-1 - NAMES.index(name)]
-        return tenant(name, region, self.mostly(usual_id, tenant_id)) | {"transferred": self.choice(BOOLEANS)}
+        return tenant(name, region, self.mostly(usual_id, tenant_id)) | {
+            "transferred": self.choice(BOOLEANS)
+        }
 
     def catalog(self) -> list[dict]:
         tables = [*SIDE_TABLES, *[("configuration", name) for name in DUMP_COLUMNS]]
@@ -169,23 +238,48 @@ class Dice(Random):
         kind = self.random()
         if kind < 0.02:
             script, applied = self.choice(SCRIPTS), self.mostly(self.moment(), None)
-            return side_row(region, "schema_changes", row_id, "db_manager", script_name=script, last_applied=applied)
+            return side_row(
+                region,
+                "schema_changes",
+                row_id,
+                "db_manager",
+                script_name=script,
+                last_applied=applied,
+            )
         if kind < 0.05:
             key = self.choice([None, "webhook.auth.key", "webhook.auth.key2", "WEBHOOK.AUTH.KEY"])
-            return side_row(region, "cfss_server_settings", row_id, setting_key=key, setting_value=self.choice(TEXTS))
+            return side_row(
+                region,
+                "cfss_server_settings",
+                row_id,
+                setting_key=key,
+                setting_value=self.choice(TEXTS),
+            )
         if kind < 0.25:
             text = (
                 f"Account {self.choice(NAMES)}, old_cfac_id={self.randrange(8)} transfered from "
                 f"{self.choice(ODD_REGIONS)} to {region} as new_cfac_id=0{self.randrange(8)}"
             )
             moment = self.mostly(self.moment(), None, MOMENTS[1])
-            return side_row(region, "log_messages", row_id, "db_manager", log_msg=self.torn(text), msg_date=moment)
+            return side_row(
+                region,
+                "log_messages",
+                row_id,
+                "db_manager",
+                log_msg=self.torn(text),
+                msg_date=moment,
+            )
         schema, table = self.choice(SIDE_TABLES)
         owner = self.mostly(tenant_id, None)
-        return side_row(region, table, tenant_id + row_id % 2, schema, cfac_id=owner, email=self.choice(EMAILS))
+        return side_row(
+            region, table, tenant_id + row_id % 2, schema, cfac_id=owner, email=self.choice(EMAILS)
+        )
 
     def request(self, request_id: int) -> dict:
-        job = self.choice(["transfer_v1", "transfer_v2"] * 4 + ["import_folder", "support_users", "migrate", "other"])
+        job = self.choice(
+            ["transfer_v1", "transfer_v2"] * 4
+            + ["import_folder", "support_users", "migrate", "other"]
+        )
         return request(
             request_id,
             job,
@@ -208,24 +302,49 @@ class Dice(Random):
 
     def ddl_step(self) -> dict | None:
         schema, table = self.mostly(self.choice(SIDE_TABLES), (None, None), ("portal", "abc"))
-        verb = self.choice([None, "create_table", "drop_table", "alter_table", "create_index", "insert"])
-        step = {"script_name": self.choice(SCRIPTS), "verb": verb, "schema_name": schema, "table_name": table}
+        verb = self.choice(
+            [None, "create_table", "drop_table", "alter_table", "create_index", "insert"]
+        )
+        step = {
+            "script_name": self.choice(SCRIPTS),
+            "verb": verb,
+            "schema_name": schema,
+            "table_name": table,
+        }
         return self.mostly(step, None)
 
     def dump_lines(self) -> list[dict]:
         return [
-            {"region": region, "account_name": name, "file_name": file, "line_no": number, "line_text": text}
+            {
+                "region": region,
+                "account_name": name,
+                "file_name": file,
+                "line_no": number,
+                "line_text": text,
+            }
             for name, region in zip(NAMES, self.choices(ODD_REGIONS, k=len(NAMES)), strict=True)
             for file, lines in self.bundle(name).items()
             for number, text in enumerate(lines, 1)
         ]
 
     def bundle(self, name: str) -> dict[str, list[str]]:
-        files = {f"{name}.sh": ["#!/bin/sh"], "manifest.csv": ["a,b,1", ",1", "configuration.cfus_users,99"]}
+        files = {
+            f"{name}.sh": ["#!/bin/sh"],
+            "manifest.csv": ["a,b,1", ",1", "configuration.cfus_users,99"],
+        }
         for table in DUMP_COLUMNS:
             sizes = [self.randint(1, 4) for _ in range(self.randrange(4))]
             broken = self.statement(table, 2)
-            junk = ["", "  ", "\t", "-- note", "/* x */", broken[:-1], broken + "\n", broken.replace(",", ", ")]
+            junk = [
+                "",
+                "  ",
+                "\t",
+                "-- note",
+                "/* x */",
+                broken[:-1],
+                broken + "\n",
+                broken.replace(",", ", "),
+            ]
             lines = [self.statement(table, size) for size in sizes]
             files[f"configuration.{table}.sql"] = [self.choice(junk), *lines]
             files["manifest.csv"].append(f"configuration.{table},{sum(sizes)}")
@@ -250,7 +369,10 @@ class Dice(Random):
             host(name, self.choice(roles), self.randrange(3), self.choice(["c1", "c2"]))
             for name in HOST_NAMES[:-3]
         ]
-        loners = [host(HOST_NAMES[-3], "primary", 0, "c3"), host(HOST_NAMES[-2], "monitor", 0, "c4")]
+        loners = [
+            host(HOST_NAMES[-3], "primary", 0, "c3"),
+            host(HOST_NAMES[-2], "monitor", 0, "c4"),
+        ]
         return [*members, *loners, host("spare", "replica", 9)]
 
     def probe(self, probe_id: int) -> dict:
@@ -279,34 +401,59 @@ class Dice(Random):
             f"Seconds_Behind_Master: {self.mostly(lag, 'NULL', '-1', '007', '9' * 17, '9' * 19)}",
         ]
         lines = self.sample(lines, len(lines)) + self.mostly([], ["Seconds_Behind_Master: 1"])
-        return self.choice(["\n", "\r\n"]).join(self.mostly("   ", "", "", "\t") + line for line in lines)
+        return self.choice(["\n", "\r\n"]).join(
+            self.mostly("   ", "", "", "\t") + line for line in lines
+        )
 
     def log_line(self, line_no: int) -> dict:
         log = self.choice(["monitor", "monitor", "hook", "hook", "error"])
-        text = {"monitor": self.monitor_text, "hook": self.hook_text, "error": self.error_text}[log]()
-        return log_line(self.choice(HOST_NAMES), line_no, self.mostly(self.torn(text), None, "", "  ", "\t"), log)
+        text = {
+            "monitor": self.monitor_text,
+            "hook": self.hook_text,
+            "error": self.error_text,
+        }[log]()
+        return log_line(
+            self.choice(HOST_NAMES),
+            line_no,
+            self.mostly(self.torn(text), None, "", "  ", "\t"),
+            log,
+        )
 
     def monitor_text(self) -> str:
-        subject = self.choice(["db1 (slave) IP:1", "db2 (master) IP:", "db3 IP:x", "(slave) IP:", " IP:", "a (b) IP:"])
-        lag = f"Replication lag on {subject} is {self.choice(['0', '12', 'NULL', '1 is 2', '9' * 19])}"
+        subject = self.choice(
+            ["db1 (slave) IP:1", "db2 (master) IP:", "db3 IP:x", "(slave) IP:", " IP:", "a (b) IP:"]
+        )
+        seconds = self.choice(["0", "12", "NULL", "1 is 2", "9" * 19])
+        lag = f"Replication lag on {subject} is {seconds}"
         level = self.choice(["[INFO] ", "[WARNING] ", "[ERROR] ", "[ERROR]", "[info] ", ""])
-        rest = self.choice(["Script started", "Script finished", level + self.choice([lag, subject, "Script started", ""])])
+        rest = self.choice(
+            [
+                "Script started",
+                "Script finished",
+                level + self.choice([lag, subject, "Script started", ""]),
+            ]
+        )
         return f"{self.stamp()} {self.mostly('', self.stamp() + ' ')}{rest}"
 
     def hook_text(self) -> str:
         def nodes(count: int) -> str:
             names = self.choices(HOST_NAMES, k=count)
-            return ",".join(self.mostly(f"[{name}]:3306", name, "", "[]:1", "a=b") for name in names)
+            return ",".join(
+                self.mostly(f"[{name}]:3306", name, "", "[]:1", "a=b") for name in names
+            )
 
         words = [
             f"initiator={nodes(1)}",
             f"event={self.mostly('master_down', 'slave_down', 'MASTER_DOWN', '')}",
             f"live_nodes={nodes(self.randrange(6))}",
-            self.mostly(f"slave_list={nodes(2)}", "", "unknown=1", "event", f"initiator={nodes(1)}"),
+            self.mostly(
+                f"slave_list={nodes(2)}", "", "unknown=1", "event", f"initiator={nodes(1)}"
+            ),
         ]
         return f"{self.stamp()} {' '.join(self.sample(words, len(words)))}"
 
     def error_text(self) -> str:
         stamp = self.stamp().replace(" ", "T") + self.mostly(".000000Z", ".250000Z", ".1Z", "Z")
         file, position = self.mostly("'binlog.7'", "''", ""), self.mostly("42", "4x", "9" * 19)
-        return f"{stamp} 1 [Note] a b c d e f g replication stopped in log {file} at position {position}"
+        ending = f"replication stopped in log {file} at position {position}"
+        return f"{stamp} 1 [Note] a b c d e f g {ending}"

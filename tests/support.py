@@ -94,7 +94,12 @@ def listed(regions: Iterable[str], *tables: str, schema: str = "configuration")
 
 
 def request(request_id: int, job: str, region: str, **arguments) -> dict:
-    return {"request_id": request_id, "requested_at": T0, "job_name": job, "region": region} | arguments
+    return {
+        "request_id": request_id,
+        "requested_at": T0,
+        "job_name": job,
+        "region": region,
+    } | arguments
 
 
 def user(region: str, tenant_id: int, user_id: int, **values) -> dict:

@@ -9,10 +9,14 @@ from tests.support import bag
 
 
 def test_the_last_incoming_row_wins_and_omitted_columns_take_defaults(spark):
-    target = spark.createDataFrame([(1, "old", True), (2, "old", True)], "id int, text string, on boolean")
+    target = spark.createDataFrame(
+        [(1, "old", True), (2, "old", True)], "id int, text string, on boolean"
+    )
     target = AddColumn("t", "mark", "string", default=";").apply(target)
     target = keyed.update_where(target, F.lit(True), {"mark": F.lit("x")})
-    incoming = spark.createDataFrame([(2, None, 9), (2, "first", 8), (3, "new", 1)], "id int, text string, seq int")
+    incoming = spark.createDataFrame(
+        [(2, None, 9), (2, "first", 8), (3, "new", 1)], "id int, text string, seq int"
+    )
     expected = bag([(1, "old", True, "x"), (2, None, False, ";"), (3, "new", False, ";")])
 
     merged = keyed.replace_into(target, incoming, ["id"], ["seq"])
@@ -28,7 +32,9 @@ def test_an_update_reads_old_values_and_skips_unknown_conditions(spark):
 
 
 def test_a_diff_counts_copies_and_tells_null_positions_apart(spark):
-    left = spark.createDataFrame([("a", None), ("b", "b"), ("b", "b"), ("b", "b"), (None, None)], "x string, y string")
+    left = spark.createDataFrame(
+        [("a", None), ("b", "b"), ("b", "b"), ("b", "b"), (None, None)], "x string, y string"
+    )
     right = spark.createDataFrame([(None, "a"), ("b", "b"), (None, None)], left.schema)
     expected = [("a", None, "left", 1), (None, "a", "right", 1), ("b", "b", "left", 2)]
     assert bag(keyed.symmetric_diff(left, right)) == bag(expected)
@@ -44,8 +50,12 @@ def test_new_ids_are_unused_and_do_not_depend_on_row_order(spark):
 
 def test_disabling_refuses_zero_overflow_and_collisions(spark):
     ids = [0, 3, 4, 4_000_000, 2148, 10**13]
-    settings = spark.createDataFrame([("US", n) for n in ids] + [("EU", 3)], "region string, cfas_cfac_id long")
-    retiring = settings.where("region = 'US' AND cfas_cfac_id <> 4000000").toDF("region", "tenant_id")
+    settings = spark.createDataFrame(
+        [("US", n) for n in ids] + [("EU", 3)], "region string, cfas_cfac_id long"
+    )
+    retiring = settings.where("region = 'US' AND cfas_cfac_id <> 4000000").toDF(
+        "region", "tenant_id"
+    )
     assert bag(soft_disable(settings, retiring), "cfas_cfac_id", "outcome") == bag(
         [
             (0, "refused_id"),

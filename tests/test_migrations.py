@@ -8,7 +8,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fleetkeeper.errors import Refused, VerificationFailed
-from fleetkeeper.model import CATALOG, LEDGER, LINE_ITEM_CHANGES, LINE_ITEMS, REGIONS, SIDE_ROWS, USERS
+from fleetkeeper.model import (
+    CATALOG,
+    LEDGER,
+    LINE_ITEM_CHANGES,
+    LINE_ITEMS,
+    REGIONS,
+    SIDE_ROWS,
+    USERS,
+)
 from fleetkeeper.operators.alterations import (
     AddColumn,
     CreateIndex,
@@ -54,7 +62,9 @@ def prices(store):
 
 
 def ledger(store):
-    return bag(store.read(SIDE_ROWS.name, table_name=LEDGER), "region", "script_name", "last_applied")
+    return bag(
+        store.read(SIDE_ROWS.name, table_name=LEDGER), "region", "script_name", "last_applied"
+    )
 
 
 @pytest.mark.parametrize("default", [False, 0, "0"])
@@ -90,9 +100,13 @@ def test_one_impossible_step_stops_the_whole_change_before_any_write(store, step
 def test_dry_runs_and_previews_write_nothing(spark, store):
     version, steps = store.current(), [DropColumn(ITEMS, "uvli_note")]
     assert "uvli_note" not in alter.alter_tables(store, steps, dry_run=True)[ITEMS].columns
-    assert alter.alter_online(store, LINE_ITEMS, steps, store.read(LINE_ITEM_CHANGES), True).count() == 3
+    assert alter.alter_online(
+        store, LINE_ITEMS, steps, store.read(LINE_ITEM_CHANGES), True
+    ).count() == 3
     runs = migrate.run_scripts(store, [RAISE], ["US"], T0, dry_run=True)
-    assert bag(migrate.step_report(spark, runs)) == bag([("US", "raise.sql", 1, "applied", 1, False)])
+    assert bag(migrate.step_report(spark, runs)) == bag(
+        [("US", "raise.sql", 1, "applied", 1, False)]
+    )
     assert migrate.preview(version, RAISE.steps).where("rows_affected = 1").count() == 3
     assert store.current() is version and store.unused_folders() == []
 
@@ -105,14 +119,19 @@ def test_a_copy_that_lost_rows_is_not_switched_to(store, monkeypatch):
     assert store.current() is version
 
 
-@pytest.mark.parametrize("step", [DeleteRows(ITEMS, "true"), DropColumn(ITEMS, "uvli_id")], ids=repr)
+@pytest.mark.parametrize(
+    "step", [DeleteRows(ITEMS, "true"), DropColumn(ITEMS, "uvli_id")], ids=repr
+)
 def test_an_online_change_must_keep_the_keys(store, step):
     with pytest.raises(Refused, match="online"):
         alter.alter_online(store, LINE_ITEMS, [step], store.read(LINE_ITEM_CHANGES))
 
 
 def test_violations_keep_their_original_values(store):
-    steps = {"gone": DropColumn(ITEMS, "uvli_price"), "lost": RetypeColumn(ITEMS, "uvli_term", "int")}
+    steps = {
+        "gone": DropColumn(ITEMS, "uvli_price"),
+        "lost": RetypeColumn(ITEMS, "uvli_term", "int"),
+    }
     found = violations(store.read(ITEMS), steps)
     assert bag(found, "uvli_term", "uvli_price", "lost") == bag([("n/a", 10, True)])
 
@@ -153,23 +172,45 @@ def test_a_crash_before_the_ledger_is_written_applies_nothing_twice(spark, store
     assert prices(store) == {"US": 11, "EU": 20, "TS": 30}
 
     for _ in range(2):
-        migrate.run_scripts(TableStore(spark, store.folder.uri), [RAISE], ["ALL", "TS"], T0, once=True)
+        migrate.run_scripts(
+            TableStore(spark, store.folder.uri), [RAISE], ["ALL", "TS"], T0, once=True
+        )
         assert prices(store) == {"US": 11, "EU": 21, "TS": 30}
-    assert ledger(store) == bag([("TS", "raise.sql", LONG_AGO), ("US", "raise.sql", T0), ("EU", "raise.sql", T0)])
+    assert ledger(store) == bag(
+        [("TS", "raise.sql", LONG_AGO), ("US", "raise.sql", T0), ("EU", "raise.sql", T0)]
+    )
 
 
 def test_a_script_that_runs_once_is_rolled_back_where_it_fails(spark, store):
     script = Script("both.sql", [*RAISE.steps, RequireColumn(ITEMS, "uvli_sku")])
-    report = migrate.step_report(spark, migrate.run_scripts(store, [script], ["ALL"], T0, once=True))
+    report = migrate.step_report(
+        spark, migrate.run_scripts(store, [script], ["ALL"], T0, once=True)
+    )
     assert prices(store) == {"US": 11, "EU": 20, "TS": 30}
-    assert bag(report.where("region = 'EU'"), "step_no", "status") == bag([(1, "rolled_back"), (2, "failed")])
+    assert bag(report.where("region = 'EU'"), "step_no", "status") == bag(
+        [(1, "rolled_back"), (2, "failed")]
+    )
 
 
 def test_a_script_file_can_use_queries_and_procedures(spark, store):
     steps = [
-        {"do": "create_table", "table": "notes", "columns": "region string, n long, text string", "defaults": {"text": ";"}},
-        {"do": "call", "table": "cfus_users", "procedure": "fleetkeeper.plans.procedures:purge_orphans", "args": ["cfus_cfac_id"]},
-        {"do": "insert", "table": "notes", "query": "SELECT count(*) AS n FROM cfus_users -- all {of} them"},
+        {
+            "do": "create_table",
+            "table": "notes",
+            "columns": "region string, n long, text string",
+            "defaults": {"text": ";"},
+        },
+        {
+            "do": "call",
+            "table": "cfus_users",
+            "procedure": "fleetkeeper.plans.procedures:purge_orphans",
+            "args": ["cfus_cfac_id"],
+        },
+        {
+            "do": "insert",
+            "table": "notes",
+            "query": "SELECT count(*) AS n FROM cfus_users -- all {of} them",
+        },
         {"do": "replace_content", "table": "notes", "query": "FROM notes |> SET n = n + 100"},
         {"do": "update", "table": "notes", "values": {"n": "absent + 1"}},
         {"do": "drop_table", "table": "scratch"},

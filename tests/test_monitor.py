@@ -23,14 +23,19 @@ def test_the_flush_mode_holds_between_its_two_thresholds(fleet):
 
 
 def test_thresholds_are_arguments(fleet):
-    data = fleet(db_hosts=CLUSTER, host_probes=[*lagging(5, 6), probe(2, "db0", 0, replica_hosts=["db1"])])
+    data = fleet(
+        db_hosts=CLUSTER, host_probes=[*lagging(5, 6), probe(2, "db0", 0, replica_hosts=["db1"])]
+    )
     limits = health.Thresholds(max_lag_s=5, min_replicas=1)
     codes = bag(health.verdicts(data.read(PROBES), data.read(HOSTS), limits), "probe_id", "code")
     assert codes == bag(enumerate(["lag_info", "lag_high", "ok"]))
 
 
 def test_switches_silence_everything_but_a_failed_primary(fleet):
-    closed = [probe(n, row["host"], 0, port_open=False, admin_port_open=False) for n, row in enumerate(CLUSTER)]
+    closed = [
+        probe(n, row["host"], 0, port_open=False, admin_port_open=False)
+        for n, row in enumerate(CLUSTER)
+    ]
     data = fleet(db_hosts=CLUSTER, host_probes=closed)
 
     def sent(settings):
@@ -47,10 +52,18 @@ def test_switches_silence_everything_but_a_failed_primary(fleet):
 
 def test_the_monitor_writes_a_log_that_the_log_reader_understands(spark, fleet, tmp_path):
     slow = probe(2, "db1", 1, status_text=status_text(120))
-    sweep = [probe(1, "db0", 0, port_open=False), slow, slow, probe(3, "px", 2, port_open=False), probe(4, "stray", 7)]
+    sweep = [
+        probe(1, "db0", 0, port_open=False),
+        slow,
+        slow,
+        probe(3, "px", 2, port_open=False),
+        probe(4, "stray", 7),
+    ]
     data = fleet(db_hosts=CLUSTER, host_probes=sweep)
     store = data.open_store()
-    monitor.run_monitor(store, data.read(PROBES), data.read(HOSTS), str(tmp_path / "mon" / "monitor.log"))
+    monitor.run_monitor(
+        store, data.read(PROBES), data.read(HOSTS), str(tmp_path / "mon" / "monitor.log")
+    )
 
     lines = read_log_files(spark, str(tmp_path))
     parsed = logs.parse_monitor_lines(logs.monitor_lines(lines))

@@ -10,7 +10,9 @@ from tests.support import bag, user
 @pytest.fixture
 def store(fleet):
     owners = [*range(1, 200), 10**15]
-    store = fleet(cfus_users=[user("US", owner, n) for owner in owners for n in (1, 2)]).open_store()
+    store = fleet(
+        cfus_users=[user("US", owner, n) for owner in owners for n in (1, 2)]
+    ).open_store()
     partition_by_tenant(store, USERS, ranges=4)
     return store
 

@@ -20,9 +20,13 @@ def test_folders_reach_both_tables_and_a_second_run_changes_nothing(fleet):
     ).open_store()
     provision.provision_import_folders(store, store.read(REQUESTS))
 
-    assert bag(store.read(SETTINGS.name), "cfas_cfac_id", "cfas_import_folder") == bag([(1, "/a2"), (3, "/old")])
+    assert bag(store.read(SETTINGS.name), "cfas_cfac_id", "cfas_import_folder") == bag(
+        [(1, "/a2"), (3, "/old")]
+    )
     imports = store.read(SIDE_ROWS.name)
-    assert bag(imports, "cfac_id", "import_dir") == bag([(1, "/a2"), (2, "/b3"), (3, "/old"), (None, "/old")])
+    assert bag(imports, "cfac_id", "import_dir") == bag(
+        [(1, "/a2"), (2, "/b3"), (3, "/old"), (None, "/old")]
+    )
     assert len(bag(imports, "row_id")) == 4
     verdicts = sorted(bag(store.read(provision.FOLDER_VERDICTS), "request_id", "status"))
     assert verdicts == list(enumerate(["unknown_account", "superseded", "applied", "applied"]))
@@ -47,7 +51,13 @@ def test_support_users_are_added_under_unused_keys_once(fleet):
 
     users = store.read(USERS.name)
     assert bag(users, "cfus_login", "cfus_support", "cfus_active") == bag(
-        [("cy", True, False), ("cy", False, True), ("ann", None, False), ("ann", True, True), ("bob", True, True)]
+        [
+            ("cy", True, False),
+            ("cy", False, True),
+            ("ann", None, False),
+            ("ann", True, True),
+            ("bob", True, True),
+        ]
     )
     assert len(bag(users, *USERS.key)) == 5
     assert bag(store.read(provision.REFUSED_SUPPORT_REQUESTS), "request_id") == bag([[2]])

@@ -27,7 +27,9 @@ TOO_LARGE = {
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key."""
-    return spark.range(ROWS, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
+    return spark.range(ROWS, numPartitions=16).selectExpr(
+        "id", "if(id % 3 = 0, 0, id % 1000) AS key"
+    )
 
 
 def largest_task_share(rows):
@@ -63,7 +65,13 @@ def test_an_ordered_scan_reads_and_parses_its_input_once(spark, sample_dir, caps
 
 @pytest.mark.parametrize(
     "name",
-    ["catalog_parity", "failover_lag_exposure", "locate_range_partition", "read_sql_dump", "tenant_scan"],
+    [
+        "catalog_parity",
+        "failover_lag_exposure",
+        "locate_range_partition",
+        "read_sql_dump",
+        "tenant_scan",
+    ],
 )
 def test_no_plan_needs_a_broadcast_a_cross_join_or_python(spark, sample_dir, capsys, name):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -21,7 +21,9 @@ def test_a_written_dump_reads_back_as_the_same_rows(spark, odd_dir, tmp_path):
     rows = Snapshot(spark, odd_dir).read(LINE_ITEMS.name)
     sql_dump.write_dump(rows, LINE_ITEMS, str(tmp_path / "dump"))
     lines = read_numbered_lines(spark, str(tmp_path / "dump"), ["region", "file_name"])
-    parsed = sql_dump.parse_dump(lines.withColumn("account_name", F.lit("")), LINE_ITEMS, rows.schema)
+    parsed = sql_dump.parse_dump(
+        lines.withColumn("account_name", F.lit("")), LINE_ITEMS, rows.schema
+    )
     assert bag(sql_dump.good_rows(parsed), *rows.columns) == bag(rows)
 
 
@@ -100,7 +102,9 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
         (tmp_path / LOG_LINES / host / "monitor.log").write_bytes("\n".join(texts).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         lines = bag(Snapshot(spark, str(tmp_path)).read(LOG_LINES))
-    assert lines == bag((host, "monitor", *line) for host in ("db+1 é%", "db2") for line in enumerate(texts, 1))
+    assert lines == bag(
+        (host, "monitor", *line) for host in ("db+1 é%", "db2") for line in enumerate(texts, 1)
+    )
 
 
 def test_a_missing_bundle_folder_is_refused(spark, tmp_path):

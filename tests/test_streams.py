@@ -47,7 +47,9 @@ def feed(spark, odd_dir, tmp_path):
 
 def test_alerts(data, feed, odd_dir):
     store = feed(probes.AlertStream(data.open_store(), data.read(HOSTS)), PROBES)
-    assert_matches_sql(store.read(probes.ALERTS).drop("payload"), odd_dir, plain_sql("raised_alerts"))
+    assert_matches_sql(
+        store.read(probes.ALERTS).drop("payload"), odd_dir, plain_sql("raised_alerts")
+    )
 
 
 def test_host_states(data, feed, odd_dir):
@@ -60,7 +62,9 @@ def test_flush_mode_changes(data, feed, odd_dir):
     store = feed(job, PROBES, order_by="received_at")
     job.close()
     assert_matches_sql(store.read(probes.MODE_CHANGES), odd_dir, plain_sql("hysteresis_stream"))
-    late = "SELECT DISTINCT probe_id FROM host_probes WHERE received_at > probed_at + INTERVAL 600 SECONDS"
+    late = """
+        SELECT DISTINCT probe_id FROM host_probes
+        WHERE received_at > probed_at + INTERVAL 600 SECONDS"""
     assert_matches_sql(store.read(probes.LATE_PROBES).select("probe_id"), odd_dir, late)
 
 
@@ -80,16 +84,22 @@ def test_a_signal_waits_until_no_earlier_one_can_arrive(fleet):
 
 def test_failover_decisions(data, feed, odd_dir):
     store = feed(logs.FailoverStream(data.open_store(), data.read(HOSTS)), LOG_LINES)
-    assert_matches_sql(store.read(logs.FAILOVER_DECISIONS), odd_dir, plain_sql("failover_decisions"))
+    assert_matches_sql(
+        store.read(logs.FAILOVER_DECISIONS), odd_dir, plain_sql("failover_decisions")
+    )
     for table, valid in [(logs.TOPOLOGY_EVENTS, True), (logs.INVALID_EVENTS, False)]:
-        events = f"SELECT source, line_no FROM ({plain_sql('read_topology_events')}) WHERE valid = {valid}"
+        events = f"""
+            SELECT source, line_no FROM ({plain_sql("read_topology_events")})
+            WHERE valid = {valid}"""
         assert_matches_sql(store.read(table).select("source", "line_no"), odd_dir, events)
 
 
 def test_hourly_counts(data, feed, odd_dir):
     store = feed(logs.MonitorLogStream(data.open_store()), LOG_LINES)
     assert_matches_sql(store.read(logs.HOURLY_COUNTS), odd_dir, plain_sql("monitor_log_stream"))
-    undated = f"SELECT source, line_no, message AS line_text FROM ({plain_sql('read_monitor_log')}) WHERE ts IS NULL"
+    undated = f"""
+        SELECT source, line_no, message AS line_text FROM ({plain_sql("read_monitor_log")})
+        WHERE ts IS NULL"""
     assert_matches_sql(store.read(logs.QUARANTINED_LINES), odd_dir, undated)
 
 
@@ -118,7 +128,9 @@ class Copier(StreamJob):
 
 
 @pytest.mark.parametrize("crash_after", ["merge", "process"])
-def test_a_crash_before_or_after_publishing_loses_and_repeats_nothing(data, monkeypatch, crash_after):
+def test_a_crash_before_or_after_publishing_loses_and_repeats_nothing(
+    data, monkeypatch, crash_after
+):
     job, original = Copier(data.open_store()), getattr(Copier, crash_after)
 
     def crashing(*args):

@@ -9,10 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetkeeper.errors import Refused, VerificationFailed
-from fleetkeeper.model import LINE_ITEMS, REGIONS, REGISTRY, REQUESTS, SETTINGS, SIDE_ROWS, TENANT_TABLES, USERS
+from fleetkeeper.model import (
+    LINE_ITEMS,
+    REGIONS,
+    REGISTRY,
+    REQUESTS,
+    SETTINGS,
+    SIDE_ROWS,
+    TENANT_TABLES,
+    USERS,
+)
+from fleetkeeper.operators.alterations import AddColumn
 from fleetkeeper.operators.tenants import named_tenants
 from fleetkeeper.plans import transfer
+from fleetkeeper.plans.migrate import run_scripts
 from fleetkeeper.plans.partitions import partition_by_tenant
+from fleetkeeper.plans.scripts import Script
 from fleetkeeper.plans.transfer import Transfer
 from fleetkeeper.sources.bundles import Bundle, export_bundle
 from fleetkeeper.sources.store import TableStore
@@ -26,7 +38,15 @@ def tables(job):
     return {
         "job_requests": [
             request(1, job, "US", dst_region="EU", account_name="acme", disable_on_source="Y"),
-            request(2, job, "US", dst_region=STAGE, account_name="bolt", rewrite_in_destination="y", impersonate_emails="Y"),
+            request(
+                2,
+                job,
+                "US",
+                dst_region=STAGE,
+                account_name="bolt",
+                rewrite_in_destination="y",
+                impersonate_emails="Y",
+            ),
             request(3, job, "US", dst_region="EU", account_name="nobody"),
         ],
         "accounts_partitions": [
@@ -36,7 +56,9 @@ def tables(job):
             tenant("cog", STAGE, 9),
             tenant("cog", "EU", 106),
         ],
-        "partitions_by_instance": listed(REGIONS, SETTINGS.name, USERS.name, LINE_ITEMS.name, "cfac_accounts", "cfco_contacts"),
+        "partitions_by_instance": listed(
+            REGIONS, SETTINGS.name, USERS.name, LINE_ITEMS.name, "cfac_accounts", "cfco_contacts"
+        ),
         "cfas_account_settings": [
             settings_row("US", 7, instance_url="old", integration_type="CRM"),
             settings_row("US", 8, instance_url="old", integration_type="CRM"),
@@ -59,7 +81,13 @@ def tables(job):
             side_row("US", "log_messages", 1, "db_manager", log_msg="earlier"),
             *[side_row(region, "webhooks", 1, "openapi", cfac_id=9) for region in ("US", STAGE)],
             *[
-                side_row(region, "cfss_server_settings", 1, setting_key="webhook.auth.key", setting_value="made-up")
+                side_row(
+                    region,
+                    "cfss_server_settings",
+                    1,
+                    setting_key="webhook.auth.key",
+                    setting_value="made-up",
+                )
                 for region in ("US", STAGE)
             ],
         ],
@@ -67,7 +95,9 @@ def tables(job):
 
 
 def job_on(store, keep_id=False):
-    return Transfer(store, "test", store.read(REQUESTS), store.folder.resolve("bundle"), T0, keep_id)
+    return Transfer(
+        store, "test", store.read(REQUESTS), store.folder.resolve("bundle"), T0, keep_id
+    )
 
 
 def side(store, table, *columns):
@@ -85,10 +115,12 @@ def test_a_rekeying_transfer_changes_exactly_what_it_should(fleet):
 
     assert bag(job.refused(), "request_id", "status") == bag([(3, "missing_on_source")])
     assert ("acme", "EU", 107, False) in bag(store.read(REGISTRY))
-    assert bag(store.read(LINE_ITEMS.name).where("region <> 'US'"), *LINE_ITEMS.key, "uvli_note") == bag(
+    abroad = store.read(LINE_ITEMS.name).where("region <> 'US'")
+    assert bag(abroad, *LINE_ITEMS.key, "uvli_note") == bag(
         [("EU", 107, 17, "lot 7, x"), (STAGE, 8, 1, "fresh"), (STAGE, 8, 2, "only here")]
     )
-    assert bag(store.read(SETTINGS.name), *SETTINGS.key, "cfas_instance_url", "cfas_integration_type") == bag(
+    settings = store.read(SETTINGS.name)
+    assert bag(settings, *SETTINGS.key, "cfas_instance_url", "cfas_integration_type") == bag(
         [
             ("US", 7_000_000, "old", "CRM"),
             ("US", 8, "old", "CRM"),
@@ -114,10 +146,16 @@ def test_masking_covers_the_tenants_destination_rows_and_nobody_elses(fleet, way
     else:
         job_on(store, keep_id=way == "transfer_v1").run()
 
-    masked = store.read(USERS.name).where("cfus_email = 'masked@example.com' AND cfus_password = 'LOCKED'")
+    masked = store.read(USERS.name).where(
+        "cfus_email = 'masked@example.com' AND cfus_password = 'LOCKED'"
+    )
     assert bag(masked, *USERS.key) == bag([(STAGE, 8, 1), (STAGE, 8, 2)])
-    assert side(store, "cfco_contacts", "region", "email") == bag([("US", "c@example.org"), (STAGE, "c@example.org_stage")])
-    assert side(store, "cfss_server_settings", "region", "setting_value") == bag([("US", "made-up"), (STAGE, "")])
+    assert side(store, "cfco_contacts", "region", "email") == bag(
+        [("US", "c@example.org"), (STAGE, "c@example.org_stage")]
+    )
+    assert side(store, "cfss_server_settings", "region", "setting_value") == bag(
+        [("US", "made-up"), (STAGE, "")]
+    )
     assert side(store, "webhooks", "region") == bag([["US"]])
 
 
@@ -126,10 +164,16 @@ def test_a_transfer_that_keeps_the_id_marks_the_registry_and_drops_the_account(s
     job = job_on(store, keep_id=True)
     job.run()
 
-    assert bag(store.read(REGISTRY).where("transferred")) == bag([("acme", "EU", 7, True), ("bolt", STAGE, 8, True)])
-    assert side(store, "cfac_accounts", "region", "cfac_id") == bag([("US", 8), ("EU", 7), (STAGE, 8)])
+    assert bag(store.read(REGISTRY).where("transferred")) == bag(
+        [("acme", "EU", 7, True), ("bolt", STAGE, 8, True)]
+    )
+    assert side(store, "cfac_accounts", "region", "cfac_id") == bag(
+        [("US", 8), ("EU", 7), (STAGE, 8)]
+    )
     assert bag(store.read(SETTINGS.name, region="US"), "cfas_cfac_id") == bag([[7], [8]])
-    own_partition = store.read(LINE_ITEMS.name, spark.sql("SELECT 'EU' AS region, 7L AS uvli_cfac_id"))
+    own_partition = store.read(
+        LINE_ITEMS.name, spark.sql("SELECT 'EU' AS region, 7L AS uvli_cfac_id")
+    )
     assert bag(own_partition, "uvli_id") == bag([[17]])
     bundled = Bundle(spark, job.bundle_folder).tenant_rows(USERS, "US", "bolt")
     assert bag(bundled, "cfus_password") == bag([["LOCKED"]])
@@ -145,7 +189,7 @@ def test_stopping_after_every_step_ends_like_one_run(spark, fleet):
         starts += 1
         assert ("US", 7) in bag(TableStore(spark, root).read(SETTINGS.name), *SETTINGS.key)
     stepped = TableStore(spark, root)
-    assert starts == 8
+    assert starts == 7
     assert everything(stepped) == everything(whole)
 
     finished = stepped.current()
@@ -167,6 +211,7 @@ def test_partitioned_tables_give_the_same_result_and_keep_other_files(fleet):
 
 def test_a_load_that_loses_rows_is_not_published_and_retires_nobody(fleet, monkeypatch):
     store = fleet(**tables("transfer_v2")).open_store()
+    job_on(store).run(max_steps=2)
     before = everything(store)
     monkeypatch.setattr(transfer, "replace_into", lambda rows, *args, **options: rows)
     with pytest.raises(VerificationFailed, match="lost or doubled"):
@@ -191,23 +236,50 @@ def test_every_column_type_passes_unchanged(fleet):
     extras = {
         "bytes": F.expr("x'00ff'"),
         "exact": F.expr("CAST(1e-18 AS decimal(38,18))"),
-        "nested": F.expr("named_struct('tags', array('a', NULL), 'by_day', map(DATE '2025-01-01', 1.5D))"),
+        "nested": F.expr(
+            "named_struct('tags', array('a', NULL), 'by_day', map(DATE '2025-01-01', 1.5D))"
+        ),
     }
     with store.draft() as draft:
         draft.rebuild(LINE_ITEMS.name, lambda rows: rows.withColumns(extras))
-    replace(job_on(store), addresses={}).run()
+    job_on(store).run()
     source, arrived = store.read(LINE_ITEMS.name).where("uvli_id = 17").select(*extras).collect()
     assert source == arrived and None not in arrived
 
 
+def test_rows_from_an_unmigrated_region_take_the_destinations_defaults(fleet):
+    store = fleet(**tables("transfer_v2")).open_store()
+    add_tier = AddColumn(LINE_ITEMS.name, "tier", "int", default=3, not_null=True)
+    run_scripts(store, [Script("tier.sql", [add_tier])], ["EU"], T0)
+    job_on(store).run()
+    assert bag(store.read(LINE_ITEMS.name, region="EU"), "uvli_id", "tier") == bag([(17, 3)])
+    assert "tier" not in store.read(LINE_ITEMS.name, region=STAGE).columns
+
+
+def test_a_stopped_run_holds_its_ids_and_its_kind(fleet):
+    store = fleet(**tables("transfer_v2")).open_store()
+    first = job_on(store)
+    first.run(max_steps=1)
+    for_bolt = store.read(REQUESTS).where("request_id = 1").replace("acme", "bolt")
+    second = replace(first, name="second", requests=for_bolt)
+    second.run(max_steps=1)
+    assert bag(second.moves(), "dst_region", "dst_id") == bag([("EU", 108)])
+    with pytest.raises(Refused, match="other kind"):
+        job_on(store, keep_id=True).run()
+
+
 def test_a_dry_run_names_the_tables_behind_a_catalog_mismatch(fleet):
     given = tables("transfer_v2")
     given["partitions_by_instance"] += listed(["US", STAGE], "extra")
     store = fleet(**given).open_store()
     before = everything(store)
     verdicts = transfer.dry_run(store, store.read(REQUESTS))
-    assert bag(verdicts, "request_id", "status") == bag([(1, "catalog_mismatch"), (2, "ok"), (3, "missing_on_source")])
-    assert bag(store.read(transfer.CATALOG_MISMATCHES)) == bag([("US", "EU", "configuration", "extra", "US")])
+    assert bag(verdicts, "request_id", "status") == bag(
+        [(1, "catalog_mismatch"), (2, "ok"), (3, "missing_on_source")]
+    )
+    assert bag(store.read(transfer.CATALOG_MISMATCHES)) == bag(
+        [("US", "EU", "configuration", "extra", "US")]
+    )
     assert everything(store) == before
 
 
@@ -228,5 +300,7 @@ def test_an_export_can_rekey_and_leaves_out_an_unfinished_one(spark, fleet, tmp_
     acme = wanted.where("account_name = 'acme'").withColumn("new_id", F.expr("55L"))
     bundle = export_bundle(store.current(), acme, str(tmp_path), rekey_to="new_id")
     bundle.validate()
-    assert bag(bundle.rows(LINE_ITEMS), *LINE_ITEMS.key, "uvli_note") == bag([("US", 55, 17, "lot 7, x")])
+    assert bag(bundle.rows(LINE_ITEMS), *LINE_ITEMS.key, "uvli_note") == bag(
+        [("US", 55, 17, "lot 7, x")]
+    )
     assert bag(bundle.tenants(), "account_name", "tenant_id") == bag([("acme", 7)])
