@@ -46,9 +46,8 @@ def seconds_between(start: str, end: str) -> Column:
 
 
 def hour_start(time: str) -> Column:
-    return F.expr(
-        f"CAST(CAST({time} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({time}))"
-    )
+    midnight = f"CAST(CAST({time} AS date) AS timestamp_ntz)"
+    return F.expr(f"{midnight} + make_dt_interval(0, hour({time}))")
 
 
 def week_start_sql(time: str) -> str:

@@ -117,16 +117,13 @@ class RetypeColumn(ColumnAlteration):
         return self.value.isNotNull() & self._converted(schema).isNull()
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        rules = rows.schema[self.column].metadata
-        return rows.withColumn(self.column, self._converted(rows.schema)).withMetadata(
-            self.column, rules
-        )
+        converted = rows.withColumn(self.column, self._converted(rows.schema))
+        return converted.withMetadata(self.column, rows.schema[self.column].metadata)
 
     def _converted(self, schema: StructType) -> Column:
-        value, target = self.value, DataType.fromDDL(self.type)
-        if isinstance(schema[self.column].dataType, StringType) and isinstance(
-            target, IntegralType
-        ):
+        source, target = schema[self.column].dataType, DataType.fromDDL(self.type)
+        value = self.value
+        if isinstance(source, StringType) and isinstance(target, IntegralType):
             # Spark's cast would also skip tabs, line breaks and other control characters.
             value = F.when(value.rlike(r"\A *[+-]?\d+ *\z"), value)
         return value.try_cast(target)
@@ -157,9 +154,8 @@ class CreateIndex(Alteration):
 
     def apply(self, rows: DataFrame) -> DataFrame:
         for field in rows.schema:
-            rules = {
-                rule: value for rule, value in field.metadata.items() if rule != INDEX_POSITION
-            }
+            rules = dict(field.metadata)
+            rules.pop(INDEX_POSITION, None)
             if field.name in self.columns:
                 rules[INDEX_POSITION] = self.columns.index(field.name)
             if rules != field.metadata:

@@ -28,7 +28,8 @@ GUID_KEYED_TABLES = (
 )
 PREFIX_LENGTH = 5
 
-_ACTIVE = f"skip_table IS FALSE AND schema_name <> '{REGIONAL_SCHEMA}'"
+_MOVABLE = f"schema_name <> '{REGIONAL_SCHEMA}'"
+_ACTIVE = f"skip_table IS FALSE AND {_MOVABLE}"
 
 
 def active_tables(catalog: DataFrame) -> DataFrame:
@@ -62,9 +63,7 @@ def catalog_parity(catalog: DataFrame, regions: Sequence[str] | None = None) ->
             F.expr("count_if(in_src) AS src_tables"),
             F.expr("count_if(in_dst) AS dst_tables"),
             F.expr("count_if(in_src) > count_if(in_dst) AS blocked"),
-            F.expr(
-                f"count_if(in_src > in_dst AND schema_name <> '{REGIONAL_SCHEMA}') AS source_only"
-            ),
+            F.expr(f"count_if(in_src AND NOT in_dst AND {_MOVABLE}) AS source_only"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetkeeper.functions.columns import first_match, null_if_empty
@@ -49,16 +49,19 @@ def topology_events(log_lines: DataFrame) -> DataFrame:
 
 def with_candidates(hosts: DataFrame) -> DataFrame:
     """Give every host the ``first`` and ``second`` database host of its cluster, in list order."""
-
-    def earliest(members: DataFrame, name: str) -> DataFrame:
-        return members.groupBy("cluster_name").agg(
-            F.expr(f"min(struct(list_pos, host)).host AS {name}")
+    # Spark applies a limit on a rank in every task before the shuffle, so no cluster is too large.
+    place = F.row_number().over(Window.partitionBy("cluster_name").orderBy("list_pos", "host"))
+    candidates = (
+        database_hosts(hosts)
+        .withColumn("place", place)
+        .where("place <= 2")
+        .groupBy("cluster_name")
+        .agg(
+            F.expr("max(if(place = 1, host, NULL)) AS first"),
+            F.expr("max(if(place = 2, host, NULL)) AS second"),
         )
-
-    led = lookup(hosts, earliest(database_hosts(hosts), "first"), ["cluster_name"])
-    return lookup(
-        led, earliest(database_hosts(led).where("host <> first"), "second"), ["cluster_name"]
     )
+    return lookup(hosts, candidates, ["cluster_name"])
 
 
 def with_new_primary(events: DataFrame, candidates: DataFrame) -> DataFrame:

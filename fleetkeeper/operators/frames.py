@@ -6,9 +6,9 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fleetkeeper.functions.columns import default_of, quoted
 
@@ -44,7 +44,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns of ``schema``, matched by name; omitted ones take defaults."""
     present = {field.name: field.dataType for field in rows.schema}
 
-    def column(field):
+    def column(field: StructField) -> Column | str:
         if field.name not in present:
             return default_of(field).alias(field.name)
         if present[field.name].simpleString() == field.dataType.simpleString():
@@ -54,6 +54,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select([column(field) for field in schema])
 
 
+def empty_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame without rows. As a scan of no files, it needs no Python workers."""
+    return spark.read.schema(schema).parquet()
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of job parameters, built inside the JVM so that it needs no Python workers."""
     names = StructType.fromDDL(schema).fieldNames()

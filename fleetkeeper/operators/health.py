@@ -91,7 +91,7 @@ def distinct_verdicts(
     return verdicts(probes, hosts, limits).select(*VERDICT_COLUMNS).distinct()
 
 
-def flush_signal(limits: Thresholds) -> Column:
+def _flush_signal(limits: Thresholds) -> Column:
     """The flush mode that a verdict asks for; null if it leaves the mode as it is."""
     lag = F.col("lag_s")
     wanted = F.when(lag >= limits.relax_at_lag_s, RELAXED_FLUSH).when(
@@ -100,6 +100,11 @@ def flush_signal(limits: Thresholds) -> Column:
     return F.when(F.col("code").isin(*LAG_CODES), wanted)
 
 
+def flush_signals(judged: DataFrame, limits: Thresholds) -> DataFrame:
+    """The verdicts that ask for a flush mode. No other can change it."""
+    return judged.where(_flush_signal(limits).isNotNull())
+
+
 def with_flush_mode(
     judged: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS, start_mode: Column | None = None
 ) -> DataFrame:
@@ -108,7 +113,7 @@ def with_flush_mode(
     The mode is simply the last signal, so no step-by-step replay is needed. A host begins in
     ``start_mode``, or with durable flushing where that is null or not given.
     """
-    signal = flush_signal(limits)
+    signal = _flush_signal(limits)
     start = [] if start_mode is None else [start_mode]
     before = F.coalesce("_last_signal", *start, F.lit(DURABLE_FLUSH))
     after = F.coalesce(signal, before)
@@ -156,9 +161,7 @@ def daily_availability(judged: DataFrame, limits: Thresholds = DEFAULT_THRESHOLD
         .groupBy("host", F.expr("CAST(probed_at AS date) AS probe_date"))
         .agg(
             F.expr("count(*) AS probes"),
-            F.expr(
-                "count_if(code NOT IN ('primary_down', 'replica_down')) / count(*) AS availability"
-            ),
+            F.expr("avg(int(code NOT IN ('primary_down', 'replica_down'))) AS availability"),
             F.expr("count_if(code = 'replication_broken') AS broken_probes"),
             F.expr("max(lag_s) AS max_lag_s"),
             F.expr("avg(lag_s) AS mean_lag_s"),

@@ -58,7 +58,7 @@ def replace_into(
     gone = incoming.select(*key).distinct() if replaced is None else replaced
     winners = latest_per_key(incoming, key, order_by) if order_by else incoming
     survivors = target.join(gone, list(key), "left_anti").select(*map(quoted, target.columns))
-    return survivors.union(conform(winners, target.schema))
+    return survivors.unionByName(conform(winners, target.schema))
 
 
 def with_origin(
@@ -80,11 +80,9 @@ def side_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     Rows are compared by grouping on every column, so null equals only null and no hash can make
     two different rows look alike.
     """
-    both = union_all(
-        [left.selectExpr("*", "true AS _left"), right.selectExpr("*", "false AS _left")]
-    )
+    both = union_all([left.selectExpr("*", "true AS _left"), right])
     return both.groupBy([quoted(name) for name in left.columns]).agg(
-        F.expr("count_if(_left) AS in_left"), F.expr("count_if(NOT _left) AS in_right")
+        F.expr("count(_left) AS in_left"), F.expr("count(*) - count(_left) AS in_right")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetkeeper.functions.times import week_start
@@ -109,10 +109,9 @@ def fit_breach_model(examples: DataFrame) -> DataFrame:
         F.expr("count(breached) AS examples"), F.expr("count_if(breached) AS breaches")
     )
 
-    def rate(prior: str | None, *level: str):
-        breaches, seen = (
-            F.sum(name).over(Window.partitionBy(*level)) for name in ("breaches", "examples")
-        )
+    def rate(prior: str | None, *level: str) -> Column:
+        alike = Window.partitionBy(*level)
+        breaches, seen = F.sum("breaches").over(alike), F.sum("examples").over(alike)
         if prior is None:
             return breaches / seen
         return (breaches + PRIOR_WEIGHT * F.col(prior)) / (seen + PRIOR_WEIGHT)

@@ -19,6 +19,7 @@ from fleetkeeper.model import KEEP_ID_JOB, REGIONS, TRANSFER_JOBS
 from fleetkeeper.operators.catalog import catalog_diff, catalog_parity
 from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.ordered import with_position
+from fleetkeeper.operators.tenants import named_tenants
 
 MOVE_COLUMNS = [
     "request_id",
@@ -47,6 +48,11 @@ def transfer_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("job_name").isin(*TRANSFER_JOBS))
 
 
+def requested_tenants(requests: DataFrame, registry: DataFrame) -> DataFrame:
+    """The tenants that any transfer request names as its source, whatever else it says."""
+    return named_tenants(transfer_requests(requests), registry)
+
+
 def judge_wishes(
     requests: DataFrame, registry: DataFrame, catalog: DataFrame, regions: Sequence[str] = REGIONS
 ) -> DataFrame:
@@ -80,10 +86,10 @@ def judge_wishes(
         earliest.over(Window.partitionBy("dst_region", "src_id", claim)),
     )
     verdict = F.when(F.col("request_id") > first, "duplicate").otherwise("ok")
-    return facts.withColumn("refusal", refusal).select(
-        *wish, "request_id", "src_id", "dst_id", "is_new", F.coalesce(
-            "refusal", verdict
-        ).alias("status")
+    return (
+        facts.withColumn("refusal", refusal)
+        .withColumn("status", F.coalesce("refusal", verdict))
+        .select(*wish, "request_id", "src_id", "dst_id", "is_new", "status")
     )
 
 

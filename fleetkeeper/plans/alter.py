@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from fleetkeeper.errors import Refused
 from fleetkeeper.functions.columns import DEFAULT, default_of, quoted
@@ -44,8 +45,8 @@ def alter_tables(
             return planned
 
         def rebuild(table: str) -> None:
-            draft.rebuild(table, partial(altered, steps=by_table[table]))
-            verify_row_count(table, planned[table], draft.read(table))
+            written = draft.rebuild(table, partial(altered, steps=by_table[table]))
+            verify_row_count(table, planned[table], written)
 
         in_parallel(store.spark, [partial(rebuild, table) for table in by_table])
     return {table: store.read(table) for table in by_table}
@@ -68,8 +69,8 @@ def alter_online(
         if dry_run:
             return apply_changes(copy, net, table.key)
         net = materialize(net, "changes")
-        draft.rebuild(table.name, lambda rows: apply_changes(alter(rows), net, table.key))
-        verify_row_count(table.name, apply_changes(copy, net, table.key), draft.read(table.name))
+        written = draft.rebuild(table.name, lambda rows: apply_changes(alter(rows), net, table.key))
+        verify_row_count(table.name, apply_changes(copy, net, table.key), written)
     return store.read(table.name)
 
 
@@ -93,18 +94,16 @@ def require_stable_keys(table: TenantTable, steps: Sequence[Alteration]) -> None
 def column_profile(table: str, rows: DataFrame) -> DataFrame:
     """One row per column: its position, and how many rows hold null and its default, if any."""
 
-    def profile(position: int, field):
+    def profile(position: int, field: StructField) -> Column:
         value = F.col(quoted(field.name))
-        at_default = F.count_if(value == default_of(field))
+        has_default = F.lit(DEFAULT in field.metadata)
         return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(field.name).alias("column_name"),
             F.expr(f"{position} AS column_no"),
             F.expr("count(*) AS row_count"),
             F.count_if(value.isNull()).alias("null_count"),
-            (at_default if DEFAULT in field.metadata else F.expr("bigint(NULL)")).alias(
-                "default_count"
-            ),
+            F.when(has_default, F.count_if(value == default_of(field))).alias("default_count"),
         )
 
     profiles = F.array([profile(position, field) for position, field in enumerate(rows.schema, 1)])

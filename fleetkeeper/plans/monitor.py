@@ -22,6 +22,9 @@ UNLISTED_PROBES = "unlisted_probes"
 LOG_ARCHIVE = "monitor_log_archive"
 UNDATED_LINES = "undated_monitor_lines"
 
+_FINDING = [*health.VERDICT_COLUMNS, "sweep_id", "level", "notify", "message"]
+_MODE_CHANGE = ["probe_id", "sweep_id", "host", "probed_at", "lag_s", "flush_mode"]
+
 
 def run_monitor(
     store: TableStore,
@@ -35,56 +38,23 @@ def run_monitor(
     Writes a text log to the new folder ``log_file``, and the tables ``sweep_alerts``,
     ``sweep_mode_changes`` and ``unlisted_probes``.
     """
-    spark = store.spark
-    found = alerts.findings(probes, hosts, settings)
-    found = found.select(
-        *health.VERDICT_COLUMNS, "sweep_id", "level", "notify", "message"
-    ).distinct()
     listed = lookup(probes, hosts.selectExpr("host", "true AS listed"), ["host"])
-    sweeps = (
-        listed.select("sweep_id", "probe_id", "probed_at", "listed")
-        .distinct()
-        .groupBy("sweep_id")
-        .agg(
-            F.expr("min(probed_at) AS started_at"),
-            F.expr("max(probed_at) AS ended_at"),
-            F.expr("count(*) AS probes"),
-            F.expr("count_if(listed IS NULL) AS unlisted"),
-        )
-    )
-    found, sweeps = in_parallel(
-        spark, [partial(materialize, found, "findings"), partial(materialize, sweeps, "sweeps")]
+    findings = alerts.findings(probes, hosts, settings).select(_FINDING).distinct()
+    findings, sweeps = in_parallel(
+        store.spark,
+        [lambda: materialize(findings, "findings"), lambda: materialize(_sweeps(listed), "sweeps")],
     )
-    signals = found.where(health.flush_signal(settings.limits).isNotNull())
+    signals = health.flush_signals(findings, settings.limits)
     changes = health.with_flush_mode(signals, settings.limits).where("changed")
-    outputs = {
-        SWEEP_MODE_CHANGES: changes.select(
-            "probe_id", "sweep_id", "host", "probed_at", "lag_s", "flush_mode"
-        ),
-        SWEEP_ALERTS: alerts.alerts(found, settings),
+    tables = {
+        SWEEP_MODE_CHANGES: changes.select(_MODE_CHANGE),
+        SWEEP_ALERTS: alerts.alerts(findings, settings),
         UNLISTED_PROBES: listed.where("listed IS NULL").drop("listed").distinct(),
     }
+    write_log = partial(write_lines, alerts.sweep_log(sweeps, findings), log_file)
     with store.draft() as draft:
-        writes = [partial(draft.put, name, rows) for name, rows in outputs.items()]
-        in_parallel(
-            spark, [partial(write_lines, alerts.sweep_log(sweeps, found), log_file), *writes]
-        )
-
-    events = [
-        found.select("sweep_id", "level", F.array_size(alerts.channels_of(settings)).alias("sent")),
-        store.read(SWEEP_MODE_CHANGES).select("sweep_id", "flush_mode"),
-    ]
-    return (
-        union_all([sweeps, *events])
-        .groupBy("sweep_id")
-        .agg(
-            *[F.max(name).alias(name) for name in sweeps.columns if name != "sweep_id"],
-            F.expr("count_if(level = 'ERROR') AS errors"),
-            F.expr("count_if(level = 'WARNING') AS warnings"),
-            F.expr("nvl(sum(sent), 0) AS alerts"),
-            F.expr("count(flush_mode) AS mode_changes"),
-        )
-    )
+        in_parallel(store.spark, [write_log, partial(draft.put_all, tables)])
+    return _summaries(sweeps, findings, store.read(SWEEP_MODE_CHANGES), settings)
 
 
 def rotate_log(
@@ -103,15 +73,46 @@ def rotate_log(
 
     def archive(draft: Draft) -> None:
         draft.create_if_absent(LOG_ARCHIVE, lines.schema, partition_by=week_start_sql("ts"))
-        draft.truncate(
-            LOG_ARCHIVE, [w for w in draft.partitions(LOG_ARCHIVE) if w <= str(last_expired)]
-        )
-        draft.append_unseen(
-            LOG_ARCHIVE, dated.where(week_start("ts") > last_expired), ["source", "line_no", "ts"]
-        )
+        expired = [week for week in draft.partitions(LOG_ARCHIVE) if week <= str(last_expired)]
+        draft.truncate(LOG_ARCHIVE, expired)
+        kept = dated.where(week_start("ts") > last_expired)
+        draft.append_unseen(LOG_ARCHIVE, kept, ["source", "line_no", "ts"])
 
     with store.draft() as draft:
         undated = lines.where("ts IS NULL").drop("ts")
         set_aside = partial(draft.append_unseen, UNDATED_LINES, undated, undated.columns)
         in_parallel(store.spark, [partial(archive, draft), set_aside])
     return logs.weekly_counts(dated, run_time, retention_days)
+
+
+def _sweeps(probes: DataFrame) -> DataFrame:
+    """Each sweep's time span, and how many of its probes are of hosts that aren't ``listed``."""
+    return (
+        probes.select("sweep_id", "probe_id", "probed_at", "listed")
+        .distinct()
+        .groupBy("sweep_id")
+        .agg(
+            F.expr("min(probed_at) AS started_at"),
+            F.expr("max(probed_at) AS ended_at"),
+            F.expr("count(*) AS probes"),
+            F.expr("count_if(listed IS NULL) AS unlisted"),
+        )
+    )
+
+
+def _summaries(
+    sweeps: DataFrame, findings: DataFrame, mode_changes: DataFrame, settings: MonitorSettings
+) -> DataFrame:
+    sent = F.array_size(alerts.channels_of(settings)).alias("sent")
+    parts = [sweeps, findings.select("sweep_id", "level", sent), mode_changes]
+    return (
+        union_all(parts)
+        .groupBy("sweep_id")
+        .agg(
+            *[F.max(name).alias(name) for name in sweeps.columns if name != "sweep_id"],
+            F.expr("count_if(level = 'ERROR') AS errors"),
+            F.expr("count_if(level = 'WARNING') AS warnings"),
+            F.expr("nvl(sum(sent), 0) AS alerts"),
+            F.expr("count(flush_mode) AS mode_changes"),
+        )
+    )

@@ -42,8 +42,8 @@ def partition_by_tenant(
     with store.draft() as draft:
         before = draft.read(table.name, **scope)
         layout = range_layout(draft, table, ranges, **scope)
-        draft.rebuild(table.name, lambda rows: rows, layout, **scope)
-        verify_row_count(table.name, before, draft.read(table.name, **scope))
+        after = draft.rebuild(table.name, lambda rows: rows, layout, **scope)
+        verify_row_count(table.name, before, after)
 
 
 def load_tenants(draft: Draft, table: TenantTable, arrivals: DataFrame) -> DataFrame:

@@ -199,8 +199,7 @@ class Transfer:
             return replace_into(rows, arrivals, table.key, replaced=replaced)
 
         if lay_out:
-            draft.rebuild(table.name, merged, range_layout(draft, table))
-            after = draft.read(table.name)
+            after = draft.rebuild(table.name, merged, range_layout(draft, table))
         else:
             after = draft.rewrite(table.name, merged, touching)
 
@@ -275,7 +274,7 @@ def drop_accounts(draft: Draft, retiring: DataFrame) -> None:
 
 def disable_settings(draft: Draft, retiring: DataFrame) -> None:
     """Retire tenants by parking their settings rows."""
-    touching = SETTINGS.keys_of(retiring.union(tenants.parked_ids(retiring)))
+    touching = SETTINGS.keys_of(retiring.unionByName(tenants.parked_ids(retiring)))
     draft.rewrite(SETTINGS.name, lambda rows: tenants.soft_disable(rows, retiring), touching)
 
 

@@ -9,7 +9,7 @@ from fleetkeeper.errors import VerificationFailed
 
 def verify_row_count(table: str, expected: DataFrame, written: DataFrame) -> None:
     """Raise unless both frames have equally many rows. Neither count reads any column's values."""
-    sides = expected.selectExpr("true AS expected").union(written.selectExpr("false"))
-    wanted, found = sides.selectExpr("count_if(expected)", "count_if(NOT expected)").first()
+    sides = expected.selectExpr("true AS old").unionByName(written.selectExpr("false AS old"))
+    wanted, found = sides.selectExpr("count_if(old)", "count_if(NOT old)").first()
     if wanted != found:
         raise VerificationFailed(f"the new copy of {table} has {found} rows instead of {wanted}")

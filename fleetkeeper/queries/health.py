@@ -35,24 +35,22 @@ def extract_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each database probe, with its level and whether it notifies."""
-    return health.with_severity(health.distinct_verdicts(*_probes_and_hosts(spark, data_dir)))
+    return health.with_severity(_verdicts(spark, data_dir))
 
 
 def lag_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each database host's log-flush mode after each of its probes."""
-    return health.with_flush_mode(
-        health.distinct_verdicts(*_probes_and_hosts(spark, data_dir))
-    ).drop("code")
+    return health.with_flush_mode(_verdicts(spark, data_dir)).drop("code")
 
 
 def health_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's unbroken runs of bad verdicts, and how long it took to recover."""
-    return health.incidents(health.distinct_verdicts(*_probes_and_hosts(spark, data_dir)))
+    return health.incidents(_verdicts(spark, data_dir))
 
 
 def host_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Availability, broken replication, lag and relaxed flushing per host and day."""
-    return health.daily_availability(health.distinct_verdicts(*_probes_and_hosts(spark, data_dir)))
+    return health.daily_availability(_verdicts(spark, data_dir))
 
 
 def proxy_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,24 +135,20 @@ def floating_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly percentiles of replication lag per region."""
-    return lag_models.weekly_percentiles(
-        lag_models.lag_samples(*_probes_and_hosts(spark, data_dir))
-    )
+    return lag_models.weekly_percentiles(_lag_samples(spark, data_dir))
 
 
 def lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a line per host that predicts its next lag from the current one."""
-    samples = lag_models.lag_samples(*_probes_and_hosts(spark, data_dir))
+    samples = _lag_samples(spark, data_dir)
     with Snapshot(spark, data_dir).open_store().draft() as draft:
         return draft.put("lag_lines", lag_models.fit_lag_lines(samples))
 
 
 def lag_breach_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier probes the chance that the next lag is high, and score the later ones."""
-    samples = lag_models.lag_samples(*_probes_and_hosts(spark, data_dir))
-    examples = materialize(
-        lag_models.breach_features(samples).where("breached IS NOT NULL"), "examples"
-    )
+    features = lag_models.breach_features(_lag_samples(spark, data_dir))
+    examples = materialize(features.where("breached IS NOT NULL"), "examples")
     cutoff = time_literal(TRAINING_CUTOFF)
     with Snapshot(spark, data_dir).open_store().draft() as draft:
         fitted = lag_models.fit_breach_model(examples.where(F.col("next_at") < cutoff))
@@ -168,5 +162,13 @@ def _probes_and_hosts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return data.read(PROBES), data.read(HOSTS)
 
 
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.distinct_verdicts(*_probes_and_hosts(spark, data_dir))
+
+
+def _lag_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lag_models.lag_samples(*_probes_and_hosts(spark, data_dir))
+
+
 def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).read(LOG_LINES)

@@ -28,6 +28,7 @@ from fleetkeeper.operators.alterations import (
 )
 from fleetkeeper.operators.frames import union_all
 from fleetkeeper.plans import alter, migrate, procedures
+from fleetkeeper.plans.preview import preview
 from fleetkeeper.plans.scripts import CallProcedure, CreateTable, DropTable, InsertRows, Script
 from fleetkeeper.queries import RUN_TIME
 from fleetkeeper.session import materialize
@@ -203,16 +204,14 @@ def preview_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         CreateTable("cxya_trial_plans", "region string, cxya_cfac_id bigint, cxya_plan string"),
         DropTable("uvrn_release_notes"),
     ]
-    return migrate.preview(Snapshot(spark, data_dir).open_store().current(), steps)
+    return preview(Snapshot(spark, data_dir).open_store().current(), steps)
 
 
 def check_ddl_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each requested migration statement against the catalog of the regions it targets."""
     data = Snapshot(spark, data_dir)
-    statements = ledger.with_reached(
-        ledger.judge_statements(data.read(REQUESTS), data.read(CATALOG))
-    )
-    return statements.select(
+    statements = ledger.judge_statements(data.read(REQUESTS), data.read(CATALOG))
+    return ledger.with_reached(statements).select(
         "request_id", "region", "step_no", "script_name", "verb", "status", "reached"
     )
 

@@ -15,9 +15,7 @@ BALANCED_PARTITIONS = 16
 def tenant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items of every tenant that a transfer request names."""
     data = Snapshot(spark, data_dir)
-    wanted = tenants.named_tenants(
-        transfers.transfer_requests(data.read(REQUESTS)), data.read(REGISTRY)
-    )
+    wanted = transfers.requested_tenants(data.read(REQUESTS), data.read(REGISTRY))
     return tenants.tenant_scan(data.read(LINE_ITEMS.name), LINE_ITEMS, wanted)
 
 
@@ -58,9 +56,8 @@ def locate_range_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range partition of each line item, given one range per registered tenant."""
     data = Snapshot(spark, data_dir)
     bounds = ranges.tenant_bounds(data.read(REGISTRY), "partition_id")
-    return ranges.locate_partitions(
-        data.read(LINE_ITEMS.name).select(LINE_ITEMS.key), LINE_ITEMS, bounds
-    )
+    keys = data.read(LINE_ITEMS.name).select(LINE_ITEMS.key)
+    return ranges.locate_partitions(keys, LINE_ITEMS, bounds)
 
 
 def split_range_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +109,8 @@ def orphan_tenant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenant_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region and id that each registered tenant started out with, by the audit log."""
     data = Snapshot(spark, data_dir)
-    return lineage.tenant_origins(
-        data.read(REGISTRY), lineage.audited_moves(data.side_tables(AUDIT_LOG))
-    )
+    moves = lineage.audited_moves(data.side_tables(AUDIT_LOG))
+    return lineage.tenant_origins(data.read(REGISTRY), moves)
 
 
 def provision_import_folders(spark: SparkSession, data_dir: str) -> DataFrame:

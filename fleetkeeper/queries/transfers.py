@@ -75,9 +75,7 @@ def transfer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_tenant_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every tenant that a transfer request names, and return the bundle's manifest."""
     store = Snapshot(spark, data_dir).open_store()
-    wanted = tenants.named_tenants(
-        transfers.transfer_requests(store.read(REQUESTS)), store.read(REGISTRY)
-    )
+    wanted = transfers.requested_tenants(store.read(REQUESTS), store.read(REGISTRY))
     return export_bundle(store.current(), wanted, scratch_folder(spark, "bundle")).manifest()
 
 
@@ -107,10 +105,9 @@ def update_destination_settings(spark: SparkSession, data_dir: str) -> DataFrame
     store = Snapshot(spark, data_dir).open_store()
     moved = tenants.relocate(store.read(SETTINGS.name), SETTINGS, _moves(store, REKEY_JOB))
     settled = tenants.point_at_region(moved, transfer.REGION_ADDRESSES)
+    settled = masking.INTEGRATION.apply(settled, F.col("mask"))
     with store.draft() as draft:
-        arrivals = partitions.load_tenants(
-            draft, SETTINGS, masking.INTEGRATION.apply(settled, F.col("mask"))
-        )
+        arrivals = partitions.load_tenants(draft, SETTINGS, settled)
     return arrivals.select("request_id", *store.read(SETTINGS.name).columns)
 
 
@@ -132,7 +129,8 @@ def write_tenant_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.draft() as draft:
         leaving = draft.read(USERS.name, USERS.keys_of(transfers.sources_of(moves)))
         partitions.load_tenants(draft, USERS, tenants.relocate(leaving, USERS, moves))
-    counts = store.read(USERS.name).groupBy("region", "cfus_cfac_id").agg(
+    users = store.read(USERS.name)
+    counts = users.groupBy("region", "cfus_cfac_id").agg(
         F.expr("count(*) AS user_rows"), F.expr("count_if(cfus_active) AS active_rows")
     )
     return tenants.flag_tenants(counts, USERS, transfers.destinations_of(moves), "arrived")
@@ -142,10 +140,9 @@ def drop_tenant_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accounts by tenant range, drop the retiring tenants, and read the rest back."""
     store = Snapshot(spark, data_dir).open_store()
     partitions.partition_by_tenant(store, SIDE_ROWS, TENANT_RANGES, table_name=ACCOUNTS)
+    retiring = transfers.sources_of(_moves(store, KEEP_ID_JOB).where("retire"))
     with store.draft() as draft:
-        transfer.drop_accounts(
-            draft, transfers.sources_of(_moves(store, KEEP_ID_JOB).where("retire"))
-        )
+        transfer.drop_accounts(draft, retiring)
     accounts = store.read(SIDE_ROWS.name, table_name=ACCOUNTS)
     return accounts.select("region", "row_id", "cfac_id", "guid", "display_name")
 
@@ -155,9 +152,7 @@ def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     database = Database.embedded(spark)
     database.create(USERS.name, data.read(USERS.name), USERS.key)
-    wanted = tenants.named_tenants(
-        transfers.transfer_requests(data.read(REQUESTS)), data.read(REGISTRY)
-    )
+    wanted = transfers.requested_tenants(data.read(REQUESTS), data.read(REGISTRY))
     return database.read_tenants(USERS, wanted)
 
 
@@ -167,9 +162,8 @@ def jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
     users = store.read(USERS.name)
     database = Database.embedded(spark)
     database.create(USERS.name, users, USERS.key)
-    database.replace_into(
-        USERS.name, tenants.relocate(users, USERS, _moves(store, REKEY_JOB)), USERS.key
-    )
+    arrivals = tenants.relocate(users, USERS, _moves(store, REKEY_JOB))
+    database.replace_into(USERS.name, arrivals, USERS.key)
     return database.read(USERS.name, "cfus_id")
 
 

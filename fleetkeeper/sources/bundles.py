@@ -107,12 +107,9 @@ def export_bundle(
             bundle.put(table.name, rows)
 
         in_parallel(spark, [partial(export, table) for table in TENANT_TABLES])
-        counts = _entries(bundle).groupBy(_ENTRY).count()
+        counts = _entries(bundle).groupBy(_ENTRY).agg(F.expr("count(*) AS row_count"))
         listed = lookup(tenants, active_tables(source.read(CATALOG)), ["region"], "inner")
-        manifest = lookup(listed, counts, _ENTRY)
-        bundle.put(
-            MANIFEST, manifest.selectExpr(*_ENTRY, "tenant_id", "nvl(count, 0) AS row_count")
-        )
+        bundle.put(MANIFEST, lookup(listed.select(*_ENTRY, "tenant_id"), counts, _ENTRY).fillna(0))
     return Bundle(spark, folder)
 
 

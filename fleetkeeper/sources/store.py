@@ -20,57 +20,26 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import Any
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from fleetkeeper.errors import ConcurrentChange, Refused
-from fleetkeeper.functions.columns import DEFAULT, INDEX_POSITION, NOT_NULL, default_of, quoted
-from fleetkeeper.operators.frames import conform, union_all
+from fleetkeeper.functions.columns import DEFAULT, default_of
+from fleetkeeper.operators.frames import union_all
+from fleetkeeper.session import in_parallel
 from fleetkeeper.sources.files import Folder
+from fleetkeeper.sources.layout import Layout
 
 Scope = frozenset[tuple[str, str]]
-WHOLE: Scope = frozenset()
-PARTITION = "partition"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Where the rows of one table and scope lie: folders by partition name."""
-
-    schema: StructType
-    partition_by: str | None = None
-    folders: Mapping[str, list[str]] = field(default_factory=dict)
-
-    @property
-    def paths(self) -> list[str]:
-        return [name for names in self.folders.values() for name in names]
-
-    def partition_name(self) -> Column:
-        text = f"url_encode(CAST({self.partition_by} AS string))"
-        return F.expr(f"decode({text}, NULL, '(null)', '', '(empty)', {text})")
-
-    def partitions_of(self, keys: DataFrame | None) -> Collection[str]:
-        """The partitions that may hold ``keys``; all of them if that can't be narrowed down."""
-        if keys is None or not self.partition_by or not self.folders:
-            return self.folders.keys()
-        return {name for (name,) in keys.select(self.partition_name()).distinct().collect()}
+Change = Callable[[DataFrame], DataFrame]
 
-    def only(self, partitions: Collection[str]) -> Layout:
-        return replace(self, folders={p: f for p, f in self.folders.items() if p in partitions})
-
-    def without(self, partitions: Collection[str]) -> Layout:
-        return self.only(self.folders.keys() - partitions)
-
-    def plus(self, other: Layout) -> Layout:
-        added = {p: [*self.folders.get(p, []), *f] for p, f in other.folders.items()}
-        return replace(self, folders={**self.folders, **added})
+WHOLE: Scope = frozenset()
 
 
 class Version:
@@ -92,15 +61,17 @@ class Version:
         Rows that lack a column show its declared default, or else null.
         """
         layouts = self.layouts(table, **scope)
-        fields = [column for layout in layouts.values() for column in layout.schema]
-        defaults = {c.name: default_of(c) for c in fields if DEFAULT in c.metadata}
+        fields = (column for layout in layouts.values() for column in layout.schema)
+        defaulted = {column.name: column for column in fields if DEFAULT in column.metadata}
 
         def rows_of(own: Scope, layout: Layout) -> DataFrame:
-            rows = self._owned(self._scan(layout.only(layout.partitions_of(touching))), table, own)
-            lacking = {
-                name: value for name, value in defaults.items() if name not in layout.schema.names
-            }
-            return rows.withColumns(lacking) if lacking else rows
+            rows = self._owned(self._scan(layout.touched_by(touching)), table, own)
+            lacking = [
+                default_of(column).alias(name, metadata=column.metadata)
+                for name, column in defaulted.items()
+                if name not in layout.schema.names
+            ]
+            return rows.select("*", *lacking) if lacking else rows
 
         return union_all(rows_of(own, layout) for own, layout in layouts.items())
 
@@ -128,9 +99,7 @@ class Version:
         return sum(map(self._folder.size, names))
 
     def _scan(self, layout: Layout) -> DataFrame:
-        return self.spark.read.schema(layout.schema).parquet(
-            *map(self._folder.resolve, layout.paths)
-        )
+        return layout.read(self.spark, self._folder)
 
     def _owned(self, rows: DataFrame, table: str, scope: Scope) -> DataFrame:
         """Keep the rows that are in ``scope`` and in no narrower scope with its own layout."""
@@ -164,59 +133,62 @@ class Draft(Version):
         self._set(table, own, written, superseded=self.layouts(table, **scope))
         return self._scan(written)
 
+    def put_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several whole tables side by side."""
+        in_parallel(self.spark, [partial(self.put, *entry) for entry in tables.items()])
+
     def append(self, table: str, rows: DataFrame, **scope: str) -> DataFrame:
         """Add rows to a table, creating it if absent. Reads the added rows back."""
         self.create_if_absent(table, rows.schema)
-        added = []
-        for own, layout in self.layouts(table, **scope).items():
+
+        def extend(own: Scope, layout: Layout) -> DataFrame:
             written = self._write(table, self._owned(rows, table, own), layout)
             self._set(table, own, layout.plus(written))
-            added.append(self._scan(written))
-        return union_all(added)
+            return self._scan(written)
+
+        return self._in_each_layout(table, scope, extend)
 
     def append_unseen(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the distinct rows whose key the table lacks, looking only in their partitions."""
         unseen = rows.distinct()
         if self.has(table) and self.partitions(table):
-            unseen = unseen.join(self.read(table, rows).select(*key), list(key), "left_anti")
+            # This way a small batch can be broadcast, and the stored keys need no shuffle.
+            seen = self.read(table, rows).join(unseen, list(key), "left_semi")
+            unseen = unseen.join(seen.select(*key), list(key), "left_anti")
         return self.append(table, unseen)
 
     def rewrite(
-        self,
-        table: str,
-        change: Callable[[DataFrame], DataFrame],
-        touching: DataFrame | None = None,
-        **scope: str,
+        self, table: str, change: Change, touching: DataFrame | None = None, **scope: str
     ) -> DataFrame:
         """Replace stored rows by ``change`` of them, keeping the schema. Reads those back."""
-        parts = []
-        for own, layout in self.layouts(table, **scope).items():
-            touched = layout.partitions_of(touching)
-            old = self._owned(self._scan(layout.only(touched)), table, own)
-            written = self._write(table, self._owned(change(old), table, own), layout)
-            self._set(table, own, layout.without(touched).plus(written))
-            parts.append(self._scan(written))
-        return union_all(parts)
+
+        def replace_touched(own: Scope, layout: Layout) -> DataFrame:
+            touched = layout.touched_by(touching)
+            written = self._write(table, self._changed(table, own, touched, change), layout)
+            self._set(table, own, layout.without(touched.folders).plus(written))
+            return self._scan(written)
+
+        return self._in_each_layout(table, scope, replace_touched)
 
     def rebuild(
-        self,
-        table: str,
-        change: Callable[[DataFrame], DataFrame],
-        partition_by: str | None = None,
-        **scope: str,
-    ) -> None:
+        self, table: str, change: Change, partition_by: str | None = None, **scope: str
+    ) -> DataFrame:
         """Write all partitions anew, with the schema that ``change`` gives them."""
-        for own, layout in self.layouts(table, **scope).items():
-            rows = self._owned(change(self._owned(self._scan(layout), table, own)), table, own)
+
+        def replace_all(own: Scope, layout: Layout) -> DataFrame:
+            rows = self._changed(table, own, layout, change)
             shape = Layout(rows.schema, partition_by or layout.partition_by)
-            self._set(table, own, self._write(table, rows, shape))
+            written = self._write(table, rows, shape)
+            self._set(table, own, written)
+            return self._scan(written)
+
+        return self._in_each_layout(table, scope, replace_all)
 
     def truncate(self, table: str, partitions: Collection[str] | None = None, **scope: str) -> None:
         """Empty a table or some of its partitions. The schema stays, and no row is read."""
         for own, layout in self.layouts(table, **scope).items():
-            self._set(
-                table, own, layout.without(layout.folders if partitions is None else partitions)
-            )
+            emptied = layout.folders if partitions is None else partitions
+            self._set(table, own, layout.without(emptied))
 
     def copy(self, table: str, new_name: str) -> None:
         """List a table's folders under another name too. From then on each changes by itself."""
@@ -230,21 +202,18 @@ class Draft(Version):
             kept = {own: old for own, old in self.tables[table].items() if own not in superseded}
             self.tables[table] = kept | {scope: layout}
 
+    def _in_each_layout(
+        self, table: str, scope: Mapping[str, str], write: Callable[[Scope, Layout], DataFrame]
+    ) -> DataFrame:
+        writes = [partial(write, *entry) for entry in self.layouts(table, **scope).items()]
+        return union_all(in_parallel(self.spark, writes))
+
+    def _changed(self, table: str, scope: Scope, layout: Layout, change: Change) -> DataFrame:
+        return self._owned(change(self._owned(self._scan(layout), table, scope)), table, scope)
+
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> Layout:
-        """Write rows to a fresh folder in the manner of ``layout``, and return where they lie."""
-        name = f"tables/{quote(table, safe='')}/{uuid.uuid4().hex}"
-        if rows.schema.simpleString() != layout.schema.simpleString():
-            rows = conform(rows, layout.schema)
-        writer = _arranged(_enforce_not_null(rows, layout.schema), layout).write
-        if not layout.partition_by:
-            writer.parquet(self._folder.resolve(name))
-            return replace(layout, folders={"": [name]})
-        writer.partitionBy(PARTITION).parquet(self._folder.resolve(name))
-        folders = {
-            unquote(entry.removeprefix(f"{PARTITION}=")): [f"{name}/{entry}"]
-            for entry in self._folder.list(name)
-        }
-        return replace(layout, folders=folders)
+        fresh = f"tables/{quote(table, safe='')}/{uuid.uuid4().hex}"
+        return layout.write(rows, self._folder, fresh)
 
 
 class TableStore:
@@ -304,9 +273,8 @@ class TableStore:
                 if layouts := _merge(table, *sides, clash=lambda a, b: a <= b or b <= a):
                     tables[table] = layouts
             marks = _merge("a mark", base.marks, draft.marks, latest.marks, clash=str.__eq__)
-            if not self.folder.publish_text(
-                _version_file(self._latest + 1), _encode(tables, marks)
-            ):
+            next_file = _version_file(self._latest + 1)
+            if not self.folder.publish_text(next_file, _encode(tables, marks)):
                 raise ConcurrentChange(f"another process is publishing to {self.folder.uri}")
             self._latest += 1
             self._current, self._loaded = Version(self, tables, marks), self._latest
@@ -316,31 +284,6 @@ def _within(scope: Scope) -> Column:
     return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in sorted(scope)))
 
 
-def _enforce_not_null(rows: DataFrame, schema: StructType) -> DataFrame:
-    for name in (column.name for column in schema if column.metadata.get(NOT_NULL)):
-        check = F.assert_true(F.col(quoted(name)).isNotNull(), f"{name} must not be null")
-        rows = rows.where(check.isNull())
-    return rows
-
-
-def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Distribute rows over files: in index order if there is an index, else by partition."""
-    partition = [PARTITION] if layout.partition_by else []
-    if partition:
-        rows = rows.withColumn(PARTITION, layout.partition_name())
-    indexed = [column for column in layout.schema if INDEX_POSITION in column.metadata]
-    if not indexed:
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        return rows.hint("rebalance", PARTITION) if partition else rows
-    indexed.sort(key=lambda column: column.metadata[INDEX_POSITION])
-    order = [*partition, *(quoted(column.name) for column in indexed)]
-    # Ties are broken by the other whole numbers, so that a hot value can span several files.
-    numbers = [quoted(c.name) for c in layout.schema if isinstance(c.dataType, IntegralType)]
-    return rows.repartitionByRange(
-        *order, F.xxhash64(*order, *numbers)
-    ).sortWithinPartitions(*order)
-
-
 def _merge(what: str, base: dict, ours: dict, theirs: dict, clash: Callable[..., bool]) -> dict:
     """Combine two sets of changes to ``base``, unless they concern the same entries."""
     our_keys, their_keys = (
@@ -359,7 +302,7 @@ def _version_file(number: int) -> str:
 
 def _encode(tables: dict[str, dict[Scope, Layout]], marks: dict) -> str:
     entries = [
-        {"table": table, "scope": dict(scope), **vars(layout), "schema": layout.schema.jsonValue()}
+        {"table": table, "scope": dict(scope), **layout.to_json()}
         for table in sorted(tables)
         for scope, layout in tables[table].items()
     ]
@@ -369,8 +312,6 @@ def _encode(tables: dict[str, dict[Scope, Layout]], marks: dict) -> str:
 def _decode(text: str) -> tuple[dict[str, dict[Scope, Layout]], dict]:
     stored, tables = json.loads(text), {}
     for entry in stored["layouts"]:
-        layout = Layout(
-            StructType.fromJson(entry["schema"]), entry["partition_by"], entry["folders"]
-        )
-        tables.setdefault(entry["table"], {})[frozenset(entry["scope"].items())] = layout
+        scope = frozenset(entry["scope"].items())
+        tables.setdefault(entry["table"], {})[scope] = Layout.from_json(entry)
     return tables, stored["marks"]

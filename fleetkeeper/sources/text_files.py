@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetkeeper.errors import Refused
-from fleetkeeper.operators.frames import lookup
+from fleetkeeper.operators.frames import empty_rows, lookup
 from fleetkeeper.sources.files import Folder
 
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -25,10 +25,10 @@ def write_lines(lines: DataFrame, folder: str, levels: Sequence[str] = ()) -> No
 
 def read_written_lines(spark: SparkSession, folder: str, levels: Sequence[str]) -> DataFrame:
     """Read back what `write_lines` wrote, in no particular order."""
-    reader = spark.read.schema(", ".join(f"{name} string" for name in ("line_text", *levels)))
+    schema = ", ".join(f"{name} string" for name in ("line_text", *levels))
     if not Folder(spark, folder).list():
-        return reader.parquet()
-    return reader.text(folder, lineSep="\n").fillna("", list(levels))
+        return empty_rows(spark, schema)
+    return spark.read.schema(schema).text(folder, lineSep="\n").fillna("", list(levels))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str, levels: Sequence[str]) -> DataFrame:
@@ -45,9 +45,8 @@ def read_numbered_lines(spark: SparkSession, folder: str, levels: Sequence[str])
     splits = lines.groupBy("file", *split).count()
     splits = splits.select(*split, *_path_columns(levels), before.alias("lines_before"))
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("arrival"))
-    placed = lines.withColumn("arrival", F.monotonically_increasing_id()).withColumn(
-        "place", in_split
-    )
+    in_order = lines.withColumn("arrival", F.monotonically_increasing_id())
+    placed = in_order.withColumn("place", in_split)
     return lookup(placed, splits, split, "inner").selectExpr(
         *levels, "lines_before + place AS line_no", "line_text"
     )

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetkeeper.operators.frames import empty_rows
 from fleetkeeper.sources.store import Draft, TableStore
 
 
@@ -50,7 +51,8 @@ class StreamJob(ABC):
         """Process whatever has arrived since the last run, and return."""
         self.start(stream).awaitTermination()
         if self._mark not in self.store.current().marks:
-            self.process(self.store.spark.read.schema(stream.schema).parquet(), -1)
+            # No file has arrived yet. An empty batch creates the tables that readers expect.
+            self.process(empty_rows(self.store.spark, stream.schema), -1)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         with self.store.draft() as draft:

@@ -39,22 +39,18 @@ class FailoverStream(StreamJob):
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         events = failover.topology_events(batch)
-        candidates = failover.with_candidates(self.hosts)
-
-        def decide() -> None:
-            judged = failover.with_new_primary(events.where("valid").drop("line_text"), candidates)
-            draft.create_if_absent(
-                TOPOLOGY_EVENTS, judged.schema, partition_by=week_start_sql("ts")
-            )
-            fresh = draft.append_unseen(TOPOLOGY_EVENTS, judged, _LINE).where(
-                "new_primary IS NOT NULL"
-            )
-            draft.append(FAILOVER_DECISIONS, failover.failover_actions(fresh, candidates))
-
         invalid = events.where("NOT valid").select(*_LINE, "line_text")
-        in_parallel(
-            draft.spark, [decide, partial(draft.append_unseen, INVALID_EVENTS, invalid, _LINE)]
-        )
+        quarantine = partial(draft.append_unseen, INVALID_EVENTS, invalid, _LINE)
+        decide = partial(self._decide, draft, events.where("valid").drop("line_text"))
+        in_parallel(draft.spark, [decide, quarantine])
+
+    def _decide(self, draft: Draft, events: DataFrame) -> None:
+        candidates = failover.with_candidates(self.hosts)
+        judged = failover.with_new_primary(events, candidates)
+        draft.create_if_absent(TOPOLOGY_EVENTS, judged.schema, partition_by=week_start_sql("ts"))
+        fresh = draft.append_unseen(TOPOLOGY_EVENTS, judged, _LINE)
+        promotions = fresh.where("new_primary IS NOT NULL")
+        draft.append(FAILOVER_DECISIONS, failover.failover_actions(promotions, candidates))
 
 
 @dataclass(frozen=True)
@@ -65,9 +61,8 @@ class MonitorLogStream(StreamJob):
         lines = logs.monitor_lines(batch)
         undated = lines.where("ts IS NULL").drop("ts")
         quarantine = partial(draft.append_unseen, QUARANTINED_LINES, undated, _LINE)
-        in_parallel(
-            draft.spark, [partial(self._count, draft, lines.where("ts IS NOT NULL")), quarantine]
-        )
+        count = partial(self._count, draft, lines.where("ts IS NOT NULL"))
+        in_parallel(draft.spark, [count, quarantine])
 
     def _count(self, draft: Draft, lines: DataFrame) -> None:
         parsed = logs.parse_monitor_lines(lines).withColumn("hour_start", hour_start("ts"))
@@ -90,7 +85,9 @@ class StuckRunStream(StreamJob):
     slow_after: int = logs.SLOW_RUN_SECONDS
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        fresh = draft.append_unseen(RUN_MARKERS, logs.run_markers(batch), _LINE)
+        arrived = logs.run_markers(batch)
+        draft.create_if_absent(RUN_MARKERS, arrived.schema, partition_by=week_start_sql("ts"))
+        fresh = draft.append_unseen(RUN_MARKERS, arrived, _LINE)
         if not draft.has(STUCK_RUNS):
             draft.put(STUCK_RUNS, self._findings(fresh))
             return

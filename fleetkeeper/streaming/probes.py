@@ -27,6 +27,7 @@ CURRENT_MODES = "flush_modes"
 RECENT_SIGNALS = "recent_flush_signals"
 LATE_PROBES = "late_probes"
 
+_WATERMARK = "flush_mode_watermark"
 _MODE_CHANGE = "probe_id bigint, host string, probed_at timestamp_ntz, lag_s bigint, flush_mode int"
 
 
@@ -52,10 +53,8 @@ class HostStateStream(StreamJob):
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         earlier = draft.read(HOST_STATES) if draft.has(HOST_STATES) else None
-        draft.put(
-            HOST_STATES,
-            health.host_states(health.verdicts(batch, self.hosts, self.limits), earlier),
-        )
+        judged = health.verdicts(batch, self.hosts, self.limits)
+        draft.put(HOST_STATES, health.host_states(judged, earlier))
 
 
 @dataclass(frozen=True)
@@ -77,11 +76,9 @@ class HysteresisStream(StreamJob):
         closed = F.col("probed_at") < time_literal(applied_until)
         late = closed | (F.expr("received_at - probed_at") > F.lit(self.max_delay))
         judged = health.verdicts(batch.where(~late), self.hosts, self.limits)
-        signals = judged.select(health.VERDICT_COLUMNS).where(
-            health.flush_signal(self.limits).isNotNull()
-        )
+        signals = health.flush_signals(judged, self.limits).select(health.VERDICT_COLUMNS)
         if draft.has(RECENT_SIGNALS):
-            signals = signals.union(draft.read(RECENT_SIGNALS).where(~closed))
+            signals = signals.unionByName(draft.read(RECENT_SIGNALS).where(~closed))
         (newest,), *_ = in_parallel(
             draft.spark,
             [
@@ -99,26 +96,19 @@ class HysteresisStream(StreamJob):
             self._advance(draft, datetime.max)
 
     def _watermark(self, draft: Draft) -> datetime:
-        return datetime.fromisoformat(
-            draft.marks.get(f"{self._mark}/watermark", datetime.min.isoformat())
-        )
+        stored = draft.marks.get(_WATERMARK)
+        return datetime.fromisoformat(stored) if stored else datetime.min
 
     def _advance(self, draft: Draft, watermark: datetime) -> None:
+        """Apply the signals between the old watermark and the new, from each host's stored mode."""
+        old, new = time_literal(self._watermark(draft)), time_literal(watermark)
         probed_at = F.col("probed_at")
-        due = draft.read(RECENT_SIGNALS).where(
-            (probed_at >= time_literal(self._watermark(draft))) & (
-                probed_at < time_literal(watermark)
-            )
-        )
+        due = draft.read(RECENT_SIGNALS).where((probed_at >= old) & (probed_at < new))
         for table in (MODE_CHANGES, CURRENT_MODES):
             draft.create_if_absent(table, StructType.fromDDL(_MODE_CHANGE))
         modes = draft.read(CURRENT_MODES)
         started = lookup(due, modes.selectExpr("host", "flush_mode AS start_mode"), ["host"])
         replayed = health.with_flush_mode(started, self.limits, F.col("start_mode"))
-        changes = draft.append(MODE_CHANGES, replayed.where("changed"))
-        draft.rewrite(
-            CURRENT_MODES, lambda rows: latest_per_key(
-                rows.union(changes), ["host"], ["probed_at", "probe_id"]
-            )
-        )
-        draft.marks[f"{self._mark}/watermark"] = watermark.isoformat()
+        history = modes.unionByName(draft.append(MODE_CHANGES, replayed.where("changed")))
+        draft.put(CURRENT_MODES, latest_per_key(history, ["host"], health.PROBE_ORDER.order))
+        draft.marks[_WATERMARK] = watermark.isoformat()

@@ -66,7 +66,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert result.columns == columns
     found, wanted = bag(result), bag(expected)
     surplus, lacking = list(found - wanted), list(wanted - found)
-    assert not surplus and not lacking, f"unexpected {surplus[:3]}, missing {lacking[:3]}"
+    assert not surplus + lacking, f"{data_dir}: unexpected {surplus[:3]}, missing {lacking[:3]}"
 
 
 @contextmanager

@@ -29,6 +29,7 @@ from fleetkeeper.operators.alterations import (
     violations,
 )
 from fleetkeeper.plans import alter, migrate
+from fleetkeeper.plans.preview import preview
 from fleetkeeper.plans.scripts import CreateTable, DropTable, InsertRows, Script
 from fleetkeeper.sources.snapshot import Snapshot
 from fleetkeeper.sources.store import TableStore
@@ -107,7 +108,7 @@ def test_dry_runs_and_previews_write_nothing(spark, store):
     assert bag(migrate.step_report(spark, runs)) == bag(
         [("US", "raise.sql", 1, "applied", 1, False)]
     )
-    assert migrate.preview(version, RAISE.steps).where("rows_affected = 1").count() == 3
+    assert preview(version, RAISE.steps).where("rows_affected = 1").count() == 3
     assert store.current() is version and store.unused_folders() == []
 
 

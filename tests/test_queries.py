@@ -1,8 +1,11 @@
 """Every query with an exact result equals its plain SQL definition."""
 
+from functools import partial
+
 import pytest
 
 from fleetkeeper.queries import all_queries, plain_sql
+from fleetkeeper.session import in_parallel
 from tests.support import assert_matches_sql
 
 # These leave part of their result open. test_open_queries.py checks what they do promise.
@@ -17,11 +20,12 @@ OPEN_QUERIES = {
 }
 
 
-@pytest.mark.parametrize("snapshot", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(all_queries().keys() - OPEN_QUERIES))
-def test_query_equals_its_sql(spark, request, name, snapshot):
-    data_dir = request.getfixturevalue(snapshot)
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, plain_sql(name))
+def test_query_equals_its_sql(spark, name, sample_dir, odd_dir, empty_dir):
+    def compare(data_dir):
+        assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, plain_sql(name))
+
+    in_parallel(spark, [partial(compare, path) for path in (sample_dir, odd_dir, empty_dir)])
 
 
 def test_the_comparison_notices_a_doubled_row(spark, odd_dir):
