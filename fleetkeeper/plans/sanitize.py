@@ -27,8 +27,8 @@ def sanitize(
 ) -> DataFrame:
     """Apply a policy to all rows of ``regions``, and report each rule's effect per region.
 
-    The regions have no default, because masking the wrong one can't be undone from its rows. The
-    tables are written anew, so no file of the new version holds a replaced value.
+    The regions have no default, because masking the wrong one can't be undone from its rows. Their
+    partitions are written anew, so no file of the new version holds a replaced value.
     """
     if not regions:
         raise Refused("name the regions to sanitize")
@@ -37,7 +37,8 @@ def sanitize(
         before = {rule.table: draft.read(rule.table.name) for rule in policy}
 
         def rewrite(table: TenantTable) -> None:
-            draft.rewrite(table.name, lambda rows: mask(rows, rules_for(table, policy), in_scope))
+            masked = partial(mask, rules=rules_for(table, policy), scope=in_scope)
+            draft.rewrite(table.name, masked, touching=before[table].where(in_scope))
 
         in_parallel(store.spark, [partial(rewrite, table) for table in before])
     return policy_effect(before, policy, regions)

@@ -175,7 +175,7 @@ class Transfer:
             moving,
             self.bundle_folder,
             rekey_to="dst_id",
-            carry=["dst_region"],
+            carry=["dst_region", "mask"],
             by_tenant=False,
             prepare=masked,
         )

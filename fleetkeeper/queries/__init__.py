@@ -1,8 +1,8 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that run one job on a snapshot.
 
-The snapshot is never changed. A job that writes does so into a fresh store in scratch space and
-returns what it reads back. Where plain SQL can state a query's result, ``sql/<query>.sql`` does,
-in DuckDB's dialect, and the tests hold the query to it.
+The snapshot is never changed. A job that writes does so into a fresh store in scratch space. Where
+plain SQL can state a query's result, ``sql/<query>.sql`` does, in DuckDB's dialect, and the tests
+hold the query to it.
 """
 
 from __future__ import annotations

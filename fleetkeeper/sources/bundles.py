@@ -23,11 +23,14 @@ from fleetkeeper.sources.store import TableStore, Version
 
 MANIFEST = "manifest"
 TENANTS = "tenants"
-_ENTRY = ["region", "account_name", "schema_name", "table_name"]
+
+# Whose rows these are: the tenant's source region and id, and the id that they are bundled under.
+_OWNER = ["region", "tenant_id", "bundled_id"]
+_ENTRY = [*_OWNER, "schema_name", "table_name"]
 
 
 class Bundle:
-    """A complete bundle. Its rows carry their source ``region`` and their ``account_name``."""
+    """A complete bundle. Besides their own columns, its rows carry the source's ``tenant_id``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._content = TableStore(spark, folder).current()
@@ -36,7 +39,9 @@ class Bundle:
 
     def manifest(self) -> DataFrame:
         """The ``row_count`` of every tenant in every active table, empty ones included."""
-        return self._content.read(MANIFEST)
+        return self._content.read(MANIFEST).select(
+            "region", "account_name", "schema_name", "table_name", "tenant_id", "row_count"
+        )
 
     def tenants(self) -> DataFrame:
         """The exported tenants' registry rows."""
@@ -45,18 +50,17 @@ class Bundle:
     def rows(self, table: TenantTable) -> DataFrame:
         return self._content.read(table.name)
 
-    def tenant_rows(self, table: TenantTable, region: str, account_name: str) -> DataFrame:
+    def tenant_rows(self, table: TenantTable, region: str, tenant_id: int) -> DataFrame:
         """One tenant's rows. Parquet's statistics and dictionaries skip most of the others."""
-        own = (F.col("region") == region) & (F.col("account_name") == account_name)
-        return self.rows(table).where(own)
+        own = (F.col("region") == region) & (F.col("tenant_id") == tenant_id)
+        return self.rows(table).where(own).drop("tenant_id")
 
     def faults(self) -> DataFrame:
         """The entries in which the manifest and the files disagree."""
-        listed = self.manifest().selectExpr(*_ENTRY, "row_count AS expected")
         return (
-            union_all([listed, _entries(self._content)])
+            union_all([self._content.read(MANIFEST), _entries(self._content)])
             .groupBy(_ENTRY)
-            .agg(F.expr("sum(expected) AS expected"), F.expr("count(held) AS found"))
+            .agg(F.expr("max(row_count) AS expected"), F.expr("count(held) AS found"))
             .where("NOT expected <=> found")
         )
 
@@ -77,45 +81,53 @@ def export_bundle(
     tenants: DataFrame,
     folder: str,
     *,
-    rekey_to: str | None = None,
+    rekey_to: str = "tenant_id",
     carry: Sequence[str] = (),
     by_tenant: bool = True,
     prepare: Callable[[TenantTable, DataFrame], DataFrame] = lambda table, rows: rows,
 ) -> Bundle:
     """Export ``tenants``, registry rows with a ``tenant_id``, in one scan of each table.
 
+    Names that share an id share its rows, which are written once.
+
     Args:
-        rekey_to: a column of ``tenants`` with the id to write in place of the tenant's own.
+        rekey_to: the column of ``tenants`` with the id to write into the rows' tenant column.
         carry: further columns of ``tenants`` to write with every row.
         by_tenant: spend a shuffle on keeping each tenant's rows together, so that reading one
             tenant is cheap.
-        prepare: changes rows before they leave the source. It sees the columns of ``tenants``.
+        prepare: changes rows before they leave the source. It sees the carried columns.
     """
     spark = source.spark
     with TableStore(spark, folder).draft() as bundle:
-        tenants = bundle.put(TENANTS, tenants)
+        tenants = bundle.put(TENANTS, tenants.withColumn("bundled_id", F.col(rekey_to)))
+        owners = tenants.select(*_OWNER, *carry).distinct()
 
         def export(table: TenantTable) -> None:
-            rows = prepare(table, active_rows(source, table, tenants))
-            if rekey_to:
-                rows = rows.withColumn(table.tenant_column, F.col(rekey_to))
-            owner = ["region", "account_name"]
-            rows = rows.drop(*set(tenants.columns) - {*owner, *carry})
+            ids = {
+                "tenant_id": F.col(table.tenant_column),
+                table.tenant_column: F.col("bundled_id"),
+            }
+            rows = prepare(table, active_rows(source, table, owners)).withColumns(ids)
             if by_tenant:
                 # Unlike repartitioning, rebalancing splits a huge tenant over several tasks.
-                rows = rows.hint("rebalance", *owner).sortWithinPartitions(*owner)
-            bundle.put(table.name, rows)
+                rows = rows.hint("rebalance", *_OWNER).sortWithinPartitions(*_OWNER)
+            bundle.put(table.name, rows.drop("bundled_id"))
 
         in_parallel(spark, [partial(export, table) for table in TENANT_TABLES])
         counts = _entries(bundle).groupBy(_ENTRY).agg(F.expr("count(*) AS row_count"))
         listed = lookup(tenants, active_tables(source.read(CATALOG)), ["region"], "inner")
-        bundle.put(MANIFEST, lookup(listed.select(*_ENTRY, "tenant_id"), counts, _ENTRY).fillna(0))
+        manifest = lookup(listed.select("account_name", *_ENTRY), counts, _ENTRY)
+        bundle.put(MANIFEST, manifest.fillna(0))
     return Bundle(spark, folder)
 
 
 def _entries(content: Version) -> DataFrame:
     """The manifest entry that each row in the files belongs to."""
-    return union_all(
-        table.labelled(content.read(table.name)).selectExpr(*_ENTRY, "true AS held")
-        for table in TENANT_TABLES
-    )
+
+    def entries(table: TenantTable) -> DataFrame:
+        rows = content.read(table.name).withColumnRenamed("tenant_id", "source_id")
+        return table.labelled(rows).selectExpr(
+            *TABLE_ID, "source_id AS tenant_id", "tenant_id AS bundled_id", "true AS held"
+        )
+
+    return union_all(map(entries, TENANT_TABLES))

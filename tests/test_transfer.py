@@ -175,7 +175,7 @@ def test_a_transfer_that_keeps_the_id_marks_the_registry_and_drops_the_account(s
         LINE_ITEMS.name, spark.sql("SELECT 'EU' AS region, 7L AS uvli_cfac_id")
     )
     assert bag(own_partition, "uvli_id") == bag([[17]])
-    bundled = Bundle(spark, job.bundle_folder).tenant_rows(USERS, "US", "bolt")
+    bundled = Bundle(spark, job.bundle_folder).tenant_rows(USERS, "US", 8)
     assert bag(bundled, "cfus_password") == bag([["LOCKED"]])
 
 
@@ -283,6 +283,19 @@ def test_a_dry_run_names_the_tables_behind_a_catalog_mismatch(fleet):
     assert everything(store) == before
 
 
+def test_a_bundle_holds_each_exported_row_once_even_for_shared_ids(spark, fleet, tmp_path):
+    given = tables("transfer_v2")
+    given["accounts_partitions"].append(tenant("acme renamed", "US", 7))
+    store = fleet(**given).open_store()
+    everyone = named_tenants(store.read(REGISTRY), store.read(REGISTRY))
+    bundle = export_bundle(store.current(), everyone, str(tmp_path))
+    bundle.validate()
+    for table in (SETTINGS, USERS, LINE_ITEMS):
+        assert bag(bundle.rows(table).drop("tenant_id")) == bag(store.read(table.name))
+    entries = bundle.manifest().where("tenant_id = 7 AND table_name = 'cfus_users'")
+    assert bag(entries, "account_name", "row_count") == bag([("acme", 1), ("acme renamed", 1)])
+
+
 def test_an_export_can_rekey_and_leaves_out_an_unfinished_one(spark, fleet, tmp_path):
     store = fleet(**tables("transfer_v2")).open_store()
     wanted = named_tenants(store.read(REQUESTS), store.read(REGISTRY))
