@@ -7,27 +7,23 @@ from pyspark.sql import functions as F
 
 from fleetkeeper.functions.columns import captured_number, null_if_empty
 
-# A look-behind needs a finite length; no string is longer than this one.
-_ANY_INDENT = " {0,2000000000}"
 
+def status_columns(text: Column | str) -> dict[str, Column]:
+    """Thread states, lag in seconds and upstream host of a report made of ``Name: value`` lines.
 
-def status_field(text: Column | str, name: str) -> Column:
-    """The trimmed value of the first ``name: value`` line; null if it is missing or empty.
-
-    The pattern leads with the name and looks back for the line start, because a regex that
-    begins with a literal skips through the text several times faster than one that begins with ^.
+    A field's first line counts, and a missing or empty value is null.
     """
-    value = F.regexp_extract(text, f"(?dm){name}:(?<=^{_ANY_INDENT}{name}:)(.*)", 1)
-    return null_if_empty(F.btrim(value, F.lit(" \t\r")))
+    # Without the indents, each pattern starts with a literal, which a regex finds much faster.
+    lines = F.regexp_replace(F.concat(F.lit("\n"), text), "\n +", "\n")
 
+    def written(name: str) -> Column:
+        return F.btrim(F.regexp_extract(lines, f"\n{name}:([^\n]*)", 1), F.lit(" \t\r"))
 
-def status_columns(text: Column | str) -> dict[str, Column]:
-    """Thread states, lag in seconds and upstream host of a replication status report."""
     return {
-        "io_running": status_field(text, "Slave_IO_Running"),
-        "sql_running": status_field(text, "Slave_SQL_Running"),
-        "lag_s": captured_number(status_field(text, "Seconds_Behind_Master"), r"\A(\d{1,18})\z"),
-        "upstream_host": status_field(text, "Master_Host"),
+        "io_running": null_if_empty(written("Slave_IO_Running")),
+        "sql_running": null_if_empty(written("Slave_SQL_Running")),
+        "lag_s": captured_number(written("Seconds_Behind_Master"), r"\A(\d{1,18})\z"),
+        "upstream_host": null_if_empty(written("Master_Host")),
     }
 
 

@@ -9,7 +9,12 @@ from fleetkeeper.functions.columns import first_match, null_if_empty
 from fleetkeeper.functions.status import node_host, node_hosts
 from fleetkeeper.functions.times import CLOCK_PATTERN, DATE_PATTERN, captured_time
 from fleetkeeper.operators.frames import lookup, union_all
-from fleetkeeper.operators.health import DEFAULT_THRESHOLDS, Thresholds, database_hosts, with_status
+from fleetkeeper.operators.health import (
+    DEFAULT_THRESHOLDS,
+    Thresholds,
+    database_hosts,
+    lag_readings,
+)
 from fleetkeeper.operators.logs import LINE_ORDER, lines_of
 from fleetkeeper.operators.ordered import Series, with_neighbours
 
@@ -144,12 +149,8 @@ def lag_exposure(
 ) -> DataFrame:
     """How far behind each promoted host was, by its last lag reading shortly before the event."""
     promoted = promotions.selectExpr("new_primary AS host").distinct()
-    readings = (
-        lookup(with_status(probes), promoted, ["host"], "inner")
-        .where("lag_s IS NOT NULL")
-        .selectExpr(
-            "host AS new_primary", "probed_at AS ts", "false AS is_event", "probe_id", "lag_s"
-        )
+    readings = lookup(lag_readings(probes), promoted, ["host"], "inner").selectExpr(
+        "host AS new_primary", "probed_at AS ts", "false AS is_event", "probe_id", "lag_s"
     )
     events = promotions.selectExpr("source", "line_no", "ts", "new_primary", "true AS is_event")
     placed = with_neighbours(

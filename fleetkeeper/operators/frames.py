@@ -40,6 +40,15 @@ def lookup(
     return joined.drop(*hidden.values())
 
 
+def pinned(rows: DataFrame, name: str) -> DataFrame:
+    """Have a costly column computed once.
+
+    Spark pushes a filter below a projection by copying the column's expression into it. It can't
+    push one below a generator, so passing the value through a generator prevents the copy.
+    """
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns of ``schema``, matched by name; omitted ones take defaults."""
     present = {field.name: field.dataType for field in rows.schema}

@@ -11,7 +11,7 @@ from fleetkeeper.functions.columns import first_match
 from fleetkeeper.functions.status import status_columns
 from fleetkeeper.functions.times import seconds_between
 from fleetkeeper.model import DATABASE_ROLES
-from fleetkeeper.operators.frames import lookup
+from fleetkeeper.operators.frames import lookup, pinned
 from fleetkeeper.operators.ordered import Series, with_neighbours
 
 DURABLE_FLUSH, RELAXED_FLUSH = 1, 2
@@ -54,6 +54,13 @@ def with_status(probes: DataFrame) -> DataFrame:
     return probes.withColumns({**status_columns("status_text"), "replica_count": replicas})
 
 
+def lag_readings(probes: DataFrame) -> DataFrame:
+    """The probes that report a lag, repeats included."""
+    answered = with_status(probes.where("status_text <> ''"))
+    readings = answered.select("probe_id", "host", "probed_at", "lag_s")
+    return pinned(readings, "lag_s").where("lag_s IS NOT NULL")
+
+
 def health_code(limits: Thresholds) -> Column:
     """The verdict on a database probe. With an open port, only the observed role matters."""
     return first_match(

@@ -11,7 +11,7 @@ from fleetkeeper.operators.health import (
     DEFAULT_THRESHOLDS,
     PROBE_ORDER,
     database_hosts,
-    with_status,
+    lag_readings,
 )
 from fleetkeeper.operators.ordered import quantiles, with_neighbours
 
@@ -25,9 +25,8 @@ UNKNOWN_RISK = 0.5
 
 def lag_samples(probes: DataFrame, hosts: DataFrame) -> DataFrame:
     """The distinct probes of database hosts that report a lag."""
-    listed = lookup(with_status(probes), database_hosts(hosts), ["host"], "inner")
-    samples = listed.select("probe_id", "host", "region", "probed_at", "lag_s")
-    return samples.where("lag_s IS NOT NULL").distinct()
+    regions = database_hosts(hosts).select("host", "region")
+    return lookup(lag_readings(probes), regions, ["host"], "inner").distinct()
 
 
 def weekly_percentiles(samples: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from fleetkeeper.functions.times import (
     seconds_between,
     week_start,
 )
+from fleetkeeper.operators.frames import pinned
 from fleetkeeper.operators.keyed import latest_per_key
 from fleetkeeper.operators.ordered import Series, with_neighbours
 
@@ -57,7 +58,7 @@ def lines_of(log_lines: DataFrame, log_name: str) -> DataFrame:
 def monitor_lines(log_lines: DataFrame) -> DataFrame:
     """The monitor's non-blank lines, with the ``ts`` that starts them if it is a real time."""
     lines = lines_of(log_lines, "monitor").where("trim(line_text) <> ''")
-    return lines.withColumn("ts", leading_stamp("line_text"))
+    return pinned(lines.withColumn("ts", leading_stamp("line_text")), "ts")
 
 
 def parse_monitor_lines(lines: DataFrame) -> DataFrame:

@@ -22,6 +22,15 @@ def test_the_flush_mode_holds_between_its_two_thresholds(fleet):
     assert [row.flush_mode for row in modes.orderBy("probe_id").collect()] == [1, 2, 2, 2, 1, 1]
 
 
+def test_a_field_is_found_at_the_end_of_a_huge_status_text(fleet):
+    decoys = "Last_Error: Master_Host: no\n" * 50_000
+    data = fleet(
+        host_probes=[probe(1, "db1", 0, status_text=decoys + " " * 10**6 + status_text(4))]
+    )
+    found = bag(health.with_status(data.read(PROBES)), "upstream_host", "lag_s")
+    assert found == bag([("db0", 4)])
+
+
 def test_thresholds_are_arguments(fleet):
     data = fleet(
         db_hosts=CLUSTER, host_probes=[*lagging(5, 6), probe(2, "db0", 0, replica_hosts=["db1"])]
