@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetkeeper.functions.times import time_literal
 from fleetkeeper.model import HOSTS, LOG_LINES, PROBES
 from fleetkeeper.operators import alerts, failover, health, lag_models, logs, topology
-from fleetkeeper.plans import monitor
+from fleetkeeper.plans import lag_risk, monitor
 from fleetkeeper.queries import RUN_TIME
 from fleetkeeper.session import materialize, scratch_folder
 from fleetkeeper.sources.snapshot import Snapshot
@@ -149,12 +149,10 @@ def lag_breach_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier probes the chance that the next lag is high, and score the later ones."""
     features = lag_models.breach_features(_lag_samples(spark, data_dir))
     examples = materialize(features.where("breached IS NOT NULL"), "examples")
-    cutoff = time_literal(TRAINING_CUTOFF)
-    with Snapshot(spark, data_dir).open_store().draft() as draft:
-        fitted = lag_models.fit_breach_model(examples.where(F.col("next_at") < cutoff))
-        model = draft.put("lag_breach_model", fitted)
-    scored = lag_models.score_breach_risk(examples.where(F.col("probed_at") >= cutoff), model)
-    return scored.select("probe_id", "host", "probed_at", "lag_s", "breached", "risk")
+    store = Snapshot(spark, data_dir).open_store()
+    lag_risk.train(store, examples, until=TRAINING_CUTOFF)
+    later = examples.where(F.col("probed_at") >= time_literal(TRAINING_CUTOFF))
+    return lag_risk.score(store, later)
 
 
 def _probes_and_hosts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

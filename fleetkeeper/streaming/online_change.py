@@ -39,21 +39,23 @@ class OnlineChange(StreamJob):
         """Write the altered copy beside the table, unless an earlier process has done so."""
         require_stable_keys(self.table, self.steps)
         with self.store.draft() as draft:
-            if not draft.has(self._base):
-                draft.copy(self.table.name, self._base)
-                draft.rebuild(self._base, partial(checked, steps=self.steps))
+            if draft.has(self._base):
+                return
+            draft.copy(self.table.name, self._base)
+            copy = draft.rebuild(self._base, partial(checked, steps=self.steps))
+            # Tombstones hold nulls, so the columns' rules are left off.
+            schema = StructType([StructField(field.name, field.dataType) for field in copy.schema])
+            schema.add("change_seq", "long").add("deleted", "boolean")
+            draft.create_if_absent(self._changes, schema, draft.partitioning(self._base))
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        net = net_changes(batch, self.table.key, partial(checked, steps=self.steps))
-        # Tombstones hold nulls, so the columns' rules are left off.
-        schema = StructType([StructField(field.name, field.dataType) for field in net.schema])
-        draft.create_if_absent(self._changes, schema, draft.partitioning(self._base))
-        draft.rewrite(self._changes, lambda held: merge_changes([held, net], self.table.key), batch)
+        key = self.table.key
+        net = net_changes(batch, key, partial(checked, steps=self.steps))
+        draft.rewrite(self._changes, lambda held: merge_changes([held, net], key), touching=batch)
 
     def changed_rows(self) -> DataFrame:
         """The copy's rows and tombstones for the keys that have changed since `begin`."""
-        columns = self.store.read(self._base).columns
-        return self.store.read(self._changes).select(*columns, "change_seq", "deleted")
+        return self.store.read(self._changes)
 
     def rows(self) -> DataFrame:
         """The copy as readers would see it if the switch came now."""

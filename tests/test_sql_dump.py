@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from fleetkeeper.errors import Refused
 from fleetkeeper.functions.sql_literals import from_literal, to_literal
 from fleetkeeper.model import DUMP_LINES, LINE_ITEMS, LOG_LINES, REKEY_JOB, REQUESTS, USERS
+from fleetkeeper.operators.alterations import RequireColumn
 from fleetkeeper.plans import dump_export, dump_import, transfer
+from fleetkeeper.plans.alter import alter_tables
 from fleetkeeper.queries import plain_sql
 from fleetkeeper.sources import sql_dump
 from fleetkeeper.sources.snapshot import Snapshot
@@ -95,6 +97,15 @@ def test_an_import_upserts_quarantines_and_can_be_repeated(fleet):
         assert rejects == bag([(3, "null_key", "('bad',1,NULL)")])
 
 
+def test_a_null_for_a_required_column_is_quarantined(fleet):
+    data = fleet(dump_lines=bundle("a", "(NULL,1,1),('fine',1,2)", listed=2))
+    store = data.open_store()
+    alter_tables(store, [RequireColumn(USERS.name, "cfus_login")])
+    dump_import.import_bundles(store, data.read(DUMP_LINES))
+    assert bag(store.read(USERS.name), "cfus_login") == bag([["fine"]])
+    assert bag(store.read(dump_import.QUARANTINE), "reason") == bag([["bad_value"]])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     texts = [f"line {number}\r" if number % 7 else "" for number in range(3000)]
     for host in ("db+1 é%", "db2"):
