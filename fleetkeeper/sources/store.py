@@ -90,8 +90,8 @@ class Version:
     def partitioning(self, table: str, **scope: str) -> str | None:
         return self.layouts(table, **scope)[frozenset(scope.items())].partition_by
 
-    def partitions(self, table: str) -> set[str]:
-        return {name for layout in self.layouts(table).values() for name in layout.folders}
+    def partitions(self, table: str, **scope: str) -> set[str]:
+        return {name for layout in self.layouts(table, **scope).values() for name in layout.folders}
 
     def size(self, table: str) -> int:
         """The bytes in a table's folders."""

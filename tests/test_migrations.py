@@ -236,6 +236,22 @@ def test_a_table_can_be_created_only_while_it_does_not_exist(store):
     assert store.read("notes").isEmpty()
 
 
+def test_a_table_created_in_one_region_hides_no_namesake_in_another(store):
+    recreate = [DropTable("scratch"), CreateTable("scratch", "region string, n int")]
+    migrate.run_scripts(store, [Script("recreate.sql", recreate)], ["US"], T0)
+    (run,) = migrate.run_scripts(
+        store, [Script("a.sql", [DeleteRows("scratch", "true")])], ["EU"], T0
+    )
+    assert run.outcomes[0].rows.count() == 1
+
+
+def test_a_query_in_a_script_cannot_be_a_command(spark, store):
+    script = Script("a.sql", [InsertRows("scratch", "CREATE TEMP VIEW sneaked AS SELECT 1")])
+    (run,) = migrate.run_scripts(store, [script], ["US"], T0, dry_run=True)
+    assert run.outcomes[0].status.startswith("invalid")
+    assert not spark.catalog.tableExists("sneaked")
+
+
 def test_a_malformed_script_file_is_refused():
     with pytest.raises(Refused, match="not a valid script"):
         Script.from_json('{"name": "a.sql", "steps": [{"do": "explode"}]}')
