@@ -30,16 +30,19 @@ _VALID_CALL = (
 
 
 def topology_events(log_lines: DataFrame) -> DataFrame:
-    """Parse each distinct hook call. An invalid one keeps its ``line_text`` and nothing else."""
+    """One event per distinct line of the proxies' hook logs."""
+    return parse_hook_calls(lines_of(log_lines, "hook").distinct())
+
+
+def parse_hook_calls(lines: DataFrame) -> DataFrame:
+    """Read each call's arguments. An invalid call keeps its ``line_text`` and nothing else."""
 
     def argument(name: str) -> Column:
         last_value = F.regexp_extract("line_text", rf"(?s)\A.* {name}=([^ ]*)", 1)
         return F.when(F.col("valid"), last_value)
 
     return (
-        lines_of(log_lines, "hook")
-        .distinct()
-        .withColumn("ts", captured_time("line_text", _VALID_CALL))
+        lines.withColumn("ts", captured_time("line_text", _VALID_CALL))
         .selectExpr("source", "line_no", "line_text", "ts IS NOT NULL AS valid", "ts")
         .withColumns(
             {

@@ -86,7 +86,7 @@ def parse_monitor_lines(lines: DataFrame) -> DataFrame:
 
 
 def run_markers(log_lines: DataFrame) -> DataFrame:
-    """The distinct start and finish markers, with their ``ts`` and whether each ``is_start``."""
+    """The start and finish markers, repeats included, with ``ts`` and ``is_start``."""
     line = F.col("line_text")
     marker = rf"\A({DATE_PATTERN} {CLOCK_PATTERN}) (?:{START_MARKER}|{FINISH_MARKER})\z"
     return (
@@ -95,14 +95,15 @@ def run_markers(log_lines: DataFrame) -> DataFrame:
         .withColumns({"ts": captured_time(line, marker), "is_start": line.endswith(START_MARKER)})
         .where("ts IS NOT NULL")
         .drop("line_text")
-        .distinct()
     )
 
 
 def monitor_runs(markers: DataFrame) -> DataFrame:
     """One row per start marker, with the run's last finish and the time of the next start."""
     start = "if(is_start, struct(line_no, ts), NULL)"
-    placed = with_neighbours(markers, LINE_ORDER, before={"earlier_start": F.expr(start)})
+    placed = with_neighbours(
+        markers.distinct(), LINE_ORDER, before={"earlier_start": F.expr(start)}
+    )
     # A start opens its own run and ends the one before it; a finish belongs to the one before it.
     members = placed.selectExpr("*", f"explode(array({start}, earlier_start)) AS run")
     return (

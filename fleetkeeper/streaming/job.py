@@ -33,15 +33,20 @@ class StreamJob(ABC):
         """Names the job's checkpoint and its mark in the store."""
         return type(self).__name__
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The stateless part of the job. Only filters and projections made here reach the scan."""
+        return stream
+
     @abstractmethod
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        """Bring the job's tables up to date with a batch, creating them if they are absent."""
+        """Bring the job's tables up to date with a prepared batch, creating them if absent."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream ``every`` so often, or else until its present input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.process)
+            self.prepare(stream)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.store.folder.resolve(f"streams/{self.name}"))
             .trigger(**trigger)
             .start()
@@ -52,9 +57,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         if self._mark not in self.store.current().marks:
             # No file has arrived yet. An empty batch creates the tables that readers expect.
-            self.process(empty_rows(self.store.spark, stream.schema), -1)
+            self.process(self.prepare(empty_rows(self.store.spark, stream.schema)), -1)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
+        """Merge a prepared batch, unless one of this number has been merged before."""
         with self.store.draft() as draft:
             if self._mark not in draft.marks or batch_no > draft.marks[self._mark]:
                 self.merge(draft, batch)

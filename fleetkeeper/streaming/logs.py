@@ -37,8 +37,11 @@ class FailoverStream(StreamJob):
 
     hosts: DataFrame
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return logs.lines_of(stream, "hook")
+
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        events = failover.topology_events(batch)
+        events = failover.parse_hook_calls(batch)
         invalid = events.where("NOT valid").select(*_LINE, "line_text")
         quarantine = partial(draft.append_unseen, INVALID_EVENTS, invalid, _LINE)
         decide = partial(self._decide, draft, events.where("valid").drop("line_text"))
@@ -57,11 +60,13 @@ class FailoverStream(StreamJob):
 class MonitorLogStream(StreamJob):
     """Keeps ``monitor_hourly_counts`` current. A batch rewrites only its own weeks."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return logs.monitor_lines(stream)
+
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        lines = logs.monitor_lines(batch)
-        undated = lines.where("ts IS NULL").drop("ts")
+        undated = batch.where("ts IS NULL").drop("ts")
         quarantine = partial(draft.append_unseen, QUARANTINED_LINES, undated, _LINE)
-        count = partial(self._count, draft, lines.where("ts IS NOT NULL"))
+        count = partial(self._count, draft, batch.where("ts IS NOT NULL"))
         in_parallel(draft.spark, [count, quarantine])
 
     def _count(self, draft: Draft, lines: DataFrame) -> None:
@@ -84,10 +89,12 @@ class StuckRunStream(StreamJob):
 
     slow_after: int = logs.SLOW_RUN_SECONDS
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return logs.run_markers(stream)
+
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        arrived = logs.run_markers(batch)
-        draft.create_if_absent(RUN_MARKERS, arrived.schema, partition_by=week_start_sql("ts"))
-        fresh = draft.append_unseen(RUN_MARKERS, arrived, _LINE)
+        draft.create_if_absent(RUN_MARKERS, batch.schema, partition_by=week_start_sql("ts"))
+        fresh = draft.append_unseen(RUN_MARKERS, batch, _LINE)
         if not draft.has(STUCK_RUNS):
             draft.put(STUCK_RUNS, self._findings(fresh))
             return

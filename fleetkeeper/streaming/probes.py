@@ -38,10 +38,12 @@ class AlertStream(StreamJob):
     hosts: DataFrame
     settings: MonitorSettings = DEFAULT_MONITOR
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return alerts.alerts(alerts.findings(stream, self.hosts, self.settings), self.settings)
+
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        raised = alerts.alerts(alerts.findings(batch, self.hosts, self.settings), self.settings)
-        draft.create_if_absent(ALERTS, raised.schema, partition_by=week_start_sql("probed_at"))
-        draft.append_unseen(ALERTS, raised, ["probe_id", "code", "channel"])
+        draft.create_if_absent(ALERTS, batch.schema, partition_by=week_start_sql("probed_at"))
+        draft.append_unseen(ALERTS, batch, ["probe_id", "code", "channel"])
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,13 @@ class HostStateStream(StreamJob):
     hosts: DataFrame
     limits: Thresholds = DEFAULT_THRESHOLDS
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        judged = health.verdicts(stream, self.hosts, self.limits)
+        return judged.select(*health.VERDICT_COLUMNS, "port_open")
+
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         earlier = draft.read(HOST_STATES) if draft.has(HOST_STATES) else None
-        judged = health.verdicts(batch, self.hosts, self.limits)
-        draft.put(HOST_STATES, health.host_states(judged, earlier))
+        draft.put(HOST_STATES, health.host_states(batch, earlier))
 
 
 @dataclass(frozen=True)
