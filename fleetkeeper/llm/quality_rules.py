@@ -36,6 +36,9 @@ STOP_WORDS_BY_LANGUAGE = {
 }
 STOP_WORDS = frozenset(" ".join(STOP_WORDS_BY_LANGUAGE.values()).split())
 
+# A word's place in its text fits this many bits.
+_PLACE_BITS = 31
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -150,20 +153,34 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort a text's three-word windows, so that equal ones meet, and count the words they cover."""
+    """Count the words in three-word windows that occur twice.
+
+    Sorting the windows' hashes is cheap and rules out most. The rest are compared as text.
+    """
+
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), _PLACE_BITS) + at
 
-    def window(word: Column, at: Column) -> Column:
-        joined = F.concat_ws(" ", word, words[at + 1], words[at + 2])
+    def spelled(key: Column) -> Column:
+        at = key.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        joined = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
         return F.struct(joined.alias("words"), at.alias("at"))
 
-    def covered(windows: Column) -> Column:
-        def has_twin(this: Column, rank: Column) -> Column:
-            before, after = F.get(windows, rank - 1)["words"], F.get(windows, rank + 1)["words"]
-            return this["words"].eqNullSafe(before) | this["words"].eqNullSafe(after)
+    keys = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hashed)
+    suspects = _with_a_twin(keys, lambda key: F.shiftright(key, _PLACE_BITS))
+    starts = _with_a_twin(F.transform(suspects, spelled), lambda window: window["words"])["at"]
+    places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.size(F.array_distinct(places))
+
+
+def _with_a_twin(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items whose leading part another one shares. Sorting makes such items neighbours."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, rank + step)) for step in (-1, 1))
+            return leading_part(item).eqNullSafe(before) | leading_part(item).eqNullSafe(after)
 
-        starts = F.filter(windows, has_twin)["at"]
-        places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(places))
+        return F.filter(ordered, has_twin)
 
-    leading = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(leading, window)), covered)
+    return let(F.sort_array(items), twins)
