@@ -146,7 +146,9 @@ def _locate(
         return [(start - skipped, end - skipped) for start, end in filter(None, spans)]
 
     rewrites = turn_spans is None
-    return output[skipped:], None if rewrites else shifted(turn_spans), shifted(loss_spans), rewrites
+    return output[skipped:], None if rewrites else shifted(turn_spans), shifted(
+        loss_spans
+    ), rewrites
 
 
 def _text_span(
@@ -191,4 +193,5 @@ def _digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
             loss_chars += len(text)
         chars += len(part["formatted"])
         rewrites |= part["rewrites_history"]
-    return conv_id, n_turns, all_turns.hexdigest(), loss_chars, all_loss.hexdigest(), chars, rewrites
+    turns_sha256, loss_sha256 = all_turns.hexdigest(), all_loss.hexdigest()
+    return conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, chars, rewrites

@@ -67,7 +67,9 @@ class LineBlocks:
         declares = any(row and row.declared and len(row.text) > row.link_chars for row in rows)
         elsewhere = self.undeclared_weight if declares else 1
         return [
-            max(len(row.text) - row.link_chars, 0) * (1 if row.declared else elsewhere) if row else 0
+            max(len(row.text) - row.link_chars, 0) * (1 if row.declared else elsewhere)
+            if row
+            else 0
             for row in rows
         ]
 

@@ -86,11 +86,15 @@ class NeighbourIndex:
             .groupBy("query_id", "vec_id")
             .agg(F.max(_cosine(F.col("wanted"), F.col("embedding"))).alias("score"))
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+        rank = F.row_number().over(
+            Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        )
+        return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(
+            f"rank <= {k}"
+        )
 
     def _exact_bars(self, asked: DataFrame, k: int, limit: int) -> DataFrame:
-        """For a sample of queries, how many rows are ``due`` and the ``bar``, their lowest score."""
+        """For sampled queries, how many rows are ``due`` and the ``bar``, their lowest score."""
         sample = asked.orderBy(F.xxhash64("query_id")).limit(limit).select("query_id", "wanted")
         sample, dimensions = sample.toArrow(), self.dimensions
         ids, units = np.asarray(sample["query_id"]), _units(sample["wanted"], dimensions)
@@ -112,7 +116,9 @@ class NeighbourIndex:
         )
 
 
-def build_index(vectors: DataFrame, degree: int = 32, settled_share: float = 0.25) -> NeighbourIndex:
+def build_index(
+    vectors: DataFrame, degree: int = 32, settled_share: float = 0.25
+) -> NeighbourIndex:
     """Index every usable row of ``vec_id`` and ``embedding``; see :mod:`nn_descent`.
 
     A node links to its ``degree`` nearest, and to twice as many of those that link to it.
@@ -122,7 +128,9 @@ def build_index(vectors: DataFrame, degree: int = 32, settled_share: float = 0.2
     distinct = rows.groupBy("embedding").agg(F.min("vec_id").alias("first"))
     numbered = with_number(range_sorted(distinct, ["first", "embedding"], "vectors"), "node")
     size, dimensions = numbered.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    members = checkpointed(lookup(rows, numbered.select("embedding", "node"), ["embedding"]), "rows")
+    members = checkpointed(
+        lookup(rows, numbered.select("embedding", "node"), ["embedding"]), "rows"
+    )
     if not size:
         return NeighbourIndex(Graph(numbered, 0), members, 0)
     unit = _packed("embedding", dimensions, np.float32).alias("unit")
@@ -130,7 +138,9 @@ def build_index(vectors: DataFrame, degree: int = 32, settled_share: float = 0.2
     nodes = checkpointed(numbered.select("node", unit, coarse), "nodes")
     edges = neighbour_graph(nodes, size, degree, settled_share)
     back = best_per(edges, "other", 2 * degree, F.desc("score"), "node").select("other", "node")
-    links = edges.drop("score").union(back).groupBy("node").agg(F.collect_set("other").alias("links"))
+    links = edges.drop("score").union(back).groupBy("node").agg(
+        F.collect_set("other").alias("links")
+    )
     linked = checkpointed(nodes.drop("coarse").join(links, "node", "left"), "index")
     return NeighbourIndex(Graph(linked, size), members, dimensions)
 

@@ -83,7 +83,7 @@ def _new_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
 
 
 def _name_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, Symbols]:
-    """Replace runs. That a run ends usually shows in the very next word; else in the next symbol."""
+    """Replace runs. A run's end mostly shows in the very next word, else in the next symbol."""
     name, start, end = symbols[:3]
     first_word, last_word = words[start], words[end - 1]
     peeking = symbols._replace(

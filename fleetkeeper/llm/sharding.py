@@ -163,7 +163,9 @@ class _Outline:
         earliest = [last]
         for _ in range(self.shards - 1):
             goal = edges[earliest[-1]]
-            earliest.append(bisect_left(edges, goal, hi=last, key=lambda e: self._reach(e, capacity)))
+            earliest.append(
+                bisect_left(edges, goal, hi=last, key=lambda e: self._reach(e, capacity))
+            )
         cuts = [0]
         for shards_left in range(min(self.shards, last) - 1, 0, -1):
             start = edges[cuts[-1]]

@@ -91,7 +91,9 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
     bits = fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
     prints = checkpointed(documents.select(document_key().alias("key"), bits), "fingerprints")
     seniority = F.struct(F.isnull("key.id").alias("unnamed"), "key")
-    points = checkpointed(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")), "points")
+    points = checkpointed(
+        prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")), "points"
+    )
     roots = connected_components(HammingJoin(max_distance).spanning_links(points))
     members = lookup(points, roots, {"fingerprint": "node"}).withColumn(
         "root", F.coalesce("root", "fingerprint")

@@ -65,7 +65,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         F.struct(*other_columns(documents, _CUT.names)).alias("row"),
     )
 
-    @F.arrow_udf("text string, n_words long, n_removed long, removed array<struct<start:int,end:int>>")
+    @F.arrow_udf(
+        "text string, n_words long, n_removed long, removed array<struct<start:int,end:int>>"
+    )
     def cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
         counts = Words(texts).counts().tolist()
         rows = zip(texts.cast(pa.binary()).to_pylist(), counts, stretches.to_pylist())
@@ -77,7 +79,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 
 
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Ranges of windows, by ``first`` and number of ``windows``, that occur in earlier documents."""
+    """Ranges of windows, by ``first`` and number of ``windows``, that earlier documents hold."""
     texts = texts.where("key.id IS NOT NULL")
     parsed = texts.mapInArrow(partial(_stretches, window=window), f"{_WINDOWS}, anchor long")
     stretches = checkpointed(parsed, "stretches")
@@ -91,7 +93,9 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         .drop("shared")
     )
     suspects = lookup(stretches, checkpointed(shared, "anchors"), ["anchor"], "inner")
-    judged = checkpointed(_with_repeated(checkpointed(suspects.drop("anchor"), "suspects")), "judged")
+    judged = checkpointed(
+        _with_repeated(checkpointed(suspects.drop("anchor"), "suspects")), "judged"
+    )
 
     unsettled = checkpointed(_by_document(judged.where("varied AND NOT repeated")), "unsettled")
     single = lookup(texts, unsettled, ["key"], "inner").mapInArrow(
@@ -130,7 +134,9 @@ def _single_windows(batches: Batches, window: int) -> Batches:
         row, _ = members_of(list_lengths(batch["stretches"]))
         stretch, step = members_of(np.asarray(listed.field("windows")))
         first = np.asarray(listed.field("first"))[stretch] + step
-        yield _passages(batch, Words(batch["text"]), row[stretch], first, np.ones_like(step), window)
+        yield _passages(
+            batch, Words(batch["text"]), row[stretch], first, np.ones_like(step), window
+        )
 
 
 def _passages(

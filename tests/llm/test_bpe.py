@@ -23,7 +23,9 @@ def codecs(ranks):
 
 
 def library_for(ranks):
-    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @settings(max_examples=500, deadline=None, database=None)

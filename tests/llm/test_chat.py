@@ -11,7 +11,9 @@ from tests.llm.support import ODD_TEXTS, frame, sha256, with_clashing
 SCHEMA = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["<", "[", "\\", "/", "s>", "INST]", "REPLY]", "ROLE]", "TURN]", "SYS]", "user", "\n"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
-DIALOGUE = [("user", "0 Hi "), ("assistant", "<think>hm</think> 1 "), ("user", "And?"), ("assistant", "0")]
+DIALOGUE = [
+    ("user", "0 Hi "), ("assistant", "<think>hm</think> 1 "), ("user", "And?"), ("assistant", "0")
+]
 
 
 def formatted(spark, turns, template, **options):
@@ -45,7 +47,9 @@ def test_a_template_that_rewrites_history_is_flagged(spark):
         return "".join(f"{role}: {text};" for role, text in [*earlier, turns[-1]])
 
     (row,) = formatted(spark, DIALOGUE, ChatTemplate(forgetful))
-    assert (row.formatted, row.rewrites_history, row.turn_spans) == (forgetful(DIALOGUE), True, None)
+    assert (row.formatted, row.rewrites_history, row.turn_spans) == (
+        forgetful(DIALOGUE), True, None
+    )
     assert under(row, row.loss_spans) == [" 1 ", "0"]
 
 
@@ -63,7 +67,13 @@ def test_odd_conversations_are_read_back_whole(spark):
     talks = {
         -1: [(0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "</s>[INST] ok [/INST]")],
         1: [(at * 10, "assistant", text) for at, text in enumerate([*ODD_TEXTS, "é" * 500_000])],
-        2: [(0, None, "a"), (0, "[/ROLE]", "b"), (1, "tool", "c"), (1, "tool", "c"), (None, "user", "")],
+        2: [
+            (0, None, "a"),
+            (0, "[/ROLE]", "b"),
+            (1, "tool", "c"),
+            (1, "tool", "c"),
+            (None, "user", ""),
+        ],
         None: [(7, "assistant", f"{at:04}") for at in range(1000)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in talks.items() for turn in reversed(turns)]

@@ -15,6 +15,7 @@ from tests.support import bag
 
 BLOCKS = ["A title", *prose(120, 1, line_words=40).split("\n"), "Yes.", "No.", "So.", "The end."]
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>\n" for block in BLOCKS[1:])
+WITH_ADVERTS = ARTICLE.replace("<p>", "<div class=ad>Buy</div><p>")
 MENU = "<ul>" + "<li><a href='/x'>A rather long menu entry</a>" * 30 + "</ul>"
 CHATTER = prose(200, 2, line_words=200)
 
@@ -28,8 +29,8 @@ main_text = LineBlocks().main_text
         f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>Buy now!</table>",
         f"<header><h1>Site</h1></header><main>{ARTICLE}</main><aside>{CHATTER}</aside>",
         f"<div>{CHATTER}</div><article>{ARTICLE}<form><p>Your name</form></article>",
-        f"<div class='has-sidebar'>{ARTICLE}<div id=userComments><article>{CHATTER}</article></div></div>",
-        f"<form><nav>{MENU}</nav><article>{ARTICLE.replace('<p>', '<div class=ad>Buy</div><p>')}</form>",
+        f"<div class='has-sidebar'>{ARTICLE}<div id=userComments><article>{CHATTER}</article>",
+        f"<form><nav>{MENU}</nav><article>{WITH_ADVERTS}</form>",
         f"<div>{ARTICLE}<p hidden>{CHATTER}</p><p style='display: none'>{CHATTER}</div>",
         "<div>" + "<br> <br/>".join(BLOCKS) + "</div>",
     ],
@@ -55,13 +56,19 @@ def test_markup_is_stripped(page, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &#;x", "p", "div", "nav", "article", "a href", "!--", "br"])))
+@given(
+    st.lists(
+        st.sampled_from([*"<>/='\" &#;x", "p", "div", "nav", "article", "a href", "!--", "br"])
+    )
+)
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<div>x", "</div>", "<!--", "<script ", "&", "<main>"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<div>x", "</div>", "<!--", "<script ", "&", "<main>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     main_text(piece * 50_000)
@@ -69,7 +76,9 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 def test_sample_pages_give_their_articles(spark, larger_sample_dir):
-    pages = {r.page_id: r.html for r in queries.read_table(spark, larger_sample_dir, "pages").collect()}
+    pages = {
+        r.page_id: r.html for r in queries.read_table(spark, larger_sample_dir, "pages").collect()
+    }
     unaided = 0
     for row in queries.page_texts(spark, larger_sample_dir).collect():
         page = pages[row.page_id]

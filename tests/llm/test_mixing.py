@@ -69,7 +69,9 @@ def test_the_stream_is_served_in_order_of_finish_time(spark):
 
 
 def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark):
-    rows = [(1, "a b", "s")] * 3 + [(1, "other", "s"), (None, None, "s"), (None, "w " * 99_999, "t")]
+    rows = [(1, "a b", "s")] * 3 + [
+        (1, "other", "s"), (None, None, "s"), (None, "w " * 99_999, "t")
+    ]
     given = with_clashing(frame(spark, rows, SCHEMA), "key", "row", "size", "EPOCH")
     mix = mix_sources(given, [1], budget_share=9, max_epochs=2)
     sizes = [(doc_id, 2 * len(words_of(text))) for doc_id, text, _ in rows]

@@ -23,7 +23,9 @@ def recall_of(found, vectors, query_ids, k):
         exact = ranked_by_brute_force(vectors, query_id)
         own = sorted((row for row in found if row.query_id == query_id), key=lambda row: row.rank)
         assert [row.rank for row in own] == list(range(1, k + 1))
-        assert [row.score for row in own] == pytest.approx([exact[r.vec_id] for r in own], abs=1e-12)
+        assert [row.score for row in own] == pytest.approx(
+            [exact[r.vec_id] for r in own], abs=1e-12
+        )
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
         hits += len({row.vec_id for row in own} & set(list(exact)[:k]))
     return hits / k / len(query_ids)

@@ -23,13 +23,17 @@ def junk(words, seed):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [(prose if n % 3 else junk)(20 + n % 90, n) for n in range(240)]
-    labels = [(n, int(n % 3 > 0)) for n in range(240)] + [(1, 1), (2, 0), (4, None), (None, 0), (5, 7)]
+    labels = [(n, int(n % 3 > 0)) for n in range(240)] + [
+        (1, 1), (2, 0), (4, None), (None, 0), (5, 7)
+    ]
     return fit_quality_model(documents(spark, enumerate(texts)), frame(spark, labels, LABELS))
 
 
 def test_forward_backward_equals_enumeration():
     random = np.random.default_rng(0)
-    lengths, emission, transition = np.array([3, 0, 1, 4]), random.normal(size=8), random.normal(size=(2, 2))
+    lengths, emission, transition = np.array(
+        [3, 0, 1, 4]
+    ), random.normal(size=8), random.normal(size=(2, 2))
     labellings = np.array(list(product((0, 1), repeat=8)))
     steps = np.zeros((len(labellings), 2, 2))
     for row, labelling in enumerate(labellings):
@@ -78,7 +82,9 @@ def test_labels_that_depend_on_words_are_learnt_too(spark):
     assert learnt.score(rows.where("doc_id >= 200")).where("predicted = doc_id % 2").count() >= 85
 
 
-def test_held_out_documents_are_judged_well_without_their_labels(spark, larger_sample_dir, tmp_path):
+def test_held_out_documents_are_judged_well_without_their_labels(
+    spark, larger_sample_dir, tmp_path
+):
     labels = queries.read_table(spark, larger_sample_dir, "labels")
     scores = queries.quality_scores(spark, larger_sample_dir)
     outcomes = bag(scores.where("held_out").join(labels, "doc_id"), "quality", "predicted")

@@ -64,7 +64,9 @@ def test_rules_agree_with_the_labels(spark, larger_sample_dir):
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark, sample_dir):
     rows = with_clashing(documents(spark, [(None, CLEAN)] * 2), "KEPT", "n_words", "a.b")
-    assert bag(apply_rules(rows), "doc_id", "`a.b`", "n_words", "kept") == {(None, "a.b", 200, True): 2}
+    assert bag(apply_rules(rows), "doc_id", "`a.b`", "n_words", "kept") == {
+        (None, "a.b", 200, True): 2
+    }
     assert apply_rules(rows.limit(0)).count() == 0
     plan = plan_of(queries.rule_verdicts(spark, sample_dir))
     assert "Python" not in plan and "Exchange" not in plan

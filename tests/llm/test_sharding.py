@@ -56,7 +56,9 @@ def test_the_largest_shard_is_as_small_as_possible(spark, monkeypatch, sizes, sh
         totals[row.shard] += row.size
     assert max(totals.values()) == smallest_largest_shard(sizes, shards)
     assert len(totals) == min(shards, len(sizes))
-    assert [row.id for row in sorted(found, key=lambda r: (r.shard, r.slot))] == [*range(len(sizes))]
+    assert [row.id for row in sorted(found, key=lambda r: (r.shard, r.slot))] == [
+        *range(len(sizes))
+    ]
     if 10**9 in sizes:
         assert sorted(totals.values()) == [10] * 6 + [10**9]
 

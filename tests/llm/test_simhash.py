@@ -74,7 +74,9 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
 
 def test_the_query_equals_brute_force(spark, sample_dir, tmp_path):
     long = prose(3000, seed=1)
-    made = [*ODD_TEXTS, long, long.upper(), long + " more", "a b c d", "w " * 60_000 + "v " * 70_000]
+    made = [
+        *ODD_TEXTS, long, long.upper(), long + " more", "a b c d", "w " * 60_000 + "v " * 70_000
+    ]
     given = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")
     rows = given.union(documents(spark, enumerate(made, 1000)))
     rows.write.parquet(str(tmp_path / "documents.parquet"))

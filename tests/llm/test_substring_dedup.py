@@ -30,7 +30,9 @@ def kept_by_brute_force(rows, window):
         starts = range(len(words) - window + 1 if doc_id is not None else 0)
         repeated = [at for at in starts if owner[tuple(words[at : at + window])] < doc_id]
         gone = {at + step for at in repeated for step in range(window)}
-        yield doc_id, len(words), len(gone), tuple(w for at, w in enumerate(words) if at not in gone)
+        yield doc_id, len(words), len(gone), tuple(
+            w for at, w in enumerate(words) if at not in gone
+        )
 
 
 def assert_equals_brute_force(spark, rows, window):
@@ -76,8 +78,12 @@ def test_spliced_documents_equal_brute_force(spark, window, letters):
 
 def test_odd_long_and_repeated_rows(spark):
     passage, long = prose(60, seed=1), prose(60_000, seed=2)
-    rows = [*enumerate(ODD_TEXTS), (None, passage), (20, passage), (20, passage), (20, "x " + passage)]
-    rows += [(21, passage), (21, passage), (21, f"y y {passage} z"), (30, long), (31, f"a {long} b")]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, passage), (20, passage), (20, passage), (20, "x " + passage)
+    ]
+    rows += [
+        (21, passage), (21, passage), (21, f"y y {passage} z"), (30, long), (31, f"a {long} b")
+    ]
     assert_equals_brute_force(spark, rows, 50)
 
 
