@@ -8,9 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
-# Parquet has no defaults, NOT NULL rules or indexes, so these travel in the fields' metadata.
+# Parquet has no defaults, NOT NULL rules, keys or indexes, so they travel as field metadata.
 DEFAULT = "default"
 NOT_NULL = "not_null"
+IN_KEY = "in_key"
 INDEX_POSITION = "index_position"
 
 

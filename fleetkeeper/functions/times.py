@@ -50,10 +50,10 @@ def hour_start(time: str) -> Column:
     return F.expr(f"{midnight} + make_dt_interval(0, hour({time}))")
 
 
-def week_start_sql(time: str) -> str:
-    """SQL for the Monday of a time's ISO week. It is text so that a table layout can store it."""
-    return f"date_sub(CAST({time} AS date), weekday(CAST({time} AS date)))"
+def by_week(time: str) -> dict[str, str]:
+    """The partitioning of a stored table by the Monday of a time's ISO week."""
+    return {time: f"date_sub(CAST({time} AS date), weekday(CAST({time} AS date)))"}
 
 
 def week_start(time: str) -> Column:
-    return F.expr(week_start_sql(time))
+    return F.expr(by_week(time)[time])

@@ -32,6 +32,7 @@ DUMP_LINES = "dump_lines"
 HOSTS = "db_hosts"
 PROBES = "host_probes"
 LOG_LINES = "log_lines"
+MIGRATION_STEPS = "migration_steps"
 
 # Narrow tables that are stacked in ``side_table_rows`` and told apart by ``table_name``.
 ACCOUNTS = "cfac_accounts"
@@ -56,6 +57,11 @@ class TenantTable:
     row_key: tuple[str, ...] = ()
     schema_name: str | None = TENANT_SCHEMA
 
+    @property
+    def table_name(self) -> str:
+        """Outside the usual schema, the stored ``name`` begins with the schema's."""
+        return self.name.removeprefix(f"{self.schema_name}.")
+
     @property
     def key(self) -> list[str]:
         return ["region", self.tenant_column, *self.row_key]
@@ -64,7 +70,7 @@ class TenantTable:
         """Give the rows ``schema_name``, ``table_name`` and ``tenant_id``, common to all tables."""
         labels = {"tenant_id": F.col(self.tenant_column)}
         if self.schema_name:
-            labels |= {"schema_name": F.lit(self.schema_name), "table_name": F.lit(self.name)}
+            labels |= {"schema_name": F.lit(self.schema_name), "table_name": F.lit(self.table_name)}
         return rows.withColumns(labels)
 
     def keys_of(self, tenants: DataFrame) -> DataFrame:
@@ -118,4 +124,11 @@ SCHEMAS = {
         host string, port_open boolean, admin_port_open boolean, replica_hosts array<string>,
         status_text string""",
     LOG_LINES: "host string, log_name string, line_no bigint, line_text string",
+    MIGRATION_STEPS: """
+        step_no bigint, script_name string, regions array<string>, verb string, schema_name string,
+        table_name string,
+        column_list array<struct<column_name string, column_type string, not_null boolean,
+                                 in_key boolean, value_sql string, after_column string,
+                                 new_name string>>,
+        where_sql string, query_sql string, procedure_name string""",
 }

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, NullType, StructField, StructType
 
 from fleetkeeper.errors import Refused
-from fleetkeeper.functions.columns import DEFAULT, INDEX_POSITION, NOT_NULL, is_true, quoted
+from fleetkeeper.functions.columns import DEFAULT, IN_KEY, INDEX_POSITION, NOT_NULL, is_true, quoted
+from fleetkeeper.functions.conversions import always_fits, converted
 from fleetkeeper.operators.keyed import update_where
 
 
@@ -29,6 +32,21 @@ class Alteration(ABC):
         """The columns that must not exist."""
         return ()
 
+    def removes(self) -> Sequence[str]:
+        """The columns that no longer exist afterwards."""
+        return ()
+
+    def writes(self) -> Sequence[str]:
+        """The existing columns whose values may change."""
+        return ()
+
+    def sql(self) -> Sequence[str]:
+        """The user's SQL expressions in the step."""
+        return ()
+
+    def with_sql(self, rewritten: Callable[[str], str]) -> Alteration:
+        return self
+
     def refusal(self, schema: StructType) -> str | None:
         """Why the change can't be made to a table of this schema, if it can't."""
         if any(name not in schema.names for name in self.needs()):
@@ -40,7 +58,7 @@ class Alteration(ABC):
         """Whether the change concerns a row."""
         return F.lit(True)
 
-    def offends(self, schema: StructType) -> Column | None:
+    def offends(self, rows: DataFrame) -> Column | None:
         """Whether a row can't take the change; None if every row can."""
         return None
 
@@ -92,6 +110,9 @@ class ColumnAlteration(Alteration):
 
 @dataclass(frozen=True)
 class DropColumn(ColumnAlteration):
+    def removes(self) -> Sequence[str]:
+        return [self.column]
+
     def apply(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self.column)
 
@@ -103,37 +124,57 @@ class RenameColumn(ColumnAlteration):
     def creates(self) -> Sequence[str]:
         return [self.new_name]
 
+    def removes(self) -> Sequence[str]:
+        return [self.column]
+
     def apply(self, rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed(self.column, self.new_name)
 
 
 @dataclass(frozen=True)
 class RetypeColumn(ColumnAlteration):
-    """Convert a column. A value that doesn't fit the new type offends, and becomes null."""
+    """Convert a column. A value that would be lost, rounded or cut offends, and becomes null."""
 
     type: str
 
-    def offends(self, schema: StructType) -> Column:
-        return self.value.isNotNull() & self._converted(schema).isNull()
+    def writes(self) -> Sequence[str]:
+        return [self.column]
+
+    def offends(self, rows: DataFrame) -> Column | None:
+        if always_fits(rows.schema[self.column].dataType, DataType.fromDDL(self.type)):
+            return None
+        return self.value.isNotNull() & self._converted(rows).isNull()
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        converted = rows.withColumn(self.column, self._converted(rows.schema))
-        return converted.withMetadata(self.column, rows.schema[self.column].metadata)
+        changed = rows.withColumn(self.column, self._converted(rows))
+        return changed.withMetadata(self.column, rows.schema[self.column].metadata)
 
-    def _converted(self, schema: StructType) -> Column:
-        source, target = schema[self.column].dataType, DataType.fromDDL(self.type)
-        value = self.value
-        if isinstance(source, StringType) and isinstance(target, IntegralType):
-            # Spark's cast would also skip tabs, line breaks and other control characters.
-            value = F.when(value.rlike(r"\A *[+-]?\d+ *\z"), value)
-        return value.try_cast(target)
+    def _converted(self, rows: DataFrame) -> Column:
+        return converted(self.value, rows.schema[self.column].dataType, DataType.fromDDL(self.type))
+
+
+@dataclass(frozen=True)
+class ModifyColumn(RetypeColumn):
+    """Define a column anew: its type, its default and whether it is NOT NULL."""
+
+    default: str | float | bool | None = None
+    not_null: bool = False
+
+    def offends(self, rows: DataFrame) -> Column:
+        return misfits(rows, [(self.apply(rows).schema[self.column], self.value)])
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        rules = rows.schema[self.column].metadata
+        required = self.not_null or rules.get(IN_KEY, False)
+        rules = rules | {DEFAULT: self.default, NOT_NULL: required}
+        return super().apply(rows).withMetadata(self.column, rules)
 
 
 @dataclass(frozen=True)
 class RequireColumn(ColumnAlteration):
     """Make a column NOT NULL. The rule stays with the table and guards every later write."""
 
-    def offends(self, schema: StructType) -> Column:
+    def offends(self, rows: DataFrame) -> Column:
         return self.value.isNull()
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -165,7 +206,10 @@ class CreateIndex(Alteration):
 
 @dataclass(frozen=True)
 class UpdateRows(Alteration):
-    """Assign SQL expressions to columns in the rows that match ``where``."""
+    """Assign SQL expressions to columns in the rows that match ``where``.
+
+    A row offends if a value doesn't fit its column without loss, or is null where none may be.
+    """
 
     values: Mapping[str, str]
     where: str = "true"
@@ -173,25 +217,104 @@ class UpdateRows(Alteration):
     def needs(self) -> Sequence[str]:
         return list(self.values)
 
+    def writes(self) -> Sequence[str]:
+        return list(self.values)
+
+    def sql(self) -> Sequence[str]:
+        return [*self.values.values(), self.where]
+
+    def with_sql(self, rewritten: Callable[[str], str]) -> Alteration:
+        values = {name: rewritten(value) for name, value in self.values.items()}
+        return replace(self, values=values, where=rewritten(self.where))
+
     def matches(self) -> Column:
         return F.expr(self.where)
 
+    def offends(self, rows: DataFrame) -> Column:
+        values = [(rows.schema[name], F.expr(value)) for name, value in self.values.items()]
+        return is_true(self.matches()) & misfits(rows, values)
+
     def apply(self, rows: DataFrame) -> DataFrame:
         values = {name: F.expr(value) for name, value in self.values.items()}
         return update_where(rows, self.matches(), values)
 
 
 @dataclass(frozen=True)
-class DeleteRows(Alteration):
+class RowsWhere(Alteration):
+    """A step on the rows that match ``where``."""
+
     where: str
 
+    def sql(self) -> Sequence[str]:
+        return [self.where]
+
+    def with_sql(self, rewritten: Callable[[str], str]) -> Alteration:
+        return replace(self, where=rewritten(self.where))
+
     def matches(self) -> Column:
         return F.expr(self.where)
 
+
+@dataclass(frozen=True)
+class DeleteRows(RowsWhere):
     def apply(self, rows: DataFrame) -> DataFrame:
         return rows.where(~is_true(self.matches()))
 
 
+@dataclass(frozen=True)
+class CountRows(RowsWhere):
+    """Change nothing, so that a script's report shows how many rows match."""
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+@dataclass(frozen=True)
+class Together(Alteration):
+    """Changes to different columns that apply or fail as one."""
+
+    parts: Sequence[Alteration]
+
+    def needs(self) -> Sequence[str]:
+        made, needed = set(), []
+        for part in self.parts:
+            needed += [name for name in part.needs() if name not in made]
+            made.update(part.creates())
+        return needed
+
+    def removes(self) -> Sequence[str]:
+        return [name for part in self.parts for name in part.removes()]
+
+    def writes(self) -> Sequence[str]:
+        return [name for part in self.parts for name in part.writes()]
+
+    def refusal(self, schema: StructType) -> str | None:
+        for part in self.parts:
+            if refusal := part.refusal(schema):
+                return refusal
+            kept = [field for field in schema if field.name not in part.removes()]
+            schema = StructType(kept + [StructField(name, NullType()) for name in part.creates()])
+        return None
+
+    def offends(self, rows: DataFrame) -> Column | None:
+        tests = [test for part in self.parts if (test := part.offends(rows)) is not None]
+        return reduce(or_, tests) if tests else None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return altered(rows, self.parts)
+
+
+def misfits(rows: DataFrame, values: Sequence[tuple[StructField, Column]]) -> Column:
+    """Whether any value, computed from a row, can't be stored in its field without loss."""
+    sources = rows.select([value for _, value in values]).schema
+
+    def misfit(field: StructField, value: Column, source: StructField) -> Column:
+        lost = converted(value, source.dataType, field.dataType).isNull()
+        return lost if field.metadata.get(NOT_NULL) else lost != value.isNull()
+
+    return reduce(or_, (misfit(*pair, source) for pair, source in zip(values, sources)))
+
+
 def altered(rows: DataFrame, steps: Iterable[Alteration]) -> DataFrame:
     """Apply steps in order. Raises `Refused` for one that doesn't fit the columns."""
     for step in steps:
@@ -207,7 +330,7 @@ def altered_with_flags(rows: DataFrame, steps: Mapping[str, Alteration]) -> Data
     """
     rows = rows.selectExpr("*", "struct(*) AS original")
     for name, step in steps.items():
-        offends = _checked(step, rows).offends(rows.schema)
+        offends = _checked(step, rows).offends(rows)
         rows = step.apply(rows if offends is None else rows.withColumn(name, offends))
     return rows
 

@@ -8,9 +8,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
-from fleetkeeper.functions.columns import default_of, quoted
+from fleetkeeper.functions.columns import DEFAULT, default_of, quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,6 +18,31 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def union_with_defaults(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack versions of one table. Rows that lack a column show its declared default, or null.
+
+    A column whose types differ shows as text, unless all are numbers.
+    """
+    if len(frames) == 1:
+        return frames[0]
+    versions: dict[str, list[StructField]] = {}
+    for field in (field for frame in frames for field in frame.schema):
+        versions.setdefault(field.name, []).append(field)
+
+    def column(frame: DataFrame, name: str) -> Column:
+        kinds = [field.dataType for field in versions[name]]
+        mixed = len({kind.simpleString() for kind in kinds}) > 1
+        value = F.col(quoted(name))
+        if name not in frame.columns:
+            field = versions[name][-1]
+            value = F.lit(field.metadata.get(DEFAULT)).cast(field.dataType)
+            value = value.alias(name, metadata=field.metadata)
+        as_text = mixed and not all(isinstance(kind, NumericType) for kind in kinds)
+        return value.cast("string").alias(name) if as_text else value
+
+    return union_all(frame.select([column(frame, name) for name in versions]) for frame in frames)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
 ) -> DataFrame:

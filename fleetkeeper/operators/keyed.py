@@ -35,7 +35,7 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
 
 def shared_keys(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of ``target`` that ``incoming`` has too, found by shuffling the keys alone."""
-    found = target.select(*key).join(incoming.select(*key).distinct(), list(key), "left_semi")
+    found = target.select(*key).join(incoming.select(*key), list(key), "left_semi")
     return materialize(found, "keys")
 
 

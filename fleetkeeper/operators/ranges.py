@@ -1,21 +1,23 @@
 """Range partitions by tenant id.
 
 A *bounds* frame has ``region``, ``partition_name`` and ``last_id``, the highest tenant id of the
-partition. Ids above a region's last bound fall into ``pmax``.
+partition. Ids above a region's last bound fall into ``pmax``. Any further columns tell apart the
+tables of a stack, each of which has its own ranges.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetkeeper.model import TenantTable
-from fleetkeeper.operators.frames import union_all
+from fleetkeeper.operators.frames import lookup, union_all
 from fleetkeeper.operators.ordered import Series, quantiles, with_neighbours
-from fleetkeeper.operators.tenants import join_tenants
 from fleetkeeper.session import materialize
 
 LAST_PARTITION = "pmax"
+RANGE_COLUMNS = StructType().add("partition_name", "string").add("upper_bound", "long")
 _HIGHEST_ID = 2**63 - 1
 
 
@@ -28,30 +30,36 @@ def tenant_bounds(tenants: DataFrame, tenant_id: str) -> DataFrame:
     )
 
 
-def locate_partitions(rows: DataFrame, table: TenantTable, bounds: DataFrame) -> DataFrame:
+def range_owners(bounds: DataFrame) -> list[str]:
+    """The columns within whose values the ranges are counted."""
+    return [name for name in bounds.columns if name not in ("partition_name", "last_id")]
+
+
+def locate_partitions(rows: DataFrame, tenant_column: str, bounds: DataFrame) -> DataFrame:
     """Add the ``partition_name`` and exclusive ``upper_bound`` of the range that holds each row.
 
-    The range search runs on the distinct tenant ids, merged with the bounds. The rows themselves
-    only need an equi-join.
+    A null id lies in the lowest range. The range search runs on the distinct tenant ids, merged
+    with the bounds. The rows themselves only need an equi-join.
     """
-    ids = rows.selectExpr("region", f"{table.tenant_column} AS tenant_id")
+    owners = range_owners(bounds)
+    ids = rows.selectExpr(*owners, f"{tenant_column} AS tenant_id")
     points = (
         union_all([ids, bounds.withColumnRenamed("last_id", "tenant_id")])
-        .groupBy("region", "tenant_id", "partition_name")
+        .groupBy(*owners, "tenant_id", "partition_name")
         .agg(F.expr("partition_name IS NOT NULL AS is_bound"))
     )
     located = with_neighbours(
         points,
-        Series.by_number(["region"], "tenant_id", "is_bound"),
+        Series.by_number(owners, "tenant_id", "is_bound"),
         after={"bound": F.expr("if(is_bound, struct(partition_name, tenant_id), NULL)")},
     )
     homes = located.where("NOT is_bound").selectExpr(
-        "region",
-        "tenant_id",
+        *owners,
+        f"tenant_id AS {tenant_column}",
         f"coalesce(bound.partition_name, '{LAST_PARTITION}') AS partition_name",
         "try_add(bound.tenant_id, 1) AS upper_bound",
     )
-    return join_tenants(rows, table, materialize(homes, "partitions"), "left")
+    return lookup(rows, materialize(homes, "partitions"), [*owners, tenant_column])
 
 
 def split_partitions(

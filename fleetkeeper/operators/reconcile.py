@@ -58,16 +58,19 @@ def differing_rows(rows: DataFrame, table: TenantTable, registry: DataFrame) ->
 def compare_copies(tables: Mapping[TenantTable, DataFrame], registry: DataFrame) -> DataFrame:
     """Per pair of copies and table, count the rows and those without an equal on the other side.
 
-    Equal rows are found by grouping on every value, so no hash can hide a difference.
+    Only a SHA-256 of each row's JSON form is shuffled, which tells null from any text.
     """
     sides = copy_sides(registry)
 
     def distinct_rows(table: TenantTable, rows: DataFrame) -> DataFrame:
         ignored = ("region", "table_name", table.tenant_column)
-        values = [quoted(name) for name in rows.columns if name not in ignored]
+        values = F.struct([quoted(name) for name in rows.columns if name not in ignored])
+        exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+        digest = F.unhex(F.sha2(F.to_json(values, exact_times), 256)).alias("digest")
+        digests = table.labelled(rows).select(*ignored, digest)
         return (
-            table.labelled(join_tenants(rows, table, sides, "inner"))
-            .groupBy(*PAIR, "table_name", *values)
+            join_tenants(digests, table, sides, "inner")
+            .groupBy(*PAIR, "table_name", "digest")
             .agg(F.expr("count_if(is_a) AS in_a"), F.expr("count_if(NOT is_a) AS in_b"))
             .select(*PAIR, "table_name", "in_a", "in_b")
         )

@@ -6,9 +6,11 @@ region.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetkeeper.functions.columns import first_match
@@ -20,6 +22,8 @@ from fleetkeeper.session import materialize
 # A disabled tenant's settings row is parked under its id times this factor.
 DISABLE_FACTOR = 1_000_000
 STAGING_PREFIX = "STAGE-"
+ID_RANGES_PER_REGION = 8
+_IDS_PER_BLOCK = 1 << 16
 
 
 def named_tenants(names: DataFrame, registry: DataFrame, region: str = "region") -> DataFrame:
@@ -48,6 +52,53 @@ def tenant_scan(rows: DataFrame, table: TenantTable, tenants: DataFrame) -> Data
     return join_tenants(rows, table, tenants.select("region", "tenant_id"), "left_semi")
 
 
+def pruned_scan(rows: DataFrame, table: TenantTable, tenants: DataFrame) -> DataFrame:
+    """A `tenant_scan` whose source is told the tenants' regions and id ranges."""
+    tenants = materialize(tenants.select("region", "tenant_id"), "tenants")
+    return tenant_scan(rows.where(near_tenants(tenants)(table)), table, tenants)
+
+
+def near_tenants(
+    tenants: DataFrame, ranges: int = ID_RANGES_PER_REGION
+) -> Callable[[TenantTable], Column]:
+    """A condition for any table that admits all the tenants' rows and can be pushed into a scan.
+
+    However many tenants there are, each region's ids are covered by at most ``ranges`` ranges,
+    cut at the widest gaps. The ids are first reduced block by block, so no task gets them all.
+    """
+
+    def cut(spans: DataFrame, *keys: Column | str) -> DataFrame:
+        ordered = Window.partitionBy(*keys).orderBy("low")
+        widest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("gap"), "low"))
+        return (
+            spans.withColumn("gap", F.col("low").cast("decimal(20)") - F.lag("high").over(ordered))
+            .withColumn("opens", (widest < ranges) & (F.col("gap") > 1))
+            .withColumn("range", F.count_if("opens").over(ordered))
+            .groupBy(*keys, "range")
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        )
+
+    ids = tenants.where("tenant_id IS NOT NULL").selectExpr(
+        "region",
+        "tenant_id AS low",
+        "tenant_id AS high",
+        f"tenant_id DIV {_IDS_PER_BLOCK} AS block"
+    )
+    covered: dict[str, list[tuple[int, int]]] = {}
+    for span in cut(cut(ids, "region", "block"), "region").collect():
+        covered.setdefault(span.region, []).append((span.low, span.high))
+
+    def condition(table: TenantTable) -> Column:
+        def in_region(region: str) -> Column:
+            tenant = table.tenant_column
+            spans = (f"{tenant} >= {low}L AND {tenant} <= {high}L" for low, high in covered[region])
+            return (F.col("region") == region) & F.expr(" OR ".join(spans))
+
+        return reduce(or_, map(in_region, covered), F.lit(False))
+
+    return condition
+
+
 def without_tenants(rows: DataFrame, table: TenantTable, tenants: DataFrame) -> DataFrame:
     return join_tenants(rows, table, tenants.select("region", "tenant_id"), "left_anti")
 
@@ -67,10 +118,8 @@ def at_destination(rows: DataFrame, table: TenantTable) -> DataFrame:
 
 
 def relocate(rows: DataFrame, table: TenantTable, moves: DataFrame) -> DataFrame:
-    """The moving tenants' rows as they arrive, with their move's ``request_id`` and ``mask``."""
-    routes = moves.selectExpr(
-        "request_id", "region", "src_id AS tenant_id", "dst_region", "dst_id", "mask"
-    )
+    """The moving tenants' rows under their new region and id, with their move's ``request_id``."""
+    routes = moves.selectExpr("request_id", "region", "src_id AS tenant_id", "dst_region", "dst_id")
     moving = join_tenants(rows, table, routes, "inner")
     return at_destination(moving, table).drop("dst_region", "dst_id")
 
@@ -98,14 +147,6 @@ def remap_tenant_id(rows: DataFrame, table: TenantTable, id_map: DataFrame, into
     ).drop("new_id")
 
 
-def point_at_region(settings: DataFrame, addresses: Mapping[str, str]) -> DataFrame:
-    """Set the instance URL to the region's address. A region without one leaves it alone."""
-    for region, address in addresses.items():
-        here = F.col("region") == region
-        settings = update_where(settings, here, {"cfas_instance_url": F.lit(address)})
-    return settings
-
-
 def parked_ids(tenants: DataFrame) -> DataFrame:
     """The ids under which the tenants' settings rows lie once they are disabled."""
     return tenants.withColumn("tenant_id", F.expr(f"try_multiply(tenant_id, {DISABLE_FACTOR})"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetkeeper.functions.columns import first_match
+from fleetkeeper.model import DATABASE_ROLES
 from fleetkeeper.operators.chains import follow_chains
 from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.health import THREADS_RUNNING, database_hosts, with_status
@@ -39,10 +40,10 @@ def observed_roles(probes: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
-def endpoints(probes: DataFrame, hosts: DataFrame, per: str = "cluster_name") -> DataFrame:
+def endpoints(probes: DataFrame, hosts: DataFrame) -> DataFrame:
     """The first answering host with replicas takes writes, and the first without takes reads.
 
-    The choice is made ``per`` cluster or region. Where there is only one host, it takes both.
+    The choice is made per cluster. Where there is only one host, it takes both.
     """
 
     def first(condition: str) -> str:
@@ -51,8 +52,8 @@ def endpoints(probes: DataFrame, hosts: DataFrame, per: str = "cluster_name") ->
 
     return (
         _hosts_as_last_seen(probes, hosts)
-        .withColumn("place", F.struct("cluster_name", "list_pos", "host"))
-        .groupBy(per)
+        .withColumn("place", F.struct("list_pos", "host"))
+        .groupBy("cluster_name")
         .agg(
             F.expr(f"{first('replica_count > 0')} AS write_host"),
             F.expr(f"{first('replica_count = 0')} AS read_host"),
@@ -61,6 +62,24 @@ def endpoints(probes: DataFrame, hosts: DataFrame, per: str = "cluster_name") ->
     )
 
 
+def region_endpoints(probes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The `endpoints` of each region's first cluster that takes writes; a replicated one if any.
+
+    Both hosts come from that cluster, since no other holds what is written there.
+    """
+    clusters = hosts.where(F.col("declared_role").isin(*DATABASE_ROLES))
+    placed = endpoints(probes, hosts).join(
+        clusters.select("region", "cluster_name").distinct(), "cluster_name"
+    )
+    ranked = "struct(primaries = 0, cluster_name, write_host, read_host)"
+    choice = f"if(write_host IS NULL, NULL, {ranked})"
+    return (
+        placed.groupBy("region")
+        .agg(F.expr(f"min({choice}) AS chosen"), F.expr("sum(primaries) AS primaries"))
+        .select("region", "chosen.write_host", "chosen.read_host", "primaries")
+    )
+
+
 def role_drift(probes: DataFrame, hosts: DataFrame) -> DataFrame:
     """The sweeps in which a cluster had no writer, several, or one that is declared a replica.
 

@@ -93,18 +93,31 @@ def judge_wishes(
     )
 
 
+def with_schema_verdicts(judged: DataFrame, missing: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Refuse the accepted wishes on routes with ``missing`` columns, and name those columns."""
+    columns = F.lit(None).cast("string")
+    for source, destination, names in missing:
+        on_route = (F.col("region") == source) & (F.col("dst_region") == destination)
+        columns = F.when(on_route & (F.col("status") == "ok"), names).otherwise(columns)
+    status = F.expr("if(missing_columns IS NULL, status, 'schema_mismatch')")
+    return judged.withColumn("missing_columns", columns).withColumn("status", status)
+
+
 def request_verdicts(
     requests: DataFrame, judged: DataFrame, regions: Sequence[str] = REGIONS
 ) -> DataFrame:
     """One ``status`` per distinct transfer request, from the result of `judge_wishes`."""
     asked = _wishes(requests, regions).distinct()
     wish = [name for name in asked.columns if name != "request_id"]
-    outcomes = judged.selectExpr(*wish, "request_id AS first_id", "status")
+    details = [name for name in judged.columns if name == "missing_columns"]
+    outcomes = judged.selectExpr(*wish, "request_id AS first_id", "status", *details)
+    repeated = "status IN ('ok', 'schema_mismatch') AND request_id > first_id"
     return lookup(asked, outcomes, wish, "inner").selectExpr(
         "request_id",
         "job_name",
         "account_name",
-        "if(status = 'ok' AND request_id > first_id, 'duplicate', status) AS status",
+        f"if({repeated}, 'duplicate', status) AS status",
+        *(f"if({repeated}, NULL, {name}) AS {name}" for name in details),
     )
 
 
@@ -122,10 +135,15 @@ def accepted_moves(judged: DataFrame) -> DataFrame:
 
 
 def allocate_ids(moves: DataFrame, registry: DataFrame) -> DataFrame:
-    """Fill in each missing ``dst_id``: the destination's highest id plus the name's rank."""
+    """Fill in each missing ``dst_id``: the destination's highest id plus the name's rank.
+
+    The ids that other moves keep count as the destination's too.
+    """
     waiting = moves.withColumn("_waiting", F.col("dst_id").isNull())
     ranked = with_position(waiting, ["dst_region", "_waiting"], ["account_name"], "_rank")
-    highest = registry.groupBy("region").agg(F.max("partition_id").alias("_highest"))
+    kept = moves.where("keep_id").select("dst_region", "dst_id")
+    taken = registry.select("region", "partition_id").union(kept)
+    highest = taken.groupBy("region").agg(F.max("partition_id").alias("_highest"))
     return (
         lookup(ranked, highest, {"dst_region": "region"})
         .withColumn("dst_id", F.expr("if(_waiting, coalesce(_highest, 0) + _rank, dst_id)"))

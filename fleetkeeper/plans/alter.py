@@ -22,7 +22,8 @@ from fleetkeeper.operators.alterations import (
     violations,
 )
 from fleetkeeper.operators.changes import apply_changes, net_changes
-from fleetkeeper.operators.frames import literal_rows, lookup
+from fleetkeeper.operators.frames import lookup
+from fleetkeeper.operators.ordered import with_position
 from fleetkeeper.plans.verify import verify_row_count
 from fleetkeeper.session import in_parallel, materialize
 from fleetkeeper.sources.store import TableStore
@@ -112,7 +113,8 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
 
 def with_file_number(rows: DataFrame) -> DataFrame:
     """Add ``file_no``, which counts the files of one Spark write from 1 in the order written."""
-    names = [uri.rpartition("/")[2] for uri in rows.inputFiles()]
-    numbered = enumerate(sorted(set(names), key=lambda name: (len(name), name)), 1)
-    files = literal_rows(rows.sparkSession, numbered, "file_no int, file_name string")
-    return lookup(rows.select("*", "_metadata.file_name"), files, ["file_name"]).drop("file_name")
+    named = rows.select("*", "_metadata.file_name")
+    files = named.selectExpr("file_name", "length(file_name) AS name_length").distinct()
+    numbered = with_position(files, [], ["name_length", "file_name"], "file_no")
+    numbers = numbered.selectExpr("file_name", "CAST(file_no AS int)")
+    return lookup(named, numbers, ["file_name"]).drop("file_name")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetkeeper.functions.times import week_start, week_start_sql
+from fleetkeeper.functions.times import by_week, week_start
 from fleetkeeper.operators import alerts, health, logs
 from fleetkeeper.operators.alerts import DEFAULT_MONITOR, MonitorSettings
 from fleetkeeper.operators.frames import lookup, union_all
@@ -72,9 +72,10 @@ def rotate_log(
     dated = lines.where("ts IS NOT NULL")
 
     def archive(draft: Draft) -> None:
-        draft.create_if_absent(LOG_ARCHIVE, lines.schema, partition_by=week_start_sql("ts"))
-        expired = [week for week in draft.partitions(LOG_ARCHIVE) if week <= str(last_expired)]
-        draft.truncate(LOG_ARCHIVE, expired)
+        draft.create_if_absent(LOG_ARCHIVE, lines.schema, by_week("ts"))
+        for week in draft.partitions(LOG_ARCHIVE, "ts"):
+            if week <= str(last_expired):
+                draft.truncate(LOG_ARCHIVE, {"ts": week})
         kept = dated.where(week_start("ts") > last_expired)
         draft.append_unseen(LOG_ARCHIVE, kept, ["source", "line_no", "ts"])
 

@@ -1,49 +1,83 @@
-"""Storing tenant tables by region and id range, so that a job rewrites only its tenants' ranges."""
+"""Storing tenant tables in one range partition per tenant, so that a job rewrites only its own.
+
+A table's partition names and bounds are the stored table ``<table>.bounds``, which switches
+together with the rows. Every stored row carries its partition's name. Neighbouring partitions
+share a folder, so that many small tenants don't make many small files.
+"""
 
 from __future__ import annotations
 
-import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetkeeper.model import TenantTable
+from fleetkeeper.model import CATALOG, REGISTRY, TenantTable
+from fleetkeeper.operators.catalog import TABLE_ID
+from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.keyed import replace_into
-from fleetkeeper.operators.tenants import without_tenants
+from fleetkeeper.operators.ranges import RANGE_COLUMNS, range_owners, tenant_bounds
+from fleetkeeper.operators.tenants import tenant_scan, without_tenants
 from fleetkeeper.plans.verify import verify_row_count
 from fleetkeeper.session import materialize
+from fleetkeeper.sources.layout import Layout
 from fleetkeeper.sources.store import Draft, TableStore, Version
 
-BYTES_PER_RANGE = 2**32
-MAX_RANGES = 4096
+IDS_PER_FOLDER = 256
+# A tenant has only a few rows in each of the narrow tables.
+STACKED_IDS_PER_FOLDER = 4096
+
 
+def by_region(tables: Version, table: TenantTable) -> Layout:
+    """The table's layout with a folder per region, and in a stack per table as well."""
+    layout = tables.layout(table.name)
+    columns = ["region"] if table.schema_name else ["region", "table_name"]
+    return replace(layout, partition_by={name: name for name in columns} | layout.partition_by)
 
-def range_layout(
-    tables: Version, table: TenantTable, ranges: int | None = None, **scope: str
-) -> str:
-    """SQL that names a row's partition: its region and one of equally wide ranges of tenant ids.
 
-    ``ranges`` cover the ids in use, and by default follow from the table's size. As many again
-    are kept for tenants to come. Stray ids beyond those share one last range, which bounds the
-    number of partitions.
-    """
-    ranges = ranges or min(MAX_RANGES, math.ceil(tables.size(table.name) / BYTES_PER_RANGE) or 1)
-    rows = tables.read(table.name, **scope)
-    (usual_top,) = rows.agg(F.percentile_approx(table.tenant_column, 0.99, 1000)).first()
-    width = max(usual_top or 0, ranges) // ranges
-    number = f"greatest(0, least({table.tenant_column} DIV {width}, {2 * ranges}))"
-    return f"concat(region, '.', {number})"
+def by_tenant(draft: Draft, table: TenantTable, ids_per_folder: int | None = None) -> Layout:
+    """Store a bound for every registered tenant, and return the layout that follows the bounds."""
+    bounds = tenant_bounds(draft.read(REGISTRY), "partition_id")
+    if not table.schema_name:
+        bounds = lookup(bounds, draft.read(CATALOG).select(TABLE_ID), ["region"], "inner")
+    draft.put(f"{table.name}.bounds", bounds)
+    width = ids_per_folder or (IDS_PER_FOLDER if table.schema_name else STACKED_IDS_PER_FOLDER)
+    folder = {table.tenant_column: f"nvl(CAST((upper_bound - 1) DIV {width} AS string), 'pmax')"}
+    layout = by_region(draft, table)
+    return replace(layout, partition_by=layout.partition_by | folder, bounds=f"{table.name}.bounds")
 
 
 def partition_by_tenant(
-    store: TableStore, table: TenantTable, ranges: int | None = None, **scope: str
+    draft: Draft, table: TenantTable, ids_per_folder: int | None = None
 ) -> None:
-    """Lay a table, or one scope of it, out by `range_layout`. Its rows don't change."""
-    with store.draft() as draft:
-        before = draft.read(table.name, **scope)
-        layout = range_layout(draft, table, ranges, **scope)
-        after = draft.rebuild(table.name, lambda rows: rows, layout, **scope)
-        verify_row_count(table.name, before, after)
+    """Lay a table out by tenant. With ``ids_per_folder=1``, each partition has its own folder."""
+    before = draft.read(table.name)
+    after = draft.rewrite(
+        table.name, lambda rows: rows, into=by_tenant(draft, table, ids_per_folder)
+    )
+    verify_row_count(table.name, before, after)
+
+
+def split_ranges(draft: Draft, table: TenantTable, bounds: DataFrame) -> list[str]:
+    """Add the ``bounds`` that a table lacks. Returns the folders that must be written anew."""
+    name = draft.layout(table.name).bounds
+    stored = draft.read(name)
+    new = lookup(
+        bounds.select(stored.columns), stored, [*range_owners(stored), "last_id"], "left_anti"
+    )
+    new = materialize(new, "bounds")
+    folders = draft.folders(
+        table.name, new.drop("partition_name").withColumnRenamed("last_id", table.tenant_column)
+    )
+    draft.append(name, new)
+    return folders
+
+
+def read_with_partitions(tables: Version, table: TenantTable) -> DataFrame:
+    """A table's keys, with the ``partition_name`` and ``upper_bound`` that its files hold."""
+    layout = tables.layout(table.name)
+    schema = StructType([*tables.read(table.name).select(table.key).schema, *RANGE_COLUMNS])
+    return tables.scan(replace(layout, schema=schema, variants=[]))
 
 
 def load_tenants(draft: Draft, table: TenantTable, arrivals: DataFrame) -> DataFrame:
@@ -55,8 +89,10 @@ def load_tenants(draft: Draft, table: TenantTable, arrivals: DataFrame) -> DataF
 
 def drop_tenants(draft: Draft, table: TenantTable, tenants: DataFrame, **scope: str) -> None:
     """Take tenants out of their partitions. All other partitions keep their files."""
-    touching = table.keys_of(tenants)
-    draft.rewrite(table.name, lambda rows: without_tenants(rows, table, tenants), touching, **scope)
+    held = tenant_scan(draft.read(table.name, table.keys_of(tenants), **scope), table, tenants)
+    draft.rewrite_scope(
+        table.name, lambda rows: without_tenants(rows, table, tenants), held, **scope
+    )
 
 
 def compact(store: TableStore, table: str) -> None:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetkeeper.model import CATALOG, SIDE_ROWS
+from fleetkeeper.model import CATALOG, SIDE_ROWS, TENANT_SCHEMA
 from fleetkeeper.operators.alterations import Alteration
 from fleetkeeper.operators.frames import empty_rows, lookup, union_all
-from fleetkeeper.plans.scripts import CreateTable, DropTable, Step
+from fleetkeeper.plans.scripts import CreateTable, DropTable, Step, target_of
+from fleetkeeper.sources.catalog import stored_name
 from fleetkeeper.sources.store import Version
 
 _MEASURES = "region string, step_no int, rows_affected bigint, violations bigint"
@@ -25,7 +27,7 @@ def preview(tables: Version, steps: Sequence[Step]) -> DataFrame:
     refusals, measurable = [], {}
     for step_no, step in enumerate(steps, 1):
         refusals.append(_numbered(step_no, refusal=_refusal(tables, step)))
-        if isinstance(step, Alteration) and not step.refusal(_rows(tables, step.table).schema):
+        if isinstance(step, Alteration) and not _unmeasurable(step, _rows(tables, step.table)):
             measurable.setdefault(step.table, {})[step_no] = step
     measures = [_measure(_rows(tables, table), own) for table, own in measurable.items()]
     measured = union_all([empty_rows(tables.spark, _MEASURES), *measures])
@@ -39,22 +41,36 @@ def preview(tables: Version, steps: Sequence[Step]) -> DataFrame:
 
 def _refusal(tables: Version, step: Step) -> Column:
     """Why a step can't run, as an aggregate over one region's catalog; null if it can."""
-    named = F.col("table_name") == step.table
-    if isinstance(step, CreateTable | DropTable):
-        exists = F.bool_or(named & (F.col("schema_name") == step.schema_name))
-        if isinstance(step, CreateTable):
-            return F.when(exists, "table_exists")
+    schema, _, table = target_of(step).rpartition(".")
+    in_schema = F.col("schema_name") == schema if schema else F.lit(True)
+    exists = F.bool_or((F.col("table_name") == table) & in_schema)
+    if isinstance(step, CreateTable):
+        return F.when(exists, "table_exists")
+    if isinstance(step, DropTable):
         return F.when(~(exists | F.lit(step.if_exists)), "missing_table")
-    missing = F.when(~(F.bool_or(named) | F.lit(tables.has(step.table))), "missing_table")
+    stored = tables.has(stored_name(schema or TENANT_SCHEMA, table))
+    missing = F.when(~(exists | F.lit(stored)), "missing_table")
     if isinstance(step, Alteration):
-        return missing.otherwise(step.refusal(_rows(tables, step.table).schema))
+        return missing.otherwise(_unmeasurable(step, _rows(tables, step.table)))
     return missing.otherwise("unchecked")
 
 
+def _unmeasurable(step: Alteration, rows: DataFrame) -> str | None:
+    if refusal := step.refusal(rows.schema):
+        return refusal
+    try:
+        rows.select(step.matches())
+        step.apply(rows)
+    except AnalysisException as error:
+        reads_tables = error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND"
+        return "unchecked" if reads_tables else f"invalid: {error.getCondition()}"
+    return None
+
+
 def _measure(rows: DataFrame, steps: Mapping[int, Alteration]) -> DataFrame:
     measures = []
     for step_no, step in steps.items():
-        offends = step.offends(rows.schema)
+        offends = step.offends(rows)
         affected = F.count_if(step.matches())
         violations = F.count_if(F.lit(False) if offends is None else offends)
         measures.append(_numbered(step_no, rows_affected=affected, violations=violations))
@@ -72,7 +88,10 @@ def _per_region(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     return packed.select("region", F.inline("steps"))
 
 
-def _rows(tables: Version, table: str) -> DataFrame:
-    if tables.has(table):
-        return tables.read(table)
-    return tables.read(SIDE_ROWS.name, table_name=table)
+def _rows(tables: Version, name: str) -> DataFrame:
+    schema, _, table = name.rpartition(".")
+    if tables.has(stored := stored_name(schema or TENANT_SCHEMA, table)):
+        return tables.read(stored)
+    return tables.read(
+        SIDE_ROWS.name, table_name=table, **{"schema_name": schema} if schema else {}
+    )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from fleetkeeper.model import REGISTRY
 from fleetkeeper.operators.frames import lookup
-from fleetkeeper.plans.scripts import Workspace
+from fleetkeeper.plans.workspace import RegionTables
 
 
-def purge_orphans(rows: DataFrame, tables: Workspace, tenant_column: str) -> DataFrame:
+def purge_orphans(rows: DataFrame, tables: RegionTables, tenant_column: str) -> DataFrame:
     """Keep only the rows whose tenant is registered in their region."""
     registered = {"region": "region", tenant_column: "partition_id"}
     return lookup(rows, tables.read(REGISTRY), registered, "left_semi")

@@ -35,7 +35,7 @@ def provision_import_folders(store: TableStore, requests: DataFrame) -> DataFram
 
         def replace_import_settings() -> None:
             change = partial(replace_into, incoming=new_rows, key=["region", "cfac_id"])
-            draft.rewrite(
+            draft.rewrite_scope(
                 SIDE_ROWS.name, change, SIDE_ROWS.keys_of(folders), table_name=IMPORT_SETTINGS
             )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetkeeper.errors import Refused
 from fleetkeeper.model import SIDE_ROWS, WEBHOOK_TABLES, TenantTable
+from fleetkeeper.operators.frames import literal_rows
 from fleetkeeper.operators.masking import (
     STAGING_POLICY,
     WEBHOOK_SECRET,
@@ -38,22 +39,27 @@ def sanitize(
 
         def rewrite(table: TenantTable) -> None:
             masked = partial(mask, rules=rules_for(table, policy), scope=in_scope)
-            draft.rewrite(table.name, masked, touching=before[table].where(in_scope))
+            draft.rewrite(table.name, masked, touching=_regions(draft, regions))
 
         in_parallel(store.spark, [partial(rewrite, table) for table in before])
     return policy_effect(before, policy, regions)
 
 
 def truncate_side_tables(draft: Draft, tables: Iterable[str], regions: Sequence[str]) -> None:
-    """Empty side tables in some regions. They keep their columns, and no other file is touched."""
-    for table in tables:
-        for region in regions:
-            draft.truncate(SIDE_ROWS.name, table_name=table, region=region)
+    """Empty side tables in some regions by taking their folders off. They keep their columns."""
+    scopes = [{"region": region, "table_name": table} for table in tables for region in regions]
+    if scopes:
+        draft.truncate(SIDE_ROWS.name, *scopes)
 
 
 def disconnect_webhooks(draft: Draft, regions: Sequence[str]) -> None:
-    """Blank the regions' webhook secret and empty their webhook tables."""
+    """Blank the regions' webhook secret and empty their webhook tables, in the files too."""
     if regions:
-        blank = partial(WEBHOOK_SECRET.apply, scope=F.col("region").isin(*regions))
-        draft.rewrite(SIDE_ROWS.name, blank, table_name=WEBHOOK_SECRET.side_table)
         truncate_side_tables(draft, WEBHOOK_TABLES, regions)
+        blank = partial(WEBHOOK_SECRET.apply, scope=F.col("region").isin(*regions))
+        touching = _regions(draft, regions)
+        draft.rewrite_scope(SIDE_ROWS.name, blank, touching, table_name=WEBHOOK_SECRET.side_table)
+
+
+def _regions(draft: Draft, regions: Sequence[str]) -> DataFrame:
+    return literal_rows(draft.spark, zip(regions), "region string")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetkeeper.errors import Refused, VerificationFailed
+from fleetkeeper.errors import Refused
 from fleetkeeper.model import (
     ACCOUNTS,
     AUDIT_LOG,
@@ -21,24 +21,23 @@ from fleetkeeper.model import (
     REKEY_JOB,
     SETTINGS,
     SIDE_ROWS,
-    STAGING_REGIONS,
-    TENANT_TABLES,
+    TRANSFER_JOBS,
     TenantTable,
 )
 from fleetkeeper.operators import masking, tenants, transfers
 from fleetkeeper.operators.catalog import TABLE_ID, active_tables
 from fleetkeeper.operators.frames import lookup, union_all
-from fleetkeeper.operators.keyed import replace_into, shared_keys, with_unused_ids
-from fleetkeeper.plans.partitions import drop_tenants, range_layout
-from fleetkeeper.plans.sanitize import disconnect_webhooks
+from fleetkeeper.operators.keyed import replace_into, with_unused_ids
+from fleetkeeper.plans import arrivals
+from fleetkeeper.plans.arrivals import REGION_ADDRESSES, ROUTE
+from fleetkeeper.plans.partitions import drop_tenants
 from fleetkeeper.session import in_parallel, materialize
-from fleetkeeper.sources.bundles import Bundle, active_rows, export_bundle
+from fleetkeeper.sources.bundles import Bundle, Cut, export_bundle
+from fleetkeeper.sources.catalog import MovingTables
 from fleetkeeper.sources.store import Draft, TableStore, Version
 
-REGION_ADDRESSES = {"US": "us.example.com", "EU": "eu.example.com"}
 CATALOG_MISMATCHES = "catalog_mismatches"
 
-Step = Callable[[Draft], None]
 _LOAD = "load/"
 _NAME = ["region", "account_name"]
 
@@ -51,6 +50,9 @@ class Transfer:
     its account row. Otherwise it gets an id of the destination, its settings point at the
     destination's address, and it is retired by parking its settings row.
 
+    Every table that the source's catalog has active moves. A request is refused if the destination
+    has no place for one of their columns.
+
     Every step publishes its changes together with a mark under the run's ``name``. Starting a
     run of the same name again, from any process, does exactly the steps that are still missing.
     """
@@ -67,13 +69,12 @@ class Transfer:
         """Do the missing steps, or only ``max_steps`` of them. True once the run is finished."""
         if self.store.current().marks.get(self._own("admit"), self._kind) != self._kind:
             raise Refused(f"the run {self.name} was started as the other kind of transfer")
-        for stage in self._stages():
-            marks = self.store.current().marks
-            missing = [name for name in stage if self._own(name) not in marks]
-            chosen = missing[:max_steps]
-            if any(name.startswith(_LOAD) for name in chosen):
-                Bundle(self.store.spark, self.bundle_folder).validate()
-            in_parallel(self.store.spark, [partial(self._do, name, stage[name]) for name in chosen])
+        for names, do in self._stages():
+            missing = [name for name in names if self._own(name) not in self.store.current().marks]
+            if chosen := missing[:max_steps]:
+                with self.store.draft() as draft:
+                    do(draft, chosen)
+                    draft.marks |= {self._own(name): self._kind for name in chosen}
             if chosen != missing:
                 return False
             if max_steps is not None:
@@ -84,12 +85,12 @@ class Transfer:
         return self.store.read(self._own("moves"))
 
     def refused(self) -> DataFrame:
-        """The requests that weren't carried out, with their ``status``."""
+        """The requests that weren't carried out, with their ``status`` and ``missing_columns``."""
         return self.store.read(self._own("refused"))
 
     def table_report(self) -> DataFrame:
         """Per move and active table with rows at the destination: moved, replaced and held now."""
-        counts = union_all(self.store.read(self._own(f"counts/{t.name}")) for t in TENANT_TABLES)
+        counts = self.store.read(self._own("counts"))
         destination = {"dst_region": "region", "dst_id": "tenant_id"}
         loaded = lookup(self.moves(), counts, destination, "inner")
         active = active_tables(self.store.read(CATALOG))
@@ -125,111 +126,70 @@ class Transfer:
             "source_accounts_left",
         )
 
-    def _stages(self) -> list[dict[str, Step]]:
-        """The steps in order. Those of one stage are independent and run side by side."""
-        return [
-            {"admit": self._admit},
-            {"export": self._export},
-            {_LOAD + table.name: partial(self._load, table) for table in TENANT_TABLES},
-            {"finish": self._finish},
-        ]
+    def _stages(self) -> Iterator[tuple[list[str], Callable[[Draft, list[str]], None]]]:
+        """The names of the steps, stage by stage, each with the function that does some of them."""
+        yield ["admit"], lambda draft, _: self._admit(draft)
+        yield ["export"], lambda draft, _: self._export(draft)
+        if self._own("finish") not in self.store.current().marks:
+            bundle = Bundle(self.store.spark, self.bundle_folder)
+            yield [_LOAD + table.name for table in bundle.tables], partial(self._load, bundle)
+            yield ["finish"], lambda draft, _: self._finish(draft)
 
     def _own(self, name: str) -> str:
         return f"transfers/{self.name}/{name}"
 
-    def _do(self, name: str, step: Step) -> None:
-        with self.store.draft() as draft:
-            step(draft)
-            draft.marks[self._own(name)] = self._kind
-
     def _admit(self, draft: Draft) -> None:
         """Judge the requests and register the accepted tenants.
 
         Both are published together. So no other run can hand out the same ids, and this one, if
         it is resumed, doesn't refuse its own tenants as already registered.
         """
-        registry = draft.read(REGISTRY)
-        # Requests of the other kind are judged too, since they can make ours duplicates.
-        judged = transfers.judge_wishes(self.requests, registry, draft.read(CATALOG))
-        judged = materialize(judged.where(F.col("job_name") == self._kind), "wishes")
+        judged = materialize(_judged(self.requests, draft, [self._kind]), "wishes")
 
-        def register() -> None:
+        def admit() -> None:
             moves = transfers.accepted_moves(judged)
-            moves = moves if self.keep_id else transfers.allocate_ids(moves, registry)
-            entries = transfers.registry_entries(draft.put(self._own("moves"), moves))
-            draft.rewrite(REGISTRY, lambda rows: replace_into(rows, entries, _NAME))
+            moves = moves if self.keep_id else transfers.allocate_ids(moves, draft.read(REGISTRY))
+            register(draft, transfers.registry_entries(draft.put(self._own("moves"), moves)))
 
         refused = transfers.request_verdicts(self.requests, judged).where("status <> 'ok'")
-        in_parallel(draft.spark, [register, partial(draft.put, self._own("refused"), refused)])
+        in_parallel(draft.spark, [admit, partial(draft.put, self._own("refused"), refused)])
 
     def _export(self, draft: Draft) -> None:
         """Cut the tenants out. Masking happens here, so the bundle holds nothing it shouldn't."""
         entries = draft.read(REGISTRY).withColumnRenamed("partition_id", "tenant_id")
-        moving = entries.join(self.moves(), _NAME)
-
-        def masked(table: TenantTable, rows: DataFrame) -> DataFrame:
-            return masking.mask(rows, masking.rules_for(table, self._policy), F.col("mask"))
-
         export_bundle(
             draft,
-            moving,
+            entries.join(self.moves(), _NAME),
             self.bundle_folder,
             rekey_to="dst_id",
-            carry=["dst_region", "mask"],
+            carry=ROUTE,
             by_tenant=False,
-            prepare=masked,
+            prepare=partial(arrivals.ready_to_leave, addresses=self.addresses),
         )
 
-    def _load(self, table: TenantTable, draft: Draft) -> None:
-        """Merge one table's arrivals, and publish only if every tenant's row count adds up."""
-        bundle, moves = Bundle(draft.spark, self.bundle_folder), self.moves()
-        targets = transfers.destinations_of(moves)
-        # Tenants that keep their id get its partition, so a table without any is laid out now.
-        lay_out = self.keep_id and not draft.partitioning(table.name)
-        touching = None if lay_out else table.keys_of(targets)
-        arrivals = bundle.rows(table).withColumn("region", F.col("dst_region"))
-        if table == SETTINGS and not self.keep_id:
-            arrivals = tenants.point_at_region(arrivals, self.addresses)
-
-        before = draft.read(table.name, touching)
-        replaced = shared_keys(tenants.tenant_scan(before, table, targets), arrivals, table.key)
-
-        def merged(rows: DataFrame) -> DataFrame:
-            rows = _mask_destinations(rows, table, self._policy, moves)
-            return replace_into(rows, arrivals, table.key, replaced=replaced)
-
-        if lay_out:
-            after = draft.rebuild(table.name, merged, range_layout(draft, table))
-        else:
-            after = draft.rewrite(table.name, merged, touching)
-
-        counts = _count_rows(
-            table, rows_before=before, rows_moved=arrivals, rows_replaced=replaced, rows_after=after
-        )
-        counts = draft.put(self._own(f"counts/{table.name}"), counts)
-        if fault := counts.where("rows_after <> rows_before + rows_moved - rows_replaced").first():
-            raise VerificationFailed(f"the load of {table.name} lost or doubled rows: {fault}")
+    def _load(self, bundle: Bundle, draft: Draft, steps: Sequence[str]) -> None:
+        """Merge some tables' arrivals, and publish only if every tenant's row counts add up."""
+        _, catalog = in_parallel(draft.spark, [bundle.validate, partial(MovingTables, draft)])
+        moves = self.moves()
+
+        def load(table: TenantTable) -> DataFrame:
+            rows = tenants.at_destination(bundle.rows(table), table).drop("tenant_id", *ROUTE)
+            bounds = arrivals.new_bounds(moves, catalog.entries(table))
+            return arrivals.load_arrivals(draft, table, rows, moves, bounds, self.keep_id).counts
+
+        loads = [partial(load, table) for table in bundle.tables if _LOAD + table.name in steps]
+        counts = union_all(in_parallel(draft.spark, loads))
+        arrivals.verify_counts(draft.append(self._own("counts"), counts))
 
     def _finish(self, draft: Draft) -> None:
         moves = self.moves()
-        retiring = transfers.sources_of(moves.where("retire"))
-        in_parallel(
-            draft.spark,
-            [
-                partial(append_audit, draft, transfers.audit_rows(moves, self.run_time)),
-                partial(drop_accounts if self.keep_id else disable_settings, draft, retiring),
-                partial(_disconnect_masked_destinations, draft, moves),
-            ],
-        )
+        disconnect = partial(arrivals.disconnect_masked_destinations, draft, moves)
+        in_parallel(draft.spark, [partial(finish_moves, draft, moves, self.run_time), disconnect])
 
     @property
     def _kind(self) -> str:
         return KEEP_ID_JOB if self.keep_id else REKEY_JOB
 
-    @property
-    def _policy(self) -> Sequence[masking.Rule]:
-        return masking.PEOPLE_POLICY if self.keep_id else masking.TENANT_POLICY
-
 
 def dry_run(store: TableStore, requests: DataFrame) -> DataFrame:
     """The ``status`` of every transfer request, judged against the stored tables as they are.
@@ -237,10 +197,10 @@ def dry_run(store: TableStore, requests: DataFrame) -> DataFrame:
     The tables that cause each catalog mismatch are listed in the report ``catalog_mismatches``.
     """
     catalog = store.read(CATALOG)
-    judged = materialize(transfers.judge_wishes(requests, store.read(REGISTRY), catalog), "wishes")
+    judged = materialize(_judged(requests, store.current(), TRANSFER_JOBS), "wishes")
     with store.draft() as draft:
         draft.put(CATALOG_MISMATCHES, transfers.mismatched_tables(judged, catalog))
-    return transfers.request_verdicts(requests, judged)
+    return transfers.request_verdicts(requests, judged.drop("missing_columns"))
 
 
 def plan_moves(
@@ -250,12 +210,26 @@ def plan_moves(
 
     Work that concerns only the sources can save the time to ``allocate`` destination ids.
     """
-    registry = tables.read(REGISTRY)
-    judged = transfers.judge_wishes(requests, registry, tables.read(CATALOG))
-    moves = transfers.accepted_moves(judged.where(F.col("job_name").isin(*jobs)))
+    moves = materialize(transfers.accepted_moves(_judged(requests, tables, jobs)), "moves")
     if allocate and REKEY_JOB in jobs:
-        moves = transfers.allocate_ids(moves, registry)
-    return materialize(moves, "moves")
+        return materialize(transfers.allocate_ids(moves, tables.read(REGISTRY)), "moves")
+    return moves
+
+
+def register(draft: Draft, entries: DataFrame) -> None:
+    draft.rewrite(REGISTRY, lambda rows: replace_into(rows, entries, _NAME))
+
+
+def finish_moves(draft: Draft, moves: DataFrame, run_time: datetime) -> None:
+    """Audit moves whose load is verified, and retire each source that asks for it, by its kind."""
+
+    def retire() -> None:
+        for (keep_id,) in moves.where("retire").select("keep_id").distinct().collect():
+            retiring = transfers.sources_of(moves.where(f"retire AND keep_id = {keep_id}"))
+            (drop_accounts if keep_id else disable_settings)(draft, retiring)
+
+    audit = partial(append_audit, draft, transfers.audit_rows(moves, run_time))
+    in_parallel(draft.spark, [audit, retire])
 
 
 def append_audit(draft: Draft, entries: DataFrame) -> None:
@@ -264,7 +238,7 @@ def append_audit(draft: Draft, entries: DataFrame) -> None:
     rows = with_unused_ids(entries, log, "row_id", ["request_id", "side"]).withColumns(
         {"schema_name": F.lit(MANAGER_SCHEMA), "table_name": F.lit(AUDIT_LOG)}
     )
-    draft.append(SIDE_ROWS.name, rows, table_name=AUDIT_LOG)
+    draft.append(SIDE_ROWS.name, rows)
 
 
 def drop_accounts(draft: Draft, retiring: DataFrame) -> None:
@@ -280,47 +254,26 @@ def disable_settings(draft: Draft, retiring: DataFrame) -> None:
 
 def copy_masked_people(store: TableStore, moves: DataFrame) -> dict[TenantTable, DataFrame]:
     """Copy only the users and contacts of the masked moves. Returns the rows that arrived."""
-    policy = masking.PEOPLE_POLICY
     moves = moves.where("mask")
-    moving = moves.selectExpr("request_id", "region", "src_id AS tenant_id", "dst_region", "dst_id")
-    tables = list(dict.fromkeys(rule.table for rule in policy))
+    tables = list(dict.fromkeys(rule.table for rule in masking.PEOPLE_POLICY))
     with store.draft() as draft:
+        cut = Cut(draft, arrivals.leaving(moves, "request_id"))
 
         def copy(table: TenantTable) -> DataFrame:
-            rules = masking.rules_for(table, policy)
-            people = active_rows(draft, table, moving).where(masking.covered_by(rules))
-            masked = masking.mask(people, rules, F.lit(True))
-            arrivals = materialize(tenants.at_destination(masked, table), "arrivals")
-
-            def merged(rows: DataFrame) -> DataFrame:
-                rows = _mask_destinations(rows, table, policy, moves)
-                return replace_into(rows, arrivals, table.key, ["request_id"])
-
-            draft.rewrite(table.name, merged, arrivals)
-            return arrivals
+            rules = masking.rules_for(table, masking.PEOPLE_POLICY)
+            people = cut.rows(table).where(masking.covered_by(rules))
+            rows = materialize(arrivals.arriving(table, people), "arrivals")
+            bounds = arrivals.new_bounds(moves, cut.catalog.entries(table))
+            arrivals.load_arrivals(draft, table, rows.drop("request_id"), moves, bounds)
+            return rows
 
         arrived = in_parallel(store.spark, [partial(copy, table) for table in tables])
-        _disconnect_masked_destinations(draft, moves)
+        arrivals.disconnect_masked_destinations(draft, moves)
     return dict(zip(tables, arrived, strict=True))
 
 
-def _mask_destinations(
-    rows: DataFrame, table: TenantTable, policy: Sequence[masking.Rule], moves: DataFrame
-) -> DataFrame:
-    """Mask the rows that masked tenants already have at their destination."""
-    return masking.mask_tenants(rows, table, policy, transfers.destinations_of(moves.where("mask")))
-
-
-def _disconnect_masked_destinations(draft: Draft, moves: DataFrame) -> None:
-    staged = moves.where(F.col("mask") & F.col("dst_region").isin(*STAGING_REGIONS))
-    disconnect_webhooks(draft, staged.agg(F.collect_set("dst_region")).first()[0])
-
-
-def _count_rows(table: TenantTable, **parts: DataFrame) -> DataFrame:
-    """Count each part's rows per tenant and table, in a column of the part's name."""
-    tagged = (rows.selectExpr(*table.key, f"true AS {name}") for name, rows in parts.items())
-    return (
-        table.labelled(union_all(tagged))
-        .groupBy(*TABLE_ID, "tenant_id")
-        .agg(*[F.count(name).alias(name) for name in parts])
-    )
+def _judged(requests: DataFrame, tables: Version, jobs: Sequence[str]) -> DataFrame:
+    """Requests of other kinds are judged too, since they can make ours duplicates."""
+    judged = transfers.judge_wishes(requests, tables.read(REGISTRY), tables.read(CATALOG))
+    ours = judged.where(F.col("job_name").isin(*jobs))
+    return transfers.with_schema_verdicts(ours, MovingTables(tables).missing_columns())

@@ -70,7 +70,7 @@ def pick_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_region_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host to write to and the one to export from, for jobs that name only a region."""
-    return topology.endpoints(*_probes_and_hosts(spark, data_dir), per="region")
+    return topology.region_endpoints(*_probes_and_hosts(spark, data_dir))
 
 
 def role_drift_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetkeeper.model import (
     CATALOG,
     LEDGER,
     LINE_ITEM_CHANGES,
     LINE_ITEMS,
+    MIGRATION_STEPS,
     PRODUCTION_REGIONS,
     REGIONS,
     REQUESTS,
@@ -19,7 +21,6 @@ from fleetkeeper.operators import alterations, changes, keyed, ledger
 from fleetkeeper.operators.alterations import (
     AddColumn,
     CreateIndex,
-    DeleteRows,
     DropColumn,
     RenameColumn,
     RequireColumn,
@@ -27,9 +28,10 @@ from fleetkeeper.operators.alterations import (
     UpdateRows,
 )
 from fleetkeeper.operators.frames import union_all
-from fleetkeeper.plans import alter, migrate, procedures
+from fleetkeeper.plans import alter, migrate
 from fleetkeeper.plans.preview import preview
-from fleetkeeper.plans.scripts import CallProcedure, CreateTable, DropTable, InsertRows, Script
+from fleetkeeper.plans.scripts import CreateTable, DropTable, InsertRows, Script
+from fleetkeeper.plans.step_table import read_scripts
 from fleetkeeper.queries import RUN_TIME
 from fleetkeeper.session import materialize
 from fleetkeeper.sources.snapshot import Snapshot
@@ -151,8 +153,8 @@ def migrate_regions(spark: SparkSession, data_dir: str) -> DataFrame:
         Script("require_login.sql", require_login),
         Script("add_price_flag.sql", add_price_flag),
     ]
-    store = Snapshot(spark, data_dir).open_store()
-    return migrate.step_report(spark, migrate.run_scripts(store, scripts, REGIONS, RUN_TIME))
+    runs = migrate.run_scripts(Snapshot(spark, data_dir).open_store(), scripts, REGIONS, RUN_TIME)
+    return migrate.step_report(spark, runs).withColumn("step_no", F.col("step_no").cast("int"))
 
 
 def migrate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,25 +175,10 @@ def migrate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_free_form_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a script with free SQL and a procedure call on every region, and report its steps."""
-    usage = "cxtu_tenant_usage"
-    fill = """
-        WITH sizes AS (
-            SELECT region, cfus_cfac_id AS id, 'users' AS kind, count(*) AS row_count
-            FROM cfus_users GROUP BY ALL
-            UNION ALL
-            SELECT region, uvli_cfac_id, 'line items', count(*) FROM uvli_line_items GROUP BY ALL)
-        SELECT s.region, id AS cxtu_cfac_id, kind, row_count
-        FROM sizes JOIN cfas_account_settings s ON s.region = sizes.region AND cfas_cfac_id = id"""
-    steps = [
-        CallProcedure(USERS.name, procedures.purge_orphans, [USERS.tenant_column]),
-        DeleteRows("cfco_contacts", where="nvl(trim(email), '') = ''"),
-        CreateTable(usage, "region string, cxtu_cfac_id bigint, kind string, row_count bigint"),
-        InsertRows(usage, fill),
-    ]
+    """Run the users' scripts in ``migration_steps`` on their regions, and report every step."""
     store = Snapshot(spark, data_dir).open_store()
-    runs = migrate.run_scripts(store, [Script("tenant_usage.sql", steps)], REGIONS, RUN_TIME)
-    return migrate.step_report(spark, runs)
+    scripts = read_scripts(store.read(MIGRATION_STEPS))
+    return migrate.step_report(spark, migrate.run_scripts(store, scripts, REGIONS, RUN_TIME))
 
 
 def preview_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
--- uses: hosts_as_last_seen
+-- uses: pick_endpoints
 SELECT region,
-       arg_min(host, turn) FILTER (eligible AND (replicas > 0 OR alone)) AS write_host,
-       arg_min(host, turn) FILTER (eligible AND (replicas = 0 OR alone)) AS read_host,
-       count(*) FILTER (eligible AND replicas > 0) AS primaries
-FROM (
-    SELECT *, port_open AND replica_hosts IS NOT NULL AS eligible,
-           count(*) OVER (PARTITION BY region) = 1 AS alone,
-           row_number() OVER (PARTITION BY region ORDER BY cluster_name, place) AS turn
-    FROM hosts_as_last_seen)
+       first(write_host ORDER BY primaries = 0, cluster_name)
+           FILTER (write_host IS NOT NULL) AS write_host,
+       first(read_host ORDER BY primaries = 0, cluster_name)
+           FILTER (write_host IS NOT NULL) AS read_host,
+       sum(primaries)::BIGINT AS primaries
+FROM pick_endpoints
+JOIN (SELECT DISTINCT region, cluster_name FROM db_hosts
+      WHERE declared_role IN ('primary', 'replica')) USING (cluster_name)
 GROUP BY region

@@ -1,4 +1,4 @@
--- uses: moves, active_tables, mask_suffix
+-- uses: joint_moves, active_tables, mask_suffix
 WITH people AS (
     SELECT region, 'configuration' AS schema_name, 'cfus_users' AS table_name,
            cfus_cfac_id AS src_id, cfus_id AS row_id,
@@ -10,5 +10,5 @@ WITH people AS (
 SELECT request_id, table_name, row_id, dst_region, dst_id, email, password
 FROM people
 JOIN active_tables USING (region, schema_name, table_name)
-JOIN moves USING (region, src_id)
+JOIN joint_moves USING (region, src_id)
 WHERE mask

@@ -21,7 +21,7 @@ from fleetkeeper.model import (
 from fleetkeeper.operators import masking, tenants, transfers
 from fleetkeeper.operators.catalog import TABLE_ID
 from fleetkeeper.operators.keyed import side_counts, symmetric_diff
-from fleetkeeper.plans import sanitize
+from fleetkeeper.plans import partitions, sanitize
 from fleetkeeper.sources.snapshot import Snapshot
 
 
@@ -58,6 +58,10 @@ def truncate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the staging regions' webhook tables, and count every side table before and after."""
     store = Snapshot(spark, data_dir).open_store()
     before = store.read(SIDE_ROWS.name).select(TABLE_ID)
+    with store.draft() as draft:
+        draft.rewrite(
+            SIDE_ROWS.name, lambda rows: rows, into=partitions.by_region(draft, SIDE_ROWS)
+        )
     with store.draft() as draft:
         sanitize.truncate_side_tables(draft, WEBHOOK_TABLES, STAGING_REGIONS)
     counts = side_counts(before, store.read(SIDE_ROWS.name).select(TABLE_ID))

@@ -16,7 +16,7 @@ def tenant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items of every tenant that a transfer request names."""
     data = Snapshot(spark, data_dir)
     wanted = transfers.requested_tenants(data.read(REQUESTS), data.read(REGISTRY))
-    return tenants.tenant_scan(data.read(LINE_ITEMS.name), LINE_ITEMS, wanted)
+    return tenants.pruned_scan(data.read(LINE_ITEMS.name), LINE_ITEMS, wanted)
 
 
 def resolve_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def locate_range_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     bounds = ranges.tenant_bounds(data.read(REGISTRY), "partition_id")
     keys = data.read(LINE_ITEMS.name).select(LINE_ITEMS.key)
-    return ranges.locate_partitions(keys, LINE_ITEMS, bounds)
+    return ranges.locate_partitions(keys, LINE_ITEMS.tenant_column, bounds)
 
 
 def split_range_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,20 +10,25 @@ from fleetkeeper.model import (
     CATALOG,
     KEEP_ID_JOB,
     LINE_ITEMS,
+    REGIONS,
     REGISTRY,
     REKEY_JOB,
     REQUESTS,
     SETTINGS,
     SIDE_ROWS,
+    TENANT_SCHEMA,
     TRANSFER_JOBS,
     USERS,
 )
-from fleetkeeper.operators import masking, tenants, transfers
-from fleetkeeper.operators.frames import union_all
-from fleetkeeper.plans import partitions, transfer
+from fleetkeeper.operators import tenants, transfers
+from fleetkeeper.operators.alterations import RenameColumn, UpdateRows
+from fleetkeeper.operators.frames import lookup, union_all
+from fleetkeeper.plans import arrivals, migrate, partitions, reorganize, transfer
+from fleetkeeper.plans.scripts import CreateTable, InsertRows, Script
 from fleetkeeper.plans.transfer import Transfer
 from fleetkeeper.queries import RUN_TIME
-from fleetkeeper.session import scratch_folder
+from fleetkeeper.queries.migrations import ADD_PRICE_FLAG
+from fleetkeeper.session import materialize, scratch_folder
 from fleetkeeper.sources.bundles import export_bundle
 from fleetkeeper.sources.jdbc import Database
 from fleetkeeper.sources.snapshot import Snapshot
@@ -31,7 +36,39 @@ from fleetkeeper.sources.store import TableStore
 
 # Admission, export, and two of the four loads.
 STEPS_BEFORE_STOP = 4
-TENANT_RANGES = 4
+
+FLAGGED_REGIONS = ("US", "STAGE-US", "STAGE-EU")
+_QUOTE_KEY = ("uvqt_cfac_id", "uvqt_id")
+_QUOTES = """
+    SELECT DISTINCT uvli_cfac_id, uvli_quote_id FROM uvli_line_items
+    WHERE uvli_quote_id IS NOT NULL"""
+UNEVEN_SCRIPTS = (
+    Script(
+        "add_quotes.sql",
+        [
+            CreateTable(
+                "uvqt_quotes",
+                "uvqt_id bigint, region string, uvqt_cfac_id bigint",
+                key=_QUOTE_KEY,
+                active=True,
+            ),
+            InsertRows("uvqt_quotes", _QUOTES, columns=_QUOTE_KEY),
+        ],
+    ),
+    Script(
+        "add_price_flag.sql",
+        [
+            ADD_PRICE_FLAG,
+            UpdateRows(LINE_ITEMS.name, {ADD_PRICE_FLAG.column: "true"}, where="uvli_price > 0"),
+        ],
+        regions=FLAGGED_REGIONS,
+    ),
+    Script(
+        "rename_user_name.sql",
+        [RenameColumn(USERS.name, "cfus_name", "cfus_full_name")],
+        regions=["STAGE-EU"],
+    ),
+)
 
 
 def check_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +82,10 @@ def allocate_tenant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     registry = data.read(REGISTRY)
     judged = transfers.judge_wishes(data.read(REQUESTS), registry, data.read(CATALOG))
-    moves = transfers.accepted_moves(judged).where("NOT keep_id").drop("keep_id", "retire", "mask")
-    return transfers.allocate_ids(moves, registry)
+    moves = transfers.accepted_moves(judged).where("NOT keep_id")
+    return transfers.allocate_ids(materialize(moves, "moves"), registry).drop(
+        "keep_id", "retire", "mask"
+    )
 
 
 def transfer_tenants_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +111,58 @@ def transfer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reopened.read(LINE_ITEMS.name)
 
 
+def transfer_after_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the regions unevenly, then re-key tenants between them, and sum up each request.
+
+    All regions gain a table of quotes, three a line item flag, and one renames a user column. A
+    request whose destination lacks a column is refused, and its source stays live.
+    """
+    store, flag = Snapshot(spark, data_dir).open_store(), ADD_PRICE_FLAG.column
+    migrate.run_scripts(store, UNEVEN_SCRIPTS, REGIONS, RUN_TIME)
+    run = _transfer(store)
+    run.run()
+
+    items = union_all(store.read(LINE_ITEMS.name, region=region) for region in FLAGGED_REGIONS)
+    flags = items.groupBy("region", "uvli_cfac_id").agg(
+        F.expr(f"count_if({flag}) AS flag_true"), F.expr(f"count_if(NOT {flag}) AS flag_false")
+    )
+    flags = flags.withColumns(
+        {"schema_name": F.lit(TENANT_SCHEMA), "table_name": F.lit(LINE_ITEMS.name)}
+    )
+    place = {"dst_region": "region", "dst_id": "uvli_cfac_id"} | {
+        n: n for n in ("schema_name", "table_name")
+    }
+    tables = run.table_report().join(run.moves().select("request_id", "dst_region"), "request_id")
+    counters = ["rows_moved", "rows_after", "flag_true", "flag_false"]
+    totals = lookup(tables, flags, place).groupBy("request_id").agg(
+        *[F.sum(n).alias(n) for n in counters]
+    )
+    moved = lookup(run.moves(), totals, ["request_id"]).fillna(0).withColumn(
+        "status", F.lit("moved")
+    )
+
+    sources = store.read(REQUESTS).select("request_id", "region", "account_name").distinct()
+    sources = sources.join(store.read(REGISTRY), ["region", "account_name"])
+    refused = run.refused().where("status = 'schema_mismatch'")
+    refused = refused.join(
+        sources.selectExpr("request_id", "region", "partition_id AS src_id"), "request_id"
+    )
+    live = store.read(SETTINGS.name).selectExpr(*SETTINGS.key, "true AS source_live")
+    report = lookup(
+        union_all([moved, refused]), live, {"region": "region", "src_id": "cfas_cfac_id"}
+    )
+    return report.fillna({"source_live": False}).select(
+        "request_id", "status", "missing_columns", "dst_id", *counters, "source_live"
+    )
+
+
+def reorganize_stored_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all active tables by tenant, split them for kept-id arrivals, and size each range."""
+    store = Snapshot(spark, data_dir).open_store()
+    reorganize.partition_active_tables(store)
+    return reorganize.split_and_load(store, _moves(store, KEEP_ID_JOB))
+
+
 def export_tenant_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every tenant that a transfer request names, and return the bundle's manifest."""
     store = Snapshot(spark, data_dir).open_store()
@@ -86,7 +177,8 @@ def transfer_masked_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     users = arrived[USERS].withColumnsRenamed(
         {"cfus_id": "row_id", "cfus_email": "email", "cfus_password": "password"}
     )
-    return union_all([USERS.labelled(users), arrived[SIDE_ROWS]]).select(
+    people = union_all([USERS.labelled(users), SIDE_ROWS.labelled(arrived[SIDE_ROWS])])
+    return people.withColumnsRenamed({"region": "dst_region", "tenant_id": "dst_id"}).select(
         "request_id", "table_name", "row_id", "dst_region", "dst_id", "email", "password"
     )
 
@@ -94,7 +186,9 @@ def transfer_masked_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every accepted transfer in both of its regions, and return the appended rows."""
     store = Snapshot(spark, data_dir).open_store()
-    entries = transfers.audit_rows(_moves(store, *TRANSFER_JOBS), RUN_TIME)
+    moves = _moves(store, *TRANSFER_JOBS, allocate=False)
+    rekeyed = transfers.allocate_ids(moves.where("NOT keep_id"), store.read(REGISTRY))
+    entries = transfers.audit_rows(moves.where("keep_id").unionByName(rekeyed), RUN_TIME)
     with store.draft() as draft:
         transfer.append_audit(draft, entries)
     return entries
@@ -103,12 +197,11 @@ def append_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_destination_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert re-keyed tenants' settings, pointed at their new region and disconnected if masked."""
     store = Snapshot(spark, data_dir).open_store()
-    moved = tenants.relocate(store.read(SETTINGS.name), SETTINGS, _moves(store, REKEY_JOB))
-    settled = tenants.point_at_region(moved, transfer.REGION_ADDRESSES)
-    settled = masking.INTEGRATION.apply(settled, F.col("mask"))
+    moving = arrivals.leaving(_moves(store, REKEY_JOB), "request_id")
+    rows = tenants.join_tenants(store.read(SETTINGS.name), SETTINGS, moving, "inner")
     with store.draft() as draft:
-        arrivals = partitions.load_tenants(draft, SETTINGS, settled)
-    return arrivals.select("request_id", *store.read(SETTINGS.name).columns)
+        arrived = partitions.load_tenants(draft, SETTINGS, arrivals.arriving(SETTINGS, rows))
+    return arrived.select("request_id", *store.read(SETTINGS.name).columns)
 
 
 def soft_disable_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +217,8 @@ def soft_disable_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_tenant_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the users by tenant range, load arriving tenants into their ranges, and count them."""
     store = Snapshot(spark, data_dir).open_store()
-    partitions.partition_by_tenant(store, USERS, TENANT_RANGES)
+    with store.draft() as draft:
+        partitions.partition_by_tenant(draft, USERS)
     moves = _moves(store, KEEP_ID_JOB)
     with store.draft() as draft:
         leaving = draft.read(USERS.name, USERS.keys_of(transfers.sources_of(moves)))
@@ -139,7 +233,8 @@ def write_tenant_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_tenant_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accounts by tenant range, drop the retiring tenants, and read the rest back."""
     store = Snapshot(spark, data_dir).open_store()
-    partitions.partition_by_tenant(store, SIDE_ROWS, TENANT_RANGES, table_name=ACCOUNTS)
+    with store.draft() as draft:
+        partitions.partition_by_tenant(draft, SIDE_ROWS, partitions.IDS_PER_FOLDER)
     retiring = transfers.sources_of(_moves(store, KEEP_ID_JOB).where("retire"))
     with store.draft() as draft:
         transfer.drop_accounts(draft, retiring)

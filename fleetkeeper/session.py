@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One transfer compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few hundred folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 MAX_CONCURRENT_JOBS = 8
 

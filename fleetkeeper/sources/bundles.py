@@ -8,21 +8,26 @@ thus serves as the completion marker and leaves out whatever an unfinished expor
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import astuple, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetkeeper.errors import Refused, VerificationFailed
-from fleetkeeper.model import CATALOG, TENANT_TABLES, TenantTable
+from fleetkeeper.model import CATALOG, TenantTable
 from fleetkeeper.operators.catalog import TABLE_ID, active_tables
-from fleetkeeper.operators.frames import lookup, union_all
-from fleetkeeper.operators.tenants import join_tenants
-from fleetkeeper.session import in_parallel
+from fleetkeeper.operators.frames import lookup, union_all, union_with_defaults
+from fleetkeeper.operators.reconcile import row_counts
+from fleetkeeper.operators.tenants import join_tenants, near_tenants
+from fleetkeeper.session import in_parallel, materialize
+from fleetkeeper.sources.catalog import MovingTables
 from fleetkeeper.sources.store import TableStore, Version
 
 MANIFEST = "manifest"
 TENANTS = "tenants"
+# Where the sources' schemas differ, each row lists the columns that its own source has.
+SOURCE_COLUMNS = "source_columns"
 
 # Whose rows these are: the tenant's source region and id, and the id that they are bundled under.
 _OWNER = ["region", "tenant_id", "bundled_id"]
@@ -36,6 +41,10 @@ class Bundle:
         self._content = TableStore(spark, folder).current()
         if not self._content.has(MANIFEST):
             raise Refused(f"there is no complete bundle in {folder}")
+        self.tables = [
+            TenantTable(name, tenant_column, tuple(row_key), schema_name)
+            for name, tenant_column, row_key, schema_name in self._content.marks["tables"]
+        ]
 
     def manifest(self) -> DataFrame:
         """The ``row_count`` of every tenant in every active table, empty ones included."""
@@ -56,9 +65,16 @@ class Bundle:
         return self.rows(table).where(own).drop("tenant_id")
 
     def faults(self) -> DataFrame:
-        """The entries in which the manifest and the files disagree."""
+        """The entries in which the files disagree with the manifest, and so with the source."""
+
+        def entries(table: TenantTable) -> DataFrame:
+            rows = self.rows(table).withColumnRenamed("tenant_id", "source_id")
+            return table.labelled(rows).selectExpr(
+                *TABLE_ID, "source_id AS tenant_id", "tenant_id AS bundled_id", "true AS held"
+            )
+
         return (
-            union_all([self._content.read(MANIFEST), _entries(self._content)])
+            union_all([self._content.read(MANIFEST), *map(entries, self.tables)])
             .groupBy(_ENTRY)
             .agg(F.expr("max(row_count) AS expected"), F.expr("count(held) AS found"))
             .where("NOT expected <=> found")
@@ -69,11 +85,41 @@ class Bundle:
             raise VerificationFailed(f"the bundle doesn't match its manifest: {fault}")
 
 
-def active_rows(source: Version, table: TenantTable, tenants: DataFrame) -> DataFrame:
-    """The tenants' rows in a table, where it is active, joined to the columns of ``tenants``."""
-    rows = join_tenants(source.read(table.name, table.keys_of(tenants)), table, tenants, "inner")
-    active = active_tables(source.read(CATALOG))
-    return lookup(table.labelled(rows), active, TABLE_ID, "left_semi").select(rows.columns)
+class Cut:
+    """Some tenants' share of all active tables. Scans are pruned to their partitions and ids."""
+
+    def __init__(self, source: Version, tenants: DataFrame):
+        self.catalog = MovingTables(source)
+        self._source, self._tenants = source, tenants
+        near = near_tenants(tenants)
+
+        def parts(table: TenantTable) -> list[DataFrame]:
+            folders = source.folders(table.name, table.keys_of(tenants))
+            layout = replace(source.layout(table.name), folders=folders)
+            wanted = near(table) & self.catalog.is_active(table)
+            return [source.scan(part).where(wanted) for _, part in layout.parts()]
+
+        found = in_parallel(source.spark, [partial(parts, table) for table in self.catalog.stored])
+        self._parts = dict(zip(self.catalog.stored, found, strict=True))
+
+    def by_schema(self, table: TenantTable) -> list[DataFrame]:
+        """The rows, joined to the columns of the tenants; one frame per schema of the table."""
+        return [join_tenants(part, table, self._tenants, "inner") for part in self._parts[table]]
+
+    def rows(self, table: TenantTable) -> DataFrame:
+        """The same in one frame, with `SOURCE_COLUMNS` if there are several schemas."""
+        parts = self._parts[table]
+        if len(parts) > 1:
+            parts = [part.withColumn(SOURCE_COLUMNS, F.lit(part.columns)) for part in parts]
+        return join_tenants(union_with_defaults(parts), table, self._tenants, "inner")
+
+    def manifest(self, tenants: DataFrame) -> DataFrame:
+        """Each tenant's ``row_count`` in each active table, counted in the source itself."""
+        counts = row_counts(
+            {t: union_all(p.select(t.key) for p in ps) for t, ps in self._parts.items()}
+        )
+        listed = lookup(tenants, active_tables(self._source.read(CATALOG)), ["region"], "inner")
+        return lookup(listed, counts, [*TABLE_ID, "tenant_id"]).fillna({"row_count": 0})
 
 
 def export_bundle(
@@ -86,7 +132,7 @@ def export_bundle(
     by_tenant: bool = True,
     prepare: Callable[[TenantTable, DataFrame], DataFrame] = lambda table, rows: rows,
 ) -> Bundle:
-    """Export ``tenants``, registry rows with a ``tenant_id``, in one scan of each table.
+    """Export ``tenants``, registry rows with a ``tenant_id``, from every table of the catalog.
 
     Names that share an id share its rows, which are written once.
 
@@ -100,34 +146,20 @@ def export_bundle(
     spark = source.spark
     with TableStore(spark, folder).draft() as bundle:
         tenants = bundle.put(TENANTS, tenants.withColumn("bundled_id", F.col(rekey_to)))
-        owners = tenants.select(*_OWNER, *carry).distinct()
+        cut = Cut(source, materialize(tenants.select(*_OWNER, *carry).distinct(), "owners"))
 
         def export(table: TenantTable) -> None:
             ids = {
                 "tenant_id": F.col(table.tenant_column),
                 table.tenant_column: F.col("bundled_id"),
             }
-            rows = prepare(table, active_rows(source, table, owners)).withColumns(ids)
+            rows = prepare(table, cut.rows(table)).withColumns(ids)
             if by_tenant:
                 # Unlike repartitioning, rebalancing splits a huge tenant over several tasks.
                 rows = rows.hint("rebalance", *_OWNER).sortWithinPartitions(*_OWNER)
             bundle.put(table.name, rows.drop("bundled_id"))
 
-        in_parallel(spark, [partial(export, table) for table in TENANT_TABLES])
-        counts = _entries(bundle).groupBy(_ENTRY).agg(F.expr("count(*) AS row_count"))
-        listed = lookup(tenants, active_tables(source.read(CATALOG)), ["region"], "inner")
-        manifest = lookup(listed.select("account_name", *_ENTRY), counts, _ENTRY)
-        bundle.put(MANIFEST, manifest.fillna(0))
+        in_parallel(spark, [partial(export, table) for table in cut.catalog.stored])
+        bundle.put(MANIFEST, cut.manifest(tenants.select("account_name", *_OWNER)))
+        bundle.marks["tables"] = [astuple(table) for table in cut.catalog.stored]
     return Bundle(spark, folder)
-
-
-def _entries(content: Version) -> DataFrame:
-    """The manifest entry that each row in the files belongs to."""
-
-    def entries(table: TenantTable) -> DataFrame:
-        rows = content.read(table.name).withColumnRenamed("tenant_id", "source_id")
-        return table.labelled(rows).selectExpr(
-            *TABLE_ID, "source_id AS tenant_id", "tenant_id AS bundled_id", "true AS held"
-        )
-
-    return union_all(map(entries, TENANT_TABLES))

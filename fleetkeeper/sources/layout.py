@@ -2,75 +2,103 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from urllib.parse import unquote
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from fleetkeeper.functions.columns import INDEX_POSITION, NOT_NULL, quoted
-from fleetkeeper.operators.frames import conform
+from fleetkeeper.operators.frames import empty_rows
 from fleetkeeper.sources.files import Folder
 
-PARTITION = "partition"
+TABLES = "tables"
+# The schema of a table in the regions that don't have it.
+ABSENT = StructType().add("region", "string")
+
+Scope = Mapping[str, str]
+
+# Spark would file an empty text under null, so folder names spell both out.
+_SPELLED = {"(null)": None, "(empty)": ""}
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A schema, SQL to partition by if any, and the folders that hold each partition."""
+    """A table's schema, its partition columns and its current folders.
+
+    ``partition_by`` maps a column to SQL for the partition value that follows from it. Partitions
+    that were migrated ahead of the others have their schema in ``variants``, where the last match
+    counts. If the last partition column is a tenant id, ``bounds`` names the table of its ranges.
+    """
 
     schema: StructType
-    partition_by: str | None = None
-    folders: Mapping[str, list[str]] = field(default_factory=dict)
+    partition_by: Mapping[str, str] = field(default_factory=dict)
+    folders: Sequence[str] = field(default_factory=list)
+    variants: Sequence[tuple[Scope, StructType]] = field(default_factory=list)
+    bounds: str | None = None
 
     @classmethod
     def from_json(cls, stored: dict) -> Layout:
-        return cls(StructType.fromJson(stored["schema"]), stored["partition_by"], stored["folders"])
+        variants = [(scope, StructType.fromJson(schema)) for scope, schema in stored["variants"]]
+        return cls(
+            **stored | {"schema": StructType.fromJson(stored["schema"]), "variants": variants}
+        )
 
     def to_json(self) -> dict:
-        return vars(self) | {"schema": self.schema.jsonValue()}
-
-    @property
-    def paths(self) -> list[str]:
-        return [name for names in self.folders.values() for name in names]
-
-    def touched_by(self, keys: DataFrame | None) -> Layout:
-        """The partitions that may hold ``keys``; all of them if that can't be narrowed down."""
-        if keys is None or not self.partition_by or not self.folders:
-            return self
-        names = {name for (name,) in keys.select(self._partition_name()).distinct().collect()}
-        return self.without(self.folders.keys() - names)
-
-    def without(self, partitions: Collection[str]) -> Layout:
-        return replace(self, folders={p: f for p, f in self.folders.items() if p not in partitions})
-
-    def plus(self, other: Layout) -> Layout:
-        added = {p: [*self.folders.get(p, []), *f] for p, f in other.folders.items()}
-        return replace(self, folders={**self.folders, **added})
-
-    def read(self, spark: SparkSession, root: Folder) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*map(root.resolve, self.paths))
-
-    def write(self, rows: DataFrame, root: Folder, name: str) -> Layout:
-        """Write rows in this manner to the new folder ``name``, and return where they lie."""
-        if rows.schema.simpleString() != self.schema.simpleString():
-            rows = conform(rows, self.schema)
-        writer = self._arranged(self._guarded(rows)).write
-        if not self.partition_by:
-            writer.parquet(root.resolve(name))
-            return replace(self, folders={"": [name]})
-        writer.partitionBy(PARTITION).parquet(root.resolve(name))
-        folders = {
-            unquote(entry.removeprefix(f"{PARTITION}=")): [f"{name}/{entry}"]
-            for entry in root.list(name)
+        variants = [(scope, schema.jsonValue()) for scope, schema in self.variants]
+        return vars(self) | {"schema": self.schema.jsonValue(), "variants": variants}
+
+    def schema_of(self, scope: Scope) -> StructType:
+        matching = (schema for own, schema in self.variants[::-1] if own.items() <= scope.items())
+        return next(matching, self.schema)
+
+    def parts(self, scope: Scope | None = None) -> list[tuple[Column, Layout]]:
+        """For each schema within ``scope``: which rows have it, and the folders that do."""
+        scope = scope or {}
+        inside = [v for v in self.variants if {**v[0], **scope} == {**scope, **v[0]} != scope]
+        narrowed = replace(self, schema=self.schema_of(scope), variants=inside)
+        schemas, number = [narrowed.schema], F.lit(0)
+        for own, schema in inside:
+            schemas += [schema] * (schema not in schemas)
+            number = F.when(within(own), schemas.index(schema)).otherwise(number)
+        held = [[] for _ in schemas]
+        for folder in self.folders:
+            held[schemas.index(narrowed.schema_of(partition_of(folder)))].append(folder)
+        present = [at for at, schema in enumerate(schemas) if schema.names != ABSENT.names] or [0]
+        return [
+            (number == at, replace(self, schema=schemas[at], folders=held[at], variants=[]))
+            for at in present
+        ]
+
+    def read(self, spark: SparkSession, root: Folder, scope: Scope | None = None) -> DataFrame:
+        """Scan the folders with ``schema``. Spark prunes them by the scope's partition columns."""
+        if not self.folders:
+            return empty_rows(spark, self.schema)
+        levels = [StructField(f"by_{name}", StringType()) for name in self.partition_by]
+        reader = spark.read.schema(StructType([*self.schema, *levels]))
+        if levels:
+            reader = reader.option("basePath", root.resolve(TABLES))
+        rows = reader.parquet(*map(root.resolve, self.folders))
+        for name in self.partition_by.keys() & (scope or {}):
+            rows = rows.where(F.col(f"by_{name}") == _spelled(F.lit(scope[name])))
+        rows = rows.where(within(scope)) if scope else rows
+        return rows.select(*map(quoted, self.schema.names)) if levels else rows
+
+    def write(self, rows: DataFrame, root: Folder, name: str) -> list[str]:
+        """Write rows below the new folder ``name``, and return the folders that hold them."""
+        levels = {
+            f"by_{column}": _spelled(F.expr(sql)) for column, sql in self.partition_by.items()
         }
-        return replace(self, folders=folders)
-
-    def _partition_name(self) -> Column:
-        text = f"url_encode(CAST({self.partition_by} AS string))"
-        return F.expr(f"decode({text}, NULL, '(null)', '', '(empty)', {text})")
+        arranged = self._arranged(self._guarded(rows).withColumns(levels), list(levels))
+        arranged.write.partitionBy(*levels).parquet(root.resolve(name))
+        folders = [name]
+        for _ in levels:
+            folders = [f"{folder}/{entry}" for folder in folders for entry in root.list(folder)]
+        return folders
 
     def _guarded(self, rows: DataFrame) -> DataFrame:
         """Make the write fail on a null in a NOT NULL column."""
@@ -79,18 +107,36 @@ class Layout:
             rows = rows.where(check.isNull())
         return rows
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, levels: list[str]) -> DataFrame:
         """Distribute rows over files: in index order if there is an index, else by partition."""
-        partition = [PARTITION] if self.partition_by else []
-        if partition:
-            rows = rows.withColumn(PARTITION, self._partition_name())
         indexed = [column for column in self.schema if INDEX_POSITION in column.metadata]
         if not indexed:
-            # Rebalancing gathers a small partition into one file and splits a large one.
-            return rows.hint("rebalance", PARTITION) if partition else rows
+            # Rebalancing gathers a small partition into one file and splits a large one. Regions
+            # are so few that they aren't worth a shuffle.
+            return rows.hint(
+                "rebalance", *levels
+            ) if self.partition_by.keys() - {"region"} else rows
         indexed.sort(key=lambda column: column.metadata[INDEX_POSITION])
-        order = [*partition, *(quoted(column.name) for column in indexed)]
+        order = [*levels, *(quoted(column.name) for column in indexed)]
         # Ties are broken by the other whole numbers, so that a hot value can span several files.
         numbers = [quoted(c.name) for c in self.schema if isinstance(c.dataType, IntegralType)]
         ranged = rows.repartitionByRange(*order, F.xxhash64(*order, *numbers))
         return ranged.sortWithinPartitions(*order)
+
+
+def partition_of(folder: str) -> dict[str, str | None]:
+    """The partition values in the name of a folder that `Layout.write` made."""
+    levels = (entry.split("=", 1) for entry in folder.split("/")[3:] if folder.startswith(TABLES))
+    spelled = {name.removeprefix("by_"): unquote(value) for name, value in levels}
+    return {name: _SPELLED.get(value, unquote_plus(value)) for name, value in spelled.items()}
+
+
+def within(scope: Scope) -> Column:
+    return reduce(
+        and_, (F.col(name).eqNullSafe(value) for name, value in scope.items()), F.lit(True)
+    )
+
+
+def _spelled(value: Column) -> Column:
+    text = F.url_encode(value.cast("string"))
+    return F.when(text.isNull(), "(null)").when(text == "", "(empty)").otherwise(text)

@@ -5,12 +5,8 @@ writes every change to a fresh folder, and a small JSON file then names the fold
 current. Readers see all changes of a draft or none, together with the marks by which a job
 remembers how far it got. Nothing is ever overwritten or removed.
 
-Two things keep a change from rewriting a whole table:
-
-* A table may be partitioned by a SQL expression. A rewrite that is told which keys it is
-  ``touching`` reads and writes only their partitions.
-* A change may be given a scope such as ``region="EU"``. Those rows then get folders and a schema
-  of their own, which is how one region is migrated ahead of the others.
+A table is exactly the rows in its current folders, and a change replaces whole partitions. If it
+has a scope such as ``region="EU"``, the table is first partitioned by the scope's columns.
 """
 
 from __future__ import annotations
@@ -18,34 +14,34 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial, reduce
 from operator import and_
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetkeeper.errors import ConcurrentChange, Refused
-from fleetkeeper.functions.columns import DEFAULT, default_of
-from fleetkeeper.operators.frames import union_all
+from fleetkeeper.operators.frames import conform, union_with_defaults
+from fleetkeeper.operators.ranges import locate_partitions, range_owners
 from fleetkeeper.session import in_parallel
 from fleetkeeper.sources.files import Folder
-from fleetkeeper.sources.layout import Layout
+from fleetkeeper.sources.layout import TABLES, Layout, Scope, partition_of, within
 
-Scope = frozenset[tuple[str, str]]
 Change = Callable[[DataFrame], DataFrame]
-
-WHOLE: Scope = frozenset()
+# Rows whose columns tell which partitions are meant, or those partitions' folders.
+Touching = DataFrame | Sequence[str] | None
+Levels = Mapping[str, str] | None
 
 
 class Version:
     """The tables and marks of a store at one moment."""
 
-    def __init__(self, store: TableStore, tables: dict[str, dict[Scope, Layout]], marks: dict):
+    def __init__(self, store: TableStore, tables: dict[str, Layout], marks: dict):
         self.spark = store.spark
         self.tables = tables
         self.marks: dict[str, Any] = marks
@@ -54,165 +50,178 @@ class Version:
     def has(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str, touching: DataFrame | None = None, **scope: str) -> DataFrame:
-        """A table's rows within ``scope``, if given only from the partitions of ``touching``.
-
-        If scopes with different schemas are read together, the result has all their columns.
-        Rows that lack a column show its declared default, or else null.
-        """
-        layouts = self.layouts(table, **scope)
-        fields = (column for layout in layouts.values() for column in layout.schema)
-        defaulted = {column.name: column for column in fields if DEFAULT in column.metadata}
-
-        def rows_of(own: Scope, layout: Layout) -> DataFrame:
-            rows = self._owned(self._scan(layout.touched_by(touching)), table, own)
-            lacking = [
-                default_of(column).alias(name, metadata=column.metadata)
-                for name, column in defaulted.items()
-                if name not in layout.schema.names
-            ]
-            return rows.select("*", *lacking) if lacking else rows
-
-        return union_all(rows_of(own, layout) for own, layout in layouts.items())
-
-    def layouts(self, table: str, **scope: str) -> dict[Scope, Layout]:
-        """The layout that serves ``scope``, followed by those of the narrower scopes inside it."""
+    def layout(self, table: str) -> Layout:
         if not self.has(table):
             raise Refused(f"there is no table {table} in {self._folder.uri}")
-        wanted, stored = frozenset(scope.items()), self.tables[table]
-        for own in stored:
-            nested = own <= wanted or own >= wanted
-            if not nested and len(dict(own | wanted)) == len(own | wanted):
-                raise Refused(f"scope {scope} cuts across scope {dict(own)} of {table}")
-        nearest = max((own for own in stored if own <= wanted), key=len)
-        return {wanted: stored[nearest]} | {own: stored[own] for own in stored if own > wanted}
-
-    def partitioning(self, table: str, **scope: str) -> str | None:
-        return self.layouts(table, **scope)[frozenset(scope.items())].partition_by
-
-    def partitions(self, table: str, **scope: str) -> set[str]:
-        return {name for layout in self.layouts(table, **scope).values() for name in layout.folders}
-
-    def size(self, table: str) -> int:
-        """The bytes in a table's folders."""
-        names = {name for layout in self.layouts(table).values() for name in layout.paths}
-        return sum(map(self._folder.size, names))
-
-    def _scan(self, layout: Layout) -> DataFrame:
-        return layout.read(self.spark, self._folder)
-
-    def _owned(self, rows: DataFrame, table: str, scope: Scope) -> DataFrame:
-        """Keep the rows that are in ``scope`` and in no narrower scope with its own layout."""
-        conditions = [~_within(own) for own in self.tables[table] if own > scope]
-        if scope:
-            conditions.append(_within(scope))
-        return rows.where(reduce(and_, conditions)) if conditions else rows
+        return self.tables[table]
+
+    def read(self, table: str, touching: Touching = None, **scope: str) -> DataFrame:
+        """A table's rows within ``scope``. Partitions of several schemas show all their columns."""
+        return self.scan(replace(self.layout(table), folders=self.folders(table, touching)), scope)
+
+    def scan(self, layout: Layout, scope: Scope | None = None) -> DataFrame:
+        parts = [part.read(self.spark, self._folder, scope) for _, part in layout.parts(scope)]
+        return union_with_defaults(parts)
+
+    def folders(self, table: str, touching: Touching = None) -> list[str]:
+        """The folders of the partitions that rows like ``touching`` fall into."""
+        layout = self.layout(table)
+        if not isinstance(touching, DataFrame):
+            return list(layout.folders if touching is None else touching)
+        levels = {
+            name: sql for name, sql in layout.partition_by.items() if name in touching.columns
+        }
+        if layout.bounds:
+            tenant_column = list(layout.partition_by)[-1]
+            if {tenant_column, *range_owners(self.read(layout.bounds))} <= set(touching.columns):
+                touching = self._located(layout, touching)
+            else:
+                levels.pop(tenant_column, None)
+        if not levels or not layout.folders:
+            return list(layout.folders)
+        values = touching.selectExpr(*(f"CAST({sql} AS string)" for sql in levels.values()))
+        wanted = set(map(tuple, values.distinct().collect()))
+        return [f for f in layout.folders if tuple(map(partition_of(f).get, levels)) in wanted]
+
+    def partitions(self, table: str, column: str) -> set[str | None]:
+        return {partition_of(folder).get(column) for folder in self.layout(table).folders}
+
+    def _located(self, layout: Layout, rows: DataFrame) -> DataFrame:
+        return locate_partitions(rows, list(layout.partition_by)[-1], self.read(layout.bounds))
 
 
 class Draft(Version):
-    """A version in the making. It reads its own writes; threads may write different tables."""
+    """A version in the making. It reads its own writes; threads take turns at each table."""
 
     def __init__(self, store: TableStore, base: Version):
         super().__init__(store, dict(base.tables), dict(base.marks))
-        self._lock = threading.Lock()
+        self._turns: dict[str, threading.RLock] = {}
 
     def attach(self, table: str, uri: str, schema: StructType) -> None:
         """List existing Parquet data as a table, without copying it."""
-        self.tables[table] = {WHOLE: Layout(schema, folders={"": [uri]})}
+        self.tables[table] = Layout(schema, folders=[uri])
 
-    def create_if_absent(self, table: str, schema: StructType, partition_by: str | None = None):
-        self.tables.setdefault(table, {WHOLE: Layout(schema, partition_by)})
+    def create_if_absent(self, table: str, schema: StructType, partition_by: Levels = None) -> None:
+        self.tables.setdefault(table, Layout(schema, partition_by or {}))
 
-    def put(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, **scope: str
-    ) -> DataFrame:
-        """Make ``rows``, with their schema, the content of a table or scope. Reads them back."""
-        self.create_if_absent(table, rows.schema)
-        written = self._write(table, rows, Layout(rows.schema, partition_by))
-        own = frozenset(scope.items())
-        self._set(table, own, written, superseded=self.layouts(table, **scope))
-        return self._scan(written)
+    def put(self, table: str, rows: DataFrame, partition_by: Levels = None) -> DataFrame:
+        """Make ``rows``, with their schema, the content of a table. Reads them back."""
+        layout = Layout(rows.schema, partition_by or {})
+        self.tables[table] = replace(layout, folders=self._write(table, layout, rows))
+        return self.read(table)
 
     def put_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several whole tables side by side."""
         in_parallel(self.spark, [partial(self.put, *entry) for entry in tables.items()])
 
-    def append(self, table: str, rows: DataFrame, **scope: str) -> DataFrame:
-        """Add rows to a table, creating it if absent. Reads the added rows back."""
-        self.create_if_absent(table, rows.schema)
-
-        def extend(own: Scope, layout: Layout) -> DataFrame:
-            written = self._write(table, self._owned(rows, table, own), layout)
-            self._set(table, own, layout.plus(written))
-            return self._scan(written)
-
-        return self._in_each_layout(table, scope, extend)
+    def put_scopes(
+        self, table: str, contents: Sequence[tuple[Sequence[Scope], DataFrame]]
+    ) -> DataFrame:
+        """Replace groups of scopes by rows that bring their own schema. Reads those back."""
+        with self._turn(table):
+            added = [(scope, rows.schema) for scopes, rows in contents for scope in scopes]
+            self.truncate(table, *(scope for scope, _ in added))
+            old = self.layout(table)
+            writes = [
+                partial(self._write, table, replace(old, schema=r.schema), r) for _, r in contents
+            ]
+            written = sum(in_parallel(self.spark, writes), [])
+            kept = [v for v in old.variants if not any(s.items() <= v[0].items() for s, _ in added)]
+            self.tables[table] = replace(old, folders=old.folders + written, variants=kept + added)
+            return self.read(table, written)
 
-    def append_unseen(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, creating it if absent. Reads the added rows back."""
+        with self._turn(table):
+            self.create_if_absent(table, rows.schema)
+            before = self.layout(table)
+            added = self.rewrite(table, lambda _: rows, touching=[])
+            if not before.partition_by and added.isEmpty():
+                self.tables[table] = before
+            return added
+
+    def append_unseen(
+        self, table: str, rows: DataFrame, key: Sequence[str], partition_by: Levels = None
+    ) -> DataFrame:
         """Append the distinct rows whose key the table lacks, looking only in their partitions."""
+        self.create_if_absent(table, rows.schema, partition_by)
         unseen = rows.distinct()
-        if self.has(table) and self.partitions(table):
+        if self.layout(table).folders:
             # This way a small batch can be broadcast, and the stored keys need no shuffle.
             seen = self.read(table, rows).join(unseen, list(key), "left_semi")
             unseen = unseen.join(seen.select(*key), list(key), "left_anti")
         return self.append(table, unseen)
 
     def rewrite(
-        self, table: str, change: Change, touching: DataFrame | None = None, **scope: str
+        self, table: str, change: Change, touching: Touching = None, into: Layout | None = None
     ) -> DataFrame:
-        """Replace stored rows by ``change`` of them, keeping the schema. Reads those back."""
-
-        def replace_touched(own: Scope, layout: Layout) -> DataFrame:
-            touched = layout.touched_by(touching)
-            written = self._write(table, self._changed(table, own, touched, change), layout)
-            self._set(table, own, layout.without(touched.folders).plus(written))
-            return self._scan(written)
-
-        return self._in_each_layout(table, scope, replace_touched)
+        """Replace the touched partitions by ``change`` of their rows. Reads those back.
 
-    def rebuild(
-        self, table: str, change: Change, partition_by: str | None = None, **scope: str
-    ) -> DataFrame:
+        The table takes on the layout ``into``. If that is partitioned otherwise, all is touched.
+        """
+        with self._turn(table):
+            old = self.layout(table)
+            new = into or old
+            touched = self.folders(
+                table, touching if new.partition_by == old.partition_by else None
+            )
+
+            def write(owned: Column, part: Layout) -> list[str]:
+                rows = change(self.scan(part)).where(owned)
+                return self._write(table, replace(new, schema=part.schema), rows)
+
+            parts = replace(old, folders=touched).parts()
+            written = sum(in_parallel(self.spark, [partial(write, *part) for part in parts]), [])
+            self.tables[table] = replace(new, folders=sorted({*old.folders} - {*touched}) + written)
+            return self.scan(replace(new, folders=written))
+
+    def rewrite_scope(self, table: str, change: Change, touching: Touching = None, **scope: str):
+        """Like `rewrite`, but ``change`` sees only the rows within ``scope``."""
+        with self._turn(table):
+            self._split_by(table, scope, lambda rows: rows)
+            inside = [f for f in self.folders(table, touching) if _holds(f, scope)]
+            return self.rewrite(table, change, inside)
+
+    def rebuild(self, table: str, change: Change) -> DataFrame:
         """Write all partitions anew, with the schema that ``change`` gives them."""
-
-        def replace_all(own: Scope, layout: Layout) -> DataFrame:
-            rows = self._changed(table, own, layout, change)
-            shape = Layout(rows.schema, partition_by or layout.partition_by)
-            written = self._write(table, rows, shape)
-            self._set(table, own, written)
-            return self._scan(written)
-
-        return self._in_each_layout(table, scope, replace_all)
-
-    def truncate(self, table: str, partitions: Collection[str] | None = None, **scope: str) -> None:
-        """Empty a table or some of its partitions. The schema stays, and no row is read."""
-        for own, layout in self.layouts(table, **scope).items():
-            emptied = layout.folders if partitions is None else partitions
-            self._set(table, own, layout.without(emptied))
-
-    def copy(self, table: str, new_name: str) -> None:
-        """List a table's folders under another name too. From then on each changes by itself."""
-        self.tables[new_name] = self.layouts(table)
-
-    def drop(self, table: str) -> None:
-        del self.tables[table]
-
-    def _set(self, table: str, scope: Scope, layout: Layout, superseded: Collection[Scope] = ()):
-        with self._lock:
-            kept = {own: old for own, old in self.tables[table].items() if own not in superseded}
-            self.tables[table] = kept | {scope: layout}
-
-    def _in_each_layout(
-        self, table: str, scope: Mapping[str, str], write: Callable[[Scope, Layout], DataFrame]
-    ) -> DataFrame:
-        writes = [partial(write, *entry) for entry in self.layouts(table, **scope).items()]
-        return union_all(in_parallel(self.spark, writes))
-
-    def _changed(self, table: str, scope: Scope, layout: Layout, change: Change) -> DataFrame:
-        return self._owned(change(self._owned(self._scan(layout), table, scope)), table, scope)
-
-    def _write(self, table: str, rows: DataFrame, layout: Layout) -> Layout:
-        fresh = f"tables/{quote(table, safe='')}/{uuid.uuid4().hex}"
+        old = self.layout(table)
+
+        def changed(schema: StructType) -> StructType:
+            return change(self.scan(Layout(schema))).schema
+
+        def write(owned: Column, part: Layout) -> list[str]:
+            rows = change(self.scan(part)).where(owned)
+            return self._write(table, replace(part, schema=rows.schema), rows)
+
+        folders = sum(in_parallel(self.spark, [partial(write, *part) for part in old.parts()]), [])
+        variants = [(scope, changed(schema)) for scope, schema in old.variants]
+        self.tables[table] = replace(
+            old, schema=changed(old.schema), folders=folders, variants=variants
+        )
+        return self.read(table)
+
+    def truncate(self, table: str, *scopes: Scope) -> None:
+        """Take the partitions within any of the scopes off a table. The schema stays."""
+        with self._turn(table):
+            outside = reduce(and_, (~within(scope) for scope in scopes))
+            self._split_by(table, [name for s in scopes for name in s], lambda r: r.where(outside))
+            kept = [f for f in self.folders(table) if not any(_holds(f, s) for s in scopes)]
+            self.tables[table] = replace(self.layout(table), folders=kept)
+
+    def _turn(self, table: str) -> threading.RLock:
+        return self._turns.setdefault(table, threading.RLock())
+
+    def _split_by(self, table: str, columns: Sequence[str], change: Change) -> None:
+        layout = self.layout(table)
+        if not layout.partition_by.keys() >= set(columns):
+            levels = {name: name for name in ("region", *columns)} | dict(layout.partition_by)
+            self.rewrite(table, change, into=replace(layout, partition_by=levels))
+
+    def _write(self, table: str, layout: Layout, rows: DataFrame) -> list[str]:
+        fresh = f"{TABLES}/of_table={quote(table, safe='')}/of_write=w{uuid.uuid4().hex}"
+        if rows.schema.simpleString() != layout.schema.simpleString():
+            rows = conform(rows, layout.schema)
+        rows = self._located(layout, rows) if layout.bounds else rows
         return layout.write(rows, self._folder, fresh)
 
 
@@ -233,11 +242,12 @@ class TableStore:
             while self.folder.exists(_version_file(self._latest + 1)):
                 self._latest += 1
             if self._loaded != self._latest:
-                text = self.folder.read_text(_version_file(self._latest))
-                self._current, self._loaded = Version(self, *_decode(text)), self._latest
+                stored = json.loads(self.folder.read_text(_version_file(self._latest)))
+                tables = {name: Layout.from_json(entry) for name, entry in stored["tables"].items()}
+                self._current, self._loaded = Version(self, tables, stored["marks"]), self._latest
             return self._current
 
-    def read(self, table: str, touching: DataFrame | None = None, **scope: str) -> DataFrame:
+    def read(self, table: str, touching: Touching = None, **scope: str) -> DataFrame:
         return self.current().read(table, touching, **scope)
 
     @contextmanager
@@ -246,72 +256,47 @@ class TableStore:
         base = self.current()
         draft = Draft(self, base)
         yield draft
-        if (draft.tables, draft.marks) != (base.tables, base.marks):
-            self._publish(base, draft)
+        if (draft.tables, draft.marks) == (base.tables, base.marks):
+            return
+        with self._lock:
+            latest = self.current()
+            tables = _swapped(base.tables, draft.tables, latest.tables)
+            marks = _swapped(base.marks, draft.marks, latest.marks)
+            text = json.dumps(
+                {"tables": {n: t.to_json() for n, t in tables.items()}, "marks": marks}
+            )
+            if not self.folder.publish_text(_version_file(self._latest + 1), text):
+                raise ConcurrentChange(f"another process is publishing to {self.folder.uri}")
+            self._latest += 1
+            self._current, self._loaded = Version(self, tables, marks), self._latest
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version doesn't read. Purging them is the operator's call."""
-        layouts = [each for scopes in self.current().tables.values() for each in scopes.values()]
-        used = {name for layout in layouts for name in layout.paths}
+        used = {name for layout in self.current().tables.values() for name in layout.folders}
         parents = {name[:end] for name in used for end, char in enumerate(name) if char == "/"}
 
         def unused(name: str) -> Iterator[str]:
-            if name in parents or name == "tables":
+            if name in parents or name == TABLES:
                 for entry in self.folder.list(name):
                     yield from unused(f"{name}/{entry}")
             elif name not in used:
                 yield self.folder.resolve(name)
 
-        return list(unused("tables"))
-
-    def _publish(self, base: Version, draft: Draft) -> None:
-        with self._lock:
-            latest = self.current()
-            tables = {}
-            for table in {*latest.tables, *draft.tables}:
-                sides = (version.tables.get(table, {}) for version in (base, draft, latest))
-                if layouts := _merge(table, *sides, clash=lambda a, b: a <= b or b <= a):
-                    tables[table] = layouts
-            marks = _merge("a mark", base.marks, draft.marks, latest.marks, clash=str.__eq__)
-            next_file = _version_file(self._latest + 1)
-            if not self.folder.publish_text(next_file, _encode(tables, marks)):
-                raise ConcurrentChange(f"another process is publishing to {self.folder.uri}")
-            self._latest += 1
-            self._current, self._loaded = Version(self, tables, marks), self._latest
+        return list(unused(TABLES))
 
 
-def _within(scope: Scope) -> Column:
-    return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in sorted(scope)))
+def _holds(folder: str, scope: Scope) -> bool:
+    return scope.items() <= partition_of(folder).items()
 
 
-def _merge(what: str, base: dict, ours: dict, theirs: dict, clash: Callable[..., bool]) -> dict:
-    """Combine two sets of changes to ``base``, unless they concern the same entries."""
-    our_keys, their_keys = (
-        {key for key in {*base, *side} if base.get(key) != side.get(key)} for side in (ours, theirs)
-    )
-    agreed = {key for key in our_keys if ours.get(key) == theirs.get(key)}
-    if any(clash(a, b) for a in our_keys - agreed for b in their_keys - agreed):
-        raise ConcurrentChange(f"{what} was changed by another job meanwhile")
-    kept = {key: value for key, value in theirs.items() if key not in our_keys}
-    return kept | {key: value for key, value in ours.items() if key in our_keys}
+def _swapped(found: dict, left: dict, latest: dict) -> dict:
+    """Swap in the entries that a draft changed, provided that they still are as it found them."""
+    changed = {name for name in found | left if found.get(name) != left.get(name)}
+    if stale := sorted(name for name in changed if found.get(name) != latest.get(name)):
+        raise ConcurrentChange(f"{stale[0]} was changed by another job meanwhile")
+    kept = {name: entry for name, entry in latest.items() if name not in changed}
+    return kept | {name: left[name] for name in changed & left.keys()}
 
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
-
-
-def _encode(tables: dict[str, dict[Scope, Layout]], marks: dict) -> str:
-    entries = [
-        {"table": table, "scope": dict(scope), **layout.to_json()}
-        for table in sorted(tables)
-        for scope, layout in tables[table].items()
-    ]
-    return json.dumps({"layouts": entries, "marks": marks})
-
-
-def _decode(text: str) -> tuple[dict[str, dict[Scope, Layout]], dict]:
-    stored, tables = json.loads(text), {}
-    for entry in stored["layouts"]:
-        scope = frozenset(entry["scope"].items())
-        tables.setdefault(entry["table"], {})[scope] = Layout.from_json(entry)
-    return tables, stored["marks"]

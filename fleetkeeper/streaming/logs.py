@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetkeeper.functions.times import hour_start, week_start_sql
+from fleetkeeper.functions.times import by_week, hour_start, week_start
 from fleetkeeper.operators import failover, logs
 from fleetkeeper.operators.frames import lookup
 from fleetkeeper.session import in_parallel, materialize
@@ -22,9 +22,12 @@ HOURLY_TALLIES = "monitor_hourly_tallies"
 HOURLY_COUNTS = "monitor_hourly_counts"
 QUARANTINED_LINES = "quarantined_monitor_lines"
 RUN_MARKERS = "monitor_run_markers"
+MARKER_WEEKS = "monitor_marker_weeks"
 STUCK_RUNS = "stuck_runs"
 
 _LINE = ["source", "line_no"]
+# Lines without a usable time are filed by their number.
+_BY_LINE = {"line_no": "line_no DIV 65536"}
 
 
 @dataclass(frozen=True)
@@ -43,15 +46,14 @@ class FailoverStream(StreamJob):
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         events = failover.parse_hook_calls(batch)
         invalid = events.where("NOT valid").select(*_LINE, "line_text")
-        quarantine = partial(draft.append_unseen, INVALID_EVENTS, invalid, _LINE)
+        quarantine = partial(draft.append_unseen, INVALID_EVENTS, invalid, _LINE, _BY_LINE)
         decide = partial(self._decide, draft, events.where("valid").drop("line_text"))
         in_parallel(draft.spark, [decide, quarantine])
 
     def _decide(self, draft: Draft, events: DataFrame) -> None:
         candidates = failover.with_candidates(self.hosts)
         judged = failover.with_new_primary(events, candidates)
-        draft.create_if_absent(TOPOLOGY_EVENTS, judged.schema, partition_by=week_start_sql("ts"))
-        fresh = draft.append_unseen(TOPOLOGY_EVENTS, judged, _LINE)
+        fresh = draft.append_unseen(TOPOLOGY_EVENTS, judged, _LINE, by_week("ts"))
         promotions = fresh.where("new_primary IS NOT NULL")
         draft.append(FAILOVER_DECISIONS, failover.failover_actions(promotions, candidates))
 
@@ -65,14 +67,14 @@ class MonitorLogStream(StreamJob):
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         undated = batch.where("ts IS NULL").drop("ts")
-        quarantine = partial(draft.append_unseen, QUARANTINED_LINES, undated, _LINE)
+        quarantine = partial(draft.append_unseen, QUARANTINED_LINES, undated, _LINE, _BY_LINE)
         count = partial(self._count, draft, batch.where("ts IS NOT NULL"))
         in_parallel(draft.spark, [count, quarantine])
 
     def _count(self, draft: Draft, lines: DataFrame) -> None:
         parsed = logs.parse_monitor_lines(lines).withColumn("hour_start", hour_start("ts"))
         shape = logs.hourly_tallies(parsed)
-        weekly = week_start_sql("hour_start")
+        weekly = by_week("hour_start")
         draft.create_if_absent(HOURLY_TALLIES, shape.schema, weekly)
         draft.create_if_absent(HOURLY_COUNTS, logs.hourly_counts(shape).schema, weekly)
         tallies = draft.rewrite(HOURLY_TALLIES, partial(logs.hourly_tallies, parsed), parsed)
@@ -84,7 +86,8 @@ class StuckRunStream(StreamJob):
     """Keeps the monitor runs that hang or were overtaken in the table ``stuck_runs``.
 
     A late marker can correct or withdraw a finding. So for each source in a batch, the runs are
-    judged again from the last start before its earliest new marker.
+    judged again between a start before its new markers and one after them. Markers and findings
+    are stored by week, and one row per source and week tells which weeks that needs.
     """
 
     slow_after: int = logs.SLOW_RUN_SECONDS
@@ -93,24 +96,52 @@ class StuckRunStream(StreamJob):
         return logs.run_markers(stream)
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        draft.create_if_absent(RUN_MARKERS, batch.schema, partition_by=week_start_sql("ts"))
-        fresh = draft.append_unseen(RUN_MARKERS, batch, _LINE)
+        fresh = draft.append_unseen(RUN_MARKERS, batch, _LINE, by_week("ts"))
+        weeks = self._index(draft, fresh)
         if not draft.has(STUCK_RUNS):
-            draft.put(STUCK_RUNS, self._findings(fresh))
+            draft.put(STUCK_RUNS, self._findings(fresh), by_week("started_at"))
             return
-        markers = draft.read(RUN_MARKERS)
-        earliest = fresh.groupBy("source").agg(F.min("line_no").alias("new_from"))
-        last_start = "max(if(is_start AND line_no < new_from, line_no, NULL))"
+        new = fresh.groupBy("source").agg(
+            F.expr("min(line_no) AS low"), F.expr("max(line_no) AS high")
+        )
         reopened = (
-            lookup(markers, earliest, ["source"], "inner")
+            lookup(weeks, new, ["source"], "inner")
+            .selectExpr("*", "explode(array(first_start, last_start)) AS start")
             .groupBy("source")
-            .agg(F.expr(f"nvl({last_start}, min(new_from)) AS reopen_at"))
+            .agg(
+                F.expr("nvl(max(if(start < low, start, NULL)), min(low)) AS reopen_at"),
+                F.expr("min(if(start > high, start, NULL)) AS settled_at"),
+            )
         )
         reopened = materialize(reopened, "reopened")
-        tails = lookup(markers, reopened, ["source"], "inner").where("line_no >= reopen_at")
-        settled = lookup(draft.read(STUCK_RUNS), reopened, ["source"])
-        settled = settled.where("reopen_at IS NULL OR line_no < reopen_at").drop("reopen_at")
-        draft.put(STUCK_RUNS, settled.unionByName(self._findings(tails)))
+        needed = (
+            lookup(weeks, reopened, ["source"], "inner")
+            .where("last_line >= reopen_at AND (first_line <= settled_at) IS NOT FALSE")
+            .selectExpr("week AS ts", "week AS started_at")
+        )
+        markers = lookup(draft.read(RUN_MARKERS, needed), reopened, ["source"], "inner").where(
+            "line_no >= reopen_at AND (line_no <= settled_at) IS NOT FALSE"
+        )
+        is_open = F.expr("(line_no >= reopen_at) IS TRUE AND (line_no < settled_at) IS NOT FALSE")
+        judged = lookup(self._findings(markers), reopened, ["source"]).where(is_open)
+
+        def corrected(findings: DataFrame) -> DataFrame:
+            return lookup(findings, reopened, ["source"]).where(~is_open).unionByName(judged)
+
+        draft.rewrite(STUCK_RUNS, corrected, needed)
+
+    def _index(self, draft: Draft, fresh: DataFrame) -> DataFrame:
+        """Keep each source's first and last marker and start of every week."""
+        start = F.when(F.col("is_start"), F.col("line_no"))
+        weeks = fresh.select("source", week_start("ts"), "line_no", "line_no", start, start).toDF(
+            "source", "week", "first_line", "last_line", "first_start", "last_start"
+        )
+        if draft.has(MARKER_WEEKS):
+            weeks = weeks.unionByName(draft.read(MARKER_WEEKS))
+        ends = [
+            (F.min if "first" in name else F.max)(name).alias(name) for name in weeks.columns[2:]
+        ]
+        return draft.put(MARKER_WEEKS, weeks.groupBy("source", "week").agg(*ends))
 
     def _findings(self, markers: DataFrame) -> DataFrame:
         return logs.stuck_runs(logs.monitor_runs(markers), self.slow_after)

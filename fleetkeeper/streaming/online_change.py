@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,11 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from fleetkeeper.errors import Refused
+from fleetkeeper.functions.columns import quoted
 from fleetkeeper.model import TenantTable
 from fleetkeeper.operators.alterations import Alteration
 from fleetkeeper.operators.changes import apply_changes, merge_changes, net_changes
 from fleetkeeper.plans.alter import checked, require_stable_keys
 from fleetkeeper.plans.verify import verify_row_count
+from fleetkeeper.session import materialize
 from fleetkeeper.sources.store import Draft
 from fleetkeeper.streaming.job import StreamJob
 
@@ -22,10 +27,11 @@ from fleetkeeper.streaming.job import StreamJob
 class OnlineChange(StreamJob):
     """Call `begin`, follow the change feed for as long as needed, then `switch`.
 
-    The stored copy has two parts: the altered rows as of `begin`, and the last change of every
-    key that has changed since. A batch rewrites only the second, so its cost doesn't depend on the
-    size of the table. Deletes stay there as tombstones, which keeps a late, older change from
-    reviving a row.
+    The stored copy has two parts: the altered rows as of `begin`, and the changes since. A batch
+    only adds its own keys' last changes to the second, so its cost depends on nothing else. Deletes
+    stay there as tombstones, which keeps a late, older change from reviving a row.
+
+    Other jobs' writes aren't in the feed. If one changed the table, the switch is refused.
     """
 
     table: TenantTable
@@ -40,22 +46,23 @@ class OnlineChange(StreamJob):
         require_stable_keys(self.table, self.steps)
         with self.store.draft() as draft:
             if draft.has(self._base):
+                if draft.marks[self._base]["steps"] != repr(list(self.steps)):
+                    raise Refused(f"another change of {self.table.name} has begun")
                 return
-            draft.copy(self.table.name, self._base)
-            copy = draft.rebuild(self._base, partial(checked, steps=self.steps))
+            copy = self._copy(draft)
             # Tombstones hold nulls, so the columns' rules are left off.
             schema = StructType([StructField(field.name, field.dataType) for field in copy.schema])
             schema.add("change_seq", "long").add("deleted", "boolean")
-            draft.create_if_absent(self._changes, schema, draft.partitioning(self._base))
+            draft.create_if_absent(self._changes, schema)
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        key = self.table.key
-        net = net_changes(batch, key, partial(checked, steps=self.steps))
-        draft.rewrite(self._changes, lambda held: merge_changes([held, net], key), touching=batch)
+        net = net_changes(batch, self.table.key, partial(checked, steps=self.steps))
+        draft.append(self._changes, net)
 
     def changed_rows(self) -> DataFrame:
         """The copy's rows and tombstones for the keys that have changed since `begin`."""
-        return self.store.read(self._changes)
+        held = self.store.read(self._changes)
+        return merge_changes([held], self.table.key).select(*map(quoted, held.columns))
 
     def rows(self) -> DataFrame:
         """The copy as readers would see it if the switch came now."""
@@ -63,13 +70,30 @@ class OnlineChange(StreamJob):
 
     def switch(self) -> None:
         """Fold the changes into the copy, verify it and put it in the table's place."""
-        expected, net = self.rows(), self.changed_rows()
         with self.store.draft() as draft:
-            draft.rewrite(self._base, lambda rows: apply_changes(rows, net, self.table.key), net)
+            if draft.marks[self._base]["table"] != self._state(draft):
+                raise Refused(f"{self.table.name} was changed by another job; copy it again")
+            net = materialize(self.changed_rows(), "changes")
+            fold = partial(apply_changes, net=net, key=self.table.key)
+            expected = fold(draft.read(self._base))
+            draft.rewrite(self._base, fold, net)
             verify_row_count(self.table.name, expected, draft.read(self._base))
-            draft.copy(self._base, self.table.name)
-            draft.drop(self._base)
-            draft.drop(self._changes)
+            draft.tables[self.table.name] = draft.tables.pop(self._base)
+            del draft.tables[self._changes], draft.marks[self._base]
+
+    def copy_again(self) -> None:
+        """Take a new copy of a table that another job changed. The changes so far are kept."""
+        with self.store.draft() as draft:
+            self._copy(draft)
+
+    def _copy(self, draft: Draft) -> DataFrame:
+        draft.marks[self._base] = {"steps": repr(list(self.steps)), "table": self._state(draft)}
+        draft.tables[self._base] = draft.layout(self.table.name)
+        return draft.rebuild(self._base, partial(checked, steps=self.steps))
+
+    def _state(self, draft: Draft) -> str:
+        layout = json.dumps(draft.layout(self.table.name).to_json(), sort_keys=True)
+        return hashlib.sha256(layout.encode()).hexdigest()
 
     @property
     def _base(self) -> str:

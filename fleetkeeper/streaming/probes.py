@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetkeeper.functions.times import time_literal, week_start_sql
+from fleetkeeper.functions.times import by_week, time_literal
 from fleetkeeper.operators import alerts, health
 from fleetkeeper.operators.alerts import DEFAULT_MONITOR, MonitorSettings
 from fleetkeeper.operators.frames import lookup
@@ -27,6 +27,7 @@ CURRENT_MODES = "flush_modes"
 RECENT_SIGNALS = "recent_flush_signals"
 LATE_PROBES = "late_probes"
 
+_WEEKLY = by_week("probed_at")
 _WATERMARK = "flush_mode_watermark"
 _MODE_CHANGE = "probe_id bigint, host string, probed_at timestamp_ntz, lag_s bigint, flush_mode int"
 
@@ -42,8 +43,7 @@ class AlertStream(StreamJob):
         return alerts.alerts(alerts.findings(stream, self.hosts, self.settings), self.settings)
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        draft.create_if_absent(ALERTS, batch.schema, partition_by=week_start_sql("probed_at"))
-        draft.append_unseen(ALERTS, batch, ["probe_id", "code", "channel"])
+        draft.append_unseen(ALERTS, batch, ["probe_id", "code", "channel"], _WEEKLY)
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ class HysteresisStream(StreamJob):
             [
                 batch.agg(F.max("received_at")).first,
                 partial(draft.put, RECENT_SIGNALS, signals.distinct()),
-                partial(draft.append_unseen, LATE_PROBES, batch.where(late), ["probe_id"]),
+                partial(draft.append_unseen, LATE_PROBES, batch.where(late), ["probe_id"], _WEEKLY),
             ],
         )
         moved_on = newest is not None and newest - applied_until > self.max_delay

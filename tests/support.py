@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetkeeper.model import SCHEMAS
+from fleetkeeper.sources.store import TableStore
 
 T0 = datetime(2025, 1, 1)
 
@@ -61,6 +63,12 @@ def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
     )
 
 
+def stored_values(store: TableStore, table: str, column: str) -> list:
+    """A column's values in all the files of a table's current version, read without the store."""
+    paths = (unquote(urlparse(uri).path) for uri in store.read(table).inputFiles())
+    return [value for path in paths for value in pq.ParquetFile(path).read()[column].to_pylist()]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns

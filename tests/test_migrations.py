@@ -13,6 +13,7 @@ from fleetkeeper.model import (
     LEDGER,
     LINE_ITEM_CHANGES,
     LINE_ITEMS,
+    MIGRATION_STEPS,
     REGIONS,
     SIDE_ROWS,
     USERS,
@@ -31,6 +32,7 @@ from fleetkeeper.operators.alterations import (
 from fleetkeeper.plans import alter, migrate
 from fleetkeeper.plans.preview import preview
 from fleetkeeper.plans.scripts import CreateTable, DropTable, InsertRows, Script
+from fleetkeeper.plans.step_table import read_scripts
 from fleetkeeper.sources.snapshot import Snapshot
 from fleetkeeper.sources.store import TableStore
 from tests.support import T0, bag, line_item, listed, side_row, tenant, user
@@ -160,15 +162,12 @@ def test_bad_script_names_and_regions_are_refused(store, name, region):
 
 
 def test_a_crash_before_the_ledger_is_written_applies_nothing_twice(spark, store, monkeypatch):
-    record = migrate.record_applied
-
-    def crash_in_the_eu(draft, applied, region):
-        if region == "EU":
-            raise ConnectionError
-        record(draft, applied, region=region)
+    def crash(draft, applied):
+        raise ConnectionError
 
+    migrate.run_scripts(store, [RAISE], ["US"], T0, once=True)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(migrate, "record_applied", crash_in_the_eu)
+        patch.setattr(migrate, "record_applied", crash)
         migrate.run_scripts(store, [RAISE], ["ALL", "TS"], T0, once=True)
     assert prices(store) == {"US": 11, "EU": 20, "TS": 30}
 
@@ -242,7 +241,7 @@ def test_a_table_created_in_one_region_hides_no_namesake_in_another(store):
     (run,) = migrate.run_scripts(
         store, [Script("a.sql", [DeleteRows("scratch", "true")])], ["EU"], T0
     )
-    assert run.outcomes[0].rows.count() == 1
+    assert run.outcomes[0].count_rows() == 1
 
 
 def test_a_query_in_a_script_cannot_be_a_command(spark, store):
@@ -260,3 +259,81 @@ def test_a_malformed_script_file_is_refused():
 def test_missing_input_is_an_error_and_not_a_failed_step(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         migrate.run_scripts(Snapshot(spark, str(tmp_path)).open_store(), [RAISE], ["US"], T0)
+
+
+def test_preview_dry_run_and_real_run_reject_the_same_harmful_steps(fleet):
+    store = fleet(
+        uvli_line_items=[line_item("US", 1, 1, price=Decimal("12.75"), term="n/a", quantity=2)],
+        partitions_by_instance=listed(["US"], "scratch"),
+        side_table_rows=[side_row("US", "scratch", 1)],
+    ).open_store()
+    steps = [
+        DropTable("scratch", schema_name="openapi"),
+        UpdateRows(ITEMS, {"uvli_quantity": "uvli_term"}),
+        RetypeColumn(ITEMS, "uvli_price", "int"),
+        UpdateRows(ITEMS, {"uvli_sku": "'later'"}),
+    ]
+    previewed = [row.status for row in preview(store.current(), steps).orderBy("step_no").collect()]
+    assert previewed == ["missing_table", "violations", "violations", "ok"]
+    for dry_run in (True, False):
+        (run,) = migrate.run_scripts(store, [Script("a.sql", steps)], ["US"], T0, dry_run)
+        assert [o.status for o in run.outcomes] == ["missing_table", "failed", "failed", "applied"]
+    held = bag(store.read(ITEMS), "uvli_price", "uvli_quantity", "uvli_sku")
+    assert held == bag([(Decimal("12.75"), 2, "later")])
+    assert store.read(SIDE_ROWS.name, table_name="scratch").count() == 1
+
+
+def test_steps_that_would_repeat_a_key_or_crash_fail_alone(store):
+    copies = "SELECT * EXCEPT (uvli_id), uvli_id + {} AS uvli_id FROM configuration.uvli_line_items"
+    steps = [
+        InsertRows(ITEMS, copies.format(0)),
+        InsertRows(ITEMS, copies.format(1)),
+        UpdateRows(ITEMS, {"uvli_id": "9"}),
+        DeleteRows(ITEMS, "1 / (uvli_price - 10) > 0"),
+        DropColumn(ITEMS, "uvli_id"),
+    ]
+    runs = migrate.run_scripts(store, [Script("a.sql", steps)], ["ALL"], T0)
+    assert [[outcome.status for outcome in run.outcomes] for run in runs] == [
+        ["failed", "applied", "failed", "failed: DIVIDE_BY_ZERO", "key_column"],
+        ["failed", "applied", "failed", "applied", "key_column"],
+    ]
+    assert bag(store.read(ITEMS), "region", "uvli_id") == bag([("US", 1), ("US", 2), ("TS", 1)])
+
+
+def test_scripts_can_be_given_as_a_table(spark, fleet):
+    def column(name, kind=None, **more):
+        return {"column_name": name, "column_type": kind} | more
+
+    label = "see configuration.cfus_users; -- x"
+    has_user = "id IN (SELECT cfus_id FROM configuration.cfus_users)"
+    made = [column("id", "int", in_key=True), column("label", "string", value_sql=f"'{label}'")]
+    statements = [
+        {"verb": "create_table", "column_list": made},
+        {"verb": "insert", "column_list": [column("id")], "query_sql": "VALUES (1), (2), (3)"},
+        {"verb": "add_column", "column_list": [column("fee", "decimal(4,2)", value_sql="1.5")]},
+        {"verb": "modify_column", "column_list": [column("id", "bigint"), column("fee", "int")]},
+        {"verb": "update", "column_list": [column("fee", value_sql="id")], "where_sql": has_user},
+        {"verb": "delete", "where_sql": "id = 3"},
+        {"verb": "select", "where_sql": "label LIKE 'see configuration.cfus_users%'"},
+        {"verb": "call", "procedure_name": "partition_by_tenant"},
+        {"verb": "call", "procedure_name": "other"},
+        {"verb": "rename_column", "column_list": [column("fee")]},
+    ]
+    common = {"script_name": "a.sql", "schema_name": "portal", "table_name": "plans"}
+    store = fleet(
+        cfus_users=[user("US", 1, 1), user("EU", 1, 2)],
+        migration_steps=[
+            {"step_no": number, "regions": ["ALL", "US", "eu"], **common, **statement}
+            for number, statement in enumerate(statements, 1)
+        ][::-1],
+    ).open_store()
+    runs = migrate.run_scripts(store, read_scripts(store.read(MIGRATION_STEPS)), REGIONS, T0)
+    assert [run.region for run in runs] == ["US", "EU"]
+    assert [(o.status.partition(":")[0], o.count_rows()) for o in runs[0].outcomes] == [
+        *[("applied", 0), ("applied", 3), ("applied", 3), ("failed", 3), ("applied", 1)],
+        *[("applied", 1), ("applied", 2), ("invalid", 0), ("unknown_procedure", 0)],
+        ("incomplete", 0),
+    ]
+    assert bag(store.read("portal.plans"), "region", "id", "fee") == bag(
+        [("US", 1, 1), ("US", 2, 1.5), ("EU", 1, 1.5), ("EU", 2, 2)]
+    )

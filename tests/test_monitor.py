@@ -96,7 +96,8 @@ def test_rotation_files_lines_by_week_and_expires_them_after_the_retention(fleet
 
     for _ in range(2):
         monitor.rotate_log(store, data.read(LOG_LINES), datetime(2025, 1, 14, 23, 59))
-        assert store.current().partitions(monitor.LOG_ARCHIVE) == {"2024-12-23", "2024-12-30"}
+        weeks = store.current().partitions(monitor.LOG_ARCHIVE, "ts")
+        assert weeks == {"2024-12-23", "2024-12-30"}
         assert bag(store.read(monitor.LOG_ARCHIVE), "line_no") == bag([[0], [1]])
         assert bag(store.read(monitor.UNDATED_LINES), "line_text") == bag([["torn"]])
 

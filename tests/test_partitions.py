@@ -2,18 +2,27 @@
 
 import pytest
 
-from fleetkeeper.model import USERS
-from fleetkeeper.plans.partitions import drop_tenants, load_tenants, partition_by_tenant
-from tests.support import bag, user
+from fleetkeeper.model import REGIONS, REQUESTS, USERS
+from fleetkeeper.plans import reorganize
+from fleetkeeper.plans.partitions import (
+    drop_tenants,
+    load_tenants,
+    partition_by_tenant,
+    read_with_partitions,
+)
+from fleetkeeper.plans.transfer import plan_moves
+from tests.support import bag, listed, request, tenant, user
 
 
 @pytest.fixture
 def store(fleet):
     owners = [*range(1, 200), 10**15]
     store = fleet(
-        cfus_users=[user("US", owner, n) for owner in owners for n in (1, 2)]
+        cfus_users=[user("US", owner, n) for owner in owners for n in (1, 2)],
+        accounts_partitions=[tenant(f"t{owner}", "US", owner) for owner in range(1, 200)],
     ).open_store()
-    partition_by_tenant(store, USERS, ranges=4)
+    with store.draft() as draft:
+        partition_by_tenant(draft, USERS, ids_per_folder=50)
     return store
 
 
@@ -49,3 +58,24 @@ def test_a_dropped_tenant_is_in_none_of_the_tables_files(spark, store):
     assert len(before - files(store)) == 1
     raw = spark.read.parquet(*files(store))
     assert raw.count() == 398 and raw.where("cfus_cfac_id = 60").isEmpty()
+
+
+def test_an_arrival_between_two_tenants_splits_only_the_range_that_covers_it(fleet):
+    store = fleet(
+        cfus_users=[user("US", 7, 1), *(user("EU", owner, 1) for owner in (2, 5, 6, 8, 9, 99))],
+        accounts_partitions=[
+            tenant("new", "US", 7), *(tenant(f"t{n}", "EU", n) for n in (2, 5, 9))
+        ],
+        partitions_by_instance=listed(REGIONS, USERS.name),
+        job_requests=[request(1, "transfer_v1", "US", dst_region="EU", account_name="new")],
+    ).open_store()
+    reorganize.partition_active_tables(store, ids_per_folder=1)
+    before, moves = files(store), plan_moves(store.read(REQUESTS), store.current(), ["transfer_v1"])
+    for _ in range(2):
+        reorganize.split_and_load(store, moves)
+        stored = read_with_partitions(store.current(), USERS).where("region = 'EU'")
+        assert bag(stored, "cfus_cfac_id", "partition_name") == bag(
+            zip((2, 5, 6, 7, 8, 9, 99), "t2_2 t5_5 new_7 new_7 t9_9 t9_9 pmax".split(), strict=True)
+        )
+        assert (len(before - files(store)), len(files(store) - before)) == (1, 2)
+        assert store.read(f"{USERS.name}.bounds").count() == 5

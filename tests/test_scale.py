@@ -85,6 +85,12 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir, capsys):
     assert "body" not in plan and "Exchange" not in plan
 
 
+def test_a_tenant_scan_pushes_regions_and_id_ranges_into_the_files(spark, sample_dir, capsys):
+    all_queries()["tenant_scan"](spark, sample_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(region,US)" in plan and "GreaterThanOrEqual(uvli_cfac_id" in plan
+
+
 def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "x").startswith(shared)

@@ -60,7 +60,10 @@ def test_exported_files_import_to_the_same_rows_as_a_transfer(spark, sample_dir,
     report = dump_import.import_bundles(store, read_bundle_files(spark, str(tmp_path / "out")))
     assert bag(report, "status", "rows_rejected") == {("loaded", 0): moves.count()}
     assert_matches_sql(store.read(LINE_ITEMS.name), sample_dir, plain_sql("transfer_resume"))
-    assert_matches_sql(store.read(USERS.name), sample_dir, plain_sql("jdbc_load"))
+    masked = moves.where("mask").selectExpr("dst_region region", "dst_id cfus_cfac_id")
+    given = Snapshot(spark, sample_dir).read(USERS.name)
+    arrived = store.read(USERS.name).subtract(given).join(masked, masked.columns)
+    assert set(bag(arrived, "cfus_email", "cfus_password")) == {("masked@example.com", "LOCKED")}
 
 
 def bundle(name, tuples, listed):

@@ -32,12 +32,13 @@ def test_the_policy_is_an_argument_and_the_scope_is_required(spark, odd_dir):
     assert set(bag(store.read(USERS.name, region="TS"), "cfus_name")) == {("Someone",)}
 
 
-def test_an_emptied_table_keeps_its_columns_and_no_file_is_written(spark, odd_dir):
-    store = Snapshot(spark, odd_dir).open_store()
+def test_an_emptied_table_keeps_its_columns_and_the_others_their_files(spark, odd_dir):
+    store, files = Snapshot(spark, odd_dir).open_store(), []
     before = store.read(SIDE_ROWS.name)
-    for _ in range(2):
+    for region in ("EU", "US"):
         with store.draft() as draft:
-            truncate_side_tables(draft, ["webhooks"], ["EU"])
+            truncate_side_tables(draft, ["webhooks"], [region])
+        files.append(set(store.read(SIDE_ROWS.name).inputFiles()))
     emptied = store.read(SIDE_ROWS.name, table_name="webhooks", region="EU")
     assert emptied.isEmpty() and emptied.dtypes == before.dtypes
-    assert store.read(SIDE_ROWS.name).inputFiles() == before.inputFiles()
+    assert files[1] == {path for path in files[0] if "=US/by_table_name=webhooks/" not in path}

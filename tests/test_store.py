@@ -10,7 +10,7 @@ from fleetkeeper.errors import ConcurrentChange, Refused
 from fleetkeeper.operators.alterations import RequireColumn
 from fleetkeeper.plans.partitions import compact
 from fleetkeeper.sources.store import TableStore
-from tests.support import bag
+from tests.support import bag, stored_values
 
 ROWS = [("US", 1), ("US", 2), ("EU", 3), ("", 4), ("a/b=%*", 5), (None, 6)]
 
@@ -19,7 +19,7 @@ ROWS = [("US", 1), ("US", 2), ("EU", 3), ("", 4), ("a/b=%*", 5), (None, 6)]
 def store(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "a store"))
     with store.draft() as draft:
-        draft.put("t", spark.createDataFrame(ROWS, "region string, n int"), partition_by="region")
+        draft.put("t", spark.createDataFrame(ROWS, "region string, n int"), {"region": "region"})
     return store
 
 
@@ -71,33 +71,48 @@ def test_a_rewrite_may_move_rows_into_an_untouched_partition(store):
 
 def test_a_scope_has_its_own_schema_and_still_takes_part_in_rewrites(store):
     with store.draft() as draft:
-        draft.put("t", draft.read("t", region="EU").withColumn("extra", F.lit("x")), region="EU")
+        wider = draft.read("t", region="EU").withColumn("extra", F.lit("x"))
+        draft.put_scopes("t", [([{"region": "EU"}], wider)])
         draft.rewrite("t", negated)
     assert bag(store.read("t", region="EU")) == bag([("EU", -3, "x")])
     assert bag(store.read("t", region="US")) == bag([("US", -1), ("US", -2)])
     assert bag(store.read("t"), "region", "n") == bag((region, -n) for region, n in ROWS)
 
 
-def test_scopes_must_nest(store):
+def test_spark_prunes_a_scope_by_its_partition_column(store, capsys):
+    rows = store.read("t", region="a/b=%*")
+    assert bag(rows) == bag([ROWS[4]]) and bag(store.read("t", region="")) == bag([ROWS[3]])
+    rows.explain("formatted")
+    assert "PartitionFilters: [isnotnull(by_region" in capsys.readouterr().out
+
+
+def test_an_emptied_scope_is_in_none_of_the_tables_files(spark, store):
     with store.draft() as draft:
-        draft.truncate("t", region="EU")
-        with pytest.raises(Refused, match="cuts across"):
-            draft.truncate("t", n="1")
+        draft.truncate("t", {"region": "US", "n": "1"})
+    assert bag(store.read("t")) == bag(ROWS[1:])
+    assert sorted(stored_values(store, "t", "n")) == [2, 3, 4, 5, 6]
 
 
-def test_drafts_on_different_scopes_both_land(spark, store):
+def test_drafts_on_different_tables_both_land(spark, store):
     other_process = TableStore(spark, store.folder.uri)
     with store.draft() as first, other_process.draft() as second:
-        first.truncate("t", region="US")
-        second.truncate("t", region="EU")
-    assert bag(store.read("t")) == bag(ROWS[3:])
+        first.truncate("t", {"region": "US"})
+        second.put("u", spark.range(3))
+    assert bag(store.read("t")) == bag(ROWS[2:]) and store.read("u").count() == 3
+
+
+def test_an_empty_append_lists_no_folder(spark, store):
+    with store.draft() as draft:
+        draft.append("u", spark.range(3))
+        draft.append("u", spark.range(3).where("id < 0"))
+    assert len(store.current().folders("u")) == 1
 
 
 def test_the_later_of_two_overlapping_drafts_is_refused(spark, store):
     other_process = TableStore(spark, store.folder.uri)
     with pytest.raises(ConcurrentChange), store.draft() as late, other_process.draft() as early:
         late.rewrite("t", negated)
-        early.truncate("t", region="US")
+        early.truncate("t", {"region": "US"})
     assert bag(store.read("t")) == bag(ROWS[2:])
 
 
@@ -113,9 +128,10 @@ def test_only_unseen_rows_are_appended_and_compaction_keeps_them(spark, store):
     rows = spark.createDataFrame([("US", 2), ("US", 7), ("US", 7)], "region string, n int")
     with store.draft() as draft:
         assert bag(draft.append_unseen("t", rows, ["n"])) == bag([("US", 7)])
-    files = len(store.read("t").inputFiles())
+    regions = {region for region, _ in ROWS}
+    assert len(store.read("t").inputFiles()) > len(regions)
     compact(store, "t")
-    assert len(store.read("t").inputFiles()) == files - 1
+    assert len(store.read("t").inputFiles()) == len(regions)
     assert bag(store.read("t")) == bag([*ROWS, ("US", 7)])
 
 

@@ -1,7 +1,9 @@
 """Streams give the batch result however their input is cut, stopped and replayed."""
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +18,7 @@ from fleetkeeper.sources.store import TableStore
 from fleetkeeper.streaming import logs, probes
 from fleetkeeper.streaming.job import StreamJob
 from fleetkeeper.streaming.online_change import OnlineChange
-from tests.support import assert_matches_sql, bag, host, probe, status_text
+from tests.support import T0, assert_matches_sql, bag, host, log_line, probe, status_text
 
 BATCHES = 4
 
@@ -109,6 +111,31 @@ def test_stuck_runs(data, feed, odd_dir, order_by):
     assert_matches_sql(store.read(logs.STUCK_RUNS), odd_dir, plain_sql("stuck_run_stream"))
 
 
+def test_a_small_batch_after_a_long_history_touches_only_its_own_weeks(spark, fleet):
+    def marker(week, place, text):
+        return log_line("m", 10 * week + place, f"{T0 + timedelta(weeks=week)} Script {text}")
+
+    history = fleet(log_lines=[marker(week, 0, "started") for week in range(12)])
+    job = logs.StuckRunStream(history.open_store())
+    job.process(job.prepare(history.read(LOG_LINES)), 0)
+    # Files far from the late line are made unreadable on purpose, so that any read of them fails.
+    markers, findings = (
+        sorted(job.store.read(t).inputFiles()) for t in (logs.RUN_MARKERS, logs.STUCK_RUNS)
+    )
+    far = {
+        Path(urlparse(uri).path) for files in (markers, findings) for uri in files[:5] + files[7:]
+    }
+    contents = {path: path.read_bytes() for path in far}
+    for path in far:
+        path.write_bytes(b"unreadable")
+    late = fleet(log_lines=[marker(5, 1, "finished")])
+    job.process(job.prepare(late.read(LOG_LINES)), 1)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    stuck = bag(job.store.read(logs.STUCK_RUNS), "line_no")
+    assert stuck == bag([10 * week] for week in range(12) if week != 5)
+
+
 def test_an_online_change_follows_the_feed_and_then_switches(data, feed, odd_dir):
     job = OnlineChange(data.open_store(), LINE_ITEMS, [ADD_PRICE_FLAG])
     job.begin()

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetkeeper.errors import Refused, VerificationFailed
@@ -19,16 +20,30 @@ from fleetkeeper.model import (
     TENANT_TABLES,
     USERS,
 )
-from fleetkeeper.operators.alterations import AddColumn
+from fleetkeeper.operators.alterations import AddColumn, RenameColumn, RetypeColumn
 from fleetkeeper.operators.tenants import named_tenants
-from fleetkeeper.plans import transfer
+from fleetkeeper.plans import arrivals, dump_transfer, transfer
 from fleetkeeper.plans.migrate import run_scripts
-from fleetkeeper.plans.partitions import partition_by_tenant
+from fleetkeeper.plans.partitions import partition_by_tenant, read_with_partitions
+from fleetkeeper.plans.reorganize import partition_active_tables
 from fleetkeeper.plans.scripts import Script
 from fleetkeeper.plans.transfer import Transfer
 from fleetkeeper.sources.bundles import Bundle, export_bundle
 from fleetkeeper.sources.store import TableStore
-from tests.support import T0, bag, line_item, listed, request, settings_row, side_row, tenant, user
+from fleetkeeper.sources.text_files import read_bundle_files
+from fleetkeeper.streaming.online_change import OnlineChange
+from tests.support import (
+    T0,
+    bag,
+    line_item,
+    listed,
+    request,
+    settings_row,
+    side_row,
+    stored_values,
+    tenant,
+    user,
+)
 
 STAGE = "STAGE-US"
 
@@ -157,6 +172,8 @@ def test_masking_covers_the_tenants_destination_rows_and_nobody_elses(fleet, way
         [("US", "made-up"), (STAGE, "")]
     )
     assert side(store, "webhooks", "region") == bag([["US"]])
+    assert stored_values(store, SIDE_ROWS.name, "setting_value").count("made-up") == 1
+    assert stored_values(store, SIDE_ROWS.name, "table_name").count("webhooks") == 1
 
 
 def test_a_transfer_that_keeps_the_id_marks_the_registry_and_drops_the_account(spark, fleet):
@@ -171,10 +188,8 @@ def test_a_transfer_that_keeps_the_id_marks_the_registry_and_drops_the_account(s
         [("US", 8), ("EU", 7), (STAGE, 8)]
     )
     assert bag(store.read(SETTINGS.name, region="US"), "cfas_cfac_id") == bag([[7], [8]])
-    own_partition = store.read(
-        LINE_ITEMS.name, spark.sql("SELECT 'EU' AS region, 7L AS uvli_cfac_id")
-    )
-    assert bag(own_partition, "uvli_id") == bag([[17]])
+    placed = read_with_partitions(store.current(), LINE_ITEMS).where("region = 'EU'")
+    assert bag(placed, "uvli_id", "partition_name", "upper_bound") == bag([(17, "acme_7", 8)])
     bundled = Bundle(spark, job.bundle_folder).tenant_rows(USERS, "US", 8)
     assert bag(bundled, "cfus_password") == bag([["LOCKED"]])
 
@@ -200,9 +215,8 @@ def test_stopping_after_every_step_ends_like_one_run(spark, fleet):
 def test_partitioned_tables_give_the_same_result_and_keep_other_files(fleet):
     data = fleet(**tables("transfer_v2"))
     plain, partitioned = data.open_store(), data.open_store()
-    for table in TENANT_TABLES:
-        partition_by_tenant(partitioned, table, ranges=4)
-    source_files = {path for path in partitioned.read(USERS.name).inputFiles() if "=US." in path}
+    partition_active_tables(partitioned, ids_per_folder=4)
+    source_files = {path for path in partitioned.read(USERS.name).inputFiles() if "=US/" in path}
     job_on(plain).run()
     job_on(partitioned).run()
     assert everything(partitioned) == everything(plain)
@@ -213,7 +227,7 @@ def test_a_load_that_loses_rows_is_not_published_and_retires_nobody(fleet, monke
     store = fleet(**tables("transfer_v2")).open_store()
     job_on(store).run(max_steps=2)
     before = everything(store)
-    monkeypatch.setattr(transfer, "replace_into", lambda rows, *args, **options: rows)
+    monkeypatch.setattr(arrivals, "replace_into", lambda rows, *args, **options: rows)
     with pytest.raises(VerificationFailed, match="lost or doubled"):
         job_on(store).run()
     assert everything(store) == before
@@ -317,3 +331,87 @@ def test_an_export_can_rekey_and_leaves_out_an_unfinished_one(spark, fleet, tmp_
         [("US", 55, 17, "lot 7, x")]
     )
     assert bag(bundle.tenants(), "account_name", "tenant_id") == bag([("acme", 7)])
+
+
+def test_a_table_that_only_the_catalog_knows_moves_too(spark, fleet):
+    given = tables("transfer_v2")
+    given["partitions_by_instance"] += listed(REGIONS, "uvqt_quotes")
+    store = fleet(**given).open_store()
+    with store.draft() as draft:
+        draft.put("uvqt_quotes", spark.sql("SELECT 5L uvqt_id, 'US' region, 7L uvqt_cfac_id"))
+    job_on(store).run()
+    assert bag(store.read("uvqt_quotes")) == bag([(5, "US", 7), (5, "EU", 107)])
+
+
+@pytest.mark.parametrize(
+    ("step", "missing"),
+    [
+        (RenameColumn(USERS.name, "cfus_name", "cfus_full_name"), "cfus_users.cfus_full_name"),
+        (RetypeColumn(LINE_ITEMS.name, "uvli_quantity", "bigint"), "uvli_line_items.uvli_quantity"),
+    ],
+)
+def test_a_move_that_would_lose_a_column_is_refused_and_its_source_stays(fleet, step, missing):
+    store = fleet(**tables("transfer_v2")).open_store()
+    run_scripts(store, [Script("drift.sql", [step])], ["US"], T0)
+    before, job = everything(store), job_on(store)
+    assert job.run()
+    assert (1, "schema_mismatch", missing) in bag(job.refused().drop("job_name", "account_name"))
+    assert everything(store) == before
+
+
+def test_a_column_lost_while_a_run_is_stopped_fails_its_load(fleet):
+    store = fleet(**tables("transfer_v2")).open_store()
+    job_on(store).run(max_steps=2)
+    rename = RenameColumn(USERS.name, "cfus_name", "cfus_full_name")
+    run_scripts(store, [Script("drift.sql", [rename])], ["EU"], T0)
+    with pytest.raises(PySparkException, match="lacks one of"):
+        job_on(store).run()
+    assert ("US", 7) in bag(store.read(SETTINGS.name), *SETTINGS.key)
+
+
+def test_an_export_that_loses_rows_fails_validation(fleet, tmp_path):
+    store = fleet(**tables("transfer_v2")).open_store()
+    wanted = named_tenants(store.read(REQUESTS), store.read(REGISTRY))
+    lossy = export_bundle(store.current(), wanted, str(tmp_path), prepare=lambda _, r: r.limit(1))
+    with pytest.raises(VerificationFailed, match="manifest"):
+        lossy.validate()
+
+
+def test_a_tenant_without_arrivals_is_masked_in_a_partitioned_table(fleet):
+    given = tables("transfer_v2")
+    given["cfus_users"] = [row for row in given["cfus_users"] if row["region"] == STAGE]
+    store = fleet(**given).open_store()
+    with store.draft() as draft:
+        partition_by_tenant(draft, USERS, ids_per_folder=1)
+    moves = transfer.plan_moves(store.read(REQUESTS), store.current(), ["transfer_v2"])
+    transfer.copy_masked_people(store, moves)
+    assert sorted(stored_values(store, USERS.name, "cfus_password")) == ["LOCKED", "made-up"]
+
+
+@pytest.mark.parametrize("kind", ["transfer_v1", "transfer_v2"])
+def test_travelling_as_sql_dumps_ends_like_a_direct_transfer(spark, fleet, tmp_path, kind):
+    data, folder = fleet(**tables(kind)), tmp_path / "dumps"
+    direct, dumped = data.open_store(), data.open_store()
+    job_on(direct, keep_id=kind == "transfer_v1").run()
+    dump_transfer.transfer_by_dump(dumped, dumped.read(REQUESTS), str(folder), T0)
+    assert everything(dumped) == everything(direct)
+    masked_text = "".join(path.read_text() for path in folder.glob("*/*bolt/*/part-*"))
+    assert "LOCKED" in masked_text and "made-up" not in masked_text
+
+    with dumped.draft() as draft:
+        dump_transfer.load_bundles(draft, read_bundle_files(spark, str(folder)))
+    assert everything(dumped) == everything(direct)
+
+
+def test_an_online_change_is_not_switched_over_a_transfers_arrivals(fleet):
+    store = fleet(**tables("transfer_v2")).open_store()
+    change = OnlineChange(store, LINE_ITEMS, [AddColumn(LINE_ITEMS.name, "tier", "int", default=3)])
+    change.begin()
+    with pytest.raises(Refused, match="another change"):
+        replace(change, steps=[]).begin()
+    job_on(store).run()
+    with pytest.raises(Refused, match="another job"):
+        change.switch()
+    change.copy_again()
+    change.switch()
+    assert bag(store.read(LINE_ITEMS.name, region="EU"), "uvli_id", "tier") == bag([(17, 3)])
