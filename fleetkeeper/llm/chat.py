@@ -146,9 +146,8 @@ def _locate(
         return [(start - skipped, end - skipped) for start, end in filter(None, spans)]
 
     rewrites = turn_spans is None
-    return output[skipped:], None if rewrites else shifted(turn_spans), shifted(
-        loss_spans
-    ), rewrites
+    own_spans = None if rewrites else shifted(turn_spans)
+    return output[skipped:], own_spans, shifted(loss_spans), rewrites
 
 
 def _text_span(

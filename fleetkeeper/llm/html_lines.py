@@ -29,13 +29,14 @@ FURNITURE_WORDS = """ad ads adsbygoogle advert advertisement advertising adverts
     cookie cookies copyright dialog disqus foot footer gdpr header masthead menu menubar modal nav
     navbar navigation newsletter notice pagination popup promo related replies search share sharing
     sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
-# A class that starts with one of these tells the page's layout or topic, not what the element is.
+# A class with one of these in it tells the page's layout or topic, not what the element is.
 DESCRIBING_WORDS = "category has is layout no tag with without".split()
 
 _VOID, _GROUPS, _FURNITURE_WORDS = frozenset(VOID), frozenset(GROUPS), frozenset(FURNITURE_WORDS)
 _BLOCKS = frozenset(HEADINGS + TEXT_BLOCKS + GROUPS + FURNITURE_BLOCKS)
 _FURNITURE = frozenset(FURNITURE_BLOCKS + FURNITURE_INLINE)
 _ENDED_BY_SIBLING = frozenset(("dd", "dt", "li", "td", "th", "tr"))
+_TEASER_SHARE = 0.25
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -67,6 +68,7 @@ class _Element:
     parent: _Element | None
     furniture: bool = False
     declared: bool = False
+    in_article: bool = False
     holds_blocks: bool = False
     group: _Element | None = None
 
@@ -132,6 +134,7 @@ class _Page:
 
     def lines(self) -> list[Line]:
         self._settle_elements()
+        self._prefer_articles()
         lines, group, gap = [], None, False
         for block in filter(None, self._blocks):
             shown = [piece for piece in block if not piece[1].furniture]
@@ -158,6 +161,7 @@ class _Page:
         for element in self._elements:
             is_title = element.name == "h1" and element.parent.declared
             element.declared |= element.parent.declared
+            element.in_article = element.name == "article" or element.parent.in_article
             outer = element if is_title or element.name == "main" else None
             while outer and outer not in wraps:
                 wraps.add(outer)
@@ -168,6 +172,16 @@ class _Page:
             groups_blocks = element.holds_blocks and element.name in _GROUPS
             element.group = element if groups_blocks else element.parent.group
 
+    def _prefer_articles(self) -> None:
+        """Narrow the declared content down to its articles, unless those are mere teasers."""
+        chars: Counter[bool] = Counter()
+        for text, element, in_link in (piece for block in self._blocks for piece in block):
+            if element.declared and not element.furniture and not in_link:
+                chars[element.in_article] += len(text.strip())
+        if chars[True] > _TEASER_SHARE * chars.total():
+            for element in self._elements:
+                element.declared = element.in_article
+
 
 def _classified(name: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(name, parent, name in _FURNITURE, name in ("article", "main"))
@@ -180,8 +194,8 @@ def _classified(name: str, attributes: str, parent: _Element) -> _Element:
     naming = ("class", "role") if name in HEADINGS else ("class", "id", "role")
     labels = [] if parent.name == "pre" else " ".join(values.get(key, "") for key in naming).split()
     for label in labels:
-        words = [word.lower() for word in _NAME_WORD.findall(label)]
-        if words and words[0] not in DESCRIBING_WORDS and not _FURNITURE_WORDS.isdisjoint(words):
+        words = {word.lower() for word in _NAME_WORD.findall(label)}
+        if words & _FURNITURE_WORDS and words.isdisjoint(DESCRIBING_WORDS):
             element.furniture = True
     return element
 

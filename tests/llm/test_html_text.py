@@ -30,6 +30,8 @@ main_text = LineBlocks().main_text
         f"<header><h1>Site</h1></header><main>{ARTICLE}</main><aside>{CHATTER}</aside>",
         f"<div>{CHATTER}</div><article>{ARTICLE}<form><p>Your name</form></article>",
         f"<div class='has-sidebar'>{ARTICLE}<div id=userComments><article>{CHATTER}</article>",
+        f"<main><article>{ARTICLE}</article><section><p>{CHATTER}</section></main>",
+        f"<div class='content-with-sidebar'>{ARTICLE}</div>",
         f"<form><nav>{MENU}</nav><article>{WITH_ADVERTS}</form>",
         f"<div>{ARTICLE}<p hidden>{CHATTER}</p><p style='display: none'>{CHATTER}</div>",
         "<div>" + "<br> <br/>".join(BLOCKS) + "</div>",

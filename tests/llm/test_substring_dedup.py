@@ -30,9 +30,8 @@ def kept_by_brute_force(rows, window):
         starts = range(len(words) - window + 1 if doc_id is not None else 0)
         repeated = [at for at in starts if owner[tuple(words[at : at + window])] < doc_id]
         gone = {at + step for at in repeated for step in range(window)}
-        yield doc_id, len(words), len(gone), tuple(
-            w for at, w in enumerate(words) if at not in gone
-        )
+        kept = tuple(word for at, word in enumerate(words) if at not in gone)
+        yield doc_id, len(words), len(gone), kept
 
 
 def assert_equals_brute_force(spark, rows, window):
