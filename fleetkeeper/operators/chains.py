@@ -21,7 +21,7 @@ def follow_chains(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     In each pass an unfinished walk takes over the walk of the node that it has reached, which
     doubles its length. A chain that ends has nodes at every depth, so once a pass finishes no
-    walk, only rings remain.
+    walk, only rings remain. Graphs without an unfinished walk sit the later passes out.
     """
     started = links.selectExpr(
         *within,
@@ -34,8 +34,11 @@ def follow_chains(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     walks, finished = materialize(started, "walks"), []
     while True:
         known = union_all([*finished, walks])
+        unfinished = walks.where("outcome IS NULL")
+        if finished and within:
+            known = lookup(known, unfinished.select(*within).distinct(), within, "left_semi")
         finished.append(walks.where("outcome IS NOT NULL"))
-        walks = materialize(_extend(walks.where("outcome IS NULL"), known, within), "walks")
+        walks = materialize(_extend(unfinished, known, within), "walks")
         ended, extended = walks.selectExpr("count(outcome)", "count(*)").first()
         if ended in (0, extended):
             break

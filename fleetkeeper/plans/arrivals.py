@@ -135,18 +135,14 @@ def _fitted(arrivals: DataFrame, table: TenantTable, schema: StructType) -> Data
     """
     given = arrivals.columns
     own = F.col(SOURCE_COLUMNS) if SOURCE_COLUMNS in given else F.lit(given)
-    values = {
-        field.name: F.when(
-            F.array_contains(own, field.name), F.col(quoted(field.name)).cast(field.dataType)
-        )
-        .otherwise(default_of(field))
-        for field in schema
-        if SOURCE_COLUMNS in given and field.name in given and field.name not in table.key
-    }
+    values = {}
+    for field in schema if SOURCE_COLUMNS in given else ():
+        if field.name in given and field.name not in table.key:
+            value = F.col(quoted(field.name)).cast(field.dataType)
+            brought = F.array_contains(own, field.name)
+            values[field.name] = F.when(brought, value).otherwise(default_of(field))
     if homeless := [name for name in given if name not in (*schema.names, SOURCE_COLUMNS)]:
         refusal = F.raise_error(f"the destination of {table.name} lacks one of {homeless}")
-        loses_column = F.arrays_overlap(own, F.lit(homeless))
-        values[table.tenant_column] = F.when(loses_column, refusal).otherwise(
-            F.col(table.tenant_column)
-        )
+        checked = F.when(F.arrays_overlap(own, F.lit(homeless)), refusal)
+        values[table.tenant_column] = checked.otherwise(F.col(table.tenant_column))
     return arrivals.withColumns(values)

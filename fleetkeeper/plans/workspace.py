@@ -407,9 +407,8 @@ def _reads_tables(step: Step, tables: RegionTables) -> bool:
 def _key_refusal(step: Alteration, key: Sequence[str], content: _Content) -> str | None:
     """Key columns must stay, and so must the values that say where a row is stored."""
     place = {"region", *content.scope}
-    return "key_column" if set(step.removes()) & {*key, *place} or set(
-        step.writes()
-    ) & place else None
+    harmed = set(step.removes()) & {*key, *place} or set(step.writes()) & place
+    return "key_column" if harmed else None
 
 
 def _in_regions(rows: DataFrame, regions: Sequence[Region]) -> DataFrame:

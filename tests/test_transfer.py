@@ -22,7 +22,7 @@ from fleetkeeper.model import (
 )
 from fleetkeeper.operators.alterations import AddColumn, RenameColumn, RetypeColumn
 from fleetkeeper.operators.tenants import named_tenants
-from fleetkeeper.plans import arrivals, dump_transfer, transfer
+from fleetkeeper.plans import arrivals, dump_export, dump_transfer, transfer
 from fleetkeeper.plans.migrate import run_scripts
 from fleetkeeper.plans.partitions import partition_by_tenant, read_with_partitions
 from fleetkeeper.plans.reorganize import partition_active_tables
@@ -403,6 +403,21 @@ def test_travelling_as_sql_dumps_ends_like_a_direct_transfer(spark, fleet, tmp_p
     assert everything(dumped) == everything(direct)
 
 
+def test_a_bundle_with_a_table_that_its_destination_lacks_changes_nothing(spark, fleet, tmp_path):
+    given, folder = tables("transfer_v2"), str(tmp_path / "dumps")
+    source = fleet(**given).open_store().current()
+    moves = transfer.plan_moves(source.read(REQUESTS), source, ["transfer_v2"])
+    dump_export.write_bundles(source, moves, folder)
+    catalog = [row for row in given["partitions_by_instance"] if row["region"] == "EU"]
+    elsewhere = fleet(partitions_by_instance=catalog).open_store()
+    with elsewhere.draft() as draft:
+        receipt = dump_transfer.load_bundles(draft, read_bundle_files(spark, folder))
+    statuses = bag(receipt.statuses, "account_name", "status")
+    assert statuses == bag([("acme", "loaded"), ("bolt", "catalog_mismatch")])
+    assert bag(elsewhere.read(REGISTRY)) == bag([("acme", "EU", 107, False)])
+    assert bag(elsewhere.read(USERS.name), *USERS.key) == bag([("EU", 107, 0)])
+
+
 def test_an_online_change_is_not_switched_over_a_transfers_arrivals(fleet):
     store = fleet(**tables("transfer_v2")).open_store()
     change = OnlineChange(store, LINE_ITEMS, [AddColumn(LINE_ITEMS.name, "tier", "int", default=3)])
