@@ -84,8 +84,8 @@ def load_arrivals(
     """
     targets, masked = (transfers.destinations_of(some) for some in (moves, moves.where("mask")))
     rules = masking.rules_for(table, masking.PEOPLE_POLICY)
-    touched = draft.folders(table.name, table.keys_of(targets))
-    held = tenants.tenant_scan(draft.read(table.name, touched), table, targets)
+    touched = holding = draft.folders(table.name, table.keys_of(targets))
+    held = tenants.tenant_scan(draft.read(table.name, holding), table, targets)
     if not table.schema_name:
         unmasked = tenants.tenant_scan(held.where(masking.would_change(rules)), table, masked)
         touched = draft.folders(
@@ -97,8 +97,10 @@ def load_arrivals(
         touched = sorted({*touched, *partitions.split_ranges(draft, table, bounds)})
     else:
         layout = (partitions.by_tenant if by_tenant else partitions.by_region)(draft, table)
-    laid_out_anew = layout.partition_by != draft.layout(table.name).partition_by
-    before = draft.read(table.name, None if laid_out_anew else touched)
+    if layout.partition_by != draft.layout(table.name).partition_by:
+        touched = draft.folders(table.name)
+    before = draft.read(table.name, touched)
+    untouched = draft.read(table.name, sorted({*holding} - {*touched}))
     replaced = shared_keys(held, arrivals, table.key)
 
     def merged(rows: DataFrame) -> DataFrame:
@@ -112,7 +114,10 @@ def load_arrivals(
         "rows_replaced": replaced,
         "rows_after": after,
     }
-    tagged = (rows.selectExpr(*table.key, f"true AS {name}") for name, rows in parts.items())
+    tagged = [rows.selectExpr(*table.key, f"true AS {name}") for name, rows in parts.items()]
+    if not {*holding} <= {*touched}:
+        staying = tenants.tenant_scan(untouched, table, targets)
+        tagged.append(staying.selectExpr(*table.key, "true AS rows_before", "true AS rows_after"))
     counts = table.labelled(union_all(tagged)).groupBy(*TABLE_ID, "tenant_id")
     return Load(arrivals, replaced, counts.agg(*[F.count(name).alias(name) for name in parts]))
 

@@ -213,13 +213,17 @@ def test_stopping_after_every_step_ends_like_one_run(spark, fleet):
 
 
 def test_partitioned_tables_give_the_same_result_and_keep_other_files(fleet):
-    data = fleet(**tables("transfer_v2"))
+    given = tables("transfer_v2")
+    given["partitions_by_instance"] += listed(REGIONS, "quiet")
+    given["side_table_rows"].append(side_row(STAGE, "quiet", 1, cfac_id=8))
+    data = fleet(**given)
     plain, partitioned = data.open_store(), data.open_store()
     partition_active_tables(partitioned, ids_per_folder=4)
     source_files = {path for path in partitioned.read(USERS.name).inputFiles() if "=US/" in path}
     job_on(plain).run()
     job_on(partitioned).run()
     assert everything(partitioned) == everything(plain)
+    assert bag(job_on(partitioned).table_report()) == bag(job_on(plain).table_report())
     assert source_files and source_files <= set(partitioned.read(USERS.name).inputFiles())
 
 
