@@ -9,26 +9,36 @@ border between two tokens, merging just those two would make the same merges in
 cross it too. So a window around the seam is encoded anew, and widened until it begins and ends
 with the tokens it had before. Every neighbouring pair has then been seen in a true encoding, and
 the tokens outside the window provably stand.
+
+All new pieces of a batch climb their trees together, level by level. Their encodings lie over
+their bytes: a token's first byte holds its id, so a new window simply overwrites the old one.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import re
-import sys
-from array import array
 from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetkeeper.llm.arrays import flat_values, list_array, list_lengths, offsets_of
+from fleetkeeper.llm.arrays import (
+    flat_values,
+    is_space,
+    list_array,
+    list_lengths,
+    members_of,
+    offsets_of,
+)
 from fleetkeeper.llm.corpus import text_or_empty, with_fields
 from fleetkeeper.llm.runtime import prepare_workers
 
@@ -37,20 +47,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY_BYTES = 64 << 20
 
 _PIECES = regex.compile(SPLIT_PATTERN)
-# No piece runs on from a word into white space, so a word with the space before it can be encoded
-# alone. Unlike Unicode, the re module counts U+001C to U+001F as white space.
-_WORDS = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
-_WORD_END = re.compile(r"\S(?=[^\S\x1c-\x1f])")
+# The last UTF-8 bytes of the white space characters, of which U+3000 is the highest.
+_MAY_END_SPACE = [char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()]
+_ENDS_WORD = ~np.isin(range(256), _MAY_END_SPACE)
 
 _LEAF_BYTES = 8
-_LEAF_CHARS = 1 << 16
-_LEAF_TOKENS = 1 << 10
+_PIECES_AT_ONCE = 1 << 15
+_PARTS_PER_NODE = 1 << 8
 _REMEMBERED_WORDS = 600_000
-_REMEMBERED_WINDOWS = 200_000
 _REMEMBERED_LENGTH = 64
-_NEVER = sys.maxsize
-
-Tokens = tuple[bytes, ...]
+# Stands in place of an id on a token's later bytes, and between strings.
+_NO_TOKEN = -1
+_NEVER = np.iinfo(np.int32).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -66,6 +74,7 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     A null text has no tokens, like an empty one. Rows are encoded one by one without a shuffle,
     so repeated rows get equal results and no rows give no rows. A column ``ids`` is replaced.
+    A task needs memory in proportion to the longest text.
     """
     codec = _shared_codec(documents.sparkSession, ranks)
 
@@ -105,98 +114,179 @@ def round_trip(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 
 class Codec:
-    """Encodes and decodes with one vocabulary, remembering a bounded number of results."""
+    """Encodes and decodes batches with one vocabulary, remembering a bounded number of words."""
 
     def __init__(self, ranks: Mapping[bytes, int], leaf_bytes: int = _LEAF_BYTES):
-        self._ranks, self._leaf_bytes = ranks, leaf_bytes
-        self._tokens = np.full(max(ranks.values()) + 2, None, object)
-        self._tokens[list(ranks.values())] = np.array(list(ranks), object)
-        self._is_token = self._tokens.astype(bool)
-        self._merged = _Memo(self._merge, _REMEMBERED_WINDOWS)
-        self._word_ids = _Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._leaf_bytes = leaf_bytes
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        merges = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._pairs = pd.Index(list(merges), np.int64)
+        self._pair_ranks = np.array([*merges.values(), _NEVER], np.int32)
+        self._known: dict[bytes, bytes] = {}
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        packed = [self._encode_text(text) for text in texts.to_pylist()]
-        counts = np.array([len(ids) // 4 for ids in packed], np.int64)
-        return list_array(counts, np.frombuffer(b"".join(packed), np.int32))
+        """No piece spans two words, so the product of words' encodings is their concatenation."""
+        words = _words(texts)
+        coded = words.values.dictionary_encode()
+        packed = self._recalled(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        counts = np.fromiter(map(len, packed), np.int64) // 4
+        encoded = list_array(counts, np.frombuffer(b"".join(packed), np.int32))
+        return _flattened(words, encoded.take(coded.indices))
 
     def decode_all(self, lists: pa.Array) -> pa.Array:
-        ids = np.clip(flat_values(lists), -1, len(self._tokens) - 1)
-        each = np.split(ids, offsets_of(list_lengths(lists)))[1:-1]
-        decoded = [self._decode(ids) if self._is_token[ids].all() else None for ids in each]
-        return pa.array(decoded, pa.binary())
-
-    def reduce(self, data: bytes) -> Tokens:
-        """The encoding of a byte string, as the product of the encodings of its halves."""
-        if len(data) <= self._leaf_bytes:
-            return self._merged[data]
-        middle = len(data) // 2
-        return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The monoid's product: the encoding of the bytes of ``left`` and then ``right``."""
-        back = ahead = 1
-        while True:
-            window = self._merged[b"".join(left[-back:] + right[:ahead])]
-            left_stands = back >= len(left) or window[0] == left[-back]
-            right_stands = ahead >= len(right) or window[-1] == right[ahead - 1]
-            if left_stands and right_stands:
-                return left[:-back] + window + right[ahead:]
-            back *= 1 if left_stands else 2
-            ahead *= 1 if right_stands else 2
-
-    def _encode_text(self, text: str) -> bytes:
-        """Packed ids. Halves that meet at the end of a word join by plain concatenation."""
-        seam = len(text) > _LEAF_CHARS and _WORD_END.search(text, len(text) // 2)
-        if seam:
-            return self._encode_text(text[: seam.end()]) + self._encode_text(text[seam.end() :])
-        return b"".join(map(self._word_ids.__getitem__, _WORDS.findall(text)))
-
-    def _encode_word(self, word: str) -> bytes:
-        tokens: list[bytes] = []
-        for piece in map(str.encode, _PIECES.findall(word)):
-            tokens += (piece,) if piece in self._ranks else self.reduce(piece)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-    def _merge(self, data: bytes) -> Tokens:
-        """Encode a leaf or a window: merge the pair of lowest rank, leftmost first, while any."""
-        rank = self._ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        pairs = [rank(data[at : at + 2], _NEVER) for at in range(len(data) - 1)]
-        while pairs and (lowest := min(pairs)) != _NEVER:
-            at = pairs.index(lowest)
-            merged = parts[at] = parts[at] + parts.pop(at + 1)
-            del pairs[at]
-            if at:
-                pairs[at - 1] = rank(parts[at - 1] + merged, _NEVER)
-            if at < len(pairs):
-                pairs[at] = rank(merged + parts[at + 1], _NEVER)
-        return tuple(parts)
-
-    def _decode(self, ids: np.ndarray) -> bytes:
-        if len(ids) <= _LEAF_TOKENS:
-            return b"".join(self._tokens[ids].tolist())
-        return self._decode(ids[: len(ids) // 2]) + self._decode(ids[len(ids) // 2 :])
-
-
-class _Memo(dict):
-    """The results of a function for short arguments. It starts afresh when it is full."""
-
-    def __init__(self, compute: Callable, capacity: int):
-        super().__init__()
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, key: Sequence):
-        value = self._compute(key)
-        if len(key) <= _REMEMBERED_LENGTH:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[key] = value
-        return value
+        """Concatenate the tokens' bytes up a tree. An unknown token is null, and so is its root."""
+        ids, counts = flat_values(lists), list_lengths(lists)
+        parts = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        while counts.max(initial=0) > _PARTS_PER_NODE:
+            nodes = -(-counts // _PARTS_PER_NODE)
+            row, node = members_of(nodes)
+            children = np.minimum(counts[row] - node * _PARTS_PER_NODE, _PARTS_PER_NODE)
+            parts, counts = pc.binary_join(list_array(children, parts), b""), nodes
+        return pc.binary_join(list_array(counts, parts), b"")
+
+    def _recalled(self, words: Sequence[bytes]) -> list[bytes]:
+        """Each word's packed ids. A full memory keeps its older half, the more frequent words."""
+        packed = list(map(self._known.get, words))
+        for new in batched([at for at, ids in enumerate(packed) if ids is None], _PIECES_AT_ONCE):
+            if len(self._known) >= _REMEMBERED_WORDS:
+                self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+            for at, ids in zip(new, self._encode_words([words[at] for at in new])):
+                packed[at] = ids
+                if len(words[at]) <= _REMEMBERED_LENGTH:
+                    self._known[words[at]] = ids
+        return packed
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        split = pa.array(map(_PIECES.findall, map(bytes.decode, words)), pa.list_(pa.binary()))
+        pieces = split.values.dictionary_encode()
+        distinct = pa.concat_arrays(
+            self._encode_pieces(pieces.dictionary.slice(at, _PIECES_AT_ONCE))
+            for at in range(0, len(pieces.dictionary), _PIECES_AT_ONCE)
+        )
+        encoded = _flattened(split, distinct.take(pieces.indices))
+        packed = np.asarray(encoded.values).tobytes()
+        return [packed[a:b] for a, b in pairwise((4 * np.asarray(encoded.offsets)).tolist())]
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece that is a token stays whole. The others are reduced."""
+        lengths = np.asarray(pc.binary_length(pieces))
+        bounds, plain = offsets_of(lengths), self._byte_ids[_bytes_of(pieces)]
+        own = np.asarray(pc.index_in(pieces, self._tokens).fill_null(_NO_TOKEN))
+        whole = own != _NO_TOKEN
+        ids = np.where(np.repeat(whole, lengths), _NO_TOKEN, plain)
+        ids[bounds[:-1][whole]] = own[whole]
+        self._reduce(plain, ids, bounds[:-1][~whole], bounds[1:][~whole])
+        starts = np.flatnonzero(ids != _NO_TOKEN)
+        return list_array(np.diff(np.searchsorted(starts, bounds)), ids[starts])
+
+    def _reduce(self, plain: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray):
+        """Encode spans of ``plain`` into ``ids``, each as the product of its halves' encodings."""
+        is_leaf = high - low <= self._leaf_bytes
+        lengths = (high - low)[is_leaf]
+        places = _places(low[is_leaf], lengths)
+        ids[places] = self._merged(plain[places], lengths)
+        if not is_leaf.all():
+            nodes = np.column_stack((low, (low + high) // 2, high))[~is_leaf]
+            self._reduce(plain, ids, nodes[:, :2].ravel(), nodes[:, 1:].ravel())
+            self._join(plain, ids, nodes)
+
+    def _join(self, plain: np.ndarray, ids: np.ndarray, nodes: np.ndarray) -> None:
+        """The monoid's product, for rows of the first byte, the seam and the end of two halves."""
+        borders = np.append(np.flatnonzero(ids != _NO_TOKEN), len(ids))
+        first, seam, last = np.searchsorted(borders, nodes).T
+        begin, end = seam - 1, seam + 1
+        while len(seam):
+            head, tail, lengths = borders[begin], borders[end - 1], borders[end] - borders[begin]
+            places, at = _places(head, lengths), offsets_of(lengths)[:-1]
+            windows = self._merged(plain[places], lengths)
+            left_stands = (begin == first) | (windows[at] == ids[head])
+            right_stands = (end == last) | (windows[at + tail - head] == ids[tail])
+            stable = left_stands & right_stands
+            settled = np.repeat(stable, lengths)
+            ids[places[settled]] = windows[settled]
+            begin = np.where(left_stands, begin, np.maximum(2 * begin - seam, first))
+            end = np.where(right_stands, end, np.minimum(2 * end - seam, last))
+            first, begin, seam, end, last = np.stack((first, begin, seam, end, last))[:, ~stable]
+
+    def _merged(self, plain: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Encode leaves or windows: merge the pair of lowest rank, leftmost first, while any.
+
+        A step takes all of a string's pairs of that rank, so a long run needs few steps. It stops
+        after a merge that makes a pair of still lower rank, since that one is due next.
+        """
+        result = np.full(len(plain) + 1, _NO_TOKEN, np.int32)
+        ends = np.cumsum(lengths)
+        ids, place = np.insert(plain, ends, _NO_TOKEN), np.insert(np.arange(len(plain)), ends, -1)
+        rank, lengths = self._rank(ids, np.roll(ids, -1)), lengths + 1
+        while len(lengths):
+            string = np.repeat(np.arange(len(lengths)), lengths)
+            lowest = np.minimum.reduceat(rank, offsets_of(lengths)[:-1])
+            due = lowest[string]
+            stays = due != _NEVER
+            done = np.flatnonzero(~stays)
+            result[place[done]] = ids[done]
+
+            at = _without_overlaps(np.flatnonzero(stays & (rank == due)))
+            token, abuts = rank[at], np.diff(at, prepend=-3) == 2
+            left = self._rank(np.where(abuts, token, ids[at - 1]), token)
+            right = self._rank(token, ids[at + 2])
+            stops = np.where(np.minimum(left, right) < token, string[at], -1)
+            in_turn = np.maximum.accumulate(np.append(-1, stops))[:-1] != string[at]
+            at, token, abuts, left, right = (v[in_turn] for v in (at, token, abuts, left, right))
+
+            ids[at], rank[at], stays[at + 1] = token, right, False
+            rank[at - 1 - abuts] = left
+            lengths = (lengths - np.bincount(string[at], minlength=len(lengths)))[lowest != _NEVER]
+            kept = np.flatnonzero(stays)
+            ids, rank, place = ids[kept], rank[kept], place[kept]
+        return result[:-1]
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._pair_ranks[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Cut texts where white space follows a word. Each word keeps the space before it."""
+    bounds, data = offsets_of(np.asarray(pc.binary_length(texts))), _bytes_of(texts)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = _ENDS_WORD[data[:-1]] & is_space(data[1:])
+    cuts[bounds] = True
+    starts = np.flatnonzero(cuts).astype(np.int32)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
+    return list_array(np.diff(np.searchsorted(starts, bounds)), words)
+
+
+def _bytes_of(strings: pa.Array) -> np.ndarray:
+    joined = pc.binary_join(list_array([len(strings)], strings.cast(pa.binary())), b"")
+    return np.frombuffer(joined[0].as_py(), np.uint8)
+
+
+def _flattened(lists: pa.ListArray, encoded: pa.ListArray) -> pa.ListArray:
+    """For each list, the ids of all its items, given the items ``encoded`` one by one."""
+    return pa.ListArray.from_arrays(encoded.offsets.take(lists.offsets), encoded.values)
+
+
+def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All indexes in some spans."""
+    return np.arange(lengths.sum()) + np.repeat(starts - offsets_of(lengths)[:-1], lengths)
+
+
+def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
+    """Of pairs at consecutive places, which share a token, keep the first, third and so on."""
+    run_start = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) == 1, 0, pairs))
+    return pairs[(pairs - run_start) & 1 == 0]
 
 
 def _shared_codec(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[], Codec]:
-    """Broadcast the vocabulary. A worker keeps its codec, and what it remembers, between tasks."""
+    """Broadcast the vocabulary. A worker keeps its codec between tasks."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must hold all 256 bytes")
     prepare_workers(spark)

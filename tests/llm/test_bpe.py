@@ -49,6 +49,33 @@ def test_joins_are_exact_for_any_vocabulary(merges, text, leaf_bytes):
     assert found.to_pylist() == [library_for(ranks).encode_ordinary(text)]
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=4), unique=True, min_size=4, max_size=20),
+    st.lists(st.text("ab", max_size=40), min_size=5, max_size=30),
+    st.sampled_from([3, 64]),
+)
+def test_texts_of_one_batch_leave_each_other_alone(merges, texts, leaf_bytes):
+    ranks = BYTES | {token.encode(): rank for rank, token in enumerate(merges, 256)}
+    found = bpe.Codec(ranks, leaf_bytes).encode_all(pa.array(texts))
+    assert found.to_pylist() == list(map(library_for(ranks).encode_ordinary, texts))
+
+
+def test_a_huge_run_of_one_letter_is_merged_from_the_left():
+    codec = bpe.Codec(BYTES | {b"aa": 256, b"aaaa": 257})
+    ids = codec.encode_all(pa.array(["a" * 400_003]))
+    assert ids.to_pylist() == [[257] * 100_000 + [256, ord("a")]]
+    assert codec.decode_all(ids).to_pylist() == [b"a" * 400_003]
+
+
+def test_forgotten_words_are_encoded_again(ranks, codecs, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(bpe, "_PIECES_AT_ONCE", 40)
+    codec, text = bpe.Codec(ranks), prose(300, seed=2)
+    for _ in range(2):
+        assert codec.encode_all(pa.array([text])).to_pylist() == [codecs[1].encode_ordinary(text)]
+
+
 def test_odd_and_long_rows_round_trip(spark, ranks, codecs):
     texts = [*ODD_TEXTS, "<|endoftext|>", prose(40_000, seed=1), "ab" * 9001, " " * 5001 + "x"]
     rows = with_clashing(documents(spark, [(None, text) for text in texts * 2]), "IDS", "decoded")
