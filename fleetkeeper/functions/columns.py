@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def one_of(name: str, texts: Iterable[str]) -> str:
+    """SQL for whether a column equals one of the texts. In hex, they need no escaping."""
+    listed = ", ".join(f"CAST(X'{text.encode().hex()}' AS string)" for text in texts)
+    return f"{quoted(name)} IN ({listed})" if listed else "false"
+
+
 def first_match(rules: Mapping[str, Column | str], otherwise: str | None = None) -> Column:
     """The label of the first rule whose condition, a column or SQL text, is true."""
     chain = None

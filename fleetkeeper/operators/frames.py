@@ -85,7 +85,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             return quoted(field.name)
         return F.col(quoted(field.name)).cast(field.dataType).alias(field.name)
 
-    return rows.select([column(field) for field in schema])
+    columns = [column(field) for field in schema]
+    only_names = all(isinstance(each, str) for each in columns)
+    return rows.selectExpr(*columns) if only_names else rows.select(columns)
 
 
 def empty_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

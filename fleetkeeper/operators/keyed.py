@@ -30,7 +30,7 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
         .alias(name, metadata=schema[name].metadata)
         for name, value in values.items()
     }
-    return rows.select([assigned.get(name, quoted(name)) for name in schema.names])
+    return rows.withColumns(assigned)
 
 
 def shared_keys(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -55,10 +55,11 @@ def replace_into(
     For a large target, pass the `shared_keys` as ``replaced``. Their size is measured, so while
     they are few the target's rows stream past them without a shuffle.
     """
-    gone = incoming.select(*key).distinct() if replaced is None else replaced
+    if replaced is None:
+        replaced = incoming.select(*key).distinct() if order_by else incoming.select(*key)
     winners = latest_per_key(incoming, key, order_by) if order_by else incoming
-    survivors = target.join(gone, list(key), "left_anti").select(*map(quoted, target.columns))
-    return survivors.unionByName(conform(winners, target.schema))
+    survivors = target.join(replaced, list(key), "left_anti")
+    return conform(survivors, target.schema).unionByName(conform(winners, target.schema))
 
 
 def with_origin(

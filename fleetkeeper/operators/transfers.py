@@ -65,7 +65,9 @@ def judge_wishes(
     asked = _wishes(requests, regions)
     wish = [name for name in asked.columns if name != "request_id"]
     wishes = asked.groupBy(wish).agg(F.min("request_id").alias("request_id"))
-    facts = lookup(_with_registry(wishes, registry), catalog_parity(catalog, regions), _ROUTE)
+    # The catalog grows with the schema, not with the data, so it isn't worth two shuffles.
+    parity = catalog_parity(catalog.coalesce(1), regions)
+    facts = lookup(_with_registry(wishes, registry), parity, _ROUTE)
     refusal = first_match(
         {
             "bad_flag": "bad_flag",

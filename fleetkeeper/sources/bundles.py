@@ -1,7 +1,7 @@
 """Bundles: tenants' rows cut out of every active table, as compressed Parquet with a manifest.
 
 A bundle folder is a table store of its own, so it can be copied to another place as it is. An
-export becomes visible only through the version file that is written after the manifest, which
+export becomes visible only through the version file that is written last of all, which
 thus serves as the completion marker and leaves out whatever an unfinished export wrote.
 """
 
@@ -89,9 +89,10 @@ class Cut:
     """Some tenants' share of all active tables. Scans are pruned to their partitions and ids."""
 
     def __init__(self, source: Version, tenants: DataFrame):
-        self.catalog = MovingTables(source)
         self._source, self._tenants = source, tenants
-        near = near_tenants(tenants)
+        self.catalog, near = in_parallel(
+            source.spark, [partial(MovingTables, source), partial(near_tenants, tenants)]
+        )
 
         def parts(table: TenantTable) -> list[DataFrame]:
             folders = source.folders(table.name, table.keys_of(tenants))
@@ -159,7 +160,10 @@ def export_bundle(
                 rows = rows.hint("rebalance", *_OWNER).sortWithinPartitions(*_OWNER)
             bundle.put(table.name, rows.drop("bundled_id"))
 
-        in_parallel(spark, [partial(export, table) for table in cut.catalog.stored])
-        bundle.put(MANIFEST, cut.manifest(tenants.select("account_name", *_OWNER)))
+        def count_source() -> None:
+            bundle.put(MANIFEST, cut.manifest(tenants.select("account_name", *_OWNER)))
+
+        exports = [partial(export, table) for table in cut.catalog.stored]
+        in_parallel(spark, [count_source, *exports])
         bundle.marks["tables"] = [astuple(table) for table in cut.catalog.stored]
     return Bundle(spark, folder)

@@ -5,19 +5,17 @@ The catalog grows with the application's schema, not with its data, so it is rea
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import permutations
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetkeeper.errors import Refused
-from fleetkeeper.functions.columns import IN_KEY
+from fleetkeeper.functions.columns import IN_KEY, one_of
 from fleetkeeper.functions.conversions import always_fits
 from fleetkeeper.model import CATALOG, REGIONS, SIDE_ROWS, TENANT_SCHEMA, TENANT_TABLES, TenantTable
-from fleetkeeper.operators.catalog import PREFIX_LENGTH, derive_tenant_columns
+from fleetkeeper.operators.catalog import PREFIX_LENGTH, TABLE_ID, derive_tenant_columns
 from fleetkeeper.operators.frames import literal_rows
 from fleetkeeper.sources.layout import ABSENT, Scope
 from fleetkeeper.sources.store import Version
@@ -72,14 +70,12 @@ class MovingTables:
         for entry in self._entries[table.name]:
             names.setdefault(entry[:2], []).append(entry.table_name)
         if table.schema_name:
-            return F.col("region").isin([region for region, _ in names])
+            return F.expr(one_of("region", (region for region, _ in names)))
         in_schemas = (
-            (F.col("region") == region)
-            & (F.col("schema_name") == schema)
-            & F.col("table_name").isin(own)
+            " AND ".join(map(one_of, TABLE_ID, ([region], [schema], own)))
             for (region, schema), own in names.items()
         )
-        return reduce(or_, in_schemas, F.lit(False))
+        return F.expr(" OR ".join(in_schemas) or "false")
 
     def missing_columns(self) -> list[tuple[str, str, str]]:
         """The routes on which a moving table has columns without a place at the destination.

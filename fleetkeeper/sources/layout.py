@@ -86,7 +86,7 @@ class Layout:
         for name in self.partition_by.keys() & (scope or {}):
             rows = rows.where(F.col(f"by_{name}") == _spelled(F.lit(scope[name])))
         rows = rows.where(within(scope)) if scope else rows
-        return rows.select(*map(quoted, self.schema.names)) if levels else rows
+        return rows.selectExpr(*map(quoted, self.schema.names)) if levels else rows
 
     def write(self, rows: DataFrame, root: Folder, name: str) -> list[str]:
         """Write rows below the new folder ``name``, and return the folders that hold them."""
@@ -113,9 +113,8 @@ class Layout:
         if not indexed:
             # Rebalancing gathers a small partition into one file and splits a large one. Regions
             # are so few that they aren't worth a shuffle.
-            return rows.hint(
-                "rebalance", *levels
-            ) if self.partition_by.keys() - {"region"} else rows
+            finer_than_regions = self.partition_by.keys() - {"region"}
+            return rows.hint("rebalance", *levels) if finer_than_regions else rows
         indexed.sort(key=lambda column: column.metadata[INDEX_POSITION])
         order = [*levels, *(quoted(column.name) for column in indexed)]
         # Ties are broken by the other whole numbers, so that a hot value can span several files.
