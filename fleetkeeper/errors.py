@@ -1,4 +1,15 @@
-"""The ways in which a job stops on purpose."""
+"""The ways in which a job stops on purpose, and the errors that fail only one of its steps."""
+
+from pyspark import errors
+
+# What a user's SQL raises when it meets a value that it can't take.
+BAD_VALUE = (
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.DateTimeException,
+    errors.NumberFormatException,
+    errors.SparkRuntimeException,
+)
 
 
 class FleetError(Exception):

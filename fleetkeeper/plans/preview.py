@@ -2,39 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetkeeper.errors import BAD_VALUE
 from fleetkeeper.model import CATALOG, SIDE_ROWS, TENANT_SCHEMA
 from fleetkeeper.operators.alterations import Alteration
-from fleetkeeper.operators.frames import empty_rows, lookup, union_all
+from fleetkeeper.operators.frames import literal_rows, lookup
 from fleetkeeper.plans.scripts import CreateTable, DropTable, Step, target_of
 from fleetkeeper.sources.catalog import stored_name
 from fleetkeeper.sources.store import Version
 
-_MEASURES = "region string, step_no int, rows_affected bigint, violations bigint"
+_MEASURES = "region string, step_no int, rows_affected bigint, violations bigint, error string"
 
 
 def preview(tables: Version, steps: Sequence[Step]) -> DataFrame:
     """Judge each step alone in every cataloged region: its status, rows affected and violations.
 
     All steps on one table share one scan. Steps that run a query or a procedure are reported as
-    ``unchecked``; a dry run of the script measures those.
+    ``unchecked``; a dry run of the script measures those. Where a step's SQL raises an error, such
+    as a division by zero, its status is ``failed:`` and the error's name, as in a real run.
     """
     refusals, measurable = [], {}
     for step_no, step in enumerate(steps, 1):
         refusals.append(_numbered(step_no, refusal=_refusal(tables, step)))
         if isinstance(step, Alteration) and not _unmeasurable(step, _rows(tables, step.table)):
             measurable.setdefault(step.table, {})[step_no] = step
-    measures = [_measure(_rows(tables, table), own) for table, own in measurable.items()]
-    measured = union_all([empty_rows(tables.spark, _MEASURES), *measures])
+    catalog = tables.read(CATALOG)
+    regions = catalog.agg(F.collect_set("region")).first()[0]
+    measures = [
+        measure
+        for table, own in measurable.items()
+        for measure in _measures(_rows(tables, table), own, regions)
+    ]
+    measured = literal_rows(tables.spark, measures, _MEASURES)
+    status = F.expr("coalesce(refusal, error, if(violations > 0, 'violations', 'ok'))")
     return (
-        lookup(_per_region(tables.read(CATALOG), refusals), measured, ["region", "step_no"])
+        lookup(_per_region(catalog, refusals), measured, ["region", "step_no"])
         .fillna(0)
-        .withColumn("status", F.expr("nvl(refusal, if(violations > 0, 'violations', 'ok'))"))
+        .withColumn("status", status)
         .select("region", "step_no", "status", "rows_affected", "violations")
     )
 
@@ -67,13 +76,38 @@ def _unmeasurable(step: Alteration, rows: DataFrame) -> str | None:
     return None
 
 
+def _measures(
+    rows: DataFrame, steps: Mapping[int, Alteration], regions: Sequence[str]
+) -> Iterator[tuple]:
+    """At most one row per region and step. Only a scan that raises is repeated in parts."""
+    try:
+        found = _measure(rows.where(F.col("region").isin(regions)), steps).collect()
+    except BAD_VALUE as error:
+        if len(steps) > 1:
+            for step_no, step in steps.items():
+                yield from _measures(rows, {step_no: step}, regions)
+        elif len(regions) > 1:
+            for region in regions:
+                yield from _measures(rows, steps, [region])
+        else:
+            (step_no,) = steps
+            for region in regions:
+                yield region, step_no, 0, 0, f"failed: {error.getCondition()}"
+    else:
+        for row in found:
+            yield row.region, row.step_no, row.rows_affected, row.violations, None
+
+
 def _measure(rows: DataFrame, steps: Mapping[int, Alteration]) -> DataFrame:
     measures = []
     for step_no, step in steps.items():
         offends = step.offends(rows)
         affected = F.count_if(step.matches())
         violations = F.count_if(F.lit(False) if offends is None else offends)
-        measures.append(_numbered(step_no, rows_affected=affected, violations=violations))
+        # Hashing makes Spark evaluate every expression, also those whose values always fit.
+        tried = F.hash(*(F.expr(text).cast("string") for text in step.sql() or ["0"])) > 0
+        counts = {"rows_affected": affected, "violations": violations}
+        measures.append(_numbered(step_no, **counts, tried=F.count_if(step.matches() & tried)))
     return _per_region(rows, measures)
 
 

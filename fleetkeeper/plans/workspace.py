@@ -15,11 +15,11 @@ from dataclasses import dataclass, field, replace
 from functools import cache, partial
 from pkgutil import resolve_name
 
-from pyspark import errors
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetkeeper.errors import VerificationFailed
+from fleetkeeper.errors import BAD_VALUE, VerificationFailed
 from fleetkeeper.functions.columns import DEFAULT, IN_KEY, NOT_NULL, default_of, quoted
 from fleetkeeper.model import (
     AUDIT_LOG,
@@ -49,14 +49,6 @@ TableId = tuple[str, str]
 _UNLISTED = {(TENANT_SCHEMA, name) for name in (*SCHEMAS, SERVER_SETTINGS)} | {
     (MANAGER_SCHEMA, AUDIT_LOG)
 }
-# What a user's SQL raises when it meets a value that it can't take.
-_BAD_VALUE = (
-    errors.ArithmeticException,
-    errors.ArrayIndexOutOfBoundsException,
-    errors.DateTimeException,
-    errors.NumberFormatException,
-    errors.SparkRuntimeException,
-)
 # Strings and comments are matched only so that names inside them are passed over.
 _NAME = re.compile(
     r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/|(`?)(\w+)\1(?:\.(`?)(\w+)\3)?""",
@@ -219,9 +211,9 @@ class Workspace:
     ) -> dict[Region, Outcome]:
         try:
             return self._change(step, table, content, regions)
-        except errors.AnalysisException as error:
+        except AnalysisException as error:
             return dict.fromkeys(regions, Outcome(f"invalid: {error.getCondition()}"))
-        except _BAD_VALUE as error:
+        except BAD_VALUE as error:
             if len(regions) == 1:
                 return {regions[0]: Outcome(f"failed: {error.getCondition()}")}
             return {r: self._attempt(step, table, content, [r])[r] for r in regions}

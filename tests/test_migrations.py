@@ -337,3 +337,22 @@ def test_scripts_can_be_given_as_a_table(spark, fleet):
     assert bag(store.read("portal.plans"), "region", "id", "fee") == bag(
         [("US", 1, 1), ("US", 2, 1.5), ("EU", 1, 1.5), ("EU", 2, 2)]
     )
+
+
+def test_a_preview_names_the_step_and_region_whose_sql_raises(store):
+    steps = [
+        UpdateRows(ITEMS, {"uvli_note": "CAST(1 / (uvli_price - 10) AS string)"}),
+        DeleteRows(ITEMS, "1 / (uvli_price - 20) > 5"),
+        UpdateRows(ITEMS, {"uvli_sku": "'later'"}),
+    ]
+    previewed = preview(store.current(), steps).where("region IN ('US', 'EU')")
+    failed = "failed: DIVIDE_BY_ZERO"
+    assert bag(previewed.where("status <> 'ok'"), "region", "step_no", "status") == bag(
+        [("US", 1, failed), ("EU", 2, failed)]
+    )
+    assert bag(previewed.where("status = 'ok'"), "region", "step_no", "rows_affected") == bag(
+        [("US", 2, 0), ("US", 3, 1), ("EU", 1, 1), ("EU", 3, 1)]
+    )
+    runs = migrate.run_scripts(store, [Script("a.sql", steps)], ["US", "EU"], T0, dry_run=True)
+    dry_failures = migrate.step_report(store.spark, runs).where("status <> 'applied'")
+    assert bag(dry_failures, "region", "status") == bag([("US", failed), ("EU", failed)])
