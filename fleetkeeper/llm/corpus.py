@@ -19,8 +19,12 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """What identifies a document, even where ids are null or repeated: its id and its text."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
+    """What identifies a document, even where ids are null or repeated: its id and its text.
+
+    Its fields are nullable, like those of a key read back from Parquet. Otherwise a join of the
+    two would cast one side, and shuffle again the texts that are already partitioned by key.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<id: long, text_hash: long>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -44,10 +44,18 @@ class Mix:
         Input columns of these names are replaced. Rows that agree in id, text and source stand
         in for each other.
         """
-        row = F.struct(*other_columns(self.corpus, ("epoch", "offset")))
-        originals = self.corpus.select(_key(), row.alias("row")).dropDuplicates(["key"])
         stream = self.queue.where("chosen").select("key", "epoch", "offset")
-        return originals.join(stream, "key").select("row.*", "epoch", "offset")
+        taken = lookup(stream, self._originals(), ["key"], "inner")
+        return taken.select("row.*", "epoch", "offset")
+
+    def _originals(self) -> DataFrame:
+        """One ``row`` per ``key``. Only the rows that share a key are shuffled to pick it."""
+        row = F.struct(*other_columns(self.corpus, ("epoch", "offset")))
+        rows = self.corpus.select(_key(), row.alias("row"))
+        copies = self.queue.where("epoch = 0").groupBy("key").count()
+        shared = checkpointed(copies.where("count > 1").select("key"), "shared-keys")
+        picked = lookup(rows, shared, ["key"], "left_semi").dropDuplicates(["key"])
+        return lookup(rows, shared, ["key"], "left_anti").unionByName(picked)
 
 
 def mix_sources(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -71,5 +72,33 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def texts_shuffled(rows: DataFrame) -> int:
+    """Run ``rows``, and count the records with a ``text``, at any depth, that were shuffled."""
+
+    def shuffled(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return shuffled(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return shuffled(node.plan())
+        below = sum(shuffled(node.children().apply(at)) for at in range(node.children().size()))
+        if node.nodeName() == "Exchange" and "text:string" in node.schema().catalogString():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return shuffled(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def broadcasts_up_to(spark: SparkSession, size: int) -> Iterator[None]:
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
