@@ -43,6 +43,30 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_value_length(lists).fill_null(0))
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and their `offsets_of`. A null text has none."""
+    plain = pa.concat_arrays([texts.cast(pa.binary()).fill_null(b"")])
+    bounds = np.frombuffer(plain.buffers()[1], np.int32, len(plain) + 1)
+    return np.frombuffer(plain.buffers()[2] or b"", np.uint8, bounds[-1]), bounds
+
+
+def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The reverse of `bytes_of`, without a copy of the bytes."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def concatenated(pieces: pa.Array, first: np.ndarray) -> pa.BinaryArray:
+    """Join the pieces from each ``first[i]`` up to ``first[i + 1]``."""
+    data, bounds = bytes_of(pieces)
+    return cut_at(data, bounds[first])
+
+
+def group_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The exact sum of each of consecutive groups of whole numbers; 0 for an empty one."""
+    return np.diff(offsets_of(values)[offsets_of(counts)])
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes separate words: the space, and tab to carriage return."""
     return (data == 32) | (data - np.uint8(9) < 5)

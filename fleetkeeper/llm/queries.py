@@ -13,16 +13,21 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetkeeper.llm import bpe
+from fleetkeeper.llm import bpe, lexical_search, trie_bpe
+from fleetkeeper.llm.alignment import align_tokens, groups_text, read_tokenizer
 from fleetkeeper.llm.corpus import SPACE, text_or_empty
 from fleetkeeper.llm.html_text import extract_main_text
 from fleetkeeper.llm.mixing import Mix, mix_sources
 from fleetkeeper.llm.neighbours import build_index
+from fleetkeeper.llm.pretokens import PACKED
 from fleetkeeper.llm.quality_classifier import QualityModel, fit_quality_model
 from fleetkeeper.llm.quality_rules import BASE_RULES, apply_rules
+from fleetkeeper.llm.runtime import checkpointed
 from fleetkeeper.llm.sharding import shard_documents
 from fleetkeeper.llm.simhash import near_duplicate_groups
 from fleetkeeper.llm.substring_dedup import remove_repeated_passages
+from fleetkeeper.llm.token_links import SUPPORT, count_links, link_support
+from fleetkeeper.llm.word_trie import MergeModel
 
 SHARDS = 40
 SHINGLE_WORDS = 3
@@ -30,7 +35,10 @@ MAX_DIFFERING_BITS = 2
 PASSAGE_WORDS = 50
 NEIGHBOURS = 5
 QUERY_ID_STEP = 50
+HITS_PER_ITEM = 10
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+MERGES_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def plain_sql(name: str) -> str:
@@ -51,9 +59,14 @@ def usual_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, weights=(5, 2, 1), budget_share=1.5, max_epochs=2)
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def usual_vocabulary(folder: str | None = None) -> dict[bytes, int]:
-    """The multilingual ranks in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    """The multilingual ranks."""
+    return bpe.read_ranks(tokenizer_path(VOCABULARY_FILE, folder))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +152,36 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usual_mix(read_table(spark, data_dir, "documents")).report()
 
 
+def trie_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its packed ids and of their decoding."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = MergeModel.read(tokenizer_path(MERGES_FILE))
+    return trie_bpe.round_trip(documents, model, packed=True).selectExpr(
+        "doc_id",
+        f"length(ids) DIV {PACKED.itemsize} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens align in each document, and how usual its links are overall."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    sides = (read_tokenizer(tokenizer_path(name)) for name in (MERGES_FILE, PIECES_FILE))
+    aligned = checkpointed(align_tokens(documents, *sides).drop("text"), "aligned")
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    sizes = [F.size(ids).cast("long").alias(name) for name, ids in counted.items()]
+    digest = F.sha2(groups_text(), 256).alias("digest")
+    return link_support(aligned, count_links(aligned), ["doc_id", *sizes, digest]).selectExpr(
+        "doc_id", *counted, *SUPPORT, "if(n_groups = 0, '', digest) AS groups_sha256"
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(*tables, HITS_PER_ITEM)
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 from weakref import WeakSet
 
@@ -54,6 +56,22 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Broadcast a recipe of bounded size. A worker builds it once, for all its tasks of a stage."""
+    prepare_workers(spark)
+    shared = spark.sparkContext.broadcast(_Recipe(build))
+    return lambda: shared.value.built
+
+
+class _Recipe[T]:
+    def __init__(self, build: Callable[[], T]):
+        self._build = build
+
+    @cached_property
+    def built(self) -> T:
+        return self._build()
+
+
 def _zipped_library() -> bytes:
     package = Path(__file__).parents[1]
     content = io.BytesIO()
