@@ -24,9 +24,6 @@ from fleetkeeper.llm.runtime import checkpointed, prepare_workers
 from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.ordered import with_position
 
-# Turns of the part before that a part is rendered after. Even, so that roles alternate as before.
-CONTEXT_TURNS = 2
-
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _FORMATTED = pa.struct(
     {
@@ -63,16 +60,17 @@ def format_conversations(
     points, and ``loss_spans`` those of the texts of ``loss_roles``. Where ``rewrites_history``,
     turns have no spans of their own; the loss spans are then found in the final output.
 
-    A longer conversation continues in further parts, whose texts join up to the whole, so none
-    lands in one task. A part sees only the two turns before it. A template that looks further
-    back, or rewrites history, needs ``turns_per_part`` above the longest conversation.
+    A conversation is rendered from its true prefixes, as one part. That takes time quadratic in its
+    turns, and memory for all its texts, however long they are. Only if the template declares its
+    ``context_turns`` is it cut into parts of ``turns_per_part`` turns, which spread over tasks and
+    whose texts join up to the same whole. A part that shows the promise false fails the job.
 
     Turns go by ``turn``, null last, then by role and text; repeated rows are repeated turns. Null
     roles and texts are empty, and the rows with a null ``conv_id`` are one conversation. No rows
     give no rows, and other columns play no part.
     """
-    if turns_per_part < CONTEXT_TURNS or turns_per_part % 2:
-        raise ValueError("a part holds a positive, even number of turns")
+    if turns_per_part < 1:
+        raise ValueError("a part holds at least one turn")
     prepare_workers(turns.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_FORMATTED))
@@ -90,8 +88,13 @@ def format_conversations(
         text_or_empty().alias("text"),
     )
     ordered = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
-    parts = _in_parts(plain, turns_per_part).groupBy("conv_id", "part").agg(ordered.alias("turns"))
-    context = F.when(F.col("part") > 0, CONTEXT_TURNS).otherwise(0)
+    placed, context = plain.withColumn("part", F.lit(0)), F.lit(0)
+    if template.context_turns is not None:
+        # At least one turn, to take up what the template writes before the first.
+        earlier = max(template.context_turns, 1)
+        placed = _in_parts(plain, turns_per_part, earlier)
+        context = F.least(F.col("part") * turns_per_part, F.lit(earlier))
+    parts = placed.groupBy("conv_id", F.col("part").cast("long")).agg(ordered.alias("turns"))
     return parts.select("conv_id", "part", F.inline(F.array(rendered("turns", context))))
 
 
@@ -108,15 +111,15 @@ def read_back(parts: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_digests, from_arrow_schema(_READ_BACK))
 
 
-def _in_parts(turns: DataFrame, size: int) -> DataFrame:
-    """Add each turn's ``part``, and repeat a part's last turns in the next one."""
+def _in_parts(turns: DataFrame, size: int, context: int) -> DataFrame:
+    """Add each turn's ``part``, and repeat in each part the ``context`` turns before it."""
     lengths = turns.groupBy("conv_id").agg(F.count("*").alias("length"))
     long_ones = checkpointed(lengths.where(F.col("length") > size), "long-conversations")
     short = lookup(turns, long_ones, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
     numbered = with_position(
         lookup(turns, long_ones, ["conv_id"], "inner"), ["conv_id"], ["place", "role", "text"], "n"
     )
-    own, following = f"(n - 1) DIV {size}", f"least(n - 1 + {CONTEXT_TURNS}, length - 1) DIV {size}"
+    own, following = f"(n - 1) DIV {size}", f"least(n - 1 + {context}, length - 1) DIV {size}"
     split = numbered.withColumn("part", F.expr(f"explode(sequence({own}, {following}))"))
     return short.unionByName(split.drop("n", "length"))
 
@@ -134,13 +137,15 @@ def _locate(
     for at in own:
         earlier, output = output, render(turns[: at + 1])
         if not output.startswith(earlier):
+            if context:
+                raise ValueError("a template that rewrites history can't declare context_turns")
             output, turn_spans = render(turns), None
             loss_spans = [_text_span(render, turns, each, output) for each in own if has_loss[each]]
             break
         turn_spans.append((len(earlier), len(output)))
         if has_loss[at]:
             loss_spans.append(_text_span(render, turns[: at + 1], at, output))
-    skipped = _shared_start(lead_in, output)
+    skipped = len(lead_in)
 
     def shifted(spans: list[Span | None]) -> list[Span]:
         return [(start - skipped, end - skipped) for start, end in filter(None, spans)]

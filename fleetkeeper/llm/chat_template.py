@@ -30,10 +30,15 @@ _ROLE_OPENED_BY = {opening: role for role, (opening, _) in _MARKS.items()}
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """``render`` makes one string of ``(role, text)`` turns, which ``escape`` has seen first."""
+    """``render`` makes one string of ``(role, text)`` turns, which ``escape`` has seen first.
+
+    ``context_turns`` is a promise that a turn only adds to the output, and that what it adds
+    depends on no more than so many turns before it. Without it, nothing is assumed.
+    """
 
     render: Callable[[Sequence[Turn]], str]
     escape: Callable[[str], str] = str
+    context_turns: int | None = None
 
 
 def escape(text: str) -> str:
@@ -60,4 +65,4 @@ def read_turns(formatted: str) -> list[Turn]:
     ]
 
 
-INSTRUCT = ChatTemplate(render, escape)
+INSTRUCT = ChatTemplate(render, escape, context_turns=1)

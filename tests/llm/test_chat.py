@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from fleetkeeper.llm.chat import format_conversations, read_back
 from fleetkeeper.llm.chat_template import ChatTemplate, escape, read_turns, render
@@ -53,10 +54,43 @@ def test_a_template_that_rewrites_history_is_flagged(spark):
     assert under(row, row.loss_spans) == [" 1 ", "0"]
 
 
+def test_templates_that_look_far_back_see_the_true_prefixes(spark):
+    def numbered(turns):
+        return "".join(f"[Round {at // 2 + 1}] {r}: {text}\n" for at, (r, text) in enumerate(turns))
+
+    def shouts_last(turns):
+        return "".join(f"{role}: {text};" for role, text in turns[:-1]) + turns[-1][1].upper()
+
+    talks = {
+        length: [(("user", "assistant")[at % 2], f"turn {at}") for at in range(length)]
+        for length in (64, 66, 200)
+    }
+    rows = [(key, at, *turn) for key, turns in talks.items() for at, turn in enumerate(turns)]
+    for template, rewrites in ((numbered, False), (shouts_last, True)):
+        found = format_conversations(frame(spark, rows, SCHEMA), ChatTemplate(template)).collect()
+        assert sorted((r.conv_id, r.part, r.formatted, r.rewrites_history) for r in found) == [
+            (key, 0, template(turns), rewrites) for key, turns in talks.items()
+        ]
+        for row in found:
+            masked = [text.lower() for text in under(row, row.loss_spans)]
+            assert masked == [text for _, text in talks[row.conv_id][1::2]]
+    with pytest.raises(PythonException, match="rewrites history"):
+        formatted(spark, talks[66], ChatTemplate(shouts_last, context_turns=1))
+
+
+def test_a_declared_context_may_be_longer_than_a_part(spark):
+    def echoes(turns):
+        return "".join(f"{turn[1]}({turns[max(at - 3, 0)][1]})" for at, turn in enumerate(turns))
+
+    turns = [("user", str(at)) for at in range(9)]
+    parts = formatted(spark, turns, ChatTemplate(echoes, context_turns=3), turns_per_part=2)
+    assert (len(parts), "".join(part.formatted for part in parts)) == (5, echoes(turns))
+
+
 @pytest.mark.parametrize("length", [12, 13])
 def test_the_parts_of_a_long_conversation_join_up(spark, length):
     turns = [(("user", "assistant")[at % 2], f"😀 {at}") for at in range(length)]
-    parts = formatted(spark, turns, ChatTemplate(render), turns_per_part=4)
+    parts = formatted(spark, turns, ChatTemplate(render, context_turns=1), turns_per_part=4)
     assert [len(part.turn_spans) for part in parts] == [4, 4, 4, 1][: -(-length // 4)]
     assert "".join(part.formatted for part in parts) == render(turns)
     masked = [text for part in parts for text in under(part, part.loss_spans)]
