@@ -1,8 +1,8 @@
 """Strips a page's markup, leaving the lines whose lengths :mod:`html_text` looks at.
 
-Minified pages have no line breaks, so lines follow the markup: every block of text is a line.
-A gap of blank lines stands for each stripped piece of page furniture, and at each edge of an
-element that groups blocks. The scan is linear and accepts any tag soup.
+Minified pages have no line breaks, so lines follow the markup: every block of text is a line. All
+text that a browser would show becomes one. Tags and class names that hint at page furniture only
+lower a line's length, and tell which lines lie together. The scan is linear for any tag soup.
 """
 
 from __future__ import annotations
@@ -11,32 +11,42 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
-from typing import NamedTuple
 
 # Element names by their part in a page, in alphabetical order.
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
 RAW_TEXT = "iframe noembed noframes script style textarea title".split()
+NOT_TEXT = "audio button canvas noscript object select svg template video".split()
 HEADINGS = "h1 h2 h3 h4 h5 h6".split()
-TEXT_BLOCKS = """address blockquote caption dd dl dt figcaption figure hgroup hr li ol p pre summary
-    table tbody tfoot th thead tr ul""".split()
-GROUPS = "article body center details div fieldset html main section td".split()
-FURNITURE_BLOCKS = "aside dialog footer form header menu nav".split()
-FURNITURE_INLINE = "audio button canvas noscript object select svg template video".split()
-# Words in a class, id or role that mark page furniture.
-FURNITURE_WORDS = """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog
-    banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo
-    cookie cookies copyright dialog disqus foot footer gdpr header masthead menu menubar modal nav
-    navbar navigation newsletter notice pagination popup promo related replies search share sharing
-    sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
-# A class with one of these in it tells the page's layout or topic, not what the element is.
-DESCRIBING_WORDS = "category has is layout no tag with without".split()
-
-_VOID, _GROUPS, _FURNITURE_WORDS = frozenset(VOID), frozenset(GROUPS), frozenset(FURNITURE_WORDS)
-_BLOCKS = frozenset(HEADINGS + TEXT_BLOCKS + GROUPS + FURNITURE_BLOCKS)
-_FURNITURE = frozenset(FURNITURE_BLOCKS + FURNITURE_INLINE)
+TEXT_BLOCKS = """address blockquote caption dd details dl dt figcaption figure hgroup hr li ol p pre
+    summary table tbody tfoot th thead tr ul""".split()
+CONTAINERS = "article body center div fieldset html main section td".split()
+FURNITURE = "aside dialog footer form header menu nav".split()
+# Words in a class, id or role: those that name furniture wherever they stand, and those that do so
+# only among the neutral ones, as in "related-posts" but not in "related-work".
+FURNITURE_WORDS = """ad ads adsbygoogle advert advertisement advertising adverts alertdialog
+    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
+    cookies copyright disqus footer gdpr masthead menubar nav navbar newsletter pagination popup
+    promo sidebar sponsor sponsored subscribe toolbar topbar""".split()
+AMBIGUOUS_WORDS = """alert banner dialog foot header menu modal navigation notice related replies
+    search share sharing social widget""".split()
+CONTENT_WORDS = "article body content entry main post story text".split()
+NEUTRAL_WORDS = """area articles bar block bottom box buttons container form item left links list
+    page posts reader right section site slot stories top unit user wrap wrapper""".split()
+# A name with one of these in it tells the page's layout, state or topic, not what the element is.
+DESCRIBING_WORDS = "category closed enabled has is layout no open tag with without".split()
+
+# How much a character counts: in furniture, in what may be furniture, in a link that is part of a
+# heading or an article, and outside the main content of a page that declares one.
+FURNITURE_WEIGHT = 0.05
+DOUBTFUL_WEIGHT = 0.5
+LINK_WEIGHT = 0.1
+UNDECLARED_WEIGHT = 0.1
+
+_VOID, _CONTAINERS = frozenset(VOID), frozenset(CONTAINERS + FURNITURE)
+_BLOCKS = _CONTAINERS.union(HEADINGS, TEXT_BLOCKS)
 _ENDED_BY_SIBLING = frozenset(("dd", "dt", "li", "td", "th", "tr"))
-_TEASER_SHARE = 0.25
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -53,28 +63,58 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{8})0*+([0-9]{0,8})[0-9]*+")
 
 
-class Line(NamedTuple):
-    """A block's text, how much of it is links, and whether the page declares it main content."""
-
-    text: str
-    link_chars: int
-    declared: bool
-    after_gap: bool
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element, the numbers of its ``first`` and ``last`` line, and what surrounds it.
 
+    ``flow`` is the piece of furniture that it lies in, if any. ``box`` is the nearest container,
+    and ``group`` the nearest that holds several lines; inside an article, both are the article.
+    """
 
-@dataclass(slots=True, eq=False)
-class _Element:
     name: str
-    parent: _Element | None
-    furniture: bool = False
+    parent: Element | None
+    weight: float = 1
+    hidden: bool = False
     declared: bool = False
     in_article: bool = False
-    holds_blocks: bool = False
-    group: _Element | None = None
+    is_header: bool = False
+    holds_heading: bool = False
+    holds_groups: bool = False
+    first: int = -1
+    last: int = -1
+    chars: int = 0
+    flow: Element | None = None
+    box: Element | None = None
+    group: Element | None = None
+
+    def holds(self, first: int, last: int) -> bool:
+        return self.first <= first and last <= self.last
+
+
+@dataclass(slots=True, eq=False)
+class Line:
+    """A block's text, its weighted ``length``, and whether it is the page's title."""
+
+    number: int
+    text: str
+    link_chars: int
+    element: Element
+    length: float = 0
+    is_title: bool = False
+
+    @property
+    def is_heading(self) -> bool:
+        return self.element.name in HEADINGS
+
+    @property
+    def stretch(self) -> tuple:
+        """Equal for lines that lie together. Among groups, boxed lines lie apart from bare ones."""
+        group = self.element.group
+        return group, group.holds_groups and self.element.box is not group
 
 
 def page_lines(html: str) -> list[Line]:
-    """The blocks of text outside page furniture, in page order."""
+    """The visible blocks of text, in page order."""
     page, done = _Page(), 0
     for tag in _MARKUP.finditer(html):
         page.add_text(html[done : tag.start()])
@@ -91,14 +131,15 @@ class _Page:
     """Collects blocks of text, as pieces with their innermost elements."""
 
     def __init__(self):
-        self._current = _Element("", None)
-        self._elements: list[_Element] = []
+        self._root = self._current = Element("", None)
+        self._root.box = self._root.group = self._root
+        self._elements: list[Element] = []
         self._open: Counter[str] = Counter()
-        self._blocks: list[list[tuple[str, _Element, bool]]] = [[]]
+        self._blocks: list[list[tuple[str, Element, bool]]] = [[]]
         self._in_link = self._after_break = False
 
     def add_text(self, text: str) -> None:
-        if text:
+        if text and not self._current.hidden:
             self._blocks[-1].append((text, self._current, self._in_link))
             self._after_break = self._after_break and text.isspace()
 
@@ -111,12 +152,15 @@ class _Page:
             self.close("p")
             if name in _ENDED_BY_SIBLING and self._current.name == name:
                 self.close(name)
-            self._current.holds_blocks = True
         if name in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
         element = _classified(name, attributes, self._current)
         # A plain inline element matters only if its end tag could be taken for another's.
-        if name in _BLOCKS or element.furniture or element.declared or self._open[name]:
+        plain = element.weight == 1 and not (element.hidden or element.declared)
+        if name in _BLOCKS or not plain or self._open[name]:
+            element.hidden |= self._current.hidden
+            element.declared |= self._current.declared
+            element.in_article |= self._current.in_article
             self._elements.append(element)
             self._open[name] += 1
             self._current = element
@@ -133,19 +177,16 @@ class _Page:
                 break
 
     def lines(self) -> list[Line]:
-        self._settle_elements()
-        self._prefer_articles()
-        lines, group, gap = [], None, False
-        for block in filter(None, self._blocks):
-            shown = [piece for piece in block if not piece[1].furniture]
-            gap = gap or not shown
-            if text := _plain(piece for piece, _, _ in shown):
-                element = shown[0][1]
-                inside_article = element.declared and lines and lines[-1].declared
-                after_gap = not inside_article and (gap or element.group is not group)
-                link_chars = len(_plain(piece for piece, _, in_link in shown if in_link))
-                lines.append(Line(text, link_chars, element.declared, after_gap))
-                group, gap = element.group, False
+        lines = self._numbered_lines()
+        self._measure(lines)
+        title = self._title(lines)
+        self._hand_down(title)
+        declares = any(element.declared for element in self._elements)
+        for line in lines:
+            element, line.is_title = line.element, line is title
+            links = LINK_WEIGHT * line.link_chars * (element.in_article or line.is_heading)
+            weight = element.weight * (UNDECLARED_WEIGHT if declares > element.declared else 1)
+            line.length = weight * (len(line.text) - line.link_chars + links)
         return lines
 
     def _line_break(self) -> None:
@@ -155,51 +196,112 @@ class _Page:
             self._blocks.append([])
         self._after_break = True
 
-    def _settle_elements(self) -> None:
-        """Hand properties down, after clearing what only wraps the main content or its title."""
-        wraps: set[_Element] = set()
+    def _numbered_lines(self) -> list[Line]:
+        """One line per block, and one more for each piece of furniture inside a block."""
+        owners = {self._root: self._root}
         for element in self._elements:
-            is_title = element.name == "h1" and element.parent.declared
-            element.declared |= element.parent.declared
-            element.in_article = element.name == "article" or element.parent.in_article
-            outer = element if is_title or element.name == "main" else None
-            while outer and outer not in wraps:
-                wraps.add(outer)
-                outer = outer.parent
+            own_line = element.name in _BLOCKS or element.weight == FURNITURE_WEIGHT
+            owners[element] = element if own_line else owners[element.parent]
+        lines = []
+        for block in self._blocks:
+            parts: dict[Element, list[tuple[str, bool]]] = {}
+            for text, element, in_link in block:
+                parts.setdefault(owners[element], []).append((text, in_link))
+            for element, pieces in parts.items():
+                if text := _plain(piece for piece, _ in pieces):
+                    linked = _plain(piece for piece, in_link in pieces if in_link or piece.isspace())
+                    lines.append(Line(len(lines), text, len(linked), element))
+        return lines
+
+    def _measure(self, lines: list[Line]) -> None:
+        """Tell every element which lines it holds, and how much text outside links."""
+
+        def take_in(element: Element, first: int, last: int, chars: int, heading: bool) -> None:
+            element.first = first if element.first < 0 else min(element.first, first)
+            element.last = max(element.last, last)
+            element.chars += chars
+            element.holds_heading |= heading
+
+        for line in lines:
+            chars = len(line.text) - line.link_chars
+            take_in(line.element, line.number, line.number, chars, line.is_heading)
+        for inner in reversed(self._elements):
+            if inner.first >= 0:
+                take_in(inner.parent, inner.first, inner.last, inner.chars, inner.holds_heading)
+                inner.parent.holds_groups |= inner.holds_groups or _groups_lines(inner)
+
+    def _title(self, lines: list[Line]) -> Line | None:
+        """The first of the highest headings, leaving out those of the site's own header."""
+        in_site_header = {self._root: False}
         for element in self._elements:
-            wrapper = element in wraps and element.name not in ("aside", "nav", "template")
-            element.furniture = element.furniture and not wrapper or element.parent.furniture
-            groups_blocks = element.holds_blocks and element.name in _GROUPS
-            element.group = element if groups_blocks else element.parent.group
-
-    def _prefer_articles(self) -> None:
-        """Narrow the declared content down to its articles, unless those are mere teasers."""
-        chars: Counter[bool] = Counter()
-        for text, element, in_link in (piece for block in self._blocks for piece in block):
-            if element.declared and not element.furniture and not in_link:
-                chars[element.in_article] += len(text.strip())
-        if chars[True] > _TEASER_SHARE * chars.total():
-            for element in self._elements:
-                element.declared = element.in_article
-
-
-def _classified(name: str, attributes: str, parent: _Element) -> _Element:
-    element = _Element(name, parent, name in _FURNITURE, name in ("article", "main"))
-    if not attributes or name in ("body", "html"):
-        return element
+            own = element.is_header and not self._heads_content(element)
+            in_site_header[element] = own or in_site_header[element.parent]
+        headings = (line for line in lines if line.is_heading and not in_site_header[line.element])
+        return min(headings, key=lambda at: (at.element.name, not at.element.declared), default=None)
+
+    def _heads_content(self, header: Element) -> bool:
+        page_wide = header.parent.holds(self._root.first, self._root.last)
+        return header.holds_heading and (header.declared or not page_wide)
+
+    def _hand_down(self, title: Line | None) -> None:
+        """What holds the title and most of the text only wraps the page, whatever its name."""
+        for element in self._elements:
+            parent, holds_most = element.parent, 2 * element.chars > self._root.chars
+            wraps = holds_most and title is not None and element.holds(title.number, title.number)
+            if wraps or element.is_header and self._heads_content(element):
+                element.weight = 1
+            element.flow = element if element.weight == FURNITURE_WEIGHT else parent.flow
+            element.weight = max(element.weight * parent.weight, FURNITURE_WEIGHT**3)
+            contains = element.name in _CONTAINERS and not parent.in_article
+            element.box = element if contains else parent.box
+            element.group = element if contains and _groups_lines(element) else parent.group
+
+
+def _groups_lines(element: Element) -> bool:
+    several = element.first < element.last or element.name in ("article", "main")
+    return several and element.name in _CONTAINERS
+
+
+def _classified(name: str, attributes: str, parent: Element) -> Element:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    element.declared |= values.get("role") == "main" or values.get("itemprop") == "articleBody"
-    element.furniture |= "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    # A heading's id repeats its words, and a code listing's classes name kinds of tokens.
-    naming = ("class", "role") if name in HEADINGS else ("class", "id", "role")
-    labels = [] if parent.name == "pre" else " ".join(values.get(key, "") for key in naming).split()
-    for label in labels:
-        words = {word.lower() for word in _NAME_WORD.findall(label)}
-        if words & _FURNITURE_WORDS and words.isdisjoint(DESCRIBING_WORDS):
-            element.furniture = True
+    in_article = name == "article" or values.get("itemprop") == "articleBody"
+    # An article inside another is a comment on it.
+    furniture = name in FURNITURE or name == "article" and parent.in_article
+    element = Element(
+        name,
+        parent,
+        weight=FURNITURE_WEIGHT if furniture else 1,
+        hidden=name in NOT_TEXT,
+        declared=in_article or "main" in (name, values.get("role")),
+        in_article=in_article,
+        is_header=name == "header",
+    )
+    if not values or name in ("body", "html"):
+        return element
+    element.hidden |= "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    # A heading's names repeat its words, and a code listing's classes name kinds of tokens.
+    if name not in HEADINGS and parent.name != "pre":
+        classes = f"{values.get('class', '')} {values.get('role', '')}"
+        element.weight = min(element.weight, _weight_of_names(classes, values.get("id", "")))
+        element.is_header |= "header" in f"{classes} {values.get('id')}".lower()
     return element
 
 
+@lru_cache(4096)
+def _weight_of_names(classes: str, anchor: str) -> float:
+    """An id may be made of a section's heading, so it names furniture only if it says no more."""
+    weight, names_content = 1, False
+    for name, is_class in [*((name, True) for name in classes.split()), (anchor, False)]:
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        names_content |= bool(words) and words.issubset(CONTENT_WORDS)
+        hints = words.intersection(FURNITURE_WORDS + AMBIGUOUS_WORDS)
+        if hints and words.isdisjoint(DESCRIBING_WORDS):
+            says_no_more = (words - hints).issubset(CONTENT_WORDS + NEUTRAL_WORDS)
+            sure = says_no_more or is_class and not hints.isdisjoint(FURNITURE_WORDS)
+            weight = min(weight, FURNITURE_WEIGHT if sure else DOUBTFUL_WEIGHT)
+    return max(weight, DOUBTFUL_WEIGHT) if names_content else weight
+
+
 def _plain(pieces: Iterable[str]) -> str:
     return " ".join("".join(map(_decoded, pieces)).split())
 

@@ -1,77 +1,132 @@
 """The main text of web pages, by the distribution of text over line blocks.
 
 With the markup stripped, an article is a dense run of long lines, while menus and margins are
-sparse. The text lengths of a few consecutive lines are summed in a sliding window. The article
-begins where that sum surges past a threshold, and ends where it dives back to zero.
+sparse. The text lengths of a few consecutive lines are summed in a sliding window. A run begins
+where that sum rises, *surges* if it passes a threshold, and ends where it *dives* back to zero.
+Each surge has its own dive, and the article is the best of these runs with those that continue it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import dropwhile, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetkeeper.llm.corpus import text_or_empty, with_fields
-from fleetkeeper.llm.html_lines import Line, page_lines
+from fleetkeeper.llm.html_lines import FURNITURE_WEIGHT, Element, Line, page_lines
 from fleetkeeper.llm.runtime import prepare_workers
 
 
+@dataclass(frozen=True, eq=False)
+class Run:
+    """The lines from a rise of the window sum to its dive, and the highest sum on the way."""
+
+    lines: Sequence[Line]
+    peak: float
+
+    @property
+    def first(self) -> Line:
+        return self.lines[0]
+
+    @property
+    def last(self) -> Line:
+        return self.lines[-1]
+
+    @property
+    def flow(self) -> Element | None:
+        return self.first.element.flow
+
+
 @dataclass(frozen=True)
 class LineBlocks:
     """How the distribution is read.
 
-    A window of ``window`` lines surges if it holds ``surge_chars`` characters outside links and
-    ``surge_share`` of the page's fullest window; on a sparser page, the fullest one surges. If the
-    page declares its main content, the text elsewhere counts with ``undeclared_weight``.
+    A window of ``window`` lines surges at a sum of ``surge_chars``. The best run is one that surges
+    under the page's ``h1``, or else the one with the most text, the title's counting
+    ``title_bonus`` times. So the fullest run of a sparse page wins without a surge, unless it is
+    furniture.
     """
 
     window: int = 3
     surge_chars: int = 200
-    surge_share: float = 0.25
-    undeclared_weight: float = 0.02
+    title_bonus: float = 4
 
     def main_text(self, html: str) -> str:
-        rows = self._laid_out(page_lines(html))
-        lengths = self._lengths(rows)
-        running = [0, *accumulate(lengths)]
-        sums = [end - start for start, end in zip(running, running[self.window :])]
-        peak = max(sums)
-        if not peak:
+        lines = page_lines(html)
+        runs = list(self.runs(lines))
+        eligible = (r for r in runs if not r.flow or r.peak >= FURNITURE_WEIGHT * self.surge_chars)
+        if not (best := max(eligible, key=self._merit, default=None)):
             return ""
-        threshold = min(max(self.surge_chars, self.surge_share * peak), peak)
-        surges = [at for at, total in enumerate(sums) if total >= threshold]
-        foot = surges[0] - sums[surges[0] :: -1].index(0) + self.window
-        dive = sums.index(0, surges[-1])
-        # Lines of links weigh nothing, but belong to a declared article that they are part of.
-        while rows[foot - 1] and rows[foot - 1].declared:
-            foot -= 1
-        while rows[dive] and rows[dive].declared:
-            dive += 1
-        return "\n\n".join(
-            rows[at].text
-            for at in range(foot, dive)
-            if rows[at] and (rows[at].declared or all(sums[at - self.window + 1 : at + 1]))
-        )
+        start, end = self._extent(best, [run for run in runs if run.flow is best.flow], lines)
+        surging = {line for run in runs if self._surges(run) for line in run.lines}
+        kept = (at for at in lines[start : end + 1] if at.element.flow is best.flow or at in surging)
+        return "\n\n".join(line.text for line in kept)
+
+    def runs(self, lines: Sequence[Line]) -> Iterator[Run]:
+        rows = self._laid_out(lines)
+        lengths = [row.length if row else 0 for row in rows]
+        sums = [sum(lengths[at : at + self.window]) for at in range(len(rows))]
+        for above_zero, windows in groupby(range(len(rows)), lambda at: sums[at] > 0):
+            if above_zero:
+                rise, *later = windows
+                dive = rise + len(later) + 1
+                yield Run(rows[rise + self.window - 1 : dive], max(sums[rise:dive]))
 
     def _laid_out(self, lines: Sequence[Line]) -> list[Line | None]:
-        """The lines, with a window's worth of blank ones for each gap and at both ends."""
-        gap = [None] * self.window
-        spaced = (row for line in lines for row in (*gap * line.after_gap, line))
-        return [*gap, *spaced, *gap]
-
-    def _lengths(self, rows: Sequence[Line | None]) -> list[float]:
-        declares = any(row and row.declared and len(row.text) > row.link_chars for row in rows)
-        elsewhere = self.undeclared_weight if declares else 1
-        return [
-            max(len(row.text) - row.link_chars, 0) * (1 if row.declared else elsewhere)
-            if row
-            else 0
-            for row in rows
-        ]
+        """The lines, with a window's worth of blank ones before each stretch that lies together.
+
+        Furniture floats out of the text around it, so an advert doesn't cut an article in two.
+        """
+        flows: dict[Element | None, list[Line]] = {}
+        for line in lines:
+            flows.setdefault(line.element.flow, []).append(line)
+        stretches = (own for flow in flows.values() for _, own in groupby(flow, lambda at: at.stretch))
+        return [row for stretch in stretches for row in (*[None] * self.window, *stretch)]
+
+    def _surges(self, run: Run) -> bool:
+        return run.peak >= self.surge_chars
+
+    def _merit(self, run: Run) -> tuple[bool, float]:
+        titles = [line.element.name for line in run.lines if line.is_title]
+        length = sum(line.length for line in run.lines) * (self.title_bonus if titles else 1)
+        return titles == ["h1"] and self._surges(run), length
+
+    def _extent(self, best: Run, runs: Sequence[Run], lines: Sequence[Line]) -> tuple[int, int]:
+        """The article's first and last line: from its title to the last run that continues it.
+
+        A run continues it if it surges again in the same stretch, or directly follows with a
+        heading. Within an element that holds the title and not the whole page, the same stretch
+        needs no surge, and a surge that directly follows needs no heading.
+        """
+        same = [r for r in runs if r.first.stretch == best.first.stretch and self._surges(r)]
+        start, end = min(run.first.number for run in (best, *same)), best.last.number
+        start = self._title_before(start, lines)
+        frame = lines[start].element.group
+        while not frame.holds(start, end):
+            frame = frame.parent
+        own_frame = not frame.holds(0, len(lines) - 1)
+        stretches = lines[start].stretch, best.first.stretch
+        for before, run in pairwise(runs):
+            if end < run.first.number <= frame.last:
+                resumes = run.first.stretch in stretches and (own_frame or self._surges(run))
+                goes_on = run.first.is_heading or own_frame and self._surges(run)
+                if resumes or goes_on and before.last.number == end:
+                    end = run.last.number
+        return start, end
+
+    def _title_before(self, start: int, lines: Sequence[Line]) -> int:
+        """Go back to the title, unless an article has its own or a menu lies on the way."""
+        first = lines[start]
+        flow = [line for line in lines[:start] if line.element.flow is first.element.flow]
+        way = list(dropwhile(lambda line: not line.is_title, flow))
+        has_own = first.is_heading and first.element.in_article
+        if not way or has_own or sum(not line.length for line in way) >= self.window:
+            return start
+        return way[0].number
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -79,8 +134,8 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line. A null page, or one with nothing but links and furniture, gives an
-    empty text. Pages are read one by one, in linear time and without a shuffle, so repeated rows
-    get equal results and no rows give no rows. Equally full windows all surge.
+    empty text. Pages are read one by one, however long, in linear time and without a shuffle, so
+    repeated rows get equal results and no rows give no rows. Of equally good runs the first wins.
     """
     prepare_workers(pages.sparkSession)
 

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetkeeper.llm import queries
+from fleetkeeper.llm.html_lines import AMBIGUOUS_WORDS, FURNITURE_WORDS, page_lines
 from fleetkeeper.llm.html_text import LineBlocks, extract_main_text
 from tests.llm.support import frame, prose, with_clashing
 from tests.support import bag
@@ -18,10 +19,17 @@ ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>\n" for block in BLO
 WITH_ADVERTS = ARTICLE.replace("<p>", "<div class=ad>Buy</div><p>")
 MENU = "<ul>" + "<li><a href='/x'>A rather long menu entry</a>" * 30 + "</ul>"
 CHATTER = prose(200, 2, line_words=200)
+NOTE = prose(15, 3)
+COMMENTS = f"<p>{CHATTER}</p>" * 6
+BOXED = f"<div><h1>{BLOCKS[0]}</h1></div>" + "".join(f"<div><p>{b}</p></div>" for b in BLOCKS[1:])
 
 main_text = LineBlocks().main_text
 
 
+def in_sections(opening, closing):
+    return ARTICLE.replace("<p>", f"{opening}<p>").replace("</p>", f"</p>{closing}")
+
+
 @pytest.mark.parametrize(
     "page",
     [
@@ -35,12 +43,65 @@ main_text = LineBlocks().main_text
         f"<form><nav>{MENU}</nav><article>{WITH_ADVERTS}</form>",
         f"<div>{ARTICLE}<p hidden>{CHATTER}</p><p style='display: none'>{CHATTER}</div>",
         "<div>" + "<br> <br/>".join(BLOCKS) + "</div>",
+        f"<div class='content sidebar-right'>{ARTICLE}</div><div>{NOTE}</div>",
+        f"<div class='sidebar-right'>{ARTICLE}</div><div>{NOTE}</div>",
+        f"<form><div>{MENU}</div><div>{ARTICLE}</div></form><div>{NOTE}</div>",
+        f"<h1>Site</h1><article class='post comments-open'>{ARTICLE.replace('h1', 'h2')}</article>",
+        f"<article>{in_sections('<section id=related-work>', '</section>')}</article>",
+        f"<article>{in_sections('<section id=binary-search>', '</section>')}</article>",
+        f"<article>{in_sections('<div id=ad-hoc-networks>', '</div>')}</article>",
+        f"<div>{MENU}</div><div>{BOXED}</div><div>{NOTE}</div>",
+        f"<body><div>{MENU}</div>{BOXED}</body>",
+        f"<div>{ARTICLE}</div><div>{NOTE}</div><div>{COMMENTS}</div>",
+        f"<body>{ARTICLE}<div><p>{NOTE}</p></div><div>{COMMENTS}</div><p>Imprint</body>",
+        f"<article>{ARTICLE}<section id=comments><h2>Replies</h2>{COMMENTS}</section></article>",
+        f"<article>{ARTICLE.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}",
+        f"<main><div>{ARTICLE}</div><article><h2>Next</h2><p>{CHATTER}</article></main>",
     ],
 )
 def test_the_article_is_kept_whole_and_alone(page):
     assert main_text(page).split("\n\n") == BLOCKS
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 0, 5, 90, 250]), max_size=20), st.integers(1, 4))
+def test_runs_equal_window_sums_taken_one_by_one(lengths, window):
+    page = "".join(f"<p>{'x' * n}" if n else "<p><a href=x>link</a>" for n in lengths)
+    expected, open_run = [], None
+    for start in range(1 - window, len(lengths) + 1):
+        inside = [at for at in range(start, start + window) if 0 <= at < len(lengths)]
+        if total := sum(lengths[at] for at in inside):
+            filled = [at for at in inside if lengths[at]]
+            first, _, peak = open_run or (filled[0], 0, 0)
+            open_run = first, filled[-1], max(peak, total)
+        elif open_run:
+            expected, open_run = [*expected, open_run], None
+    runs = LineBlocks(window).runs(page_lines(page))
+    assert [(run.first.number, run.last.number, run.peak) for run in runs] == expected
+
+
+def test_surge_and_dive_alone_find_an_article_among_equal_tags():
+    links = "<p><a href=x>A link</a>" * 3
+    body = "".join(f"<p>{block}" for block in BLOCKS)
+    page = f"<p>We use biscuits.{links}{body}{links}<p>{NOTE}"
+    assert main_text(page).split("\n\n") == BLOCKS
+    assert LineBlocks(window=4).main_text(page).startswith("We use biscuits.")
+    assert LineBlocks(surge_chars=50).main_text(page).endswith(NOTE)
+
+
+def test_an_article_goes_on_over_its_sections_without_semantic_tags():
+    parts = [[f"Part {n}", prose(words, n, words)] for n, words in enumerate((5, 90, 4))]
+    sections = "".join(f"<div><h2>{heading}</h2><p>{text}</div>" for heading, text in parts)
+    page = f"<div>{MENU}</div><div><h1>Title</h1>{sections}<p>Bye.</div><div>{NOTE}</div>"
+    assert main_text(page).split("\n\n") == ["Title", *sum(parts, []), "Bye."]
+
+
+@pytest.mark.parametrize("word", FURNITURE_WORDS + AMBIGUOUS_WORDS)
+def test_no_class_word_deletes_an_article(word):
+    for article, blocks in ((ARTICLE, BLOCKS), (ARTICLE.partition("</h1>")[2], BLOCKS[1:])):
+        assert main_text(f"{MENU}<div class={word}>{article}</div>").split("\n\n") == blocks
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -51,6 +112,7 @@ def test_the_article_is_kept_whole_and_alone(page):
         ("<p>a <span class=ad>b <span>c</span> d</span> e<script>never closed", "a e"),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A �"),
         (MENU, ""),
+        (f"<div class=ad>{CHATTER}</div><article></article><footer>{NOTE}</footer>", ""),
     ],
 )
 def test_markup_is_stripped(page, text):
