@@ -63,14 +63,14 @@ def _scratch_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also gives the optimizer a
     measured size, so it broadcasts the result only if it really is below the broadcast threshold.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
