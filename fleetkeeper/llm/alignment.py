@@ -20,20 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetkeeper.llm.arrays import (
+    bytes_of,
     concatenated,
-    flat_values,
+    cut_at,
+    group_sums,
     list_array,
-    list_lengths,
     offsets_of,
 )
 from fleetkeeper.llm.corpus import text_or_empty, with_fields
 from fleetkeeper.llm.piece_codec import PieceCodec, read_piece_model
-from fleetkeeper.llm.pretokens import unpacked
+from fleetkeeper.llm.pretokens import PACKED, unpacked
 from fleetkeeper.llm.runtime import per_worker
 from fleetkeeper.llm.trie_bpe import TrieCodec, spelled_out
 from fleetkeeper.llm.word_trie import MergeModel
 
-ALIGNMENT = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
+ALIGNMENT = ["a_tokens", "b_tokens"]
+SIZES = ["n_a", "n_b", "n_groups"]
+# Set in a packed id if the token is its side's last in a group.
+ENDS_GROUP = 1 << 31
 
 # What follows an id in `groups_text`: another of its side, the other side, a group, or nothing.
 _SEPARATORS = (",", "|", ";", "")
@@ -57,35 +61,50 @@ def read_tokenizer(path: str) -> Callable[[], Codec]:
 def align_tokens(documents: DataFrame, a: Callable[[], Codec], b: Callable[[], Codec]) -> DataFrame:
     """Tokenize a space and each whole ``text`` in two ways, and cut where both end a token.
 
-    Adds the tokens ``a_ids`` and ``b_ids``, and in ``a_sizes`` and ``b_sizes`` how many of them
-    each group takes in turn. Columns of these names are replaced.
+    Adds ``a_tokens`` and ``b_tokens``, each side's ids as little-endian 32-bit integers in which
+    `ENDS_GROUP` marks the cuts, and the counts ``n_a``, ``n_b`` and ``n_groups``. Columns of these
+    names are replaced. `groups` and `groups_text` unpack the tokens.
 
-    All four are empty for a null or empty text, and for one that either side's tokens don't spell
-    exactly. A very long group takes a logarithmic number of jumps. Nothing is shuffled, so repeated
-    rows get equal results and no rows give no rows.
+    A null or empty text has no tokens, nor has one that either side's tokens don't spell exactly.
+    A very long group takes a logarithmic number of jumps. Nothing is shuffled, so repeated rows
+    get equal results and no rows give no rows.
     """
     sides = [per_worker(documents.sparkSession, side) for side in (a, b)]
 
-    @F.arrow_udf(", ".join(f"{name} array<int>" for name in ALIGNMENT))
+    @F.arrow_udf("a_tokens binary, b_tokens binary, n_a long, n_b long, n_groups long")
     def aligned(texts: pa.Array) -> pa.Array:
         return _align(texts, *(side() for side in sides))
 
     text = text_or_empty()
     spaced = F.when(F.is_valid_utf8(text) & (text != ""), F.concat(F.lit(" "), text)).otherwise("")
-    return with_fields(documents, aligned(spaced), ALIGNMENT)
+    return with_fields(documents, aligned(spaced), ALIGNMENT + SIZES)
+
+
+def groups() -> Column:
+    """The groups of a row of `align_tokens`, each with its ``a_ids`` and ``b_ids``."""
+
+    @F.arrow_udf("array<struct<a_ids: array<int>, b_ids: array<int>>>")
+    def listed(a_tokens: pa.Array, b_tokens: pa.Array) -> pa.Array:
+        a, b = Side(a_tokens), Side(b_tokens)
+        ids = [list_array(side.group_sizes(), side.ids.astype(np.int32)) for side in (a, b)]
+        both = pa.StructArray.from_arrays(ids, ["a_ids", "b_ids"])
+        return list_array(a.groups_per_text(), both)
+
+    return listed(*ALIGNMENT)
 
 
 def groups_text() -> Column:
     """The groups of a row of `align_tokens` as text, such as ``1,2|3;4|5,6``."""
 
     @F.arrow_udf("string")
-    def spelled(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        runs = np.column_stack([flat_values(a_sizes), flat_values(b_sizes)]).ravel()
-        of_a = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
-        ids, separators = np.empty(len(of_a), np.int64), np.zeros(len(of_a), np.int64)
-        ids[of_a], ids[~of_a] = flat_values(a_ids), flat_values(b_ids)
-        run_ends, first = np.cumsum(runs) - 1, offsets_of(list_lengths(a_ids) + list_lengths(b_ids))
-        for separator, places in enumerate([run_ends[::2], run_ends[1::2], first[first > 0] - 1], 1):
+    def spelled(a_tokens: pa.Array, b_tokens: pa.Array) -> pa.Array:
+        a, b = Side(a_tokens), Side(b_tokens)
+        runs = np.column_stack([a.group_sizes(), b.group_sizes()]).ravel()
+        of_a = np.repeat(np.arange(len(runs)) & 1 == 0, runs)
+        ids, separators = np.empty(len(of_a), np.int32), np.zeros(len(of_a), np.int32)
+        ids[np.flatnonzero(of_a)], ids[np.flatnonzero(~of_a)] = a.ids, b.ids
+        ends, first = np.cumsum(runs) - 1, offsets_of(a.per_text + b.per_text)
+        for separator, places in enumerate([ends[::2], ends[1::2], first[first > 0] - 1], 1):
             separators[places] = separator
         spellings = _spellings(int(ids.max(initial=0)).bit_length())
         pieces = spellings.take(ids * len(_SEPARATORS) + separators)
@@ -94,6 +113,26 @@ def groups_text() -> Column:
     return spelled(*ALIGNMENT)
 
 
+class Side:
+    """One side's tokens in a batch of aligned texts, numbered through."""
+
+    def __init__(self, tokens: pa.Array):
+        data, self._bounds = bytes_of(tokens)
+        self.ids = data.view(PACKED) & ENDS_GROUP - 1
+        self.ends_group = data.view(PACKED) >= ENDS_GROUP
+        self.per_text = np.diff(self._bounds).astype(np.int64) // PACKED.itemsize
+
+    def group_sizes(self) -> np.ndarray:
+        return np.diff(np.flatnonzero(self.ends_group), prepend=-1)
+
+    def groups_per_text(self) -> np.ndarray:
+        return group_sums(self.ends_group, self.per_text)
+
+    def packed(self) -> pa.BinaryArray:
+        marked = self.ids | self.ends_group * PACKED.type(ENDS_GROUP)
+        return cut_at(marked.view(np.uint8), self._bounds)
+
+
 def terminal_tokens(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
     """Label the tokens of side A, and then those of side B, with their group's last token of A.
 
@@ -114,17 +153,13 @@ def _align(texts: pa.Array, *sides: Codec) -> pa.StructArray:
     packed = [side.encode(texts) for side in sides]
     spelled = (spelled_out(side.tokens, unpacked(own)) for side, own in zip(sides, packed))
     faithful = pc.and_(*(pc.equal(own, texts) for own in spelled))
-    a_ids, b_ids = (unpacked(pc.if_else(faithful, own, b"")) for own in packed)
-    a_ends, b_ends = (
-        np.cumsum(np.asarray(pc.binary_length(side.tokens).fill_null(0))[flat_values(ids)])
-        for side, ids in zip(sides, (a_ids, b_ids))
-    )
-    labels = np.split(terminal_tokens(a_ends, b_ends), [len(a_ends)])
-    a_sizes, b_sizes = (np.bincount(own, minlength=len(a_ends)).astype(np.int32) for own in labels)
-    groups = np.flatnonzero(a_sizes)
-    per_text = np.diff(np.searchsorted(groups, offsets_of(list_lengths(a_ids))))
-    sizes = (list_array(per_text, own[groups]) for own in (a_sizes, b_sizes))
-    return pa.StructArray.from_arrays([a_ids, b_ids, *sizes], ALIGNMENT)
+    a, b = (Side(pc.if_else(faithful, own, b"")) for own in packed)
+    lengths = (np.asarray(pc.binary_length(side.tokens).fill_null(0)) for side in sides)
+    labels = terminal_tokens(*(np.cumsum(of[own.ids]) for of, own in zip(lengths, (a, b))))
+    for own, own_labels in zip((a, b), np.split(labels, [len(a.ids)])):
+        own.ends_group = np.diff(own_labels, append=-1) != 0
+    fields = a.packed(), b.packed(), a.per_text, b.per_text, a.groups_per_text()
+    return pa.StructArray.from_arrays(fields, ALIGNMENT + SIZES)
 
 
 @cache

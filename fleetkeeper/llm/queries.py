@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetkeeper.llm import bpe, lexical_search, trie_bpe
-from fleetkeeper.llm.alignment import align_tokens, groups_text, read_tokenizer
+from fleetkeeper.llm.alignment import SIZES, align_tokens, groups_text, read_tokenizer
 from fleetkeeper.llm.corpus import SPACE, text_or_empty
 from fleetkeeper.llm.html_text import extract_main_text
 from fleetkeeper.llm.mixing import Mix, mix_sources
@@ -168,12 +168,10 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens align in each document, and how usual its links are overall."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     sides = (read_tokenizer(tokenizer_path(name)) for name in (MERGES_FILE, PIECES_FILE))
-    aligned = checkpointed(align_tokens(documents, *sides).drop("text"), "aligned")
-    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    sizes = [F.size(ids).cast("long").alias(name) for name, ids in counted.items()]
+    aligned = checkpointed(align_tokens(documents, *sides).drop("text"), "aligned", "zstd")
     digest = F.sha2(groups_text(), 256).alias("digest")
-    return link_support(aligned, count_links(aligned), ["doc_id", *sizes, digest]).selectExpr(
-        "doc_id", *counted, *SUPPORT, "if(n_groups = 0, '', digest) AS groups_sha256"
+    return link_support(aligned, count_links(aligned), ["doc_id", *SIZES, digest]).selectExpr(
+        "doc_id", *SIZES, *SUPPORT, "if(n_groups = 0, '', digest) AS groups_sha256"
     )
 
 

@@ -20,7 +20,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def checkpointed(rows: DataFrame, label: str) -> DataFrame:
+def checkpointed(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` below ``spark.checkpoint.dir`` and read them back.
 
     The table survives lost executors, so the shuffles that led to it are never needed again.
@@ -30,7 +30,7 @@ def checkpointed(rows: DataFrame, label: str) -> DataFrame:
     before = conf.get(_RELEASE_SHUFFLES)
     conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows, label)
+        return materialize(rows, label, compression)
     finally:
         conf.set(_RELEASE_SHUFFLES, before)
 

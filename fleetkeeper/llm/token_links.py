@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetkeeper.llm.alignment import ALIGNMENT
-from fleetkeeper.llm.arrays import flat_values, group_sums, list_array, list_lengths, offsets_of
+from fleetkeeper.llm.alignment import ALIGNMENT, Side
+from fleetkeeper.llm.arrays import group_sums, list_array, offsets_of
 from fleetkeeper.llm.corpus import other_columns
 from fleetkeeper.llm.runtime import checkpointed, per_worker, prepare_workers
 from fleetkeeper.operators.frames import lookup
@@ -36,10 +36,10 @@ def count_links(aligned: DataFrame) -> DataFrame:
     a document, also a repeated one, and one without tokens adds nothing. No rows give no rows.
     """
     prepare_workers(aligned.sparkSession)
-    found = aligned.select(ALIGNMENT).mapInArrow(_documents_per_pair, "pair long, documents long")
     counts = (
-        found.groupBy("pair")
-        .agg(F.sum("documents").alias("documents"))
+        aligned.select(F.explode(F.arrow_udf(_distinct_pairs, "array<long>")(*ALIGNMENT)))
+        .groupBy(F.col("col").alias("pair"))
+        .agg(F.count("*").alias("documents"))
         .selectExpr(f"int(pair >> {_ID_BITS}) a_id", f"int(pair & {_ID_MASK}) b_id", "documents")
     )
     # The other vocabulary's size bounds this window.
@@ -70,8 +70,8 @@ def link_support(
     table = per_worker(aligned.sparkSession, partial(_FrequentPairs, frequent))
 
     @F.arrow_udf("n_links long, n_best long, count_sum long, pair array<long>, links array<long>")
-    def settled(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        return table().settle(a_ids, b_ids, a_sizes, b_sizes)
+    def settled(a_tokens: pa.Array, b_tokens: pa.Array) -> pa.Array:
+        return table().settle(a_tokens, b_tokens)
 
     rows = aligned.select(F.struct(*keep).alias("kept"), settled(*ALIGNMENT).alias("found"))
     totals = {name: F.col("found")[name] for name in SUPPORT}
@@ -127,24 +127,26 @@ class _FrequentPairs:
         return pa.StructArray.from_arrays([*totals, *lists], [*SUPPORT, "pair", "links"])
 
 
-def _documents_per_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, pairs, _ in _links(*batch.columns):
-            once_per_row, _ = np.unique(rows << 2 * _ID_BITS | pairs, return_counts=True)
-            counted = np.unique(once_per_row & _PAIR_MASK, return_counts=True)
-            yield pa.record_batch(list(counted), ["pair", "documents"])
+def _distinct_pairs(a_tokens: pa.Array, b_tokens: pa.Array) -> pa.Array:
+    # Asking for the counts makes NumPy sort, which is far quicker than its hashing.
+    portions = [
+        np.unique(rows << 2 * _ID_BITS | pairs, return_counts=True)[0]
+        for rows, pairs, _ in _links(a_tokens, b_tokens)
+    ]
+    found = np.sort(np.concatenate(portions), kind="stable")
+    per_row = np.bincount(found >> 2 * _ID_BITS, minlength=len(a_tokens))
+    return list_array(per_row, found & _PAIR_MASK)
 
 
-def _links(
-    a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _links(a_tokens: pa.Array, b_tokens: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """Each group's id pairs, as their rows in ascending order, the pairs and their links.
 
     They come in portions of bounded size. All pairs of one id of side A are in the same one.
     """
-    a_group, a_id, a_copies = _distinct_ids(a_ids, a_sizes)
-    b_group, b_id, b_copies = _distinct_ids(b_ids, b_sizes)
-    a_row = np.repeat(np.arange(len(a_sizes)), list_lengths(a_sizes))[a_group]
+    a = Side(a_tokens)
+    a_group, a_id, a_copies = _distinct_ids(a)
+    b_group, b_id, b_copies = _distinct_ids(Side(b_tokens))
+    a_row = np.repeat(np.arange(len(a_tokens)), a.groups_per_text())[a_group]
     per_group = np.bincount(b_group)
     partners, first_partner = per_group[a_group], offsets_of(per_group)[a_group]
     portion_of_id = np.cumsum(np.bincount(a_id, partners)).astype(int) // _LINKS_AT_ONCE
@@ -156,9 +158,8 @@ def _links(
         yield a_row[in_a], a_id[in_a] << _ID_BITS | b_id[in_b], a_copies[in_a] * b_copies[in_b]
 
 
-def _distinct_ids(ids: pa.Array, sizes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _distinct_ids(side: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each group's distinct ids on one side: the group, the id and its copies."""
-    sizes = flat_values(sizes)
-    groups = np.repeat(np.arange(len(sizes)), sizes)
-    distinct, copies = np.unique(groups << _ID_BITS | flat_values(ids), return_counts=True)
+    groups = np.cumsum(side.ends_group) - side.ends_group
+    distinct, copies = np.unique(groups << _ID_BITS | side.ids, return_counts=True)
     return distinct >> _ID_BITS, distinct & _ID_MASK, copies

@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 
 from fleetkeeper.llm import queries
 from fleetkeeper.llm.alignment import (
-    ALIGNMENT,
+    ENDS_GROUP,
     align_tokens,
+    groups,
     groups_text,
     read_tokenizer,
     terminal_tokens,
@@ -28,7 +29,7 @@ from tests.llm.support import ODD_TEXTS, documents, frame, prose, sha256, with_c
 from tests.support import bag
 
 FRAGMENTS = [*" \n\t▁.é中😀\u0081", "  ", "the", "<s>", "<0x41>", "<|endoftext|>"]
-ALIGNED = ", ".join(["doc_id long", *(f"{name} array<int>" for name in ALIGNMENT)])
+ALIGNED = "doc_id long, a_tokens binary, b_tokens binary"
 
 
 @cache
@@ -59,21 +60,21 @@ def plain_groups(text):
     b_lengths = [1 if b.is_byte(id_) else len(piece) for id_, piece in zip(b_ids, pieces)]
     ends = list(accumulate(map(len, of_a.tokens))), list(accumulate(b_lengths))
     cuts, grouped = set(ends[0]) & set(ends[1]), ([[]], [[]])
-    for groups, ids, own_ends in zip(grouped, (of_a.ids, b_ids), ends):
+    for own, ids, own_ends in zip(grouped, (of_a.ids, b_ids), ends):
         for id_, end in zip(ids, own_ends):
-            groups[-1].append(id_)
+            own[-1].append(id_)
             if end in cuts:
-                groups.append([])
+                own.append([])
     return list(zip(*grouped, strict=True))[:-1]
 
 
 def plain_results(rows):
-    groups = [plain_groups(text) for _, text in rows]
-    links = [[pair for group in own for pair in product(*group)] for own in groups]
+    grouped = [plain_groups(text) for _, text in rows]
+    links = [[pair for group in own for pair in product(*group)] for own in grouped]
     counts, best = Counter(pair for own in links for pair in set(own)), Counter()
     for (a_id, _), count in counts.items():
         best[a_id] = max(best[a_id], count)
-    for (doc_id, _), own, pairs in zip(rows, groups, links):
+    for (doc_id, _), own, pairs in zip(rows, grouped, links):
         yield (
             doc_id,
             *(sum(len(group[side]) for group in own) for side in (0, 1)),
@@ -116,8 +117,10 @@ def test_the_query_equals_the_plain_version(spark, sample_dir):
 def test_odd_rows_give_the_same_however_many_pairs_are_broadcast(spark):
     texts = [*ODD_TEXTS, "a▁b", "<s> <|endoftext|>", " ", "end ", prose(20_000, 9)]
     rows = [*enumerate(texts), *[(None, prose(40, seed % 3)) for seed in range(7)]]
-    given = with_clashing(documents(spark, rows), "A_IDS", "n_best", "kept", "found", "row")
+    given = with_clashing(documents(spark, rows), "A_TOKENS", "n_best", "kept", "found", "row")
     aligned = checkpointed(align_tokens(given, *sides()), "aligned")
+    for text, found in aligned.select("text", groups()).collect():
+        assert list(map(tuple, found)) == plain_groups(text)
     counts = count_links(aligned)
     expected = bag((row[0], "row", row[-1], *row[4:-1]) for row in plain_results(rows))
     for limit in (0, counts.count() // 2, counts.count()):
@@ -126,8 +129,11 @@ def test_odd_rows_give_the_same_however_many_pairs_are_broadcast(spark):
 
 
 def test_huge_groups_are_counted_without_listing_their_links(spark):
-    many, wide = 200_000, list(range(1600))
-    rows = [(1, [7] * many, [8] * many, [many], [many]), (2, wide, wide, [1600], [1600])]
+    def one_group(ids):
+        return np.array([*ids[:-1], ids[-1] | ENDS_GROUP], "<u4").tobytes()
+
+    many, wide = 200_000, one_group(range(1600))
+    rows = [(1, one_group([7] * many), one_group([8] * many)), (2, wide, wide)]
     aligned = frame(spark, rows, ALIGNED)
     counts = count_links(aligned)
     assert counts.agg(F.count("*"), F.sum("documents")).first() == (1600**2, 1600**2 + 1)
