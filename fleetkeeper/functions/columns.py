@@ -6,13 +6,22 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 # Parquet has no defaults, NOT NULL rules, keys or indexes, so they travel as field metadata.
 DEFAULT = "default"
 NOT_NULL = "not_null"
 IN_KEY = "in_key"
-INDEX_POSITION = "index_position"
+INDEXES = "indexes"
+# So do the names by which masking rules know a column: its former ones, and those it was tagged with.
+KNOWN_AS = "known_as"
+
+# JSON options that lose no fraction of a second and don't depend on the session's time zone.
+EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def quoted(name: str) -> str:
@@ -58,3 +67,13 @@ def default_of(field: StructField) -> Column:
     """The value of a column that a row omits: its declared default, else false or null."""
     implicit = False if isinstance(field.dataType, BooleanType) else None
     return F.lit(field.metadata.get(DEFAULT, implicit)).cast(field.dataType)
+
+
+def known_as(schema: StructType, *names: str) -> list[str]:
+    """The columns that have one of the names, once had it, or were tagged with it."""
+    return [f.name for f in schema if {f.name, *f.metadata.get(KNOWN_AS, ())} & set(names)]
+
+
+def also_known_as(field: StructField, name: str) -> dict:
+    """The field's metadata with one more name."""
+    return field.metadata | {KNOWN_AS: sorted({*field.metadata.get(KNOWN_AS, ()), name})}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRODUCTION_REGIONS = ("US", "EU")
@@ -43,39 +43,65 @@ LEDGER = "schema_changes"
 CONTACT_TABLES = ("cfco_contacts", "dhus_users", "guus_guest_users")
 WEBHOOK_TABLES = ("webhooks", "webhook_events")
 
+# What a tenant column holds: the tenant's id, that id in decimal digits, or its account's guid.
+BY_ID = "id"
+BY_ID_TEXT = "id_text"
+BY_GUID = "guid"
+# The optional column of the catalog that says `BY_GUID`, and that of a tenant with its guid.
+TENANT_KEY = "tenant_key"
+TENANT_GUID = "tenant_guid"
+
 
 @dataclass(frozen=True)
 class TenantTable:
     """A table whose rows each belong to one tenant of one region.
 
-    ``row_key`` tells a tenant's rows apart. A table without ``schema_name`` is a stack of narrow
-    tables, whose rows carry ``schema_name`` and ``table_name`` themselves.
+    ``row_key`` tells a tenant's rows apart. It is empty if a tenant has one row at most, and None
+    if the table has no key and may hold equal rows. A table without ``schema_name`` is a stack of
+    narrow tables, whose rows carry ``schema_name`` and ``table_name`` themselves.
     """
 
     name: str
     tenant_column: str
-    row_key: tuple[str, ...] = ()
+    row_key: tuple[str, ...] | None = ()
     schema_name: str | None = TENANT_SCHEMA
+    tenant_key: str = BY_ID
 
     @property
     def table_name(self) -> str:
         """Outside the usual schema, the stored ``name`` begins with the schema's."""
         return self.name.removeprefix(f"{self.schema_name}.")
 
+    @property
+    def keyless(self) -> bool:
+        return self.row_key is None
+
     @property
     def key(self) -> list[str]:
-        return ["region", self.tenant_column, *self.row_key]
+        """Unique, unless the table is `keyless`."""
+        return ["region", self.tenant_column, *(self.row_key or ())]
+
+    @property
+    def tenant_identity(self) -> list[str]:
+        """What must be known about a tenant to find its rows."""
+        return ["region", "tenant_id", *[TENANT_GUID] * (self.tenant_key == BY_GUID)]
+
+    def value_for(self, tenant_id: str, guid: str = TENANT_GUID) -> Column:
+        """What the tenant column holds for the tenant with that id and guid."""
+        if self.tenant_key == BY_GUID:
+            return F.col(guid)
+        return F.col(tenant_id) if self.tenant_key == BY_ID else F.col(tenant_id).cast("string")
 
-    def labelled(self, rows: DataFrame) -> DataFrame:
+    def labelled(self, rows: DataFrame, tenant_id: str | None = None) -> DataFrame:
         """Give the rows ``schema_name``, ``table_name`` and ``tenant_id``, common to all tables."""
-        labels = {"tenant_id": F.col(self.tenant_column)}
+        labels = {"tenant_id": F.col(tenant_id or self.tenant_column)}
         if self.schema_name:
             labels |= {"schema_name": F.lit(self.schema_name), "table_name": F.lit(self.table_name)}
         return rows.withColumns(labels)
 
     def keys_of(self, tenants: DataFrame) -> DataFrame:
-        """Spell ``(region, tenant_id)`` pairs with this table's column names."""
-        return tenants.select("region", F.col("tenant_id").alias(self.tenant_column))
+        """Spell tenants with this table's column names and values."""
+        return tenants.select("region", self.value_for("tenant_id").alias(self.tenant_column))
 
 
 SETTINGS = TenantTable("cfas_account_settings", "cfas_cfac_id")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StructField, StructType
 
 from fleetkeeper.errors import Refused
-from fleetkeeper.functions.columns import DEFAULT, IN_KEY, INDEX_POSITION, NOT_NULL, is_true, quoted
+from fleetkeeper.functions.columns import DEFAULT, IN_KEY, NOT_NULL, also_known_as, is_true, quoted
 from fleetkeeper.functions.conversions import always_fits, converted
+from fleetkeeper.operators.clustering import indexes_of, with_indexes
 from fleetkeeper.operators.keyed import update_where
 
 
@@ -119,6 +120,8 @@ class DropColumn(ColumnAlteration):
 
 @dataclass(frozen=True)
 class RenameColumn(ColumnAlteration):
+    """Rename a column. It keeps its former name as a tag, by which masking rules still find it."""
+
     new_name: str
 
     def creates(self) -> Sequence[str]:
@@ -128,7 +131,18 @@ class RenameColumn(ColumnAlteration):
         return [self.column]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed(self.column, self.new_name)
+        tagged = TagColumn(self.table, self.column, self.column).apply(rows)
+        return tagged.withColumnRenamed(self.column, self.new_name)
+
+
+@dataclass(frozen=True)
+class TagColumn(ColumnAlteration):
+    """Mark a column as sensitive: the table's masking rules for the column ``like`` cover it too."""
+
+    like: str
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.withMetadata(self.column, also_known_as(rows.schema[self.column], self.like))
 
 
 @dataclass(frozen=True)
@@ -185,7 +199,7 @@ class RequireColumn(ColumnAlteration):
 class CreateIndex(Alteration):
     """Keep the table's files in the order of ``columns``, so that lookups skip most of them.
 
-    Files have only one order, so this replaces an earlier index.
+    Earlier indexes stay, and share the order with this one.
     """
 
     columns: Sequence[str]
@@ -194,14 +208,19 @@ class CreateIndex(Alteration):
         return self.columns
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        for field in rows.schema:
-            rules = dict(field.metadata)
-            rules.pop(INDEX_POSITION, None)
-            if field.name in self.columns:
-                rules[INDEX_POSITION] = self.columns.index(field.name)
-            if rules != field.metadata:
-                rows = rows.withMetadata(field.name, rules)
-        return rows
+        held = indexes_of(rows.schema)
+        return rows if list(self.columns) in held else with_indexes(rows, [*held, self.columns])
+
+
+@dataclass(frozen=True)
+class DropIndex(CreateIndex):
+    """Give up the index on exactly these ``columns``, which sharpens the others."""
+
+    def refusal(self, schema: StructType) -> str | None:
+        return None if list(self.columns) in indexes_of(schema) else "missing_index"
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return with_indexes(rows, [own for own in indexes_of(rows.schema) if own != [*self.columns]])
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetkeeper.model import REGIONAL_SCHEMA
+from fleetkeeper.model import REGIONAL_SCHEMA, TENANT_KEY
 
 TABLE_ID = ["region", "schema_name", "table_name"]
 
@@ -32,6 +32,11 @@ _MOVABLE = f"schema_name <> '{REGIONAL_SCHEMA}'"
 _ACTIVE = f"skip_table IS FALSE AND {_MOVABLE}"
 
 
+def prefixed(table_name: str, column: str) -> str:
+    """A column's conventional name in a table that is stored on its own."""
+    return table_name[:PREFIX_LENGTH] + column
+
+
 def active_tables(catalog: DataFrame) -> DataFrame:
     """The tables that move with a tenant. A null ``skip_table`` counts as skipped."""
     return catalog.where(_ACTIVE).select(*TABLE_ID)
@@ -40,13 +45,17 @@ def active_tables(catalog: DataFrame) -> DataFrame:
 def derive_tenant_columns(
     catalog: DataFrame, overrides: Mapping[str, str] = TENANT_COLUMN_OVERRIDES
 ) -> DataFrame:
-    """Tell for each cataloged table whether it is ``active``, and name its ``tenant_column``."""
+    """Tell for each cataloged table whether it is ``active``, and name its ``tenant_column``.
+
+    If the catalog has a ``tenant_key``, that stays.
+    """
     table = F.col("table_name")
     ending = F.when(table.isin(*GUID_KEYED_TABLES), "guid").otherwise("cfac_id")
     column = F.concat(F.substring(table, 1, PREFIX_LENGTH), ending)
     for name, override in overrides.items():
         column = F.when(table == name, override).otherwise(column)
-    return catalog.select(*TABLE_ID, F.expr(_ACTIVE).alias("active"), column.alias("tenant_column"))
+    derived = F.expr(f"{_ACTIVE} AS active"), column.alias("tenant_column")
+    return catalog.select(*TABLE_ID, *derived, *{TENANT_KEY} & {*catalog.columns})
 
 
 def catalog_parity(catalog: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:

@@ -76,6 +76,8 @@ def pinned(rows: DataFrame, name: str) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns of ``schema``, matched by name; omitted ones take defaults."""
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     present = {field.name: field.dataType for field in rows.schema}
 
     def column(field: StructField) -> Column | str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from fleetkeeper.operators.frames import conform, lookup, union_all
 from fleetkeeper.session import materialize
 
 ID_LANES = 1024
+COPIES_PER_BLOCK = 1 << 16
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -87,6 +89,30 @@ def side_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def lacking_copies(incoming: DataFrame, held: DataFrame) -> DataFrame:
+    """What a table without a key must gain to hold each row as often as ``incoming`` does.
+
+    The n-th copy of an incoming row meets the n-th held copy, where null equals only null. Only
+    those that meet none are lacking, so merging the same rows again adds nothing.
+    """
+    # Grouping turns -0.0 into 0.0, so rows that may hold it are told apart by their text as well.
+    names = [quoted(name) for name in incoming.columns]
+    inexact = [name for name, (_, kind) in zip(names, incoming.dtypes) if re.search("float|double", kind)]
+    both = union_all([incoming.selectExpr("*", "1 AS _gain"), held.selectExpr("*", "-1 AS _gain")])
+    exact = [F.expr(f"any_value({name}) AS _exact_{at}") for at, name in enumerate(inexact)]
+    spelled = [F.expr(f"string({name})") for name in inexact]
+    gains = both.groupBy(*names, *spelled).agg(F.expr("sum(_gain) AS _gain"), *exact)
+    values = (f"_exact_{inexact.index(name)} AS {name}" if name in inexact else name for name in names)
+    return repeated(gains.where("_gain > 0"), "_gain").selectExpr(*values)
+
+
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row a positive number of times. The copies of a hot row are made in many tasks."""
+    blocks = rows.selectExpr("*", f"explode(sequence({copies}, 1, -{COPIES_PER_BLOCK})) AS _to_go")
+    numbered = f"explode(sequence(1, least(_to_go, {COPIES_PER_BLOCK}))) AS _copy"
+    return blocks.hint("repartition").selectExpr("*", numbered).drop("_to_go", "_copy")
+
+
 def symmetric_diff(
     left: DataFrame, right: DataFrame, sides: tuple[str, str] = ("left", "right")
 ) -> DataFrame:

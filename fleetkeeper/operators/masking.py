@@ -1,17 +1,23 @@
-"""Rules that make a copy of tenant data harmless, and an audit of what they would still change."""
+"""Rules that make a copy of tenant data harmless, and an audit of what they would still change.
+
+A rule names a table and a column as they were when the policy was written. It follows the table out
+of the stack, and finds the column under the table's prefix, after any renames, and wherever another
+was tagged to be like it. So a migration needs no change to the policy.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from fleetkeeper.functions.columns import is_true
+from fleetkeeper.functions.columns import is_true, known_as, quoted
 from fleetkeeper.model import (
     CONTACT_TABLES,
     SERVER_SETTINGS,
@@ -21,6 +27,7 @@ from fleetkeeper.model import (
     WEBHOOK_TABLES,
     TenantTable,
 )
+from fleetkeeper.operators.catalog import prefixed
 from fleetkeeper.operators.frames import literal_rows, union_all
 from fleetkeeper.operators.keyed import update_where
 from fleetkeeper.operators.tenants import flag_tenants
@@ -37,7 +44,12 @@ class Rule(ABC):
 
     def sees(self) -> Column:
         """Whether a row is in the rule's table."""
-        return F.col("table_name") == self.side_table if self.side_table else F.lit(True)
+        stacked = self.side_table and not self.table.schema_name
+        return F.col("table_name") == self.side_table if stacked else F.lit(True)
+
+    def on(self, schema: StructType) -> list[Rule]:
+        """The rule for each column of the schema that it covers; none if it can't be applied."""
+        return [self]
 
     def changes(self) -> Column:
         """Whether the rule would alter or remove a row."""
@@ -53,17 +65,30 @@ class Rule(ABC):
 
 
 @dataclass(frozen=True)
-class Overwrite(Rule):
-    """Set a column to a constant, also where it is null."""
+class ColumnRule(Rule):
+    """A change to the texts in a column."""
 
     column: str
+
+    def on(self, schema: StructType) -> list[Rule]:
+        return [replace(self, column=name) for name in self._texts_known_as(schema, self.column)]
+
+    def _texts_known_as(self, schema: StructType, name: str) -> list[str]:
+        found = known_as(schema, name, prefixed(self.side_table or "", name))
+        return found if all(isinstance(schema[own].dataType, StringType) for own in found) else []
+
+
+@dataclass(frozen=True)
+class Overwrite(ColumnRule):
+    """Set a column to a constant, also where it is null."""
+
     value: str
 
     def changes(self) -> Column:
-        return self.sees() & ~F.col(self.column).eqNullSafe(self.value)
+        return self.sees() & ~F.col(quoted(self.column)).eqNullSafe(self.value)
 
     def leaks(self) -> Column:
-        return self.changes() & (F.col(self.column) != "")
+        return self.changes() & (F.col(quoted(self.column)) != "")
 
     def apply(self, rows: DataFrame, scope: Column) -> DataFrame:
         return update_where(rows, scope & self.changes(), {self.column: F.lit(self.value)})
@@ -76,23 +101,26 @@ class OverwriteSetting(Overwrite):
     key_column: str
     key: str
 
+    def on(self, schema: StructType) -> list[Rule]:
+        keys = self._texts_known_as(schema, self.key_column)
+        return [replace(rule, key_column=key) for rule in super().on(schema) for key in keys]
+
     def changes(self) -> Column:
         return super().changes() & (F.col(self.key_column) == self.key)
 
 
 @dataclass(frozen=True)
-class AppendSuffix(Rule):
+class AppendSuffix(ColumnRule):
     """Append a suffix to the non-empty values that don't end in it yet."""
 
-    column: str
     suffix: str
 
     def changes(self) -> Column:
-        value = F.col(self.column)
+        value = F.col(quoted(self.column))
         return self.sees() & (value != "") & ~value.endswith(self.suffix)
 
     def apply(self, rows: DataFrame, scope: Column) -> DataFrame:
-        suffixed = F.concat(self.column, F.lit(self.suffix))
+        suffixed = F.concat(quoted(self.column), F.lit(self.suffix))
         return update_where(rows, scope & self.changes(), {self.column: suffixed})
 
 
@@ -137,12 +165,21 @@ LEAK_KINDS = {
 
 
 def rules_for(table: TenantTable, policy: Iterable[Rule]) -> list[Rule]:
-    return [rule for rule in policy if rule.table == table]
+    """The rules for a stored table, among them those for it as a side table."""
+    return [
+        replace(rule, table=table)
+        for rule in policy
+        if rule.table.name == table.name or rule.side_table == table.table_name
+    ]
 
 
 def mask(rows: DataFrame, rules: Iterable[Rule], scope: Column) -> DataFrame:
-    """Apply one table's rules to the rows in ``scope``, in a single pass without a shuffle."""
-    for rule in rules:
+    """Apply one table's rules to the rows in ``scope``, in a single pass without a shuffle.
+
+    A rule without a column here is passed over, since the rows may be those of another side table
+    or region. Jobs check beforehand that their policy fits the tables in their scope.
+    """
+    for rule in _on(rows, rules):
         rows = rule.apply(rows, scope)
     return rows
 
@@ -162,21 +199,21 @@ def covered_by(rules: Iterable[Rule]) -> Column:
     return _any(rule.sees() for rule in rules)
 
 
-def would_change(rules: Iterable[Rule]) -> Column:
-    return _any(rule.changes() for rule in rules)
+def would_change(rows: DataFrame, rules: Iterable[Rule]) -> Column:
+    return _any(rule.changes() for rule in _on(rows, rules))
 
 
 def policy_effect(
-    tables: Mapping[TenantTable, DataFrame], policy: Sequence[Rule], regions: Sequence[str]
+    tables: Iterable[tuple[TenantTable, DataFrame]], policy: Sequence[Rule], regions: Sequence[str]
 ) -> DataFrame:
     """For every region and rule, even without rows: the ``rows_seen`` and the ``rows_changed``."""
     counts = []
-    for table, rows in tables.items():
+    for table, rows in tables:
         effects = [
             F.struct(
                 F.lit(rule.name).alias("rule_name"),
                 rule.sees().alias("seen"),
-                rule.changes().alias("changed"),
+                would_change(rows, [rule]).alias("changed"),
             )
             for rule in rules_for(table, policy)
         ]
@@ -200,7 +237,7 @@ def leak_audit(
     findings = []
     for table, rows in tables.items():
         leaks = {
-            kind: _any(rule.leaks() for rule in rules_for(table, rules))
+            kind: _any(rule.leaks() for rule in _on(rows, rules_for(table, rules)))
             for kind, rules in kinds.items()
             if rules_for(table, rules)
         }
@@ -217,5 +254,10 @@ def leak_audit(
     )
 
 
+def _on(rows: DataFrame, rules: Iterable[Rule]) -> list[Rule]:
+    return [own for rule in rules for own in rule.on(rows.schema)]
+
+
 def _any(conditions: Iterable[Column]) -> Column:
-    return is_true(reduce(or_, conditions))
+    conditions = list(conditions)
+    return is_true(reduce(or_, conditions)) if conditions else F.lit(False)

@@ -1,20 +1,19 @@
 """Finding, cutting out, re-keying and retiring tenants' rows.
 
 A set of tenants is a frame with ``region`` and ``tenant_id``: an id means nothing outside its
-region.
+region. For the tables that are keyed by account guid, it also has ``tenant_guid``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetkeeper.functions.columns import first_match
-from fleetkeeper.model import SETTINGS, TenantTable
+from fleetkeeper.functions.columns import first_match, one_of, quoted
+from fleetkeeper.model import BY_ID, SETTINGS, TENANT_GUID, TenantTable
 from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.keyed import update_where
 from fleetkeeper.session import materialize
@@ -23,7 +22,9 @@ from fleetkeeper.session import materialize
 DISABLE_FACTOR = 1_000_000
 STAGING_PREFIX = "STAGE-"
 ID_RANGES_PER_REGION = 8
-_IDS_PER_BLOCK = 1 << 16
+_ID_LANES = 64
+
+Span = tuple[int, int]
 
 
 def named_tenants(names: DataFrame, registry: DataFrame, region: str = "region") -> DataFrame:
@@ -43,70 +44,99 @@ def resolve_tenants(registry: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def join_tenants(rows: DataFrame, table: TenantTable, tenants: DataFrame, how: str) -> DataFrame:
-    """Join a table's rows to facts about their tenants."""
-    return lookup(rows, tenants, {"region": "region", table.tenant_column: "tenant_id"}, how)
+    """Join a table's rows to facts about their tenants.
+
+    A tenant column of text is never read as a number. The tenants are spelled as text instead.
+    """
+    if table.tenant_key == BY_ID:
+        owner = {"region": "region", table.tenant_column: "tenant_id"}
+        return lookup(rows, tenants.drop(TENANT_GUID), owner, how)
+    spelled = tenants.withColumn("tenant_id", table.value_for("tenant_id")).drop(TENANT_GUID)
+    rows = rows.withColumn("_tenant_key", F.col(quoted(table.tenant_column)).cast("string"))
+    owner = {"region": "region", "_tenant_key": "tenant_id"}
+    return lookup(rows, spelled.where("tenant_id IS NOT NULL"), owner, how).drop("_tenant_key")
 
 
 def tenant_scan(rows: DataFrame, table: TenantTable, tenants: DataFrame) -> DataFrame:
     """The rows that belong to any of the tenants, each once and with all columns."""
-    return join_tenants(rows, table, tenants.select("region", "tenant_id"), "left_semi")
+    return join_tenants(rows, table, tenants.select(table.tenant_identity), "left_semi")
+
+
+def with_owners(rows: DataFrame, table: TenantTable, tenants: DataFrame) -> DataFrame:
+    """Label rows with their table and a numeric ``tenant_id``.
+
+    Where the tenant column is text, a row comes once for each of the ``tenants`` that it names, or
+    else with a null id.
+    """
+    if table.tenant_key == BY_ID:
+        return table.labelled(rows)
+    owners = tenants.selectExpr(*table.tenant_identity, "tenant_id AS _owner").distinct()
+    return table.labelled(join_tenants(rows, table, owners, "left"), "_owner").drop("_owner")
 
 
 def pruned_scan(rows: DataFrame, table: TenantTable, tenants: DataFrame) -> DataFrame:
     """A `tenant_scan` whose source is told the tenants' regions and id ranges."""
-    tenants = materialize(tenants.select("region", "tenant_id"), "tenants")
-    return tenant_scan(rows.where(near_tenants(tenants)(table)), table, tenants)
+    return tenant_scan(rows.where(IdRanges.around(tenants).admit(table)), table, tenants)
 
 
-def near_tenants(
-    tenants: DataFrame, ranges: int = ID_RANGES_PER_REGION
-) -> Callable[[TenantTable], Column]:
-    """A condition for any table that admits all the tenants' rows and can be pushed into a scan.
+@dataclass(frozen=True)
+class IdRanges:
+    """A few ranges per region that hold all ids of some tenants, however many those are."""
 
-    However many tenants there are, each region's ids are covered by at most ``ranges`` ranges,
-    cut at the widest gaps. The ids are first reduced block by block, so no task gets them all.
-    """
+    by_region: Mapping[str, Sequence[Span]]
 
-    def cut(spans: DataFrame, *keys: Column | str) -> DataFrame:
-        ordered = Window.partitionBy(*keys).orderBy("low")
-        widest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("gap"), "low"))
-        return (
-            spans.withColumn("gap", F.col("low").cast("decimal(20)") - F.lag("high").over(ordered))
-            .withColumn("opens", (widest < ranges) & (F.col("gap") > 1))
-            .withColumn("range", F.count_if("opens").over(ordered))
-            .groupBy(*keys, "range")
-            .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        )
-
-    ids = tenants.where("tenant_id IS NOT NULL").selectExpr(
-        "region",
-        "tenant_id AS low",
-        "tenant_id AS high",
-        f"tenant_id DIV {_IDS_PER_BLOCK} AS block"
-    )
-    covered: dict[str, list[tuple[int, int]]] = {}
-    for span in cut(cut(ids, "region", "block"), "region").collect():
-        covered.setdefault(span.region, []).append((span.low, span.high))
+    @classmethod
+    def around(cls, tenants: DataFrame, ranges: int = ID_RANGES_PER_REGION) -> IdRanges:
+        """One aggregate finds the lowest and highest id of each magnitude and remainder.
+
+        That gives a bounded number of spans, in which a handful of tenants stand alone.
+        """
+        lanes = "region", F.expr("length(bin(tenant_id))"), F.expr(f"tenant_id % {_ID_LANES}")
+        ends = F.expr("min(tenant_id) AS low"), F.expr("max(tenant_id) AS high")
+        spans: dict[str, list[Span]] = {}
+        for span in tenants.where("tenant_id IS NOT NULL").groupBy(*lanes).agg(*ends).collect():
+            spans.setdefault(span.region, []).append((span.low, span.high))
+        return cls({region: _cover(spans[region], ranges) for region in sorted(spans)})
+
+    def admit(self, table: TenantTable) -> Column:
+        """A condition that all the tenants' rows meet, and that can be pushed into a scan."""
+        if table.tenant_key != BY_ID or not self.by_region:
+            return F.expr(one_of("region", self.by_region))
 
-    def condition(table: TenantTable) -> Column:
-        def in_region(region: str) -> Column:
-            tenant = table.tenant_column
-            spans = (f"{tenant} >= {low}L AND {tenant} <= {high}L" for low, high in covered[region])
-            return (F.col("region") == region) & F.expr(" OR ".join(spans))
+        def in_region(region: str, spans: Sequence[Span]) -> str:
+            tenant = quoted(table.tenant_column)
+            ids = " OR ".join(f"{tenant} >= {low}L AND {tenant} <= {high}L" for low, high in spans)
+            return f"{one_of('region', [region])} AND ({ids})"
 
-        return reduce(or_, map(in_region, covered), F.lit(False))
+        return F.expr(" OR ".join(in_region(*entry) for entry in self.by_region.items()))
 
-    return condition
+
+def _cover(spans: Iterable[Span], ranges: int) -> list[Span]:
+    """Cover spans with at most so many ranges, by cutting at the widest gaps."""
+    (start, reach), *later = sorted(spans)
+    gaps = []
+    for low, high in later:
+        gaps += [(reach, low)] * (low > reach + 1)
+        reach = max(reach, high)
+    cuts = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: ranges - 1])
+    edges = [start, *(edge for cut in cuts for edge in cut), reach]
+    return list(zip(edges[::2], edges[1::2]))
 
 
 def without_tenants(rows: DataFrame, table: TenantTable, tenants: DataFrame) -> DataFrame:
-    return join_tenants(rows, table, tenants.select("region", "tenant_id"), "left_anti")
+    return join_tenants(rows, table, tenants.select(table.tenant_identity), "left_anti")
 
 
 def flag_tenants(rows: DataFrame, table: TenantTable, tenants: DataFrame, flag: str) -> DataFrame:
     """Add a boolean column that tells whether a row belongs to any of the tenants."""
-    flags = tenants.selectExpr("region", "tenant_id", f"true AS {flag}").distinct()
-    return join_tenants(rows, table, flags, "left").fillna({flag: False})
+    flags = tenants.selectExpr(*table.tenant_identity, f"true AS {flag}")
+    once_per_key = flags.dropDuplicates(["region", table.tenant_identity[-1], flag])
+    return join_tenants(rows, table, once_per_key, "left").fillna({flag: False})
+
+
+def rekeyed(table: TenantTable, new_id: str) -> dict[str, Column]:
+    """The tenant column of a row whose tenant gets a new id. An account keeps its guid."""
+    return {table.tenant_column: table.value_for(new_id, guid=table.tenant_column)}
 
 
 def at_destination(rows: DataFrame, table: TenantTable) -> DataFrame:
@@ -114,7 +144,7 @@ def at_destination(rows: DataFrame, table: TenantTable) -> DataFrame:
 
     Only these two columns change; other values that equal or contain the old id don't.
     """
-    return rows.withColumns({"region": F.col("dst_region"), table.tenant_column: F.col("dst_id")})
+    return rows.withColumns({"region": F.col("dst_region")} | rekeyed(table, "dst_id"))
 
 
 def relocate(rows: DataFrame, table: TenantTable, moves: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A *move* is an accepted request: ``request_id``, ``account_name``, source ``region`` and
 ``src_id``, ``dst_region`` and ``dst_id``, whether the tenant ``is_new`` there, and the switches
-``keep_id``, ``retire`` and ``mask``.
+``keep_id``, ``retire`` and ``mask``. Once the source has looked it up, it has its ``tenant_guid``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetkeeper.functions.columns import first_match, flag_on
 from fleetkeeper.functions.times import time_literal
-from fleetkeeper.model import KEEP_ID_JOB, REGIONS, TRANSFER_JOBS
+from fleetkeeper.model import KEEP_ID_JOB, REGIONS, TENANT_GUID, TRANSFER_JOBS
 from fleetkeeper.operators.catalog import catalog_diff, catalog_parity
 from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.ordered import with_position
@@ -153,12 +153,26 @@ def allocate_ids(moves: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def sources_of(moves: DataFrame) -> DataFrame:
-    return moves.selectExpr("request_id", "region", "src_id AS tenant_id")
+def sources_of(moves: DataFrame, *more: str) -> DataFrame:
+    guid = {TENANT_GUID} & {*moves.columns}
+    return moves.selectExpr("request_id", "region", "src_id AS tenant_id", *guid, *more)
 
 
 def destinations_of(moves: DataFrame) -> DataFrame:
-    return moves.selectExpr("request_id", "dst_region AS region", "dst_id AS tenant_id")
+    guid = {TENANT_GUID} & {*moves.columns}
+    return moves.selectExpr("request_id", "dst_region AS region", "dst_id AS tenant_id", *guid)
+
+
+def with_standing(moves: DataFrame, registry: DataFrame) -> DataFrame:
+    """Tell whether a move's name and id are ``paired`` at its destination, or both still ``free``."""
+    ids = registry.selectExpr("region", "account_name", "partition_id AS _held_id")
+    taken = registry.selectExpr("region", "partition_id", "true AS _taken").distinct()
+    moves = lookup(moves, ids, {"dst_region": "region", "account_name": "account_name"})
+    return lookup(moves, taken, {"dst_region": "region", "dst_id": "partition_id"}).selectExpr(
+        "* EXCEPT (_held_id, _taken)",
+        "(_held_id = dst_id) IS TRUE AS paired",
+        "_held_id IS NULL AND _taken IS NULL AS free",
+    )
 
 
 def registry_entries(moves: DataFrame) -> DataFrame:

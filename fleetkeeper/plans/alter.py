@@ -85,6 +85,8 @@ def checked(rows: DataFrame, steps: Sequence[Alteration]) -> DataFrame:
 
 def require_stable_keys(table: TenantTable, steps: Sequence[Alteration]) -> None:
     """A change feed finds its rows by key, so an online change must leave all keys as they are."""
+    if table.keyless:
+        raise Refused(f"{table.name} has no key by which to follow its changes")
     for step in steps:
         only_reads = isinstance(step, AddColumn | CreateIndex | RequireColumn)
         changes_key = bool(set(step.needs()) & set(table.key)) and not only_reads
@@ -113,7 +115,7 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
 
 def with_file_number(rows: DataFrame) -> DataFrame:
     """Add ``file_no``, which counts the files of one Spark write from 1 in the order written."""
-    named = rows.select("*", "_metadata.file_name")
+    named = rows.selectExpr("*", "_metadata.file_path AS file_name")
     files = named.selectExpr("file_name", "length(file_name) AS name_length").distinct()
     numbered = with_position(files, [], ["name_length", "file_name"], "file_no")
     numbers = numbered.selectExpr("file_name", "CAST(file_no AS int)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,20 +11,28 @@ from pyspark.sql.types import StructType
 
 from fleetkeeper.errors import VerificationFailed
 from fleetkeeper.functions.columns import default_of, quoted
-from fleetkeeper.model import SETTINGS, STAGING_REGIONS, TenantTable
+from fleetkeeper.functions.digests import row_hash
+from fleetkeeper.model import BY_GUID, SETTINGS, STAGING_REGIONS, TenantTable
 from fleetkeeper.operators import masking, tenants, transfers
 from fleetkeeper.operators.catalog import TABLE_ID
-from fleetkeeper.operators.frames import lookup, union_all
-from fleetkeeper.operators.keyed import replace_into, shared_keys, update_where
+from fleetkeeper.operators.frames import conform, lookup, union_all, union_with_defaults
+from fleetkeeper.operators.keyed import lacking_copies, latest_per_key, repeated, replace_into
+from fleetkeeper.operators.masking import PEOPLE_POLICY, Rule
 from fleetkeeper.plans import partitions
-from fleetkeeper.plans.sanitize import disconnect_webhooks
+from fleetkeeper.plans.sanitize import disconnect_webhooks, require_policy
+from fleetkeeper.session import materialize
 from fleetkeeper.sources.bundles import SOURCE_COLUMNS
-from fleetkeeper.sources.store import Draft
+from fleetkeeper.sources.layout import Layout
+from fleetkeeper.sources.store import Draft, Version
 
 REGION_ADDRESSES = {"US": "us.example.com", "EU": "eu.example.com"}
-# The columns of a move that its rows are joined to on their way.
+# The columns of a move that its rows are joined to on their way, besides its ``request_id``.
 ROUTE = ["dst_region", "dst_id", "keep_id", "mask"]
 
+_COUNTERS = ("rows_before", "rows_moved", "rows_replaced", "rows_after")
+
+Shaping = Callable[[DataFrame, StructType], DataFrame]
+
 
 @dataclass(frozen=True)
 class Load:
@@ -37,25 +45,37 @@ class Load:
 
 def leaving(moves: DataFrame, *more: str) -> DataFrame:
     """The moving tenants at their source, with their `ROUTE`."""
-    return moves.selectExpr("region", "src_id AS tenant_id", *ROUTE, *more)
+    return transfers.sources_of(moves, *ROUTE, *more)
+
+
+def require_source_policy(source: Version, policy: Sequence[Rule], moves: DataFrame) -> None:
+    require_policy(source, (*policy, masking.INTEGRATION), moves, "region")
+
+
+def require_destination_policy(tables: Version, policy: Sequence[Rule], moves: DataFrame) -> None:
+    require_policy(tables, policy, moves, "dst_region")
+    require_policy(tables, [masking.WEBHOOK_SECRET], _staged(moves), "dst_region")
 
 
 def ready_to_leave(
-    table: TenantTable, rows: DataFrame, addresses: Mapping[str, str] = REGION_ADDRESSES
+    table: TenantTable,
+    rows: DataFrame,
+    addresses: Mapping[str, str] = REGION_ADDRESSES,
+    policy: Sequence[Rule] = PEOPLE_POLICY,
 ) -> DataFrame:
     """Mask the rows whose `ROUTE` asks for it, and point re-keyed settings at their new region."""
-    rows = masking.mask(rows, masking.rules_for(table, masking.PEOPLE_POLICY), F.col("mask"))
+    rows = masking.mask(rows, masking.rules_for(table, policy), F.col("mask"))
     if table != SETTINGS:
         return rows
     for region, address in addresses.items():
-        heading_there = ~F.col("keep_id") & (F.col("dst_region") == region)
-        rows = update_where(rows, heading_there, {"cfas_instance_url": F.lit(address)})
-    return masking.INTEGRATION.apply(rows, F.col("mask") & ~F.col("keep_id"))
+        point_there = masking.Overwrite("address", SETTINGS, "cfas_instance_url", address)
+        rows = masking.mask(rows, [point_there], ~F.col("keep_id") & (F.col("dst_region") == region))
+    return masking.mask(rows, [masking.INTEGRATION], F.expr("mask AND NOT keep_id"))
 
 
-def arriving(table: TenantTable, rows: DataFrame) -> DataFrame:
+def arriving(table: TenantTable, rows: DataFrame, **rules) -> DataFrame:
     """Rows that carry their `ROUTE`, as their destination is to store them."""
-    return tenants.at_destination(ready_to_leave(table, rows), table).drop(*ROUTE)
+    return tenants.at_destination(ready_to_leave(table, rows, **rules), table).drop(*ROUTE)
 
 
 def new_bounds(moves: DataFrame, moving_tables: DataFrame) -> DataFrame:
@@ -69,85 +89,157 @@ def as_bounds(datasets: DataFrame) -> DataFrame:
     return datasets.selectExpr(*TABLE_ID, name, "dst_id AS last_id")
 
 
-def load_arrivals(
-    draft: Draft,
-    table: TenantTable,
-    arrivals: DataFrame,
-    moves: DataFrame,
-    bounds: DataFrame,
-    by_tenant: bool = False,
-) -> Load:
-    """Upsert the moves' rows, and mask those that masked tenants already have at the destination.
-
-    A table that is stored by tenant is split at the new ``bounds``. Any other is laid out in the
-    same write: ``by_tenant``, or else by region. From then on only touched partitions are written.
-    """
-    targets, masked = (transfers.destinations_of(some) for some in (moves, moves.where("mask")))
-    rules = masking.rules_for(table, masking.PEOPLE_POLICY)
-    touched = holding = draft.folders(table.name, table.keys_of(targets))
-    held = tenants.tenant_scan(draft.read(table.name, holding), table, targets)
-    if not table.schema_name:
-        unmasked = tenants.tenant_scan(held.where(masking.would_change(rules)), table, masked)
-        touched = draft.folders(
-            table.name, union_all(r.select(table.key) for r in (arrivals, unmasked))
+class Landing:
+    """The destinations of some moves, into which tables can be loaded side by side."""
+
+    def __init__(self, draft: Draft, moves: DataFrame, policy: Sequence[Rule] = PEOPLE_POLICY):
+        require_destination_policy(draft, policy, moves)
+        self._draft, self._policy = draft, policy
+        self._targets = transfers.destinations_of(moves)
+        self._masked = transfers.destinations_of(moves.where("mask"))
+        self._near = tenants.IdRanges.around(self._targets)
+
+    @property
+    def regions(self) -> list[str]:
+        return list(self._near.by_region)
+
+    def load(
+        self, table: TenantTable, arrivals: DataFrame, bounds: DataFrame, by_tenant: bool = False
+    ) -> Load:
+        """Merge the moves' rows, and mask those that masked tenants already have here.
+
+        An arrival replaces the row of its key. Without a key, a row ends up stored as often as it
+        arrived or was there, whichever is more.
+
+        Only partitions in which a stored row changes are written anew; all other arrivals are just
+        added. A table that is stored by tenant is split at the new ``bounds``. Any other is laid
+        out ``by_tenant`` if that is asked, and else by region once it must be rewritten anyway.
+        """
+        draft, rules = self._draft, masking.rules_for(table, self._policy)
+        arrivals = _once_per_guid(arrivals, table).drop("request_id")
+        holding = draft.folders(table.name, table.keys_of(self._targets))
+        near = [rows.where(self._near.admit(table)) for rows in draft.parts(table.name, holding)]
+        held = tenants.tenant_scan(union_with_defaults(near), table, self._targets)
+
+        met = held.select(table.key).join(arrivals.select(table.key), table.key, "left_semi")
+        changing = [met.where(F.lit(not table.keyless)).selectExpr("*", "true AS _replaced")]
+        for rows in near if rules else ():
+            unmasked = rows.where(masking.would_change(rows, rules)).select(table.key)
+            changing.append(tenants.tenant_scan(unmasked, table, self._masked))
+        changing = materialize(union_all(changing), "keys")
+        replaced = changing.where("_replaced").drop("_replaced")
+
+        layout, touched = self._extent(table, changing, bounds, by_tenant)
+        before = draft.read(table.name, touched)
+        untouched = sorted({*holding} - {*touched})
+        staying = self._target_rows(table, untouched) if untouched else None
+
+        def masked(rows: DataFrame, schema: StructType) -> DataFrame:
+            return masking.mask_tenants(conform(rows, schema), table, rules, self._masked)
+
+        def merged(rows: DataFrame) -> DataFrame:
+            kept = masking.mask_tenants(rows, table, rules, self._masked)
+            incoming = _fitted(table, arrivals, rows.schema)
+            if table.keyless:
+                return kept.unionByName(lacking_copies(incoming, masked(held, rows.schema)))
+            return replace_into(kept, incoming, table.key, (), replaced)
+
+        after = draft.rewrite(table.name, merged, touched, layout)
+
+        def tagged(rows: DataFrame, counters: Sequence[str], shaping: Shaping | None) -> DataFrame:
+            columns = [*map(quoted, table.key), *(f"true AS {name}" for name in counters)]
+            if not shaping:
+                return rows.selectExpr(*columns)
+            shaped = (shaping(rows.where(owned), part.schema) for owned, part in layout.parts())
+            return union_all(r.selectExpr(*columns, f"{row_hash(r.schema)} AS _hash") for r in shaped)
+
+        by_value = masked if table.keyless else None
+        evidence = [
+            tagged(before, ["rows_before"], by_value),
+            tagged(arrivals, ["rows_moved"], lambda rows, schema: _fitted(table, rows, schema)),
+            tagged(replaced, ["rows_replaced"], None),
+            tagged(after, ["rows_after"], conform),
+        ]
+        if untouched:
+            evidence.append(tagged(staying, ["rows_before", "rows_after"], by_value))
+        return Load(arrivals, replaced, self._counts(table, union_all(evidence)))
+
+    def _target_rows(self, table: TenantTable, folders: Sequence[str]) -> DataFrame:
+        near = self._draft.read(table.name, folders).where(self._near.admit(table))
+        return tenants.tenant_scan(near, table, self._targets)
+
+    def _extent(
+        self, table: TenantTable, changing: DataFrame, bounds: DataFrame, by_tenant: bool
+    ) -> tuple[Layout, list[str]]:
+        """The table's layout after the load, and the folders that have to be written anew."""
+        draft = self._draft
+        touched = [] if changing.isEmpty() else draft.folders(table.name, changing)
+        old = new = draft.layout(table.name)
+        if old.bounds:
+            touched = sorted({*touched, *partitions.split_ranges(draft, table, bounds)})
+        elif by_tenant:
+            new = partitions.by_tenant(draft, table)
+        elif touched:
+            new = partitions.by_region(draft, table)
+        return new, touched if new.partition_by == old.partition_by else list(old.folders)
+
+    def _counts(self, table: TenantTable, evidence: DataFrame) -> DataFrame:
+        """Count per tenant. ``rows_missing`` are arrivals that aren't stored with their values."""
+        value = F.when(self._near.admit(table), F.col("_hash"))
+        owned = tenants.with_owners(evidence, table, self._targets)
+        copies = owned.groupBy(*TABLE_ID, "tenant_id", value).agg(
+            *[F.expr(f"count({name}) AS {name}") for name in _COUNTERS]
         )
-
-    layout = draft.layout(table.name)
-    if layout.bounds:
-        touched = sorted({*touched, *partitions.split_ranges(draft, table, bounds)})
-    else:
-        layout = (partitions.by_tenant if by_tenant else partitions.by_region)(draft, table)
-    if layout.partition_by != draft.layout(table.name).partition_by:
-        touched = draft.folders(table.name)
-    before = draft.read(table.name, touched)
-    untouched = draft.read(table.name, sorted({*holding} - {*touched}))
-    replaced = shared_keys(held, arrivals, table.key)
-
-    def merged(rows: DataFrame) -> DataFrame:
-        rows = masking.mask_tenants(rows, table, rules, masked)
-        return replace_into(rows, _fitted(arrivals, table, rows.schema), table.key, (), replaced)
-
-    after = draft.rewrite(table.name, merged, touched, layout)
-    parts = {
-        "rows_before": before,
-        "rows_moved": arrivals,
-        "rows_replaced": replaced,
-        "rows_after": after,
-    }
-    tagged = [rows.selectExpr(*table.key, f"true AS {name}") for name, rows in parts.items()]
-    if not {*holding} <= {*touched}:
-        staying = tenants.tenant_scan(untouched, table, targets)
-        tagged.append(staying.selectExpr(*table.key, "true AS rows_before", "true AS rows_after"))
-    counts = table.labelled(union_all(tagged)).groupBy(*TABLE_ID, "tenant_id")
-    return Load(arrivals, replaced, counts.agg(*[F.count(name).alias(name) for name in parts]))
+        amounts = dict(zip(_COUNTERS, _COUNTERS), rows_missing="greatest(rows_moved - rows_after, 0)")
+        if table.keyless:
+            amounts["rows_replaced"] = "least(rows_before, rows_moved)"
+        sums = [F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()]
+        return copies.groupBy(*TABLE_ID, "tenant_id").agg(*sums)
 
 
 def verify_counts(counts: DataFrame) -> None:
-    if fault := counts.where("rows_after <> rows_before + rows_moved - rows_replaced").first():
-        raise VerificationFailed(f"the load lost or doubled rows: {fault}")
+    balanced = "rows_after = rows_before + rows_moved - rows_replaced"
+    faults = counts.where(f"NOT {balanced} OR rows_missing > 0")
+    if fault := faults.selectExpr("*", f"{balanced} AS balanced").first():
+        what = "changed values" if fault.balanced else "lost or doubled rows"
+        raise VerificationFailed(f"the load {what}: {fault}")
 
 
 def disconnect_masked_destinations(draft: Draft, moves: DataFrame) -> None:
-    staged = moves.where(F.col("mask") & F.col("dst_region").isin(*STAGING_REGIONS))
-    disconnect_webhooks(draft, staged.agg(F.collect_set("dst_region")).first()[0])
+    disconnect_webhooks(draft, _staged(moves).agg(F.collect_set("dst_region")).first()[0])
+
+
+def _staged(moves: DataFrame) -> DataFrame:
+    return moves.where(f"mask AND dst_region IN {STAGING_REGIONS}")
+
+
+def _once_per_guid(arrivals: DataFrame, table: TenantTable) -> DataFrame:
+    """Tenants may share a guid. Their rows then arrive as if the requests ran one by one."""
+    if table.tenant_key != BY_GUID:
+        return arrivals
+    if not table.keyless:
+        return materialize(latest_per_key(arrivals, table.key, ["request_id"]), "arrivals")
+    values = [quoted(name) for name in arrivals.columns if name != "request_id"]
+    copies = arrivals.groupBy(*values, "request_id").agg(F.expr("count(*) AS _copies"))
+    most = copies.groupBy(values).agg(F.expr("max(_copies) AS _copies"))
+    return materialize(repeated(most, "_copies").drop("_copies"), "arrivals")
 
 
-def _fitted(arrivals: DataFrame, table: TenantTable, schema: StructType) -> DataFrame:
-    """Give rows the destination's defaults for the columns that their source lacks.
+def _fitted(table: TenantTable, arrivals: DataFrame, schema: StructType) -> DataFrame:
+    """Give rows the destination's columns, with its defaults for those that their source lacks.
 
     A column that the destination lacks fails the write. Transfers refuse that beforehand, but
     a migration may run while one is stopped.
     """
-    given = arrivals.columns
-    own = F.col(SOURCE_COLUMNS) if SOURCE_COLUMNS in given else F.lit(given)
-    values = {}
+    given, values = arrivals.columns, {}
     for field in schema if SOURCE_COLUMNS in given else ():
         if field.name in given and field.name not in table.key:
             value = F.col(quoted(field.name)).cast(field.dataType)
-            brought = F.array_contains(own, field.name)
+            brought = F.array_contains(SOURCE_COLUMNS, field.name)
             values[field.name] = F.when(brought, value).otherwise(default_of(field))
     if homeless := [name for name in given if name not in (*schema.names, SOURCE_COLUMNS)]:
+        own = F.col(SOURCE_COLUMNS) if SOURCE_COLUMNS in given else F.lit(given)
         refusal = F.raise_error(f"the destination of {table.name} lacks one of {homeless}")
         checked = F.when(F.arrays_overlap(own, F.lit(homeless)), refusal)
         values[table.tenant_column] = checked.otherwise(F.col(table.tenant_column))
-    return arrivals.withColumns(values)
+    return conform(arrivals.withColumns(values) if values else arrivals, schema)

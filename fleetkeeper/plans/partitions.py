@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from fleetkeeper.model import CATALOG, REGISTRY, TenantTable
 from fleetkeeper.operators.catalog import TABLE_ID
@@ -36,7 +36,13 @@ def by_region(tables: Version, table: TenantTable) -> Layout:
 
 
 def by_tenant(draft: Draft, table: TenantTable, ids_per_folder: int | None = None) -> Layout:
-    """Store a bound for every registered tenant, and return the layout that follows the bounds."""
+    """Store a bound for every registered tenant, and return the layout that follows the bounds.
+
+    A tenant column of text has no ranges, so such a table is laid out `by_region`.
+    """
+    schemas = draft.layout(table.name).schemas({})
+    if any(f.name == table.tenant_column and f.dataType == StringType() for s in schemas for f in s):
+        return by_region(draft, table)
     bounds = tenant_bounds(draft.read(REGISTRY), "partition_id")
     if not table.schema_name:
         bounds = lookup(bounds, draft.read(CATALOG).select(TABLE_ID), ["region"], "inner")
@@ -80,6 +86,11 @@ def read_with_partitions(tables: Version, table: TenantTable) -> DataFrame:
     return tables.scan(replace(layout, schema=schema, variants=[]))
 
 
+def read_tenants(tables: Version, table: TenantTable, tenants: DataFrame, **scope: str) -> DataFrame:
+    """Some tenants' stored rows. Spark finds their partitions while it runs, and skips the rest."""
+    return tenant_scan(tables.read(table.name, table.keys_of(tenants), **scope), table, tenants)
+
+
 def load_tenants(draft: Draft, table: TenantTable, arrivals: DataFrame) -> DataFrame:
     """Upsert arriving rows and return them. Other partitions are neither read nor written."""
     arrivals = materialize(arrivals, "arrivals")
@@ -89,7 +100,7 @@ def load_tenants(draft: Draft, table: TenantTable, arrivals: DataFrame) -> DataF
 
 def drop_tenants(draft: Draft, table: TenantTable, tenants: DataFrame, **scope: str) -> None:
     """Take tenants out of their partitions. All other partitions keep their files."""
-    held = tenant_scan(draft.read(table.name, table.keys_of(tenants), **scope), table, tenants)
+    held = read_tenants(draft, table, tenants, **scope)
     draft.rewrite_scope(
         table.name, lambda rows: without_tenants(rows, table, tenants), held, **scope
     )

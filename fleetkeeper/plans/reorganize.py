@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetkeeper.model import TenantTable
 from fleetkeeper.operators.catalog import TABLE_ID
 from fleetkeeper.operators.frames import lookup, union_all
+from fleetkeeper.operators.masking import PEOPLE_POLICY
 from fleetkeeper.operators.ranges import LAST_PARTITION, range_owners
 from fleetkeeper.plans import arrivals, partitions
 from fleetkeeper.session import in_parallel, materialize
@@ -36,11 +37,13 @@ def split_and_load(store: TableStore, moves: DataFrame) -> DataFrame:
     before = store.current()
     cut = Cut(before, arrivals.leaving(moves))
     with store.draft() as draft:
+        arrivals.require_source_policy(before, PEOPLE_POLICY, moves)
+        landing = arrivals.Landing(draft, moves)
 
         def load(table: TenantTable) -> DataFrame:
-            rows = materialize(arrivals.arriving(table, cut.rows(table)), "arrivals")
+            rows = materialize(cut.rows(table, arrivals.arriving), "arrivals")
             bounds = arrivals.new_bounds(moves, cut.catalog.entries(table))
-            return arrivals.load_arrivals(draft, table, rows, moves, bounds).counts
+            return landing.load(table, rows, bounds).counts
 
         loads = in_parallel(store.spark, [partial(load, table) for table in cut.catalog.stored])
         counts = materialize(union_all(loads), "counts")
@@ -60,4 +63,4 @@ def split_and_load(store: TableStore, moves: DataFrame) -> DataFrame:
         is_new = f"last_id IS NULL AND partition_name <> '{LAST_PARTITION}' AS is_new"
         return known.selectExpr(*sizes.columns, is_new)
 
-    return union_all(map(report, cut.catalog.stored))
+    return union_all(report(t) for t in cut.catalog.stored if before.layout(t.name).bounds)

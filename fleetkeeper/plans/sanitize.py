@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetkeeper.errors import Refused
-from fleetkeeper.model import SIDE_ROWS, WEBHOOK_TABLES, TenantTable
+from fleetkeeper.model import REGIONS, SIDE_ROWS, WEBHOOK_TABLES, TenantTable
 from fleetkeeper.operators.frames import literal_rows
 from fleetkeeper.operators.masking import (
     STAGING_POLICY,
@@ -20,7 +21,9 @@ from fleetkeeper.operators.masking import (
     rules_for,
 )
 from fleetkeeper.session import in_parallel
-from fleetkeeper.sources.store import Draft, TableStore
+from fleetkeeper.sources.catalog import stored_apart
+from fleetkeeper.sources.layout import ABSENT
+from fleetkeeper.sources.store import Draft, TableStore, Version
 
 
 def sanitize(
@@ -29,36 +32,77 @@ def sanitize(
     """Apply a policy to all rows of ``regions``, and report each rule's effect per region.
 
     The regions have no default, because masking the wrong one can't be undone from its rows. Their
-    partitions are written anew, so no file of the new version holds a replaced value.
+    partitions are written anew, so no file of the new version holds a replaced value. If a rule
+    can't be applied to one of their tables, nothing changes.
     """
     if not regions:
         raise Refused("name the regions to sanitize")
     in_scope = F.col("region").isin(*regions)
     with store.draft() as draft:
-        before = {rule.table: draft.read(rule.table.name) for rule in policy}
+        for fault in policy_faults(draft, policy, regions).values():
+            raise Refused(fault)
+        tables = covered_tables(draft, policy)
+        before = [(table, rows) for table in tables for rows in draft.parts(table.name)]
 
         def rewrite(table: TenantTable) -> None:
             masked = partial(mask, rules=rules_for(table, policy), scope=in_scope)
             draft.rewrite(table.name, masked, touching=_regions(draft, regions))
 
-        in_parallel(store.spark, [partial(rewrite, table) for table in before])
+        in_parallel(store.spark, [partial(rewrite, table) for table in tables])
     return policy_effect(before, policy, regions)
 
 
-def truncate_side_tables(draft: Draft, tables: Iterable[str], regions: Sequence[str]) -> None:
+def covered_tables(tables: Version, policy: Iterable[Rule]) -> list[TenantTable]:
+    """The stored tables that hold rows of the policy's tables, in the stack or on their own."""
+    found = {}
+    for rule in policy:
+        apart = stored_apart(tables, rule.side_table) if rule.side_table else []
+        found |= dict.fromkeys([rule.table, *apart])
+    return list(found)
+
+
+def policy_faults(
+    tables: Version, policy: Sequence[Rule], regions: Iterable[str] = REGIONS
+) -> dict[str, str]:
+    """The regions with a table in which a rule finds no column of text, each with the reason."""
+    faults = {}
+    for table, region in product(covered_tables(tables, policy), regions):
+        for rule in rules_for(table, policy):
+            stacked = {"table_name": rule.side_table} if table == SIDE_ROWS and rule.side_table else {}
+            for schema in tables.layout(table.name).schemas({"region": region} | stacked):
+                if schema.names != ABSENT.names and not rule.on(schema):
+                    faults[region] = f"the rule {rule.name} doesn't fit {table.name} in {region}"
+    return faults
+
+
+def require_policy(tables: Version, policy: Sequence[Rule], moves: DataFrame, *ends: str) -> None:
+    """Refuse masked moves if the policy doesn't fit a region named in their columns ``ends``."""
+    if faults := policy_faults(tables, policy):
+        regions = moves.where("mask").select(F.explode(F.array(*ends)).alias("region"))
+        if concerned := regions.where(F.col("region").isin(list(faults))).first():
+            raise Refused(faults[concerned.region])
+
+
+def truncate_side_tables(draft: Draft, tables: Sequence[str], regions: Sequence[str]) -> None:
     """Empty side tables in some regions by taking their folders off. They keep their columns."""
     scopes = [{"region": region, "table_name": table} for table in tables for region in regions]
     if scopes:
         draft.truncate(SIDE_ROWS.name, *scopes)
+        for own in (own for table in tables for own in stored_apart(draft, table)):
+            draft.truncate(own.name, *({"region": region} for region in regions))
 
 
 def disconnect_webhooks(draft: Draft, regions: Sequence[str]) -> None:
     """Blank the regions' webhook secret and empty their webhook tables, in the files too."""
     if regions:
+        for fault in policy_faults(draft, [WEBHOOK_SECRET], regions).values():
+            raise Refused(fault)
         truncate_side_tables(draft, WEBHOOK_TABLES, regions)
-        blank = partial(WEBHOOK_SECRET.apply, scope=F.col("region").isin(*regions))
-        touching = _regions(draft, regions)
-        draft.rewrite_scope(SIDE_ROWS.name, blank, touching, table_name=WEBHOOK_SECRET.side_table)
+        in_scope, touching = F.col("region").isin(*regions), _regions(draft, regions)
+        for table in covered_tables(draft, [WEBHOOK_SECRET]):
+            blank = partial(mask, rules=rules_for(table, [WEBHOOK_SECRET]), scope=in_scope)
+            stacked = {"table_name": WEBHOOK_SECRET.side_table} if table == SIDE_ROWS else {}
+            draft.rewrite_scope(table.name, blank, touching, **stacked)
 
 
 def _regions(draft: Draft, regions: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -21,6 +21,7 @@ from fleetkeeper.model import (
     REKEY_JOB,
     SETTINGS,
     SIDE_ROWS,
+    TENANT_GUID,
     TRANSFER_JOBS,
     TenantTable,
 )
@@ -33,7 +34,7 @@ from fleetkeeper.plans.arrivals import REGION_ADDRESSES, ROUTE
 from fleetkeeper.plans.partitions import drop_tenants
 from fleetkeeper.session import in_parallel, materialize
 from fleetkeeper.sources.bundles import Bundle, Cut, export_bundle
-from fleetkeeper.sources.catalog import MovingTables
+from fleetkeeper.sources.catalog import MovingTables, stored_apart
 from fleetkeeper.sources.store import Draft, TableStore, Version
 
 CATALOG_MISMATCHES = "catalog_mismatches"
@@ -51,7 +52,11 @@ class Transfer:
     destination's address, and it is retired by parking its settings row.
 
     Every table that the source's catalog has active moves. A request is refused if the destination
-    has no place for one of their columns.
+    has no place for one of their columns. The whole run is, before it changes anything, if the
+    masking ``policy`` doesn't fit a region that a masked move starts or ends in.
+
+    Values are compared twice on the way: the bundle's with its manifest, and the stored rows' with
+    the bundle's. Nobody is retired unless both agree.
 
     Every step publishes its changes together with a mark under the run's ``name``. Starting a
     run of the same name again, from any process, does exactly the steps that are still missing.
@@ -64,6 +69,7 @@ class Transfer:
     run_time: datetime
     keep_id: bool = False
     addresses: Mapping[str, str] = field(default_factory=REGION_ADDRESSES.copy)
+    policy: Sequence[masking.Rule] = masking.PEOPLE_POLICY
 
     def run(self, max_steps: int | None = None) -> bool:
         """Do the missing steps, or only ``max_steps`` of them. True once the run is finished."""
@@ -88,6 +94,11 @@ class Transfer:
         """The requests that weren't carried out, with their ``status`` and ``missing_columns``."""
         return self.store.read(self._own("refused"))
 
+    def arrivals(self) -> dict[TenantTable, DataFrame]:
+        """Each table's bundled rows under their new region and tenant, with their ``request_id``."""
+        bundle = Bundle(self.store.spark, self.bundle_folder)
+        return {table: _arrivals(bundle, table) for table in bundle.tables}
+
     def table_report(self) -> DataFrame:
         """Per move and active table with rows at the destination: moved, replaced and held now."""
         counts = self.store.read(self._own("counts"))
@@ -144,38 +155,47 @@ class Transfer:
         Both are published together. So no other run can hand out the same ids, and this one, if
         it is resumed, doesn't refuse its own tenants as already registered.
         """
-        judged = materialize(_judged(self.requests, draft, [self._kind]), "wishes")
+        catalog = MovingTables(draft)
+        judged = materialize(_judged(self.requests, draft, catalog, [self._kind]), "wishes")
+        accepted = transfers.accepted_moves(judged)
+        arrivals.require_source_policy(draft, self.policy, accepted)
+        arrivals.require_destination_policy(draft, self.policy, accepted)
 
         def admit() -> None:
-            moves = transfers.accepted_moves(judged)
-            moves = moves if self.keep_id else transfers.allocate_ids(moves, draft.read(REGISTRY))
-            register(draft, transfers.registry_entries(draft.put(self._own("moves"), moves)))
+            registry = draft.read(REGISTRY)
+            moves = accepted if self.keep_id else transfers.allocate_ids(accepted, registry)
+            moves = draft.put(self._own("moves"), catalog.with_guids(moves, "src_id"))
+            register(draft, transfers.registry_entries(moves))
 
         refused = transfers.request_verdicts(self.requests, judged).where("status <> 'ok'")
         in_parallel(draft.spark, [admit, partial(draft.put, self._own("refused"), refused)])
 
     def _export(self, draft: Draft) -> None:
         """Cut the tenants out. Masking happens here, so the bundle holds nothing it shouldn't."""
+        moves = self.moves()
+        arrivals.require_source_policy(draft, self.policy, moves)
         entries = draft.read(REGISTRY).withColumnRenamed("partition_id", "tenant_id")
         export_bundle(
             draft,
-            entries.join(self.moves(), _NAME),
+            entries.join(moves, _NAME),
             self.bundle_folder,
             rekey_to="dst_id",
-            carry=ROUTE,
+            carry=[*ROUTE, "request_id", TENANT_GUID],
             by_tenant=False,
-            prepare=partial(arrivals.ready_to_leave, addresses=self.addresses),
+            prepare=partial(arrivals.ready_to_leave, addresses=self.addresses, policy=self.policy),
         )
 
     def _load(self, bundle: Bundle, draft: Draft, steps: Sequence[str]) -> None:
-        """Merge some tables' arrivals, and publish only if every tenant's row counts add up."""
-        _, catalog = in_parallel(draft.spark, [bundle.validate, partial(MovingTables, draft)])
+        """Merge some tables' arrivals, and publish only if all are stored and no other row is lost."""
         moves = self.moves()
+        ready = partial(arrivals.Landing, draft, moves, self.policy)
+        _, catalog, landing = in_parallel(
+            draft.spark, [bundle.validate, partial(MovingTables, draft), ready]
+        )
 
         def load(table: TenantTable) -> DataFrame:
-            rows = tenants.at_destination(bundle.rows(table), table).drop("tenant_id", *ROUTE)
             bounds = arrivals.new_bounds(moves, catalog.entries(table))
-            return arrivals.load_arrivals(draft, table, rows, moves, bounds, self.keep_id).counts
+            return landing.load(table, _arrivals(bundle, table), bounds, self.keep_id).counts
 
         loads = [partial(load, table) for table in bundle.tables if _LOAD + table.name in steps]
         counts = union_all(in_parallel(draft.spark, loads))
@@ -196,8 +216,8 @@ def dry_run(store: TableStore, requests: DataFrame) -> DataFrame:
 
     The tables that cause each catalog mismatch are listed in the report ``catalog_mismatches``.
     """
-    catalog = store.read(CATALOG)
-    judged = materialize(_judged(requests, store.current(), TRANSFER_JOBS), "wishes")
+    catalog, tables = store.read(CATALOG), store.current()
+    judged = materialize(_judged(requests, tables, MovingTables(tables), TRANSFER_JOBS), "wishes")
     with store.draft() as draft:
         draft.put(CATALOG_MISMATCHES, transfers.mismatched_tables(judged, catalog))
     return transfers.request_verdicts(requests, judged.drop("missing_columns"))
@@ -210,7 +230,9 @@ def plan_moves(
 
     Work that concerns only the sources can save the time to ``allocate`` destination ids.
     """
-    moves = materialize(transfers.accepted_moves(_judged(requests, tables, jobs)), "moves")
+    catalog = MovingTables(tables)
+    moves = transfers.accepted_moves(_judged(requests, tables, catalog, jobs))
+    moves = materialize(catalog.with_guids(moves, "src_id"), "moves")
     if allocate and REKEY_JOB in jobs:
         return materialize(transfers.allocate_ids(moves, tables.read(REGISTRY)), "moves")
     return moves
@@ -221,15 +243,16 @@ def register(draft: Draft, entries: DataFrame) -> None:
 
 
 def finish_moves(draft: Draft, moves: DataFrame, run_time: datetime) -> None:
-    """Audit moves whose load is verified, and retire each source that asks for it, by its kind."""
+    """Audit moves whose load is verified, in both regions, and retire their sources."""
+    audit = partial(append_audit, draft, transfers.audit_rows(moves, run_time))
+    in_parallel(draft.spark, [audit, partial(retire_sources, draft, moves)])
 
-    def retire() -> None:
-        for (keep_id,) in moves.where("retire").select("keep_id").distinct().collect():
-            retiring = transfers.sources_of(moves.where(f"retire AND keep_id = {keep_id}"))
-            (drop_accounts if keep_id else disable_settings)(draft, retiring)
 
-    audit = partial(append_audit, draft, transfers.audit_rows(moves, run_time))
-    in_parallel(draft.spark, [audit, retire])
+def retire_sources(draft: Draft, moves: DataFrame) -> None:
+    """Retire each source that asks for it, in the way of its kind of move."""
+    for (keep_id,) in moves.where("retire").select("keep_id").distinct().collect():
+        retiring = transfers.sources_of(moves.where(f"retire AND keep_id = {keep_id}"))
+        (drop_accounts if keep_id else disable_settings)(draft, retiring)
 
 
 def append_audit(draft: Draft, entries: DataFrame) -> None:
@@ -244,6 +267,8 @@ def append_audit(draft: Draft, entries: DataFrame) -> None:
 def drop_accounts(draft: Draft, retiring: DataFrame) -> None:
     """Retire tenants by dropping them from the accounts table, and from no other."""
     drop_tenants(draft, SIDE_ROWS, retiring, table_name=ACCOUNTS)
+    for table in stored_apart(draft, ACCOUNTS):
+        drop_tenants(draft, replace(table, tenant_column=SIDE_ROWS.tenant_column), retiring)
 
 
 def disable_settings(draft: Draft, retiring: DataFrame) -> None:
@@ -255,16 +280,15 @@ def disable_settings(draft: Draft, retiring: DataFrame) -> None:
 def copy_masked_people(store: TableStore, moves: DataFrame) -> dict[TenantTable, DataFrame]:
     """Copy only the users and contacts of the masked moves. Returns the rows that arrived."""
     moves = moves.where("mask")
-    tables = list(dict.fromkeys(rule.table for rule in masking.PEOPLE_POLICY))
     with store.draft() as draft:
-        cut = Cut(draft, arrivals.leaving(moves, "request_id"))
+        arrivals.require_source_policy(draft, masking.PEOPLE_POLICY, moves)
+        cut, landing = Cut(draft, arrivals.leaving(moves)), arrivals.Landing(draft, moves)
+        tables = [t for t in cut.catalog.stored if masking.rules_for(t, masking.PEOPLE_POLICY)]
 
         def copy(table: TenantTable) -> DataFrame:
-            rules = masking.rules_for(table, masking.PEOPLE_POLICY)
-            people = cut.rows(table).where(masking.covered_by(rules))
-            rows = materialize(arrivals.arriving(table, people), "arrivals")
-            bounds = arrivals.new_bounds(moves, cut.catalog.entries(table))
-            arrivals.load_arrivals(draft, table, rows.drop("request_id"), moves, bounds)
+            people = masking.covered_by(masking.rules_for(table, masking.PEOPLE_POLICY))
+            rows = materialize(cut.rows(table, arrivals.arriving).where(people), "arrivals")
+            landing.load(table, rows, arrivals.new_bounds(moves, cut.catalog.entries(table)))
             return rows
 
         arrived = in_parallel(store.spark, [partial(copy, table) for table in tables])
@@ -272,8 +296,14 @@ def copy_masked_people(store: TableStore, moves: DataFrame) -> dict[TenantTable,
     return dict(zip(tables, arrived, strict=True))
 
 
-def _judged(requests: DataFrame, tables: Version, jobs: Sequence[str]) -> DataFrame:
+def _arrivals(bundle: Bundle, table: TenantTable) -> DataFrame:
+    return tenants.at_destination(bundle.rows(table), table).drop("tenant_id", *ROUTE)
+
+
+def _judged(
+    requests: DataFrame, tables: Version, catalog: MovingTables, jobs: Sequence[str]
+) -> DataFrame:
     """Requests of other kinds are judged too, since they can make ours duplicates."""
     judged = transfers.judge_wishes(requests, tables.read(REGISTRY), tables.read(CATALOG))
     ours = judged.where(F.col("job_name").isin(*jobs))
-    return transfers.with_schema_verdicts(ours, MovingTables(tables).missing_columns())
+    return transfers.with_schema_verdicts(ours, catalog.missing_columns())

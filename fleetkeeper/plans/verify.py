@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fleetkeeper.errors import VerificationFailed
+from fleetkeeper.functions.digests import digest_of, row_hash
+from fleetkeeper.operators.frames import union_all
 
 
 def verify_row_count(table: str, expected: DataFrame, written: DataFrame) -> None:
@@ -13,3 +17,18 @@ def verify_row_count(table: str, expected: DataFrame, written: DataFrame) -> Non
     wanted, found = sides.selectExpr("count_if(old)", "count_if(NOT old)").first()
     if wanted != found:
         raise VerificationFailed(f"the new copy of {table} has {found} rows instead of {wanted}")
+
+
+def verify_values(table: str, expected: Sequence[DataFrame], written: Sequence[DataFrame]) -> None:
+    """Raise unless both lists of frames hold the same rows. One scan of each, and no shuffle."""
+    hashes = union_all(
+        rows.selectExpr(f"{row_hash(rows.schema)} AS {side}")
+        for side, parts in {"old": expected, "new": written}.items()
+        for rows in parts
+    )
+    sums = hashes.selectExpr("count(old)", "count(new)", f"{digest_of('old')} = {digest_of('new')}")
+    wanted, found, same = sums.first()
+    if wanted != found:
+        raise VerificationFailed(f"the new copy of {table} has {found} rows instead of {wanted}")
+    if not same:
+        raise VerificationFailed(f"the new copy of {table} has other values than it should")

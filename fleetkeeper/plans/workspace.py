@@ -384,10 +384,12 @@ class Workspace:
         ]
         if entries:
             new = literal_rows(self._draft.spark, entries, SCHEMAS[CATALOG])
-            kept = new.where("skip_table IS NOT NULL")
-            self._draft.rewrite(
-                CATALOG, lambda old: old.join(new, TABLE_ID, "left_anti").unionByName(kept)
-            )
+
+            def relisted(old: DataFrame) -> DataFrame:
+                kept = new.where("skip_table IS NOT NULL").join(old.drop("skip_table"), TABLE_ID, "left")
+                return old.join(new, TABLE_ID, "left_anti").unionByName(kept)
+
+            self._draft.rewrite(CATALOG, relisted)
 
 
 def _reads_tables(step: Step, tables: RegionTables) -> bool:

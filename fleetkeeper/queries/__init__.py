@@ -22,8 +22,12 @@ RUN_TIME = datetime(2025, 1, 20)
 
 
 def plain_sql(name: str) -> str:
-    """The SQL in ``sql/<name>.sql``. Files that its ``-- uses:`` line names become CTEs."""
-    text = files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL in ``sql/<name>.sql``, with all that it uses."""
+    return with_used_sql(files(__package__).joinpath("sql", f"{name}.sql").read_text("utf-8"))
+
+
+def with_used_sql(text: str) -> str:
+    """Turn the files that a ``-- uses:`` line names into CTEs."""
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     if not uses:
         return text

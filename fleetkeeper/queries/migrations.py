@@ -100,6 +100,14 @@ def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return alter.with_file_number(tables[ITEMS])
 
 
+def add_second_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the line items by tenant and later by product too, and number the files they end in."""
+    store = Snapshot(spark, data_dir).open_store()
+    for column in (LINE_ITEMS.tenant_column, "uvli_sku"):
+        alter.alter_tables(store, [CreateIndex(ITEMS, [column])])
+    return alter.with_file_number(store.read(ITEMS))
+
+
 def replace_into(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the change feed's rows as if they came from an older schema with two columns fewer."""
     store = Snapshot(spark, data_dir).open_store()

@@ -41,7 +41,7 @@ def mask_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All contacts and guests, with their e-mails made undeliverable by a suffix."""
     rows = Snapshot(spark, data_dir).side_tables(*CONTACT_TABLES)
-    flagged = rows.withColumn("changed", masking.would_change(masking.CONTACT_EMAILS))
+    flagged = rows.withColumn("changed", masking.would_change(rows, masking.CONTACT_EMAILS))
     return masking.mask(flagged, masking.CONTACT_EMAILS, F.lit(True)).select(
         "region", "table_name", "row_id", "cfac_id", "display_name", "email", "changed"
     )

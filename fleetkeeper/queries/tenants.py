@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetkeeper.model import ACCOUNTS, AUDIT_LOG, CATALOG, LINE_ITEMS, REGISTRY, REQUESTS
 from fleetkeeper.operators import catalog, lineage, ranges, reconcile, tenants, transfers
-from fleetkeeper.plans import provision
+from fleetkeeper.plans import partitions, provision
 from fleetkeeper.sources.snapshot import Snapshot
 
 BALANCED_PARTITIONS = 16
@@ -19,6 +19,15 @@ def tenant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenants.pruned_scan(data.read(LINE_ITEMS.name), LINE_ITEMS, wanted)
 
 
+def tenant_scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from a table stored by tenant range, of which Spark opens only the tenants' own."""
+    store = Snapshot(spark, data_dir).open_store()
+    with store.draft() as draft:
+        partitions.partition_by_tenant(draft, LINE_ITEMS)
+    wanted = transfers.requested_tenants(store.read(REQUESTS), store.read(REGISTRY))
+    return partitions.read_tenants(store.current(), LINE_ITEMS, wanted)
+
+
 def resolve_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered name with its account's id and guid."""
     data = Snapshot(spark, data_dir)

@@ -9,22 +9,19 @@ from fleetkeeper.model import (
     ACCOUNTS,
     CATALOG,
     KEEP_ID_JOB,
+    LINE_ITEM_CHANGES,
     LINE_ITEMS,
-    REGIONS,
     REGISTRY,
     REKEY_JOB,
     REQUESTS,
     SETTINGS,
     SIDE_ROWS,
-    TENANT_SCHEMA,
     TRANSFER_JOBS,
     USERS,
 )
 from fleetkeeper.operators import tenants, transfers
-from fleetkeeper.operators.alterations import RenameColumn, UpdateRows
-from fleetkeeper.operators.frames import lookup, union_all
-from fleetkeeper.plans import arrivals, migrate, partitions, reorganize, transfer
-from fleetkeeper.plans.scripts import CreateTable, InsertRows, Script
+from fleetkeeper.operators.frames import union_all
+from fleetkeeper.plans import arrivals, partitions, reorganize, transfer
 from fleetkeeper.plans.transfer import Transfer
 from fleetkeeper.queries import RUN_TIME
 from fleetkeeper.queries.migrations import ADD_PRICE_FLAG
@@ -33,43 +30,11 @@ from fleetkeeper.sources.bundles import export_bundle
 from fleetkeeper.sources.jdbc import Database
 from fleetkeeper.sources.snapshot import Snapshot
 from fleetkeeper.sources.store import TableStore
+from fleetkeeper.streaming.online_change import OnlineChange
 
 # Admission, export, and two of the four loads.
 STEPS_BEFORE_STOP = 4
 
-FLAGGED_REGIONS = ("US", "STAGE-US", "STAGE-EU")
-_QUOTE_KEY = ("uvqt_cfac_id", "uvqt_id")
-_QUOTES = """
-    SELECT DISTINCT uvli_cfac_id, uvli_quote_id FROM uvli_line_items
-    WHERE uvli_quote_id IS NOT NULL"""
-UNEVEN_SCRIPTS = (
-    Script(
-        "add_quotes.sql",
-        [
-            CreateTable(
-                "uvqt_quotes",
-                "uvqt_id bigint, region string, uvqt_cfac_id bigint",
-                key=_QUOTE_KEY,
-                active=True,
-            ),
-            InsertRows("uvqt_quotes", _QUOTES, columns=_QUOTE_KEY),
-        ],
-    ),
-    Script(
-        "add_price_flag.sql",
-        [
-            ADD_PRICE_FLAG,
-            UpdateRows(LINE_ITEMS.name, {ADD_PRICE_FLAG.column: "true"}, where="uvli_price > 0"),
-        ],
-        regions=FLAGGED_REGIONS,
-    ),
-    Script(
-        "rename_user_name.sql",
-        [RenameColumn(USERS.name, "cfus_name", "cfus_full_name")],
-        regions=["STAGE-EU"],
-    ),
-)
-
 
 def check_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run: the status that each transfer request would get. No fleet table changes."""
@@ -111,49 +76,23 @@ def transfer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reopened.read(LINE_ITEMS.name)
 
 
-def transfer_after_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the regions unevenly, then re-key tenants between them, and sum up each request.
+def switch_after_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a line item column online while the feed and a transfer write the table, and read it.
 
-    All regions gain a table of quotes, three a line item flag, and one renames a user column. A
-    request whose destination lacks a column is refused, and its source stays live.
+    The first half of the feed commits, then the transfer, then the rest; then comes the switch.
     """
-    store, flag = Snapshot(spark, data_dir).open_store(), ADD_PRICE_FLAG.column
-    migrate.run_scripts(store, UNEVEN_SCRIPTS, REGIONS, RUN_TIME)
-    run = _transfer(store)
-    run.run()
-
-    items = union_all(store.read(LINE_ITEMS.name, region=region) for region in FLAGGED_REGIONS)
-    flags = items.groupBy("region", "uvli_cfac_id").agg(
-        F.expr(f"count_if({flag}) AS flag_true"), F.expr(f"count_if(NOT {flag}) AS flag_false")
-    )
-    flags = flags.withColumns(
-        {"schema_name": F.lit(TENANT_SCHEMA), "table_name": F.lit(LINE_ITEMS.name)}
-    )
-    place = {"dst_region": "region", "dst_id": "uvli_cfac_id"} | {
-        n: n for n in ("schema_name", "table_name")
-    }
-    tables = run.table_report().join(run.moves().select("request_id", "dst_region"), "request_id")
-    counters = ["rows_moved", "rows_after", "flag_true", "flag_false"]
-    totals = lookup(tables, flags, place).groupBy("request_id").agg(
-        *[F.sum(n).alias(n) for n in counters]
-    )
-    moved = lookup(run.moves(), totals, ["request_id"]).fillna(0).withColumn(
-        "status", F.lit("moved")
-    )
+    store = Snapshot(spark, data_dir).open_store()
+    feed = store.read(LINE_ITEM_CHANGES)
+    ends = feed.selectExpr("nvl(min(change_seq), 0)", "nvl(max(change_seq), 0)").first()
+    early = F.col("change_seq") <= sum(ends) // 2
 
-    sources = store.read(REQUESTS).select("request_id", "region", "account_name").distinct()
-    sources = sources.join(store.read(REGISTRY), ["region", "account_name"])
-    refused = run.refused().where("status = 'schema_mismatch'")
-    refused = refused.join(
-        sources.selectExpr("request_id", "region", "partition_id AS src_id"), "request_id"
-    )
-    live = store.read(SETTINGS.name).selectExpr(*SETTINGS.key, "true AS source_live")
-    report = lookup(
-        union_all([moved, refused]), live, {"region": "region", "src_id": "cfas_cfac_id"}
-    )
-    return report.fillna({"source_live": False}).select(
-        "request_id", "status", "missing_columns", "dst_id", *counters, "source_live"
-    )
+    change = OnlineChange(store, LINE_ITEMS, [ADD_PRICE_FLAG], write_through=True)
+    change.begin()
+    change.process(feed.where(early), batch_no=0)
+    _transfer(store).run()
+    change.process(feed.where(~early), batch_no=1)
+    change.switch()
+    return store.read(LINE_ITEMS.name)
 
 
 def reorganize_stored_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +136,7 @@ def append_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_destination_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert re-keyed tenants' settings, pointed at their new region and disconnected if masked."""
     store = Snapshot(spark, data_dir).open_store()
-    moving = arrivals.leaving(_moves(store, REKEY_JOB), "request_id")
+    moving = arrivals.leaving(_moves(store, REKEY_JOB))
     rows = tenants.join_tenants(store.read(SETTINGS.name), SETTINGS, moving, "inner")
     with store.draft() as draft:
         arrived = partitions.load_tenants(draft, SETTINGS, arrivals.arriving(SETTINGS, rows))

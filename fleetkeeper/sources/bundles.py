@@ -8,20 +8,20 @@ thus serves as the completion marker and leaves out whatever an unfinished expor
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, replace
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetkeeper.errors import Refused, VerificationFailed
+from fleetkeeper.functions.digests import digest_of, row_hash
 from fleetkeeper.model import CATALOG, TenantTable
 from fleetkeeper.operators.catalog import TABLE_ID, active_tables
 from fleetkeeper.operators.frames import lookup, union_all, union_with_defaults
-from fleetkeeper.operators.reconcile import row_counts
-from fleetkeeper.operators.tenants import join_tenants, near_tenants
+from fleetkeeper.operators.tenants import IdRanges, join_tenants, rekeyed, with_owners
 from fleetkeeper.session import in_parallel, materialize
-from fleetkeeper.sources.catalog import MovingTables
+from fleetkeeper.sources.catalog import MovingTables, parts_in
 from fleetkeeper.sources.store import TableStore, Version
 
 MANIFEST = "manifest"
@@ -33,6 +33,8 @@ SOURCE_COLUMNS = "source_columns"
 _OWNER = ["region", "tenant_id", "bundled_id"]
 _ENTRY = [*_OWNER, "schema_name", "table_name"]
 
+Prepare = Callable[[TenantTable, DataFrame], DataFrame]
+
 
 class Bundle:
     """A complete bundle. Besides their own columns, its rows carry the source's ``tenant_id``."""
@@ -42,8 +44,8 @@ class Bundle:
         if not self._content.has(MANIFEST):
             raise Refused(f"there is no complete bundle in {folder}")
         self.tables = [
-            TenantTable(name, tenant_column, tuple(row_key), schema_name)
-            for name, tenant_column, row_key, schema_name in self._content.marks["tables"]
+            TenantTable(name, tenant_column, None if row_key is None else tuple(row_key), *rest)
+            for name, tenant_column, row_key, *rest in self._content.marks["tables"]
         ]
 
     def manifest(self) -> DataFrame:
@@ -57,7 +59,7 @@ class Bundle:
         return self._content.read(TENANTS)
 
     def rows(self, table: TenantTable) -> DataFrame:
-        return self._content.read(table.name)
+        return self._content.read(table.name).drop("bundled_id")
 
     def tenant_rows(self, table: TenantTable, region: str, tenant_id: int) -> DataFrame:
         """One tenant's rows. Parquet's statistics and dictionaries skip most of the others."""
@@ -65,19 +67,17 @@ class Bundle:
         return self.rows(table).where(own).drop("tenant_id")
 
     def faults(self) -> DataFrame:
-        """The entries in which the files disagree with the manifest, and so with the source."""
-
-        def entries(table: TenantTable) -> DataFrame:
-            rows = self.rows(table).withColumnRenamed("tenant_id", "source_id")
-            return table.labelled(rows).selectExpr(
-                *TABLE_ID, "source_id AS tenant_id", "tenant_id AS bundled_id", "true AS held"
-            )
-
+        """The entries whose rows differ from the manifest, in their number or in any value."""
+        held = (_hashed(table, self._content.read(table.name)) for table in self.tables)
         return (
-            union_all([self._content.read(MANIFEST), *map(entries, self.tables)])
+            union_all([self._content.read(MANIFEST), *held])
             .groupBy(_ENTRY)
-            .agg(F.expr("max(row_count) AS expected"), F.expr("count(held) AS found"))
-            .where("NOT expected <=> found")
+            .agg(
+                F.expr("max(row_count) AS expected"),
+                F.expr("count(hash) AS found"),
+                F.expr(f"max(digest) <=> {digest_of('hash')} AS same_values"),
+            )
+            .where("NOT (expected <=> found AND same_values)")
         )
 
     def validate(self) -> None:
@@ -89,38 +89,39 @@ class Cut:
     """Some tenants' share of all active tables. Scans are pruned to their partitions and ids."""
 
     def __init__(self, source: Version, tenants: DataFrame):
-        self._source, self._tenants = source, tenants
         self.catalog, near = in_parallel(
-            source.spark, [partial(MovingTables, source), partial(near_tenants, tenants)]
+            source.spark, [partial(MovingTables, source), partial(IdRanges.around, tenants)]
         )
+        self.tenants = self.catalog.with_guids(tenants)
 
         def parts(table: TenantTable) -> list[DataFrame]:
-            folders = source.folders(table.name, table.keys_of(tenants))
-            layout = replace(source.layout(table.name), folders=folders)
-            wanted = near(table) & self.catalog.is_active(table)
-            return [source.scan(part).where(wanted) for _, part in layout.parts()]
+            wanted = near.admit(table) & self.catalog.is_active(table)
+            found = parts_in(source, table.name, near.by_region, table.keys_of(self.tenants))
+            return [rows.where(wanted) for rows in found]
 
         found = in_parallel(source.spark, [partial(parts, table) for table in self.catalog.stored])
         self._parts = dict(zip(self.catalog.stored, found, strict=True))
 
-    def by_schema(self, table: TenantTable) -> list[DataFrame]:
-        """The rows, joined to the columns of the tenants; one frame per schema of the table."""
-        return [join_tenants(part, table, self._tenants, "inner") for part in self._parts[table]]
+    def by_schema(self, table: TenantTable, prepare: Prepare) -> list[DataFrame]:
+        """The rows, joined to the columns of the tenants and prepared; one frame per schema."""
+        joined = (join_tenants(part, table, self.tenants, "inner") for part in self._parts[table])
+        return [prepare(table, rows) for rows in joined]
 
-    def rows(self, table: TenantTable) -> DataFrame:
+    def rows(self, table: TenantTable, prepare: Prepare) -> DataFrame:
         """The same in one frame, with `SOURCE_COLUMNS` if there are several schemas."""
-        parts = self._parts[table]
+        frames, parts = self.by_schema(table, prepare), self._parts[table]
         if len(parts) > 1:
-            parts = [part.withColumn(SOURCE_COLUMNS, F.lit(part.columns)) for part in parts]
-        return join_tenants(union_with_defaults(parts), table, self._tenants, "inner")
-
-    def manifest(self, tenants: DataFrame) -> DataFrame:
-        """Each tenant's ``row_count`` in each active table, counted in the source itself."""
-        counts = row_counts(
-            {t: union_all(p.select(t.key) for p in ps) for t, ps in self._parts.items()}
+            frames = [r.withColumn(SOURCE_COLUMNS, F.lit(p.columns)) for r, p in zip(frames, parts)]
+        return union_with_defaults(frames)
+
+    def row_counts(self) -> DataFrame:
+        """The ``row_count`` of at least these tenants in each table, counted in the source itself."""
+        owners = (
+            with_owners(rows.select(table.key), table, self.tenants).select(*TABLE_ID, "tenant_id")
+            for table, parts in self._parts.items()
+            for rows in parts
         )
-        listed = lookup(tenants, active_tables(self._source.read(CATALOG)), ["region"], "inner")
-        return lookup(listed, counts, [*TABLE_ID, "tenant_id"]).fillna({"row_count": 0})
+        return union_all(owners).groupBy(*TABLE_ID, "tenant_id").agg(F.expr("count(*) row_count"))
 
 
 def export_bundle(
@@ -131,11 +132,12 @@ def export_bundle(
     rekey_to: str = "tenant_id",
     carry: Sequence[str] = (),
     by_tenant: bool = True,
-    prepare: Callable[[TenantTable, DataFrame], DataFrame] = lambda table, rows: rows,
+    prepare: Prepare = lambda table, rows: rows,
 ) -> Bundle:
     """Export ``tenants``, registry rows with a ``tenant_id``, from every table of the catalog.
 
-    Names that share an id share its rows, which are written once.
+    Names that share an id share its rows, which are written once. The manifest has each tenant's
+    row count in each table as the source has it, and a digest of the values that were written.
 
     Args:
         rekey_to: the column of ``tenants`` with the id to write into the rows' tenant column.
@@ -147,23 +149,29 @@ def export_bundle(
     spark = source.spark
     with TableStore(spark, folder).draft() as bundle:
         tenants = bundle.put(TENANTS, tenants.withColumn("bundled_id", F.col(rekey_to)))
-        cut = Cut(source, materialize(tenants.select(*_OWNER, *carry).distinct(), "owners"))
-
-        def export(table: TenantTable) -> None:
-            ids = {
-                "tenant_id": F.col(table.tenant_column),
-                table.tenant_column: F.col("bundled_id"),
-            }
-            rows = prepare(table, cut.rows(table)).withColumns(ids)
+        owners = tenants.selectExpr(*_OWNER, *carry, "tenant_id AS source_id").distinct()
+        cut = Cut(source, materialize(owners, "owners"))
+
+        def export(table: TenantTable) -> DataFrame:
+            rows = cut.rows(table, prepare).withColumns(rekeyed(table, "bundled_id"))
+            rows = rows.withColumnRenamed("source_id", "tenant_id")
             if by_tenant:
                 # Unlike repartitioning, rebalancing splits a huge tenant over several tasks.
                 rows = rows.hint("rebalance", *_OWNER).sortWithinPartitions(*_OWNER)
-            bundle.put(table.name, rows.drop("bundled_id"))
+            return _hashed(table, bundle.put(table.name, rows))
 
-        def count_source() -> None:
-            bundle.put(MANIFEST, cut.manifest(tenants.select("account_name", *_OWNER)))
+        def count_source() -> DataFrame:
+            names, active = tenants.select("account_name", *_OWNER), active_tables(source.read(CATALOG))
+            listed = lookup(names, active, ["region"], "inner")
+            return materialize(lookup(listed, cut.row_counts(), [*TABLE_ID, "tenant_id"]), "counts")
 
         exports = [partial(export, table) for table in cut.catalog.stored]
-        in_parallel(spark, [count_source, *exports])
+        counts, *hashes = in_parallel(spark, [count_source, *exports])
+        digests = union_all(hashes).groupBy(_ENTRY).agg(F.expr(f"{digest_of('hash')} AS digest"))
+        bundle.put(MANIFEST, lookup(counts, digests, _ENTRY).fillna({"row_count": 0, "digest": "0"}))
         bundle.marks["tables"] = [astuple(table) for table in cut.catalog.stored]
     return Bundle(spark, folder)
+
+
+def _hashed(table: TenantTable, rows: DataFrame) -> DataFrame:
+    return table.labelled(rows, "tenant_id").selectExpr(*_ENTRY, f"{row_hash(rows.schema)} AS hash")

@@ -5,28 +5,80 @@ The catalog grows with the application's schema, not with its data, so it is rea
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from fleetkeeper.errors import Refused
-from fleetkeeper.functions.columns import IN_KEY, one_of
+from fleetkeeper.functions.columns import IN_KEY, known_as, one_of, quoted
 from fleetkeeper.functions.conversions import always_fits
-from fleetkeeper.model import CATALOG, REGIONS, SIDE_ROWS, TENANT_SCHEMA, TENANT_TABLES, TenantTable
-from fleetkeeper.operators.catalog import PREFIX_LENGTH, TABLE_ID, derive_tenant_columns
-from fleetkeeper.operators.frames import literal_rows
+from fleetkeeper.model import (
+    ACCOUNTS,
+    BY_GUID,
+    BY_ID,
+    BY_ID_TEXT,
+    CATALOG,
+    REGIONS,
+    SIDE_ROWS,
+    TENANT_GUID,
+    TENANT_KEY,
+    TENANT_SCHEMA,
+    TENANT_TABLES,
+    TenantTable,
+)
+from fleetkeeper.operators.catalog import TABLE_ID, derive_tenant_columns, prefixed
+from fleetkeeper.operators.frames import literal_rows, lookup, union_all
 from fleetkeeper.sources.layout import ABSENT, Scope
-from fleetkeeper.sources.store import Version
+from fleetkeeper.sources.store import Draft, Touching, Version
 
 _BUILT_IN = {table.name: table for table in TENANT_TABLES}
+# What a row carries on its way to another region. A moving table can't have columns of these names.
+_CARRIED = """account_name bundled_id dst_id dst_region file_name keep_id line_no mask raw_text reason
+    request_id schema_name source_columns source_id table_name tenant_guid tenant_id tuple_hash
+    tuple_no""".split()
 
 
 def stored_name(schema_name: str, table_name: str) -> str:
     return table_name if schema_name == TENANT_SCHEMA else f"{schema_name}.{table_name}"
 
 
+def stored_apart(tables: Version, table_name: str) -> list[TenantTable]:
+    """The tables of that name, in any schema, that some region stores on their own."""
+    found = []
+    for name in sorted(tables.tables):
+        if name == table_name or name.endswith(f".{table_name}"):
+            schema_name = name.removesuffix(table_name)[:-1] or TENANT_SCHEMA
+            found.append(TenantTable(name, prefixed(table_name, "cfac_id"), None, schema_name))
+    return found
+
+
+def parts_in(
+    tables: Version, name: str, regions: Iterable[str], touching: Touching = None
+) -> list[DataFrame]:
+    """A stored table in one frame per schema, leaving out those that none of the regions has."""
+    layout, frames = tables.layout(name), tables.parts(name, touching)
+    if len(frames) == 1:
+        return frames
+    used = [part.schema for region in regions for _, part in layout.parts({"region": region})]
+    own = [rows for rows, (_, part) in zip(frames, layout.parts()) if part.schema in used]
+    return own or frames[:1]
+
+
+def key_by_guid(draft: Draft, table_name: str) -> None:
+    """Note in the catalog that a table's tenant column holds the account's guid, not its id.
+
+    This concerns a table that is stored on its own. In the stack, a tenant is always an id.
+    """
+    catalog = draft.read(CATALOG)
+    so_far = F.col(TENANT_KEY) if TENANT_KEY in catalog.columns else None
+    noted = F.when(F.col("table_name") == table_name, BY_GUID).otherwise(so_far)
+    draft.put(CATALOG, catalog.withColumn(TENANT_KEY, noted))
+
+
 def place_of(
     tables: Version, region: str | None, schema_name: str, table_name: str
 ) -> tuple[str, Scope]:
@@ -46,7 +98,7 @@ def key_of(name: str, schema: StructType) -> list[str]:
 class MovingTables:
     """The active tables of every region, as the catalog of one version lists them.
 
-    ``stored`` are the stored tables that hold them. One without its tenant column is `Refused`.
+    ``stored`` are the stored tables that hold them. One that can't be moved is `Refused`.
     """
 
     def __init__(self, tables: Version):
@@ -77,39 +129,82 @@ class MovingTables:
         )
         return F.expr(" OR ".join(in_schemas) or "false")
 
+    def with_guids(self, tenants: DataFrame, tenant_id: str = "tenant_id") -> DataFrame:
+        """Add the ``tenant_guid`` of each tenant's first account row, if any table is keyed by it."""
+        if TENANT_GUID in tenants.columns:
+            return tenants
+        if all(table.tenant_key != BY_GUID for table in self.stored):
+            return tenants.selectExpr("*", f"CAST(NULL AS string) AS {TENANT_GUID}")
+        parts = self._tables.parts(SIDE_ROWS.name, table_name=ACCOUNTS)
+        for table in stored_apart(self._tables, ACCOUNTS):
+            parts += self._tables.parts(table.name)
+        accounts = union_all(map(_account_rows, parts)).groupBy("region", "cfac_id")
+        guids = accounts.agg(F.expr(f"min_by(guid, struct(row_id, guid)) AS {TENANT_GUID}"))
+        return lookup(tenants, guids, {"region": "region", tenant_id: "cfac_id"})
+
     def missing_columns(self) -> list[tuple[str, str, str]]:
         """The routes on which a moving table has columns without a place at the destination.
 
         Gives source, destination and those ``table.column``, sorted and joined by commas. A column
-        whose type there can't hold every value of the source's has no place either.
+        whose type there can't hold every value of the source's has no place either. Nor has the key
+        of a table that either region keys otherwise than most regions do.
         """
-        entries = [entry for own in self._entries.values() for entry in own]
         routes = []
         for source, destination in permutations(REGIONS, 2):
-            missing = set()
-            for entry in (entry for entry in entries if entry.region == source):
-                ours, theirs = (self._schema(region, entry) for region in (source, destination))
-                missing |= {
-                    f"{entry.table_name}.{field.name}"
-                    for field in ours
-                    if field.name not in theirs.names
-                    or not always_fits(field.dataType, theirs[field.name].dataType)
-                }
+            missing = {
+                f"{entry.table_name}.{name}"
+                for table in self.stored
+                for entry in self._entries[table.name]
+                if entry.region == source
+                for name in self._homeless(table, entry, destination)
+            }
             if missing:
                 routes.append((source, destination, ",".join(sorted(missing))))
         return routes
 
+    def _homeless(self, table: TenantTable, entry: Row, destination: str) -> list[str]:
+        ours, theirs = (self._schema(region, entry) for region in (entry.region, destination))
+        homeless = [
+            field.name
+            for field in (() if ours is theirs else ours)
+            if field.name not in theirs.names
+            or not always_fits(field.dataType, theirs[field.name].dataType)
+        ]
+        if homeless or table.name in _BUILT_IN:
+            return homeless
+        ends = (own for own in self._entries[table.name] if own.region in (entry.region, destination))
+        usual = table.row_key, table.tenant_key == BY_GUID
+        return [] if all(self._keying(table.name, end) == usual for end in ends) else table.key[1:]
+
     def _schema(self, region: str, entry: Row) -> StructType:
         name, scope = place_of(self._tables, region, entry.schema_name, entry.table_name)
         return self._tables.layout(name).schema_of(scope)
 
+    def _keying(self, name: str, entry: Row) -> tuple[tuple[str, ...] | None, bool]:
+        """A region's row key for a table, which is never guessed, and whether it goes by guid."""
+        key = key_of(name, self._schema(entry.region, entry))
+        row_key = tuple(sorted({*key} - {"region", entry.tenant_column})) if key else None
+        return row_key, entry.asDict().get(TENANT_KEY) == BY_GUID
+
     def _described(self, name: str) -> TenantTable:
-        """Without a declared key, a row's id is ``<prefix>id``, or failing that the whole row."""
-        entry = self._entries[name][0]
-        schema = self._schema(entry.region, entry)
-        if not {"region", entry.tenant_column} <= set(schema.names):
-            raise Refused(f"the active table {name} needs region and {entry.tenant_column}")
-        usual_id = f"{entry.table_name[:PREFIX_LENGTH]}id"
-        key = key_of(name, schema) or ([usual_id] if usual_id in schema.names else schema.names)
-        row_key = tuple(column for column in key if column not in ("region", entry.tenant_column))
-        return TenantTable(name, entry.tenant_column, row_key, entry.schema_name)
+        entries = self._entries[name]
+        column, schemas = entries[0].tenant_column, [self._schema(e.region, e) for e in entries]
+        if not all({"region", column} <= set(schema.names) for schema in schemas):
+            raise Refused(f"the active table {name} needs region and {column}")
+        if clashing := {*_CARRIED} & {own.lower() for schema in schemas for own in schema.names}:
+            raise Refused(f"the active table {name} needs its prefix on {sorted(clashing)}")
+        (((row_key, by_guid), _),) = Counter(self._keying(name, e) for e in entries).most_common(1)
+        as_text = any(isinstance(schema[column].dataType, StringType) for schema in schemas)
+        tenant_key = BY_GUID if by_guid else BY_ID_TEXT if as_text else BY_ID
+        return TenantTable(name, column, row_key, entries[0].schema_name, tenant_key)
+
+
+def _account_rows(rows: DataFrame) -> DataFrame:
+    """Accounts under the stack's column names. A table of its own needs no ``row_id``."""
+    columns = []
+    for name in ("cfac_id", "guid", "row_id"):
+        found = known_as(rows.schema, name, prefixed(ACCOUNTS, name))
+        if not found and name != "row_id":
+            raise Refused(f"a table is keyed by guid, but {ACCOUNTS} has no {name}")
+        columns.append(f"{quoted(found[0]) if found else 0} AS {name}")
+    return rows.selectExpr("region", *columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,8 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it unless they are full URIs."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._to_path(path)
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(root).toString()
@@ -29,6 +31,13 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def partitions(self, name: str, depth: int) -> list[str]:
+        """The folders ``depth`` levels of ``column=value`` below a subfolder, in one listing."""
+        found = self._fs.globStatus(self._path(name + "/*=*" * depth))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(re.escape(name) + "/[^/,}]+" * depth, listing))
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""
         return self._fs.getContentSummary(self._path(name)).getLength()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
@@ -10,9 +10,10 @@ from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from fleetkeeper.functions.columns import INDEX_POSITION, NOT_NULL, quoted
+from fleetkeeper.functions.columns import NOT_NULL, one_of, quoted
+from fleetkeeper.operators.clustering import ZONE, in_order, indexes_of, z_ordered
 from fleetkeeper.operators.frames import empty_rows
 from fleetkeeper.sources.files import Folder
 
@@ -56,14 +57,16 @@ class Layout:
         matching = (schema for own, schema in self.variants[::-1] if own.items() <= scope.items())
         return next(matching, self.schema)
 
+    def schemas(self, scope: Scope) -> list[StructType]:
+        """The different schemas within ``scope``."""
+        found = [self.schema_of(scope), *(schema for _, schema in self._variants_inside(scope))]
+        return [schema for at, schema in enumerate(found) if schema not in found[:at]]
+
     def parts(self, scope: Scope | None = None) -> list[tuple[Column, Layout]]:
         """For each schema within ``scope``: which rows have it, and the folders that do."""
-        scope = scope or {}
-        inside = [v for v in self.variants if {**v[0], **scope} == {**scope, **v[0]} != scope]
-        narrowed = replace(self, schema=self.schema_of(scope), variants=inside)
-        schemas, number = [narrowed.schema], F.lit(0)
+        schemas, inside = self.schemas(scope or {}), self._variants_inside(scope or {})
+        narrowed, number = replace(self, schema=schemas[0], variants=inside), F.lit(0)
         for own, schema in inside:
-            schemas += [schema] * (schema not in schemas)
             number = F.when(within(own), schemas.index(schema)).otherwise(number)
         held = [[] for _ in schemas]
         for folder in self.folders:
@@ -74,31 +77,48 @@ class Layout:
             for at in present
         ]
 
-    def read(self, spark: SparkSession, root: Folder, scope: Scope | None = None) -> DataFrame:
-        """Scan the folders with ``schema``. Spark prunes them by the scope's partition columns."""
+    def levels(self, columns: Collection[str]) -> dict[str, Column]:
+        """The partition columns that follow from some of the table's columns."""
+        own = {name: sql for name, sql in self.partition_by.items() if name in columns}
+        return {f"by_{name}": _spelled(F.expr(sql)) for name, sql in own.items()}
+
+    def read(
+        self, spark: SparkSession, root: Folder, scope: Scope, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """Scan the folders. Spark prunes them by ``scope``, and at run time to those ``wanted``."""
         if not self.folders:
             return empty_rows(spark, self.schema)
         levels = [StructField(f"by_{name}", StringType()) for name in self.partition_by]
         reader = spark.read.schema(StructType([*self.schema, *levels]))
-        if levels:
+        if nested := levels or len(indexes_of(self.schema)) > 1:
             reader = reader.option("basePath", root.resolve(TABLES))
         rows = reader.parquet(*map(root.resolve, self.folders))
-        for name in self.partition_by.keys() & (scope or {}):
+        for name in self.partition_by.keys() & scope:
             rows = rows.where(F.col(f"by_{name}") == _spelled(F.lit(scope[name])))
+        if wanted is not None:
+            # Keeping to the values that folders have bounds the broadcast, and a filter on this
+            # side is what makes Spark prune dynamically.
+            for level in wanted.columns:
+                wanted = wanted.where(one_of(level, {levels_of(f)[level] for f in self.folders}))
+            rows = rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
         rows = rows.where(within(scope)) if scope else rows
-        return rows.selectExpr(*map(quoted, self.schema.names)) if levels else rows
+        return rows.selectExpr(*map(quoted, self.schema.names)) if nested else rows
 
     def write(self, rows: DataFrame, root: Folder, name: str) -> list[str]:
         """Write rows below the new folder ``name``, and return the folders that hold them."""
-        levels = {
-            f"by_{column}": _spelled(F.expr(sql)) for column, sql in self.partition_by.items()
-        }
-        arranged = self._arranged(self._guarded(rows).withColumns(levels), list(levels))
-        arranged.write.partitionBy(*levels).parquet(root.resolve(name))
-        folders = [name]
-        for _ in levels:
-            folders = [f"{folder}/{entry}" for folder in folders for entry in root.list(folder)]
-        return folders
+        levels, indexes = self.levels(self.partition_by), indexes_of(self.schema)
+        rows, zones = self._guarded(rows).withColumns(levels), [ZONE] * (len(indexes) > 1)
+        if indexes:
+            rows = z_ordered(rows, indexes, levels) if zones else in_order(rows, [*levels, *indexes[0]])
+        elif self.partition_by.keys() - {"region"}:
+            # Rebalancing gathers a small partition into one file and splits a large one. Regions
+            # are so few that they aren't worth a shuffle.
+            rows = rows.hint("rebalance", *levels)
+        rows.write.partitionBy(*levels, *zones).parquet(root.resolve(name))
+        return root.partitions(name, len(levels)) if levels else [name]
+
+    def _variants_inside(self, scope: Scope) -> list[tuple[Scope, StructType]]:
+        return [v for v in self.variants if {**v[0], **scope} == {**scope, **v[0]} != scope]
 
     def _guarded(self, rows: DataFrame) -> DataFrame:
         """Make the write fail on a null in a NOT NULL column."""
@@ -107,27 +127,17 @@ class Layout:
             rows = rows.where(check.isNull())
         return rows
 
-    def _arranged(self, rows: DataFrame, levels: list[str]) -> DataFrame:
-        """Distribute rows over files: in index order if there is an index, else by partition."""
-        indexed = [column for column in self.schema if INDEX_POSITION in column.metadata]
-        if not indexed:
-            # Rebalancing gathers a small partition into one file and splits a large one. Regions
-            # are so few that they aren't worth a shuffle.
-            finer_than_regions = self.partition_by.keys() - {"region"}
-            return rows.hint("rebalance", *levels) if finer_than_regions else rows
-        indexed.sort(key=lambda column: column.metadata[INDEX_POSITION])
-        order = [*levels, *(quoted(column.name) for column in indexed)]
-        # Ties are broken by the other whole numbers, so that a hot value can span several files.
-        numbers = [quoted(c.name) for c in self.schema if isinstance(c.dataType, IntegralType)]
-        ranged = rows.repartitionByRange(*order, F.xxhash64(*order, *numbers))
-        return ranged.sortWithinPartitions(*order)
+
+def levels_of(folder: str) -> dict[str, str]:
+    """The partition columns in the name of a folder that `Layout.write` made."""
+    levels = (entry.split("=", 1) for entry in folder.split("/")[3:] if folder.startswith(TABLES))
+    return {name: unquote(value) for name, value in levels}
 
 
 def partition_of(folder: str) -> dict[str, str | None]:
-    """The partition values in the name of a folder that `Layout.write` made."""
-    levels = (entry.split("=", 1) for entry in folder.split("/")[3:] if folder.startswith(TABLES))
-    spelled = {name.removeprefix("by_"): unquote(value) for name, value in levels}
-    return {name: _SPELLED.get(value, unquote_plus(value)) for name, value in spelled.items()}
+    """The values that a folder's partition columns spell."""
+    levels = levels_of(folder).items()
+    return {name.removeprefix("by_"): _SPELLED.get(text, unquote_plus(text)) for name, text in levels}
 
 
 def within(scope: Scope) -> Column:

@@ -30,7 +30,7 @@ from fleetkeeper.operators.frames import conform, union_with_defaults
 from fleetkeeper.operators.ranges import locate_partitions, range_owners
 from fleetkeeper.session import in_parallel
 from fleetkeeper.sources.files import Folder
-from fleetkeeper.sources.layout import TABLES, Layout, Scope, partition_of, within
+from fleetkeeper.sources.layout import TABLES, Layout, Scope, levels_of, partition_of, within
 
 Change = Callable[[DataFrame], DataFrame]
 # Rows whose columns tell which partitions are meant, or those partitions' folders.
@@ -57,35 +57,46 @@ class Version:
 
     def read(self, table: str, touching: Touching = None, **scope: str) -> DataFrame:
         """A table's rows within ``scope``. Partitions of several schemas show all their columns."""
-        return self.scan(replace(self.layout(table), folders=self.folders(table, touching)), scope)
+        return union_with_defaults(self.parts(table, touching, **scope))
+
+    def parts(self, table: str, touching: Touching = None, **scope: str) -> list[DataFrame]:
+        """The same, one frame per schema. Spark skips the partitions that aren't touched."""
+        layout, wanted = self.layout(table), None
+        if isinstance(touching, DataFrame):
+            wanted = self._touched(layout, touching)
+        elif touching is not None:
+            layout = replace(layout, folders=touching)
+        return [part.read(self.spark, self._folder, scope, wanted) for _, part in layout.parts(scope)]
 
     def scan(self, layout: Layout, scope: Scope | None = None) -> DataFrame:
-        parts = [part.read(self.spark, self._folder, scope) for _, part in layout.parts(scope)]
+        parts = [part.read(self.spark, self._folder, scope or {}) for _, part in layout.parts(scope)]
         return union_with_defaults(parts)
 
     def folders(self, table: str, touching: Touching = None) -> list[str]:
-        """The folders of the partitions that rows like ``touching`` fall into."""
+        """The folders that a write replaces to change rows like ``touching``."""
         layout = self.layout(table)
         if not isinstance(touching, DataFrame):
             return list(layout.folders if touching is None else touching)
-        levels = {
-            name: sql for name, sql in layout.partition_by.items() if name in touching.columns
-        }
-        if layout.bounds:
-            tenant_column = list(layout.partition_by)[-1]
-            if {tenant_column, *range_owners(self.read(layout.bounds))} <= set(touching.columns):
-                touching = self._located(layout, touching)
-            else:
-                levels.pop(tenant_column, None)
-        if not levels or not layout.folders:
+        if not layout.folders or (touched := self._touched(layout, touching)) is None:
             return list(layout.folders)
-        values = touching.selectExpr(*(f"CAST({sql} AS string)" for sql in levels.values()))
-        wanted = set(map(tuple, values.distinct().collect()))
-        return [f for f in layout.folders if tuple(map(partition_of(f).get, levels)) in wanted]
+        levels, wanted = touched.columns, set(map(tuple, touched.distinct().collect()))
+        return [f for f in layout.folders if tuple(map(levels_of(f).get, levels)) in wanted]
 
     def partitions(self, table: str, column: str) -> set[str | None]:
         return {partition_of(folder).get(column) for folder in self.layout(table).folders}
 
+    def _touched(self, layout: Layout, rows: DataFrame) -> DataFrame | None:
+        """The partition columns that follow from the rows' own; None if none does."""
+        known = set(rows.columns)
+        if layout.bounds:
+            tenant_column = list(layout.partition_by)[-1]
+            if {tenant_column, *range_owners(self.read(layout.bounds))} <= known:
+                rows = self._located(layout, rows)
+            else:
+                known.discard(tenant_column)
+        levels = [value.alias(name) for name, value in layout.levels(known).items()]
+        return rows.select(levels) if levels else None
+
     def _located(self, layout: Layout, rows: DataFrame) -> DataFrame:
         return locate_partitions(rows, list(layout.partition_by)[-1], self.read(layout.bounds))
 
@@ -148,7 +159,7 @@ class Draft(Version):
         unseen = rows.distinct()
         if self.layout(table).folders:
             # This way a small batch can be broadcast, and the stored keys need no shuffle.
-            seen = self.read(table, rows).join(unseen, list(key), "left_semi")
+            seen = self.read(table, self.folders(table, rows)).join(unseen, list(key), "left_semi")
             unseen = unseen.join(seen.select(*key), list(key), "left_anti")
         return self.append(table, unseen)
 
@@ -182,21 +193,22 @@ class Draft(Version):
             inside = [f for f in self.folders(table, touching) if _holds(f, scope)]
             return self.rewrite(table, change, inside)
 
-    def rebuild(self, table: str, change: Change) -> DataFrame:
+    def rebuild(self, table: str, change: Change, partition_by: Levels = None) -> DataFrame:
         """Write all partitions anew, with the schema that ``change`` gives them."""
         old = self.layout(table)
+        new = replace(old, partition_by=partition_by or old.partition_by)
 
         def changed(schema: StructType) -> StructType:
             return change(self.scan(Layout(schema))).schema
 
         def write(owned: Column, part: Layout) -> list[str]:
             rows = change(self.scan(part)).where(owned)
-            return self._write(table, replace(part, schema=rows.schema), rows)
+            return self._write(table, replace(new, schema=rows.schema), rows)
 
         folders = sum(in_parallel(self.spark, [partial(write, *part) for part in old.parts()]), [])
         variants = [(scope, changed(schema)) for scope, schema in old.variants]
         self.tables[table] = replace(
-            old, schema=changed(old.schema), folders=folders, variants=variants
+            new, schema=changed(old.schema), folders=folders, variants=variants
         )
         return self.read(table)
 
@@ -219,8 +231,7 @@ class Draft(Version):
 
     def _write(self, table: str, layout: Layout, rows: DataFrame) -> list[str]:
         fresh = f"{TABLES}/of_table={quote(table, safe='')}/of_write=w{uuid.uuid4().hex}"
-        if rows.schema.simpleString() != layout.schema.simpleString():
-            rows = conform(rows, layout.schema)
+        rows = conform(rows, layout.schema)
         rows = self._located(layout, rows) if layout.bounds else rows
         return layout.write(rows, self._folder, fresh)
 

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetkeeper.errors import Refused
+from fleetkeeper.model import DUMP_LINES, SCHEMAS
 from fleetkeeper.operators.frames import empty_rows, lookup
 from fleetkeeper.sources.files import Folder
 
+_PACKED = f"{DUMP_LINES}.parquet"
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -52,8 +54,19 @@ def read_numbered_lines(spark: SparkSession, folder: str, levels: Sequence[str])
     )
 
 
+def write_packed_bundles(lines: DataFrame, folder: str) -> None:
+    """Write the lines of many small files as a few large ones, without a shuffle.
+
+    Their ``line_no`` is given here. It is unique within a file, but has gaps.
+    """
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id() + 1)
+    numbered.write.parquet(Folder(lines.sparkSession, folder).resolve(_PACKED), compression="zstd")
+
+
 def read_bundle_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``<region>/<account>/<file>`` below a folder in the shape of ``dump_lines``."""
+    """Read packed bundles, or else ``<region>/<account>/<file>``, in the shape of ``dump_lines``."""
+    if (root := Folder(spark, folder)).exists(_PACKED):
+        return spark.read.schema(SCHEMAS[DUMP_LINES]).parquet(root.resolve(_PACKED))
     return read_numbered_lines(spark, folder, ["region", "account_name", "file_name"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -69,6 +70,27 @@ def stored_values(store: TableStore, table: str, column: str) -> list:
     return [value for path in paths for value in pq.ParquetFile(path).read()[column].to_pylist()]
 
 
+def copy_of(store: TableStore, folder: Path) -> TableStore:
+    """A store as another process would find it, which a test may change."""
+    return TableStore(store.spark, str(shutil.copytree(urlparse(store.folder.uri).path, folder)))
+
+
+def scan_metric(rows: DataFrame, metric: str, column: str = "") -> int:
+    """Run ``rows``, and sum a metric over the file scans that read the column."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        if node.nodeName().startswith("Scan parquet") and column in node.schema().catalogString():
+            return node.metrics().apply(metric).value()
+        return sum(total(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns

@@ -8,10 +8,11 @@ from fleetkeeper.plans.partitions import (
     drop_tenants,
     load_tenants,
     partition_by_tenant,
+    read_tenants,
     read_with_partitions,
 )
 from fleetkeeper.plans.transfer import plan_moves
-from tests.support import bag, listed, request, tenant, user
+from tests.support import bag, listed, request, scan_metric, session_settings, tenant, user
 
 
 @pytest.fixture
@@ -30,11 +31,13 @@ def files(store):
     return set(store.read(USERS.name).inputFiles())
 
 
-def test_one_tenant_is_read_from_one_partition(spark, store):
-    keys = spark.sql("SELECT 'US' AS region, 60L AS cfus_cfac_id")
-    rows = store.read(USERS.name, touching=keys)
-    assert len(rows.inputFiles()) == 1 and 4 <= len(files(store)) <= 9
-    assert rows.where("cfus_cfac_id = 60").count() == 2
+def test_spark_reads_one_tenant_from_one_partition(spark, store, capsys):
+    rows = read_tenants(store.current(), USERS, spark.sql("SELECT 'US' region, 60L tenant_id"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert scan_metric(rows, "numFiles", "cfus_login") == 1 and 4 <= len(files(store)) <= 9
+    assert bag(rows, "cfus_cfac_id") == bag([[60], [60]])
+    rows.explain("formatted")
+    assert "dynamicpruningexpression(by_cfus_cfac_id" in capsys.readouterr().out
 
 
 def test_arrivals_rewrite_only_their_partition_and_can_come_twice(spark, store):

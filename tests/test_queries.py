@@ -8,8 +8,9 @@ from fleetkeeper.queries import all_queries, plain_sql
 from fleetkeeper.session import in_parallel
 from tests.support import assert_matches_sql
 
-# These leave part of their result open. test_open_queries.py checks what they do promise.
+# These leave part of their result open. Other tests check what they do promise.
 OPEN_QUERIES = {
+    "add_second_index",
     "alert_stream",
     "balanced_tenant_ranges",
     "changed_keys_estimate",

@@ -5,18 +5,23 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetkeeper.errors import Refused
+from fleetkeeper.functions.columns import EXACT_JSON
 from fleetkeeper.functions.sql_literals import from_literal, to_literal
 from fleetkeeper.model import DUMP_LINES, LINE_ITEMS, LOG_LINES, REKEY_JOB, REQUESTS, USERS
-from fleetkeeper.operators.alterations import RequireColumn
+from fleetkeeper.operators.alterations import RenameColumn, RequireColumn
 from fleetkeeper.plans import dump_export, dump_import, transfer
 from fleetkeeper.plans.alter import alter_tables
+from fleetkeeper.plans.migrate import run_scripts
+from fleetkeeper.plans.scripts import Script
 from fleetkeeper.queries import plain_sql
+from fleetkeeper.session import materialize
 from fleetkeeper.sources import sql_dump
 from fleetkeeper.sources.snapshot import Snapshot
 from fleetkeeper.sources.text_files import read_bundle_files, read_numbered_lines
-from tests.support import assert_matches_sql, bag, session_settings, user
+from tests.support import T0, assert_matches_sql, bag, session_settings, user
 
 
 def test_a_written_dump_reads_back_as_the_same_rows(spark, odd_dir, tmp_path):
@@ -48,9 +53,67 @@ def test_extreme_values_survive_as_literals(spark, kind, values):
     assert literals.select(from_literal(F.col("literal"), data_type)).collect() == rows.collect()
 
 
-def test_a_nested_column_is_refused(spark):
+def test_binary_instants_and_nested_values_survive_a_dump_in_any_time_zone(spark):
+    columns = {
+        "bytes": ["X'00FF275C29'", "X''"],
+        # Both 01:30s of the night on which New York's clocks go back, and two far instants.
+        "instant": [f"timestamp_micros({n})" for n in (1730611800000000, 1730615400000001)],
+        "far": [f"timestamp_micros({n})" for n in (-62135596800000001, 253402300800000000)],
+        "span": ["INTERVAL '-1 02:03:04.000005' DAY TO SECOND"],
+        "nested": ["named_struct('a', array('),(', NULL), 'm', map('k', timestamp_micros(1)))"],
+    }
+    cells = (f"get(array({', '.join(own)}), int(id)) AS {name}" for name, own in columns.items())
+    rows = spark.range(3).selectExpr("'US' region", "7L cfus_cfac_id", "id cfus_id", *cells)
+    lines = sql_dump.dump_statements(rows, USERS, ["region"], rows_per_statement=3)
+    lines = materialize(lines.selectExpr("*", "'acme' account_name", "1L line_no"), "dump")
+    assert "X'00FF275C29','2024-11-03 05:30:00'" in lines.first().line_text
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        loaded = sql_dump.good_rows(sql_dump.parse_dump(lines, USERS, rows.schema))
+        spelled = F.to_json(F.struct(*rows.columns), EXACT_JSON)
+        assert bag(loaded.select(spelled)) == bag(rows.select(spelled))
+
+
+def test_hex_literals_are_malformed_where_no_column_is_binary(spark):
+    statement = "REPLACE INTO `t` (`cfus_cfac_id`, `cfus_id`, `v`) VALUES (1,1,0xFF),(1,2,0xF);"
+    lines = spark.sql(
+        "SELECT 'US' region, 'a' account_name, 'configuration.cfus_users.sql' file_name, 1L line_no"
+    ).withColumn("line_text", F.lit(statement))
+    for kind, reasons in (("string", ["malformed"]), ("binary", [None, "bad_value"])):
+        schema = StructType.fromDDL(f"cfus_cfac_id long, cfus_id long, v {kind}")
+        assert bag(sql_dump.parse_dump(lines, USERS, schema), "reason") == bag(zip(reasons))
+
+
+def test_an_import_judges_columns_by_the_bundles_own_region(fleet):
+    files = {
+        "ada.sh": "",
+        "a.sql": "",
+        "b.sql": "",
+        "manifest.csv": "a,0\nb,0\nconfiguration.cfus_users,1",
+        "configuration.cfus_users.sql": (
+            "REPLACE INTO `t` (`cfus_cfac_id`, `cfus_id`, `cfus_name`) VALUES (7,1,'Ada');"
+        ),
+    }
+    store = fleet(
+        cfus_users=[user(region, 7, 1, name="Old") for region in ("US", "EU")],
+        dump_lines=[
+            dict(region=region, account_name="ada", file_name=name, line_no=number, line_text=line)
+            for region in ("US", "EU")
+            for name, text in files.items()
+            for number, line in enumerate(text.split("\n"), 1)
+        ],
+    ).open_store()
+    rename = RenameColumn(USERS.name, "cfus_name", "cfus_full_name")
+    run_scripts(store, [Script("rename.sql", [rename])], ["EU"], T0)
+    report = dump_import.import_bundles(store, store.read(DUMP_LINES))
+    assert bag(report, "region", "rows_read", "rows_rejected") == bag([("US", 1, 0), ("EU", 0, 1)])
+    assert bag(store.read(dump_import.QUARANTINE), "region", "reason") == bag([("EU", "bad_columns")])
+    assert bag(store.read(USERS.name, region="EU"), "cfus_full_name") == bag([["Old"]])
+    assert bag(store.read(USERS.name, region="US"), "cfus_name") == bag([["Ada"]])
+
+
+def test_a_map_whose_keys_are_not_text_is_refused(spark):
     with pytest.raises(Refused, match="can't hold array"):
-        sql_dump.tuple_text(spark.sql("SELECT array(1) AS numbers").schema)
+        sql_dump.tuple_text(spark.sql("SELECT array(map(1, 2)) AS numbers").schema)
 
 
 def test_exported_files_import_to_the_same_rows_as_a_transfer(spark, sample_dir, tmp_path):

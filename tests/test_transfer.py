@@ -21,8 +21,9 @@ from fleetkeeper.model import (
     USERS,
 )
 from fleetkeeper.operators.alterations import AddColumn, RenameColumn, RetypeColumn
+from fleetkeeper.operators.keyed import replace_into
 from fleetkeeper.operators.tenants import named_tenants
-from fleetkeeper.plans import arrivals, dump_export, dump_transfer, transfer
+from fleetkeeper.plans import arrivals, dump_export, dump_load, dump_transfer, transfer
 from fleetkeeper.plans.migrate import run_scripts
 from fleetkeeper.plans.partitions import partition_by_tenant, read_with_partitions
 from fleetkeeper.plans.reorganize import partition_active_tables
@@ -249,6 +250,37 @@ def test_a_bundle_that_changed_after_the_export_is_not_loaded(spark, fleet):
     assert store.read(USERS.name).count() == 4
 
 
+def test_a_bundled_value_that_changed_keeps_the_source_live(spark, fleet):
+    store = fleet(**tables("transfer_v2")).open_store()
+    job = job_on(store)
+    job.run(max_steps=2)
+    with TableStore(spark, job.bundle_folder).draft() as bundle:
+        bundle.rewrite(LINE_ITEMS.name, lambda rows: rows.replace("fresh", "damaged"))
+    with pytest.raises(VerificationFailed, match="manifest.*expected=1, found=1"):
+        job.run()
+    assert ("US", 7) in bag(store.read(SETTINGS.name), *SETTINGS.key)
+
+
+def test_a_load_that_changes_a_value_keeps_the_source_live(fleet, monkeypatch):
+    def careless(*args):
+        return replace_into(*args).replace("fresh", "damaged")
+
+    store = fleet(**tables("transfer_v2")).open_store()
+    monkeypatch.setattr(arrivals, "replace_into", careless)
+    with pytest.raises(VerificationFailed, match="changed values"):
+        job_on(store).run()
+    assert ("US", 7) in bag(store.read(SETTINGS.name), *SETTINGS.key)
+
+
+def test_a_new_tenant_leaves_all_stored_files_as_they_are(fleet):
+    given = tables("transfer_v2")
+    given["job_requests"] = [request(1, "transfer_v2", "US", dst_region=STAGE, account_name="acme")]
+    store = fleet(**given).open_store()
+    before = {table: set(store.read(table.name).inputFiles()) for table in TENANT_TABLES}
+    job_on(store).run()
+    assert all(files < set(store.read(table.name).inputFiles()) for table, files in before.items())
+
+
 def test_every_column_type_passes_unchanged(fleet):
     store = fleet(**tables("transfer_v2")).open_store()
     extras = {
@@ -397,13 +429,13 @@ def test_travelling_as_sql_dumps_ends_like_a_direct_transfer(spark, fleet, tmp_p
     data, folder = fleet(**tables(kind)), tmp_path / "dumps"
     direct, dumped = data.open_store(), data.open_store()
     job_on(direct, keep_id=kind == "transfer_v1").run()
-    dump_transfer.transfer_by_dump(dumped, dumped.read(REQUESTS), str(folder), T0)
+    dump_transfer.transfer_by_dump(dumped, dumped.read(REQUESTS), str(folder), T0, loose=True)
     assert everything(dumped) == everything(direct)
     masked_text = "".join(path.read_text() for path in folder.glob("*/*bolt/*/part-*"))
     assert "LOCKED" in masked_text and "made-up" not in masked_text
 
     with dumped.draft() as draft:
-        dump_transfer.load_bundles(draft, read_bundle_files(spark, str(folder)))
+        dump_load.load_bundles(draft, read_bundle_files(spark, str(folder)))
     assert everything(dumped) == everything(direct)
 
 
@@ -415,8 +447,8 @@ def test_a_bundle_with_a_table_that_its_destination_lacks_changes_nothing(spark,
     catalog = [row for row in given["partitions_by_instance"] if row["region"] == "EU"]
     elsewhere = fleet(partitions_by_instance=catalog).open_store()
     with elsewhere.draft() as draft:
-        receipt = dump_transfer.load_bundles(draft, read_bundle_files(spark, folder))
-    statuses = bag(receipt.statuses, "account_name", "status")
+        delivery = dump_load.load_bundles(draft, read_bundle_files(spark, folder))
+    statuses = bag(delivery.statuses, "account_name", "status")
     assert statuses == bag([("acme", "loaded"), ("bolt", "catalog_mismatch")])
     assert bag(elsewhere.read(REGISTRY)) == bag([("acme", "EU", 107, False)])
     assert bag(elsewhere.read(USERS.name), *USERS.key) == bag([("EU", 107, 0)])
@@ -430,7 +462,6 @@ def test_an_online_change_is_not_switched_over_a_transfers_arrivals(fleet):
         replace(change, steps=[]).begin()
     job_on(store).run()
     with pytest.raises(Refused, match="another job"):
-        change.switch()
-    change.copy_again()
+        change.switch(catch_up=False)
     change.switch()
     assert bag(store.read(LINE_ITEMS.name, region="EU"), "uvli_id", "tier") == bag([(17, 3)])
