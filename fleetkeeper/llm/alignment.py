@@ -52,7 +52,7 @@ class Codec(Protocol):
 
 
 def read_tokenizer(path: str) -> Callable[[], Codec]:
-    """A ``tokenizer.json``, or else a SentencePiece model. Special tokens' strings are plain text."""
+    """A ``tokenizer.json``, or else a SentencePiece model. No string is a special token."""
     if path.endswith(".json"):
         return partial(TrieCodec, replace(MergeModel.read(path), special={}))
     return partial(PieceCodec, read_piece_model(path))

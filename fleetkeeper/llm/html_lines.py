@@ -209,7 +209,7 @@ class _Page:
                 parts.setdefault(owners[element], []).append((text, in_link))
             for element, pieces in parts.items():
                 if text := _plain(piece for piece, _ in pieces):
-                    linked = _plain(piece for piece, in_link in pieces if in_link or piece.isspace())
+                    linked = _plain(own for own, in_link in pieces if in_link or own.isspace())
                     lines.append(Line(len(lines), text, len(linked), element))
         return lines
 
@@ -237,7 +237,7 @@ class _Page:
             own = element.is_header and not self._heads_content(element)
             in_site_header[element] = own or in_site_header[element.parent]
         headings = (line for line in lines if line.is_heading and not in_site_header[line.element])
-        return min(headings, key=lambda at: (at.element.name, not at.element.declared), default=None)
+        return min(headings, key=lambda h: (h.element.name, not h.element.declared), default=None)
 
     def _heads_content(self, header: Element) -> bool:
         page_wide = header.parent.holds(self._root.first, self._root.last)

@@ -63,7 +63,8 @@ class LineBlocks:
             return ""
         start, end = self._extent(best, [run for run in runs if run.flow is best.flow], lines)
         surging = {line for run in runs if self._surges(run) for line in run.lines}
-        kept = (at for at in lines[start : end + 1] if at.element.flow is best.flow or at in surging)
+        inside = lines[start : end + 1]
+        kept = (line for line in inside if line.element.flow is best.flow or line in surging)
         return "\n\n".join(line.text for line in kept)
 
     def runs(self, lines: Sequence[Line]) -> Iterator[Run]:
@@ -84,8 +85,11 @@ class LineBlocks:
         flows: dict[Element | None, list[Line]] = {}
         for line in lines:
             flows.setdefault(line.element.flow, []).append(line)
-        stretches = (own for flow in flows.values() for _, own in groupby(flow, lambda at: at.stretch))
-        return [row for stretch in stretches for row in (*[None] * self.window, *stretch)]
+        rows: list[Line | None] = []
+        for flow in flows.values():
+            for _, stretch in groupby(flow, lambda line: line.stretch):
+                rows += [*[None] * self.window, *stretch]
+        return rows
 
     def _surges(self, run: Run) -> bool:
         return run.peak >= self.surge_chars

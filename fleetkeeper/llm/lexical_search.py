@@ -2,8 +2,8 @@
 
 An item's score for a document is the dot product of its term weights with the document's term
 impacts, all whole numbers. A few items use few terms, so their weights form a small dense tile over
-a compact vocabulary of their own. BLAS multiplies it with a tile of documents' impacts over the same
-terms. A tile is so narrow that no sum reaches 2^53, which makes float64 exact in any order of
+a compact vocabulary of their own. BLAS multiplies it with a tile of documents' impacts over the
+same terms. A tile is so narrow that no sum reaches 2^53, which makes float64 exact in any order of
 additions; the products of several tiles are added as integers.
 
 Documents are never shuffled. Items go to them in blocks of bounded size, and each task gives back
@@ -99,7 +99,8 @@ def search(
         raise ValueError("a search returns at least one document per item")
     text = F.make_valid_utf8(text_or_empty())
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    terms = F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(TERM), 0)
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    terms = F.regexp_extract_all(lowered, F.lit(TERM), 0)
     wanted = items.select("item_id", F.explode(terms).alias("term")).distinct()
 
     sizes = range_sorted(wanted.groupBy("item_id").count(), ["item_id"], "items")
@@ -153,7 +154,7 @@ def _best_per_task(
         leaders = [_Leaders(tile.items, k) for tile in tiles()]
         for batch in batches:
             found = _Postings(batch["text"], vocabulary())
-            factors = [bm25.length_factor(n, documents, total_length) for n in found.lengths.tolist()]
+            factors = [bm25.length_factor(int(n), documents, total_length) for n in found.lengths]
             impacts = bm25.impacts(found.counts, np.array(factors, np.int64)[found.texts])
             for first in range(0, len(batch), tiling.documents):
                 ids = batch["doc_id"][first : first + tiling.documents]

@@ -58,8 +58,8 @@ def link_support(
     ``n_links`` counts the links, ``n_best`` those whose pair ``is_best``, and ``count_sum`` adds up
     their pairs' documents. A pair that ``counts`` lacks adds nothing to the last two.
 
-    The most frequent pairs, up to ``max_broadcast_pairs`` of 17 bytes each, are broadcast. So no hot
-    pair is ever shuffled, and the links of all other pairs are settled by a join.
+    The most frequent pairs, up to ``max_broadcast_pairs`` of 17 bytes each, are broadcast. So no
+    hot pair is ever shuffled, and the links of all other pairs are settled by a join.
 
     A row without tokens gets zeros, repeated rows stay repeated, no rows give no rows, and kept
     columns that have one of the three names are replaced.

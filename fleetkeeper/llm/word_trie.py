@@ -90,7 +90,7 @@ class WordTrie:
 
 
 class TrieWalk:
-    """Walks tries with one model. What it learns about neighbouring tokens is kept, up to a bound."""
+    """Walks tries with one model. What it learns of neighbouring tokens is kept, up to a bound."""
 
     def __init__(self, model: MergeModel):
         self._lengths = [len(token or b"") for token in model.tokens]

@@ -49,7 +49,9 @@ def test_the_query_equals_its_sql(spark, larger_sample_dir):
     assert len(expected) == queries.HITS_PER_ITEM * tables["benchmark"].count()
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), Tiling(items=2, terms=7, documents=5, block_terms=60)])
+@pytest.mark.parametrize(
+    "tiling", [Tiling(), Tiling(items=2, terms=7, documents=5, block_terms=60)]
+)
 def test_odd_rows_and_ties_equal_brute_force_in_any_tiling(spark, tiling):
     docs = [
         *enumerate([*ODD_TEXTS, "äö ÄÖ i̇ snake_case 3.14", prose(50_000, 0), "?!"]),
