@@ -13,7 +13,7 @@ DEFAULT = "default"
 NOT_NULL = "not_null"
 IN_KEY = "in_key"
 INDEXES = "indexes"
-# So do the names by which masking rules know a column: its former ones, and those it was tagged with.
+# So do the names by which masking rules know a column: former ones, and those it was tagged with.
 KNOWN_AS = "known_as"
 
 # JSON options that lose no fraction of a second and don't depend on the session's time zone.

@@ -20,8 +20,9 @@ def row_hash(fields: Iterable[StructField]) -> str:
     for field in sorted(fields, key=lambda field: field.name):
         value = quoted(field.name)
         nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
+        spelled = f"to_json({value}, map({_JSON_OPTIONS}))" if nested else value
         # Spark's hash skips nulls, so that (1, null) would equal (null, 1) without the flags.
-        parts += [f"{value} IS NULL", f"to_json({value}, map({_JSON_OPTIONS}))" if nested else value]
+        parts += [f"{value} IS NULL", spelled]
     return f"xxhash64({', '.join(parts)})"
 
 

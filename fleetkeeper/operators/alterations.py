@@ -137,7 +137,7 @@ class RenameColumn(ColumnAlteration):
 
 @dataclass(frozen=True)
 class TagColumn(ColumnAlteration):
-    """Mark a column as sensitive: the table's masking rules for the column ``like`` cover it too."""
+    """Mark a column as sensitive: the masking rules for the column ``like`` cover it too."""
 
     like: str
 
@@ -220,7 +220,8 @@ class DropIndex(CreateIndex):
         return None if list(self.columns) in indexes_of(schema) else "missing_index"
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return with_indexes(rows, [own for own in indexes_of(rows.schema) if own != [*self.columns]])
+        others = [own for own in indexes_of(rows.schema) if own != list(self.columns)]
+        return with_indexes(rows, others)
 
 
 @dataclass(frozen=True)

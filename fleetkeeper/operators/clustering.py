@@ -1,9 +1,9 @@
 """Indexes as an order of rows, by which Parquet's statistics let a lookup skip most files.
 
 One index is a plain sort. Several share a Z-order: each index's value is replaced by its rank among
-the distinct values, and the ranks' bits are interleaved. The leading bits name a *zone*, and no file
-spans two. With two bits per index, a zone has a quarter of each index's distinct values, so the
-average lookup reads a quarter of the rows or less, however skewed they are.
+the distinct values, and the ranks' bits are interleaved. The leading bits name a *zone*, and no
+file spans two. With two bits per index, a zone has a quarter of each index's distinct values, so
+the average lookup reads about a quarter of the rows or less, however skewed they are.
 """
 
 from __future__ import annotations
@@ -58,7 +58,9 @@ def in_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) ->
     return rows.repartitionByRange(*([tasks] if tasks else []), *ranges).sortWithinPartitions(order)
 
 
-def z_ordered(rows: DataFrame, indexes: Sequence[Sequence[str]], within: Sequence[str]) -> DataFrame:
+def z_ordered(
+    rows: DataFrame, indexes: Sequence[Sequence[str]], within: Sequence[str]
+) -> DataFrame:
     """Sort rows by ``within`` and then in the indexes' Z-order, and add their `ZONE`.
 
     A small table gets fewer zones: no more than the square root of its rows.

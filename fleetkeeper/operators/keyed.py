@@ -95,14 +95,16 @@ def lacking_copies(incoming: DataFrame, held: DataFrame) -> DataFrame:
     The n-th copy of an incoming row meets the n-th held copy, where null equals only null. Only
     those that meet none are lacking, so merging the same rows again adds nothing.
     """
-    # Grouping turns -0.0 into 0.0, so rows that may hold it are told apart by their text as well.
-    names = [quoted(name) for name in incoming.columns]
-    inexact = [name for name, (_, kind) in zip(names, incoming.dtypes) if re.search("float|double", kind)]
+    kinds = {quoted(name): kind for name, kind in incoming.dtypes}
+    # Grouping turns -0.0 into 0.0. Columns that may hold it are also grouped by their text, and
+    # their values are taken from a row.
+    floats = [name for name, kind in kinds.items() if re.search("float|double", kind)]
+    taken = {name: f"_exact_{at}" for at, name in enumerate(floats)}
     both = union_all([incoming.selectExpr("*", "1 AS _gain"), held.selectExpr("*", "-1 AS _gain")])
-    exact = [F.expr(f"any_value({name}) AS _exact_{at}") for at, name in enumerate(inexact)]
-    spelled = [F.expr(f"string({name})") for name in inexact]
-    gains = both.groupBy(*names, *spelled).agg(F.expr("sum(_gain) AS _gain"), *exact)
-    values = (f"_exact_{inexact.index(name)} AS {name}" if name in inexact else name for name in names)
+    gains = both.groupBy(*kinds, *(F.expr(f"string({name})") for name in floats)).agg(
+        F.expr("sum(_gain) AS _gain"), *(F.any_value(name).alias(taken[name]) for name in floats)
+    )
+    values = (f"{taken.get(name, name)} AS {name}" for name in kinds)
     return repeated(gains.where("_gain > 0"), "_gain").selectExpr(*values)
 
 

@@ -164,7 +164,7 @@ def destinations_of(moves: DataFrame) -> DataFrame:
 
 
 def with_standing(moves: DataFrame, registry: DataFrame) -> DataFrame:
-    """Tell whether a move's name and id are ``paired`` at its destination, or both still ``free``."""
+    """Tell whether a move's name and id are ``paired`` at its destination, or both ``free``."""
     ids = registry.selectExpr("region", "account_name", "partition_id AS _held_id")
     taken = registry.selectExpr("region", "partition_id", "true AS _taken").distinct()
     moves = lookup(moves, ids, {"dst_region": "region", "account_name": "account_name"})

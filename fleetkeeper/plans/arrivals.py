@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from fleetkeeper.plans import partitions
 from fleetkeeper.plans.sanitize import disconnect_webhooks, require_policy
 from fleetkeeper.session import materialize
 from fleetkeeper.sources.bundles import SOURCE_COLUMNS
+from fleetkeeper.sources.catalog import MovingTables
 from fleetkeeper.sources.layout import Layout
 from fleetkeeper.sources.store import Draft, Version
 
@@ -29,18 +31,20 @@ REGION_ADDRESSES = {"US": "us.example.com", "EU": "eu.example.com"}
 # The columns of a move that its rows are joined to on their way, besides its ``request_id``.
 ROUTE = ["dst_region", "dst_id", "keep_id", "mask"]
 
+_TENANT = [*TABLE_ID, "tenant_id"]
 _COUNTERS = ("rows_before", "rows_moved", "rows_replaced", "rows_after")
 
 Shaping = Callable[[DataFrame, StructType], DataFrame]
+Bounds = Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
 class Load:
-    """The rows merged into a table, the keys that they replaced, and the counts per tenant."""
+    """The rows merged into a table, the keys that they replaced, and what `tenant_counts` sums."""
 
     arrivals: DataFrame
     replaced: DataFrame
-    counts: DataFrame
+    evidence: DataFrame
 
 
 def leaving(moves: DataFrame, *more: str) -> DataFrame:
@@ -69,7 +73,8 @@ def ready_to_leave(
         return rows
     for region, address in addresses.items():
         point_there = masking.Overwrite("address", SETTINGS, "cfas_instance_url", address)
-        rows = masking.mask(rows, [point_there], ~F.col("keep_id") & (F.col("dst_region") == region))
+        heading_there = ~F.col("keep_id") & (F.col("dst_region") == region)
+        rows = masking.mask(rows, [point_there], heading_there)
     return masking.mask(rows, [masking.INTEGRATION], F.expr("mask AND NOT keep_id"))
 
 
@@ -78,9 +83,9 @@ def arriving(table: TenantTable, rows: DataFrame, **rules) -> DataFrame:
     return tenants.at_destination(ready_to_leave(table, rows, **rules), table).drop(*ROUTE)
 
 
-def new_bounds(moves: DataFrame, moving_tables: DataFrame) -> DataFrame:
-    """A range bound for each arriving tenant in each of its source's ``moving_tables``."""
-    datasets = lookup(moves, moving_tables, ["region"], "inner")
+def new_bounds(tables: Version, moves: DataFrame, table: TenantTable) -> DataFrame:
+    """A range bound for each arriving tenant in what its source has active of a stored table."""
+    datasets = lookup(moves, MovingTables(tables).entries(table), ["region"], "inner")
     return as_bounds(datasets.withColumn("region", F.col("dst_region")))
 
 
@@ -104,7 +109,7 @@ class Landing:
         return list(self._near.by_region)
 
     def load(
-        self, table: TenantTable, arrivals: DataFrame, bounds: DataFrame, by_tenant: bool = False
+        self, table: TenantTable, arrivals: DataFrame, bounds: Bounds, by_tenant: bool = False
     ) -> Load:
         """Merge the moves' rows, and mask those that masked tenants already have here.
 
@@ -115,86 +120,85 @@ class Landing:
         added. A table that is stored by tenant is split at the new ``bounds``. Any other is laid
         out ``by_tenant`` if that is asked, and else by region once it must be rewritten anyway.
         """
-        draft, rules = self._draft, masking.rules_for(table, self._policy)
-        arrivals = _once_per_guid(arrivals, table).drop("request_id")
+        draft, arrivals = self._draft, _once_per_guid(arrivals, table).drop("request_id")
         holding = draft.folders(table.name, table.keys_of(self._targets))
         near = [rows.where(self._near.admit(table)) for rows in draft.parts(table.name, holding)]
         held = tenants.tenant_scan(union_with_defaults(near), table, self._targets)
-
-        met = held.select(table.key).join(arrivals.select(table.key), table.key, "left_semi")
-        changing = [met.where(F.lit(not table.keyless)).selectExpr("*", "true AS _replaced")]
-        for rows in near if rules else ():
-            unmasked = rows.where(masking.would_change(rows, rules)).select(table.key)
-            changing.append(tenants.tenant_scan(unmasked, table, self._masked))
-        changing = materialize(union_all(changing), "keys")
+        changing = self._changing(table, near, held, arrivals)
         replaced = changing.where("_replaced").drop("_replaced")
 
-        layout, touched = self._extent(table, changing, bounds, by_tenant)
-        before = draft.read(table.name, touched)
-        untouched = sorted({*holding} - {*touched})
-        staying = self._target_rows(table, untouched) if untouched else None
-
-        def masked(rows: DataFrame, schema: StructType) -> DataFrame:
-            return masking.mask_tenants(conform(rows, schema), table, rules, self._masked)
-
         def merged(rows: DataFrame) -> DataFrame:
-            kept = masking.mask_tenants(rows, table, rules, self._masked)
+            kept = self._as_masked(table, rows, rows.schema)
             incoming = _fitted(table, arrivals, rows.schema)
             if table.keyless:
-                return kept.unionByName(lacking_copies(incoming, masked(held, rows.schema)))
+                there = self._as_masked(table, held, rows.schema)
+                return kept.unionByName(lacking_copies(incoming, there))
             return replace_into(kept, incoming, table.key, (), replaced)
 
+        layout, touched = self._extent(table, changing, bounds, by_tenant)
+        before = draft.read(table.name, touched)
         after = draft.rewrite(table.name, merged, touched, layout)
 
-        def tagged(rows: DataFrame, counters: Sequence[str], shaping: Shaping | None) -> DataFrame:
-            columns = [*map(quoted, table.key), *(f"true AS {name}" for name in counters)]
-            if not shaping:
-                return rows.selectExpr(*columns)
-            shaped = (shaping(rows.where(owned), part.schema) for owned, part in layout.parts())
-            return union_all(r.selectExpr(*columns, f"{row_hash(r.schema)} AS _hash") for r in shaped)
-
-        by_value = masked if table.keyless else None
+        # Without a key, only its values tell whether an arrival met a stored row.
+        by_value = partial(self._as_masked, table) if table.keyless else None
         evidence = [
-            tagged(before, ["rows_before"], by_value),
-            tagged(arrivals, ["rows_moved"], lambda rows, schema: _fitted(table, rows, schema)),
-            tagged(replaced, ["rows_replaced"], None),
-            tagged(after, ["rows_after"], conform),
+            _tagged(table, layout, before, ["rows_before"], by_value),
+            _tagged(table, layout, arrivals, ["rows_moved"], partial(_fitted, table)),
+            _tagged(table, layout, replaced, ["rows_replaced"], None),
+            _tagged(table, layout, after, ["rows_after"], conform),
         ]
-        if untouched:
-            evidence.append(tagged(staying, ["rows_before", "rows_after"], by_value))
-        return Load(arrivals, replaced, self._counts(table, union_all(evidence)))
-
-    def _target_rows(self, table: TenantTable, folders: Sequence[str]) -> DataFrame:
-        near = self._draft.read(table.name, folders).where(self._near.admit(table))
-        return tenants.tenant_scan(near, table, self._targets)
+        if untouched := sorted({*holding} - {*touched}):
+            staying = draft.read(table.name, untouched).where(self._near.admit(table))
+            staying = tenants.tenant_scan(staying, table, self._targets)
+            evidence += [_tagged(table, layout, staying, ["rows_before", "rows_after"], by_value)]
+        return Load(arrivals, replaced, self._by_tenant(table, union_all(evidence)))
+
+    def _as_masked(self, table: TenantTable, rows: DataFrame, schema: StructType) -> DataFrame:
+        return masking.mask_tenants(conform(rows, schema), table, self._policy, self._masked)
+
+    def _changing(
+        self, table: TenantTable, near: Sequence[DataFrame], held: DataFrame, arrivals: DataFrame
+    ) -> DataFrame:
+        """The keys of the stored rows that are going to be ``_replaced``, or else masked."""
+        met = held.select(table.key).join(arrivals.select(table.key), table.key, "left_semi")
+        changing = [met.where(F.lit(not table.keyless)).selectExpr("*", "true AS _replaced")]
+        if rules := masking.rules_for(table, self._policy):
+            unmasked = (rows.where(masking.would_change(rows, rules)) for rows in near)
+            keys = union_all(rows.select(table.key) for rows in unmasked)
+            changing.append(tenants.tenant_scan(keys, table, self._masked))
+        return materialize(union_all(changing), "keys")
+
+    def _by_tenant(self, table: TenantTable, evidence: DataFrame) -> DataFrame:
+        """Tenants far from any arrival only need counting, so their rows lose their hashes."""
+        owned = tenants.with_owners(evidence, table, self._targets)
+        owned = owned.withColumn("_hash", F.when(self._near.admit(table), F.col("_hash")))
+        return owned.selectExpr(*_TENANT, f"{table.keyless} AS keyless", "_hash", *_COUNTERS)
 
     def _extent(
-        self, table: TenantTable, changing: DataFrame, bounds: DataFrame, by_tenant: bool
+        self, table: TenantTable, changing: DataFrame, bounds: Bounds, by_tenant: bool
     ) -> tuple[Layout, list[str]]:
         """The table's layout after the load, and the folders that have to be written anew."""
         draft = self._draft
         touched = [] if changing.isEmpty() else draft.folders(table.name, changing)
         old = new = draft.layout(table.name)
         if old.bounds:
-            touched = sorted({*touched, *partitions.split_ranges(draft, table, bounds)})
+            touched = sorted({*touched, *partitions.split_ranges(draft, table, bounds())})
         elif by_tenant:
             new = partitions.by_tenant(draft, table)
         elif touched:
             new = partitions.by_region(draft, table)
         return new, touched if new.partition_by == old.partition_by else list(old.folders)
 
-    def _counts(self, table: TenantTable, evidence: DataFrame) -> DataFrame:
-        """Count per tenant. ``rows_missing`` are arrivals that aren't stored with their values."""
-        value = F.when(self._near.admit(table), F.col("_hash"))
-        owned = tenants.with_owners(evidence, table, self._targets)
-        copies = owned.groupBy(*TABLE_ID, "tenant_id", value).agg(
-            *[F.expr(f"count({name}) AS {name}") for name in _COUNTERS]
-        )
-        amounts = dict(zip(_COUNTERS, _COUNTERS), rows_missing="greatest(rows_moved - rows_after, 0)")
-        if table.keyless:
-            amounts["rows_replaced"] = "least(rows_before, rows_moved)"
-        sums = [F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()]
-        return copies.groupBy(*TABLE_ID, "tenant_id").agg(*sums)
+
+def tenant_counts(loads: Iterable[Load]) -> DataFrame:
+    """Count per tenant and table. ``rows_missing`` are arrivals not stored with their values."""
+    copies = union_all(load.evidence for load in loads).groupBy(*_TENANT, "keyless", "_hash")
+    copies = copies.agg(*[F.expr(f"count({name}) AS {name}") for name in _COUNTERS])
+    amounts = {name: name for name in _COUNTERS} | {
+        "rows_replaced": "if(keyless, least(rows_before, rows_moved), rows_replaced)",
+        "rows_missing": "greatest(rows_moved - rows_after, 0)",
+    }
+    return copies.groupBy(_TENANT).agg(*[F.expr(f"sum({a}) AS {n}") for n, a in amounts.items()])
 
 
 def verify_counts(counts: DataFrame) -> None:
@@ -213,6 +217,17 @@ def _staged(moves: DataFrame) -> DataFrame:
     return moves.where(f"mask AND dst_region IN {STAGING_REGIONS}")
 
 
+def _tagged(
+    table: TenantTable, layout: Layout, rows: DataFrame, tags: Sequence[str], shape: Shaping | None
+) -> DataFrame:
+    """The rows' keys and some tags. With a ``shape``, also a hash of how each would be stored."""
+    columns = [*map(quoted, table.key), *(f"true AS {name}" for name in tags)]
+    if not shape:
+        return rows.selectExpr(*columns)
+    shaped = (shape(rows.where(owned), part.schema) for owned, part in layout.parts())
+    return union_all(own.selectExpr(*columns, f"{row_hash(own.schema)} _hash") for own in shaped)
+
+
 def _once_per_guid(arrivals: DataFrame, table: TenantTable) -> DataFrame:
     """Tenants may share a guid. Their rows then arrive as if the requests ran one by one."""
     if table.tenant_key != BY_GUID:

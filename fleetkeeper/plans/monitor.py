@@ -12,6 +12,7 @@ from fleetkeeper.functions.times import by_week, week_start
 from fleetkeeper.operators import alerts, health, logs
 from fleetkeeper.operators.alerts import DEFAULT_MONITOR, MonitorSettings
 from fleetkeeper.operators.frames import lookup, union_all
+from fleetkeeper.plans.upkeep import append_unseen
 from fleetkeeper.session import in_parallel, materialize
 from fleetkeeper.sources.store import Draft, TableStore
 from fleetkeeper.sources.text_files import write_lines
@@ -77,11 +78,11 @@ def rotate_log(
             if week <= str(last_expired):
                 draft.truncate(LOG_ARCHIVE, {"ts": week})
         kept = dated.where(week_start("ts") > last_expired)
-        draft.append_unseen(LOG_ARCHIVE, kept, ["source", "line_no", "ts"])
+        append_unseen(draft, LOG_ARCHIVE, kept, ["source", "line_no", "ts"])
 
     with store.draft() as draft:
         undated = lines.where("ts IS NULL").drop("ts")
-        set_aside = partial(draft.append_unseen, UNDATED_LINES, undated, undated.columns)
+        set_aside = partial(append_unseen, draft, UNDATED_LINES, undated, undated.columns)
         in_parallel(store.spark, [partial(archive, draft), set_aside])
     return logs.weekly_counts(dated, run_time, retention_days)
 

@@ -21,7 +21,7 @@ from fleetkeeper.operators.tenants import tenant_scan, without_tenants
 from fleetkeeper.plans.verify import verify_row_count
 from fleetkeeper.session import materialize
 from fleetkeeper.sources.layout import Layout
-from fleetkeeper.sources.store import Draft, TableStore, Version
+from fleetkeeper.sources.store import Draft, Version
 
 IDS_PER_FOLDER = 256
 # A tenant has only a few rows in each of the narrow tables.
@@ -40,8 +40,8 @@ def by_tenant(draft: Draft, table: TenantTable, ids_per_folder: int | None = Non
 
     A tenant column of text has no ranges, so such a table is laid out `by_region`.
     """
-    schemas = draft.layout(table.name).schemas({})
-    if any(f.name == table.tenant_column and f.dataType == StringType() for s in schemas for f in s):
+    fields = (field for schema in draft.layout(table.name).schemas({}) for field in schema)
+    if any(own.name == table.tenant_column and own.dataType == StringType() for own in fields):
         return by_region(draft, table)
     bounds = tenant_bounds(draft.read(REGISTRY), "partition_id")
     if not table.schema_name:
@@ -86,7 +86,9 @@ def read_with_partitions(tables: Version, table: TenantTable) -> DataFrame:
     return tables.scan(replace(layout, schema=schema, variants=[]))
 
 
-def read_tenants(tables: Version, table: TenantTable, tenants: DataFrame, **scope: str) -> DataFrame:
+def read_tenants(
+    tables: Version, table: TenantTable, tenants: DataFrame, **scope: str
+) -> DataFrame:
     """Some tenants' stored rows. Spark finds their partitions while it runs, and skips the rest."""
     return tenant_scan(tables.read(table.name, table.keys_of(tenants), **scope), table, tenants)
 
@@ -104,9 +106,3 @@ def drop_tenants(draft: Draft, table: TenantTable, tenants: DataFrame, **scope:
     draft.rewrite_scope(
         table.name, lambda rows: without_tenants(rows, table, tenants), held, **scope
     )
-
-
-def compact(store: TableStore, table: str) -> None:
-    """Merge the many small folders that appends and streams leave behind."""
-    with store.draft() as draft:
-        draft.rewrite(table, lambda rows: rows.hint("rebalance"))

@@ -40,13 +40,12 @@ def split_and_load(store: TableStore, moves: DataFrame) -> DataFrame:
         arrivals.require_source_policy(before, PEOPLE_POLICY, moves)
         landing = arrivals.Landing(draft, moves)
 
-        def load(table: TenantTable) -> DataFrame:
+        def load(table: TenantTable) -> arrivals.Load:
             rows = materialize(cut.rows(table, arrivals.arriving), "arrivals")
-            bounds = arrivals.new_bounds(moves, cut.catalog.entries(table))
-            return landing.load(table, rows, bounds).counts
+            return landing.load(table, rows, partial(arrivals.new_bounds, before, moves, table))
 
         loads = in_parallel(store.spark, [partial(load, table) for table in cut.catalog.stored])
-        counts = materialize(union_all(loads), "counts")
+        counts = materialize(arrivals.tenant_counts(loads), "counts")
         arrivals.verify_counts(counts)
 
     def report(table: TenantTable) -> DataFrame:

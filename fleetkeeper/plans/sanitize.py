@@ -68,8 +68,7 @@ def policy_faults(
     faults = {}
     for table, region in product(covered_tables(tables, policy), regions):
         for rule in rules_for(table, policy):
-            stacked = {"table_name": rule.side_table} if table == SIDE_ROWS and rule.side_table else {}
-            for schema in tables.layout(table.name).schemas({"region": region} | stacked):
+            for schema in tables.layout(table.name).schemas({"region": region} | _scope_of(rule)):
                 if schema.names != ABSENT.names and not rule.on(schema):
                     faults[region] = f"the rule {rule.name} doesn't fit {table.name} in {region}"
     return faults
@@ -100,9 +99,13 @@ def disconnect_webhooks(draft: Draft, regions: Sequence[str]) -> None:
         truncate_side_tables(draft, WEBHOOK_TABLES, regions)
         in_scope, touching = F.col("region").isin(*regions), _regions(draft, regions)
         for table in covered_tables(draft, [WEBHOOK_SECRET]):
-            blank = partial(mask, rules=rules_for(table, [WEBHOOK_SECRET]), scope=in_scope)
-            stacked = {"table_name": WEBHOOK_SECRET.side_table} if table == SIDE_ROWS else {}
-            draft.rewrite_scope(table.name, blank, touching, **stacked)
+            (rule,) = rules_for(table, [WEBHOOK_SECRET])
+            blank = partial(mask, rules=[rule], scope=in_scope)
+            draft.rewrite_scope(table.name, blank, touching, **_scope_of(rule))
+
+
+def _scope_of(rule: Rule) -> dict[str, str]:
+    return {"table_name": rule.side_table} if rule.table == SIDE_ROWS and rule.side_table else {}
 
 
 def _regions(draft: Draft, regions: Sequence[str]) -> DataFrame:

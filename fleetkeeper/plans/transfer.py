@@ -27,7 +27,7 @@ from fleetkeeper.model import (
 )
 from fleetkeeper.operators import masking, tenants, transfers
 from fleetkeeper.operators.catalog import TABLE_ID, active_tables
-from fleetkeeper.operators.frames import lookup, union_all
+from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.keyed import replace_into, with_unused_ids
 from fleetkeeper.plans import arrivals
 from fleetkeeper.plans.arrivals import REGION_ADDRESSES, ROUTE
@@ -95,7 +95,7 @@ class Transfer:
         return self.store.read(self._own("refused"))
 
     def arrivals(self) -> dict[TenantTable, DataFrame]:
-        """Each table's bundled rows under their new region and tenant, with their ``request_id``."""
+        """Each table's bundled rows under their new region and tenant, with ``request_id``."""
         bundle = Bundle(self.store.spark, self.bundle_folder)
         return {table: _arrivals(bundle, table) for table in bundle.tables}
 
@@ -186,19 +186,17 @@ class Transfer:
         )
 
     def _load(self, bundle: Bundle, draft: Draft, steps: Sequence[str]) -> None:
-        """Merge some tables' arrivals, and publish only if all are stored and no other row is lost."""
+        """Merge some tables' arrivals, and publish only if all are stored and no row is lost."""
         moves = self.moves()
         ready = partial(arrivals.Landing, draft, moves, self.policy)
-        _, catalog, landing = in_parallel(
-            draft.spark, [bundle.validate, partial(MovingTables, draft), ready]
-        )
+        _, landing = in_parallel(draft.spark, [bundle.validate, ready])
 
-        def load(table: TenantTable) -> DataFrame:
-            bounds = arrivals.new_bounds(moves, catalog.entries(table))
-            return landing.load(table, _arrivals(bundle, table), bounds, self.keep_id).counts
+        def load(table: TenantTable) -> arrivals.Load:
+            bounds = partial(arrivals.new_bounds, draft, moves, table)
+            return landing.load(table, _arrivals(bundle, table), bounds, self.keep_id)
 
         loads = [partial(load, table) for table in bundle.tables if _LOAD + table.name in steps]
-        counts = union_all(in_parallel(draft.spark, loads))
+        counts = arrivals.tenant_counts(in_parallel(draft.spark, loads))
         arrivals.verify_counts(draft.append(self._own("counts"), counts))
 
     def _finish(self, draft: Draft) -> None:
@@ -288,7 +286,7 @@ def copy_masked_people(store: TableStore, moves: DataFrame) -> dict[TenantTable,
         def copy(table: TenantTable) -> DataFrame:
             people = masking.covered_by(masking.rules_for(table, masking.PEOPLE_POLICY))
             rows = materialize(cut.rows(table, arrivals.arriving).where(people), "arrivals")
-            landing.load(table, rows, arrivals.new_bounds(moves, cut.catalog.entries(table)))
+            landing.load(table, rows, partial(arrivals.new_bounds, draft, moves, table))
             return rows
 
         arrived = in_parallel(store.spark, [partial(copy, table) for table in tables])

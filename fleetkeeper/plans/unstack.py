@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetkeeper.errors import Refused
 from fleetkeeper.functions.columns import IN_KEY, also_known_as, quoted
-from fleetkeeper.model import CATALOG, SIDE_ROWS
+from fleetkeeper.model import AUDIT_LOG, CATALOG, IMPORT_SETTINGS, LEDGER, SIDE_ROWS
 from fleetkeeper.operators.catalog import TABLE_ID, derive_tenant_columns, prefixed
 from fleetkeeper.operators.frames import union_all
 from fleetkeeper.plans.verify import verify_row_count
@@ -23,12 +23,14 @@ from fleetkeeper.sources.store import Change, TableStore
 def store_apart(
     store: TableStore, names: Sequence[str], change: Change = lambda rows: rows
 ) -> dict[str, str]:
-    """Move side tables out of the stack, in all regions at once. Gives each one's stored name.
+    """Move side tables out of the stack, in all regions at once.
 
     Rows and catalog entries stay. The tenant column gets its conventional name and every other
     column the table's prefix; rules for the old names still find them. ``change`` may first drop
     or convert the stack's columns. The result maps the stored names to the tables' own.
     """
+    if needed := {*names} & {AUDIT_LOG, IMPORT_SETTINGS, LEDGER}:
+        raise Refused(f"other jobs write these in the stack: {sorted(needed)}")
     listed = F.col("table_name").isin(list(names))
     with store.draft() as draft:
         stacked = draft.read(SIDE_ROWS.name).where(listed)
@@ -44,7 +46,8 @@ def store_apart(
             for name, table in stored.items()
         ]
         if written := in_parallel(store.spark, writes):
-            verify_row_count(SIDE_ROWS.name, stacked, union_all(r.select("region") for r in written))
+            moved = union_all(rows.select("region") for rows in written)
+            verify_row_count(SIDE_ROWS.name, stacked, moved)
             draft.rewrite(SIDE_ROWS.name, lambda rows: rows.where(~listed), stacked)
     return {name: table.table_name for name, table in stored.items()}
 

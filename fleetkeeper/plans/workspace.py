@@ -386,7 +386,8 @@ class Workspace:
             new = literal_rows(self._draft.spark, entries, SCHEMAS[CATALOG])
 
             def relisted(old: DataFrame) -> DataFrame:
-                kept = new.where("skip_table IS NOT NULL").join(old.drop("skip_table"), TABLE_ID, "left")
+                notes = old.drop("skip_table")
+                kept = new.where("skip_table IS NOT NULL").join(notes, TABLE_ID, "left")
                 return old.join(new, TABLE_ID, "left_anti").unionByName(kept)
 
             self._draft.rewrite(CATALOG, relisted)

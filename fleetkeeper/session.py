@@ -30,6 +30,10 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing a few hundred folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # With isolation, compiling generated code asks the session's class server for unknown names.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan anew after every stage, although no web page shows it.
+    "spark.sql.ui.explainMode": "simple",
 }
 MAX_CONCURRENT_JOBS = 8
 

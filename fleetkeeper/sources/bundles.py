@@ -31,7 +31,7 @@ SOURCE_COLUMNS = "source_columns"
 
 # Whose rows these are: the tenant's source region and id, and the id that they are bundled under.
 _OWNER = ["region", "tenant_id", "bundled_id"]
-_ENTRY = [*_OWNER, "schema_name", "table_name"]
+_ENTRY = [*TABLE_ID, "tenant_id"]
 
 Prepare = Callable[[TenantTable, DataFrame], DataFrame]
 
@@ -50,7 +50,8 @@ class Bundle:
 
     def manifest(self) -> DataFrame:
         """The ``row_count`` of every tenant in every active table, empty ones included."""
-        return self._content.read(MANIFEST).select(
+        names = self.tenants().select("region", "tenant_id", "account_name")
+        return lookup(self._content.read(MANIFEST), names, ["region", "tenant_id"], "inner").select(
             "region", "account_name", "schema_name", "table_name", "tenant_id", "row_count"
         )
 
@@ -73,7 +74,7 @@ class Bundle:
             union_all([self._content.read(MANIFEST), *held])
             .groupBy(_ENTRY)
             .agg(
-                F.expr("max(row_count) AS expected"),
+                F.expr("max(row_count * times_bundled) AS expected"),
                 F.expr("count(hash) AS found"),
                 F.expr(f"max(digest) <=> {digest_of('hash')} AS same_values"),
             )
@@ -89,9 +90,12 @@ class Cut:
     """Some tenants' share of all active tables. Scans are pruned to their partitions and ids."""
 
     def __init__(self, source: Version, tenants: DataFrame):
-        self.catalog, near = in_parallel(
-            source.spark, [partial(MovingTables, source), partial(IdRanges.around, tenants)]
-        )
+        def distinct() -> DataFrame:
+            one_per_move = "request_id" in tenants.columns
+            return tenants if one_per_move else materialize(tenants.distinct(), "tenants")
+
+        facts = [distinct, partial(MovingTables, source), partial(IdRanges.around, tenants)]
+        tenants, self.catalog, near = in_parallel(source.spark, facts)
         self.tenants = self.catalog.with_guids(tenants)
 
         def parts(table: TenantTable) -> list[DataFrame]:
@@ -114,14 +118,13 @@ class Cut:
             frames = [r.withColumn(SOURCE_COLUMNS, F.lit(p.columns)) for r, p in zip(frames, parts)]
         return union_with_defaults(frames)
 
-    def row_counts(self) -> DataFrame:
-        """The ``row_count`` of at least these tenants in each table, counted in the source itself."""
-        owners = (
-            with_owners(rows.select(table.key), table, self.tenants).select(*TABLE_ID, "tenant_id")
+    def owners(self) -> DataFrame:
+        """The table and ``tenant_id`` of at least these tenants' rows, from the source itself."""
+        return union_all(
+            with_owners(rows.select(table.key), table, self.tenants).selectExpr(*_ENTRY)
             for table, parts in self._parts.items()
             for rows in parts
         )
-        return union_all(owners).groupBy(*TABLE_ID, "tenant_id").agg(F.expr("count(*) row_count"))
 
 
 def export_bundle(
@@ -149,8 +152,8 @@ def export_bundle(
     spark = source.spark
     with TableStore(spark, folder).draft() as bundle:
         tenants = bundle.put(TENANTS, tenants.withColumn("bundled_id", F.col(rekey_to)))
-        owners = tenants.selectExpr(*_OWNER, *carry, "tenant_id AS source_id").distinct()
-        cut = Cut(source, materialize(owners, "owners"))
+        owners = tenants.selectExpr(*_OWNER, *carry, "tenant_id AS source_id")
+        cut = Cut(source, owners)
 
         def export(table: TenantTable) -> DataFrame:
             rows = cut.rows(table, prepare).withColumns(rekeyed(table, "bundled_id"))
@@ -160,15 +163,14 @@ def export_bundle(
                 rows = rows.hint("rebalance", *_OWNER).sortWithinPartitions(*_OWNER)
             return _hashed(table, bundle.put(table.name, rows))
 
-        def count_source() -> DataFrame:
-            names, active = tenants.select("account_name", *_OWNER), active_tables(source.read(CATALOG))
-            listed = lookup(names, active, ["region"], "inner")
-            return materialize(lookup(listed, cut.row_counts(), [*TABLE_ID, "tenant_id"]), "counts")
-
-        exports = [partial(export, table) for table in cut.catalog.stored]
-        counts, *hashes = in_parallel(spark, [count_source, *exports])
-        digests = union_all(hashes).groupBy(_ENTRY).agg(F.expr(f"{digest_of('hash')} AS digest"))
-        bundle.put(MANIFEST, lookup(counts, digests, _ENTRY).fillna({"row_count": 0, "digest": "0"}))
+        hashes = in_parallel(spark, [partial(export, table) for table in cut.catalog.stored])
+        listed = lookup(cut.tenants, active_tables(source.read(CATALOG)), ["region"], "inner")
+        held = cut.owners().selectExpr("*", "true AS held")
+        entries = union_all([listed.selectExpr(*_ENTRY, "bundled_id"), held, *hashes])
+        totals = "count(bundled_id) AS times_bundled", "count(held) AS row_count"
+        digest = F.expr(f"{digest_of('hash')} AS digest")
+        manifest = entries.groupBy(_ENTRY).agg(*map(F.expr, totals), digest)
+        bundle.put(MANIFEST, manifest.where("times_bundled > 0"))
         bundle.marks["tables"] = [astuple(table) for table in cut.catalog.stored]
     return Bundle(spark, folder)
 

@@ -37,9 +37,9 @@ from fleetkeeper.sources.store import Draft, Touching, Version
 
 _BUILT_IN = {table.name: table for table in TENANT_TABLES}
 # What a row carries on its way to another region. A moving table can't have columns of these names.
-_CARRIED = """account_name bundled_id dst_id dst_region file_name keep_id line_no mask raw_text reason
-    request_id schema_name source_columns source_id table_name tenant_guid tenant_id tuple_hash
-    tuple_no""".split()
+_CARRIED = """account_name bundled_id dst_id dst_region file_name keep_id line_no mask raw_text
+    reason request_id schema_name source_columns source_id table_name tenant_guid tenant_id
+    tuple_hash tuple_no""".split()
 
 
 def stored_name(schema_name: str, table_name: str) -> str:
@@ -98,7 +98,7 @@ def key_of(name: str, schema: StructType) -> list[str]:
 class MovingTables:
     """The active tables of every region, as the catalog of one version lists them.
 
-    ``stored`` are the stored tables that hold them. One that can't be moved is `Refused`.
+    ``stored`` are the stored tables that hold them. One without its tenant column is `Refused`.
     """
 
     def __init__(self, tables: Version):
@@ -107,7 +107,9 @@ class MovingTables:
         self._entries: dict[str, list[Row]] = {name: [] for name in _BUILT_IN}
         for entry in sorted(active.collect()):
             self._entries.setdefault(place_of(tables, *entry[:3])[0], []).append(entry)
-        self.stored = [_BUILT_IN.get(name) or self._described(name) for name in self._entries]
+        self._listed = [_BUILT_IN.get(name) or self._described(name) for name in self._entries]
+        self._clashing = {table: self._carried_names(table) for table in self._listed}
+        self.stored = [t for t in self._listed if t.name in _BUILT_IN or not self._clashing[t]]
 
     def entries(self, table: TenantTable) -> DataFrame:
         """The ``region``, ``schema_name`` and ``table_name`` of those that a stored table holds."""
@@ -130,7 +132,7 @@ class MovingTables:
         return F.expr(" OR ".join(in_schemas) or "false")
 
     def with_guids(self, tenants: DataFrame, tenant_id: str = "tenant_id") -> DataFrame:
-        """Add the ``tenant_guid`` of each tenant's first account row, if any table is keyed by it."""
+        """Add the ``tenant_guid`` of each tenant's first account row, if any table goes by it."""
         if TENANT_GUID in tenants.columns:
             return tenants
         if all(table.tenant_key != BY_GUID for table in self.stored):
@@ -147,13 +149,14 @@ class MovingTables:
 
         Gives source, destination and those ``table.column``, sorted and joined by commas. A column
         whose type there can't hold every value of the source's has no place either. Nor has the key
-        of a table that either region keys otherwise than most regions do.
+        of a table that either region keys otherwise than most regions do, or a column named like
+        one of those that rows carry on their way.
         """
         routes = []
         for source, destination in permutations(REGIONS, 2):
             missing = {
                 f"{entry.table_name}.{name}"
-                for table in self.stored
+                for table in self._listed
                 for entry in self._entries[table.name]
                 if entry.region == source
                 for name in self._homeless(table, entry, destination)
@@ -164,7 +167,7 @@ class MovingTables:
 
     def _homeless(self, table: TenantTable, entry: Row, destination: str) -> list[str]:
         ours, theirs = (self._schema(region, entry) for region in (entry.region, destination))
-        homeless = [
+        homeless = self._clashing[table] + [
             field.name
             for field in (() if ours is theirs else ours)
             if field.name not in theirs.names
@@ -172,10 +175,15 @@ class MovingTables:
         ]
         if homeless or table.name in _BUILT_IN:
             return homeless
-        ends = (own for own in self._entries[table.name] if own.region in (entry.region, destination))
+        route = entry.region, destination
+        ends = (own for own in self._entries[table.name] if own.region in route)
         usual = table.row_key, table.tenant_key == BY_GUID
         return [] if all(self._keying(table.name, end) == usual for end in ends) else table.key[1:]
 
+    def _carried_names(self, table: TenantTable) -> list[str]:
+        schemas = self._tables.layout(table.name).schemas({}) if table.schema_name else ()
+        return [name for schema in schemas for name in schema.names if name.lower() in _CARRIED]
+
     def _schema(self, region: str, entry: Row) -> StructType:
         name, scope = place_of(self._tables, region, entry.schema_name, entry.table_name)
         return self._tables.layout(name).schema_of(scope)
@@ -191,8 +199,6 @@ class MovingTables:
         column, schemas = entries[0].tenant_column, [self._schema(e.region, e) for e in entries]
         if not all({"region", column} <= set(schema.names) for schema in schemas):
             raise Refused(f"the active table {name} needs region and {column}")
-        if clashing := {*_CARRIED} & {own.lower() for schema in schemas for own in schema.names}:
-            raise Refused(f"the active table {name} needs its prefix on {sorted(clashing)}")
         (((row_key, by_guid), _),) = Counter(self._keying(name, e) for e in entries).most_common(1)
         as_text = any(isinstance(schema[column].dataType, StringType) for schema in schemas)
         tenant_key = BY_GUID if by_guid else BY_ID_TEXT if as_text else BY_ID

@@ -108,8 +108,10 @@ class Layout:
         """Write rows below the new folder ``name``, and return the folders that hold them."""
         levels, indexes = self.levels(self.partition_by), indexes_of(self.schema)
         rows, zones = self._guarded(rows).withColumns(levels), [ZONE] * (len(indexes) > 1)
-        if indexes:
-            rows = z_ordered(rows, indexes, levels) if zones else in_order(rows, [*levels, *indexes[0]])
+        if zones:
+            rows = z_ordered(rows, indexes, list(levels))
+        elif indexes:
+            rows = in_order(rows, [*levels, *indexes[0]])
         elif self.partition_by.keys() - {"region"}:
             # Rebalancing gathers a small partition into one file and splits a large one. Regions
             # are so few that they aren't worth a shuffle.
@@ -136,8 +138,8 @@ def levels_of(folder: str) -> dict[str, str]:
 
 def partition_of(folder: str) -> dict[str, str | None]:
     """The values that a folder's partition columns spell."""
-    levels = levels_of(folder).items()
-    return {name.removeprefix("by_"): _SPELLED.get(text, unquote_plus(text)) for name, text in levels}
+    spelled = {name.removeprefix("by_"): value for name, value in levels_of(folder).items()}
+    return {name: _SPELLED.get(value, unquote_plus(value)) for name, value in spelled.items()}
 
 
 def within(scope: Scope) -> Column:

@@ -66,11 +66,10 @@ class Version:
             wanted = self._touched(layout, touching)
         elif touching is not None:
             layout = replace(layout, folders=touching)
-        return [part.read(self.spark, self._folder, scope, wanted) for _, part in layout.parts(scope)]
+        return self._scans(layout, scope, wanted)
 
     def scan(self, layout: Layout, scope: Scope | None = None) -> DataFrame:
-        parts = [part.read(self.spark, self._folder, scope or {}) for _, part in layout.parts(scope)]
-        return union_with_defaults(parts)
+        return union_with_defaults(self._scans(layout, scope or {}))
 
     def folders(self, table: str, touching: Touching = None) -> list[str]:
         """The folders that a write replaces to change rows like ``touching``."""
@@ -85,6 +84,9 @@ class Version:
     def partitions(self, table: str, column: str) -> set[str | None]:
         return {partition_of(folder).get(column) for folder in self.layout(table).folders}
 
+    def _scans(self, layout: Layout, scope: Scope, wanted: DataFrame | None = None) -> list:
+        return [own.read(self.spark, self._folder, scope, wanted) for _, own in layout.parts(scope)]
+
     def _touched(self, layout: Layout, rows: DataFrame) -> DataFrame | None:
         """The partition columns that follow from the rows' own; None if none does."""
         known = set(rows.columns)
@@ -151,18 +153,6 @@ class Draft(Version):
                 self.tables[table] = before
             return added
 
-    def append_unseen(
-        self, table: str, rows: DataFrame, key: Sequence[str], partition_by: Levels = None
-    ) -> DataFrame:
-        """Append the distinct rows whose key the table lacks, looking only in their partitions."""
-        self.create_if_absent(table, rows.schema, partition_by)
-        unseen = rows.distinct()
-        if self.layout(table).folders:
-            # This way a small batch can be broadcast, and the stored keys need no shuffle.
-            seen = self.read(table, self.folders(table, rows)).join(unseen, list(key), "left_semi")
-            unseen = unseen.join(seen.select(*key), list(key), "left_anti")
-        return self.append(table, unseen)
-
     def rewrite(
         self, table: str, change: Change, touching: Touching = None, into: Layout | None = None
     ) -> DataFrame:
@@ -281,20 +271,6 @@ class TableStore:
             self._latest += 1
             self._current, self._loaded = Version(self, tables, marks), self._latest
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version doesn't read. Purging them is the operator's call."""
-        used = {name for layout in self.current().tables.values() for name in layout.folders}
-        parents = {name[:end] for name in used for end, char in enumerate(name) if char == "/"}
-
-        def unused(name: str) -> Iterator[str]:
-            if name in parents or name == TABLES:
-                for entry in self.folder.list(name):
-                    yield from unused(f"{name}/{entry}")
-            elif name not in used:
-                yield self.folder.resolve(name)
-
-        return list(unused(TABLES))
-
 
 def _holds(folder: str, scope: Scope) -> bool:
     return scope.items() <= partition_of(folder).items()

@@ -64,7 +64,7 @@ def write_packed_bundles(lines: DataFrame, folder: str) -> None:
 
 
 def read_bundle_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read packed bundles, or else ``<region>/<account>/<file>``, in the shape of ``dump_lines``."""
+    """Read packed bundles, or else ``<region>/<account>/<file>``, shaped like ``dump_lines``."""
     if (root := Folder(spark, folder)).exists(_PACKED):
         return spark.read.schema(SCHEMAS[DUMP_LINES]).parquet(root.resolve(_PACKED))
     return read_numbered_lines(spark, folder, ["region", "account_name", "file_name"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetkeeper.functions.times import by_week, hour_start, week_start
 from fleetkeeper.operators import failover, logs
 from fleetkeeper.operators.frames import lookup
+from fleetkeeper.plans.upkeep import append_unseen
 from fleetkeeper.session import in_parallel, materialize
 from fleetkeeper.sources.store import Draft
 from fleetkeeper.streaming.job import StreamJob
@@ -46,14 +47,14 @@ class FailoverStream(StreamJob):
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         events = failover.parse_hook_calls(batch)
         invalid = events.where("NOT valid").select(*_LINE, "line_text")
-        quarantine = partial(draft.append_unseen, INVALID_EVENTS, invalid, _LINE, _BY_LINE)
+        quarantine = partial(append_unseen, draft, INVALID_EVENTS, invalid, _LINE, _BY_LINE)
         decide = partial(self._decide, draft, events.where("valid").drop("line_text"))
         in_parallel(draft.spark, [decide, quarantine])
 
     def _decide(self, draft: Draft, events: DataFrame) -> None:
         candidates = failover.with_candidates(self.hosts)
         judged = failover.with_new_primary(events, candidates)
-        fresh = draft.append_unseen(TOPOLOGY_EVENTS, judged, _LINE, by_week("ts"))
+        fresh = append_unseen(draft, TOPOLOGY_EVENTS, judged, _LINE, by_week("ts"))
         promotions = fresh.where("new_primary IS NOT NULL")
         draft.append(FAILOVER_DECISIONS, failover.failover_actions(promotions, candidates))
 
@@ -67,7 +68,7 @@ class MonitorLogStream(StreamJob):
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         undated = batch.where("ts IS NULL").drop("ts")
-        quarantine = partial(draft.append_unseen, QUARANTINED_LINES, undated, _LINE, _BY_LINE)
+        quarantine = partial(append_unseen, draft, QUARANTINED_LINES, undated, _LINE, _BY_LINE)
         count = partial(self._count, draft, batch.where("ts IS NOT NULL"))
         in_parallel(draft.spark, [count, quarantine])
 
@@ -96,7 +97,7 @@ class StuckRunStream(StreamJob):
         return logs.run_markers(stream)
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        fresh = draft.append_unseen(RUN_MARKERS, batch, _LINE, by_week("ts"))
+        fresh = append_unseen(draft, RUN_MARKERS, batch, _LINE, by_week("ts"))
         weeks = self._index(draft, fresh)
         if not draft.has(STUCK_RUNS):
             draft.put(STUCK_RUNS, self._findings(fresh), by_week("started_at"))

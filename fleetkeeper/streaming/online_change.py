@@ -82,7 +82,7 @@ class OnlineChange(StreamJob):
         return self._net(self.store.current()).drop(*_COMMIT_ORDER[1:])
 
     def rows(self) -> DataFrame:
-        """The copy as readers would see it if the switch came now."""
+        """The copy with all the changes that it has taken in."""
         return apply_changes(self.store.read(self._base), self.changed_rows(), self.table.key)
 
     def switch(self, catch_up: bool = True) -> None:
@@ -171,10 +171,10 @@ class OnlineChange(StreamJob):
         def comparable(rows: DataFrame) -> DataFrame:
             return rows.drop(*known_as(rows.schema, *computed))
 
-        expected = [
-            apply_changes(altered(draft.scan(part), self.steps), only_in_feed, self.table.key).where(own)
-            for own, part in draft.layout(self.table.name).parts()
-        ]
+        expected = []
+        for owned, part in draft.layout(self.table.name).parts():
+            rows = altered(draft.scan(part), self.steps)
+            expected.append(apply_changes(rows, only_in_feed, self.table.key).where(owned))
         sides = ([*map(comparable, parts)] for parts in (expected, draft.parts(self._base)))
         verify_values(self.table.name, *sides)
 

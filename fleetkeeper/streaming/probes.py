@@ -16,6 +16,7 @@ from fleetkeeper.operators.alerts import DEFAULT_MONITOR, MonitorSettings
 from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.health import DEFAULT_THRESHOLDS, Thresholds
 from fleetkeeper.operators.keyed import latest_per_key
+from fleetkeeper.plans.upkeep import append_unseen
 from fleetkeeper.session import in_parallel
 from fleetkeeper.sources.store import Draft
 from fleetkeeper.streaming.job import StreamJob
@@ -43,7 +44,7 @@ class AlertStream(StreamJob):
         return alerts.alerts(alerts.findings(stream, self.hosts, self.settings), self.settings)
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        draft.append_unseen(ALERTS, batch, ["probe_id", "code", "channel"], _WEEKLY)
+        append_unseen(draft, ALERTS, batch, ["probe_id", "code", "channel"], _WEEKLY)
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ class HysteresisStream(StreamJob):
             [
                 batch.agg(F.max("received_at")).first,
                 partial(draft.put, RECENT_SIGNALS, signals.distinct()),
-                partial(draft.append_unseen, LATE_PROBES, batch.where(late), ["probe_id"], _WEEKLY),
+                lambda: append_unseen(draft, LATE_PROBES, batch.where(late), ["probe_id"], _WEEKLY),
             ],
         )
         moved_on = newest is not None and newest - applied_until > self.max_delay

@@ -76,7 +76,8 @@ def test_lacking_copies_are_the_multiset_difference(spark, monkeypatch):
     monkeypatch.setattr(keyed, "COPIES_PER_BLOCK", 3)
     draw, values = random.Random(1), [None, 0.0, -0.0, float("nan"), 1.5]
     incoming, held = (
-        [(draw.choice([None, "", "a"]), draw.choice(values)) for _ in range(size)] for size in (90, 60)
+        [(draw.choice([None, "", "a"]), draw.choice(values)) for _ in range(size)]
+        for size in (90, 60)
     )
     frames = (spark.createDataFrame(rows, "text string, x double") for rows in (incoming, held))
     found = Counter(repr(tuple(row)) for row in keyed.lacking_copies(*frames).collect())

@@ -33,6 +33,7 @@ from fleetkeeper.plans import alter, migrate
 from fleetkeeper.plans.preview import preview
 from fleetkeeper.plans.scripts import CreateTable, DropTable, InsertRows, Script
 from fleetkeeper.plans.step_table import read_scripts
+from fleetkeeper.plans.upkeep import unused_folders
 from fleetkeeper.sources.snapshot import Snapshot
 from fleetkeeper.sources.store import TableStore
 from tests.support import T0, bag, line_item, listed, side_row, tenant, user
@@ -97,7 +98,7 @@ def test_one_impossible_step_stops_the_whole_change_before_any_write(store, step
     version = store.current()
     with pytest.raises(Refused):
         alter.alter_tables(store, [DropColumn(USERS.name, "cfus_name"), step])
-    assert store.current() is version and store.unused_folders() == []
+    assert store.current() is version and unused_folders(store) == []
 
 
 def test_dry_runs_and_previews_write_nothing(spark, store):
@@ -111,7 +112,7 @@ def test_dry_runs_and_previews_write_nothing(spark, store):
         [("US", "raise.sql", 1, "applied", 1, False)]
     )
     assert preview(version, RAISE.steps).where("rows_affected = 1").count() == 3
-    assert store.current() is version and store.unused_folders() == []
+    assert store.current() is version and unused_folders(store) == []
 
 
 def test_a_copy_that_lost_rows_is_not_switched_to(store, monkeypatch):

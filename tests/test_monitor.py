@@ -6,6 +6,7 @@ from fleetkeeper.model import HOSTS, LOG_LINES, PROBES
 from fleetkeeper.operators import alerts, health, logs
 from fleetkeeper.operators.alerts import MonitorSettings
 from fleetkeeper.plans import monitor
+from fleetkeeper.plans.upkeep import unused_folders
 from fleetkeeper.sources.text_files import read_log_files
 from tests.support import bag, host, log_line, probe, status_text
 
@@ -103,4 +104,4 @@ def test_rotation_files_lines_by_week_and_expires_them_after_the_retention(fleet
 
     monitor.rotate_log(store, data.read(LOG_LINES).where("line_no = 0"), datetime(2025, 1, 15))
     assert bag(store.read(monitor.LOG_ARCHIVE), "line_no") == bag([[1]])
-    assert any(folder.endswith("=2024-12-23") for folder in store.unused_folders())
+    assert any(folder.endswith("=2024-12-23") for folder in unused_folders(store))

@@ -106,7 +106,8 @@ def test_an_import_judges_columns_by_the_bundles_own_region(fleet):
     run_scripts(store, [Script("rename.sql", [rename])], ["EU"], T0)
     report = dump_import.import_bundles(store, store.read(DUMP_LINES))
     assert bag(report, "region", "rows_read", "rows_rejected") == bag([("US", 1, 0), ("EU", 0, 1)])
-    assert bag(store.read(dump_import.QUARANTINE), "region", "reason") == bag([("EU", "bad_columns")])
+    quarantined = store.read(dump_import.QUARANTINE)
+    assert bag(quarantined, "region", "reason") == bag([("EU", "bad_columns")])
     assert bag(store.read(USERS.name, region="EU"), "cfus_full_name") == bag([["Old"]])
     assert bag(store.read(USERS.name, region="US"), "cfus_name") == bag([["Ada"]])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetkeeper.errors import ConcurrentChange, Refused
 from fleetkeeper.operators.alterations import RequireColumn
-from fleetkeeper.plans.partitions import compact
+from fleetkeeper.plans.upkeep import append_unseen, compact, unused_folders
 from fleetkeeper.sources.store import TableStore
 from tests.support import bag, stored_values
 
@@ -45,14 +45,14 @@ def test_readers_see_nothing_of_a_draft_until_it_ends(store):
 
 
 def test_a_failed_draft_publishes_nothing_and_its_folder_is_reported(store):
-    assert store.unused_folders() == []
+    assert unused_folders(store) == []
     with pytest.raises(ZeroDivisionError), store.draft() as draft:
         draft.rewrite("t", negated)
         draft.marks["done"] = True
         raise ZeroDivisionError
     assert bag(store.read("t")) == bag(ROWS)
     assert store.current().marks == {}
-    assert len(store.unused_folders()) == 1
+    assert len(unused_folders(store)) == 1
 
 
 def test_a_rewrite_keeps_the_files_of_untouched_partitions(store):
@@ -127,7 +127,7 @@ def test_a_not_null_rule_guards_later_writes(spark, store):
 def test_only_unseen_rows_are_appended_and_compaction_keeps_them(spark, store):
     rows = spark.createDataFrame([("US", 2), ("US", 7), ("US", 7)], "region string, n int")
     with store.draft() as draft:
-        assert bag(draft.append_unseen("t", rows, ["n"])) == bag([("US", 7)])
+        assert bag(append_unseen(draft, "t", rows, ["n"])) == bag([("US", 7)])
     regions = {region for region, _ in ROWS}
     assert len(store.read("t").inputFiles()) > len(regions)
     compact(store, "t")
