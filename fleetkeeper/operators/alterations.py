@@ -83,9 +83,8 @@ class AddColumn(Alteration):
     def creates(self) -> Sequence[str]:
         return [self.column]
 
-    def refusal(self, schema: StructType) -> str | None:
-        unfillable = self.not_null and self.default is None
-        return super().refusal(schema) or ("missing_default" if unfillable else None)
+    def offends(self, rows: DataFrame) -> Column | None:
+        return F.lit(True) if self.not_null and self.default is None else None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         rules = {DEFAULT: self.default, NOT_NULL: self.not_null}

@@ -31,7 +31,15 @@ from fleetkeeper.model import (
     TENANT_SCHEMA,
     TenantTable,
 )
-from fleetkeeper.operators.alterations import Alteration, CountRows, DeleteRows, misfits
+from fleetkeeper.operators.alterations import (
+    Alteration,
+    CountRows,
+    DeleteRows,
+    RenameColumn,
+    Together,
+    UpdateRows,
+    misfits,
+)
 from fleetkeeper.operators.catalog import TABLE_ID, derive_tenant_columns
 from fleetkeeper.operators.frames import conform, empty_rows, literal_rows, union_all
 from fleetkeeper.plans import scripts
@@ -84,6 +92,7 @@ class RegionTables:
     region: Region
     listed: set[TableId]
     load: Callable[[Region, TableId], _Content]
+    as_cataloged: bool = False
     contents: dict[TableId, _Content] = field(default_factory=dict)
     emptied: list[_Content] = field(default_factory=list)
     # Each changed catalog entry's new skip_table; None if it was dropped.
@@ -96,7 +105,7 @@ class RegionTables:
     def find(self, name: str) -> TableId | None:
         """Look up ``schema.table``, or a bare name: in the usual schema, else in its only one."""
         schema, dot, table = name.rpartition(".")
-        known = self.listed | _UNLISTED
+        known = self.listed if self.as_cataloged else self.listed | _UNLISTED
         if (wanted := (schema if dot else TENANT_SCHEMA, table)) in known:
             return wanted
         namesakes = [own for own in known if own[1] == name]
@@ -106,7 +115,17 @@ class RegionTables:
         return self.contents.get(table) or self.load(self.region, table)
 
     def read(self, name: str) -> DataFrame:
-        return _in_regions(self.content(self.find(name)).rows, [self.region])
+        content = self.content(self.find(name))
+        return self.visible(content, _in_regions(content.rows, [self.region]))
+
+    def visible(self, content: _Content, rows: DataFrame) -> DataFrame:
+        return rows.drop("region", *content.scope) if self.as_cataloged else rows
+
+    def key(self, content: _Content) -> list[str]:
+        """In a region's own database, a narrow table's row ids are unique across its tenants."""
+        key = key_of(content.stored, content.rows.schema)
+        narrow = self.as_cataloged and content.scope
+        return [name for name in key if not (narrow and name == SIDE_ROWS.tenant_column)]
 
     def sql(self, query: str) -> DataFrame:
         """Run a query in which table names, bare or with their schema, mean this region's."""
@@ -138,7 +157,7 @@ class RegionTables:
 class Workspace:
     """Steps only extend lazy plans, after a check. `save` then writes each changed table once."""
 
-    def __init__(self, draft: Draft, regions: Sequence[Region]):
+    def __init__(self, draft: Draft, regions: Sequence[Region], as_cataloged: bool = False):
         self._draft = draft
         self._loaded: dict[tuple, _Content] = {}
         # The catalog grows with the application's schema, not with its data.
@@ -148,7 +167,8 @@ class Workspace:
                 draft,
                 region,
                 {e[1:] for e in self._catalog if region in (None, e.region)},
-                self._load
+                self._load,
+                as_cataloged,
             )
             for region in regions
         }
@@ -159,15 +179,14 @@ class Workspace:
         for region in regions:
             tables = self.regions[region]
             table = tables.find(scripts.target_of(step))
-            if isinstance(step, scripts.Unsupported):
+            unsupported = isinstance(step, scripts.Unsupported)
+            creates = step.creates if unsupported else isinstance(step, scripts.CreateTable)
+            if creates and table:
+                outcomes[region] = Outcome("table_exists")
+            elif unsupported and (creates or table):
                 outcomes[region] = Outcome(step.status)
-            elif isinstance(step, scripts.CreateTable):
-                if table:
-                    outcomes[region] = Outcome("table_exists")
-                else:
-                    groups.setdefault(
-                        ((step.schema_name, step.table), None, None), []
-                    ).append(region)
+            elif creates:
+                groups.setdefault(((step.schema_name, step.table), None, None), []).append(region)
             elif table:
                 apart = region if _reads_tables(step, tables) else None
                 groups.setdefault((table, tables.content(table), apart), []).append(region)
@@ -245,7 +264,7 @@ class Workspace:
             case scripts.PartitionByTenant():
                 content = replace(content, by_tenant=self._tenant_table(table, content))
                 self._list(table, regions, skip=False)
-            case scripts.DropTable() if table in _UNLISTED:
+            case scripts.DropTable() if table in _UNLISTED and not tables.as_cataloged:
                 return dict.fromkeys(regions, Outcome("protected_table"))
             case scripts.DropTable():
                 self._list(table, regions, skip=None)
@@ -259,11 +278,14 @@ class Workspace:
     def _alter(
         self, step: Alteration, table: TableId, content: _Content, regions: list[Region]
     ) -> dict[Region, Outcome]:
-        rows, key = _in_regions(content.rows, regions), key_of(content.stored, content.rows.schema)
+        tables, rows = self.regions[regions[0]], _in_regions(content.rows, regions)
+        key, visible = tables.key(content), tables.visible(content, rows)
         if refusal := step.refusal(rows.schema) or _key_refusal(step, key, content):
             return dict.fromkeys(regions, Outcome(refusal))
         with ExitStack() as views:
             step = step.with_sql(partial(self._bound, views, regions[0]))
+            # This raises if an expression names a column that the step can't see.
+            visible.selectExpr(*step.sql(), *map(quoted, step.needs()))
             offends, result = step.offends(rows), step.apply(rows)
             if offends is None and not step.sql():
                 self._keep(table, replace(content, rows=result), regions)
@@ -274,10 +296,11 @@ class Workspace:
             counts = _count(
                 rows, regions, F.lit(True), step.matches(), offends, step.matches() & tried
             )
+            faults = {region: found[2] for region, found in counts.items()}
+            if set(step.writes()) & set(key):
+                flagged = rows.withColumn("_misfit", F.when(step.matches(), offends))
+                faults = _violations(_lenient(step, rows).apply(flagged), key, regions)
         content.sizes.update({region: found[0] for region, found in counts.items()})
-        faults = {region: found[2] for region, found in counts.items()}
-        if set(step.writes()) & set(key):
-            faults |= _repeated_keys(result, key, [r for r in regions if not faults[r]])
         if not isinstance(step, CountRows):
             removes = isinstance(step, DeleteRows)
             sizes = {region: found[0] - found[1] * removes for region, found in counts.items()}
@@ -306,8 +329,10 @@ class Workspace:
         ]
         added, faults = _count(given, [region], F.lit(True), misfits(given, values))[region]
         result = _in_regions(content.rows, [region]).unionByName(conform(given, schema))
-        if not faults and (key := key_of(content.stored, schema)):
-            faults = _repeated_keys(result, key, [region])[region]
+        if key := self.regions[region].key(content):
+            keys = [value.try_cast(own.dataType).alias(own.name) for own, value in values]
+            written = given.select(*keys, misfits(given, values).alias("_misfit"))
+            faults = _violations(union_all([content.rows, written]), key, [region])[region]
         if not faults:
             sizes = {region: content.sizes[region] + added} if region in content.sizes else {}
             self._keep(table, replace(content, rows=result, sizes=sizes), [region])
@@ -400,10 +425,24 @@ def _reads_tables(step: Step, tables: RegionTables) -> bool:
 
 
 def _key_refusal(step: Alteration, key: Sequence[str], content: _Content) -> str | None:
-    """Key columns must stay, and so must the values that say where a row is stored."""
-    place = {"region", *content.scope}
-    harmed = set(step.removes()) & {*key, *place} or set(step.writes()) & place
-    return "key_column" if harmed else None
+    """Key columns must stay, and so must the values that say where a row is stored.
+
+    Only a key that a script has declared may be renamed; the jobs know the others by name.
+    """
+    parts = step.parts if isinstance(step, Together) else [step]
+    renamed = {part.column for part in parts if isinstance(part, RenameColumn)}
+    declared = {own.name for own in content.rows.schema if own.metadata.get(IN_KEY)}
+    place, removed = {"region", *content.scope}, set(step.removes()) - (renamed & declared)
+    return "key_column" if removed & {*key, *place} or set(step.writes()) & place else None
+
+
+def _lenient(step: Alteration, rows: DataFrame) -> Alteration:
+    """The step such that a value that doesn't fit becomes null instead of raising."""
+    if not isinstance(step, UpdateRows):
+        return step
+    kinds = dict(rows.dtypes)
+    values = {name: f"try_cast(({sql}\n) AS {kinds[name]})" for name, sql in step.values.items()}
+    return replace(step, values=values)
 
 
 def _in_regions(rows: DataFrame, regions: Sequence[Region]) -> DataFrame:
@@ -431,8 +470,15 @@ def _sizes(content: _Content, regions: Sequence[Region]) -> dict[Region, int]:
     return content.sizes
 
 
-def _repeated_keys(rows: DataFrame, key: Sequence[str], regions: list[Region]) -> dict[Region, int]:
-    copies = _in_regions(rows, regions).groupBy(*map(quoted, key)).agg(
-        F.count("*").alias("_copies")
-    )
-    return {region: n for region, (n,) in _count(copies, regions, F.col("_copies") - 1).items()}
+def _violations(rows: DataFrame, key: Sequence[str], regions: list[Region]) -> dict[Region, int]:
+    """Count the written rows with a ``_misfit``, a null in the key, or another row's key.
+
+    ``_misfit`` is null in the rows that aren't written. A narrow table's row needs no tenant.
+    """
+    groups = _in_regions(rows, regions).groupBy(*map(quoted, key))
+    counts = "count(*) AS _all", "count(_misfit) AS _written", "count_if(_misfit) AS _misfits"
+    required = (name for name in key if name != SIDE_ROWS.tenant_column or "table_name" not in key)
+    unfit = " OR ".join(["_all > 1", *(f"{quoted(name)} IS NULL" for name in required)])
+    violating = F.expr(f"if({unfit}, _written, _misfits)")
+    found = _count(groups.agg(*map(F.expr, counts)), regions, violating)
+    return {region: number for region, (number,) in found.items()}

@@ -31,7 +31,7 @@ from fleetkeeper.operators.frames import union_all
 from fleetkeeper.plans import alter, migrate
 from fleetkeeper.plans.preview import preview
 from fleetkeeper.plans.scripts import CreateTable, DropTable, InsertRows, Script
-from fleetkeeper.plans.step_table import read_scripts
+from fleetkeeper.plans.step_table import run_step_table
 from fleetkeeper.queries import RUN_TIME
 from fleetkeeper.session import materialize
 from fleetkeeper.sources.snapshot import Snapshot
@@ -185,8 +185,7 @@ def migrate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_free_form_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the users' scripts in ``migration_steps`` on their regions, and report every step."""
     store = Snapshot(spark, data_dir).open_store()
-    scripts = read_scripts(store.read(MIGRATION_STEPS))
-    return migrate.step_report(spark, migrate.run_scripts(store, scripts, REGIONS, RUN_TIME))
+    return run_step_table(store, store.read(MIGRATION_STEPS), REGIONS, RUN_TIME).drop("reason")
 
 
 def preview_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from fleetkeeper.queries import all_queries, plain_sql
 from fleetkeeper.session import in_parallel
 from tests.support import assert_matches_sql
 
-# These leave part of their result open. Other tests check what they do promise.
+# These leave part of their result open, or SQL can't state it. Other tests check them.
 OPEN_QUERIES = {
     "add_second_index",
     "alert_stream",
