@@ -1,8 +1,11 @@
 """Greedy search of a neighbour graph that no single task holds, for many queries at once.
 
 Every query keeps a beam of the best nodes that it has seen. In a hop, it asks the blocks of the
-graph for the scores of its frontier. Nodes that enter the beam reveal their neighbours, and those
-not seen yet are the next frontier. A query is done when a hop no longer improves its beam.
+graph for the links of its best nodes not yet expanded, and for the scores of the nodes that the
+last hop's links revealed. A query is done when its whole beam is expanded and nothing improves it.
+Once few nodes still beat its beam, they bring their links along at once, which saves hops.
+
+The graph is stored in buckets by block, so only requests and answers are shuffled.
 """
 
 from __future__ import annotations
@@ -18,18 +21,21 @@ from pyspark.sql import functions as F
 
 from fleetkeeper.llm.arrays import flat_values, list_array, list_lengths, members_of
 from fleetkeeper.llm.nn_descent import matrix_of
-from fleetkeeper.llm.runtime import checkpointed
+from fleetkeeper.llm.runtime import bucketed, checkpointed
 from fleetkeeper.operators.frames import union_all
 
 _ENTRY_NODES = 32
-_BLOCK_NODES = 2048
+_BLOCK_NODES = 4096
+_SCORES_AT_ONCE = 2048
 # A task scores about this many nodes in a hop; with more queries, a block is served in lanes.
-_SCORES_PER_TASK = 250_000
+_SCORES_PER_TASK = 2_000_000
+_MAX_BUCKETS = 100_000
+# A request lists nodes of one block: twice the number to have it scored, plus 1 for its links.
 _STATE = (
-    "query long, unit binary, nodes array<long>, scores array<float>, seen array<long>, "
-    "frontier array<array<long>>"
+    "query long, unit binary, nodes array<long>, scores array<float>, expanded array<boolean>, "
+    "requests array<array<long>>, settling boolean"
 )
-_ANSWERS = "query long, nodes array<long>, scores array<float>, links array<array<long>>"
+_ANSWERS = "query long, nodes array<long>, scores array<float>, links array<long>"
 
 
 @dataclass(frozen=True)
@@ -39,95 +45,117 @@ class Graph:
     nodes: DataFrame
     size: int
 
+    @classmethod
+    def stored(cls, nodes: DataFrame, size: int) -> Graph:
+        blocks = _blocks(size)
+        placed = nodes.selectExpr("node", "unit", "links", f"node % {blocks} AS block")
+        return cls(bucketed(placed, "index", "block", min(blocks, _MAX_BUCKETS)), size)
+
     def search(self, queries: DataFrame, beam: int) -> DataFrame:
         """The final beam of each ``query`` with a ``unit`` vector, as ``nodes``, best first.
 
         A search starts from some random nodes, and from the query's ``own`` node if it has one.
         """
         drawn = f"transform(sequence(1, {_ENTRY_NODES}), i -> pmod(xxhash64(unit, i), {self.size}))"
+        entries = f"transform({drawn}, node -> node * 2) || array(own * 2, own * 2 + 1)"
         state = queries.selectExpr(
             "query",
             "unit",
             "CAST(array() AS array<long>) AS nodes",
             "CAST(array() AS array<float>) AS scores",
-            f"array_distinct(array_compact(array_append({drawn}, own))) AS seen",
-        ).selectExpr("*", "transform(seen, node -> array(node)) AS frontier")
+            "CAST(array() AS array<boolean>) AS expanded",
+            f"transform(array_distinct(array_compact({entries})), one -> array(one)) AS requests",
+            "false AS settling",
+        )
         finished = [state.limit(0)]
-        while wanted := state.agg(F.sum(F.size(F.flatten("frontier")))).first()[0]:
+        while wanted := state.agg(F.sum(F.size(F.flatten("requests")))).first()[0]:
             after = checkpointed(self._hop(state, beam, wanted), "beams")
-            finished.append(after.where("size(frontier) = 0"))
-            state = after.where("size(frontier) > 0")
+            finished.append(after.where("size(requests) = 0"))
+            state = after.where("size(requests) > 0")
         return union_all(done.select("query", "nodes") for done in finished)
 
     def _hop(self, state: DataFrame, beam: int, wanted: int) -> DataFrame:
-        blocks = -(-self.size // _BLOCK_NODES)
-        lanes = -(-wanted // (blocks * _SCORES_PER_TASK))
+        blocks = _blocks(self.size)
         requests = state.selectExpr(
             "query",
             "unit",
             f"coalesce(get(scores, {beam - 1}), CAST(-2 AS float)) AS floor",
-            "explode(frontier) AS wanted",
-        ).selectExpr("*", f"wanted[0] % {blocks} AS block", f"pmod(hash(query), {lanes}) AS lane")
-        served = self.nodes.selectExpr(
-            "*", f"node % {blocks} AS block", f"explode(sequence(0, {lanes - 1})) AS lane"
-        )
+            "settling",
+            "explode(requests) AS wanted",
+        ).selectExpr("*", f"(wanted[0] >> 1) % {blocks} AS block")
+        served, task = self.nodes, ["block"]
+        if (lanes := -(-wanted // (blocks * _SCORES_PER_TASK))) > 1:
+            requests = requests.selectExpr("*", f"pmod(hash(query), {lanes}) AS lane")
+            served = served.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+            task.append("lane")
 
         def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
             return _answers(asked, block, blocks)
 
         answers = (
-            requests.groupBy("block", "lane")
-            .cogroup(served.groupBy("block", "lane"))
+            requests.groupBy(task)
+            .cogroup(served.groupBy(task))
             .applyInArrow(answer, _ANSWERS)
             .groupBy("query")
             .agg(F.collect_list(F.struct("nodes", "scores", "links")).alias("answers"))
         )
-        informed = state.drop("frontier").join(answers, "query", "left")
+        informed = state.drop("requests").join(answers, "query", "left")
         return informed.mapInArrow(partial(_advance, beam=beam, blocks=blocks), _STATE)
 
 
+def _blocks(size: int) -> int:
+    return -(-size // _BLOCK_NODES)
+
+
 def _answers(requests: pa.Table, block: pa.Table, blocks: int) -> pa.Table:
-    """Score the wanted nodes of one block, and send back those that can enter the asking beam."""
-    block = block.sort_by("node").combine_chunks()
-    wanted = flat_values(requests["wanted"]).astype(np.int64)
-    request, _ = members_of(list_lengths(requests["wanted"]))
+    """One block's wanted links, and those of its wanted nodes that can enter the asking beam."""
+    block, asked = block.sort_by("node"), flat_values(requests["wanted"]).astype(np.int64)
+    askers, for_links = members_of(list_lengths(requests["wanted"]))[0], asked & 1 == 1
+    wanted, asker = asked[~for_links] >> 1, askers[~for_links]
     scores = np.zeros(len(wanted), np.float32)
     if len(wanted):
         units, asking = (matrix_of(rows["unit"], np.float32) for rows in (block, requests))
-        for at in range(0, len(wanted), _BLOCK_NODES):
-            part = slice(at, at + _BLOCK_NODES)
-            scores[part] = (units[wanted[part] // blocks] * asking[request[part]]).sum(axis=1)
-    good = scores > np.asarray(requests["floor"])[request]
-    counts = np.bincount(request[good], minlength=len(requests))
+        for at in range(0, len(wanted), _SCORES_AT_ONCE):
+            part = slice(at, at + _SCORES_AT_ONCE)
+            scores[part] = (units[wanted[part] // blocks] * asking[asker[part]]).sum(axis=1)
+    good = scores > np.asarray(requests["floor"])[asker]
+    counts = np.bincount(asker[good], minlength=len(requests))
+    for_links[~for_links] = good & np.asarray(requests["settling"])[asker]
+    links = block["links"].take((asked[for_links] >> 1) // blocks)
+    link_counts = np.bincount(askers[for_links], list_lengths(links), len(requests)).astype(int)
     answers = {
         "query": requests["query"],
         "nodes": list_array(counts, wanted[good]),
         "scores": list_array(counts, scores[good]),
-        "links": list_array(counts, block["links"].chunk(0).take(wanted[good] // blocks)),
+        "links": list_array(link_counts, flat_values(links).astype(np.int64)),
     }
-    return pa.table(answers).filter(counts > 0)
+    return pa.table(answers).filter(counts + link_counts > 0)
 
 
 def _advance(batches: Iterator[pa.RecordBatch], beam: int, blocks: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [_advanced(batch.slice(at, 1), beam, blocks) for at in range(len(batch))]
-        ids = pa.list_(pa.int64())
-        kinds = (ids, pa.list_(pa.float32()), ids, pa.list_(ids))
+        kinds = *map(pa.list_, (pa.int64(), pa.float32(), pa.bool_(), pa.list_(pa.int64()))), None
         columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds, strict=True)]
-        names = ["query", "unit", "nodes", "scores", "seen", "frontier"]
+        names = ["query", "unit", "nodes", "scores", "expanded", "requests", "settling"]
         yield pa.record_batch([batch["query"], batch["unit"], *columns], names)
 
 
 def _advanced(query: pa.RecordBatch, beam: int, blocks: int) -> tuple:
-    """One query's new beam, its scores, the nodes seen, and the next frontier by block."""
-    found, found_scores, links = query["answers"].flatten().flatten()
-    held, seen = flat_values(query["nodes"]), flat_values(query["seen"])
-    nodes = np.concatenate((held, flat_values(found)))
-    scores = np.concatenate((flat_values(query["scores"]), flat_values(found_scores)))
+    """One query's new beam, its scores, which of it is expanded, and the next requests.
+
+    A node that has left the beam can't beat its floor again, so none needs to be remembered.
+    """
+    found, found_scores, links = map(flat_values, query["answers"].flatten().flatten())
+    nodes = np.concatenate((flat_values(query["nodes"]), found))
+    scores = np.concatenate((flat_values(query["scores"]), found_scores))
     best = np.lexsort((nodes, -scores))[:beam]
-    entered = best[best >= len(held)] - len(held)
-    frontier = np.setdiff1d(flat_values(links.flatten().take(entered)), seen)
-    frontier = frontier[np.argsort(frontier % blocks, kind="stable")]
-    by_block = np.split(frontier, np.flatnonzero(np.diff(frontier % blocks, prepend=-1)))[1:]
-    still_seen = np.concatenate((seen, frontier)) if len(frontier) else frontier
-    return nodes[best], scores[best], still_seen, by_block
+    brought_links = np.full(len(found), query["settling"][0].as_py())
+    expanded = np.concatenate((flat_values(query["expanded"]), brought_links))[best]
+    settling = len(nodes) - len(found) == beam and len(found) < beam
+    due = np.flatnonzero(~expanded)[: (beam + 1) // 2]
+    expanded[due] = True
+    asked = np.concatenate((np.setdiff1d(links, nodes) * 2, nodes[best[due]] * 2 + 1))
+    asked = asked[np.argsort((asked >> 1) % blocks, kind="stable")]
+    by_block = np.split(asked, np.flatnonzero(np.diff((asked >> 1) % blocks, prepend=-1)))[1:]
+    return nodes[best], scores[best], expanded, by_block, settling

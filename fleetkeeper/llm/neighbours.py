@@ -57,8 +57,8 @@ class NeighbourIndex:
             raise ValueError("a search returns at least one neighbour")
         if not self.graph.size:
             return empty_rows(queries.sparkSession, _RESULT)
-        nodes = self.members.groupBy("embedding").agg(F.min("node").alias("own"))
-        asked = lookup(_usable(queries), nodes, ["embedding"]).select(
+        nodes = self.members.groupBy("digest").agg(F.min("node").alias("own"))
+        asked = lookup(_usable(queries), nodes, ["digest"]).select(
             F.monotonically_increasing_id().alias("query"),
             F.col("vec_id").alias("query_id"),
             F.col("embedding").alias("wanted"),
@@ -79,7 +79,8 @@ class NeighbourIndex:
     def _rescored(self, asked: DataFrame, beams: DataFrame, k: int) -> DataFrame:
         """Rank the rows at the head of each beam. Of equal vectors, only k + 1 can be needed."""
         heads = beams.select("query", F.explode(F.slice("nodes", 1, 2 * k + 2)).alias("node"))
-        rows = lookup(heads, best_per(self.members, "node", k + 1, "vec_id"), ["node"], "inner")
+        needed = lookup(self.members, heads.select("node").distinct(), ["node"], "left_semi")
+        rows = lookup(heads, best_per(needed, "node", k + 1, "vec_id"), ["node"], "inner")
         scored = (
             rows.join(asked.select("query", "query_id", "wanted"), "query")
             .where("vec_id != query_id")
@@ -108,7 +109,8 @@ class NeighbourIndex:
             found = pa.record_batch({"query_id": np.repeat(ids, k), "score": best.ravel()})
             yield found.filter(np.isfinite(best.ravel()))
 
-        scores = self.members.drop("node").mapInArrow(nearest, "query_id long, score double")
+        rows = self.members.select("vec_id", "embedding")
+        scores = rows.mapInArrow(nearest, "query_id long, score double")
         return (
             best_per(scores, "query_id", k, F.desc("score"))
             .groupBy("query_id")
@@ -116,41 +118,40 @@ class NeighbourIndex:
         )
 
 
-def build_index(
-    vectors: DataFrame, degree: int = 32, settled_share: float = 0.25
-) -> NeighbourIndex:
+def build_index(vectors: DataFrame, degree: int = 32, settled_share: float = 0.1) -> NeighbourIndex:
     """Index every usable row of ``vec_id`` and ``embedding``; see :mod:`nn_descent`.
 
     A node links to its ``degree`` nearest, and to twice as many of those that link to it.
     """
     prepare_workers(vectors.sparkSession)
-    rows = _usable(vectors)
-    distinct = rows.groupBy("embedding").agg(F.min("vec_id").alias("first"))
-    numbered = with_number(range_sorted(distinct, ["first", "embedding"], "vectors"), "node")
+    rows = checkpointed(_usable(vectors), "vectors")
+    distinct = rows.groupBy("digest").agg(F.min("vec_id").alias("first"))
+    numbered = with_number(range_sorted(distinct, ["first", "digest"], "distinct"), "node")
+    members = checkpointed(lookup(rows, numbered.drop("position"), ["digest"]), "rows")
+    numbered = members.where("vec_id = first")
     size, dimensions = numbered.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    members = checkpointed(
-        lookup(rows, numbered.select("embedding", "node"), ["embedding"]), "rows"
-    )
     if not size:
         return NeighbourIndex(Graph(numbered, 0), members, 0)
     unit = _packed("embedding", dimensions, np.float32).alias("unit")
     coarse = _packed("embedding", dimensions, np.float16).alias("coarse")
     nodes = checkpointed(numbered.select("node", unit, coarse), "nodes")
-    edges = neighbour_graph(nodes, size, degree, settled_share)
-    back = best_per(edges, "other", 2 * degree, F.desc("score"), "node").select("other", "node")
-    links = edges.drop("score").union(back).groupBy("node").agg(
-        F.collect_set("other").alias("links")
-    )
-    linked = checkpointed(nodes.drop("coarse").join(links, "node", "left"), "index")
-    return NeighbourIndex(Graph(linked, size), members, dimensions)
+    graph = neighbour_graph(nodes, size, degree, settled_share)
+    edges = graph.selectExpr("node AS other", "inline(arrays_zip(links, scores)) AS (node, score)")
+    pointing_in = best_per(edges, "node", 2 * degree, F.desc("score"), "other").groupBy("node")
+    back = pointing_in.agg(F.collect_list("other").alias("back"))
+    linked = nodes.join(graph, "node").join(back, "node", "left")
+    linked = linked.withColumn("links", F.expr("sort_array(array_union(links, nvl(back, links)))"))
+    return NeighbourIndex(Graph.stored(linked, size), members, dimensions)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The distinct rows that take part. Equal vectors have an equal 128-bit ``digest``."""
     return (
         vectors.selectExpr("CAST(vec_id AS long)", "CAST(embedding AS array<double>)")
         .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
         .where("forall(embedding, x -> abs(x) < double('inf'))")
         .distinct()
+        .selectExpr("*", "struct(xxhash64(1, embedding) a, xxhash64(2, embedding) b) AS digest")
     )
 
 

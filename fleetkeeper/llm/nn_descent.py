@@ -1,16 +1,17 @@
 """NN-descent (Dong et al., 2011): a neighbour's neighbour is likely a neighbour.
 
-Every node starts with random neighbours. A round joins the graph with itself at each *pivot*: the
-nodes next to a pivot, in either direction, are neighbours of neighbours to each other. Their
-vectors are joined in, each proposes the nearest of the others, and every node keeps the best of
-its old and proposed neighbours. A pivot introduces a bounded number of nodes per round, drawn anew
-each time, so the work is linear in the nodes and no hub makes a large group.
+Every node starts with the nearest of the nodes that a few random projections put beside it. A round
+joins the graph with itself at each *pivot*: the nodes next to a pivot, in either direction, form a
+*circle* of neighbours of neighbours. Their vectors are joined in, each proposes the nearest of the
+others, and every node keeps the best of its old and proposed neighbours.
+
+A circle has a bounded number of seats, which new neighbours get first, so the work is linear in the
+nodes and no hub makes a large group. Two nodes are compared only if one of them is new at the
+pivot, and a proposal is sent only if it beats the node's farthest neighbour so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -18,40 +19,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetkeeper.llm.arrays import list_lengths, members_of
+from fleetkeeper.llm.arrays import flat_values, list_array, list_lengths, members_of
+from fleetkeeper.llm.ranking import range_sorted, with_number
 from fleetkeeper.llm.runtime import checkpointed
-from fleetkeeper.operators.frames import lookup
+from fleetkeeper.operators.frames import lookup, union_all
 
+_PROJECTIONS = 4
+_PLANES = 32
+_LEAF_NODES = 1024
 _PROPOSALS_PER_PIVOT = 2
+_SEATS_PER_GROUP = 1 << 14
+_SCORES_AT_ONCE = 1 << 18
+_MERGED_NODES = 256
+# A link, like a seat in a circle, is twice the node's number, plus 1 while it is new there.
+_LINKS = "node long, links array<long>, scores array<float>"
+_UNSCORED = -2
 
 
 def neighbour_graph(nodes: DataFrame, size: int, degree: int, settled_share: float) -> DataFrame:
-    """Edges ``(node, other, score)`` from each node to about its ``degree`` nearest.
+    """Each ``node`` with about its ``degree`` nearest as ``links``, and their ``scores``.
 
     ``nodes`` are numbered from 0 to ``size - 1`` and have a ``coarse`` vector of 16-bit floats.
-    The descent ends with the first round that replaces at most ``settled_share`` of the edges.
+    The descent ends with the first round that replaces at most ``settled_share`` of the links.
     """
-    vectors = nodes.select(F.col("node").alias("member"), "coarse")
-    # Each node also knows the next one, so that the first graph is connected.
-    step = f"if(draw = 0, 1, pmod(xxhash64(node, draw), {size}))"
-    edges = nodes.selectExpr("node", f"explode(sequence(0, {degree - 1})) AS draw").selectExpr(
-        "node", f"(node + {step}) % {size} AS other", "CAST(-2 AS float) AS score"
-    )
+    next_node = f"array((node + 1) % {size} * 2 + 1) AS links", f"array({_UNSCORED}F) AS scores"
+    graph = nodes.selectExpr("node", "coarse", *next_node)
+    graph = _improved(graph, _in_leaves(nodes), _LEAF_NODES, (degree + 1) // 2, degree)
     for round_no in count():
-        members = lookup(_around_pivots(edges, degree, round_no), vectors, ["member"], "inner")
-        circles = members.groupBy("pivot").agg(F.collect_list(F.struct("member", "coarse")))
-        proposals = circles.drop("pivot").mapInArrow(
-            partial(_proposals, each=_PROPOSALS_PER_PIVOT), "node long, other long, score float"
-        )
-        offered = proposals.withColumn("new", F.lit(1)).unionByName(
-            edges.where("node != other").withColumn("new", F.lit(0))
-        )
-        merged = offered.groupBy("node", "other").agg(
-            F.max("score").alias("score"), F.min("new").alias("new")
-        )
-        edges = checkpointed(best_per(merged, "node", degree, F.desc("score"), "other"), "graph")
-        if (edges.agg(F.avg("new")).first()[0] or 0) <= settled_share:
-            return edges.drop("new")
+        seats = _around_pivots(graph, (degree + 1) // 2, round_no)
+        aged = graph.withColumn("links", F.expr("transform(links, link -> link & ~1)"))
+        graph = _improved(aged, seats, degree + 2, _PROPOSALS_PER_PIVOT, degree)
+        new = graph.selectExpr("explode(links) AS link").agg(F.expr("avg(link & 1)")).first()[0]
+        if (new or 0) <= settled_share:
+            return graph.selectExpr("node", "transform(links, own -> own >> 1) AS links", "scores")
 
 
 def best_per(rows: DataFrame, key: str, wanted: int, *order: Column | str) -> DataFrame:
@@ -69,37 +69,102 @@ def matrix_of(packed: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(data, kind).reshape(len(packed), -1)
 
 
-def _around_pivots(edges: DataFrame, degree: int, round_no: int) -> DataFrame:
-    pointing_in = best_per(edges, "other", degree, F.xxhash64("node", "other", F.lit(round_no)))
-    return (
-        edges.selectExpr("node AS pivot", "other AS member")
-        .union(pointing_in.select("other", "node"))
-        .union(edges.select("node").distinct().select("node", "node"))
-    )
-
-
-def _proposals(batches: Iterator[pa.RecordBatch], each: int) -> Iterator[pa.RecordBatch]:
-    """For every member of every circle around a pivot, the nearest other members."""
-    for batch in batches:
-        members, coarse = batch.column(0).flatten().flatten()
-        circle, _ = members_of(list_lengths(batch.column(0)))
-        members = np.asarray(members)
-        order = np.lexsort((members, circle))
-        repeated = (np.diff(members[order], prepend=-1) == 0) & (np.diff(circle, prepend=-1) == 0)
-        order = order[~repeated]
-        circle, seat = members_of(np.bincount(circle[order]))
-        vectors = matrix_of(coarse, np.float16)[order].astype(np.float32)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-
-        seats = np.arange(seat.max() + 1)
-        seated = np.full((len(batch), len(seats)), -1)
-        table = np.zeros((*seated.shape, vectors.shape[1]), np.float32)
-        seated[circle, seat], table[circle, seat] = members[order], vectors
-        scores = (table @ table.mT)[circle, seat]
-        scores[(seated[circle] < 0) | (seats == seat[:, None])] = -np.inf
+def _in_leaves(nodes: DataFrame) -> DataFrame:
+    """Seat nodes together that lie on the same sides of random planes, once per projection."""
+
+    @F.arrow_udf("array<long>")
+    def sides(coarse: pa.Array) -> pa.Array:
+        vectors = matrix_of(coarse, np.float16).astype(float)
+        planes = np.random.default_rng(0).normal(size=(vectors.shape[1], _PROJECTIONS * _PLANES))
+        codes = (vectors @ planes > 0).reshape(-1, _PLANES) @ (1 << np.arange(_PLANES))
+        return list_array(np.full(len(coarse), _PROJECTIONS), codes)
+
+    coded = nodes.select("node", F.posexplode(sides("coarse")).alias("projection", "code"))
+    placed = with_number(range_sorted(coded, ["projection", "code", "node"], "projected"), "place")
+    return placed.selectExpr(f"place DIV {_LEAF_NODES} AS circle", "node * 2 + 1 AS seat")
+
+
+def _around_pivots(graph: DataFrame, each_way: int, round_no: int) -> DataFrame:
+    """Seat each pivot with some of its neighbours, and some of the nodes whose neighbour it is."""
+
+    def turn(seat: str, pivot: str) -> str:
+        return f"pmod(hash({seat}, {pivot}, {round_no}), 256) - ({seat} & 1) * 256"
+
+    in_turn = f"sort_array(transform(links, link -> struct({turn('link', 'node')}, link AS seat)))"
+    outward = f"explode(array_append(slice({in_turn}.seat, 1, {each_way}), node * 2)) AS seat"
+    edges = graph.selectExpr("node", "explode(links) AS link")
+    inward = edges.selectExpr("link >> 1 AS circle", "node * 2 + (link & 1) AS seat")
+    inward = best_per(inward, "circle", each_way, F.expr(turn("seat", "circle")), "seat")
+    return graph.selectExpr("node AS circle", outward).union(inward)
+
+
+def _improved(graph: DataFrame, seats: DataFrame, widest: int, each: int, degree: int) -> DataFrame:
+    """The graph after every node has been proposed the ``each`` nearest in each of its circles."""
+
+    def propose(members: pa.Table) -> pa.Table:
+        return _proposals(members, each, degree)
+
+    def merge(offers: pa.Table) -> pa.Table:
+        own = offers.filter(offers["coarse"].is_valid()).sort_by("node")
+        owner = np.repeat(np.asarray(offers["node"]), list_lengths(offers["links"]))
+        found = owner, flat_values(offers["links"]), flat_values(offers["scores"])
+        best = _best_links(np.asarray(own["node"]), *found, degree)
+        return best.append_column("coarse", own["coarse"])
+
+    vectors = graph.selectExpr("node", "coarse", f"get(scores, {degree - 1}) AS floor")
+    members = lookup(seats.selectExpr("*", "seat >> 1 AS node"), vectors, ["node"], "inner")
+    group = f"circle DIV {-(-_SEATS_PER_GROUP // widest)} AS group"
+    proposals = members.selectExpr("* EXCEPT (node)", group).groupBy("group")
+    offers = union_all([graph, proposals.applyInArrow(propose, _LINKS)])
+    by_node = offers.selectExpr("*", f"node DIV {_MERGED_NODES} AS group").groupBy("group")
+    return checkpointed(by_node.applyInArrow(merge, f"{_LINKS}, coarse binary"), "graph")
+
+
+def _proposals(members: pa.Table, each: int, degree: int) -> pa.Table:
+    """For every member of some circles, the nearest other members that beat its floor."""
+    nodes, is_new = np.divmod(np.asarray(members["seat"]), 2)
+    floors = np.asarray(members["floor"].fill_null(_UNSCORED))
+    units = matrix_of(members["coarse"], np.float16).astype(np.float32)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    circles, found = _circles(np.asarray(members["circle"]), np.asarray(members["seat"])), []
+    width = circles.shape[1]
+    for rows in np.array_split(circles, -(-circles.size * width // _SCORES_AT_ONCE)):
+        table, is_old = units[rows], is_new[rows] == 0
+        scores = table @ np.ascontiguousarray(table.mT)
+        needless = is_old[:, :, None] & is_old[:, None, :] | (rows < 0)[:, None, :]
+        np.copyto(scores, -np.inf, where=needless | np.eye(width, dtype=bool))
+        circle, place = np.nonzero(rows >= 0)
         for _ in range(each):
-            nearest = scores.argmax(axis=1)
-            at = np.arange(len(scores)), nearest
-            found = {"node": members[order], "other": seated[circle, nearest], "score": scores[at]}
-            yield pa.record_batch(found).filter(np.isfinite(scores[at]))
+            at = circle, place, scores.argmax(axis=2)[circle, place]
+            member, other, score = rows[circle, place], rows[circle, at[2]], scores[at]
+            better = score > floors[member]
+            found.append((nodes[member[better]], nodes[other[better]] * 2 + 1, score[better]))
             scores[at] = -np.inf
+    owners, links, scores = map(np.concatenate, zip(*found))
+    return _best_links(np.unique(owners), owners, links, scores, degree)
+
+
+def _circles(circles: np.ndarray, seats: np.ndarray) -> np.ndarray:
+    """One line per circle with its members' rows, each node once, filled up with -1."""
+    rows = np.lexsort((seats, circles))
+    rows = rows[np.diff(circles[rows], append=-1) | np.diff(seats[rows] >> 1, append=-1) != 0]
+    line, place = members_of(np.unique(circles[rows], return_counts=True)[1])
+    lines = np.full((line[-1] + 1, place.max() + 1), -1)
+    lines[line, place] = rows
+    return lines
+
+
+def _best_links(
+    nodes: np.ndarray, owners: np.ndarray, links: np.ndarray, scores: np.ndarray, degree: int
+) -> pa.Table:
+    """The best links of each of the sorted ``nodes``. One that is offered again isn't new."""
+    order = np.lexsort((links, owners))
+    order = order[owners[order] != links[order] >> 1]
+    owners, links = np.searchsorted(nodes, owners[order]), links[order]
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(links >> 1, prepend=-1))
+    owners, links = owners[firsts], links[firsts]
+    scores = np.maximum.reduceat(scores[order], firsts)
+    offered = np.bincount(owners, minlength=len(nodes))
+    best = np.lexsort((-scores, owners))[members_of(offered)[1] < degree]
+    lists = (list_array(np.minimum(offered, degree), values[best]) for values in (links, scores))
+    return pa.table([nodes, *lists], ["node", "links", "scores"])

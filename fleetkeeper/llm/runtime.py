@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import io
+import threading
+import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 from weakref import WeakSet
@@ -18,6 +21,8 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_settings_lock = threading.Lock()
+_releasing: dict[SparkSession, tuple[int, str]] = {}
 
 
 def checkpointed(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
@@ -26,19 +31,45 @@ def checkpointed(rows: DataFrame, label: str, compression: str | None = None) ->
     The table survives lost executors, so the shuffles that led to it are never needed again.
     Spark is told to release them at once; the disk of a long job then holds one step at a time.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, label, compression)
+
+
+def bucketed(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Like `checkpointed`, but later joins and groupings by ``key`` don't shuffle the table."""
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    with _releasing_shuffles(spark):
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label))
+    stored = spark.table(name)
+    # Only a catalog entry can tell Spark of buckets. The frame and the files outlive it.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch a session's setting on while any thread needs it, and then back to what it was."""
+    with _settings_lock:
+        users, before = _releasing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _releasing[spark] = users + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        with _settings_lock:
+            users, before = _releasing.pop(spark)
+            if users > 1:
+                _releasing[spark] = users - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors' Python workers, and bound the batches that they get.
 
     A worker needs some tens of times a batch's bytes. A limit that the session has set is kept.
+    Otherwise ours stays in the session, since it must hold whenever the lazy result is computed.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "1m")

@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from fleetkeeper.llm import queries
+from fleetkeeper.llm import graph_search, nn_descent, queries
 from fleetkeeper.llm.neighbours import build_index
-from tests.llm.support import frame, with_clashing
+from tests.llm.support import frame, plan_of, with_clashing
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -70,3 +70,20 @@ def test_too_few_rows_give_no_neighbours(spark, rows):
     given = frame(spark, rows, SCHEMA)
     index = build_index(given)
     assert index.search(given, k=5).count() == index.search(given.limit(0), k=5).count() == 0
+
+
+def test_small_blocks_lanes_and_a_hub_lose_no_recall(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "_BLOCK_COMPONENTS", 100 * 200)
+    monkeypatch.setattr(graph_search, "_BLOCK_NODES", 100)
+    monkeypatch.setattr(graph_search, "_SCORES_PER_TASK", 300)
+    # In so many dimensions, the centre of a cloud is the nearest neighbour of all its points.
+    matrix = 1 + np.random.default_rng(0).normal(size=(500, 200))
+    matrix[1] = 1
+    vectors = dict(enumerate(matrix.tolist()))
+    rows = frame(spark, vectors.items(), SCHEMA)
+    index = build_index(rows, degree=12)
+    assert "Exchange" not in plan_of(index.graph.nodes.groupBy("block").count())
+    assert not spark.catalog.listTables(pattern="buckets_*")
+    found = index.search(rows.where("vec_id % 50 = 0"), k=3).collect()
+    assert recall_of(found, vectors, range(0, 500, 50), 3) >= 0.9
+    assert {row.vec_id for row in found if row.rank == 1} == {1}
