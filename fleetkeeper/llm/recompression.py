@@ -9,22 +9,29 @@ Every symbol carries its *context*: the words that decided that it forms. Wherev
 occur, the symbol occurs too. A window of words picks as its *anchor* a high-level symbol whose
 context lies inside it, so equal windows always pick the same anchor, and neighbouring windows
 mostly do. A collision of names can make unequal windows share an anchor, but can't part equal ones.
+
+The highest symbols whose contexts lie inside a window spell it out: long ones in its interior, and
+shorter ones down to words at its edges. Two windows are equal exactly if these runs of symbols are.
+A window's *signature* hashes that run, as a polynomial in the symbols' places.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
 
-from fleetkeeper.llm.arrays import combine
+from fleetkeeper.llm.arrays import combine, members_of, offsets_of
 
 # A symbol of this many words is rare enough. Among such, the one that serves most windows wins.
 _ENOUGH_WORDS = 8
 # An anchor holds that preference above the bits of its symbol's name.
 _PREFERENCE_BITS = 10
+# Any odd number with well-mixed bits can be the base of the signatures.
+_BASE = 0xD1342543DE82EF95
 
 
 class Symbols(NamedTuple):
@@ -40,20 +47,35 @@ class Symbols(NamedTuple):
         return Symbols(*(values[places] for values in self))
 
 
-def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of the window that starts at each of the hashed ``words``.
+# The symbols after a step, and each one's first and last part among those before it.
+Merged = tuple[Symbols, np.ndarray, np.ndarray]
+
+
+class Windows(NamedTuple):
+    anchors: np.ndarray
+    signatures: np.ndarray
 
-    An anchor depends on its window's words alone, so several texts may be laid end to end.
-    Entries for windows that run past the end have no meaning.
+
+def parse_windows(words: np.ndarray, window: int) -> Windows:
+    """The anchor and the signature of the window that starts at each of the hashed ``words``.
+
+    Both depend on the window's words alone, so several texts may be laid end to end. Entries for
+    windows that run past the end have no meaning.
     """
     # Row k holds offers that are valid for 2 ** k windows from their column on.
     offers = np.zeros((window.bit_length(), len(words)), np.uint64)
     offers[0] = words >> _PREFERENCE_BITS
-    for symbols in _new_symbols(words, window):
+    # What the signature gains from each window to the next, at first by its words alone.
+    powers, steps = _powers(_BASE, len(words)), np.zeros(len(words) + 1, np.uint64)
+    steps[1:] -= words * powers
+    np.add.at(steps, np.maximum(np.arange(len(words)) + 1 - window, 0), words * powers)
+    for symbols, gains in _new_symbols(words, window, powers):
         first = np.maximum(symbols.context_end - window, 0)
         windows = symbols.context_start + 1 - first
         fits = np.flatnonzero(windows > 0)
         symbols, first, windows = symbols.take(fits), first[fits], windows[fits]
+        np.add.at(steps, first, gains[fits])
+        np.subtract.at(steps, first + windows, gains[fits])
         height = np.minimum(symbols.end - symbols.start, _ENOUGH_WORDS)
         slack = np.minimum(window - (symbols.context_end - symbols.context_start), 63)
         preference = (height * 64 + slack).astype(np.uint64)
@@ -65,24 +87,36 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
         wide, narrow, half = offers[row], offers[row - 1], 1 << row - 1
         np.maximum(narrow, wide, out=narrow)
         np.maximum(narrow[half:], wide[:-half], out=narrow[half:])
-    return offers[0]
+    return Windows(offers[0], np.cumsum(steps[:-1]) * _powers(pow(_BASE, -1, 1 << 64), len(words)))
+
 
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
 
-def _new_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
+
+def _new_symbols(
+    words: np.ndarray, window: int, powers: np.ndarray
+) -> Iterator[tuple[Symbols, np.ndarray]]:
     """The symbols that each step creates, until the average one is a third of a window long.
 
-    A round leaves three quarters of the symbols.
+    With each comes what a signature gains when it replaces its parts. A round leaves three quarters
+    of the symbols.
     """
     start = np.arange(len(words), dtype=np.int32)
     symbols = Symbols(words, start, start + 1, start, start + 1)
     for round_no in range(ceil(log(window / 3, 4 / 3)) if len(words) else 0):
-        symbols, created = _name_runs(symbols, words)
-        yield created
-        symbols, created = _name_pairs(symbols, round_no)
-        yield created
-
-
-def _name_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, Symbols]:
+        for step in (partial(_name_runs, words=words), partial(_name_pairs, round_no=round_no)):
+            parts, (symbols, first, last) = symbols, step(symbols)
+            new = np.flatnonzero(last > first)
+            created, sizes = symbols.take(new), (last - first + 1)[new]
+            owner, place = members_of(sizes)
+            part = first[new][owner] + place
+            replaced = parts.name[part] * powers[parts.start[part]]
+            gains = created.name * powers[created.start]
+            yield created, gains - np.add.reduceat(replaced, offsets_of(sizes)[:-1])
+
+
+def _name_runs(symbols: Symbols, words: np.ndarray) -> Merged:
     """Replace runs. A run's end mostly shows in the very next word, else in the next symbol."""
     name, start, end = symbols[:3]
     first_word, last_word = words[start], words[end - 1]
@@ -94,10 +128,10 @@ def _name_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, Symbols]:
     merged, first, last = _merged(widened, name[1:] == name[:-1])
     runs = np.flatnonzero(last > first)
     merged.name[runs] = combine(merged.name[runs], (last - first)[runs])
-    return merged, merged.take(runs)
+    return merged, first, last
 
 
-def _name_pairs(symbols: Symbols, round_no: int) -> tuple[Symbols, Symbols]:
+def _name_pairs(symbols: Symbols, round_no: int) -> Merged:
     """Replace left-right pairs. A symbol's fate hangs on the one neighbour that it faces."""
     is_right = combine(symbols.name, round_no).view(np.int64) < 0
     faces_back, faces_ahead = is_right[1:], ~is_right[:-1]
@@ -105,7 +139,7 @@ def _name_pairs(symbols: Symbols, round_no: int) -> tuple[Symbols, Symbols]:
     merged, first, last = _merged(widened, faces_back & faces_ahead)
     pairs = np.flatnonzero(last > first)
     merged.name[pairs] = combine(merged.name[pairs], symbols.name[last[pairs]])
-    return merged, merged.take(pairs)
+    return merged, first, last
 
 
 def _widened(symbols: Symbols, looks_back: np.ndarray, looks_ahead: np.ndarray) -> Symbols:
@@ -120,8 +154,8 @@ def _widened(symbols: Symbols, looks_back: np.ndarray, looks_ahead: np.ndarray)
     return symbols._replace(context_start=new_low, context_end=new_high)
 
 
-def _merged(symbols: Symbols, joined: np.ndarray) -> tuple[Symbols, np.ndarray, np.ndarray]:
-    """Merge across the ``joined`` borders. Also gives each result's first and last member."""
+def _merged(symbols: Symbols, joined: np.ndarray) -> Merged:
+    """Merge across the ``joined`` borders."""
     first = np.flatnonzero(np.concatenate(([True], ~joined)))
     last = np.append(first[1:], len(symbols.name)) - 1
     merged = symbols.take(first)._replace(end=symbols.end[last])

@@ -3,35 +3,35 @@
 1. Recompression gives every window of words an anchor, a high-level symbol that equal windows
    share. Consecutive windows with one anchor form a *stretch*, which is all that gets shuffled.
 2. An anchor found in several documents reveals a possible repeat. Other stretches are done with.
-3. A stretch whose words also form a stretch of an earlier document is verified as a whole. This
-   settles the inside of every long repeat, however often it is copied.
+3. A stretch whose run of symbols also forms a stretch of an earlier document is verified as a
+   whole. This settles the inside of every long repeat, however often it is copied.
 4. Where an anchor occurs in differing stretches, as at the edges of a repeat, the first document
-   with each variant has its windows compared one by one.
+   with each variant has its windows' runs of symbols compared one by one.
 
-Words are compared by a 128-bit BLAKE2 digest. Every step is a partial minimum and a join that
-Spark can split, so no task gathers the occurrences of a passage, and no pairs are formed.
+Runs of symbols count as equal if they agree in the anchor's 54-bit name and in their 64-bit
+signature. Every step is a partial minimum and a join that Spark can split, so no task gathers the
+occurrences of a passage, and no pairs are formed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetkeeper.llm.arrays import Words, is_space, list_lengths, members_of
+from fleetkeeper.llm.arrays import Words, combine, is_space, list_lengths, members_of, offsets_of
 from fleetkeeper.llm.corpus import document_key, other_columns, text_or_empty
-from fleetkeeper.llm.recompression import window_anchors
+from fleetkeeper.llm.recompression import parse_windows
 from fleetkeeper.llm.runtime import checkpointed, prepare_workers
 from fleetkeeper.operators.frames import lookup
 
 _KEY = "doc_id long, text_hash long"
-_DIGEST = ["digest_high", "digest_low"]
-_WINDOWS = f"{_KEY}, first int, windows int, digest_high long, digest_low long"
+_SYMBOLS = ["anchor", "signature"]
+_WINDOWS = f"{_KEY}, first int, windows int, anchor long, signature long"
 _CUT = pa.struct(
     {
         "text": pa.string(),
@@ -81,21 +81,19 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """Ranges of windows, by ``first`` and number of ``windows``, that earlier documents hold."""
     texts = texts.where("key.id IS NOT NULL")
-    parsed = texts.mapInArrow(partial(_stretches, window=window), f"{_WINDOWS}, anchor long")
+    parsed = texts.mapInArrow(partial(_stretches, window=window), _WINDOWS)
     stretches = checkpointed(parsed, "stretches")
     shared = (
         stretches.groupBy("anchor")
         .agg(
             F.expr("min(doc_id) < max(doc_id) AS shared"),
-            F.expr("min(digest_high) < max(digest_high) AS varied"),
+            F.expr("min(signature) < max(signature) AS varied"),
         )
         .where("shared")
         .drop("shared")
     )
     suspects = lookup(stretches, checkpointed(shared, "anchors"), ["anchor"], "inner")
-    judged = checkpointed(
-        _with_repeated(checkpointed(suspects.drop("anchor"), "suspects")), "judged"
-    )
+    judged = checkpointed(_with_repeated(checkpointed(suspects, "suspects")), "judged")
 
     unsettled = checkpointed(_by_document(judged.where("varied AND NOT repeated")), "unsettled")
     single = lookup(texts, unsettled, ["key"], "inner").mapInArrow(
@@ -106,8 +104,8 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _with_repeated(passages: DataFrame) -> DataFrame:
-    owners = passages.groupBy(*_DIGEST).agg(F.min("doc_id").alias("owner"))
-    owned = lookup(passages, owners, _DIGEST)
+    owners = passages.groupBy(*_SYMBOLS).agg(F.min("doc_id").alias("owner"))
+    owned = lookup(passages, owners, _SYMBOLS)
     return owned.withColumn("repeated", F.expr("owner < doc_id")).drop("owner")
 
 
@@ -121,40 +119,38 @@ def _stretches(batches: Batches, window: int) -> Batches:
     for batch in batches:
         words = Words(batch["text"])
         row, first = members_of(np.maximum(words.counts() - window + 1, 0))
-        anchors = window_anchors(words.hashes(), window)[words.first[row] + first]
+        parsed = parse_windows(_names(words), window)
+        anchors, signatures = (values[words.first[row] + first] for values in parsed)
         begins = np.flatnonzero((first == 0) | (anchors != np.roll(anchors, 1)))
         windows = np.diff(begins, append=len(row))
-        found = _passages(batch, words, row[begins], first[begins], windows, window)
-        yield found.append_column("anchor", pa.array(anchors[begins].view(np.int64)))
+        signature = np.add.reduceat(combine(signatures, members_of(windows)[1]), begins)
+        yield _passages(batch, row[begins], first[begins], windows, anchors[begins], signature)
 
 
 def _single_windows(batches: Batches, window: int) -> Batches:
+    """Parse the listed stretches again. They hold all that their windows' symbols depend on."""
     for batch in batches:
-        listed = batch["stretches"].flatten()
-        row, _ = members_of(list_lengths(batch["stretches"]))
-        stretch, step = members_of(np.asarray(listed.field("windows")))
-        first = np.asarray(listed.field("first"))[stretch] + step
-        yield _passages(
-            batch, Words(batch["text"]), row[stretch], first, np.ones_like(step), window
-        )
+        words, (row, _) = Words(batch["text"]), members_of(list_lengths(batch["stretches"]))
+        first, windows = map(np.asarray, batch["stretches"].flatten().flatten())
+        stretch, step = members_of(windows + window - 1)
+        parsed = parse_windows(_names(words)[(words.first[row] + first)[stretch] + step], window)
+        stretch, step = members_of(windows)
+        symbols = (values[offsets_of(windows + window - 1)[stretch] + step] for values in parsed)
+        yield _passages(batch, row[stretch], first[stretch] + step, np.ones_like(step), *symbols)
+
+
+def _names(words: Words) -> np.ndarray:
+    """With its length, a word's name also tells it from the same word with NULs after it."""
+    return combine(words.hashes(), words.lengths())
 
 
 def _passages(
-    batch: pa.RecordBatch,
-    words: Words,
-    row: np.ndarray,
-    first: np.ndarray,
-    windows: np.ndarray,
-    window: int,
+    batch: pa.RecordBatch, row: np.ndarray, first: np.ndarray, windows: np.ndarray, *symbols
 ) -> pa.RecordBatch:
-    """Ranges of windows in the batch's texts, each with the digest of all the words it covers."""
-    data, start = words.data.tobytes(), words.first[row] + first
-    spans = zip(words.starts[start].tolist(), words.starts[start + windows + window - 1].tolist())
-    digests = b"".join([blake2b(data[a:b], digest_size=16).digest() for a, b in spans])
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    doc_id, text_hash = batch["key"].take(row).flatten()
-    columns = [doc_id, text_hash, first.astype(np.int32), windows.astype(np.int32), high, low]
-    return pa.record_batch(columns, ["doc_id", "text_hash", "first", "windows", *_DIGEST])
+    """Ranges of windows in the batch's texts, each with its anchor and signature."""
+    places = first.astype(np.int32), windows.astype(np.int32)
+    columns = [*batch["key"].take(row).flatten(), *places, *(s.view(np.int64) for s in symbols)]
+    return pa.record_batch(columns, ["doc_id", "text_hash", "first", "windows", *_SYMBOLS])
 
 
 def _cut(text: bytes | None, n_words: int, stretches: list[dict] | None, window: int) -> tuple:

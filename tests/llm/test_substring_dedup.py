@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from fleetkeeper.llm import queries
 from fleetkeeper.llm.arrays import combine
-from fleetkeeper.llm.recompression import window_anchors
+from fleetkeeper.llm.recompression import parse_windows
 from fleetkeeper.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, with_clashing, words_of
 from tests.support import bag
@@ -20,6 +20,10 @@ PERIODIC = st.lists(
 ).map(lambda pieces: [letter for period, times in pieces for letter in period * times])
 
 
+def parsed(letters, window):
+    return list(zip(*parse_windows(combine(np.array(letters, np.uint64), 1), window)))
+
+
 def kept_by_brute_force(rows, window):
     texts = [(doc_id, words_of(text)) for doc_id, text in rows]
     owner = {}
@@ -43,17 +47,23 @@ def assert_equals_brute_force(spark, rows, window):
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(PERIODIC, PERIODIC, PERIODIC, st.sampled_from([1, 4, 9, 20, 50]))
-def test_an_anchor_depends_on_its_window_alone(before, passage, after, window):
-    def anchors(letters):
-        return window_anchors(combine(np.array(letters, np.uint64), 1), window).tolist()
-
+def test_anchor_and_signature_depend_on_their_window_alone(before, passage, after, window):
     windows = max(len(passage) - window + 1, 0)
-    assert anchors(before + passage + after)[len(before) :][:windows] == anchors(passage)[:windows]
+    inside = parsed(before + passage + after, window)[len(before) :]
+    assert inside[:windows] == parsed(passage, window)[:windows]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(PERIODIC, st.sampled_from([1, 4, 9, 20, 50]))
+def test_windows_have_equal_signatures_exactly_if_their_words_are_equal(letters, window):
+    spelled = [tuple(letters[at : at + window]) for at in range(len(letters) - window + 1)]
+    signatures = [signature for _, signature in parsed(letters, window)][: len(spelled)]
+    assert len(set(spelled)) == len(set(signatures)) == len(set(zip(spelled, signatures)))
 
 
 def test_anchors_are_sparse_and_rare():
     words = combine(np.random.default_rng(0).integers(0, 1000, 50_000, np.uint64), 1)
-    anchors = window_anchors(words, 50)[:-49]
+    anchors = parse_windows(words, 50).anchors[:-49]
     stretches = 1 + np.count_nonzero(np.diff(anchors))
     assert stretches < len(words) / 12
     assert len(np.unique(anchors)) > 0.99 * stretches
@@ -83,6 +93,7 @@ def test_odd_long_and_repeated_rows(spark):
     rows += [
         (21, passage), (21, passage), (21, f"y y {passage} z"), (30, long), (31, f"a {long} b")
     ]
+    rows += [(40, passage.replace(".", ".\0"))]
     assert_equals_brute_force(spark, rows, 50)
 
 
