@@ -72,10 +72,11 @@ def usual_vocabulary(folder: str | None = None) -> dict[bytes, int]:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 40 shards of near-equal bytes."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return shard_documents(documents, SHARDS).select(
+    checksum = F.crc32(text_or_empty()).alias("text_crc32")
+    return shard_documents(documents, SHARDS, keep=["doc_id", checksum]).select(
         "doc_id",
         "size",
-        F.crc32(text_or_empty()).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -31,15 +31,21 @@ _CELLS_BESIDE_CUT = 4
 _SPLIT_BITS = 5
 
 
-def shard_documents(documents: DataFrame, shards: int, tolerance: float = 0.0) -> DataFrame:
+def shard_documents(
+    documents: DataFrame,
+    shards: int,
+    tolerance: float = 0.0,
+    keep: Sequence[Column | str] | None = None,
+) -> DataFrame:
     """Shard documents by bytes, keeping equal texts together; see :func:`assign_shards`.
 
-    A document's size is the UTF-8 length of its text plus 16, and a null text counts as empty.
-    Groups are ordered by the digest of their text, which also shuffles the corpus.
+    A document's size is the UTF-8 length of its text plus 16, and a null text counts as empty. A
+    very long text counts in full and is never split. Groups are ordered by the digest of their
+    text, which also shuffles the corpus.
     """
     text = text_or_empty()
-    size = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
-    return assign_shards(documents, shards, size, F.unhex(F.sha2(text, 256)), ["doc_id"], tolerance)
+    size, group = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES, F.unhex(F.sha2(text, 256))
+    return assign_shards(documents, shards, size, group, ["doc_id"], tolerance, keep)
 
 
 def assign_shards(
@@ -49,6 +55,7 @@ def assign_shards(
     group: Column,
     order_in_group: Sequence[Column | str],
     tolerance: float = 0.0,
+    keep: Sequence[Column | str] | None = None,
 ) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot``, the gapless place in the shard, both from 0.
 
@@ -59,11 +66,12 @@ def assign_shards(
 
     Every row comes back once, repeated rows in neighbouring slots; no rows give no rows. A size
     that is null or below 1 counts as 1. Input columns named like the new ones are replaced.
+    With ``keep``, only those columns are sorted and returned, which spares moving the texts.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     packed = rows.select(
-        F.struct(*other_columns(rows, ("size", "shard", "slot"))).alias("row"),
+        F.struct(*(keep or other_columns(rows, ("size", "shard", "slot")))).alias("row"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
         group.alias("group"),
         F.struct(*order_in_group).alias("tie"),
@@ -86,7 +94,8 @@ def assign_shards(
 def write_shards(sharded: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write a new folder ``shard=N`` per shard, whose files hold its rows in slot order.
 
-    The rows of :func:`assign_shards` are already sorted, so this takes no further shuffle.
+    The rows of :func:`assign_shards` are already sorted, so this takes no further shuffle. Every
+    row is written as it is, and no rows give a folder without shards.
     """
     ordered = sharded.sortWithinPartitions("shard", "slot")
     ordered.write.format(file_format).partitionBy("shard").save(path)

@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetkeeper.llm import queries, sharding
-from tests.llm.support import ODD_TEXTS, documents, frame, plan_of, with_clashing
+from tests.llm.support import ODD_TEXTS, documents, frame, plan_of, sha256, with_clashing
 from tests.support import bag
 
 
@@ -77,8 +78,10 @@ def test_odd_rows_come_back_and_equal_texts_stay_together(spark):
     assert "Python" not in plan_of(result)
 
 
-def test_no_rows_give_no_rows(spark):
-    assert sharding.shard_documents(documents(spark, []), 3).count() == 0
+def test_no_rows_give_no_rows_and_no_shards(spark, tmp_path):
+    sharded = sharding.shard_documents(documents(spark, []), 3)
+    sharding.write_shards(sharded, str(tmp_path / "out"))
+    assert sharded.count() == 0 and not list((tmp_path / "out").glob("shard=*"))
 
 
 def test_shard_files_hold_their_rows_in_slot_order(spark, tmp_path):
@@ -90,7 +93,7 @@ def test_shard_files_hold_their_rows_in_slot_order(spark, tmp_path):
         assert slots == list(range(25))
 
 
-def test_the_sample_fills_forty_shards(spark, larger_sample_dir):
+def test_the_sample_fills_forty_shards_as_evenly_as_possible(spark, larger_sample_dir):
     texts = dict(r[:2] for r in queries.read_table(spark, larger_sample_dir, "documents").collect())
     found = queries.document_shards(spark, larger_sample_dir).collect()
     assert bag((r.doc_id, r.text_crc32) for r in found) == bag(
@@ -98,3 +101,12 @@ def test_the_sample_fills_forty_shards(spark, larger_sample_dir):
     )
     assert {row.shard for row in found} == set(range(40))
     assert_gapless(found)
+    groups, loads = Counter(), Counter()
+    for row in found:
+        groups[sha256(texts[row.doc_id])] += len(texts[row.doc_id].encode()) + 16
+        loads[row.shard] += row.size
+    ends = np.cumsum([0, *(groups[digest] for digest in sorted(groups))])
+    best, between = ends, ends[:, None] - ends
+    for _ in range(39):
+        best = np.where(between >= 0, np.maximum(between, best), ends[-1]).min(axis=1)
+    assert max(loads.values()) == best[-1]
