@@ -88,8 +88,8 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for; a cut sequence need not be valid UTF-8.
 
-    Null ids decode to no bytes, and a list with a null or unknown id to null. A column
-    ``decoded`` is replaced.
+    Null ids decode to no bytes, and a list with a null or unknown id to null. A list is decoded
+    whole, however long. No rows give no rows, and a column ``decoded`` is replaced.
     """
     codec = _shared_codec(rows.sparkSession, ranks)
 

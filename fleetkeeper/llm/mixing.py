@@ -74,7 +74,8 @@ def mix_sources(
 
     A null source is a source, and a null text has size 0. Repeated rows and rows without an id
     queue like any other; equal finish times go in source order. No rows give an empty mix. Other
-    columns play no part.
+    columns play no part. A very long document is taken whole or not at all, so its source may miss
+    its target by that much.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(given) < 0 or budget_share < 0 or max_epochs < 1:

@@ -43,7 +43,8 @@ class QualityModel:
 
         A score depends on the whole ``text`` and nothing else, so repeated rows get equal ones.
         Blank lines are skipped, and a null or blank text scores 0. No rows give no rows. Nothing
-        is shuffled. Input columns named like the new ones are replaced.
+        is shuffled. Input columns named like the new ones are replaced. A very long text is one
+        chain of all its lines, in linear time and memory.
         """
         prepare_workers(documents.sparkSession)
 
@@ -83,6 +84,9 @@ def fit_quality_model(
     At most ``max_documents`` labelled documents are drawn by hash, and at most ``max_lines`` of
     their lines reach the optimiser, as features; both bounds hold at every corpus size. Null and
     other labels are ignored, as are ids with both labels. Without any, every line scores 0.5.
+
+    A null or blank text has no lines to learn from, and a very long one is drawn in pieces. Each
+    repeated row of a drawn document counts. Other columns than id, text and label play no part.
     """
     prepare_workers(documents.sparkSession)
     drawn = (

@@ -33,7 +33,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that a chain of links reaches. Shingles are taken from the
-    whole text with A to Z in lower case; a shorter text is one shingle.
+    whole text with A to Z in lower case; a shorter text is one shingle, and a very long one counts
+    with all of its own, in linear time and memory.
 
     Null and blank texts have fingerprint 0 and link like any other. Repeated rows each get their
     row. A null id is never the smallest, so only a group without any id has a null

@@ -92,6 +92,7 @@ def test_unknown_ids_decode_to_null(spark):
     lists = [[104, 105], None, [104, None], [256], [-7], [10**6]]
     found = bpe.decode(frame(spark, zip(lists), "ids array<int>").coalesce(1), BYTES).collect()
     assert [row.decoded for row in found] == [b"hi", b"", None, None, None, None]
+    assert bpe.decode(frame(spark, [], "ids array<int>"), BYTES).count() == 0
 
 
 def test_a_vocabulary_must_hold_every_byte(spark):

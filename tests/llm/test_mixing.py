@@ -56,6 +56,27 @@ def test_targets_are_reshared_and_met(spark):
     assert bag(again) == bag(found.values())
 
 
+def test_each_document_is_taken_as_often_as_by_a_sequential_queue(spark, sample_dir):
+    table = queries.read_table(spark, sample_dir, "documents")
+    shuffled = queries.usual_mix(table).queue.where("epoch = 0").orderBy("place").collect()
+    queues, words = {}, {row.doc_id: len(words_of(row.text)) for row in table.collect()}
+    for row in shuffled:
+        queues.setdefault(row.key.source, []).append(row.doc_id)
+    sizes = {source: sum(map(words.get, own)) for source, own in queues.items()}
+    weights = {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(sorted(queues))}
+    budget = 1.5 * sum(sizes.values())
+    targets = reshared_targets(sizes, weights, budget, 2)
+    waiting, served, taken = {s: queues[s] * 2 for s in sorted(queues)}, Counter(), Counter()
+    while heads := {source: words[own[0]] for source, own in waiting.items() if own}:
+        source = min(heads, key=lambda own: Fraction(served[own] + heads[own]) / targets[own])
+        if served.total() + heads[source] > budget:
+            break
+        served[source] += heads[source]
+        taken[waiting[source].pop(0)] += heads[source]
+    found = queries.source_mix(spark, sample_dir)
+    assert bag(found, "doc_id", "taken") == bag((doc_id, taken[doc_id]) for doc_id in words)
+
+
 def test_the_stream_is_served_in_order_of_finish_time(spark):
     mix = mix_sources(frame(spark, corpus(), SCHEMA), {"hot": 3, None: 1}, budget_share=0.3)
     served, offset, finishes = Counter(), 0, []

@@ -1,13 +1,16 @@
 """The field's arithmetic equals enumeration, and the model judges unseen documents well."""
 
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetkeeper.llm import queries
 from fleetkeeper.llm.crf import Chains
+from fleetkeeper.llm.line_features import Lines
 from fleetkeeper.llm.quality_classifier import fit_quality_model
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashing
 from tests.support import bag
@@ -95,3 +98,19 @@ def test_held_out_documents_are_judged_well_without_their_labels(
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{larger_sample_dir}/documents.parquet")
     assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(scores)
+
+
+def test_a_score_is_the_length_weighted_marginal_over_all_labellings(spark, model):
+    # Weak evidence keeps the marginals away from 0 and 1, where any arithmetic would agree.
+    unsure = replace(model, feature_weights=model.feature_weights / 10)
+    texts = [f"{prose(50, n)}\n\n{junk(7 * n, n)}\n{prose(n, n)}" for n in range(1, 7)]
+    for row in unsure.score(documents(spark, enumerate(texts))).collect():
+        lines = Lines.of(pa.array([row.text]))
+        emission = lines.features(slice(0, len(lines.length))) @ unsure.feature_weights
+        for line in range(len(emission)):
+            emission[line] += unsure.word_weights[lines.word_bucket[lines.word_line == line]].mean()
+        labellings = np.array(list(product((0, 1), repeat=len(emission))))
+        steps = unsure.transition[labellings[:, :-1], labellings[:, 1:]].sum(axis=1)
+        chance = np.exp(labellings @ emission + steps)
+        expected = np.average(chance @ labellings / chance.sum(), weights=lines.length)
+        assert 0.001 < expected < 0.999 and row.score == pytest.approx(expected, abs=1e-6)

@@ -1,10 +1,22 @@
 """The compiled rules measure what plain SQL does, and each one catches its kind of junk."""
 
+import re
+import unicodedata
+from collections import Counter
+
 import pytest
 
 from fleetkeeper.llm import queries
-from fleetkeeper.llm.quality_rules import Rule, apply_rules
-from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, run_sql, with_clashing
+from fleetkeeper.llm.quality_rules import STOP_WORDS, Rule, apply_rules
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    run_sql,
+    with_clashing,
+    words_of,
+)
 from tests.support import bag
 
 CLEAN = prose(200, seed=1)
@@ -70,3 +82,33 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark, sample_dir):
     assert apply_rules(rows.limit(0)).count() == 0
     plan = plan_of(queries.rule_verdicts(spark, sample_dir))
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def kept_by_plain_python(text):
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    triples = Counter(zip(words, words[1:], words[2:]))
+    starts = [at for at in range(len(words)) if triples[tuple(words[at : at + 3])] > 1]
+    kinds = Counter(unicodedata.category(character) for character in "".join(words))
+    chars, line_chars = kinds.total(), sum(map(len, lines))
+    bullets = [line for line in lines if re.match(r"[ \t-\r]*[-*•‣◦] ", line)]
+    trailing = [line for line in lines if line.rstrip(" \t\r").endswith(("...", "…"))]
+    return (
+        len(words) >= 50
+        and 2 * len({at + step for at in starts for step in range(3)}) <= len(words)
+        and 3 * len(words) <= chars <= 12 * len(words)
+        and 10 * sum(map(text.count, "#*$%&|<>")) <= len(words)
+        and 50 * sum(word.lower() in STOP_WORDS for word in words) >= len(words)
+        and 5 * sum(count for kind, count in kinds.items() if kind[0] not in "LM") <= 2 * chars
+        and 2 * kinds["Lu"] <= chars
+        and 10 * (line_chars - sum(map(len, set(lines)))) <= 3 * line_chars
+        and 10 * len(bullets) <= 9 * len(lines)
+        and 10 * len(trailing) <= 3 * len(lines)
+    )
+
+
+def test_every_verdict_of_the_query_equals_plain_python(spark, larger_sample_dir):
+    rows = queries.read_table(spark, larger_sample_dir, "documents").collect()
+    expected = bag((row.doc_id, kept_by_plain_python(row.text)) for row in rows)
+    assert {kept for _, kept in expected} == {False, True}
+    assert bag(queries.rule_verdicts(spark, larger_sample_dir), "doc_id", "kept") == expected
