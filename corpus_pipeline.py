@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``documents`` and
 ``labels``. All but the last return the columns that they were given, extra ones included. An empty
-table stays empty. The operators' docstrings say more on nulls, ties and repeated rows.
+table stays empty, and a very long text is judged, compared, mixed and encoded whole. The
+operators' docstrings say more on nulls, ties and repeated rows.
 """
 
 from __future__ import annotations
