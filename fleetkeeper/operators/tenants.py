@@ -94,7 +94,8 @@ class IdRanges:
         lanes = "region", F.expr("length(bin(tenant_id))"), F.expr(f"tenant_id % {_ID_LANES}")
         ends = F.expr("min(tenant_id) AS low"), F.expr("max(tenant_id) AS high")
         spans: dict[str, list[Span]] = {}
-        for span in tenants.where("tenant_id IS NOT NULL").groupBy(*lanes).agg(*ends).collect():
+        known = tenants.where("region IS NOT NULL AND tenant_id IS NOT NULL")
+        for span in known.groupBy(*lanes).agg(*ends).collect():
             spans.setdefault(span.region, []).append((span.low, span.high))
         return cls({region: _cover(spans[region], ranges) for region in sorted(spans)})
 

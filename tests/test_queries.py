@@ -1,13 +1,13 @@
 """Every query with an exact result equals its plain SQL definition."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fleetkeeper.queries import all_queries, plain_sql
-from fleetkeeper.session import in_parallel
 from tests.support import assert_matches_sql
 
+SIDE_BY_SIDE = 6
 # These leave part of their result open, or SQL can't state it. Other tests check them.
 OPEN_QUERIES = {
     "add_second_index",
@@ -21,12 +21,26 @@ OPEN_QUERIES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(all_queries().keys() - OPEN_QUERIES))
-def test_query_equals_its_sql(spark, name, sample_dir, odd_dir, empty_dir):
-    def compare(data_dir):
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected queries' comparisons. On small tables a query mostly waits, so several run."""
+
+    def compare(name, data_dir):
         assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, plain_sql(name))
 
-    in_parallel(spark, [partial(compare, path) for path in (sample_dir, odd_dir, empty_dir)])
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        yield {
+            name: [pool.submit(compare, name, path) for path in (sample_dir, odd_dir, empty_dir)]
+            for name in (test.callspec.params["name"] for test in selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(all_queries().keys() - OPEN_QUERIES))
+def test_query_equals_its_sql(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
 
 
 def test_the_comparison_notices_a_doubled_row(spark, odd_dir):
