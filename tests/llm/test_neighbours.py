@@ -73,7 +73,7 @@ def test_too_few_rows_give_no_neighbours(spark, rows):
 
 
 def test_small_blocks_lanes_and_a_hub_lose_no_recall(spark, monkeypatch):
-    monkeypatch.setattr(nn_descent, "_BLOCK_COMPONENTS", 100 * 200)
+    monkeypatch.setattr(nn_descent, "_LEAF_NODES", 30)
     monkeypatch.setattr(graph_search, "_BLOCK_NODES", 100)
     monkeypatch.setattr(graph_search, "_SCORES_PER_TASK", 300)
     # In so many dimensions, the centre of a cloud is the nearest neighbour of all its points.
@@ -87,3 +87,14 @@ def test_small_blocks_lanes_and_a_hub_lose_no_recall(spark, monkeypatch):
     found = index.search(rows.where("vec_id % 50 = 0"), k=3).collect()
     assert recall_of(found, vectors, range(0, 500, 50), 3) >= 0.9
     assert {row.vec_id for row in found if row.rank == 1} == {1}
+
+
+def test_the_descent_finds_the_neighbours_from_a_poor_start(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "_LEAF_NODES", 2)
+    matrix = np.random.default_rng(0).normal(size=(600, 8))
+    rows = frame(spark, enumerate(matrix.tolist()), SCHEMA)
+    graph = build_index(rows, degree=12, settled_share=0.05).graph
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = np.argsort(-units @ units.T)[:, 1:6]
+    found = [len({*row.links} & {*nearest[row.node]}) for row in graph.nodes.collect()]
+    assert sum(found) >= 0.9 * nearest.size
