@@ -27,11 +27,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetkeeper.llm.arrays import (
+    bytes_of,
+    cut_at,
     flat_values,
     is_space,
     list_array,
@@ -40,13 +41,13 @@ from fleetkeeper.llm.arrays import (
     offsets_of,
 )
 from fleetkeeper.llm.corpus import text_or_empty, with_fields
+from fleetkeeper.llm.pretokens import word_starts
 from fleetkeeper.llm.runtime import prepare_workers
 
-# The pattern that cuts a text into the pieces within which bytes may merge.
+# The pattern whose matches, found by `word_starts`, are the pieces within which bytes may merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 << 20
 
-_PIECES = regex.compile(SPLIT_PATTERN)
 # The last UTF-8 bytes of the white space characters, of which U+3000 is the highest.
 _MAY_END_SPACE = [char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()]
 _ENDS_WORD = ~np.isin(range(256), _MAY_END_SPACE)
@@ -164,7 +165,8 @@ class Codec:
         return packed
 
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        split = pa.array(map(_PIECES.findall, map(bytes.decode, words)), pa.list_(pa.binary()))
+        data, bounds = bytes_of(pa.array(words, pa.binary()))
+        split = _cut(data, bounds, np.append(word_starts(data, bounds), len(data)))
         pieces = split.values.dictionary_encode()
         distinct = pa.concat_arrays(
             self._encode_pieces(pieces.dictionary.slice(at, _PIECES_AT_ONCE))
@@ -258,10 +260,12 @@ def _words(texts: pa.Array) -> pa.ListArray:
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = _ENDS_WORD[data[:-1]] & is_space(data[1:])
     cuts[bounds] = True
-    starts = np.flatnonzero(cuts).astype(np.int32)
-    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
-    return list_array(np.diff(np.searchsorted(starts, bounds)), words)
+    return _cut(data, bounds, np.flatnonzero(cuts))
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    """The parts of each string within ``bounds``. The ``cuts`` include all the bounds."""
+    return list_array(np.diff(np.searchsorted(cuts, bounds)), cut_at(data, cuts))
 
 
 def _bytes_of(strings: pa.Array) -> np.ndarray:

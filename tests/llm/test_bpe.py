@@ -61,6 +61,14 @@ def test_texts_of_one_batch_leave_each_other_alone(merges, texts, leaf_bytes):
     assert found.to_pylist() == list(map(library_for(ranks).encode_ordinary, texts))
 
 
+def test_every_character_is_split_off_as_the_library_does(codecs):
+    codec, library = codecs
+    # Whether a contraction follows tells letters, numbers and white space from all else.
+    texts = [f"a{chr(code)}'s" for code in (*range(0xD800), *range(0xE000, 0x40000))]
+    ids = codec.encode_all(pa.array(texts)).to_pylist()
+    assert not [text for text, own in zip(texts, ids) if own != library.encode_ordinary(text)]
+
+
 def test_a_huge_run_of_one_letter_is_merged_from_the_left():
     codec = bpe.Codec(BYTES | {b"aa": 256, b"aaaa": 257})
     ids = codec.encode_all(pa.array(["a" * 400_003]))
