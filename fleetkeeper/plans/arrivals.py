@@ -26,6 +26,13 @@ from fleetkeeper.sources.bundles import SOURCE_COLUMNS
 from fleetkeeper.sources.catalog import MovingTables
 from fleetkeeper.sources.layout import Layout
 from fleetkeeper.sources.store import Draft, Version
+from fleetkeeper.sources.transit import (
+    as_stored,
+    in_transit,
+    own_fields,
+    transit_layout,
+    transit_table,
+)
 
 REGION_ADDRESSES = {"US": "us.example.com", "EU": "eu.example.com"}
 # The columns of a move that its rows are joined to on their way, besides its ``request_id``.
@@ -68,7 +75,10 @@ def ready_to_leave(
     policy: Sequence[Rule] = PEOPLE_POLICY,
 ) -> DataFrame:
     """Mask the rows whose `ROUTE` asks for it, and point re-keyed settings at their new region."""
-    rows = masking.mask(rows, masking.rules_for(table, policy), F.col("mask"))
+    # A rule for the table's own account_name, say, must leave alone the one that routes the row.
+    own = own_fields(rows.schema, table)
+    rules = [found for rule in masking.rules_for(table, policy) for found in rule.on(own)]
+    rows = masking.mask(rows, rules, F.col("mask"))
     if table != SETTINGS:
         return rows
     for region, address in addresses.items():
@@ -111,7 +121,7 @@ class Landing:
     def load(
         self, table: TenantTable, arrivals: DataFrame, bounds: Bounds, by_tenant: bool = False
     ) -> Load:
-        """Merge the moves' rows, and mask those that masked tenants already have here.
+        """Merge the moves' rows `in_transit`, and mask those that masked tenants already have here.
 
         An arrival replaces the row of its key. Without a key, a row ends up stored as often as it
         arrived or was there, whichever is more.
@@ -120,24 +130,26 @@ class Landing:
         added. A table that is stored by tenant is split at the new ``bounds``. Any other is laid
         out ``by_tenant`` if that is asked, and else by region once it must be rewritten anyway.
         """
-        draft, arrivals = self._draft, _once_per_guid(arrivals, table).drop("request_id")
+        draft, table = self._draft, transit_table(table)
+        arrivals = _once_per_guid(arrivals, table).drop("request_id")
         holding = draft.folders(table.name, table.keys_of(self._targets))
-        near = [rows.where(self._near.admit(table)) for rows in draft.parts(table.name, holding)]
+        near = [self._nearby(table, rows) for rows in draft.parts(table.name, holding)]
         held = tenants.tenant_scan(union_with_defaults(near), table, self._targets)
         changing = self._changing(table, near, held, arrivals)
         replaced = changing.where("_replaced").drop("_replaced")
 
-        def merged(rows: DataFrame) -> DataFrame:
+        def merged(stored: DataFrame) -> DataFrame:
+            rows = in_transit(stored, table)
             kept = self._as_masked(table, rows, rows.schema)
             incoming = _fitted(table, arrivals, rows.schema)
             if table.keyless:
                 there = self._as_masked(table, held, rows.schema)
-                return kept.unionByName(lacking_copies(incoming, there))
-            return replace_into(kept, incoming, table.key, (), replaced)
+                return as_stored(kept.unionByName(lacking_copies(incoming, there)))
+            return as_stored(replace_into(kept, incoming, table.key, (), replaced))
 
         layout, touched = self._extent(table, changing, bounds, by_tenant)
-        before = draft.read(table.name, touched)
-        after = draft.rewrite(table.name, merged, touched, layout)
+        before = in_transit(draft.read(table.name, touched), table)
+        after = in_transit(draft.rewrite(table.name, merged, touched, layout), table)
 
         # Without a key, only its values tell whether an arrival met a stored row.
         by_value = partial(self._as_masked, table) if table.keyless else None
@@ -148,11 +160,14 @@ class Landing:
             _tagged(table, layout, after, ["rows_after"], conform),
         ]
         if untouched := sorted({*holding} - {*touched}):
-            staying = draft.read(table.name, untouched).where(self._near.admit(table))
+            staying = self._nearby(table, draft.read(table.name, untouched))
             staying = tenants.tenant_scan(staying, table, self._targets)
             evidence += [_tagged(table, layout, staying, ["rows_before", "rows_after"], by_value)]
         return Load(arrivals, replaced, self._by_tenant(table, union_all(evidence)))
 
+    def _nearby(self, table: TenantTable, stored: DataFrame) -> DataFrame:
+        return in_transit(stored.where(self._near.admit(table)), table)
+
     def _as_masked(self, table: TenantTable, rows: DataFrame, schema: StructType) -> DataFrame:
         return masking.mask_tenants(conform(rows, schema), table, self._policy, self._masked)
 
@@ -224,7 +239,8 @@ def _tagged(
     columns = [*map(quoted, table.key), *(f"true AS {name}" for name in tags)]
     if not shape:
         return rows.selectExpr(*columns)
-    shaped = (shape(rows.where(owned), part.schema) for owned, part in layout.parts())
+    parts = transit_layout(layout, table).parts()
+    shaped = (shape(rows.where(owned), part.schema) for owned, part in parts)
     return union_all(own.selectExpr(*columns, f"{row_hash(own.schema)} _hash") for own in shaped)
 
 

@@ -38,10 +38,12 @@ def by_region(tables: Version, table: TenantTable) -> Layout:
 def by_tenant(draft: Draft, table: TenantTable, ids_per_folder: int | None = None) -> Layout:
     """Store a bound for every registered tenant, and return the layout that follows the bounds.
 
-    A tenant column of text has no ranges, so such a table is laid out `by_region`.
+    A tenant column of text has no ranges, so such a table is laid out `by_region`. So is one whose
+    own columns are named like those that hold a row's range.
     """
-    fields = (field for schema in draft.layout(table.name).schemas({}) for field in schema)
-    if any(own.name == table.tenant_column and own.dataType == StringType() for own in fields):
+    fields = [field for schema in draft.layout(table.name).schemas({}) for field in schema]
+    as_text = any(f.name == table.tenant_column and f.dataType == StringType() for f in fields)
+    if as_text or {f.name.lower() for f in fields} & {f.name for f in RANGE_COLUMNS}:
         return by_region(draft, table)
     bounds = tenant_bounds(draft.read(REGISTRY), "partition_id")
     if not table.schema_name:

@@ -23,6 +23,7 @@ from fleetkeeper.operators.tenants import IdRanges, join_tenants, rekeyed, with_
 from fleetkeeper.session import in_parallel, materialize
 from fleetkeeper.sources.catalog import MovingTables, parts_in
 from fleetkeeper.sources.store import TableStore, Version
+from fleetkeeper.sources.transit import in_transit, transit_table
 
 MANIFEST = "manifest"
 TENANTS = "tenants"
@@ -37,7 +38,7 @@ Prepare = Callable[[TenantTable, DataFrame], DataFrame]
 
 
 class Bundle:
-    """A complete bundle. Besides their own columns, its rows carry the source's ``tenant_id``."""
+    """A complete bundle. Its rows are `in_transit`, and carry the source's ``tenant_id``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._content = TableStore(spark, folder).current()
@@ -101,13 +102,13 @@ class Cut:
         def parts(table: TenantTable) -> list[DataFrame]:
             wanted = near.admit(table) & self.catalog.is_active(table)
             found = parts_in(source, table.name, near.by_region, table.keys_of(self.tenants))
-            return [rows.where(wanted) for rows in found]
+            return [in_transit(rows.where(wanted), table) for rows in found]
 
         found = in_parallel(source.spark, [partial(parts, table) for table in self.catalog.stored])
         self._parts = dict(zip(self.catalog.stored, found, strict=True))
 
     def by_schema(self, table: TenantTable, prepare: Prepare) -> list[DataFrame]:
-        """The rows, joined to the columns of the tenants and prepared; one frame per schema."""
+        """The rows `in_transit`, joined to their tenants and prepared; one frame per schema."""
         joined = (join_tenants(part, table, self.tenants, "inner") for part in self._parts[table])
         return [prepare(table, rows) for rows in joined]
 
@@ -120,11 +121,12 @@ class Cut:
 
     def owners(self) -> DataFrame:
         """The table and ``tenant_id`` of at least these tenants' rows, from the source itself."""
-        return union_all(
-            with_owners(rows.select(table.key), table, self.tenants).selectExpr(*_ENTRY)
+        owned = (
+            with_owners(rows.select(transit_table(table).key), table, self.tenants)
             for table, parts in self._parts.items()
             for rows in parts
         )
+        return union_all(rows.selectExpr(*_ENTRY) for rows in owned)
 
 
 def export_bundle(
