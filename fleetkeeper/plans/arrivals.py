@@ -20,6 +20,7 @@ from fleetkeeper.operators.frames import conform, lookup, union_all, union_with_
 from fleetkeeper.operators.keyed import lacking_copies, latest_per_key, repeated, replace_into
 from fleetkeeper.operators.masking import PEOPLE_POLICY, Rule
 from fleetkeeper.plans import partitions
+from fleetkeeper.plans.mirror import Mirror
 from fleetkeeper.plans.sanitize import disconnect_webhooks, require_policy
 from fleetkeeper.session import materialize
 from fleetkeeper.sources.bundles import SOURCE_COLUMNS
@@ -39,7 +40,7 @@ REGION_ADDRESSES = {"US": "us.example.com", "EU": "eu.example.com"}
 ROUTE = ["dst_region", "dst_id", "keep_id", "mask"]
 
 _TENANT = [*TABLE_ID, "tenant_id"]
-_COUNTERS = ("rows_before", "rows_moved", "rows_replaced", "rows_after")
+_COUNTERS = ("rows_before", "rows_moved", "rows_replaced", "rows_after", "_cleared")
 
 Shaping = Callable[[DataFrame, StructType], DataFrame]
 Bounds = Callable[[], DataFrame]
@@ -107,9 +108,15 @@ def as_bounds(datasets: DataFrame) -> DataFrame:
 class Landing:
     """The destinations of some moves, into which tables can be loaded side by side."""
 
-    def __init__(self, draft: Draft, moves: DataFrame, policy: Sequence[Rule] = PEOPLE_POLICY):
+    def __init__(
+        self,
+        draft: Draft,
+        moves: DataFrame,
+        policy: Sequence[Rule] = PEOPLE_POLICY,
+        mirror: Mirror | None = None,
+    ):
         require_destination_policy(draft, policy, moves)
-        self._draft, self._policy = draft, policy
+        self._draft, self._policy, self._mirror = draft, policy, mirror
         self._targets = transfers.destinations_of(moves)
         self._masked = transfers.destinations_of(moves.where("mask"))
         self._near = tenants.IdRanges.around(self._targets)
@@ -124,7 +131,7 @@ class Landing:
         """Merge the moves' rows `in_transit`, and mask those that masked tenants already have here.
 
         An arrival replaces the row of its key. Without a key, a row ends up stored as often as it
-        arrived or was there, whichever is more.
+        arrived or was there, whichever is more. The stored rows that the ``mirror`` covers all go.
 
         Only partitions in which a stored row changes are written anew; all other arrivals are just
         added. A table that is stored by tenant is split at the new ``bounds``. Any other is laid
@@ -136,14 +143,14 @@ class Landing:
         near = [self._nearby(table, rows) for rows in draft.parts(table.name, holding)]
         held = tenants.tenant_scan(union_with_defaults(near), table, self._targets)
         changing = self._changing(table, near, held, arrivals)
-        replaced = changing.where("_replaced").drop("_replaced")
+        replaced = changing.where("_replaced").select(table.key)
 
         def merged(stored: DataFrame) -> DataFrame:
             rows = in_transit(stored, table)
-            kept = self._as_masked(table, rows, rows.schema)
+            kept = self._as_masked(table, self._spared(table, rows), rows.schema)
             incoming = _fitted(table, arrivals, rows.schema)
             if table.keyless:
-                there = self._as_masked(table, held, rows.schema)
+                there = self._as_masked(table, self._spared(table, held), rows.schema)
                 return as_stored(kept.unionByName(lacking_copies(incoming, there)))
             return as_stored(replace_into(kept, incoming, table.key, (), replaced))
 
@@ -159,6 +166,8 @@ class Landing:
             _tagged(table, layout, replaced, ["rows_replaced"], None),
             _tagged(table, layout, after, ["rows_after"], conform),
         ]
+        if self._mirror:
+            evidence += [_tagged(table, layout, changing.where("_cleared"), ["_cleared"], None)]
         if untouched := sorted({*holding} - {*touched}):
             staying = self._nearby(table, draft.read(table.name, untouched))
             staying = tenants.tenant_scan(staying, table, self._targets)
@@ -168,15 +177,21 @@ class Landing:
     def _nearby(self, table: TenantTable, stored: DataFrame) -> DataFrame:
         return in_transit(stored.where(self._near.admit(table)), table)
 
+    def _spared(self, table: TenantTable, rows: DataFrame) -> DataFrame:
+        return self._mirror.spared(table, rows) if self._mirror else rows
+
     def _as_masked(self, table: TenantTable, rows: DataFrame, schema: StructType) -> DataFrame:
         return masking.mask_tenants(conform(rows, schema), table, self._policy, self._masked)
 
     def _changing(
         self, table: TenantTable, near: Sequence[DataFrame], held: DataFrame, arrivals: DataFrame
     ) -> DataFrame:
-        """The keys of the stored rows that are going to be ``_replaced``, or else masked."""
+        """The keys of the stored rows that will be ``_replaced``, ``_cleared``, or else masked."""
         met = held.select(table.key).join(arrivals.select(table.key), table.key, "left_semi")
         changing = [met.where(F.lit(not table.keyless)).selectExpr("*", "true AS _replaced")]
+        if self._mirror:
+            cleared = self._mirror.covered(table, held.select(table.key))
+            changing.append(cleared.selectExpr("*", "true AS _cleared"))
         if rules := masking.rules_for(table, self._policy):
             unmasked = (rows.where(masking.would_change(rows, rules)) for rows in near)
             keys = union_all(rows.select(table.key) for rows in unmasked)
@@ -187,7 +202,8 @@ class Landing:
         """Tenants far from any arrival only need counting, so their rows lose their hashes."""
         owned = tenants.with_owners(evidence, table, self._targets)
         owned = owned.withColumn("_hash", F.when(self._near.admit(table), F.col("_hash")))
-        return owned.selectExpr(*_TENANT, f"{table.keyless} AS keyless", "_hash", *_COUNTERS)
+        tags = (name if name in owned.columns else f"boolean(NULL) {name}" for name in _COUNTERS)
+        return owned.selectExpr(*_TENANT, f"{table.keyless} AS keyless", "_hash", *tags)
 
     def _extent(
         self, table: TenantTable, changing: DataFrame, bounds: Bounds, by_tenant: bool
@@ -206,18 +222,24 @@ class Landing:
 
 
 def tenant_counts(loads: Iterable[Load]) -> DataFrame:
-    """Count per tenant and table. ``rows_missing`` are arrivals not stored with their values."""
+    """Count per tenant and table.
+
+    ``rows_missing`` are arrivals not stored with their values, and ``rows_removed`` are stored rows
+    that a mirror cleared and no arrival replaced.
+    """
     copies = union_all(load.evidence for load in loads).groupBy(*_TENANT, "keyless", "_hash")
     copies = copies.agg(*[F.expr(f"count({name}) AS {name}") for name in _COUNTERS])
     amounts = {name: name for name in _COUNTERS} | {
         "rows_replaced": "if(keyless, least(rows_before, rows_moved), rows_replaced)",
         "rows_missing": "greatest(rows_moved - rows_after, 0)",
     }
-    return copies.groupBy(_TENANT).agg(*[F.expr(f"sum({a}) AS {n}") for n, a in amounts.items()])
+    totals = copies.groupBy(_TENANT).agg(*[F.expr(f"sum({a}) AS {n}") for n, a in amounts.items()])
+    removed = "greatest(_cleared - rows_replaced, 0) AS rows_removed"
+    return totals.selectExpr("* EXCEPT (_cleared)", removed)
 
 
 def verify_counts(counts: DataFrame) -> None:
-    balanced = "rows_after = rows_before + rows_moved - rows_replaced"
+    balanced = "rows_after = rows_before + rows_moved - rows_replaced - rows_removed"
     faults = counts.where(f"NOT {balanced} OR rows_missing > 0")
     if fault := faults.selectExpr("*", f"{balanced} AS balanced").first():
         what = "changed values" if fault.balanced else "lost or doubled rows"

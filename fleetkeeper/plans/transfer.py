@@ -31,6 +31,7 @@ from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.keyed import replace_into, with_unused_ids
 from fleetkeeper.plans import arrivals
 from fleetkeeper.plans.arrivals import REGION_ADDRESSES, ROUTE
+from fleetkeeper.plans.mirror import Mirror
 from fleetkeeper.plans.partitions import drop_tenants
 from fleetkeeper.session import in_parallel, materialize
 from fleetkeeper.sources.bundles import Bundle, Cut, export_bundle
@@ -55,6 +56,8 @@ class Transfer:
     has no place for one of their columns. The whole run is, before it changes anything, if the
     masking ``policy`` doesn't fit a region that a masked move starts or ends in.
 
+    Rows that a tenant has only at the destination stay, unless the run is to `Mirror` the source.
+
     Values are compared twice on the way: the bundle's with its manifest, and the stored rows' with
     the bundle's. Nobody is retired unless both agree.
 
@@ -70,17 +73,19 @@ class Transfer:
     keep_id: bool = False
     addresses: Mapping[str, str] = field(default_factory=REGION_ADDRESSES.copy)
     policy: Sequence[masking.Rule] = masking.PEOPLE_POLICY
+    mirror: bool = False
 
     def run(self, max_steps: int | None = None) -> bool:
         """Do the missing steps, or only ``max_steps`` of them. True once the run is finished."""
-        if self.store.current().marks.get(self._own("admit"), self._kind) != self._kind:
-            raise Refused(f"the run {self.name} was started as the other kind of transfer")
+        mode = self._kind + ", mirrored" * self.mirror
+        if (begun := self.store.current().marks.get(self._own("admit"), mode)) != mode:
+            raise Refused(f"the run {self.name} was started as the other kind of transfer: {begun}")
         for names, do in self._stages():
             missing = [name for name in names if self._own(name) not in self.store.current().marks]
             if chosen := missing[:max_steps]:
                 with self.store.draft() as draft:
                     do(draft, chosen)
-                    draft.marks |= {self._own(name): self._kind for name in chosen}
+                    draft.marks |= {self._own(name): mode for name in chosen}
             if chosen != missing:
                 return False
             if max_steps is not None:
@@ -100,25 +105,21 @@ class Transfer:
         return {table: _arrivals(bundle, table) for table in bundle.tables}
 
     def table_report(self) -> DataFrame:
-        """Per move and active table with rows at the destination: moved, replaced and held now."""
+        """Per move and active table with rows at the destination: moved, replaced and held now.
+
+        A mirroring run also tells the rows removed, and so lists the tables that it emptied.
+        """
         counts = self.store.read(self._own("counts"))
         destination = {"dst_region": "region", "dst_id": "tenant_id"}
         loaded = lookup(self.moves(), counts, destination, "inner")
         active = active_tables(self.store.read(CATALOG))
         return lookup(loaded, active, TABLE_ID, "left_semi").select(
-            "request_id",
-            "schema_name",
-            "table_name",
-            "src_id",
-            "dst_id",
-            "rows_moved",
-            "rows_replaced",
-            "rows_after",
+            "request_id", "schema_name", "table_name", "src_id", "dst_id", *self._counters
         )
 
     def tenant_report(self) -> DataFrame:
         """Per move: the `table_report` summed up, the registry's flag and what the source kept."""
-        counters = ["rows_moved", "rows_replaced", "rows_after"]
+        counters = self._counters
         totals = (
             self.table_report().groupBy("request_id").agg(*[F.sum(n).alias(n) for n in counters])
         )
@@ -188,7 +189,8 @@ class Transfer:
     def _load(self, bundle: Bundle, draft: Draft, steps: Sequence[str]) -> None:
         """Merge some tables' arrivals, and publish only if all are stored and no row is lost."""
         moves = self.moves()
-        ready = partial(arrivals.Landing, draft, moves, self.policy)
+        mirror = Mirror(draft, _bundled_tables(bundle, moves)) if self.mirror else None
+        ready = partial(arrivals.Landing, draft, moves, self.policy, mirror)
         _, landing = in_parallel(draft.spark, [bundle.validate, ready])
 
         def load(table: TenantTable) -> arrivals.Load:
@@ -208,6 +210,10 @@ class Transfer:
     def _kind(self) -> str:
         return KEEP_ID_JOB if self.keep_id else REKEY_JOB
 
+    @property
+    def _counters(self) -> list[str]:
+        return ["rows_moved", "rows_replaced", *["rows_removed"] * self.mirror, "rows_after"]
+
 
 def dry_run(store: TableStore, requests: DataFrame) -> DataFrame:
     """The ``status`` of every transfer request, judged against the stored tables as they are.
@@ -298,6 +304,12 @@ def _arrivals(bundle: Bundle, table: TenantTable) -> DataFrame:
     return tenants.at_destination(bundle.rows(table), table).drop("tenant_id", *ROUTE)
 
 
+def _bundled_tables(bundle: Bundle, moves: DataFrame) -> DataFrame:
+    """Each move's tables at its destination: those exported, whatever the catalog says by now."""
+    listed = lookup(bundle.manifest(), moves, _NAME, "inner")
+    return listed.withColumn("region", F.col("dst_region"))
+
+
 def _judged(
     requests: DataFrame, tables: Version, catalog: MovingTables, jobs: Sequence[str]
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,13 @@ def transfer_tenants_keep_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.tenant_report()
 
 
+def mirror_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out all re-keying transfers as exact copies, and count what came and went per table."""
+    run = replace(_transfer(Snapshot(spark, data_dir).open_store()), mirror=True)
+    run.run()
+    return run.table_report()
+
+
 def transfer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a re-keying run amid its loads, finish it from storage, and read the line items."""
     store = Snapshot(spark, data_dir).open_store()
