@@ -2,14 +2,17 @@
 
 A table's partition names and bounds are the stored table ``<table>.bounds``, which switches
 together with the rows. Every stored row carries its partition's name. Neighbouring partitions
-share a folder, so that many small tenants don't make many small files.
+share a folder, so that many small tenants don't make many small files. The number of folders
+follows the table's rows, however many ids the tenants span.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fleetkeeper.model import CATALOG, REGISTRY, TenantTable
@@ -24,8 +27,12 @@ from fleetkeeper.sources.layout import Layout
 from fleetkeeper.sources.store import Draft, Version
 
 IDS_PER_FOLDER = 256
+ROWS_PER_FOLDER = 1_000_000
+# The folders that one region's table may have even if it is small, and at most.
+FEW_FOLDERS = 16
+MOST_FOLDERS = 256
 # A tenant has only a few rows in each of the narrow tables.
-STACKED_IDS_PER_FOLDER = 4096
+FEW_STACKED_FOLDERS = 4
 
 
 def by_region(tables: Version, table: TenantTable) -> Layout:
@@ -49,8 +56,10 @@ def by_tenant(draft: Draft, table: TenantTable, ids_per_folder: int | None = Non
     if not table.schema_name:
         bounds = lookup(bounds, draft.read(CATALOG).select(TABLE_ID), ["region"], "inner")
     draft.put(f"{table.name}.bounds", bounds)
-    width = ids_per_folder or (IDS_PER_FOLDER if table.schema_name else STACKED_IDS_PER_FOLDER)
-    folder = {table.tenant_column: f"nvl(CAST((upper_bound - 1) DIV {width} AS string), 'pmax')"}
+    number = f"(upper_bound - 1) DIV {ids_per_folder or IDS_PER_FOLDER}"
+    if not ids_per_folder and (cuts := _folder_cuts(draft, table)):
+        number = _number_among(cuts)
+    folder = {table.tenant_column: f"nvl(CAST({number} AS string), 'pmax')"}
     layout = by_region(draft, table)
     return replace(layout, partition_by=layout.partition_by | folder, bounds=f"{table.name}.bounds")
 
@@ -58,7 +67,10 @@ def by_tenant(draft: Draft, table: TenantTable, ids_per_folder: int | None = Non
 def partition_by_tenant(
     draft: Draft, table: TenantTable, ids_per_folder: int | None = None
 ) -> None:
-    """Lay a table out by tenant. With ``ids_per_folder=1``, each partition has its own folder."""
+    """Lay a table out by tenant, in as many folders as suit its size.
+
+    ``ids_per_folder`` fixes their width instead. With 1, each partition has its own folder.
+    """
     before = draft.read(table.name)
     after = draft.rewrite(
         table.name, lambda rows: rows, into=by_tenant(draft, table, ids_per_folder)
@@ -108,3 +120,30 @@ def drop_tenants(draft: Draft, table: TenantTable, tenants: DataFrame, **scope:
     draft.rewrite_scope(
         table.name, lambda rows: without_tenants(rows, table, tenants), held, **scope
     )
+
+
+def _folder_cuts(tables: Version, table: TenantTable) -> list[int]:
+    """Ids that share the tenants out evenly; none if `IDS_PER_FOLDER` makes few enough folders."""
+    few = FEW_FOLDERS if table.schema_name else FEW_STACKED_FOLDERS
+    registry = tables.read(REGISTRY)
+    by_width = registry.selectExpr(f"count(DISTINCT partition_id DIV {IDS_PER_FOLDER})").first()[0]
+    if by_width <= few:
+        return []
+    sizes = tables.read(table.name).groupBy(["region"] if table.schema_name else TABLE_ID).count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    folders = min(max(largest // ROWS_PER_FOLDER, few), MOST_FOLDERS)
+    if by_width <= folders:
+        return []
+    shares = [step / folders for step in range(1, folders)]
+    return sorted(set(registry.agg(F.percentile_approx("partition_id", shares)).first()[0]))
+
+
+def _number_among(cuts: Sequence[int], first: int = 0) -> str:
+    """SQL that finds by bisection how many of the sorted cuts lie below a range's last id."""
+    if not cuts:
+        return str(first)
+    half = len(cuts) // 2
+    lower = _number_among(cuts[:half], first)
+    upper = _number_among(cuts[half + 1 :], first + half + 1)
+    test = f"upper_bound - 1 <= {cuts[half]}L"
+    return f"CASE WHEN {test} THEN {lower} WHEN upper_bound IS NOT NULL THEN {upper} END"

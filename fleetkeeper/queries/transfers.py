@@ -180,7 +180,7 @@ def drop_tenant_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accounts by tenant range, drop the retiring tenants, and read the rest back."""
     store = Snapshot(spark, data_dir).open_store()
     with store.draft() as draft:
-        partitions.partition_by_tenant(draft, SIDE_ROWS, partitions.IDS_PER_FOLDER)
+        partitions.partition_by_tenant(draft, SIDE_ROWS)
     retiring = transfers.sources_of(_moves(store, KEEP_ID_JOB).where("retire"))
     with store.draft() as draft:
         transfer.drop_accounts(draft, retiring)

@@ -85,21 +85,23 @@ class Layout:
     def read(
         self, spark: SparkSession, root: Folder, scope: Scope, wanted: DataFrame | None = None
     ) -> DataFrame:
-        """Scan the folders. Spark prunes them by ``scope``, and at run time to those ``wanted``."""
-        if not self.folders:
+        """Scan the folders within ``scope``. Spark prunes them at run time to those ``wanted``."""
+        named = {name: scope[name] for name in self.partition_by.keys() & scope}
+        folders = [f for f in self.folders if named.items() <= partition_of(f).items()]
+        if not folders:
             return empty_rows(spark, self.schema)
         levels = [StructField(f"by_{name}", StringType()) for name in self.partition_by]
         reader = spark.read.schema(StructType([*self.schema, *levels]))
         if nested := levels or len(indexes_of(self.schema)) > 1:
             reader = reader.option("basePath", root.resolve(TABLES))
-        rows = reader.parquet(*map(root.resolve, self.folders))
-        for name in self.partition_by.keys() & scope:
-            rows = rows.where(F.col(f"by_{name}") == _spelled(F.lit(scope[name])))
+        rows = reader.parquet(*map(root.resolve, folders))
+        for name, value in named.items():
+            rows = rows.where(F.col(f"by_{name}") == _spelled(F.lit(value)))
         if wanted is not None:
             # Keeping to the values that folders have bounds the broadcast, and a filter on this
             # side is what makes Spark prune dynamically.
             for level in wanted.columns:
-                wanted = wanted.where(one_of(level, {levels_of(f)[level] for f in self.folders}))
+                wanted = wanted.where(one_of(level, {levels_of(f)[level] for f in folders}))
             rows = rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
         rows = rows.where(within(scope)) if scope else rows
         return rows.selectExpr(*map(quoted, self.schema.names)) if nested else rows
@@ -149,5 +151,5 @@ def within(scope: Scope) -> Column:
 
 
 def _spelled(value: Column) -> Column:
-    text = F.url_encode(value.cast("string"))
-    return F.when(text.isNull(), "(null)").when(text == "", "(empty)").otherwise(text)
+    text = value.cast("string")
+    return F.when(text.isNull(), "(null)").when(text == "", "(empty)").otherwise(F.url_encode(text))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetkeeper.model import REGIONS, REQUESTS, USERS
+from fleetkeeper.model import ACCOUNTS, REGIONS, REQUESTS, SIDE_ROWS, USERS
 from fleetkeeper.plans import reorganize
 from fleetkeeper.plans.partitions import (
     drop_tenants,
@@ -12,7 +12,16 @@ from fleetkeeper.plans.partitions import (
     read_with_partitions,
 )
 from fleetkeeper.plans.transfer import plan_moves
-from tests.support import bag, listed, request, scan_metric, session_settings, tenant, user
+from tests.support import (
+    bag,
+    listed,
+    request,
+    scan_metric,
+    session_settings,
+    side_row,
+    tenant,
+    user,
+)
 
 
 @pytest.fixture
@@ -82,3 +91,27 @@ def test_an_arrival_between_two_tenants_splits_only_the_range_that_covers_it(fle
         )
         assert (len(before - files(store)), len(files(store) - before)) == (1, 2)
         assert store.read(f"{USERS.name}.bounds").count() == 5
+
+
+def test_far_apart_ids_share_a_few_folders_of_which_a_drop_rewrites_one(spark, fleet):
+    owners = [*range(5000, 300_000, 5000), 10**15]
+    store = fleet(
+        side_table_rows=[
+            *(side_row("US", ACCOUNTS, owner, cfac_id=owner) for owner in owners),
+            side_row("US", "cfco_contacts", 1, cfac_id=5000),
+        ],
+        accounts_partitions=[tenant(f"t{owner}", "US", owner) for owner in owners],
+        partitions_by_instance=listed(["US"], ACCOUNTS, "cfco_contacts"),
+    ).open_store()
+    with store.draft() as draft:
+        partition_by_tenant(draft, SIDE_ROWS)
+    before = set(store.read(SIDE_ROWS.name, table_name=ACCOUNTS).inputFiles())
+    assert len(before) == 4
+
+    with store.draft() as draft:
+        retiring = spark.sql("SELECT 'US' AS region, 5000L AS tenant_id")
+        drop_tenants(draft, SIDE_ROWS, retiring, table_name=ACCOUNTS)
+    accounts = store.read(SIDE_ROWS.name, table_name=ACCOUNTS)
+    assert len(before - set(accounts.inputFiles())) == 1
+    assert bag(accounts, "cfac_id") == bag([owner] for owner in owners[1:])
+    assert store.read(SIDE_ROWS.name, table_name="cfco_contacts").count() == 1
