@@ -2,7 +2,8 @@
 
 A *bounds* frame has ``region``, ``partition_name`` and ``last_id``, the highest tenant id of the
 partition. Ids above a region's last bound fall into ``pmax``. Any further columns tell apart the
-tables of a stack, each of which has its own ranges.
+tables of a stack, each of which has its own ranges. A bound in which they are all null holds for
+every table of its region, so that it is stored and searched only once.
 """
 
 from __future__ import annotations
@@ -35,12 +36,38 @@ def range_owners(bounds: DataFrame) -> list[str]:
     return [name for name in bounds.columns if name not in ("partition_name", "last_id")]
 
 
+def bound_sets(bounds: DataFrame) -> list[DataFrame]:
+    """The bounds of whole regions, and for a stack also those of single tables."""
+    table_columns = [name for name in range_owners(bounds) if name != "region"]
+    if not table_columns:
+        return [bounds]
+    shared = F.coalesce(*table_columns).isNull()
+    return [bounds.where(shared).drop(*table_columns), bounds.where(~shared)]
+
+
 def locate_partitions(rows: DataFrame, tenant_column: str, bounds: DataFrame) -> DataFrame:
     """Add the ``partition_name`` and exclusive ``upper_bound`` of the range that holds each row.
 
     A null id lies in the lowest range. The range search runs on the distinct tenant ids, merged
     with the bounds. The rows themselves only need an equi-join.
     """
+    shared, *further = bound_sets(bounds)
+    located, found = rows, []
+    for own in (shared, *(own for own in further if not own.isEmpty())):
+        found.append(f"_bound_{len(found)}")
+        homes = _covering(rows, tenant_column, own).withColumnRenamed("_bound", found[-1])
+        located = lookup(located, homes, [*range_owners(own), tenant_column])
+    nearest = F.least(*found) if len(found) > 1 else F.col(found[0])
+    return located.withColumns(
+        {
+            "partition_name": F.coalesce(nearest["partition_name"], F.lit(LAST_PARTITION)),
+            "upper_bound": F.try_add(nearest["tenant_id"], F.lit(1)),
+        }
+    ).drop(*found)
+
+
+def _covering(rows: DataFrame, tenant_column: str, bounds: DataFrame) -> DataFrame:
+    """The rows' distinct tenant ids, each with the lowest ``_bound`` that isn't below it."""
     owners = range_owners(bounds)
     ids = rows.selectExpr(*owners, f"{tenant_column} AS tenant_id")
     points = (
@@ -51,15 +78,12 @@ def locate_partitions(rows: DataFrame, tenant_column: str, bounds: DataFrame) ->
     located = with_neighbours(
         points,
         Series.by_number(owners, "tenant_id", "is_bound"),
-        after={"bound": F.expr("if(is_bound, struct(partition_name, tenant_id), NULL)")},
+        after={"_bound": F.expr("if(is_bound, struct(tenant_id, partition_name), NULL)")},
     )
     homes = located.where("NOT is_bound").selectExpr(
-        *owners,
-        f"tenant_id AS {tenant_column}",
-        f"coalesce(bound.partition_name, '{LAST_PARTITION}') AS partition_name",
-        "try_add(bound.tenant_id, 1) AS upper_bound",
+        *owners, f"tenant_id AS {tenant_column}", "_bound"
     )
-    return lookup(rows, materialize(homes, "partitions"), [*owners, tenant_column])
+    return materialize(homes, "partitions")
 
 
 def split_partitions(

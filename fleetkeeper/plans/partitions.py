@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from fleetkeeper.model import CATALOG, REGISTRY, TenantTable
+from fleetkeeper.model import REGISTRY, TenantTable
 from fleetkeeper.operators.catalog import TABLE_ID
 from fleetkeeper.operators.frames import lookup
 from fleetkeeper.operators.keyed import replace_into
-from fleetkeeper.operators.ranges import RANGE_COLUMNS, range_owners, tenant_bounds
+from fleetkeeper.operators.ranges import RANGE_COLUMNS, bound_sets, range_owners, tenant_bounds
 from fleetkeeper.operators.tenants import tenant_scan, without_tenants
 from fleetkeeper.plans.verify import verify_row_count
 from fleetkeeper.session import materialize
@@ -54,7 +54,7 @@ def by_tenant(draft: Draft, table: TenantTable, ids_per_folder: int | None = Non
         return by_region(draft, table)
     bounds = tenant_bounds(draft.read(REGISTRY), "partition_id")
     if not table.schema_name:
-        bounds = lookup(bounds, draft.read(CATALOG).select(TABLE_ID), ["region"], "inner")
+        bounds = bounds.selectExpr("*", "string(NULL) AS schema_name", "string(NULL) AS table_name")
     draft.put(f"{table.name}.bounds", bounds)
     number = f"(upper_bound - 1) DIV {ids_per_folder or IDS_PER_FOLDER}"
     if not ids_per_folder and (cuts := _folder_cuts(draft, table)):
@@ -82,9 +82,9 @@ def split_ranges(draft: Draft, table: TenantTable, bounds: DataFrame) -> list[st
     """Add the ``bounds`` that a table lacks. Returns the folders that must be written anew."""
     name = draft.layout(table.name).bounds
     stored = draft.read(name)
-    new = lookup(
-        bounds.select(stored.columns), stored, [*range_owners(stored), "last_id"], "left_anti"
-    )
+    new = bounds.select(stored.columns)
+    for known in bound_sets(stored):
+        new = lookup(new, known, [*range_owners(known), "last_id"], "left_anti")
     new = materialize(new, "bounds")
     folders = draft.folders(
         table.name, new.drop("partition_name").withColumnRenamed("last_id", table.tenant_column)

@@ -11,7 +11,7 @@ from fleetkeeper.model import TenantTable
 from fleetkeeper.operators.catalog import TABLE_ID
 from fleetkeeper.operators.frames import lookup, union_all
 from fleetkeeper.operators.masking import PEOPLE_POLICY
-from fleetkeeper.operators.ranges import LAST_PARTITION, range_owners
+from fleetkeeper.operators.ranges import LAST_PARTITION, bound_sets, range_owners
 from fleetkeeper.plans import arrivals, partitions
 from fleetkeeper.session import in_parallel, materialize
 from fleetkeeper.sources.bundles import Cut
@@ -57,9 +57,10 @@ def split_and_load(store: TableStore, moves: DataFrame) -> DataFrame:
             F.expr("count(tenant_id) AS tenant_count"),
             F.expr("nvl(sum(rows_moved), 0) AS rows_arrived"),
         )
-        old = before.read(before.layout(table.name).bounds)
-        known = lookup(sizes, old, [*range_owners(old), "partition_name"])
-        is_new = f"last_id IS NULL AND partition_name <> '{LAST_PARTITION}' AS is_new"
-        return known.selectExpr(*sizes.columns, is_new)
+        sizes = sizes.withColumn("is_new", F.col("partition_name") != LAST_PARTITION)
+        for old in bound_sets(before.read(before.layout(table.name).bounds)):
+            known = lookup(sizes, old, [*range_owners(old), "partition_name"])
+            sizes = known.withColumn("is_new", F.expr("is_new AND last_id IS NULL")).drop("last_id")
+        return sizes
 
     return union_all(report(t) for t in cut.catalog.stored if before.layout(t.name).bounds)

@@ -115,3 +115,29 @@ def test_far_apart_ids_share_a_few_folders_of_which_a_drop_rewrites_one(spark, f
     assert len(before - set(accounts.inputFiles())) == 1
     assert bag(accounts, "cfac_id") == bag([owner] for owner in owners[1:])
     assert store.read(SIDE_ROWS.name, table_name="cfco_contacts").count() == 1
+
+
+def test_stacked_tables_share_their_bounds_until_an_arrival_splits_one(fleet):
+    skipped = [entry | {"skip_table": True} for entry in listed(REGIONS, "cfco_contacts")]
+    store = fleet(
+        side_table_rows=[
+            side_row(region, table, owner or 0, cfac_id=owner)
+            for table in (ACCOUNTS, "cfco_contacts")
+            for region, owner in [("US", 7), *(("EU", owner) for owner in (None, 6, 8, 99))]
+        ],
+        accounts_partitions=[tenant("new", "US", 7), tenant("t2", "EU", 2), tenant("t9", "EU", 9)],
+        partitions_by_instance=[*listed(REGIONS, ACCOUNTS), *skipped],
+        job_requests=[request(1, "transfer_v1", "US", dst_region="EU", account_name="new")],
+    ).open_store()
+    reorganize.partition_active_tables(store)
+    moves = plan_moves(store.read(REQUESTS), store.current(), ["transfer_v1"])
+    for is_new in (True, False):
+        report = reorganize.split_and_load(store, moves).where("region = 'EU'")
+        assert bag(report, "partition_name", "row_count", "is_new") == bag(
+            [("t2_2", 1, False), ("new_7", 2, is_new), ("t9_9", 1, False), ("pmax", 1, False)]
+        )
+        assert store.read(f"{SIDE_ROWS.name}.bounds").count() == 4
+    placed = read_with_partitions(store.current(), SIDE_ROWS).where("cfac_id = 6")
+    assert bag(placed, "table_name", "partition_name") == bag(
+        [(ACCOUNTS, "new_7"), ("cfco_contacts", "t9_9")]
+    )
