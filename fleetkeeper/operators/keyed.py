@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetkeeper.functions.columns import quoted
 from fleetkeeper.operators.frames import conform, lookup, union_all
+from fleetkeeper.operators.sieve import without_keys
 from fleetkeeper.session import materialize
 
 ID_LANES = 1024
@@ -54,13 +55,15 @@ def replace_into(
     Columns that it omits take their defaults, never the old values. With ``order_by`` the last
     incoming row of a key wins; without it the incoming keys must be unique.
 
-    For a large target, pass the `shared_keys` as ``replaced``. Their size is measured, so while
-    they are few the target's rows stream past them without a shuffle.
+    For a large target, pass the `shared_keys` as ``replaced``. Nearly all of the surviving rows
+    then stream past them without a shuffle.
     """
     if replaced is None:
-        replaced = incoming.select(*key).distinct() if order_by else incoming.select(*key)
+        keys = incoming.select(*key).distinct() if order_by else incoming.select(*key)
+        survivors = target.join(keys, list(key), "left_anti")
+    else:
+        survivors = without_keys(target, replaced, key)
     winners = latest_per_key(incoming, key, order_by) if order_by else incoming
-    survivors = target.join(replaced, list(key), "left_anti")
     return conform(survivors, target.schema).unionByName(conform(winners, target.schema))
 
 

@@ -19,6 +19,7 @@ from fleetkeeper.operators.catalog import TABLE_ID
 from fleetkeeper.operators.frames import conform, lookup, union_all, union_with_defaults
 from fleetkeeper.operators.keyed import lacking_copies, latest_per_key, repeated, replace_into
 from fleetkeeper.operators.masking import PEOPLE_POLICY, Rule
+from fleetkeeper.operators.sieve import Sieve
 from fleetkeeper.plans import partitions
 from fleetkeeper.plans.mirror import Mirror
 from fleetkeeper.plans.sanitize import disconnect_webhooks, require_policy
@@ -120,6 +121,7 @@ class Landing:
         self._targets = transfers.destinations_of(moves)
         self._masked = transfers.destinations_of(moves.where("mask"))
         self._near = tenants.IdRanges.around(self._targets)
+        self._reached = Sieve(self._targets.selectExpr("region", "bigint(tenant_id) AS tenant_id"))
 
     @property
     def regions(self) -> list[str]:
@@ -199,9 +201,10 @@ class Landing:
         return materialize(union_all(changing), "keys")
 
     def _by_tenant(self, table: TenantTable, evidence: DataFrame) -> DataFrame:
-        """Tenants far from any arrival only need counting, so their rows lose their hashes."""
+        """Tenants without arrivals only need counting, so their rows lose their hashes."""
         owned = tenants.with_owners(evidence, table, self._targets)
-        owned = owned.withColumn("_hash", F.when(self._near.admit(table), F.col("_hash")))
+        owned = owned.withColumn("tenant_id", F.col("tenant_id").try_cast("bigint"))
+        owned = self._reached.blank_others(owned, "_hash")
         tags = (name if name in owned.columns else f"boolean(NULL) {name}" for name in _COUNTERS)
         return owned.selectExpr(*_TENANT, f"{table.keyless} AS keyless", "_hash", *tags)
 

@@ -91,6 +91,23 @@ def scan_metric(rows: DataFrame, metric: str, column: str = "") -> int:
     return total(rows._jdf.queryExecution().executedPlan())
 
 
+def shuffled_rows(rows: DataFrame, column: str = "") -> int:
+    """Run ``rows``, and count what goes through the shuffles that carry the column."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        below = sum(total(node.children().apply(at)) for at in range(node.children().size()))
+        if node.nodeName() == "Exchange" and column in node.schema().catalogString():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
