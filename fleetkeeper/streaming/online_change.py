@@ -14,8 +14,14 @@ from fleetkeeper.errors import Refused
 from fleetkeeper.functions.columns import known_as, quoted
 from fleetkeeper.model import REGIONS, TenantTable
 from fleetkeeper.operators.alterations import Alteration, altered
-from fleetkeeper.operators.changes import apply_changes, changes_between, net_changes
-from fleetkeeper.operators.keyed import latest_per_key, shared_keys
+from fleetkeeper.operators.changes import (
+    altered_changes,
+    apply_changes,
+    changes_between,
+    net_changes,
+)
+from fleetkeeper.operators.keyed import without_superseded
+from fleetkeeper.operators.sieve import with_keys
 from fleetkeeper.plans.alter import checked, require_stable_keys
 from fleetkeeper.plans.partitions import by_region
 from fleetkeeper.plans.verify import verify_values
@@ -138,7 +144,9 @@ class OnlineChange(StreamJob):
 
     def _note(self, draft: Draft, feed: DataFrame, outside_feed: bool) -> None:
         number = draft.marks[self._base]["writes"] + 1
-        net = net_changes(feed, self.table.key, partial(checked, steps=self.steps))
+        # A derived feed already has just each key's last state.
+        reduced = altered_changes if outside_feed else net_changes
+        net = reduced(feed, self.table.key, partial(checked, steps=self.steps))
         notes = {"outside_feed": F.lit(outside_feed), "write_no": F.lit(number)}
         draft.append(self._changes, net.withColumns(notes))
         self._remember(draft, writes=number)
@@ -146,7 +154,7 @@ class OnlineChange(StreamJob):
     def _commit(self, draft: Draft, batch: DataFrame) -> None:
         """Apply a batch to the table itself, except for changes that later ones have overtaken."""
         key, net = self.table.key, net_changes(batch, self.table.key, lambda rows: rows)
-        noted = draft.read(self._changes).join(batch.select(key), key, "left_semi")
+        noted = with_keys(draft.read(self._changes), batch, key)
         reached = noted.groupBy(key).agg(F.expr("max(change_seq) AS _reached"))
         due = net.join(reached, key, "left").where("(change_seq <= _reached) IS NOT TRUE")
         self._fold(draft, self.table.name, materialize(due, "changes"))
@@ -154,14 +162,15 @@ class OnlineChange(StreamJob):
 
     def _fold(self, draft: Draft, table: str, net: DataFrame, also: Sequence[str] = ()) -> None:
         """Rewrite only the partitions in which a stored row changes. New rows are just added."""
-        met = shared_keys(draft.read(table, net), net, self.table.key)
+        key = self.table.key
+        met = materialize(with_keys(draft.read(table, net).select(key), net, key), "keys")
         touched = {*also, *([] if met.isEmpty() else draft.folders(table, met))}
-        draft.rewrite(table, partial(apply_changes, net=net, key=self.table.key), sorted(touched))
+        draft.rewrite(table, partial(apply_changes, net=net, key=key, met=met), sorted(touched))
 
     def _net(self, tables: Version) -> DataFrame:
         """Each key's last change, unless the table had it when it was copied."""
         noted, copied = tables.read(self._changes), tables.marks[self._base]["writes_copied"]
-        last = latest_per_key(noted, self.table.key, _COMMIT_ORDER)
+        last = without_superseded(noted, self.table.key, _COMMIT_ORDER)
         due = last.where(f"write_no > {copied} OR NOT ({self._in_table})")
         return due.select(*map(quoted, noted.columns))
 

@@ -1,5 +1,6 @@
 """Steps that transfers share keep whole rows out of their shuffles, with exact results."""
 
+from fleetkeeper.operators.changes import changes_between
 from fleetkeeper.operators.keyed import latest_per_key, without_superseded
 from tests.support import bag, shuffled_rows
 
@@ -10,3 +11,13 @@ def test_only_rows_of_a_repeated_key_are_shuffled_to_find_the_latest(spark):
     latest = without_superseded(rows, ["key"], ["line_no"])
     assert 0 < shuffled_rows(latest, "note") <= 20
     assert bag(latest) == bag(latest_per_key(rows, ["key"], ["line_no"]))
+
+
+def test_a_derived_feed_has_new_removed_and_edited_tenants_and_no_others(spark):
+    key = ["region", "tenant", "id"]
+    rows = spark.range(8).selectExpr("'US' AS region", "id DIV 2 AS tenant", "id", "'old' AS note")
+    after = rows.where("tenant > 0").selectExpr(*key, "if(id = 2, 'new', note) AS note")
+    feed = changes_between(rows.where("tenant < 3"), after, key)
+    assert bag(feed.where("change_op = 'delete'"), "id") == bag([[0], [1]])
+    written = feed.where("change_op <> 'delete'")
+    assert bag(written, "id", "note") == bag([(2, "new"), (6, "old"), (7, "old")])

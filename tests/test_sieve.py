@@ -3,6 +3,7 @@
 import pytest
 
 from fleetkeeper.operators import sieve
+from fleetkeeper.operators.changes import apply_changes
 from fleetkeeper.operators.keyed import replace_into
 from tests.support import bag, session_settings, shuffled_rows
 
@@ -39,3 +40,11 @@ def test_sifted_joins_are_exact_with_nulls_repeats_and_a_full_sieve(
     keys = rows.where("n % 3 = 2").selectExpr("region", f"{id_type}(id) AS id")
     assert bag(sieve.with_keys(rows, keys, KEY)) == bag(rows.join(keys, KEY, "left_semi"))
     assert bag(sieve.without_keys(rows, keys, KEY)) == bag(rows.join(keys, KEY, "left_anti"))
+
+
+def test_applying_changes_shuffles_few_of_the_unchanged_rows(spark, stored):
+    net = stored.where("id % 100 = 0").selectExpr(*KEY, "'new' AS note", "id < 1000 AS deleted")
+    with session_settings(spark, NO_BROADCAST):
+        changed = apply_changes(stored, net, KEY, met=net)
+        assert shuffled_rows(changed) < 300
+    assert bag(changed, "note") == {("old",): 4950, ("new",): 40}
