@@ -141,3 +141,19 @@ def test_stacked_tables_share_their_bounds_until_an_arrival_splits_one(fleet):
     assert bag(placed, "table_name", "partition_name") == bag(
         [(ACCOUNTS, "new_7"), ("cfco_contacts", "t9_9")]
     )
+
+
+def test_an_arrival_among_far_apart_ids_rewrites_one_of_a_few_folders(spark, fleet):
+    owners = range(-32_000, 32_000, 1000)
+    store = fleet(
+        cfus_users=[user("US", owner, 1) for owner in (*owners, 10**15)],
+        accounts_partitions=[tenant(f"t{owner}", "US", owner) for owner in owners],
+    ).open_store()
+    with store.draft() as draft:
+        partition_by_tenant(draft, USERS)
+    before = files(store)
+    assert len(before) == 17 and sum("=pmax/" in path for path in before) == 1
+
+    with store.draft() as draft:
+        load_tenants(draft, USERS, spark.sql("SELECT 'US' region, 500L cfus_cfac_id, 1L cfus_id"))
+    assert len(before - files(store)) == 1 and store.read(USERS.name).count() == 66
