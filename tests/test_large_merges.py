@@ -1,5 +1,6 @@
 """Steps that transfers share keep whole rows out of their shuffles, with exact results."""
 
+from fleetkeeper.functions.digests import digest_of
 from fleetkeeper.operators.changes import changes_between
 from fleetkeeper.operators.keyed import latest_per_key, without_superseded
 from tests.support import bag, shuffled_rows
@@ -21,3 +22,13 @@ def test_a_derived_feed_has_new_removed_and_edited_tenants_and_no_others(spark):
     assert bag(feed.where("change_op = 'delete'"), "id") == bag([[0], [1]])
     written = feed.where("change_op <> 'delete'")
     assert bag(written, "id", "note") == bag([(2, "new"), (6, "old"), (7, "old")])
+
+
+def test_a_digest_is_the_exact_sum_without_adding_decimals_row_by_row(spark):
+    values = [2**63 - 1, 2**63 - 1, 2**63 - 1, -(2**63), -1, 0, 2**22, 2**44 + 5]
+    listed = ", ".join(f"{value}L" for value in values)
+    hashes = spark.range(3, numPartitions=3).selectExpr(f"explode(array({listed}, NULL)) AS hash")
+    digest = hashes.selectExpr(f"{digest_of('hash')} AS digest")
+    assert shuffled_rows(digest, "decimal") == 0 < shuffled_rows(digest)
+    assert digest.first()[0] == str(3 * sum(values))
+    assert hashes.where("hash IS NULL").selectExpr(digest_of("hash")).first()[0] == "0"
