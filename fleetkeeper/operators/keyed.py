@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetkeeper.functions.columns import quoted
 from fleetkeeper.operators.frames import conform, lookup, union_all
-from fleetkeeper.operators.sieve import without_keys
+from fleetkeeper.operators.sieve import sifted, without_keys
 from fleetkeeper.session import materialize
 
 ID_LANES = 1024
@@ -110,9 +110,12 @@ def lacking_copies(incoming: DataFrame, held: DataFrame) -> DataFrame:
     """What a table without a key must gain to hold each row as often as ``incoming`` does.
 
     The n-th copy of an incoming row meets the n-th held copy, where null equals only null. Only
-    those that meet none are lacking, so merging the same rows again adds nothing.
+    those that meet none are lacking, so merging the same rows again adds nothing. Nearly all rows
+    without a held copy pass without a shuffle.
     """
     kinds = {quoted(name): kind for name, kind in incoming.dtypes}
+    hashable = [name for name, kind in kinds.items() if not re.search("map<|variant", kind)]
+    incoming, unmet = sifted(incoming, held, hashable)
     # Grouping turns -0.0 into 0.0. Columns that may hold it are also grouped by their text, and
     # their values are taken from a row.
     floats = [name for name, kind in kinds.items() if re.search("float|double", kind)]
@@ -122,7 +125,7 @@ def lacking_copies(incoming: DataFrame, held: DataFrame) -> DataFrame:
         F.expr("sum(_gain) AS _gain"), *(F.any_value(name).alias(taken[name]) for name in floats)
     )
     values = (f"{taken.get(name, name)} AS {name}" for name in kinds)
-    return repeated(gains.where("_gain > 0"), "_gain").selectExpr(*values)
+    return repeated(gains.where("_gain > 0"), "_gain").selectExpr(*values).unionByName(unmet)
 
 
 def repeated(rows: DataFrame, copies: str) -> DataFrame:

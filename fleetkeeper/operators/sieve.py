@@ -59,9 +59,23 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return spared.unionByName(sieve.others(rows)) if sieve else spared
 
 
+def sifted(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``keys``, and those whose key isn't. Null equals null."""
+    if not key or not _can_sift(rows, keys, key):
+        return rows, rows.limit(0)
+    sieve = Sieve(keys.select(*key))
+    return sieve.candidates(rows), sieve.others(rows)
+
+
 def _worthwhile(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> Sieve | None:
-    """A sieve if the keys are many, and if those that compare equal also hash alike."""
+    """A sieve if it can be used and the keys are many."""
+    many = _can_sift(rows, keys, key) and keys.count() > FEW_KEYS
+    return Sieve(keys.select(*key)) if many else None
+
+
+def _can_sift(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> bool:
+    """Whether keys that compare equal also hash alike, and the sieve's column names are free."""
     keys = keys.select(*key)
     hash_alike = keys.dtypes == rows.select(*key).dtypes and "collate" not in str(keys.dtypes)
     clashing = {"_word", "_bits"} & {name.lower() for name in rows.columns}
-    return Sieve(keys) if hash_alike and not clashing and keys.count() > FEW_KEYS else None
+    return hash_alike and not clashing
