@@ -41,13 +41,14 @@ from fleetkeeper.operators.alterations import (
     misfits,
 )
 from fleetkeeper.operators.catalog import TABLE_ID, derive_tenant_columns
+from fleetkeeper.operators.clustering import indexes_of
 from fleetkeeper.operators.frames import conform, empty_rows, literal_rows, union_all
 from fleetkeeper.plans import scripts
 from fleetkeeper.plans.partitions import partition_by_tenant
 from fleetkeeper.plans.scripts import APPLIED, Step
 from fleetkeeper.session import in_parallel, materialize
 from fleetkeeper.sources.catalog import key_of, place_of, stored_name
-from fleetkeeper.sources.layout import ABSENT, Scope
+from fleetkeeper.sources.layout import ABSENT, Layout, Scope
 from fleetkeeper.sources.store import Draft
 
 # A region of None stands for all rows at once.
@@ -155,10 +156,21 @@ class RegionTables:
 
 
 class Workspace:
-    """Steps only extend lazy plans, after a check. `save` then writes each changed table once."""
+    """Steps only extend lazy plans, after a check. `save` then writes each changed table once.
 
-    def __init__(self, draft: Draft, regions: Sequence[Region], as_cataloged: bool = False):
-        self._draft = draft
+    An insert has to write its rows down to check them. With ``saving``, those that fill an empty
+    table go straight into the store, and `save` keeps their files unless a step changes them.
+    """
+
+    def __init__(
+        self,
+        draft: Draft,
+        regions: Sequence[Region],
+        as_cataloged: bool = False,
+        saving: bool = False,
+    ):
+        self._draft, self._saving = draft, saving
+        self._staged: dict[DataFrame, Layout] = {}
         self._loaded: dict[tuple, _Content] = {}
         # The catalog grows with the application's schema, not with its data.
         self._catalog = draft.read(CATALOG).select(*TABLE_ID).collect()
@@ -322,7 +334,12 @@ class Workspace:
         schema, (scope,) = content.rows.schema, _scopes(content, [region])
         if not set(given.columns) <= set(schema.names):
             return Outcome("missing_column")
-        given = materialize(given.withColumns({n: F.lit(v) for n, v in scope.items()}), "inserted")
+        given, staged = given.withColumns({n: F.lit(v) for n, v in scope.items()}), None
+        fills = list(scope) == ["region"] and content.sizes.get(region) == 0
+        as_given = sorted(given.dtypes) == sorted(content.rows.dtypes) and not indexes_of(schema)
+        if self._saving and fills and as_given:
+            staged = self._draft.stage(content.stored, region, conform(given, schema))
+        given = self._draft.scan(staged) if staged else materialize(given, "inserted")
         values = [
             (own, F.col(quoted(own.name)) if own.name in given.columns else default_of(own))
             for own in schema
@@ -336,6 +353,8 @@ class Workspace:
         if not faults:
             sizes = {region: content.sizes[region] + added} if region in content.sizes else {}
             self._keep(table, replace(content, rows=result, sizes=sizes), [region])
+            if staged:
+                self._staged[result] = staged
         return Outcome("failed" if faults else APPLIED, partial(int, faults or added))
 
     def _created(self, step: scripts.CreateTable, regions: list[Region]) -> _Content:
@@ -382,18 +401,24 @@ class Workspace:
         return {r: Outcome(APPLIED, lambda r=r: _sizes(content, regions)[r]) for r in regions}
 
     def _save_table(self, stored: str, contents: dict[_Content, list[Region]]) -> None:
+        def unwritten(content: _Content) -> DataFrame:
+            rows = _in_regions(content.rows, contents[content])
+            return rows.limit(0) if content.rows in self._staged else rows
+
         alike: dict[str, list[_Content]] = {}
         for content in contents:
             alike.setdefault(content.rows.schema.json(), []).append(content)
         parts = [
             (
                 [scope for content in group for scope in _scopes(content, contents[content])],
-                union_all(_in_regions(content.rows, contents[content]) for content in group),
+                union_all(map(unwritten, group)),
             )
             for group in alike.values()
         ]
         self._draft.create_if_absent(stored, ABSENT)
-        found = self._draft.put_scopes(stored, parts).count()
+        written = [self._draft.put_scopes(stored, parts)]
+        staged = (self._staged[own.rows] for own in contents if own.rows in self._staged)
+        found = union_all([*written, *(self._draft.adopt(stored, own) for own in staged)]).count()
         wanted = sum(_sizes(content, own)[r] for content, own in contents.items() for r in own)
         if found != wanted:
             raise VerificationFailed(
