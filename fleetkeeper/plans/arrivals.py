@@ -275,7 +275,7 @@ def _counted(evidence: DataFrame) -> DataFrame:
 def verify_counts(counts: DataFrame) -> None:
     balanced = "rows_after = rows_before + rows_moved - rows_replaced - rows_removed"
     faults = counts.where(f"NOT {balanced} OR rows_missing > 0")
-    if fault := faults.selectExpr("*", f"{balanced} AS balanced").first():
+    if fault := faults.selectExpr("*", f"{balanced} AS balanced").orderBy("balanced").first():
         what = "changed values" if fault.balanced else "lost or doubled rows"
         raise VerificationFailed(f"the load {what}: {fault}")
 
